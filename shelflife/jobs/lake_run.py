@@ -9,12 +9,13 @@ from shelflife.functions.clock import in_utc
 from shelflife.functions.paths import object_uri
 from shelflife.jobs.deletes import Pace
 from shelflife.jobs.enforcement import enforce
-from shelflife.operators.joins import Lookup, lookup_join
+from shelflife.operators.joins import Lookup
 from shelflife.operators.latest import latest_per_key
+from shelflife.operators.unions import stacked
 from shelflife.plans.manifest import manifest
 from shelflife.plans.planner import Planner
 from shelflife.plans.policies import rejected_entries
-from shelflife.session import checkpointed, concurrently, fresh_folder
+from shelflife.session import concurrently, fresh_folder
 from shelflife.sinks.audit import UNIT_KEY, Audit
 from shelflife.sinks.store import Store
 from shelflife.sinks.tables import commit_once, write_once
@@ -39,9 +40,10 @@ def _balance(listing: str, before: DataFrame, after: DataFrame, scope: str, size
 
 def _apply_to_objects(lake: Snapshot, planner: Planner, folder: str) -> DataFrame:
     removed = write_once(manifest(planner), f"{folder}/manifest")
-    objects = checkpointed(lake.table("lake_objects").distinct())
+    objects = lake.table("lake_objects").dropDuplicates(OBJECT)
     survivors = write_once(objects.join(removed.select(*OBJECT), OBJECT, "left_anti"), f"{folder}/surviving_objects")
-    return _balance("OBJECTS", objects, survivors, "bucket_name", "size_bytes")
+    # The two tables share out the distinct objects, so counting them spares a second shuffle of the listing.
+    return _balance("OBJECTS", stacked(removed, survivors), survivors, "bucket_name", "size_bytes")
 
 
 def _apply_to_catalog(lake: Snapshot, planner: Planner, folder: str, audit: Audit) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.paths import dataset_root, directory_of
-from shelflife.operators.directories import directory_totals
 from shelflife.operators.joins import lookup_join
-from shelflife.operators.prefixes import with_ancestors
+from shelflife.operators.prefixes import join_under, with_ancestors
+from shelflife.operators.unions import stacked
 from shelflife.plans.planner import Inventory
 from shelflife.plans.policies import SCORE_PREFIX, validate
 from shelflife.reports.health import governed_places
@@ -26,12 +26,8 @@ def _known_places(policies: DataFrame, lake: Inventory) -> DataFrame:
     """Each ``location`` that a policy covers, with its ``kept_days``, or that holds data of a ``table``."""
     homes = lake.tables.selectExpr("table_id", "full_name AS table", "location AS home")
     moved = lookup_join(lake.partitions, homes, ["table_id"]).where("startswith(location, concat(home, '/')) IS NOT TRUE")
-    return (
-        governed_places(policies, lake)
-        .unionByName(homes.selectExpr("table", "home AS location"), allowMissingColumns=True)
-        .unionByName(moved.select("table", "location"), allowMissingColumns=True)
-        .where("location IS NOT NULL")
-    )
+    table_folders = homes.selectExpr("table", "home AS location")
+    return stacked(governed_places(policies, lake), table_folders, moved.select("table", "location"))
 
 
 def profile_datasets(objects: DataFrame, reads: DataFrame, places: DataFrame) -> DataFrame:
@@ -40,14 +36,12 @@ def profile_datasets(objects: DataFrame, reads: DataFrame, places: DataFrame) ->
     A data set is a catalog table, a family of unpartitioned tables that differ in a date in their name, or a folder.
     Its ``layout`` is that of most of its objects. ``kept_days`` is null unless a policy covers some of it.
     """
-    ages = read_ages(reads, objects).select(directory_of("uri").alias("directory"), "age")
-    directories = (
-        directory_totals(objects)
-        .unionByName(ages, allowMissingColumns=True)
-        .groupBy("directory")
+    directories = checkpointed(
+        stacked(objects.select("uri", "size_bytes").distinct(), read_ages(reads, objects))
+        .groupBy(directory_of("uri").alias("directory"))
         .agg(
-            F.expr("sum(n_objects) AS n_objects"),
-            F.expr("sum(n_bytes) AS n_bytes"),
+            F.expr("count(size_bytes) AS n_objects"),
+            F.expr("sum(size_bytes) AS n_bytes"),
             F.expr("count(age) AS n_reads"),
             F.expr("max(ceil(age)) AS oldest_read_days"),
         )
@@ -61,7 +55,7 @@ def profile_datasets(objects: DataFrame, reads: DataFrame, places: DataFrame) ->
     totals = [F.sum(name).alias(name) for name in ("n_objects", "n_bytes", "n_reads")]
     extremes = [F.expr("max(oldest_read_days) AS oldest_read_days"), F.expr("min(kept_days) AS kept_days")]
     return (
-        lookup_join(with_ancestors(directories, "location", "directory"), places, ["location"], "left")
+        stacked(directories, join_under(directories, places, "location", "directory"))
         .groupBy(*directories.columns)
         .agg(F.expr("min(kept_days) AS kept_days"), F.expr("min(table) AS table"))
         .selectExpr("*", f"{layout} AS layout")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.paths import directory_of
+from shelflife.operators.joins import lookup_join
+from shelflife.operators.prefixes import join_under
 
 
 def directories(objects: DataFrame) -> DataFrame:
@@ -11,17 +13,25 @@ def directories(objects: DataFrame) -> DataFrame:
     return objects.select(directory_of("uri").alias("directory")).distinct()
 
 
-def directory_totals(objects: DataFrame) -> DataFrame:
-    """Per ``bucket_name`` and ``directory`` URI: its own distinct objects, their bytes and their range of times."""
-    return (
-        objects.select("bucket_name", "object_name", "size_bytes", "time_created")
-        .distinct()
-        .groupBy("bucket_name", directory_of("object_name").alias("prefix"))
-        .agg(
-            F.expr("count(*) AS n_objects"),
-            F.expr("sum(size_bytes) AS n_bytes"),
-            F.expr("min(time_created) AS oldest_created"),
-            F.expr("max(time_created) AS newest_created"),
-        )
-        .selectExpr("*", "concat('gs://', bucket_name, '/', prefix) AS directory")
+def outside(objects: DataFrame, places: DataFrame, place: str) -> DataFrame:
+    """The distinct objects, with their ``directory``, that lie under no ``place``.
+
+    The question is settled per directory, so only the objects of the answer are ever shuffled.
+    """
+    listed = directories(objects)
+    covered = join_under(listed, places.select(place).distinct(), place, "directory")
+    free = (
+        listed.unionByName(covered, allowMissingColumns=True)
+        .groupBy("directory")
+        .agg(F.count(place).alias("n_places"))
+        .where("n_places = 0")
+    )
+    placed = objects.withColumn("directory", directory_of("uri"))
+    return lookup_join(placed, free.select("directory"), ["directory"], "left_semi").distinct()
+
+
+def with_enclosing_folders(rows: DataFrame, prefix: str) -> DataFrame:
+    """One row per ``folder`` and ``depth`` from the bucket's root, the empty text, down to the directory ``prefix``."""
+    return rows.selectExpr("*", f"explode(sequence(0, size(split({prefix}, '/')) - 1)) AS depth").selectExpr(
+        "*", f"if(depth = 0, '', concat(substring_index({prefix}, '/', depth), '/')) AS folder"
     )

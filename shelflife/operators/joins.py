@@ -40,16 +40,21 @@ class Lookup:
     """The usually much smaller side of a join, with its size checked once for any number of joins.
 
     A frame whose size does not follow from its files is checkpointed and measured. ``bounded_by`` spares that step:
-    it names a frame that this one cannot outgrow, such as the policies for a lookup with one row per policy.
+    it names what this frame cannot outgrow, such as the policies for a lookup with one row per policy.
     """
 
-    def __init__(self, frame: DataFrame, bounded_by: DataFrame | None = None):
+    def __init__(self, frame: DataFrame, bounded_by: "DataFrame | Lookup | None" = None):
+        bound = frame if bounded_by is None else bounded_by
         self.frame = frame
-        self.fits = _known_small(frame if bounded_by is None else bounded_by)
+        self.fits = bound.fits if isinstance(bound, Lookup) else _known_small(bound)
         if not self.fits:
             self.frame, size = checkpointed_with(frame, _plain_bytes(frame))
             self.fits = size <= COMPRESSION_RATIO * _threshold(frame)
 
+    def reduced_to(self, frame: DataFrame) -> "Lookup":
+        """A lookup for a part or summary of this one."""
+        return Lookup(frame, bounded_by=self)
+
     def join(self, rows: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to the lookup; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.fits:
@@ -89,13 +94,14 @@ def _salted(rows: DataFrame, other: DataFrame, on: list[str], how: str) -> DataF
     spread = (
         rows.select("*", key_hash)
         .join(hot, "_key", "left")
-        .select(*rows.columns, F.pmod(F.hash(*rows.columns), salts).alias("_salt"))
+        .select(*rows.columns, "_key", F.pmod(F.hash(*rows.columns), salts).alias("_salt"))
     )
     # Equal keys only hash alike if they have the same type.
     repeated = (
         other.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
         .select("*", key_hash)
         .join(hot, "_key", "left")
-        .select(*other.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+        .select(*other.columns, "_key", F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     )
-    return spread.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    # Paths share long beginnings and are slow to sort, so the hash leads the join keys.
+    return spread.join(repeated.hint("merge"), ["_key", "_salt", *on], how).drop("_key", "_salt")

@@ -10,9 +10,8 @@ def latest_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFra
     This is an aggregate rather than a window, so a hot key is reduced to one row per task before the shuffle.
     """
     payload = [name for name in rows.columns if name not in key + order]
-    # The aggregate sorts by its key. Paths share long beginnings, so a leading hash makes that sort much cheaper.
     return (
-        rows.groupBy(F.xxhash64(*key), *key)
+        rows.groupBy(*key)
         .agg(F.max(F.struct(*order, *payload)).alias("_latest"))
         .select(*(name if name in key else f"_latest.{name}" for name in rows.columns))
     )

@@ -1,74 +1,81 @@
 """Joins on "this URI lies under that folder", turned into equi-joins.
 
-A ``startswith`` condition would compare every object with every folder. Here each URI is expanded to the few
-folders above it and those are looked up by equality, so the work is the number of rows times their depth.
+A ``startswith`` condition would compare every object with every folder. Here each URI is cut back to the folders
+above it and those are looked up by equality, so the work grows with the number of rows alone.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.operators.joins import lookup_join
+from shelflife.operators.joins import Lookup
 
 # The number of slash-separated pieces in ``scheme://bucket`` and in ``scheme://bucket/folder``.
 BUCKET_LEVEL = 3
 FOLDER_LEVEL = 4
+_REGIONS = 1 << 18
 
 
-def with_ancestors(rows: DataFrame, name: str, uri: str = "uri", top: int = FOLDER_LEVEL) -> DataFrame:
-    """One row per folder above ``uri``, from level ``top`` down, in column ``name`` and without a final slash.
-
-    A row without such a folder is kept once, with an empty ``name``.
-    """
-    # An empty text in place of null keeps the optimizer from computing every prefix again for a null check.
+def with_ancestors(rows: DataFrame, name: str) -> DataFrame:
+    """One row per folder that lies below the bucket and above ``uri``, in column ``name``, without a final slash."""
     return (
-        rows.selectExpr("*", f"size(split({uri}, '/')) - 1 AS _deepest")
-        .selectExpr("*", f"explode_outer(CASE WHEN _deepest >= {top} THEN sequence({top}, _deepest) END) AS _level")
-        .select(*rows.columns, F.expr(f"coalesce(substring_index({uri}, '/', _level), '') AS {name}"))
+        rows.selectExpr("*", "size(split(uri, '/')) - 1 AS _deepest")
+        .selectExpr("*", f"explode(CASE WHEN _deepest >= {FOLDER_LEVEL} THEN sequence({FOLDER_LEVEL}, _deepest) END) _level")
+        .select(*rows.columns, F.expr(f"substring_index(uri, '/', _level) AS {name}"))
     )
 
 
-def join_under(rows: DataFrame, places: DataFrame, place: str, uri: str = "uri") -> DataFrame:
-    """Pair each row with every row of ``places`` whose folder ``place``, plus a slash, starts its ``uri``."""
-    return lookup_join(with_ancestors(rows, place, uri), places, [place])
+class Places:
+    """Rows with a URI in column ``place``, prepared for finding those at or above any other URI.
 
+    Places occur at only a few depths within one top folder. A small index of these depths, keyed by a short hash
+    of the first ``anchor`` pieces, cuts a URI only where a place can be and discards it if there is none. It
+    stays fit for broadcast long after the places themselves need a shuffle. No place may be shorter than the anchor.
+    """
 
-def outside(rows: DataFrame, places: DataFrame, place: str, uri: str = "uri") -> DataFrame:
-    """The distinct rows whose ``uri`` lies under no ``place``."""
-    marked = places.selectExpr(place, "true AS _covered").where(f"{place} IS NOT NULL").distinct()
-    return (
-        lookup_join(with_ancestors(rows, place, uri), marked, [place], "left")
-        .groupBy(*rows.columns)
-        .agg(F.count("_covered").alias("_covers"))
-        .where("_covers = 0")
-        .drop("_covers")
-    )
+    def __init__(self, places: DataFrame, place: str, anchor: int = FOLDER_LEVEL):
+        self._place = place
+        self._anchor = anchor
+        self._places = Lookup(places.where(f"{place} IS NOT NULL").selectExpr("*", f"octet_length({place}) AS _bytes"))
+        depths = self._places.frame.selectExpr(self._region(place), f"size(split({place}, '/')) AS _level")
+        self._depths = self._places.reduced_to(depths.distinct())
 
+    def _region(self, uri: str) -> str:
+        return f"xxhash64(substring_index({uri}, '/', {self._anchor})) & {_REGIONS - 1} AS _region"
 
-def join_touching(rows: DataFrame, units: DataFrame, place: str) -> DataFrame:
-    """Pair each row with the units that its ``uri`` touches.
+    def _at_or_above(self, rows: DataFrame, uri: str) -> DataFrame:
+        # A prefix that cannot be null keeps the optimizer from computing it a second time for a null check.
+        prefix = f"coalesce(substring_index({uri}, '/', _level), '') AS {self._place}"
+        cut = self._depths.join(rows.selectExpr("*", self._region(uri)), ["_region"]).selectExpr("*", prefix)
+        return self._places.join(cut.drop("_region"), [self._place])
 
-    A unit whose ``unit_kind`` is ``FILE`` is touched by its own URI, any other by every URI under its ``place``.
-    """
-    prefixes = (
-        rows.selectExpr("*", "size(split(uri, '/')) AS _pieces")
-        .selectExpr("*", "explode(sequence(1, _pieces)) AS _level")
-        .selectExpr("*", f"coalesce(substring_index(uri, '/', _level), '') AS {place}", "_level = _pieces AS _whole")
-        .drop("_pieces", "_level")
-    )
-    keyed = units.selectExpr("*", "unit_kind = 'FILE' AS _whole")
-    return lookup_join(prefixes, keyed, [place, "_whole"]).drop("_whole")
+    def above(self, rows: DataFrame, uri: str = "uri") -> DataFrame:
+        """Pair each row with every place that, with a slash added, starts its ``uri``."""
+        return self._at_or_above(rows, uri).where(f"_bytes < octet_length({uri})").drop("_bytes", "_level")
+
+    def touched_by(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`above`, except that a place whose ``unit_kind`` is ``FILE`` pairs with its own URI only."""
+        is_the_file = "_bytes = octet_length(uri) AND _level = size(split(uri, '/'))"
+        touches = f"if(unit_kind = 'FILE', {is_the_file}, _bytes < octet_length(uri))"
+        return self._at_or_above(rows, "uri").where(touches).drop("_bytes", "_level")
+
+
+def join_under(rows: DataFrame, places: DataFrame, place: str, uri: str = "uri") -> DataFrame:
+    """Pair each row with every row of ``places`` whose folder ``place`` it lies under, at any depth."""
+    return Places(places, place).above(rows, uri)
+
+
+def join_touching(rows: DataFrame, units: DataFrame, place: str) -> DataFrame:
+    """Pair each row with the ``FILE`` units that are its ``uri`` and the other units that it lies under."""
+    return Places(units, place, BUCKET_LEVEL).touched_by(rows)
 
 
 def join_starting_with(rows: DataFrame, text: str, starts: DataFrame, start: str, within: str) -> DataFrame:
     """Pair each row with the rows of ``starts`` that share its ``within`` and whose ``start`` begins its ``text``.
 
     A start may end in the middle of a name. Each text is cut once per distinct length of the starts in its group,
-    so a group with very many starts costs no more than the longest of them has characters.
+    so a group with very many starts costs no more than the longest of them has bytes.
     """
-    starts = starts.withColumn("_length", F.length(start))
-    cut = (
-        lookup_join(rows, starts.select(within, "_length").distinct(), [within])
-        .where(f"_length <= length({text})")
-        .withColumn(start, F.expr(f"left({text}, _length)"))
-    )
-    return lookup_join(cut, starts, [within, "_length", start]).drop("_length")
+    keyed = Lookup(starts.selectExpr("*", f"binary({start}) AS _start", f"octet_length({start}) AS _bytes"))
+    lengths = keyed.reduced_to(keyed.frame.select(within, "_bytes").distinct())
+    cut = lengths.join(rows, [within]).selectExpr("*", f"substring(binary({text}), 1, _bytes) AS _start")
+    return keyed.join(cut, [within, "_bytes", "_start"]).drop("_bytes", "_start")

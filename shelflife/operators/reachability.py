@@ -1,4 +1,4 @@
-"""Which nodes of a directed graph can be reached from which origins."""
+"""Which nodes of a directed graph can be reached from a set of origins, how soon, and from how many of them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,20 +7,66 @@ from shelflife.operators.joins import Lookup
 from shelflife.session import checkpointed_with
 
 
+def _anchors(edges: Lookup) -> Lookup:
+    """For every ``node`` with incoming edges, the nearest ``anchor`` at or before it and the ``distance`` from there.
+
+    An anchor is a node with several incoming edges or none. Every path to any other node runs through its anchor.
+    Each pass lets a node skip to where its pointer points, so a chain takes only as many passes as the logarithm of
+    its length. Nodes on a closed ring have no anchor and are left out.
+    """
+    pointers = edges.frame.groupBy(F.expr("destination AS node")).agg(
+        F.expr("if(count(*) > 1, min(destination), min(source)) AS anchor"),
+        F.expr("if(count(*) > 1, 0L, 1L) AS distance"),
+        F.expr("count(*) > 1 AS settled"),
+    )
+    pointers, n_open = checkpointed_with(pointers, "count_if(NOT settled)")
+    n_before = None
+    while n_open not in (0, n_before):
+        ahead = edges.reduced_to(pointers.selectExpr("node AS anchor", "struct(anchor, distance, settled) AS next"))
+        jumped = ahead.join(pointers, ["anchor"], "left").selectExpr(
+            "node",
+            "coalesce(next.anchor, anchor) AS anchor",
+            "distance + coalesce(next.distance, 0) AS distance",
+            "coalesce(next.settled, true) AS settled",
+        )
+        n_before = n_open
+        pointers, n_open = checkpointed_with(jumped, "count_if(NOT settled)")
+    return edges.reduced_to(pointers.where("settled").drop("settled"))
+
+
+def _shortest_paths(origins: DataFrame, links: Lookup) -> DataFrame:
+    """The fewest ``hops`` from each ``origin`` to each ``anchor``. A pass follows only the paths that just improved."""
+    paths = origins.selectExpr("origin", "origin AS anchor", "0L AS hops", "true AS improved")
+    n_improved = None
+    while n_improved != 0:
+        longer = links.join(paths.where("improved"), ["anchor"]).selectExpr("origin", "destination", "hops + length", "NULL")
+        shortest = (
+            paths.selectExpr("origin", "anchor", "hops", "hops AS known")
+            .union(longer)
+            .groupBy("origin", "anchor")
+            .agg(F.expr("min(hops) AS hops"), F.expr("min(hops) IS DISTINCT FROM min(known) AS improved"))
+        )
+        paths, n_improved = checkpointed_with(shortest, "count_if(improved)")
+    return paths
+
+
 def reach(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every ``origin`` with each ``node`` that it reaches along edges from ``source`` to ``destination``.
+    """Every ``node`` that edges from ``source`` to ``destination`` lead to from some ``origin``.
 
-    ``hops`` is the length of the shortest path. The search is breadth-first and follows only the pairs that the
-    last pass found, so it ends on cycles and has no limit on depth.
+    ``hops`` is the length of the shortest such path and ``n_origins`` the number of origins that have one. No edge
+    may lead into an origin. Cycles are allowed and depth is unlimited. Origins are told apart only where paths
+    meet; all other nodes inherit the two numbers.
     """
-    links = Lookup(edges.selectExpr("source AS node", "destination").distinct())
-    found = origins.selectExpr("origin", "origin AS node", "0 AS hops")
-    depth = 0
-    while True:
-        frontier = found.where(f"hops = {depth}")
-        step = links.join(frontier, ["node"]).selectExpr("origin", "destination AS node", "hops + 1 AS hops")
-        shortest = found.unionByName(step).groupBy("origin", "node").agg(F.expr("min(hops) AS hops"))
-        found, deepest = checkpointed_with(shortest, "max(hops)")
-        depth += 1
-        if deepest != depth:
-            return found.where("hops > 0")
+    direct = Lookup(edges.where("source != destination").distinct())
+    anchors = _anchors(direct)
+    junctions = anchors.reduced_to(anchors.frame.where("distance = 0").selectExpr("node AS destination"))
+    incoming = junctions.join(direct.frame, ["destination"], "left_semi").withColumnRenamed("source", "node")
+    links = anchors.join(incoming, ["node"], "left").selectExpr(
+        "coalesce(anchor, node) AS anchor", "destination", "coalesce(distance, 0) + 1 AS length"
+    )
+    reached = (
+        _shortest_paths(origins, Lookup(links))
+        .groupBy("anchor")
+        .agg(F.expr("min(hops) AS hops"), F.expr("count(*) AS n_origins"))
+    )
+    return Lookup(reached).join(anchors.frame, ["anchor"]).selectExpr("node", "int(hops + distance) AS hops", "n_origins")

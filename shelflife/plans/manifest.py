@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.paths import directory_of
+from shelflife.operators.directories import with_enclosing_folders
 from shelflife.operators.joins import lookup_join
+from shelflife.operators.unions import stacked
 from shelflife.plans.planner import Planner
 from shelflife.session import checkpointed
 from shelflife.sinks.tables import write_table
@@ -16,48 +18,60 @@ from shelflife.sources.snapshot import LISTED_AT, Snapshot
 
 def manifest(planner: Planner) -> DataFrame:
     """One row per removed object, with the lowest ``policy_id`` that removes it and how many policies do."""
+    columns = [*OBJECT, "size_bytes", "time_created"]
     return (
-        planner.removals()
-        .groupBy(*OBJECT, "size_bytes", "time_created")
+        planner.removals(*columns)
+        .groupBy(*columns)
         .agg(F.expr("min(policy_id) AS policy_id"), F.expr("count(DISTINCT policy_id) AS n_policies"))
     )
 
 
-def delete_roots(objects: DataFrame, removed: DataFrame) -> DataFrame:
-    """The fewest ``DIRECTORY`` and ``FILE`` deletes that remove exactly the distinct objects in ``removed``.
+def delete_roots(planner: Planner) -> DataFrame:
+    """The fewest ``DIRECTORY`` and ``FILE`` deletes that remove exactly the objects of the manifest.
 
     A directory is blocked if a surviving object lies anywhere below it, and so is the root of a bucket. The deletes
     are the files and unblocked directories whose parent is blocked.
+
+    The objects of one directory go all together or oldest first. So it has survivors exactly if its newest object
+    stays, and no object of the listing needs to be looked up in the manifest.
     """
-    removed = checkpointed(removed.select(*OBJECT, "size_bytes", directory_of("object_name").alias("parent")))
-    survivors = lookup_join(objects.select(*OBJECT), removed.select(*OBJECT), OBJECT, "left_anti", bounded_by=objects)
-    totals = [F.expr("count(size_bytes) AS n_objects"), F.expr("sum(size_bytes) AS n_bytes")]
-    tree = checkpointed(
-        survivors.select("bucket_name", directory_of("object_name").alias("parent"))
-        .unionByName(removed, allowMissingColumns=True)
+    parent = directory_of("object_name").alias("parent")
+    created = F.expr("coalesce(unix_micros(time_created), 9223372036854775807)")
+    columns = [*OBJECT, "size_bytes", "time_created"]
+    removed = checkpointed(planner.removals(*columns).select(*columns).distinct())
+    leaves = (
+        stacked(
+            planner.lake.objects.select("bucket_name", parent, created.alias("listed")),
+            removed.select("bucket_name", parent, created.alias("gone"), "size_bytes"),
+        )
         .groupBy("bucket_name", "parent")
-        .agg(*totals, F.expr("bool_or(object_name IS NULL) AS blocked"))
-        .selectExpr("*", "explode(sequence(0, size(split(parent, '/')) - 1)) AS depth")
-        .groupBy("bucket_name", F.expr("if(depth = 0, '', concat(substring_index(parent, '/', depth), '/')) AS name"))
+        .agg(
+            F.expr("count(gone) AS n_objects"),
+            F.expr("sum(size_bytes) AS n_bytes"),
+            F.expr("max(listed) IS DISTINCT FROM max(gone) AS blocked"),
+        )
+    )
+    tree = checkpointed(
+        with_enclosing_folders(leaves, "parent")
+        .groupBy("bucket_name", "folder")
         .agg(
             F.expr("sum(n_objects) AS n_objects"),
             F.expr("sum(n_bytes) AS n_bytes"),
             F.expr("bool_or(blocked OR depth = 0) AS blocked"),
         )
+        .where("n_objects > 0")
     )
     clearable = tree.where("NOT blocked").select(
         "bucket_name",
-        F.expr("name AS delete_name"),
+        F.expr("folder AS delete_name"),
         F.expr("'DIRECTORY' AS kind"),
         "n_objects",
         "n_bytes",
-        directory_of("left(name, length(name) - 1)").alias("parent"),
-    )
-    single = removed.selectExpr(
-        "bucket_name", "object_name AS delete_name", "'FILE' AS kind", "1L AS n_objects", "size_bytes AS n_bytes", "parent"
+        directory_of("left(folder, length(folder) - 1)").alias("parent"),
     )
-    blocked = tree.where("blocked AND n_objects > 0").selectExpr("bucket_name", "name AS parent")
-    return lookup_join(clearable.unionByName(single), blocked, ["bucket_name", "parent"], "left_semi").drop("parent")
+    single = removed.select(*OBJECT, F.lit("FILE"), F.expr("1L"), "size_bytes", parent)
+    blocked = tree.where("blocked").selectExpr("bucket_name", "folder AS parent")
+    return lookup_join(clearable.union(single), blocked, ["bucket_name", "parent"], "left_semi").drop("parent")
 
 
 def recheck(removed: DataFrame, events: DataFrame) -> DataFrame:
@@ -84,8 +98,7 @@ def delete_manifest(
 
 def recursive_delete_roots(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
     """Shrink the manifest to the fewest deletes, for stores that remove a whole directory in one request."""
-    planner = Planner.of_snapshot(spark, data_dir, run_time)
-    return delete_roots(planner.lake.objects, planner.removals().select(*OBJECT, "size_bytes").distinct())
+    return delete_roots(Planner.of_snapshot(spark, data_dir, run_time))
 
 
 def stale_plan_recheck(

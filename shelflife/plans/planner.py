@@ -1,13 +1,14 @@
 """The planner: what all policies expire, decided for the whole lake in one set of joins."""
 
 from datetime import datetime
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_under
+from shelflife.operators.unions import stacked
 from shelflife.plans.cutoffs import EXPIRED, with_clock_cutoffs, with_latest_week, with_week_cutoffs
 from shelflife.plans.policies import (
     ALL_ROUTES,
@@ -35,10 +36,6 @@ class Inventory(Protocol):
     partitions: DataFrame
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 class Planner:
     """Applies validated policies to an inventory at a given run time.
 
@@ -82,7 +79,7 @@ class Planner:
             found.append(
                 partitions.selectExpr("*", "'PARTITION' AS unit_kind", "concat(target, '/', partition_spec) AS unit")
             )
-        return checkpointed(_union(found))
+        return checkpointed(stacked(*found))
 
     @cached_property
     def cutoffs(self) -> DataFrame:
@@ -102,17 +99,15 @@ class Planner:
 
     def table_verdicts(self) -> DataFrame:
         """Every ``AGED_TABLES`` policy with each table that it matches, and whether that has ``expired``."""
-        policies = self.policies.where(route_in("AGED_TABLES"))
-        cutoffs = policies.select("target", "policy_id", "route", "cutoff_date", "cutoff_time")
-        return lookup_join(table_units(self.lake.tables, policies), cutoffs, ["target"]).selectExpr(
-            "*", "coalesce(created_at < cutoff_time, false) AS expired"
-        )
+        cutoffs = self.policies.select("policy_id", "route", "target", "cutoff_date", "cutoff_time")
+        matched = table_units(self.lake.tables, cutoffs)
+        return matched.selectExpr("*", "coalesce(created_at < cutoff_time, false) AS expired")
 
     def file_verdicts(self) -> DataFrame:
         """Every ``AGED_FILES`` policy with each distinct object under it, and whether that has ``expired``."""
         cutoffs = self.policies.where(route_in("AGED_FILES")).select("target", "policy_id", "cutoff_time")
         return (
-            join_under(self.lake.objects, cutoffs, "target")
+            join_under(self.lake.objects.select("uri", "size_bytes", "time_created"), cutoffs, "target")
             .select("policy_id", "uri", "size_bytes", "time_created", "cutoff_time")
             .distinct()
             .selectExpr("*", "coalesce(time_created < cutoff_time, false) AS expired")
@@ -131,7 +126,7 @@ class Planner:
         if self._has("AGED_TABLES"):
             tables = self.table_verdicts().where("expired")
             found.append(tables.selectExpr("*", "'TABLE' AS unit_kind", "full_name AS unit"))
-        return _union(found).select(*PLAN_COLUMNS, "num_rows")
+        return stacked(*found).select(*PLAN_COLUMNS, "num_rows")
 
     def keep_containers(self) -> None:
         """Compute the expired containers now, for a job that derives several results from them."""
@@ -156,10 +151,16 @@ class Planner:
         """
         emptied = self.expired_containers.where("location IS NOT NULL").select("policy_id", "location")
         aged = self.policies.where(route_in("AGED_FILES"))
-        return _union([emptied, aged.selectExpr("policy_id", "target AS location", "cutoff_time AS created_before")])
+        return stacked(emptied, aged.selectExpr("policy_id", "target AS location", "cutoff_time AS created_before"))
 
-    def removals(self) -> DataFrame:
-        """Rows of the listing paired with the ``policy_id`` of each plan row that removes them; pairs may repeat."""
-        return join_under(self.lake.objects, self.doomed_places(), "location").where(
-            "created_before IS NULL OR time_created < created_before"
+    def removals(self, *columns: str) -> DataFrame:
+        """Some columns of the listing, paired with the ``policy_id`` of each plan row that removes the object.
+
+        Pairs may repeat. ``by_age`` says that the object is a unit of the plan itself.
+        """
+        listed = self.lake.objects.select(*dict.fromkeys(["uri", "time_created", *columns]))
+        return (
+            join_under(listed, self.doomed_places(), "location")
+            .where("created_before IS NULL OR time_created < created_before")
+            .selectExpr(*columns, "policy_id", "created_before IS NOT NULL AS by_age")
         )

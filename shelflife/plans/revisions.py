@@ -17,6 +17,7 @@ from shelflife.sources.snapshot import LISTED_AT, Snapshot
 
 ENTRY = ["config_name", "entry_key"]
 ID_STRIPES = 1024
+_CURRENT, _PROPOSED = 1, 2
 
 
 def entry_changes(entries: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -63,18 +64,23 @@ def merged_entries(changes: DataFrame, first_free_id: int) -> DataFrame:
 def change_impact(current: DataFrame, proposed: DataFrame, lake: Snapshot, run_time: datetime) -> DataFrame:
     """Per bucket, the objects that only the proposed entries delete (``NEWLY_DELETED``) or keep (``SPARED``).
 
-    Both versions are planned together, as policy 0 and policy 1, so the lake is not read once for each.
+    Both versions are planned together, so the lake is not read once for each and an unchanged entry is planned once.
+    In place of an id, each entry carries a bit for every version that has it.
     """
-    versions = current.selectExpr("0L AS policy_id", *ENTRY_FIELDS).unionByName(
-        proposed.selectExpr("1L AS policy_id", *ENTRY_FIELDS)
+    versions = (
+        current.selectExpr(*ENTRY_FIELDS, f"{_CURRENT}L AS version")
+        .union(proposed.selectExpr(*ENTRY_FIELDS, f"{_PROPOSED}L"))
+        .groupBy(*ENTRY_FIELDS)
+        .agg(F.expr("bit_or(version) AS policy_id"))
     )
+    columns = [*OBJECT, "size_bytes", "time_created"]
     return (
         Planner(checkpointed(validate(versions)), lake, run_time)
-        .removals()
-        .groupBy(*OBJECT, "size_bytes", "time_created")
-        .agg(F.expr("bool_or(policy_id = 0) AS goes_now"), F.expr("bool_or(policy_id = 1) AS goes_then"))
-        .where("goes_now != goes_then")
-        .groupBy("bucket_name", F.expr("if(goes_then, 'NEWLY_DELETED', 'SPARED') AS effect"))
+        .removals(*columns)
+        .groupBy(*columns)
+        .agg(F.expr(f"decode(bit_or(policy_id), {_CURRENT}, 'SPARED', {_PROPOSED}, 'NEWLY_DELETED') AS effect"))
+        .where("effect IS NOT NULL")
+        .groupBy("bucket_name", "effect")
         .agg(
             F.expr("count(*) AS n_objects"),
             F.expr("sum(size_bytes) AS n_bytes"),

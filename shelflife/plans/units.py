@@ -33,18 +33,15 @@ def with_folder(rows: DataFrame, uri: str = "uri") -> DataFrame:
     It is the first directory below the target that is named for the partition column, or a score directory
     directly below the target. Both columns are null for a URI that lies in no such directory.
     """
+    below = f"string(substring(binary({uri}), octet_length(target) + 1))"
+    in_folder = "if(route = 'SCORE_FOLDERS', _at = 1, _at > 0) AND contains(_rest, '/')"
+    folder = "concat(target, left(_below, _at - 1), _start, _value)"
+    # Spark would copy all these expressions into every later filter; the output of a generator is computed once.
     return (
-        rows.selectExpr("*", f"{_LEVEL_START} AS _start", "length(target) + 1 AS _below")
-        .selectExpr("*", f"locate(_start, {uri}, _below) AS _found")
-        .selectExpr(
-            "*", "CASE WHEN if(route = 'SCORE_FOLDERS', _found = _below, _found > 0) THEN _found + length(_start) END _from"
-        )
-        .selectExpr("*", f"locate('/', {uri}, _from) AS _end")
-        .selectExpr(
-            *rows.columns,
-            f"CASE WHEN _end > 0 THEN left({uri}, _end - 1) END AS folder",
-            f"CASE WHEN _end > 0 THEN substr({uri}, _from, _end - _from) END AS part_value",
-        )
+        rows.selectExpr("*", f"{_LEVEL_START} AS _start", f"{below} AS _below")
+        .selectExpr("*", "instr(_below, _start) AS _at", "substr(_below, _at + length(_start)) AS _rest")
+        .selectExpr("*", f"CASE WHEN {in_folder} THEN substring_index(_rest, '/', 1) END AS _value")
+        .selectExpr(*rows.columns, f"inline(array(struct({folder} AS folder, _value AS part_value)))")
     )
 
 
@@ -59,18 +56,16 @@ def with_period(units: DataFrame) -> DataFrame:
 def folder_units(objects: DataFrame, policies: DataFrame) -> DataFrame:
     """Every week, date or score ``folder`` of every data set, with its ``week_id`` or ``part_date``."""
     governed = join_under(directories(objects), datasets(policies, *DIRECTORY_ROUTES), "target", "directory")
-    found = with_folder(governed, "directory").select(*DATASET, "folder", "part_value").distinct()
-    return with_period(found.where("folder IS NOT NULL"))
+    found = with_folder(governed, "directory").where("folder IS NOT NULL")
+    return with_period(found.select(*DATASET, "folder", "part_value").distinct())
 
 
 def sized_folder_units(objects: DataFrame, policies: DataFrame) -> DataFrame:
-    """The rows of :func:`folder_units` with ``n_objects`` and ``n_bytes``.
-
-    The objects of a data set that lie in none of its folders are summed up in a row whose ``folder`` is null.
-    """
+    """The rows of :func:`folder_units` with the ``n_objects`` and ``n_bytes`` that each holds at any depth."""
     governed = join_under(objects.select("uri", "size_bytes"), datasets(policies, *DIRECTORY_ROUTES), "target")
     return with_period(
         with_folder(governed.distinct())
+        .where("folder IS NOT NULL")
         .groupBy(*DATASET, "folder", "part_value")
         .agg(F.expr("count(*) AS n_objects"), F.expr("sum(size_bytes) AS n_bytes"))
     )
@@ -81,7 +76,7 @@ def partition_units(tables: DataFrame, partitions: DataFrame, policies: DataFram
     names = tables.selectExpr("table_id", "full_name AS target")
     governed = lookup_join(names, datasets(policies, *PARTITION_ROUTES), ["target"])
     return with_period(
-        lookup_join(partitions, governed, ["table_id"])
+        lookup_join(partitions, governed, ["table_id"], bounded_by=policies)
         .selectExpr("*", f"{_LEVEL_START} AS _start")
         .selectExpr("*", "nullif(instr(concat('/', partition_spec), _start), 0) + length(_start) - 1 AS _from")
         .selectExpr(*DATASET, *partitions.columns, "substring_index(substr(partition_spec, _from), '/', 1) AS part_value")
@@ -89,25 +84,23 @@ def partition_units(tables: DataFrame, partitions: DataFrame, policies: DataFram
 
 
 def table_units(tables: DataFrame, policies: DataFrame) -> DataFrame:
-    """The stored tables, never views, that match the pattern of an ``AGED_TABLES`` policy, with that ``target``.
+    """Every ``AGED_TABLES`` policy paired with each stored table, never a view, that its pattern matches.
 
     In a pattern ``|`` separates alternatives and ``*`` stands for any text. A table is only compared with the
-    alternatives whose literal beginning it shares, not with every pattern of its database.
+    patterns whose literal beginning it shares, not with every pattern of its database.
     """
-    alternatives = (
-        datasets(policies, "AGED_TABLES")
-        .selectExpr("target", "explode(split(substring_index(target, '.', -1), '[|]')) AS pattern")
-        .selectExpr(
-            "target",
-            "substring_index(target, '.', 1) AS db_name",
-            "substring_index(pattern, '*', 1) AS beginning",
-            r"replace(replace(pattern, '_', r'\_'), '*', '%') AS pattern",
-        )
+    beginnings = "array_distinct(transform(split(_pattern, '[|]'), choice -> substring_index(choice, '*', 1)))"
+    # Of the beginnings that extend no other, a name can have just one, so it meets each policy at most once.
+    shortest = "filter(_beginnings, this -> NOT exists(_beginnings, that -> this != that AND startswith(this, that)))"
+    patterns = (
+        policies.where(route_in("AGED_TABLES"))
+        .selectExpr("*", "substring_index(target, '.', 1) AS db_name", "substring_index(target, '.', -1) AS _pattern")
+        .selectExpr("*", f"{beginnings} AS _beginnings")
+        .selectExpr(*policies.columns, "db_name", "_pattern", f"explode({shortest}) AS _beginning")
     )
     stored = tables.where("table_type IN ('MANAGED', 'EXTERNAL') AND NOT is_temporary")
     return (
-        join_starting_with(stored, "table_name", alternatives, "beginning", within="db_name")
-        .where("table_name LIKE pattern")
-        .select("target", "table_id", "table_name", "full_name", "created_at", "location")
-        .distinct()
+        join_starting_with(stored, "table_name", patterns, "_beginning", within="db_name")
+        .where(r"table_name RLIKE concat(r'(?s)\A(', replace(_pattern, '*', '.*'), r')\z')")
+        .select(*policies.columns, "table_id", "table_name", "full_name", "created_at", "location")
     )

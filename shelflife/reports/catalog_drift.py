@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.paths import bucket_folder, directory_of
-from shelflife.operators.directories import directory_totals
+from shelflife.operators.directories import outside
 from shelflife.operators.joins import lookup_join, skewed_join
-from shelflife.operators.prefixes import join_under, outside
+from shelflife.operators.prefixes import join_under
 from shelflife.sources.snapshot import Snapshot
 
 
@@ -17,10 +17,16 @@ def orphan_folders(objects: DataFrame, tables: DataFrame, partitions: DataFrame)
     claimed = lookup_join(partitions, homes, ["table_id"], "left").select(
         F.when(F.col("has_location"), F.col("location")).otherwise(default_location).alias("location")
     )
-    totals = directory_totals(objects).select("directory", "n_objects", "n_bytes", "newest_created")
     partitioned = homes.join(partitions.select("table_id").distinct(), "table_id", "left_semi")
-    return join_under(outside(totals, claimed, "location", "directory"), partitioned, "home", "directory").selectExpr(
-        "table_id", "left(directory, length(directory) - 1) AS folder", "n_objects", "n_bytes", "newest_created"
+    stored = join_under(objects.select("uri", "size_bytes", "time_created"), partitioned, "home").drop("home")
+    return (
+        outside(stored, claimed, "location")
+        .groupBy("table_id", F.expr("left(directory, length(directory) - 1) AS folder"))
+        .agg(
+            F.expr("count(*) AS n_objects"),
+            F.expr("sum(size_bytes) AS n_bytes"),
+            F.expr("max(time_created) AS newest_created"),
+        )
     )
 
 

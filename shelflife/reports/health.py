@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.operators.directories import directory_totals
+from shelflife.operators.directories import outside
 from shelflife.operators.joins import lookup_join
-from shelflife.operators.prefixes import join_under, outside
+from shelflife.operators.prefixes import join_under
 from shelflife.plans.calendars import coverage, week_lists
 from shelflife.plans.planner import Inventory, Planner
 from shelflife.plans.policies import (
@@ -82,28 +82,25 @@ def governed_places(policies: DataFrame, lake: Inventory) -> DataFrame:
     moved = lookup_join(lake.partitions, partitioned, ["table_id"], bounded_by=lake.tables).where(
         "startswith(location, concat(home, '/')) IS NOT TRUE"
     )
-    matched = lookup_join(table_units(lake.tables, policies), targets.where(route_in("AGED_TABLES")), ["target"])
     return (
         targets.where(route_in(*FOLDER_ROUTES))
         .selectExpr("target AS location", "kept_days")
         .union(partitioned.select("home", "kept_days"))
         .union(moved.select("location", "kept_days"))
-        .union(matched.select("location", "kept_days"))
+        .union(table_units(lake.tables, targets).select("location", "kept_days"))
     )
 
 
 def ungoverned(policies: DataFrame, lake: Inventory) -> DataFrame:
     """Per bucket and top folder, the objects under no governed place."""
-    totals = directory_totals(lake.objects).selectExpr(
-        "bucket_name", "substring_index(prefix, '/', 1) AS top_folder", "directory", "n_objects", "n_bytes", "oldest_created"
-    )
+    listed = lake.objects.select("bucket_name", "object_name", "uri", "size_bytes", "time_created")
     return (
-        outside(totals, governed_places(policies, lake), "location", "directory")
-        .groupBy("bucket_name", "top_folder")
+        outside(listed, governed_places(policies, lake), "location")
+        .groupBy("bucket_name", F.expr("left(object_name, instr(object_name, '/') - 1) AS top_folder"))
         .agg(
-            F.expr("sum(n_objects) AS n_objects"),
-            F.expr("sum(n_bytes) AS n_bytes"),
-            F.expr("min(oldest_created) AS oldest_created"),
+            F.expr("count(*) AS n_objects"),
+            F.expr("sum(size_bytes) AS n_bytes"),
+            F.expr("min(time_created) AS oldest_created"),
         )
     )
 

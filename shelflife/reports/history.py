@@ -17,7 +17,7 @@ _SUCCESS = "outcome IN ('DELETED', 'MISSING')"
 def summarise_runs(log: DataFrame) -> DataFrame:
     """One row per run. A unit that was tried several times counts by its last record within the run."""
     return (
-        log.groupBy(F.xxhash64("unit"), "run_id", *_UNIT)
+        log.groupBy("run_id", *_UNIT)
         .agg(
             F.expr("min(logged_at) AS first_logged_at"),
             F.expr("max(struct(logged_at, log_id, outcome, bytes_freed)) AS final"),

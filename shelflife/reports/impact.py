@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from shelflife.functions.clock import DAY_MICROS, in_utc, micros
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_under
+from shelflife.operators.unions import stacked
 from shelflife.plans.cutoffs import with_latest_week, with_week_cutoffs
 from shelflife.plans.planner import Planner
 from shelflife.plans.policies import DATASET, FOLDER_ROUTES, datasets
@@ -25,37 +25,36 @@ _SCOPE = ["scope", "config_name", "policy_id"]
 def impact(planner: Planner) -> DataFrame:
     """Units, objects, bytes and table rows that would go, per policy, per config and in total.
 
-    Every unit and object is an item with its own measures. Within a scope an item counts once, however many of the
-    scope's policies remove it, so a total can be less than the sum of its parts.
+    Whatever several policies remove counts once within a scope, so a total can be less than the sum of its parts.
+    Units and objects are first summed up by the set of policies that remove them; only those sums meet the scopes.
     """
-    objects = planner.removals().selectExpr(
-        "policy_id",
-        "'FILE' AS unit_kind",
-        "uri AS unit",
-        "bigint(created_before IS NOT NULL) AS n_units",
-        "1L AS n_objects",
-        "size_bytes AS n_bytes",
+    planner.keep_containers()
+    removers = F.expr("sort_array(collect_set(policy_id)) AS removers")
+    objects = (
+        planner.removals("uri", "size_bytes")
+        .groupBy("size_bytes", "uri")
+        .agg(removers, F.expr("bool_or(by_age) AS is_unit"))
+        .selectExpr("removers", "bigint(is_unit) AS n_units", "1L AS n_objects", "size_bytes AS n_bytes")
+    )
+    containers = planner.expired_containers.groupBy("unit_kind", "unit").agg(
+        removers, F.expr("1L AS n_units"), F.expr("greatest(max(num_rows), 0) AS n_table_rows")
     )
-    containers = planner.expired_containers.selectExpr(
-        "policy_id", "unit_kind", "unit", "1L AS n_units", "greatest(num_rows, 0) AS n_table_rows"
+    # Rows without measures give every policy, and the total, a row even where nothing goes.
+    every_policy = planner.policies.selectExpr("array(policy_id) AS removers")
+    total = planner.policies.sparkSession.sql("SELECT 'TOTAL' AS scope")
+    sums = [F.expr(f"coalesce(sum({measure}), 0) AS {measure}") for measure in _MEASURES]
+    shares = (
+        stacked(objects, containers, every_policy)
+        .groupBy("removers")
+        .agg(*sums)
+        .selectExpr("sha2(string(removers), 256) AS share", "explode(removers) AS policy_id", *_MEASURES)
     )
-    configs = planner.policies.select("policy_id", "config_name")
-    items = lookup_join(objects.unionByName(containers, allowMissingColumns=True), configs, ["policy_id"])
     scopes = """inline(array(
         struct('POLICY' AS scope, config_name, policy_id),
         struct('CONFIG' AS scope, config_name, bigint(NULL) AS policy_id),
         struct('TOTAL' AS scope, string(NULL) AS config_name, bigint(NULL) AS policy_id)))"""
-    # Items without measures give every policy, and the total, a row even where nothing goes.
-    total = planner.policies.sparkSession.sql("SELECT 'TOTAL' AS scope")
-    return (
-        items.unionByName(configs, allowMissingColumns=True)
-        .selectExpr("unit_kind", "unit", *_MEASURES, scopes)
-        .unionByName(total, allowMissingColumns=True)
-        .groupBy(*_SCOPE, "unit_kind", "unit")
-        .agg(*(F.expr(f"max({measure}) AS {measure}") for measure in _MEASURES))
-        .groupBy(*_SCOPE)
-        .agg(*(F.expr(f"coalesce(sum({measure}), 0) AS {measure}") for measure in _MEASURES))
-    )
+    scoped = lookup_join(shares, planner.policies.select("policy_id", "config_name"), ["policy_id"])
+    return stacked(scoped.selectExpr("share", *_MEASURES, scopes), total).distinct().groupBy(*_SCOPE).agg(*sums)
 
 
 def age_profile(planner: Planner) -> DataFrame:
@@ -120,10 +119,7 @@ def row_impact(weeks_by_dataset: dict[str, DataFrame], trials: DataFrame, dates:
     ``weeks_by_dataset`` holds each table's rows with a ``week_id``. ``trials`` has ``policy_id``, ``dataset``,
     ``duration`` and the ``date_table`` to count in. Each table is read once, whatever the number of trials.
     """
-    weekly = reduce(
-        DataFrame.unionByName,
-        (rows.select(F.lit(name).alias("dataset"), "week_id") for name, rows in weeks_by_dataset.items()),
-    )
+    weekly = stacked(*(rows.select(F.lit(name).alias("dataset"), "week_id") for name, rows in weeks_by_dataset.items()))
     as_dataset = ["'TABLE_WEEK' AS route", "dataset AS target", "'week_id' AS partition_col"]
     units = checkpointed(weekly.groupBy("dataset", "week_id").count()).selectExpr(*as_dataset, "week_id", "count AS n")
     policies = trials.selectExpr(

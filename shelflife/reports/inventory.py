@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from shelflife.functions.clock import days_between, instant
 from shelflife.functions.paths import directory_of
 from shelflife.functions.values import NULL_PARTITION, as_date, as_number, unescaped
+from shelflife.operators.directories import with_enclosing_folders
 from shelflife.sources.notifications import OBJECT
 from shelflife.sources.snapshot import LISTED_AT, Snapshot
 
 OLD_AFTER = timedelta(weeks=15)
-# Quantiles are off by at most one part in this many of the rows.
-QUANTILE_ACCURACY = 1000
+# A quantile sketch of this size misses a rank by about a quarter of a percent of the rows at worst.
+SKETCH_SIZE = 1000
 
 
 def _distinct(objects: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def partitioned_datasets(objects: DataFrame) -> DataFrame:
 
 def roll_up_folders(objects: DataFrame, old_before: datetime) -> DataFrame:
     """Totals for every directory at every depth. Objects are summed per directory before they are passed upwards."""
-    return (
+    leaves = (
         _distinct(objects)
         .groupBy("bucket_name", directory_of("object_name").alias("prefix"))
         .agg(
@@ -77,8 +78,9 @@ def roll_up_folders(objects: DataFrame, old_before: datetime) -> DataFrame:
             F.expr(f"sum(if(time_created < {instant(old_before)}, size_bytes, 0)) AS old_bytes"),
             F.expr("max(time_created) AS newest_created"),
         )
-        .selectExpr("*", "explode(sequence(0, size(split(prefix, '/')) - 1)) AS depth")
-        .selectExpr("*", "if(depth = 0, '', concat(substring_index(prefix, '/', depth), '/')) AS folder")
+    )
+    return (
+        with_enclosing_folders(leaves, "prefix")
         .groupBy("bucket_name", "folder", "depth")
         .agg(
             F.expr("sum(n_objects) AS n_objects"),
@@ -94,20 +96,21 @@ def age_quantiles(objects: DataFrame, run_time: datetime) -> DataFrame:
     return (
         _distinct(objects.where("time_created IS NOT NULL"))
         .withColumn("age", days_between("time_created", instant(run_time)))
+        .groupBy("bucket_name")
+        .agg(
+            F.expr(f"kll_sketch_agg_double(age, {SKETCH_SIZE}) AS ages"),
+            F.expr(f"kll_sketch_agg_bigint(size_bytes, {SKETCH_SIZE}) AS sizes"),
+        )
         .rollup("bucket_name")
         .agg(
-            F.expr("count(*) AS n_objects"),
-            F.expr(f"percentile_approx(age, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS ages"),
-            F.expr(f"percentile_approx(size_bytes, array(0.5, 0.99), {QUANTILE_ACCURACY}) AS sizes"),
+            F.expr(f"kll_merge_agg_double(ages, {SKETCH_SIZE}) AS ages"),
+            F.expr(f"kll_merge_agg_bigint(sizes, {SKETCH_SIZE}) AS sizes"),
         )
         .selectExpr(
             "bucket_name",
-            "n_objects",
-            "ages[0] AS age_p50",
-            "ages[1] AS age_p90",
-            "ages[2] AS age_p99",
-            "sizes[0] AS size_p50",
-            "sizes[1] AS size_p99",
+            "kll_sketch_get_n_double(ages) AS n_objects",
+            *(f"kll_sketch_get_quantile_double(ages, 0.{percent}D) AS age_p{percent}" for percent in (50, 90, 99)),
+            *(f"kll_sketch_get_quantile_bigint(sizes, 0.{percent}D) AS size_p{percent}" for percent in (50, 99)),
         )
     )
 

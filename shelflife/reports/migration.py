@@ -9,15 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.functions.paths import directory_of
 from shelflife.functions.values import as_number
 from shelflife.operators.joins import lookup_join
-from shelflife.operators.prefixes import BUCKET_LEVEL, join_starting_with, with_ancestors
+from shelflife.operators.prefixes import join_starting_with
 from shelflife.plans.cutoffs import EXPIRED
 from shelflife.plans.planner import Planner
 from shelflife.plans.policies import DATASET
 from shelflife.plans.units import partition_units, with_folder, with_period
-from shelflife.session import checkpointed
 from shelflife.sources.snapshot import LISTED_AT
 
 
@@ -26,28 +24,25 @@ def rule_differences(planner: Planner) -> DataFrame:
 
     Whatever either rule can reach starts with the policy's target, so one join finds the objects for both.
     """
-    policies = checkpointed(
-        planner.cutoffs.where("cutoff_week IS NOT NULL OR cutoff_date IS NOT NULL")
-        .select("policy_id", "path", *DATASET, "cutoff_week", "cutoff_date", directory_of("target").alias("parent"))
-        .withColumn("parent", F.expr("left(parent, length(parent) - 1)"))
-        .withColumn("loose_cutoff", F.expr("coalesce(cutoff_week, int(date_format(cutoff_date, 'yyyyMMdd')))"))
-    )
-    in_directories = planner.lake.objects.where("contains(object_name, '/')").select("uri", "size_bytes")
-    reached = join_starting_with(
-        with_ancestors(in_directories, "parent", top=BUCKET_LEVEL), "uri", policies, "target", within="parent"
+    policies = planner.cutoffs.where("cutoff_week IS NOT NULL OR cutoff_date IS NOT NULL").selectExpr(
+        "policy_id",
+        "path",
+        *DATASET,
+        "cutoff_week",
+        "cutoff_date",
+        "coalesce(cutoff_week, int(date_format(cutoff_date, 'yyyyMMdd'))) AS loose_cutoff",
+        "split_part(target, '/', 3) AS bucket_name",
     )
+    in_directories = planner.lake.objects.where("contains(object_name, '/')").select("bucket_name", "uri", "size_bytes")
+    reached = join_starting_with(in_directories, "uri", policies, "target", within="bucket_name")
     innermost_value = "substring_index(substring_index(substring_index(uri, '/', -2), '/', 1), '=', -1)"
     return (
         with_period(with_folder(reached))
-        .selectExpr("*", f"replace({innermost_value}, if(route = 'PATH_DAY', '-', '')) AS loose_text")
-        .withColumn("loose_value", as_number("loose_text"))
-        .groupBy("policy_id", "uri", "size_bytes")
-        .agg(
-            F.expr(f"bool_or(startswith(uri, concat(target, '/')) AND {EXPIRED}) AS strict"),
-            F.expr("bool_or(startswith(uri, path) AND coalesce(loose_value < loose_cutoff, false)) AS loose"),
-        )
-        .where("strict != loose")
+        .withColumn("loose_value", as_number(f"replace({innermost_value}, if(route = 'PATH_DAY', '-', ''))"))
+        .withColumn("loose", F.expr("startswith(uri, path) AND coalesce(loose_value < loose_cutoff, false)"))
+        .where(f"loose != (startswith(uri, concat(target, '/')) AND {EXPIRED})")
         .selectExpr("policy_id", "uri", "if(loose, 'LOOSE_ONLY', 'STRICT_ONLY') AS verdict", "size_bytes")
+        .distinct()
     )
 
 

@@ -9,6 +9,7 @@ from shelflife.functions.clock import instant
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_touching, join_under
 from shelflife.operators.reachability import reach
+from shelflife.operators.unions import stacked
 from shelflife.plans.calendars import coverage
 from shelflife.plans.planner import Planner
 from shelflife.session import checkpointed, concurrently, fresh_folder
@@ -28,9 +29,7 @@ def policies_to_hold(planner: Planner) -> DataFrame:
     tables = planner.table_verdicts().where("created_at IS NOT NULL")
     files = planner.file_verdicts().where("time_created IS NOT NULL")
     counts = (
-        dated.select("policy_id", "expired", "week_id")
-        .unionByName(tables.select("policy_id", "expired"), allowMissingColumns=True)
-        .unionByName(files.select("policy_id", "expired"), allowMissingColumns=True)
+        stacked(dated, tables, files)
         .groupBy("policy_id")
         .agg(
             F.expr("count(*) AS n_units"),
@@ -70,13 +69,13 @@ def dependent_views(tables: DataFrame, dropped: DataFrame) -> DataFrame:
     sources = views.selectExpr("table_id AS destination", "explode(reads_from) AS name").selectExpr(
         "destination", "lower(name) AS full_name"
     )
-    edges = lookup_join(sources, tables.selectExpr("full_name", "table_id AS source"), ["full_name"])
+    # Tables that stay break nothing, so reads of them are left out of the graph.
+    breakable = stacked(views, dropped).selectExpr("full_name", "table_id AS source")
+    edges = lookup_join(sources, breakable, ["full_name"], bounded_by=tables).select("source", "destination")
     return (
-        reach(dropped.selectExpr("table_id AS origin"), edges.select("source", "destination"))
-        .groupBy(F.expr("node AS table_id"))
-        .agg(F.expr("min(hops) AS hops"), F.expr("count(*) AS n_dropped"))
-        .join(views.selectExpr("table_id", "full_name AS view_name"), "table_id")
-        .select("table_id", "view_name", "hops", "n_dropped")
+        reach(dropped.selectExpr("table_id AS origin"), edges)
+        .join(views.selectExpr("table_id AS node", "full_name"), "node")
+        .selectExpr("node AS table_id", "full_name AS view_name", "hops", "n_origins AS n_dropped")
     )
 
 
@@ -123,7 +122,7 @@ def shared_location_hazards(spark: SparkSession, data_dir: str, run_time: dateti
 def broken_views(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
     """Find every view that would stop working once the expired tables are dropped."""
     planner = Planner.of_snapshot(spark, data_dir, run_time, ("AGED_TABLES",))
-    return dependent_views(planner.lake.tables, planner.dropped_tables())
+    return dependent_views(planner.lake.tables, checkpointed(planner.dropped_tables()))
 
 
 def expired_but_read(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:

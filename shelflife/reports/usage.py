@@ -7,19 +7,21 @@ from shelflife.functions.clock import days_between, utc_date
 from shelflife.operators.joins import lookup_join, skewed_join
 from shelflife.operators.prefixes import join_under
 from shelflife.plans.policies import FOLDER_ROUTES, route_in, validate
-from shelflife.reports.inventory import QUANTILE_ACCURACY
 from shelflife.session import checkpointed
 from shelflife.sources.snapshot import Snapshot
 
 # A sketch with 2**14 registers has a standard error below one percent.
 SKETCH_BITS = 14
+# A quantile misses its rank by at most one part in this many of the rows.
+QUANTILE_ACCURACY = 1000
 
 
 def read_ages(reads: DataFrame, objects: DataFrame) -> DataFrame:
     """The ``uri`` of each distinct read of a listed object, and the ``age`` in days that the object had then."""
-    created = objects.where("time_created IS NOT NULL").groupBy("uri").agg(F.expr("max(time_created) AS time_created"))
+    created = objects.where("time_created IS NOT NULL").select("uri", "time_created")
+    read_objects = lookup_join(created, reads.select("uri").distinct(), ["uri"], "left_semi").distinct()
     return (
-        skewed_join(reads.select("read_id", "uri", "read_at").distinct(), created, ["uri"])
+        skewed_join(reads.select("read_id", "uri", "read_at").distinct(), read_objects, ["uri"])
         .where("time_created <= read_at")
         .select("uri", days_between("time_created", "read_at").alias("age"))
     )

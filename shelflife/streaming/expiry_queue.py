@@ -8,8 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelflife.functions.clock import DAY_MICROS, micros
 from shelflife.functions.paths import object_uri
-from shelflife.operators.joins import Lookup
-from shelflife.operators.prefixes import with_ancestors
+from shelflife.operators.prefixes import Places
 from shelflife.plans.policies import route_in, validate
 from shelflife.session import checkpointed, fresh_folder, local_frame
 from shelflife.sinks.changelog import ChangeLog
@@ -30,7 +29,7 @@ class ExpiryQueue:
         self.spark = objects.sparkSession
         self.state_dir = state_dir
         aged = policies.where(route_in("AGED_FILES")).select("target", "policy_id", "kept_days")
-        self._policies = Lookup(checkpointed(aged))
+        self._policies = Places(checkpointed(aged), "target")
         self._clock = ChangeLog(f"{state_dir}/clock", ["name"], ["now"], self._reading(micros(start)))
         self._records = ChangeLog(
             f"{state_dir}/queue",
@@ -45,7 +44,7 @@ class ExpiryQueue:
     def _scheduled(self, changes: DataFrame, now: int) -> DataFrame:
         due_at = f"CASE WHEN NOT deleted THEN timestamp_micros(unix_micros(changed_at) + kept_days * {DAY_MICROS}) END"
         return (
-            self._policies.join(with_ancestors(changes.withColumn("uri", object_uri()), "target"), ["target"])
+            self._policies.above(changes.withColumn("uri", object_uri()))
             .selectExpr("policy_id", "uri", *CHANGE_ORDER, "size_bytes", f"{due_at} AS due_at")
             .selectExpr("*", f"coalesce(due_at < timestamp_micros({now}), false) AS due")
         )
