@@ -1,4 +1,4 @@
-"""Column expressions for paths, partition values and the run clock.
+"""Built-in expressions for paths, partition values and the run clock.
 
-Each function takes its input as a column name or SQL expression and returns a built-in expression.
+Each function takes a column name or SQL expression and returns a Spark SQL expression, so they can be nested.
 """

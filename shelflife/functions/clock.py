@@ -2,9 +2,6 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 DAY_MICROS = 86_400_000_000
 HOUR_SECONDS = 3_600
 
@@ -29,16 +26,16 @@ def run_stamp(run_time: datetime) -> str:
     return in_utc(run_time).strftime("%y%m%d")
 
 
-def utc_date(timestamp: str) -> Column:
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {24 * HOUR_SECONDS})))")
+def utc_date(timestamp: str) -> str:
+    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {24 * HOUR_SECONDS})))"
 
 
-def utc_hour(timestamp: str) -> Column:
+def utc_hour(timestamp: str) -> str:
     """The first instant of the UTC clock hour."""
     seconds = f"unix_seconds({timestamp})"
-    return F.expr(f"timestamp_seconds({seconds} - pmod({seconds}, {HOUR_SECONDS}))")
+    return f"timestamp_seconds({seconds} - pmod({seconds}, {HOUR_SECONDS}))"
 
 
-def days_between(start: str, end: str) -> Column:
+def days_between(start: str, end: str) -> str:
     """Fractional days from one timestamp to another."""
-    return F.expr(f"(unix_micros({end}) - unix_micros({start})) / {DAY_MICROS}")
+    return f"((unix_micros({end}) - unix_micros({start})) / {DAY_MICROS})"

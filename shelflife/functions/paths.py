@@ -1,36 +1,31 @@
 """Expressions over object names and URIs. Text is always compared exactly; nothing is decoded or resolved."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # What a folder must look like once trailing slashes are gone. Neither pattern admits the root of a store.
 BUCKET_FOLDER = r"(?s)\Ags://[^/]+/.+\z"
 ANY_STORE_FOLDER = r"(?s)\A(?!.*/\.\.?(/|\z))(file://|hdfs://|[a-z][a-z0-9+.-]*://[^/]+)/.+\z"
 
-
-def object_uri() -> Column:
-    """The URI of the object that a row names by ``bucket_name`` and ``object_name``."""
-    return F.expr("concat('gs://', bucket_name, '/', object_name)")
+# The URI of the object that a row names by ``bucket_name`` and ``object_name``.
+OBJECT_URI = "concat('gs://', bucket_name, '/', object_name)"
 
 
-def directory_of(path: str) -> Column:
+def directory_of(path: str) -> str:
     """A path up to and including its last slash; empty if it has none."""
     # Cutting bytes spares a walk over the characters of every name, and a slash is always a whole character.
     kept_bytes = f"octet_length({path}) - octet_length(substring_index({path}, '/', -1))"
-    return F.expr(f"string(substring(binary({path}), 1, {kept_bytes}))")
+    return f"string(substring(binary({path}), 1, {kept_bytes}))"
 
 
-def bucket_folder(location: str) -> Column:
+def bucket_folder(location: str) -> str:
     """A catalog location without trailing slashes; null unless it is a folder below the root of a bucket."""
     trimmed = f"trim(TRAILING '/' FROM {location})"
-    return F.expr(f"CASE WHEN {trimmed} RLIKE r'{BUCKET_FOLDER}' THEN {trimmed} END")
+    return f"CASE WHEN {trimmed} RLIKE r'{BUCKET_FOLDER}' THEN {trimmed} END"
 
 
-def dataset_root(directory: str) -> Column:
+def dataset_root(directory: str) -> str:
     """The folder of the data set that a directory, written with its final slash, appears to belong to.
 
     It ends before the first level that only subdivides data: ``column=value``, ``scores_<week>``, a number or date,
     or a hidden name.
     """
     subdivision = r"[^/]*=[^/]*|scores_\d[^/]*|[\d-]*|[_.][^/]*"
-    return F.expr(rf"regexp_replace({directory}, r'(?s)(?<!:)/(({subdivision})/.*)?\z', '')")
+    return rf"regexp_replace({directory}, r'(?s)(?<!:)/(({subdivision})/.*)?\z', '')"

@@ -3,9 +3,6 @@
 Anything that is not spelled exactly as expected becomes null, never an error, and a null expires nothing.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The value that Hive-style layouts write for a null partition.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -16,27 +13,27 @@ MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 _YEAR = r"(?!0000)\d{4}"
 
 
-def _if_spelled(text: str, pattern: str, value: str) -> Column:
-    return F.expr(rf"CASE WHEN {text} RLIKE r'\A{pattern}\z' THEN {value} END")
+def _if_spelled(text: str, pattern: str, value: str) -> str:
+    return rf"CASE WHEN {text} RLIKE r'\A{pattern}\z' THEN {value} END"
 
 
-def as_number(text: str) -> Column:
+def as_number(text: str) -> str:
     """ASCII digits that fit an int."""
     return _if_spelled(text, r"\d+", f"try_cast({text} AS int)")
 
 
-def as_iso_date(text: str) -> Column:
+def as_iso_date(text: str) -> str:
     """A real date written ``yyyy-MM-dd``."""
     return _if_spelled(text, rf"{_YEAR}-\d\d-\d\d", f"try_cast({text} AS date)")
 
 
-def as_date(text: str) -> Column:
+def as_date(text: str) -> str:
     """A real date written ``yyyy-MM-dd`` or ``yyyyMMdd``."""
     dashed = f"concat_ws('-', left({text}, 4), substr(replace({text}, '-'), 5, 2), right({text}, 2))"
     return _if_spelled(text, rf"{_YEAR}(-\d\d-|\d\d)\d\d", f"try_cast({dashed} AS date)")
 
 
-def as_catalog_time(text: str) -> Column:
+def as_catalog_time(text: str) -> str:
     """A real time written like ``Mon Jan 05 14:03:09 UTC 2026``; the weekday need not fit the date."""
     month = f"array_position(split('{MONTHS}', '[|]'), substr({text}, 5, 3))"
     iso = f"concat(right({text}, 4), '-', {month}, '-', substr({text}, 9, 11), 'Z')"
@@ -44,17 +41,15 @@ def as_catalog_time(text: str) -> Column:
     return _if_spelled(text, pattern, f"try_cast({iso} AS timestamp)")
 
 
-def unescaped(text: str) -> Column:
+def unescaped(text: str) -> str:
     """A partition value with each ``%XX`` replaced, once, by the character of that code."""
-    return F.expr(
-        rf"""CASE WHEN NOT contains({text}, '%') THEN {text} ELSE array_join(transform(
-                split({text}, r'(?=%\p{{XDigit}}{{2}})'),
-                chunk -> CASE WHEN chunk RLIKE r'\A%\p{{XDigit}}{{2}}'
-                              THEN concat(chr(int(conv(substr(chunk, 2, 2), 16, 10))), substr(chunk, 4))
-                              ELSE chunk END), '') END"""
-    )
+    escape = r"%\p{XDigit}{2}"
+    character = "chr(int(conv(substr(chunk, 2, 2), 16, 10)))"
+    decoded = rf"if(chunk RLIKE r'\A{escape}', concat({character}, substr(chunk, 4)), chunk)"
+    chunks = f"split({text}, r'(?={escape})')"
+    return f"if(contains({text}, '%'), array_join(transform({chunks}, chunk -> {decoded}), ''), {text})"
 
 
-def iso_week(day: str) -> Column:
+def iso_week(day: str) -> str:
     """ISO week-year times 100 plus ISO week."""
-    return F.expr(f"extract(YEAROFWEEK FROM {day}) * 100 + weekofyear({day})")
+    return f"(extract(YEAROFWEEK FROM {day}) * 100 + weekofyear({day}))"

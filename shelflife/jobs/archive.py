@@ -30,7 +30,7 @@ class WeekCopy(NamedTuple):
 
 def _week(column: str) -> Column:
     """The week of a row. It depends on the partition column alone, so filters on it prune directories."""
-    return as_number(f"string(`{column}`)")
+    return F.expr(as_number(f"string(`{column}`)"))
 
 
 def _fingerprints(rows: DataFrame, column: str) -> dict[int, tuple]:
@@ -100,7 +100,7 @@ def archive_expired_weeks(
     """Copy the expired weeks of a week-partitioned Parquet folder to ``archive``, then delete the verified ones."""
     spark = audit.spark
     planner = _week_planner(spark, entry, "PATH_WEEK", run_time, dates)
-    expired = planner.verdicts(planner.dated_units).where("expired")
+    expired = planner.verdicts(planner.units).where("expired")
     sample = expired.select("target", "cutoff_week").first()
     if sample is None:
         return
@@ -126,7 +126,7 @@ def restore_kept_weeks(entry: Entry, archive: str, run_time: datetime, audit: Au
     The archive stays as it is. Raises ``RuntimeError`` if the table does not hold all their rows afterwards.
     """
     spark = audit.spark
-    policy = _week_planner(spark, entry, "TABLE_WEEK", run_time, dates).cutoffs.first()
+    policy = _week_planner(spark, entry, "TABLE_WEEK", run_time, dates).cutoffs_alone().first()
     table, column = quoted(policy.target), entry.partition_col
     is_kept = _week(column) >= (policy.cutoff_week or 0)
     schema = spark.table(table).schema

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.clock import in_utc
-from shelflife.functions.paths import object_uri
+from shelflife.functions.paths import OBJECT_URI
 from shelflife.jobs.deletes import Pace
 from shelflife.jobs.enforcement import enforce
 from shelflife.operators.joins import Lookup
@@ -77,7 +77,7 @@ def lake_retention_run(
     """
     lake = Snapshot(spark, data_dir)
     planner = Planner.of_snapshot(spark, data_dir, run_time)
-    planner.keep_containers()
+    cutoffs = planner.cutoffs.select(*_CUTOFF_COLUMNS)
     output_dir = output_dir or fresh_folder(spark, "output")
     audit = Audit(spark, output_dir, run_time, in_utc(run_time).strftime("%H%M%S-lake"))
     folder = f"{output_dir}/runs/{audit.run_id}"
@@ -87,7 +87,7 @@ def lake_retention_run(
             lambda: _apply_to_objects(lake, planner, folder),
             lambda: _apply_to_catalog(lake, planner, folder, audit),
             lambda: commit_once(rejected_entries(lake.entries), f"{folder}/rejected_policies"),
-            lambda: commit_once(planner.cutoffs.select(*_CUTOFF_COLUMNS), f"{folder}/cutoffs"),
+            lambda: commit_once(cutoffs, f"{folder}/cutoffs"),
         ],
     )
     return objects.union(catalog)
@@ -99,7 +99,7 @@ def execute_manifest(removed: DataFrame, store: Store, audit: Audit, pace: Pace
     The manifest is saved with the run first. Calling again with the same ``audit`` takes up the saved one, and asks
     the store only for objects that have failed or have no record yet.
     """
-    units = removed.select("policy_id", "size_bytes", object_uri().alias("unit"))
+    units = removed.selectExpr("policy_id", "size_bytes", f"{OBJECT_URI} AS unit")
     saved = write_once(units, f"{audit.state_dir}/manifests/{audit.run_id}")
     enforce(saved.selectExpr("*", "'FILE' AS unit_kind", "unit AS location"), store, audit, pace)
     outcomes = audit.records().select(*UNIT_KEY, "logged_at", "outcome", "attempts", "bytes_freed", "error_text")

@@ -40,10 +40,10 @@ def folder_history(objects: DataFrame, reads: DataFrame, split: datetime, horizo
 
     Features describe the horizon before the moment in question, and the label the horizon after it.
     """
-    moments = f"""inline(array(
-        struct(true AS training, {instant(split - horizon)} AS as_of), struct(false AS training, {instant(split)} AS as_of)))"""
+    moments = f"""inline(array(struct(true AS training, {instant(split - horizon)} AS as_of),
+                               struct(false AS training, {instant(split)} AS as_of)))"""
     seconds = f"{horizon.total_seconds()}D"
-    folder = directory_of("object_name").alias("folder")
+    folder = F.expr(f"{directory_of('object_name')} AS folder")
     stored = objects.where(f"time_created < {instant(split)}").select(*OBJECT, "size_bytes", "time_created").distinct()
     requests = reads.select("read_id", "bucket_name", folder, "read_at").distinct()
     folders = checkpointed(
@@ -56,12 +56,12 @@ def folder_history(objects: DataFrame, reads: DataFrame, split: datetime, horizo
         .agg(
             F.expr("count(time_created) AS n_objects"),
             F.expr("sum(size_bytes) AS n_bytes"),
-            days_between("max(time_created)", "as_of").alias("age_days"),
+            F.expr(f"{days_between('max(time_created)', 'as_of')} AS age_days"),
             F.expr(f"count_if(offset >= -{seconds} AND offset < 0) AS n_reads"),
             F.expr(f"count_if(offset >= 0 AND offset < {seconds}) > 0 AS was_read"),
         )
         .where("n_objects > 0")
-        .withColumn("dataset", dataset_root("concat(bucket_name, '/', folder)"))
+        .withColumn("dataset", F.expr(dataset_root("concat(bucket_name, '/', folder)")))
     )
     # Ages are summed as whole days so that the sum does not depend on the order of the rows.
     datasets = folders.groupBy("training", "dataset").agg(
@@ -87,7 +87,8 @@ def fit(training: DataFrame, n_rows: int, n_read: int) -> PipelineModel:
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     # Reweighted least squares needs a handful of passes over the data where a gradient method needs dozens.
     regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3, predictionCol="probability")
-    return PipelineModel([assembler, regression.fit(checkpointed(assembler.transform(training).select("features", "label")))])
+    examples = checkpointed(assembler.transform(training).select("features", "label"))
+    return PipelineModel([assembler, regression.fit(examples)])
 
 
 def _report(scored: DataFrame, n_rows: int, n_read: int, output_dir: str) -> None:

@@ -38,7 +38,7 @@ def profile_datasets(objects: DataFrame, reads: DataFrame, places: DataFrame) ->
     """
     directories = checkpointed(
         stacked(objects.select("uri", "size_bytes").distinct(), read_ages(reads, objects))
-        .groupBy(directory_of("uri").alias("directory"))
+        .groupBy(F.expr(f"{directory_of('uri')} AS directory"))
         .agg(
             F.expr("count(size_bytes) AS n_objects"),
             F.expr("sum(size_bytes) AS n_bytes"),
@@ -60,7 +60,7 @@ def profile_datasets(objects: DataFrame, reads: DataFrame, places: DataFrame) ->
         .agg(F.expr("min(kept_days) AS kept_days"), F.expr("min(table) AS table"))
         .selectExpr("*", f"{layout} AS layout")
         .groupBy(
-            F.coalesce(F.expr(table_path), dataset_root("directory")).alias("path"),
+            F.expr(f"coalesce({table_path}, {dataset_root('directory')}) AS path"),
             "layout",
             F.expr(column).alias("partition_col"),
         )

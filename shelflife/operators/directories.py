@@ -7,10 +7,12 @@ from shelflife.functions.paths import directory_of
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_under
 
+_DIRECTORY = f"{directory_of('uri')} AS directory"
+
 
 def directories(objects: DataFrame) -> DataFrame:
     """The distinct ``directory`` URIs, with their final slash, that directly hold an object."""
-    return objects.select(directory_of("uri").alias("directory")).distinct()
+    return objects.selectExpr(_DIRECTORY).distinct()
 
 
 def outside(objects: DataFrame, places: DataFrame, place: str) -> DataFrame:
@@ -26,7 +28,7 @@ def outside(objects: DataFrame, places: DataFrame, place: str) -> DataFrame:
         .agg(F.count(place).alias("n_places"))
         .where("n_places = 0")
     )
-    placed = objects.withColumn("directory", directory_of("uri"))
+    placed = objects.selectExpr("*", _DIRECTORY)
     return lookup_join(placed, free.select("directory"), ["directory"], "left_semi").distinct()
 
 

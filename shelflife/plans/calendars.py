@@ -9,6 +9,8 @@ from shelflife.functions.clock import in_utc
 from shelflife.functions.values import as_iso_date
 from shelflife.sources.snapshot import LISTED_AT, Snapshot
 
+_DAY = f"{as_iso_date('date_short_name')} AS day"
+
 
 def week_lists(dates: DataFrame) -> DataFrame:
     """Per ``date_table``, its distinct ``weeks`` from newest to oldest; a century has about 5,200."""
@@ -19,7 +21,7 @@ def rank_weeks(dates: DataFrame) -> DataFrame:
     """Every week of every calendar with its rank, 1 for the newest, and the days that it spans."""
     return (
         dates.where("fis_week_id IS NOT NULL")
-        .withColumn("day", as_iso_date("date_short_name"))
+        .selectExpr("*", _DAY)
         .groupBy("date_table", "fis_week_id")
         .agg(F.expr("min(day) AS first_day"), F.expr("max(day) AS last_day"), F.expr("count(DISTINCT day) AS n_days"))
         .selectExpr(
@@ -36,7 +38,7 @@ def rank_weeks(dates: DataFrame) -> DataFrame:
 def coverage(dates: DataFrame, run_time: datetime) -> DataFrame:
     """Per calendar: its latest date and week, the week of the run date, and how many days it skips."""
     return (
-        dates.withColumn("day", as_iso_date("date_short_name"))
+        dates.selectExpr("*", _DAY)
         .groupBy("date_table")
         .agg(
             F.expr("max(day) AS latest_date"),

@@ -2,6 +2,9 @@
 
 There are two clocks. Week routes count back from the latest week in the data, so nothing more expires when loads
 stall. All other routes count back from the run time. A null cutoff expires nothing.
+
+So that one comparison serves every route, a policy's ``cutoff`` and the time at which a unit is ``dated`` are both
+plain numbers: a week id on week routes, and microseconds since the epoch on the others.
 """
 
 from datetime import datetime, time
@@ -14,21 +17,23 @@ from shelflife.operators.joins import lookup_join
 from shelflife.plans.calendars import week_lists
 from shelflife.plans.policies import DATASET, WEEK_ROUTES, route_in
 
-EXPIRED = "coalesce(week_id < cutoff_week OR part_date < cutoff_date, false)"
+EXPIRED = "coalesce(dated < cutoff, false)"
 
 
 def with_clock_cutoffs(policies: DataFrame, run_time: datetime) -> DataFrame:
-    """Add ``cutoff_date`` and ``cutoff_time`` for the routes that follow the clock.
+    """Add the ``cutoff`` of the routes that follow the clock, also spelled as ``cutoff_date`` and ``cutoff_time``.
 
     Only files are aged to the time of day; partitions and tables are aged from midnight.
     """
     run_date = in_utc(run_time).date()
     start = f"if(route = 'AGED_FILES', {micros(run_time)}L, {micros(datetime.combine(run_date, time.min))}L)"
     days = f"CASE WHEN NOT {route_in(*WEEK_ROUTES)} THEN kept_days END"
+    cutoff = f"{start} - {days} * {DAY_MICROS}"
     return policies.selectExpr(
         "*",
+        f"{cutoff} AS cutoff",
         f"date_sub(DATE '{run_date}', {days}) AS cutoff_date",
-        f"timestamp_micros({start} - {days} * {DAY_MICROS}) AS cutoff_time",
+        f"timestamp_micros({cutoff}) AS cutoff_time",
     )
 
 
@@ -51,7 +56,39 @@ def with_week_cutoffs(policies: DataFrame, dates: DataFrame) -> DataFrame:
         ELSE 'OK' END"""
     return (
         lookup_join(policies, week_lists(dates), ["date_table"], "left")
-        .withColumn("place", F.expr("int(nullif(array_position(weeks, latest_week), 0))"))
-        .withColumns({"cutoff_week": F.expr("try_element_at(weeks, place + duration - 1)"), "status": F.expr(status)})
-        .drop("weeks", "place")
+        .selectExpr("*", "int(nullif(array_position(weeks, latest_week), 0)) AS place")
+        .selectExpr(
+            "* EXCEPT (status, weeks, place)",
+            f"{status} AS status",
+            "try_element_at(weeks, place + duration - 1) AS cutoff_week",
+        )
+    )
+
+
+def strictest(cutoffs: DataFrame, *by: str) -> DataFrame:
+    """Per data set and further columns ``by``, the latest ``cutoff``. It expires all that the others do."""
+    return cutoffs.groupBy(*DATASET, *by).agg(F.expr("max(cutoff) AS cutoff"))
+
+
+def expiry_bands(cutoffs: DataFrame) -> DataFrame:
+    """Per data set, the stretches from one distinct cutoff, ``since``, up to the next, ``cutoff``.
+
+    All that is dated within a band is expired by the same ``n_policies`` policies, the lowest being ``policy_id``.
+    A unit lies in at most one band of its data set, however many policies name that data set. ``band_id`` and
+    ``dataset_id`` are short keys. The window holds distinct cutoffs, of which there is at most one per day or week.
+    """
+    from_latest = f"OVER (PARTITION BY {', '.join(DATASET)} ORDER BY cutoff DESC)"
+    return (
+        cutoffs.where("cutoff IS NOT NULL")
+        .groupBy(*DATASET, "cutoff")
+        .agg(F.expr("min(policy_id) AS band_id"), F.expr("count(*) AS n_policies"))
+        .selectExpr(
+            *DATASET,
+            f"lead(cutoff) {from_latest} AS since",
+            "cutoff",
+            "band_id",
+            f"first(band_id) {from_latest} AS dataset_id",
+            f"min(band_id) {from_latest} AS policy_id",
+            f"sum(n_policies) {from_latest} AS n_policies",
+        )
     )

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflife.plans.planner import Planner
-from shelflife.plans.units import partition_units, sized_folder_units
+from shelflife.plans.policies import datasets
+from shelflife.plans.units import partition_units, sized_folder_units, table_units
 from shelflife.session import checkpointed
 from shelflife.sinks.tables import write_table
 from shelflife.sources.snapshot import LISTED_AT
@@ -15,19 +16,19 @@ _BY_DATE = ("part_date", "cutoff_date", "expired")
 
 
 def _folder_verdicts(planner: Planner, verdict: tuple[str, ...]) -> DataFrame:
-    folders = checkpointed(sized_folder_units(planner.lake.objects, planner.policies)).where("folder IS NOT NULL")
+    folders = checkpointed(sized_folder_units(planner.lake.objects, datasets(planner.policies)))
     return planner.verdicts(folders).select("policy_id", "folder", *verdict, "n_objects", "n_bytes")
 
 
 def _partition_verdicts(planner: Planner, verdict: tuple[str, ...]) -> DataFrame:
     specs = planner.lake.partitions.select("table_id", "partition_spec")
-    partitions = partition_units(planner.lake.tables, specs, planner.policies)
+    partitions = partition_units(planner.lake.tables, specs, datasets(planner.policies))
     return planner.verdicts(partitions).select("policy_id", "partition_spec", "table_id", *verdict)
 
 
 def policy_cutoffs(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
     """The oldest week or moment that each policy keeps, or the status that explains why it has none."""
-    cutoffs = Planner.of_snapshot(spark, data_dir, run_time).cutoffs
+    cutoffs = Planner.of_snapshot(spark, data_dir, run_time).cutoffs_alone()
     return cutoffs.select("policy_id", "route", "status", "latest_week", "cutoff_week", "cutoff_time")
 
 
@@ -49,7 +50,7 @@ def plan_score_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_aged_files(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
     """The files of unpartitioned folders that were created before their policy's cutoff."""
     planner = Planner.of_snapshot(spark, data_dir, run_time, ("AGED_FILES",))
-    return planner.file_verdicts().where("expired").drop("expired")
+    return planner.expired_files().select("policy_id", "uri", "size_bytes", "time_created", "cutoff_time")
 
 
 def plan_table_week_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ def plan_table_date_partitions(spark: SparkSession, data_dir: str, run_time: dat
 
 def plan_aged_tables(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
     """Every table that matches a policy's name pattern, and whether it was created too long ago."""
-    verdicts = Planner.of_snapshot(spark, data_dir, run_time, ("AGED_TABLES",)).table_verdicts()
+    planner = Planner.of_snapshot(spark, data_dir, run_time, ("AGED_TABLES",))
+    verdicts = planner.verdicts(table_units(planner.lake.tables, datasets(planner.policies)))
     return verdicts.select("policy_id", "table_id", "table_name", "created_at", "cutoff_date", "expired")
 
 

@@ -9,20 +9,27 @@ from shelflife.functions.paths import directory_of
 from shelflife.operators.directories import with_enclosing_folders
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.unions import stacked
+from shelflife.plans.cutoffs import expiry_bands, strictest
 from shelflife.plans.planner import Planner
 from shelflife.session import checkpointed
 from shelflife.sinks.tables import write_table
 from shelflife.sources.notifications import OBJECT, last_changes
 from shelflife.sources.snapshot import LISTED_AT, Snapshot
 
+LISTED_COLUMNS = [*OBJECT, "size_bytes", "time_created"]
+
 
 def manifest(planner: Planner) -> DataFrame:
-    """One row per removed object, with the lowest ``policy_id`` that removes it and how many policies do."""
-    columns = [*OBJECT, "size_bytes", "time_created"]
+    """One row per removed object, with the lowest ``policy_id`` that removes it and how many policies do.
+
+    Nested locations can put an object into several bands of one data set; the oldest has the policies of them all.
+    """
     return (
-        planner.removals(*columns)
-        .groupBy(*columns)
-        .agg(F.expr("min(policy_id) AS policy_id"), F.expr("count(DISTINCT policy_id) AS n_policies"))
+        planner.removals(expiry_bands(planner.cutoffs), ["dataset_id", "policy_id", "n_policies"], LISTED_COLUMNS)
+        .groupBy(*LISTED_COLUMNS, "dataset_id")
+        .agg(F.expr("min(policy_id) AS policy_id"), F.expr("max(n_policies) AS n_policies"))
+        .groupBy(*LISTED_COLUMNS)
+        .agg(F.expr("min(policy_id) AS policy_id"), F.expr("sum(n_policies) AS n_policies"))
     )
 
 
@@ -35,14 +42,14 @@ def delete_roots(planner: Planner) -> DataFrame:
     The objects of one directory go all together or oldest first. So it has survivors exactly if its newest object
     stays, and no object of the listing needs to be looked up in the manifest.
     """
-    parent = directory_of("object_name").alias("parent")
-    created = F.expr("coalesce(unix_micros(time_created), 9223372036854775807)")
-    columns = [*OBJECT, "size_bytes", "time_created"]
-    removed = checkpointed(planner.removals(*columns).select(*columns).distinct())
+    parent = f"{directory_of('object_name')} AS parent"
+    # An object without a time never ages, so it counts as the newest of all.
+    created = f"coalesce(unix_micros(time_created), {2**63 - 1})"
+    removed = checkpointed(planner.removals(strictest(planner.cutoffs), [], LISTED_COLUMNS).distinct())
     leaves = (
         stacked(
-            planner.lake.objects.select("bucket_name", parent, created.alias("listed")),
-            removed.select("bucket_name", parent, created.alias("gone"), "size_bytes"),
+            planner.lake.objects.selectExpr("bucket_name", parent, f"{created} AS listed"),
+            removed.selectExpr("bucket_name", parent, f"{created} AS gone", "size_bytes"),
         )
         .groupBy("bucket_name", "parent")
         .agg(
@@ -61,15 +68,15 @@ def delete_roots(planner: Planner) -> DataFrame:
         )
         .where("n_objects > 0")
     )
-    clearable = tree.where("NOT blocked").select(
+    clearable = tree.where("NOT blocked").selectExpr(
         "bucket_name",
-        F.expr("folder AS delete_name"),
-        F.expr("'DIRECTORY' AS kind"),
+        "folder AS delete_name",
+        "'DIRECTORY' AS kind",
         "n_objects",
         "n_bytes",
-        directory_of("left(folder, length(folder) - 1)").alias("parent"),
+        f"{directory_of('left(folder, length(folder) - 1)')} AS parent",
     )
-    single = removed.select(*OBJECT, F.lit("FILE"), F.expr("1L"), "size_bytes", parent)
+    single = removed.selectExpr(*OBJECT, "'FILE'", "1L", "size_bytes", parent)
     blocked = tree.where("blocked").selectExpr("bucket_name", "folder AS parent")
     return lookup_join(clearable.union(single), blocked, ["bucket_name", "parent"], "left_semi").drop("parent")
 
@@ -77,14 +84,11 @@ def delete_roots(planner: Planner) -> DataFrame:
 def recheck(removed: DataFrame, events: DataFrame) -> DataFrame:
     """Add a ``verdict`` to each manifest row from the last notification that is newer than the listed object."""
     changes = last_changes(events).select(*OBJECT, "changed_at", "deleted")
-    return (
-        removed.join(changes, OBJECT, "left")
-        .withColumn("changed_at", F.expr("CASE WHEN time_created IS NULL OR changed_at > time_created THEN changed_at END"))
-        .selectExpr(
-            *removed.columns,
-            "CASE WHEN changed_at IS NULL THEN 'PROCEED' WHEN deleted THEN 'ALREADY_GONE' ELSE 'REWRITTEN' END verdict",
-            "changed_at",
-        )
+    unchanged = "changed_at IS NULL OR changed_at <= time_created"
+    return removed.join(changes, OBJECT, "left").selectExpr(
+        *removed.columns,
+        f"CASE WHEN {unchanged} THEN 'PROCEED' WHEN deleted THEN 'ALREADY_GONE' ELSE 'REWRITTEN' END AS verdict",
+        f"if({unchanged}, NULL, changed_at) AS changed_at",
     )
 
 

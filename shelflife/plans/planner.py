@@ -1,7 +1,7 @@
 """The planner: what all policies expire, decided for the whole lake in one set of joins."""
 
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_under
 from shelflife.operators.unions import stacked
-from shelflife.plans.cutoffs import EXPIRED, with_clock_cutoffs, with_latest_week, with_week_cutoffs
+from shelflife.plans.cutoffs import EXPIRED, strictest, with_clock_cutoffs, with_latest_week, with_week_cutoffs
 from shelflife.plans.policies import (
     ALL_ROUTES,
     DATASET,
     DIRECTORY_ROUTES,
     PARTITION_ROUTES,
     WEEK_ROUTES,
+    datasets,
     route_in,
     validate,
 )
@@ -25,6 +26,14 @@ from shelflife.sources.snapshot import Snapshot
 
 PLAN_SCHEMA = "policy_id bigint, unit string, route string, unit_kind string, location string"
 PLAN_COLUMNS = ["policy_id", "unit", "route", "unit_kind", "location"]
+_UNIT_TYPES = {
+    **dict.fromkeys([*DATASET, "unit_kind", "unit", "location"], "string"),
+    "week_id": "int",
+    "dated": "bigint",
+    "num_rows": "bigint",
+}
+# Holds for what a rule expires. A rule without a ``since`` reaches back without limit.
+IN_BAND = "dated < cutoff AND (dated < since) IS NOT TRUE"
 
 
 class Inventory(Protocol):
@@ -39,6 +48,7 @@ class Inventory(Protocol):
 class Planner:
     """Applies validated policies to an inventory at a given run time.
 
+    Units are found once per data set and meet the policies last, so many policies on one target cost little.
     ``routes`` names the routes that occur among the policies; parts of the inventory that none of them needs are
     never read. Policies do not affect one another, and a unit that two of them expire appears for each.
     """
@@ -63,104 +73,108 @@ class Planner:
     def _has(self, *routes: str) -> bool:
         return any(route in self.routes for route in routes)
 
-    @cached_property
-    def dated_units(self) -> DataFrame:
-        """The directories and partitions of every data set. Computed once: cutoffs and verdicts both need them."""
+    def _find_units(self, routes: tuple[str, ...]) -> DataFrame:
         found = []
-        if self._has(*DIRECTORY_ROUTES):
-            folders = folder_units(self.lake.objects, self.policies)
+        if chosen := [route for route in DIRECTORY_ROUTES if route in routes]:
             found.append(
-                folders.selectExpr(
-                    *DATASET, "week_id", "part_date", "'FOLDER' AS unit_kind", "folder AS unit", "folder AS location"
+                folder_units(self.lake.objects, datasets(self.policies, *chosen)).selectExpr(
+                    *DATASET, "'FOLDER'", "folder", "folder", "week_id", "dated", "bigint(NULL)"
                 )
             )
-        if self._has(*PARTITION_ROUTES):
-            partitions = partition_units(self.lake.tables, self.lake.partitions, self.policies)
+        if chosen := [route for route in PARTITION_ROUTES if route in routes]:
+            unit = "concat(target, '/', partition_spec)"
             found.append(
-                partitions.selectExpr("*", "'PARTITION' AS unit_kind", "concat(target, '/', partition_spec) AS unit")
+                partition_units(self.lake.tables, self.lake.partitions, datasets(self.policies, *chosen)).selectExpr(
+                    *DATASET, "'PARTITION'", unit, "location", "week_id", "dated", "num_rows"
+                )
             )
-        return checkpointed(stacked(*found))
+        if "AGED_TABLES" in routes:
+            found.append(
+                table_units(self.lake.tables, datasets(self.policies, "AGED_TABLES")).selectExpr(
+                    *DATASET, "'TABLE'", "full_name", "location", "int(NULL)", "dated", "bigint(NULL)"
+                )
+            )
+        if not found:
+            return local_frame(self.policies.sparkSession, [], ", ".join(map(" ".join, _UNIT_TYPES.items())))
+        return reduce(DataFrame.union, found).toDF(*_UNIT_TYPES)
+
+    @cached_property
+    def units(self) -> DataFrame:
+        """The directories, partitions and tables of every data set. Stored, as cutoffs and verdicts both need them."""
+        units = self._find_units(self.routes)
+        return checkpointed(units) if self._has(*WEEK_ROUTES) else units
 
     @cached_property
     def cutoffs(self) -> DataFrame:
-        """Every policy with its final ``status``, ``latest_week`` and week or clock cutoff."""
-        return self.cutoffs_from(self.dated_units if self._has(*WEEK_ROUTES) else None)
+        """Every policy with its final ``status``, ``latest_week`` and ``cutoff``."""
+        cutoffs = self.cutoffs_from(self.units)
+        return checkpointed(cutoffs) if self._has(*WEEK_ROUTES) else cutoffs
 
-    def cutoffs_from(self, units: DataFrame | None) -> DataFrame:
-        """The cutoffs that follow from the given dated units; policies that follow the clock need none."""
-        if units is None or not self._has(*WEEK_ROUTES):
+    def cutoffs_alone(self) -> DataFrame:
+        """The same as ``cutoffs``, for a job that needs no units: only weeks are looked for, and nothing is stored."""
+        return self.cutoffs_from(self._find_units(tuple(route for route in self.routes if route in WEEK_ROUTES)))
+
+    def cutoffs_from(self, units: DataFrame) -> DataFrame:
+        """The cutoffs that follow from the ``week_id`` of the given units."""
+        if not self._has(*WEEK_ROUTES):
             return self.policies.selectExpr("*", "int(NULL) AS latest_week", "int(NULL) AS cutoff_week")
-        return with_week_cutoffs(with_latest_week(self.policies, units), self.lake.dates)
+        return with_week_cutoffs(with_latest_week(self.policies, units), self.lake.dates).selectExpr(
+            "* EXCEPT (cutoff)", "coalesce(cutoff_week, cutoff) AS cutoff"
+        )
+
+    def with_rules(self, rows: DataFrame, rules: DataFrame) -> DataFrame:
+        """Join rows to the ``rules`` of their data set. There must be no more rules than policies."""
+        return lookup_join(rows, rules, DATASET, bounded_by=self.policies)
 
     def verdicts(self, units: DataFrame) -> DataFrame:
-        """Pair all dated units of some data sets with their policies, and say which have ``expired``."""
-        cutoffs = self.cutoffs_from(units).select(*DATASET, "policy_id", "cutoff_week", "cutoff_date")
-        return lookup_join(units, cutoffs, DATASET, bounded_by=self.policies).selectExpr("*", f"{EXPIRED} AS expired")
-
-    def table_verdicts(self) -> DataFrame:
-        """Every ``AGED_TABLES`` policy with each table that it matches, and whether that has ``expired``."""
-        cutoffs = self.policies.select("policy_id", "route", "target", "cutoff_date", "cutoff_time")
-        matched = table_units(self.lake.tables, cutoffs)
-        return matched.selectExpr("*", "coalesce(created_at < cutoff_time, false) AS expired")
-
-    def file_verdicts(self) -> DataFrame:
-        """Every ``AGED_FILES`` policy with each distinct object under it, and whether that has ``expired``."""
-        cutoffs = self.policies.where(route_in("AGED_FILES")).select("target", "policy_id", "cutoff_time")
-        return (
-            join_under(self.lake.objects.select("uri", "size_bytes", "time_created"), cutoffs, "target")
-            .select("policy_id", "uri", "size_bytes", "time_created", "cutoff_time")
-            .distinct()
-            .selectExpr("*", "coalesce(time_created < cutoff_time, false) AS expired")
-        )
+        """Pair all units of some data sets with their policies, and say which have ``expired``."""
+        cutoffs = self.cutoffs_from(units).select(*DATASET, "policy_id", "cutoff", "cutoff_week", "cutoff_date")
+        return self.with_rules(units, cutoffs).selectExpr("*", f"{EXPIRED} AS expired")
 
     def dropped_tables(self) -> DataFrame:
         """The tables that some policy expires, each once."""
-        return self.table_verdicts().where("expired").select("table_id", "full_name", "location").distinct()
+        patterns = strictest(self.policies.where(route_in("AGED_TABLES")))
+        expired = table_units(self.lake.tables, patterns).where("dated < cutoff")
+        return expired.select("table_id", "full_name", "location").distinct()
 
-    @cached_property
-    def expired_containers(self) -> DataFrame:
-        """The plan rows that hold objects: directories, tables and, with their ``num_rows``, partitions."""
-        found = [local_frame(self.policies.sparkSession, [], f"{PLAN_SCHEMA}, num_rows bigint")]
-        if self._has(*DIRECTORY_ROUTES, *PARTITION_ROUTES):
-            found.append(self.verdicts(self.dated_units).where("expired"))
-        if self._has("AGED_TABLES"):
-            tables = self.table_verdicts().where("expired")
-            found.append(tables.selectExpr("*", "'TABLE' AS unit_kind", "full_name AS unit"))
-        return stacked(*found).select(*PLAN_COLUMNS, "num_rows")
-
-    def keep_containers(self) -> None:
-        """Compute the expired containers now, for a job that derives several results from them."""
-        self.expired_containers = checkpointed(self.expired_containers)
-
-    def plan(self) -> DataFrame:
-        """One row per policy and table, partition, directory or file that it expires."""
-        containers = self.expired_containers.select(*PLAN_COLUMNS)
-        if not self._has("AGED_FILES"):
-            return containers
-        files = self.file_verdicts().where("expired")
-        return containers.unionByName(
-            files.selectExpr(
-                "policy_id", "uri AS unit", "'AGED_FILES' AS route", "'FILE' AS unit_kind", "uri AS location"
-            )
+    def aged_files(self) -> DataFrame:
+        """Every distinct object of every ``AGED_FILES`` data set, with the strictest ``cutoff`` on it."""
+        targets = strictest(self.policies.where(route_in("AGED_FILES"))).select("target", "cutoff")
+        return (
+            join_under(self.lake.objects.select("uri", "size_bytes", "time_created"), targets, "target")
+            .distinct()
+            .selectExpr("*", "'AGED_FILES' AS route", "'' AS partition_col", "unix_micros(time_created) AS dated")
         )
 
-    def doomed_places(self) -> DataFrame:
-        """The plan in its most compact form: folders that a policy empties, wholly or up to ``created_before``.
+    def expired_files(self) -> DataFrame:
+        """Every ``AGED_FILES`` policy with each distinct object that has outlived it."""
+        cutoffs = self.policies.where(route_in("AGED_FILES")).select(*DATASET, "policy_id", "cutoff", "cutoff_time")
+        candidates = self.aged_files().where("dated < cutoff").drop("cutoff")
+        return self.with_rules(candidates, cutoffs).where("dated < cutoff")
 
-        A policy that ages files is one row here however many files it expires.
-        """
-        emptied = self.expired_containers.where("location IS NOT NULL").select("policy_id", "location")
-        aged = self.policies.where(route_in("AGED_FILES"))
-        return stacked(emptied, aged.selectExpr("policy_id", "target AS location", "cutoff_time AS created_before"))
-
-    def removals(self, *columns: str) -> DataFrame:
-        """Some columns of the listing, paired with the ``policy_id`` of each plan row that removes the object.
-
-        Pairs may repeat. ``by_age`` says that the object is a unit of the plan itself.
+    def plan(self) -> DataFrame:
+        """One row per policy and table, partition, directory or file that it expires."""
+        cutoffs = self.cutoffs.select(*DATASET, "policy_id", "cutoff")
+        plan = self.with_rules(self.units, cutoffs).where("dated < cutoff").select(*PLAN_COLUMNS)
+        if self._has("AGED_FILES"):
+            plan = plan.union(self.expired_files().selectExpr("policy_id", "uri", "route", "'FILE'", "uri"))
+        return plan
+
+    def removals(self, rules: DataFrame, labels: list[str], columns: list[str]) -> DataFrame:
+        """Some ``columns`` of the listing, paired with the ``labels`` of each rule that removes the object.
+
+        A rule names a data set, a ``cutoff`` and perhaps a ``since``, as do the rows of ``strictest`` and of
+        ``expiry_bands``. It removes the objects under the units, or for ``AGED_FILES`` the objects themselves,
+        that are dated between the two. Pairs may repeat.
         """
-        listed = self.lake.objects.select(*dict.fromkeys(["uri", "time_created", *columns]))
-        return (
-            join_under(listed, self.doomed_places(), "location")
-            .where("created_before IS NULL OR time_created < created_before")
-            .selectExpr(*columns, "policy_id", "created_before IS NOT NULL AS by_age")
+        since = "since" if "since" in rules.columns else "bigint(NULL) AS since"
+        aged = datasets(self.policies, "AGED_FILES").selectExpr("*", "target AS location", "true AS by_age")
+        ages = [f"CASE WHEN by_age THEN {end} END AS {end}" for end in ("since", "cutoff")]
+        places = (
+            self.with_rules(stacked(self.units, aged), rules.selectExpr(*DATASET, since, "cutoff", *labels))
+            .where(f"location IS NOT NULL AND (by_age OR {IN_BAND})")
+            .selectExpr("location", *labels, "by_age", *ages)
+            .distinct()
         )
+        listed = self.lake.objects.selectExpr(*dict.fromkeys(["uri", *columns]), "unix_micros(time_created) AS dated")
+        return join_under(listed, places, "location").where(f"by_age IS NULL OR {IN_BAND}").select(*columns, *labels)

@@ -63,8 +63,8 @@ def route_in(*routes: str) -> str:
 
 
 def datasets(policies: DataFrame, *routes: str) -> DataFrame:
-    """The distinct data sets that the policies of the given routes govern."""
-    return policies.where(route_in(*routes)).select(*DATASET).distinct()
+    """The distinct data sets that the policies govern, or only those of the given routes."""
+    return policies.where(route_in(*routes or ALL_ROUTES)).select(*DATASET).distinct()
 
 
 def policy_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

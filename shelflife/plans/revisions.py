@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.latest import latest_per_key
-from shelflife.plans.planner import Planner
-from shelflife.plans.policies import validate
+from shelflife.plans.cutoffs import strictest
+from shelflife.plans.manifest import LISTED_COLUMNS
+from shelflife.plans.planner import Inventory, Planner
+from shelflife.plans.policies import DATASET, validate
 from shelflife.session import checkpointed, checkpointed_with
-from shelflife.sinks.tables import write_table
+from shelflife.sinks.tables import write_table, written
 from shelflife.sources.config import ENTRY_FIELDS, document_entries, parse_documents
-from shelflife.sources.notifications import OBJECT
 from shelflife.sources.snapshot import LISTED_AT, Snapshot
 
 ENTRY = ["config_name", "entry_key"]
@@ -61,24 +62,21 @@ def merged_entries(changes: DataFrame, first_free_id: int) -> DataFrame:
     )
 
 
-def change_impact(current: DataFrame, proposed: DataFrame, lake: Snapshot, run_time: datetime) -> DataFrame:
+def change_impact(current: DataFrame, proposed: DataFrame, lake: Inventory, run_time: datetime) -> DataFrame:
     """Per bucket, the objects that only the proposed entries delete (``NEWLY_DELETED``) or keep (``SPARED``).
 
-    Both versions are planned together, so the lake is not read once for each and an unchanged entry is planned once.
-    In place of an id, each entry carries a bit for every version that has it.
+    Both versions are planned together, so the lake is not read once for each. A rule carries a bit for every
+    version in which it is the strictest on its data set.
     """
-    versions = (
-        current.selectExpr(*ENTRY_FIELDS, f"{_CURRENT}L AS version")
-        .union(proposed.selectExpr(*ENTRY_FIELDS, f"{_PROPOSED}L"))
-        .groupBy(*ENTRY_FIELDS)
-        .agg(F.expr("bit_or(version) AS policy_id"))
+    entries = current.selectExpr(*ENTRY_FIELDS, f"{_CURRENT} AS version").union(
+        proposed.selectExpr(*ENTRY_FIELDS, f"{_PROPOSED} AS version")
     )
-    columns = [*OBJECT, "size_bytes", "time_created"]
+    planner = Planner(written(validate(entries)), lake, run_time)
+    rules = strictest(planner.cutoffs, "version").groupBy(*DATASET, "cutoff").agg(F.expr("bit_or(version) AS versions"))
     return (
-        Planner(checkpointed(validate(versions)), lake, run_time)
-        .removals(*columns)
-        .groupBy(*columns)
-        .agg(F.expr(f"decode(bit_or(policy_id), {_CURRENT}, 'SPARED', {_PROPOSED}, 'NEWLY_DELETED') AS effect"))
+        planner.removals(rules, ["versions"], LISTED_COLUMNS)
+        .groupBy(*LISTED_COLUMNS)
+        .agg(F.expr(f"decode(bit_or(versions), {_CURRENT}, 'SPARED', {_PROPOSED}, 'NEWLY_DELETED') AS effect"))
         .where("effect IS NOT NULL")
         .groupBy("bucket_name", "effect")
         .agg(

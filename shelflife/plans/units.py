@@ -4,22 +4,17 @@ A week or date is always read from the level that the policy names. Going by the
 take ``week=202640/store=17`` for week 17 and delete current data.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflife.functions.clock import DAY_MICROS, micros
 from shelflife.functions.values import as_date, as_number
 from shelflife.operators.directories import directories
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_starting_with, join_under
-from shelflife.plans.policies import (
-    DATASET,
-    DIRECTORY_ROUTES,
-    PARTITION_ROUTES,
-    SCORE_PREFIX,
-    WEEK_ROUTES,
-    datasets,
-    route_in,
-)
+from shelflife.plans.policies import DATASET, SCORE_PREFIX, WEEK_ROUTES, route_in
 
 # The text that opens the level named by a policy. No level can be named by a column that holds a slash.
 _LEVEL_START = f"""CASE
@@ -46,23 +41,32 @@ def with_folder(rows: DataFrame, uri: str = "uri") -> DataFrame:
 
 
 def with_period(units: DataFrame) -> DataFrame:
-    """Replace ``part_value`` by ``week_id`` on week routes and by ``part_date`` on day routes."""
-    weekly = F.expr(route_in(*WEEK_ROUTES))
-    return units.withColumns(
-        {"week_id": F.when(weekly, as_number("part_value")), "part_date": F.when(~weekly, as_date("part_value"))}
-    ).drop("part_value")
+    """Replace ``part_value`` by ``week_id`` on week routes or ``part_date`` on day routes, and by ``dated``."""
+    weekly = route_in(*WEEK_ROUTES)
+    return units.selectExpr(
+        "* EXCEPT (part_value)",
+        f"CASE WHEN {weekly} THEN {as_number('part_value')} END AS week_id",
+        f"CASE WHEN NOT {weekly} THEN {as_date('part_value')} END AS part_date",
+    ).selectExpr("*", f"coalesce(week_id, unix_date(part_date) * {DAY_MICROS}) AS dated")
+
+
+def file_day(run_time: datetime) -> str:
+    """``time_created`` on the scale of ``dated``, moved back to a whole number of days from the run time.
+
+    Every cutoff for files lies on such a day, so files can be summed up by it without changing a verdict.
+    """
+    return f"unix_micros(time_created) - pmod(unix_micros(time_created) - {micros(run_time)}, {DAY_MICROS})"
 
 
-def folder_units(objects: DataFrame, policies: DataFrame) -> DataFrame:
-    """Every week, date or score ``folder`` of every data set, with its ``week_id`` or ``part_date``."""
-    governed = join_under(directories(objects), datasets(policies, *DIRECTORY_ROUTES), "target", "directory")
-    found = with_folder(governed, "directory").where("folder IS NOT NULL")
-    return with_period(found.select(*DATASET, "folder", "part_value").distinct())
+def folder_units(objects: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Every week, date or score ``folder`` of the data sets, with its period."""
+    found = with_folder(join_under(directories(objects), datasets, "target", "directory"), "directory")
+    return with_period(found.where("folder IS NOT NULL").select(*DATASET, "folder", "part_value").distinct())
 
 
-def sized_folder_units(objects: DataFrame, policies: DataFrame) -> DataFrame:
+def sized_folder_units(objects: DataFrame, datasets: DataFrame) -> DataFrame:
     """The rows of :func:`folder_units` with the ``n_objects`` and ``n_bytes`` that each holds at any depth."""
-    governed = join_under(objects.select("uri", "size_bytes"), datasets(policies, *DIRECTORY_ROUTES), "target")
+    governed = join_under(objects.select("uri", "size_bytes"), datasets, "target")
     return with_period(
         with_folder(governed.distinct())
         .where("folder IS NOT NULL")
@@ -71,36 +75,35 @@ def sized_folder_units(objects: DataFrame, policies: DataFrame) -> DataFrame:
     )
 
 
-def partition_units(tables: DataFrame, partitions: DataFrame, policies: DataFrame) -> DataFrame:
-    """Every catalog partition of every partitioned table under a policy, with its ``week_id`` or ``part_date``."""
-    names = tables.selectExpr("table_id", "full_name AS target")
-    governed = lookup_join(names, datasets(policies, *PARTITION_ROUTES), ["target"])
+def partition_units(tables: DataFrame, partitions: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Every catalog partition of the data sets that are partitioned tables, with its period."""
+    named = lookup_join(partitions, tables.selectExpr("table_id", "full_name AS target"), ["table_id"])
+    value = "substring_index(substr(partition_spec, _from), '/', 1)"
     return with_period(
-        lookup_join(partitions, governed, ["table_id"], bounded_by=policies)
-        .selectExpr("*", f"{_LEVEL_START} AS _start")
+        lookup_join(named, datasets.selectExpr("*", f"{_LEVEL_START} AS _start"), ["target"])
         .selectExpr("*", "nullif(instr(concat('/', partition_spec), _start), 0) + length(_start) - 1 AS _from")
-        .selectExpr(*DATASET, *partitions.columns, "substring_index(substr(partition_spec, _from), '/', 1) AS part_value")
+        .selectExpr(*DATASET, *partitions.columns, f"{value} AS part_value")
     )
 
 
-def table_units(tables: DataFrame, policies: DataFrame) -> DataFrame:
-    """Every ``AGED_TABLES`` policy paired with each stored table, never a view, that its pattern matches.
+def table_units(tables: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Every row of ``patterns`` paired with each stored table, never a view, that its ``target`` matches.
 
     In a pattern ``|`` separates alternatives and ``*`` stands for any text. A table is only compared with the
     patterns whose literal beginning it shares, not with every pattern of its database.
     """
     beginnings = "array_distinct(transform(split(_pattern, '[|]'), choice -> substring_index(choice, '*', 1)))"
-    # Of the beginnings that extend no other, a name can have just one, so it meets each policy at most once.
+    # Of the beginnings that extend no other, a name can have just one, so it meets each pattern at most once.
     shortest = "filter(_beginnings, this -> NOT exists(_beginnings, that -> this != that AND startswith(this, that)))"
-    patterns = (
-        policies.where(route_in("AGED_TABLES"))
-        .selectExpr("*", "substring_index(target, '.', 1) AS db_name", "substring_index(target, '.', -1) AS _pattern")
+    starts = (
+        patterns.selectExpr("*", "split_part(target, '.', 1) AS db_name", "split_part(target, '.', 2) AS _pattern")
         .selectExpr("*", f"{beginnings} AS _beginnings")
-        .selectExpr(*policies.columns, "db_name", "_pattern", f"explode({shortest}) AS _beginning")
+        .selectExpr("* EXCEPT (_beginnings)", f"explode({shortest}) AS _beginning")
     )
     stored = tables.where("table_type IN ('MANAGED', 'EXTERNAL') AND NOT is_temporary")
     return (
-        join_starting_with(stored, "table_name", patterns, "_beginning", within="db_name")
+        join_starting_with(stored, "table_name", starts, "_beginning", within="db_name")
         .where(r"table_name RLIKE concat(r'(?s)\A(', replace(_pattern, '*', '.*'), r')\z')")
-        .select(*policies.columns, "table_id", "table_name", "full_name", "created_at", "location")
+        .select(*patterns.columns, "table_id", "table_name", "full_name", "created_at", "location")
+        .selectExpr("*", "unix_micros(created_at) AS dated")
     )

@@ -14,8 +14,8 @@ def orphan_folders(objects: DataFrame, tables: DataFrame, partitions: DataFrame)
     """Per partitioned table, the directories under it that hold objects but lie under no partition of any table."""
     homes = tables.where("location IS NOT NULL").selectExpr("table_id", "location AS home")
     default_location = bucket_folder("concat(home, '/', partition_spec)")
-    claimed = lookup_join(partitions, homes, ["table_id"], "left").select(
-        F.when(F.col("has_location"), F.col("location")).otherwise(default_location).alias("location")
+    claimed = lookup_join(partitions, homes, ["table_id"], "left").selectExpr(
+        f"if(has_location, location, {default_location}) AS location"
     )
     partitioned = homes.join(partitions.select("table_id").distinct(), "table_id", "left_semi")
     stored = join_under(objects.select("uri", "size_bytes", "time_created"), partitioned, "home").drop("home")
@@ -34,8 +34,8 @@ def dangling(objects: DataFrame, partitions: DataFrame) -> DataFrame:
     """The partitions under whose location lies nothing but empty marker objects, or nothing at all."""
     located = partitions.where("location IS NOT NULL")
     # Only markers are counted, so all other objects of a directory shrink to one row before the shuffle.
-    contents = objects.select(
-        directory_of("uri").alias("directory"), F.expr("CASE WHEN size_bytes <= 0 THEN uri END AS marker")
+    contents = objects.selectExpr(
+        f"{directory_of('uri')} AS directory", "CASE WHEN size_bytes <= 0 THEN uri END AS marker"
     ).distinct()
     found = (
         join_under(contents, located.select("location").distinct(), "location", "directory")

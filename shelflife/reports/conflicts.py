@@ -5,17 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.operators.joins import lookup_join
+from shelflife.operators.joins import Lookup, lookup_join
 from shelflife.operators.prefixes import join_under
 from shelflife.plans.cutoffs import EXPIRED
 from shelflife.plans.planner import Inventory, Planner
-from shelflife.plans.policies import DATASET, FOLDER_ROUTES, route_in, validate
-from shelflife.plans.units import with_folder, with_period
+from shelflife.plans.policies import DATASET, FOLDER_ROUTES, datasets, route_in, validate
+from shelflife.plans.units import file_day, with_folder, with_period
 from shelflife.session import checkpointed
 from shelflife.sources.snapshot import LISTED_AT, Snapshot
 
-# Policies that agree in these columns give every object the same verdict.
-_RULE = [*DATASET, "cutoff_week", "cutoff_date", "cutoff_time"]
+_DATASET = f"struct({', '.join(DATASET)}) AS dataset"
+_RULE = "struct(dataset, cutoff)"
 
 
 def overlapping(policies: DataFrame) -> DataFrame:
@@ -27,44 +27,49 @@ def overlapping(policies: DataFrame) -> DataFrame:
     return lookup_join(policies, contested, ["target"], "left_semi", bounded_by=policies)
 
 
+def _object_classes(planner: Planner) -> DataFrame:
+    """Objects and bytes by their ``readings``: the data sets that cover them, and how each of those dates them."""
+    listed = planner.lake.objects.select("uri", "size_bytes", "time_created")
+    covered = with_period(with_folder(join_under(listed, datasets(planner.policies, *FOLDER_ROUTES), "target")))
+    dated = f"if(route = 'AGED_FILES', {file_day(planner.run_time)}, dated) AS dated"
+    return (
+        covered.selectExpr("size_bytes", "uri", f"struct({_DATASET}, week_id, {dated}) AS reading")
+        .groupBy("size_bytes", "uri")
+        .agg(F.expr("sort_array(collect_set(reading)) AS readings"))
+        .groupBy("readings")
+        .agg(F.expr("count(*) AS n_objects"), F.expr("sum(size_bytes) AS n_bytes"))
+    )
+
+
 def conflicts(policies: DataFrame, lake: Inventory, run_time: datetime) -> DataFrame:
     """Ordered pairs of folder policies with the objects that the first removes and the second keeps.
 
-    Pairs are never formed per object. Policies are merged into distinct rules, objects into classes with the same
-    verdicts, and only a class that some rule removes and another keeps is expanded, to rows of the result.
+    Objects never meet policies. They are merged into classes that are dated alike, policies into rules with the
+    same data set and cutoff, and only a pair of rules that is in conflict is expanded, to rows of the result.
     """
-    candidates = checkpointed(overlapping(policies.where(route_in(*FOLDER_ROUTES))))
-    cutoffs = checkpointed(Planner(candidates, lake, run_time, FOLDER_ROUTES).cutoffs.select("policy_id", *_RULE))
-    rules = cutoffs.groupBy(*_RULE).agg(F.expr("min(policy_id) AS rule_id"))
-    covered = join_under(lake.objects.select("uri", "size_bytes", "time_created"), rules, "target")
-    removes = f"{EXPIRED} OR route = 'AGED_FILES' AND coalesce(time_created < cutoff_time, false)"
-    rule_pairs = (
-        with_period(with_folder(covered))
-        .selectExpr("uri", "size_bytes", "rule_id", f"{removes} AS removes")
-        .groupBy("uri", "size_bytes")
-        .agg(
-            F.expr("sort_array(collect_set(CASE WHEN removes THEN rule_id END)) AS removing"),
-            F.expr("sort_array(collect_set(CASE WHEN NOT removes THEN rule_id END)) AS keeping"),
-        )
-        .where("size(removing) > 0 AND size(keeping) > 0")
-        .groupBy("removing", "keeping")
-        .agg(F.expr("count(*) AS n_objects"), F.expr("sum(size_bytes) AS n_bytes"))
-        .withColumn("removing", F.explode("removing"))
-        .withColumn("keeping", F.explode("keeping"))
-        .groupBy("removing", "keeping")
+    planner = Planner(checkpointed(overlapping(policies.where(route_in(*FOLDER_ROUTES)))), lake, run_time)
+    classes = checkpointed(_object_classes(planner))
+    weeks = classes.selectExpr("inline(readings)").select("dataset.*", "week_id")
+    members = checkpointed(planner.cutoffs_from(weeks).selectExpr("policy_id", _DATASET, "cutoff"))
+    rules = Lookup(members.drop("policy_id").distinct(), bounded_by=policies)
+
+    def judged(rows: DataFrame) -> DataFrame:
+        return rules.join(rows.selectExpr("*", "inline(readings)"), ["dataset"])
+
+    removed = judged(classes).where(EXPIRED).selectExpr(*classes.columns, f"{_RULE} AS removing")
+    pairs = (
+        judged(removed)
+        .where(f"NOT {EXPIRED}")
+        .groupBy("removing", F.expr(f"{_RULE} AS keeping"))
         .agg(F.expr("sum(n_objects) AS n_objects"), F.expr("sum(n_bytes) AS n_bytes"))
     )
-    rule = f"struct({', '.join(_RULE)}) AS rule"
-    members = lookup_join(
-        cutoffs.selectExpr("policy_id", "target", rule), rules.selectExpr("rule_id", rule), ["rule"], bounded_by=policies
-    )
     for side in ("removing", "keeping"):
-        named = members.selectExpr(f"rule_id AS {side}", f"policy_id AS {side}_policy_id", f"target AS {side}_target")
-        rule_pairs = lookup_join(rule_pairs, named, [side], bounded_by=policies)
-    return rule_pairs.selectExpr(
+        named = members.selectExpr(f"{_RULE} AS {side}", f"policy_id AS {side}_policy_id")
+        pairs = lookup_join(pairs, named, [side], bounded_by=policies)
+    return pairs.selectExpr(
         "removing_policy_id",
         "keeping_policy_id",
-        "removing_target = keeping_target AS same_target",
+        "removing.dataset.target = keeping.dataset.target AS same_target",
         "n_objects",
         "n_bytes",
     )

@@ -31,7 +31,7 @@ def window_health(planner: Planner) -> DataFrame:
     known_weeks = planner.lake.dates.selectExpr("fis_week_id AS week_id").distinct()
     # Only calendar weeks are gathered, so the list is no longer than the calendars however many units there are.
     loaded = (
-        lookup_join(planner.dated_units, known_weeks, ["week_id"], "left_semi")
+        lookup_join(planner.units, known_weeks, ["week_id"], "left_semi")
         .groupBy(*DATASET)
         .agg(F.expr("collect_set(week_id) AS loaded_weeks"))
     )
@@ -79,6 +79,7 @@ def governed_places(policies: DataFrame, lake: Inventory) -> DataFrame:
     targets = policies.groupBy("route", "target").agg(F.expr("min(kept_days) AS kept_days"))
     homes = lake.tables.selectExpr("table_id", "full_name AS target", "location AS home")
     partitioned = lookup_join(homes, targets.where(route_in(*PARTITION_ROUTES)), ["target"]).drop("target", "route")
+    # A table has at most one row for each of the two routes.
     moved = lookup_join(lake.partitions, partitioned, ["table_id"], bounded_by=lake.tables).where(
         "startswith(location, concat(home, '/')) IS NOT TRUE"
     )
@@ -87,7 +88,7 @@ def governed_places(policies: DataFrame, lake: Inventory) -> DataFrame:
         .selectExpr("target AS location", "kept_days")
         .union(partitioned.select("home", "kept_days"))
         .union(moved.select("location", "kept_days"))
-        .union(table_units(lake.tables, targets).select("location", "kept_days"))
+        .union(table_units(lake.tables, targets.where(route_in("AGED_TABLES"))).select("location", "kept_days"))
     )
 
 

@@ -25,7 +25,7 @@ def summarise_runs(log: DataFrame) -> DataFrame:
         .select("run_id", "policy_id", "first_logged_at", "final.*")
         .groupBy("run_id")
         .agg(
-            F.date_format(utc_date("min(first_logged_at)"), "yyMMdd").alias("run_stamp"),
+            F.expr(f"date_format({utc_date('min(first_logged_at)')}, 'yyMMdd') AS run_stamp"),
             F.expr("min(first_logged_at) AS started_at"),
             F.expr("max(logged_at) AS ended_at"),
             F.expr("count(DISTINCT policy_id) AS n_policies"),

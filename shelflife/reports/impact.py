@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.clock import DAY_MICROS, in_utc, micros
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_under
 from shelflife.operators.unions import stacked
-from shelflife.plans.cutoffs import with_latest_week, with_week_cutoffs
-from shelflife.plans.planner import Planner
+from shelflife.plans.cutoffs import expiry_bands, with_latest_week, with_week_cutoffs
+from shelflife.plans.planner import IN_BAND, Planner
 from shelflife.plans.policies import DATASET, FOLDER_ROUTES, datasets
-from shelflife.plans.units import with_folder, with_period
+from shelflife.plans.units import file_day, with_folder, with_period
 from shelflife.session import checkpointed
 from shelflife.sources.snapshot import LISTED_AT
 
@@ -22,39 +22,53 @@ _MEASURES = ["n_units", "n_objects", "n_bytes", "n_table_rows"]
 _SCOPE = ["scope", "config_name", "policy_id"]
 
 
+def _shares(planner: Planner, bands: DataFrame) -> DataFrame:
+    """Units and objects summed up by the set of ``bands`` that remove them, which has one or so per data set."""
+    band_set = F.expr("sort_array(collect_set(band_id)) AS bands")
+    objects = (
+        planner.removals(bands, ["band_id"], ["size_bytes", "uri"])
+        .groupBy("size_bytes", "uri")
+        .agg(band_set)
+        .selectExpr("bands", "1L AS n_objects", "size_bytes AS n_bytes")
+    )
+    units = (
+        planner.with_rules(planner.units, bands)
+        .where(IN_BAND)
+        .groupBy("unit_kind", "unit")
+        .agg(band_set, F.expr("1L AS n_units"), F.expr("greatest(max(num_rows), 0) AS n_table_rows"))
+    )
+    return stacked(objects, units).groupBy("bands").agg(*_sums())
+
+
+def _sums() -> list[Column]:
+    return [F.expr(f"coalesce(sum({measure}), 0) AS {measure}") for measure in _MEASURES]
+
+
 def impact(planner: Planner) -> DataFrame:
     """Units, objects, bytes and table rows that would go, per policy, per config and in total.
 
     Whatever several policies remove counts once within a scope, so a total can be less than the sum of its parts.
-    Units and objects are first summed up by the set of policies that remove them; only those sums meet the scopes.
+    Units and objects never meet the policies; only their sums do.
     """
-    planner.keep_containers()
-    removers = F.expr("sort_array(collect_set(policy_id)) AS removers")
-    objects = (
-        planner.removals("uri", "size_bytes")
-        .groupBy("size_bytes", "uri")
-        .agg(removers, F.expr("bool_or(by_age) AS is_unit"))
-        .selectExpr("removers", "bigint(is_unit) AS n_units", "1L AS n_objects", "size_bytes AS n_bytes")
-    )
-    containers = planner.expired_containers.groupBy("unit_kind", "unit").agg(
-        removers, F.expr("1L AS n_units"), F.expr("greatest(max(num_rows), 0) AS n_table_rows")
-    )
-    # Rows without measures give every policy, and the total, a row even where nothing goes.
-    every_policy = planner.policies.selectExpr("array(policy_id) AS removers")
-    total = planner.policies.sparkSession.sql("SELECT 'TOTAL' AS scope")
-    sums = [F.expr(f"coalesce(sum({measure}), 0) AS {measure}") for measure in _MEASURES]
-    shares = (
-        stacked(objects, containers, every_policy)
-        .groupBy("removers")
-        .agg(*sums)
-        .selectExpr("sha2(string(removers), 256) AS share", "explode(removers) AS policy_id", *_MEASURES)
-    )
+    bands = checkpointed(expiry_bands(planner.cutoffs).select(*DATASET, "since", "cutoff", "band_id"))
+    shares = _shares(planner, bands).selectExpr("*", "explode(bands) AS band_id")
+    policies = planner.cutoffs.selectExpr(*DATASET, "policy_id", "config_name", "cutoff AS policy_cutoff")
+    removing = planner.with_rules(lookup_join(shares, bands, ["band_id"], bounded_by=planner.policies), policies)
     scopes = """inline(array(
         struct('POLICY' AS scope, config_name, policy_id),
         struct('CONFIG' AS scope, config_name, bigint(NULL) AS policy_id),
         struct('TOTAL' AS scope, string(NULL) AS config_name, bigint(NULL) AS policy_id)))"""
-    scoped = lookup_join(shares, planner.policies.select("policy_id", "config_name"), ["policy_id"])
-    return stacked(scoped.selectExpr("share", *_MEASURES, scopes), total).distinct().groupBy(*_SCOPE).agg(*sums)
+    # A file is a unit of its own, but only for the policies that age files.
+    units = "n_units + if(route = 'AGED_FILES', n_objects, 0) AS n_units"
+    once_per_scope = (
+        removing.where("cutoff <= policy_cutoff")
+        .selectExpr("bands", units, "n_objects", "n_bytes", "n_table_rows", scopes)
+        .groupBy("bands", *_SCOPE)
+        .agg(*(F.expr(f"max({measure}) AS {measure}") for measure in _MEASURES))
+    )
+    # Rows without measures give every scope a row, even where nothing goes.
+    total = planner.policies.sparkSession.sql("SELECT 'TOTAL' AS scope")
+    return stacked(once_per_scope, planner.policies.selectExpr(scopes), total).groupBy(*_SCOPE).agg(*_sums())
 
 
 def age_profile(planner: Planner) -> DataFrame:
@@ -65,13 +79,13 @@ def age_profile(planner: Planner) -> DataFrame:
     """
     listed = planner.lake.objects.select("uri", "size_bytes", "time_created")
     governed = join_under(listed, datasets(planner.policies, *FOLDER_ROUTES), "target").distinct()
-    age = f"{micros(planner.run_time)} - unix_micros(time_created)"
-    days_begun = f"({age} + pmod(-({age}), {DAY_MICROS})) DIV {DAY_MICROS}"
+    file_age = f"({micros(planner.run_time)} - ({file_day(planner.run_time)})) DIV {DAY_MICROS}"
+    folder_age = f"datediff(DATE '{in_utc(planner.run_time).date()}', part_date)"
     return with_period(
         with_folder(governed)
-        .groupBy(*DATASET, "part_value", F.expr(f"CASE WHEN route = 'AGED_FILES' THEN {days_begun} END AS age_days"))
+        .groupBy(*DATASET, "part_value", F.expr(f"CASE WHEN route = 'AGED_FILES' THEN {file_age} END AS file_age"))
         .agg(F.expr("count(*) AS n_objects"), F.expr("sum(size_bytes) AS n_bytes"))
-    ).withColumn("age_days", F.expr(f"coalesce(age_days, datediff(DATE '{in_utc(planner.run_time).date()}', part_date))"))
+    ).selectExpr(*DATASET, "week_id", f"coalesce(file_age, {folder_age}) AS age_days", "n_objects", "n_bytes")
 
 
 def sweep(planner: Planner, durations: Sequence[int] = TRIAL_DURATIONS) -> DataFrame:

@@ -31,10 +31,10 @@ def spec_levels(partitions: DataFrame) -> DataFrame:
             "partition_spec",
             "index + 1 AS level_no",
             "substring_index(level, '=', 1) AS column_name",
-            f"{raw_value} AS part_value",
+            f"{raw_value} AS raw_value",
         )
-        .withColumn("part_value", unescaped("part_value"))
-        .withColumns({"as_number": as_number("part_value"), "as_date": as_date("part_value")})
+        .selectExpr("* EXCEPT (raw_value)", f"{unescaped('raw_value')} AS part_value")
+        .selectExpr("*", f"{as_number('part_value')} AS as_number", f"{as_date('part_value')} AS as_date")
     )
 
 
@@ -71,7 +71,7 @@ def roll_up_folders(objects: DataFrame, old_before: datetime) -> DataFrame:
     """Totals for every directory at every depth. Objects are summed per directory before they are passed upwards."""
     leaves = (
         _distinct(objects)
-        .groupBy("bucket_name", directory_of("object_name").alias("prefix"))
+        .groupBy("bucket_name", F.expr(f"{directory_of('object_name')} AS prefix"))
         .agg(
             F.expr("count(*) AS n_objects"),
             F.expr("sum(size_bytes) AS n_bytes"),
@@ -95,7 +95,7 @@ def age_quantiles(objects: DataFrame, run_time: datetime) -> DataFrame:
     """Approximate quantiles of age in days and of size, per bucket and, with a null bucket, for the whole lake."""
     return (
         _distinct(objects.where("time_created IS NOT NULL"))
-        .withColumn("age", days_between("time_created", instant(run_time)))
+        .selectExpr("*", f"{days_between('time_created', instant(run_time))} AS age")
         .groupBy("bucket_name")
         .agg(
             F.expr(f"kll_sketch_agg_double(age, {SKETCH_SIZE}) AS ages"),

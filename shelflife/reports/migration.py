@@ -12,48 +12,62 @@ from pyspark.sql import functions as F
 from shelflife.functions.values import as_number
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_starting_with
-from shelflife.plans.cutoffs import EXPIRED
 from shelflife.plans.planner import Planner
-from shelflife.plans.policies import DATASET
+from shelflife.plans.policies import DATASET, datasets
 from shelflife.plans.units import partition_units, with_folder, with_period
 from shelflife.sources.snapshot import LISTED_AT
 
+_INNERMOST_VALUE = "substring_index(substring_index(substring_index(uri, '/', -2), '/', 1), '=', -1)"
+_AFTER_FIRST_EQUALS = "split_part(text_latest, '=', 2)"
+
+
+def _as_digits(day: str) -> str:
+    """A date as the number ``yyyyMMdd``."""
+    return f"year({day}) * 10000 + month({day}) * 100 + day({day})"
+
 
 def rule_differences(planner: Planner) -> DataFrame:
     """The objects that exactly one of the loose and the strict rule deletes, per partitioned-folder policy.
 
-    Whatever either rule can reach starts with the policy's target, so one join finds the objects for both.
+    Whatever either rule can reach starts with the policy's target, so one join finds the objects for both. An object
+    from which both read the same value is dropped before it meets any policy.
     """
-    policies = planner.cutoffs.where("cutoff_week IS NOT NULL OR cutoff_date IS NOT NULL").selectExpr(
-        "policy_id",
-        "path",
-        *DATASET,
-        "cutoff_week",
-        "cutoff_date",
-        "coalesce(cutoff_week, int(date_format(cutoff_date, 'yyyyMMdd'))) AS loose_cutoff",
-        "split_part(target, '/', 3) AS bucket_name",
-    )
+    reading = [*DATASET, "path"]
+    paths = planner.policies.selectExpr(*reading, "split_part(target, '/', 3) AS bucket_name").distinct()
     in_directories = planner.lake.objects.where("contains(object_name, '/')").select("bucket_name", "uri", "size_bytes")
-    reached = join_starting_with(in_directories, "uri", policies, "target", within="bucket_name")
-    innermost_value = "substring_index(substring_index(substring_index(uri, '/', -2), '/', 1), '=', -1)"
-    return (
+    reached = join_starting_with(in_directories, "uri", paths, "target", within="bucket_name")
+    loose = as_number(f"replace({_INNERMOST_VALUE}, if(route = 'PATH_DAY', '-', ''))")
+    strict = f"coalesce(week_id, {_as_digits('part_date')})"
+    ambiguous = (
         with_period(with_folder(reached))
-        .withColumn("loose_value", as_number(f"replace({innermost_value}, if(route = 'PATH_DAY', '-', ''))"))
-        .withColumn("loose", F.expr("startswith(uri, path) AND coalesce(loose_value < loose_cutoff, false)"))
-        .where(f"loose != (startswith(uri, concat(target, '/')) AND {EXPIRED})")
-        .selectExpr("policy_id", "uri", "if(loose, 'LOOSE_ONLY', 'STRICT_ONLY') AS verdict", "size_bytes")
+        .selectExpr(
+            *reading,
+            "uri",
+            "size_bytes",
+            f"CASE WHEN startswith(uri, path) THEN {loose} END AS loose",
+            f"CASE WHEN startswith(uri, concat(target, '/')) THEN {strict} END AS strict",
+        )
+        .where("loose IS DISTINCT FROM strict")
         .distinct()
     )
+    cutoffs = planner.cutoffs_alone().selectExpr(
+        *reading, "policy_id", f"coalesce(cutoff_week, {_as_digits('cutoff_date')}) AS cutoff"
+    )
+    return (
+        lookup_join(ambiguous, cutoffs, reading, bounded_by=planner.policies)
+        .where("coalesce(loose < cutoff, false) != coalesce(strict < cutoff, false)")
+        .selectExpr("policy_id", "uri", "if(loose < cutoff, 'LOOSE_ONLY', 'STRICT_ONLY') AS verdict", "size_bytes")
+    )
 
 
 def text_order_check(planner: Planner) -> DataFrame:
     """Per week-partitioned table policy: whether the partition that sorts last as text holds the latest week."""
     specs = planner.lake.partitions.select("table_id", "partition_spec")
     latest = (
-        partition_units(planner.lake.tables, specs, planner.policies)
+        partition_units(planner.lake.tables, specs, datasets(planner.policies))
         .groupBy(*DATASET)
         .agg(F.expr("max(partition_spec) AS text_latest"), F.expr("max(week_id) AS latest_week"))
-        .withColumn("text_week", as_number("split_part(text_latest, '=', 2)"))
+        .selectExpr("*", f"{as_number(_AFTER_FIRST_EQUALS)} AS text_week")
     )
     return lookup_join(latest, planner.policies.select(*DATASET, "policy_id"), DATASET).selectExpr(
         "policy_id", "text_latest", "text_week", "latest_week", "coalesce(text_week = latest_week, false) AS agrees"

@@ -12,6 +12,8 @@ from shelflife.operators.reachability import reach
 from shelflife.operators.unions import stacked
 from shelflife.plans.calendars import coverage
 from shelflife.plans.planner import Planner
+from shelflife.plans.policies import DATASET
+from shelflife.plans.units import file_day
 from shelflife.session import checkpointed, concurrently, fresh_folder
 from shelflife.sinks.tables import write_table
 from shelflife.sources.snapshot import LISTED_AT, Snapshot
@@ -25,26 +27,19 @@ def policies_to_hold(planner: Planner) -> DataFrame:
     ``ALL_EXPIRED``: every dated unit would go, as happens when loads stall under a policy that follows the clock.
     ``FUTURE_WEEK``: the cutoff was counted back from a week that has not begun.
     """
-    dated = planner.verdicts(planner.dated_units).where("week_id IS NOT NULL OR part_date IS NOT NULL")
-    tables = planner.table_verdicts().where("created_at IS NOT NULL")
-    files = planner.file_verdicts().where("time_created IS NOT NULL")
-    counts = (
-        stacked(dated, tables, files)
-        .groupBy("policy_id")
-        .agg(
-            F.expr("count(*) AS n_units"),
-            F.expr("count_if(expired) AS n_expired"),
-            F.expr("max(week_id) AS latest_week"),
-        )
-        .where("n_expired > 0")
-        .join(planner.policies.select("policy_id", "route", "date_table"), "policy_id")
-    )
+    files = planner.aged_files().selectExpr(*DATASET, f"{file_day(planner.run_time)} AS dated")
+    by_date = planner.units.select(*DATASET, "dated").union(files).where("dated IS NOT NULL").groupBy(*DATASET, "dated")
     current = coverage(planner.lake.dates, planner.run_time).select("date_table", "current_week")
-    reason = "CASE WHEN n_expired = n_units THEN 'ALL_EXPIRED' WHEN latest_week > current_week THEN 'FUTURE_WEEK' END"
+    policies = lookup_join(planner.cutoffs, current, ["date_table"], "left").selectExpr(
+        *DATASET, "policy_id", "cutoff", "latest_week > current_week AS ahead"
+    )
+    reason = "CASE WHEN n_expired = n_units THEN 'ALL_EXPIRED' WHEN ahead THEN 'FUTURE_WEEK' END"
     return (
-        lookup_join(counts, current, ["date_table"], "left")
+        planner.with_rules(by_date.count(), policies)
+        .groupBy("policy_id", "route", "ahead")
+        .agg(F.expr("sum(count) AS n_units"), F.expr("sum(if(dated < cutoff, count, 0)) AS n_expired"))
         .selectExpr("policy_id", "route", f"{reason} AS reason", "n_units", "n_expired")
-        .where("reason IS NOT NULL")
+        .where("n_expired > 0 AND reason IS NOT NULL")
     )
 
 
@@ -80,18 +75,24 @@ def dependent_views(tables: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def recent_use(plan: DataFrame, reads: DataFrame, since: datetime, until: datetime) -> DataFrame:
-    """The plan rows whose data was read from ``since`` up to ``until``, with how often and by how many readers."""
+    """The plan rows whose data was read from ``since`` up to ``until``, with how often and by how many readers.
+
+    Reads are counted once per location, however many plan rows share it.
+    """
+    located = checkpointed(plan.where("location IS NOT NULL").drop("route"))
     recent = reads.where(f"read_at >= {instant(since)} AND read_at < {instant(until)}")
     requests = recent.select("read_id", "uri", "reader_id", "read_at").distinct()
-    return (
-        join_touching(requests, plan.where("location IS NOT NULL").drop("route"), "location")
-        .groupBy("policy_id", "unit", "unit_kind")
+    place = ["location", "unit_kind"]
+    use = (
+        join_touching(requests, located.select(*place).distinct(), "location")
+        .groupBy(*place)
         .agg(
             F.expr("count(*) AS n_reads"),
             F.expr("count(DISTINCT reader_id) AS n_readers"),
             F.expr("max(read_at) AS last_read"),
         )
     )
+    return lookup_join(located, use, place).select("policy_id", "unit", "unit_kind", "n_reads", "n_readers", "last_read")
 
 
 def wipeout_guard(

@@ -23,7 +23,7 @@ def read_ages(reads: DataFrame, objects: DataFrame) -> DataFrame:
     return (
         skewed_join(reads.select("read_id", "uri", "read_at").distinct(), read_objects, ["uri"])
         .where("time_created <= read_at")
-        .select("uri", days_between("time_created", "read_at").alias("age"))
+        .selectExpr("uri", f"{days_between('time_created', 'read_at')} AS age")
     )
 
 
@@ -49,7 +49,7 @@ def working_set(reads: DataFrame) -> DataFrame:
     The log is read once into one sketch per bucket and week; the totals are unions of those sketches.
     """
     return (
-        reads.groupBy("bucket_name", F.trunc(utc_date("read_at"), "week").alias("week_start"))
+        reads.groupBy("bucket_name", F.expr(f"trunc({utc_date('read_at')}, 'week') AS week_start"))
         .agg(
             F.expr(f"hll_sketch_agg(xxhash64(bucket_name, object_name), {SKETCH_BITS}) AS objects"),
             F.expr(f"hll_sketch_agg(reader_id, {SKETCH_BITS}) AS readers"),

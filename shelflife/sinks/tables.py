@@ -19,6 +19,11 @@ def write_table(frame: DataFrame, output_dir: str | None, name: str) -> DataFram
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """An intermediate result as a table in the shared folder. Unlike that of a checkpoint, its size is then known."""
+    return write_table(frame, fresh_folder(frame.sparkSession, "intermediate"), "rows")
+
+
 def commit_once(frame: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write a Parquet table unless an earlier attempt finished it.
 

@@ -4,9 +4,8 @@ from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelflife.functions.paths import bucket_folder, object_uri
+from shelflife.functions.paths import OBJECT_URI, bucket_folder
 from shelflife.functions.values import as_catalog_time
 
 # The run time that the snapshot queries assume unless they are given another.
@@ -57,30 +56,29 @@ class Snapshot:
     @cached_property
     def objects(self) -> DataFrame:
         """The object listing with each object's ``uri``. An object may be listed more than once."""
-        return self.table("lake_objects").withColumn("uri", object_uri())
+        return self.table("lake_objects").selectExpr("*", f"{OBJECT_URI} AS uri")
 
     @cached_property
     def tables(self) -> DataFrame:
         """Tables and views with ``full_name``, ``created_at`` and a ``location`` that is a folder or null."""
-        return self.table("catalog_tables").withColumns(
-            {
-                "full_name": F.expr("concat(db_name, '.', table_name)"),
-                "created_at": as_catalog_time("created_time"),
-                "location": bucket_folder("location"),
-            }
+        return self.table("catalog_tables").selectExpr(
+            "* EXCEPT (location)",
+            "concat(db_name, '.', table_name) AS full_name",
+            f"{as_catalog_time('created_time')} AS created_at",
+            f"{bucket_folder('location')} AS location",
         )
 
     @cached_property
     def partitions(self) -> DataFrame:
         """Partitions with a ``location`` that is a folder or null; ``has_location`` says if any was recorded."""
-        return self.table("catalog_partitions").withColumns(
-            {"has_location": F.expr("location IS NOT NULL"), "location": bucket_folder("location")}
+        return self.table("catalog_partitions").selectExpr(
+            "* EXCEPT (location)", "location IS NOT NULL AS has_location", f"{bucket_folder('location')} AS location"
         )
 
     @cached_property
     def reads(self) -> DataFrame:
         """The access log with each request's ``uri``. A request may be logged more than once."""
-        return self.table("object_reads").withColumn("uri", object_uri())
+        return self.table("object_reads").selectExpr("*", f"{OBJECT_URI} AS uri")
 
     @cached_property
     def served_reads(self) -> DataFrame:

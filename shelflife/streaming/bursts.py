@@ -33,7 +33,7 @@ class HourlyActivity:
     def writer(self, events: DataFrame) -> DataStreamWriter:
         hours = (
             events.where(IS_CHANGE)
-            .select("event_id", "event_type", "bucket_name", "size_bytes", utc_hour("event_time").alias("hour_start"))
+            .selectExpr("event_id", "event_type", "bucket_name", "size_bytes", f"{utc_hour('event_time')} AS hour_start")
             .dropDuplicates(["event_id"])
             .groupBy(*_HOUR)
             .agg(

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelflife import files
-from shelflife.functions.paths import object_uri
+from shelflife.functions.paths import OBJECT_URI
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import with_ancestors
 from shelflife.plans.cutoffs import EXPIRED
 from shelflife.plans.planner import Planner
-from shelflife.plans.policies import DATASET, DIRECTORY_ROUTES
+from shelflife.plans.policies import DATASET, DIRECTORY_ROUTES, datasets
 from shelflife.plans.units import folder_units, with_folder, with_period
 from shelflife.session import checkpointed, concurrently, fresh_folder
 from shelflife.sinks.changelog import ChangeLog
@@ -24,7 +24,7 @@ _ALERT_SCHEMA = "event_id bigint, policy_id bigint, folder string, event_time ti
 
 
 def _created(events: DataFrame) -> DataFrame:
-    return events.where("event_type = 'CREATE'").withColumn("uri", object_uri())
+    return events.where("event_type = 'CREATE'").selectExpr("*", f"{OBJECT_URI} AS uri")
 
 
 class MovingCutoffs:
@@ -37,7 +37,7 @@ class MovingCutoffs:
     def __init__(self, planner: Planner, state_dir: str):
         self.planner = planner
         self.state_dir = state_dir
-        listed = planner.dated_units.selectExpr(*DATASET, "unit AS folder", "week_id")
+        listed = planner.units.selectExpr(*DATASET, "unit AS folder", "week_id")
         self._folders = ChangeLog(f"{state_dir}/folders", [*DATASET, "folder"], ["week_id"], listed)
         self._start = write_once(
             planner.cutoffs.select("policy_id", *DATASET, "latest_week", "cutoff_week"), f"{state_dir}/start_cutoffs"
@@ -45,7 +45,7 @@ class MovingCutoffs:
         self._cutoffs = ChangeLog(f"{state_dir}/cutoffs", ["policy_id"], ["latest_week"], self._start)
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        folders = checkpointed(folder_units(_created(events), self.planner.policies))
+        folders = checkpointed(folder_units(_created(events), datasets(self.planner.policies)))
         cutoffs = self.planner.cutoffs_from(folders).where("latest_week IS NOT NULL")
         concurrently(
             events.sparkSession,
@@ -80,10 +80,8 @@ class BackfillAlerts:
 
     def __init__(self, planner: Planner, state_dir: str):
         self.state_dir = state_dir
-        cutoffs = planner.cutoffs.where("cutoff_week IS NOT NULL OR cutoff_date IS NOT NULL")
-        self._cutoffs = write_once(
-            cutoffs.select("policy_id", *DATASET, "cutoff_week", "cutoff_date"), f"{state_dir}/cutoffs"
-        )
+        cutoffs = planner.cutoffs_alone().where("cutoff IS NOT NULL").select("policy_id", *DATASET, "cutoff")
+        self._cutoffs = write_once(cutoffs, f"{state_dir}/cutoffs")
         files.make_folder(cutoffs.sparkSession, f"{state_dir}/alerts")
 
     def writer(self, events: DataFrame) -> DataStreamWriter:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelflife.functions.clock import DAY_MICROS, micros
-from shelflife.functions.paths import object_uri
+from shelflife.functions.paths import OBJECT_URI
 from shelflife.operators.prefixes import Places
 from shelflife.plans.policies import route_in, validate
 from shelflife.session import checkpointed, fresh_folder, local_frame
@@ -44,7 +44,7 @@ class ExpiryQueue:
     def _scheduled(self, changes: DataFrame, now: int) -> DataFrame:
         due_at = f"CASE WHEN NOT deleted THEN timestamp_micros(unix_micros(changed_at) + kept_days * {DAY_MICROS}) END"
         return (
-            self._policies.above(changes.withColumn("uri", object_uri()))
+            self._policies.above(changes.selectExpr("*", f"{OBJECT_URI} AS uri"))
             .selectExpr("policy_id", "uri", *CHANGE_ORDER, "size_bytes", f"{due_at} AS due_at")
             .selectExpr("*", f"coalesce(due_at < timestamp_micros({now}), false) AS due")
         )
