@@ -22,6 +22,8 @@ logger = logging.getLogger(__name__)
 # What a request to the catalog can fail with, short of a fault in the job itself.
 CATALOG_ERRORS = (OSError, PySparkException, Py4JJavaError)
 PARTITIONS_PER_STATEMENT = 200
+# Only the session can reach the catalog, so the names of tables and partitions pass through it, so many at a time.
+CATALOG_BATCH = 50_000
 _IN_CATALOG = "unit_kind IN ('TABLE', 'PARTITION')"
 _DROPPED_SCHEMA = "policy_id bigint, unit_kind string, unit string, location string, dropped string, drop_error string"
 
@@ -64,7 +66,7 @@ def _drop_units(spark: SparkSession, store: Store, table: str, locations: dict[s
 
 
 def _drop_from_catalog(units: DataFrame, store: Store) -> DataFrame:
-    """Drop tables and partitions. Only the session can reach the catalog, so their names pass through it."""
+    """Drop one batch of tables and partitions, and return them with what became of each."""
     spark = units.sparkSession
     rows = units.select(*UNIT_KEY, "location").collect()
     by_table = defaultdict(dict)
@@ -102,7 +104,7 @@ def enforce(plan: DataFrame, store: Store, audit: Audit, pace: Pace = Pace()) ->
     n_units, n_in_catalog = pending.selectExpr("count(*)", f"count_if({_IN_CATALOG})").first()
     pace = replace(pace, tasks=min(n_units, pace.tasks or plan.sparkSession.sparkContext.defaultParallelism))
     remove = _remove_with_catalog if n_in_catalog else delete_locations
-    n_batches = math.ceil(n_units / pace.batch_units)
+    n_batches = math.ceil(max(n_units / pace.batch_units, n_in_catalog / CATALOG_BATCH))
     for number in range(n_batches):
         logger.info("run %s: batch %d of %d, %d units in all", audit.run_id, number + 1, n_batches, n_units)
         audit.append(remove(pending.where(f"pmod(xxhash64(unit), {n_batches}) = {number}"), store, pace))

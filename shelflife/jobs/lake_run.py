@@ -15,6 +15,7 @@ from shelflife.operators.unions import stacked
 from shelflife.plans.manifest import manifest
 from shelflife.plans.planner import Planner
 from shelflife.plans.policies import rejected_entries
+from shelflife.plans.survivors import surviving_catalog
 from shelflife.session import concurrently, fresh_folder
 from shelflife.sinks.audit import UNIT_KEY, Audit
 from shelflife.sinks.store import Store
@@ -46,26 +47,25 @@ def _apply_to_objects(lake: Snapshot, planner: Planner, folder: str) -> DataFram
     return _balance("OBJECTS", stacked(removed, survivors), survivors, "bucket_name", "size_bytes")
 
 
-def _apply_to_catalog(lake: Snapshot, planner: Planner, folder: str, audit: Audit) -> DataFrame:
-    plan = write_once(planner.plan(), f"{folder}/plan")
-    unrecorded = audit.unsettled(plan)
-    if not unrecorded.isEmpty():
-        audit.append(unrecorded.selectExpr("*", "'PLANNED' AS outcome"))
+def _apply_to_catalog(lake: Snapshot, planner: Planner, folder: str) -> DataFrame:
+    def write(survivors: DataFrame, like: DataFrame, name: str) -> DataFrame:
+        as_stored = survivors.withColumn("location", F.col("stored_location")).select(*like.columns)
+        return write_once(as_stored, f"{folder}/{name}")
 
     tables, partitions = lake.table("catalog_tables"), lake.table("catalog_partitions")
-    dropped = Lookup(planner.dropped_tables().select("table_id"), bounded_by=tables)
-    names = Lookup(lake.tables.select("table_id", "db_name", "full_name"))
-    unplanned = (
-        names.join(dropped.join(partitions, ["table_id"], "left_anti"), ["table_id"], "left")
-        .withColumn("unit", F.expr("concat(full_name, '/', partition_spec)"))
-        .join(plan.where("unit_kind = 'PARTITION'").select("unit"), "unit", "left_anti")
-    )
-    kept_tables = write_once(dropped.join(tables, ["table_id"], "left_anti"), f"{folder}/surviving_tables")
-    kept_partitions = write_once(unplanned.select(*partitions.columns), f"{folder}/surviving_partitions")
-    before, after = (names.join(frame, ["table_id"], "left") for frame in (partitions, kept_partitions))
+    staying_tables, staying_partitions = surviving_catalog(planner)
+    kept_tables = write(staying_tables, tables, "surviving_tables")
+    kept_partitions = write(staying_partitions, partitions, "surviving_partitions")
+    databases = Lookup(tables.select("table_id", "db_name"))
+    before, after = (databases.join(frame, ["table_id"], "left") for frame in (partitions, kept_partitions))
     return _balance("TABLES", tables, kept_tables, "db_name").union(_balance("PARTITIONS", before, after, "db_name"))
 
 
+def _record_plan(planner: Planner, folder: str, audit: Audit) -> None:
+    plan = write_once(planner.plan(), f"{folder}/plan")
+    audit.append_unsettled(plan.selectExpr("*", "'PLANNED' AS outcome"))
+
+
 def lake_retention_run(
     spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT, output_dir: str | None = None
 ) -> DataFrame:
@@ -85,7 +85,8 @@ def lake_retention_run(
         spark,
         [
             lambda: _apply_to_objects(lake, planner, folder),
-            lambda: _apply_to_catalog(lake, planner, folder, audit),
+            lambda: _apply_to_catalog(lake, planner, folder),
+            lambda: _record_plan(planner, folder, audit),
             lambda: commit_once(rejected_entries(lake.entries), f"{folder}/rejected_policies"),
             lambda: commit_once(cutoffs, f"{folder}/cutoffs"),
         ],

@@ -1,8 +1,10 @@
 """Planning against live storage: the folders and tables that some entries name are listed on the spot."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import cached_property, reduce
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelflife import files
 from shelflife.functions.paths import ANY_STORE_FOLDER
-from shelflife.jobs.enforcement import CATALOG_ERRORS
+from shelflife.jobs.enforcement import CATALOG_BATCH, CATALOG_ERRORS
 from shelflife.plans.planner import PLAN_SCHEMA, Planner
 from shelflife.plans.policies import FOLDER_ROUTES, PARTITION_ROUTES, WEEK_ROUTES, validate
 from shelflife.session import checkpointed, local_frame
@@ -18,6 +20,8 @@ from shelflife.sources import catalog
 from shelflife.sources.listing import LISTING_SCHEMA, list_objects
 from shelflife.sources.snapshot import SCHEMAS
 
+logger = logging.getLogger(__name__)
+
 _TABLES_SCHEMA = """table_id bigint, full_name string, db_name string, table_name string, table_type string,
     is_temporary boolean, created_at timestamp, location string"""
 
@@ -56,19 +60,20 @@ class LiveLake:
         self._tables: dict[str, catalog.TableInfo] = {}
         self._specs: dict[str, DataFrame] = {}
         self._catalog_errors: list[tuple[str, str]] = []
+        partitioned = set(self._targets(*PARTITION_ROUTES))
         for target in self._targets(*PARTITION_ROUTES, "AGED_TABLES"):
             try:
-                self._look_up(target)
+                self._look_up(target, with_partitions=target in partitioned)
             except CATALOG_ERRORS as error:
                 self._catalog_errors.append((target, str(error)))
 
     def _targets(self, *routes: str) -> list[str]:
         return sorted({policy.target for policy in self._policies if policy.route in routes})
 
-    def _look_up(self, target: str) -> None:
+    def _look_up(self, target: str, with_partitions: bool) -> None:
         for table in catalog.find_tables(self.spark, target):
             self._tables[table.full_name] = table
-            if table.partitioned and target in self._targets(*PARTITION_ROUTES):
+            if table.partitioned and with_partitions:
                 self._specs[table.full_name] = catalog.partition_specs(self.spark, table.full_name)
 
     def _stacked(self, frames: list[DataFrame], schema: str) -> DataFrame:
@@ -79,13 +84,13 @@ class LiveLake:
         if self._dates is not None:
             return self._dates
         names = {policy.date_table for policy in self._policies if policy.route in WEEK_ROUTES and policy.date_table}
-        calendars = [
-            self.spark.table(catalog.quoted(name)).selectExpr(
-                catalog.literal(name), "string(NULL)", "try_cast(fis_week_id AS int)"
-            )
-            for name in sorted(names)
-            if self.spark.catalog.tableExists(catalog.quoted(name))
-        ]
+        calendars = []
+        for name in sorted(names):
+            try:
+                days = self.spark.table(name)
+                calendars.append(days.selectExpr(catalog.literal(name), "string(NULL)", "try_cast(fis_week_id AS int)"))
+            except CATALOG_ERRORS as error:
+                logger.warning("calendar %s can't be read, so its week policies expire nothing: %s", name, error)
         return self._stacked(calendars, SCHEMAS["fiscal_dates"])
 
     @cached_property
@@ -120,10 +125,22 @@ class LiveLake:
         return local_frame(self.spark, self._catalog_errors, "target string, error_text string").union(unlisted)
 
 
+def _located_partitions(plan: DataFrame) -> Iterator[DataFrame]:
+    """The plan's partitions with the location that the catalog has for each, one stored batch after the other."""
+    spark = plan.sparkSession
+    pending = plan.where("unit_kind = 'PARTITION'").drop("location").toLocalIterator(prefetchPartitions=True)
+    while batch := list(islice(pending, CATALOG_BATCH)):
+        locations = catalog.partition_locations(spark, [row.unit for row in batch])
+        located = local_frame(spark, [(*row, location) for row, location in zip(batch, locations)], PLAN_SCHEMA)
+        yield checkpointed(located) if len(batch) == CATALOG_BATCH else located
+
+
 class LivePlanner(Planner):
     """A planner for a list of entries, numbered from 0, over the data that they name. Folders may lie in any store."""
 
-    def __init__(self, spark: SparkSession, entries: Sequence[Entry], run_time: datetime, dates: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, entries: Sequence[Entry], run_time: datetime, dates: DataFrame | None = None
+    ):
         rows = [(number, *entry._replace(path=_with_scheme(spark, entry.path))) for number, entry in enumerate(entries)]
         schema = ", ".join(["policy_id bigint", *(f"{field} string" for field in Entry._fields)])
         validated = validate(local_frame(spark, rows, schema), ANY_STORE_FOLDER)
@@ -134,13 +151,9 @@ class LivePlanner(Planner):
         )
 
     def plan(self) -> DataFrame:
-        """The plan, with the location of each expired partition looked up; the root of a store is never a location."""
+        """The plan, with the location of each expired partition looked up. The root of a store is no location."""
         plan = super().plan()
         if self._has(*PARTITION_ROUTES):
-            spark = plan.sparkSession
             plan = checkpointed(plan)
-            partitions = plan.where("unit_kind = 'PARTITION'").drop("location").collect()
-            locations = catalog.partition_locations(spark, [row.unit for row in partitions])
-            located = local_frame(spark, [(*row, place) for row, place in zip(partitions, locations)], PLAN_SCHEMA)
-            plan = plan.where("unit_kind != 'PARTITION'").unionByName(located)
+            plan = reduce(DataFrame.union, _located_partitions(plan), plan.where("unit_kind != 'PARTITION'"))
         return plan.withColumn("location", F.when(F.col("location").rlike(ANY_STORE_FOLDER), F.col("location")))

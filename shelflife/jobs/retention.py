@@ -47,6 +47,11 @@ class Run:
         """One row per config entry: its route, status and cutoff, and any error met while listing its data."""
         return self.decisions.where("unit_kind = 'POLICY'").select(*_ENTRY_COLUMNS)
 
+    @property
+    def faulty_entries(self) -> DataFrame:
+        """The entries that could not be applied in full. One whose target merely holds no data is not among them."""
+        return self.entries.where("status NOT IN ('OK', 'NO_DATA') OR error_text IS NOT NULL")
+
     @property
     def plan(self) -> DataFrame:
         """One row per entry and unit that it expires."""
@@ -106,8 +111,6 @@ def run_retention(
         commit_once(_decide(LivePlanner(spark, entries, run_time, dates)), saved)
     run = Run(spark.read.schema(_DECISIONS_SCHEMA).parquet(saved), audit)
 
-    cutoffs = audit.unsettled(run.decisions.where("unit_kind = 'POLICY'"))
-    if not cutoffs.isEmpty():
-        audit.append(cutoffs.withColumnRenamed("status", "outcome"))
+    audit.append_unsettled(run.decisions.where("unit_kind = 'POLICY'").withColumnRenamed("status", "outcome"))
     enforce(run.plan, store, audit, pace)
     return run

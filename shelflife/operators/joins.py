@@ -46,10 +46,15 @@ class Lookup:
     def __init__(self, frame: DataFrame, bounded_by: "DataFrame | Lookup | None" = None):
         bound = frame if bounded_by is None else bounded_by
         self.frame = frame
+        self._strategy = "merge"
         self.fits = bound.fits if isinstance(bound, Lookup) else _known_small(bound)
         if not self.fits:
             self.frame, size = checkpointed_with(frame, _plain_bytes(frame))
-            self.fits = size <= COMPRESSION_RATIO * _threshold(frame)
+            limit = COMPRESSION_RATIO * _threshold(frame)
+            self.fits = size <= limit
+            # If each task's share of the lookup fits in memory, the other side need not be sorted.
+            if size <= limit * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+                self._strategy = "shuffle_hash"
 
     def reduced_to(self, frame: DataFrame) -> "Lookup":
         """A lookup for a part or summary of this one."""
@@ -59,7 +64,7 @@ class Lookup:
         """Join ``rows`` to the lookup; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.fits:
             return rows.join(F.broadcast(self.frame), on, how)
-        return _salted(rows, self.frame, on, how)
+        return _salted(rows, self.frame, on, how, self._strategy)
 
 
 def lookup_join(
@@ -76,7 +81,7 @@ def skewed_join(rows: DataFrame, other: DataFrame, on: list[str], how: str = "in
     return _salted(rows, other, on, how)
 
 
-def _salted(rows: DataFrame, other: DataFrame, on: list[str], how: str) -> DataFrame:
+def _salted(rows: DataFrame, other: DataFrame, on: list[str], how: str, strategy: str = "merge") -> DataFrame:
     """Spread each hot key of ``rows`` over as many tasks as it needs, and repeat only its partners in ``other``.
 
     Just the ``SALTED_KEYS`` largest keys are spread, which bounds the broadcast. Every other key is joined as it
@@ -104,4 +109,4 @@ def _salted(rows: DataFrame, other: DataFrame, on: list[str], how: str) -> DataF
         .select(*other.columns, "_key", F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     )
     # Paths share long beginnings and are slow to sort, so the hash leads the join keys.
-    return spread.join(repeated.hint("merge"), ["_key", "_salt", *on], how).drop("_key", "_salt")
+    return spread.join(repeated.hint(strategy), ["_key", "_salt", *on], how).drop("_key", "_salt")

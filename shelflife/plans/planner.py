@@ -29,8 +29,7 @@ PLAN_COLUMNS = ["policy_id", "unit", "route", "unit_kind", "location"]
 _UNIT_TYPES = {
     **dict.fromkeys([*DATASET, "unit_kind", "unit", "location"], "string"),
     "week_id": "int",
-    "dated": "bigint",
-    "num_rows": "bigint",
+    **dict.fromkeys(["dated", "table_id", "num_rows"], "bigint"),
 }
 # Holds for what a rule expires. A rule without a ``since`` reaches back without limit.
 IN_BAND = "dated < cutoff AND (dated < since) IS NOT TRUE"
@@ -78,20 +77,20 @@ class Planner:
         if chosen := [route for route in DIRECTORY_ROUTES if route in routes]:
             found.append(
                 folder_units(self.lake.objects, datasets(self.policies, *chosen)).selectExpr(
-                    *DATASET, "'FOLDER'", "folder", "folder", "week_id", "dated", "bigint(NULL)"
+                    *DATASET, "'FOLDER'", "folder", "folder", "week_id", "dated", "bigint(NULL)", "bigint(NULL)"
                 )
             )
         if chosen := [route for route in PARTITION_ROUTES if route in routes]:
             unit = "concat(target, '/', partition_spec)"
             found.append(
                 partition_units(self.lake.tables, self.lake.partitions, datasets(self.policies, *chosen)).selectExpr(
-                    *DATASET, "'PARTITION'", unit, "location", "week_id", "dated", "num_rows"
+                    *DATASET, "'PARTITION'", unit, "location", "week_id", "dated", "table_id", "num_rows"
                 )
             )
         if "AGED_TABLES" in routes:
             found.append(
                 table_units(self.lake.tables, datasets(self.policies, "AGED_TABLES")).selectExpr(
-                    *DATASET, "'TABLE'", "full_name", "location", "int(NULL)", "dated", "bigint(NULL)"
+                    *DATASET, "'TABLE'", "full_name", "location", "int(NULL)", "dated", "table_id", "bigint(NULL)"
                 )
             )
         if not found:

@@ -15,7 +15,7 @@ def orphan_folders(objects: DataFrame, tables: DataFrame, partitions: DataFrame)
     homes = tables.where("location IS NOT NULL").selectExpr("table_id", "location AS home")
     default_location = bucket_folder("concat(home, '/', partition_spec)")
     claimed = lookup_join(partitions, homes, ["table_id"], "left").selectExpr(
-        f"if(has_location, location, {default_location}) AS location"
+        f"if(stored_location IS NOT NULL, location, {default_location}) AS location"
     )
     partitioned = homes.join(partitions.select("table_id").distinct(), "table_id", "left_semi")
     stored = join_under(objects.select("uri", "size_bytes", "time_created"), partitioned, "home").drop("home")

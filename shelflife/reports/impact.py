@@ -11,6 +11,7 @@ from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_under
 from shelflife.operators.unions import stacked
 from shelflife.plans.cutoffs import expiry_bands, with_latest_week, with_week_cutoffs
+from shelflife.plans.manifest import manifest
 from shelflife.plans.planner import IN_BAND, Planner
 from shelflife.plans.policies import DATASET, FOLDER_ROUTES, datasets
 from shelflife.plans.units import file_day, with_folder, with_period
@@ -71,6 +72,20 @@ def impact(planner: Planner) -> DataFrame:
     return stacked(once_per_scope, planner.policies.selectExpr(scopes), total).groupBy(*_SCOPE).agg(*_sums())
 
 
+def exclusive(planner: Planner) -> DataFrame:
+    """Per valid policy, the objects that no other policy removes: what pausing this policy alone would spare."""
+    alone = (
+        manifest(planner)
+        .where("n_policies = 1")
+        .groupBy("policy_id")
+        .agg(F.expr("count(*) AS n_objects"), F.expr("sum(size_bytes) AS n_bytes"))
+    )
+    valid = planner.policies.where("status = 'OK'")
+    return lookup_join(valid, alone, ["policy_id"], "left", bounded_by=planner.policies).selectExpr(
+        "policy_id", "route", "target", "coalesce(n_objects, 0) AS n_objects", "coalesce(n_bytes, 0) AS n_bytes"
+    )
+
+
 def age_profile(planner: Planner) -> DataFrame:
     """The objects and bytes of every governed folder by ``week_id``, or else by ``age_days`` at the run time.
 
@@ -160,6 +175,11 @@ def impact_report(spark: SparkSession, data_dir: str, run_time: datetime = LISTE
     return impact(Planner.of_snapshot(spark, data_dir, run_time))
 
 
+def exclusive_impact(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+    """Show what each policy deletes that no other does, and so whether pausing it would really keep its data."""
+    return exclusive(Planner.of_snapshot(spark, data_dir, run_time))
+
+
 def duration_sweep(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
     """Show how much each folder policy would free under a range of durations, to help choose one."""
     return sweep(Planner.of_snapshot(spark, data_dir, run_time, FOLDER_ROUTES))

@@ -47,21 +47,32 @@ class Audit:
         self._path = f"{state_dir}/audit/run_id={self.run_id}"
 
     def append(self, records: DataFrame) -> None:
-        columns = [f"CAST({name if name in records.columns else 'NULL'} AS {kind}) {name}" for name, kind in _RECORD.items()]
+        given = set(records.columns)
         stamped = records.selectExpr(
-            *columns,
+            *(f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in _RECORD.items()),
             "current_timestamp() AS logged_at",
             f"'{self.run_stamp}' AS run_stamp",
             "xxhash64(policy_id, unit_kind, unit, current_timestamp()) AS log_id",
         )
         stamped.write.mode("append").parquet(self._path)
 
+    def append_unsettled(self, records: DataFrame) -> None:
+        """Append those of the records that an earlier attempt at this run has not."""
+        missing = self.unsettled(records)
+        if not self._begun() or not missing.isEmpty():
+            self.append(missing)
+
+    def _begun(self) -> bool:
+        return files.exists(self.spark, self._path)
+
     def records(self) -> DataFrame:
         """What this run has recorded so far."""
-        if not files.exists(self.spark, self._path):
+        if not self._begun():
             return local_frame(self.spark, [], AUDIT_SCHEMA)
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self._path).withColumn("run_id", F.lit(self.run_id))
 
     def unsettled(self, units: DataFrame) -> DataFrame:
         """The units for which this run has recorded nothing yet, or only failures."""
+        if not self._begun():
+            return units
         return units.join(self.records().where("outcome != 'FAILED'").select(*UNIT_KEY), UNIT_KEY, "left_anti")

@@ -63,6 +63,7 @@ class Snapshot:
         """Tables and views with ``full_name``, ``created_at`` and a ``location`` that is a folder or null."""
         return self.table("catalog_tables").selectExpr(
             "* EXCEPT (location)",
+            "location AS stored_location",
             "concat(db_name, '.', table_name) AS full_name",
             f"{as_catalog_time('created_time')} AS created_at",
             f"{bucket_folder('location')} AS location",
@@ -70,9 +71,9 @@ class Snapshot:
 
     @cached_property
     def partitions(self) -> DataFrame:
-        """Partitions with a ``location`` that is a folder or null; ``has_location`` says if any was recorded."""
+        """Partitions with a ``location`` that is a folder or null; ``stored_location`` is what was recorded."""
         return self.table("catalog_partitions").selectExpr(
-            "* EXCEPT (location)", "location IS NOT NULL AS has_location", f"{bucket_folder('location')} AS location"
+            "* EXCEPT (location)", "location AS stored_location", f"{bucket_folder('location')} AS location"
         )
 
     @cached_property

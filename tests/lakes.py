@@ -149,7 +149,8 @@ class AwkwardLake:
         folder = folder if (folder or "").startswith("gs://") else "gs://a"
         name = self._mostly(["part-0", "part-1"], "_SUCCESS", "", "w=202551", "scores_202551", "a\nb")
         row = listed(f"{folder}/{name or ('' if folder != 'gs://a' else 'top')}", size=self._pick([0, 1, 20, 300]))
-        return row | {"time_created": self._mostly([self._time()], None)}
+        storage_class = self._pick(["STANDARD", "NEARLINE", "COLDLINE", "ARCHIVE", None])
+        return row | {"time_created": self._mostly([self._time()], None), "storage_class": storage_class}
 
     def _entry(self) -> dict:
         table = f"{self._pick(DATABASES)}.{self._pick(TABLES[:4])}"
