@@ -21,6 +21,10 @@ def _in_dependency_order(name: str) -> dict[str, str]:
     return ordered | {name: text}
 
 
+def is_defined(name: str) -> bool:
+    return name in _FILES
+
+
 def definition(name: str) -> str:
     """One self-contained statement for the named query."""
     parts = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in _in_dependency_order(name).items())

@@ -5,6 +5,7 @@ import time
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -13,9 +14,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from shelflife.session import checkpointed_with
+from shelflife.session import saved_with
 from shelflife.sinks.store import Store, Throttled
-from shelflife.sources.listing import children, list_objects
+from shelflife.sources.listing import children, list_objects, open_uri
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,13 @@ class Pace:
     large_folder: int = 10_000
 
 
+class _Request(NamedTuple):
+    location: str
+    kind: str
+    size_bytes: int | None
+    cutoff_time: datetime | None
+
+
 class _Result(NamedTuple):
     outcome: str
     bytes_freed: int | None = None
@@ -46,6 +54,7 @@ class _Result(NamedTuple):
     attempts: int = 1
 
 
+_OPTIONAL = {"size_bytes": "bigint(NULL)", "cutoff_time": "timestamp(NULL)"}
 _RESULT_SCHEMA = "outcome string, bytes_freed bigint, error_text string, attempts int"
 _RESULT_TYPES = (pa.string(), pa.int64(), pa.string(), pa.int32())
 
@@ -65,23 +74,34 @@ def _bytes_if_small(folder: str, max_entries: int) -> int | None:
     return n_bytes
 
 
-def _try_once(store: Store, pace: Pace, location: str, kind: str, size: int | None) -> _Result:
+def _carry_out(store: Store, pace: Pace, request: _Request) -> _Result:
+    size = request.size_bytes
+    if request.kind == "FOLDER" and (size := _bytes_if_small(request.location, pace.large_folder)) is None:
+        return _Result("LARGE")
+    if request.kind == "FILE" and request.cutoff_time is not None:
+        system, path = open_uri(request.location)
+        info = system.get_file_info(path)
+        if info.is_file and info.mtime >= request.cutoff_time:
+            return _Result("REWRITTEN")
+        size = info.size
+    remove = store.remove_file if request.kind == "FILE" else store.remove_folder
+    return _Result("DELETED", size) if remove(request.location) else _Result("MISSING")
+
+
+def _try_once(store: Store, pace: Pace, request: _Request) -> _Result:
     try:
-        if kind == "FOLDER" and (size := _bytes_if_small(location, pace.large_folder)) is None:
-            return _Result("LARGE")
-        existed = store.remove_file(location) if kind == "FILE" else store.remove_folder(location)
+        return _carry_out(store, pace, request)
     except (Throttled, TimeoutError, ConnectionError) as error:
         return _Result("RETRY", error_text=str(error))
     except OSError as error:
         return _Result("FAILED", error_text=str(error))
-    return _Result("DELETED", size) if existed else _Result("MISSING")
 
 
-def _try_all(store: Store, pace: Pace, requests: list[tuple]) -> dict[tuple, _Result]:
+def _try_all(store: Store, pace: Pace, requests: list[_Request]) -> dict[_Request, _Result]:
     """Make every request, then the throttled ones again after a common pause, until none is left or tries run out."""
 
-    def work(share: list[tuple]) -> list[tuple[tuple, _Result]]:
-        return [(request, _try_once(store, pace, *request)) for request in share]
+    def work(share: list[_Request]) -> list[tuple[_Request, _Result]]:
+        return [(request, _try_once(store, pace, request)) for request in share]
 
     results = {}
     with ThreadPoolExecutor(pace.threads) as pool:
@@ -98,35 +118,40 @@ def _try_all(store: Store, pace: Pace, requests: list[tuple]) -> dict[tuple, _Re
 
 def _delete_task(store: Store, pace: Pace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        requests = list(zip(*(batch[name].to_pylist() for name in ("location", "_kind", "size_bytes"))))
+        requests = list(map(_Request, *(batch[name].to_pylist() for name in _Request._fields)))
         results = _try_all(store, pace, list(dict.fromkeys(requests)))
         for name, kind, values in zip(_Result._fields, _RESULT_TYPES, zip(*map(results.get, requests))):
             batch = batch.append_column(name, pa.array(values, kind))
         yield batch
 
 
-def _run(requests: DataFrame, store: Store, pace: Pace) -> tuple[DataFrame, int]:
+def _run(units: DataFrame, kind: str, store: Store, pace: Pace) -> tuple[DataFrame, int]:
+    """Make one request for each unit. Returns the stored results, and how many folders were too large for a task."""
+    absent = [f"{null} AS {name}" for name, null in _OPTIONAL.items() if name not in units.columns]
+    requests = units.selectExpr("*", f"{kind} AS kind", *absent)
     tasks = pace.tasks or requests.sparkSession.sparkContext.defaultParallelism
     schema = StructType(requests.schema.fields + StructType.fromDDL(_RESULT_SCHEMA).fields)
     # Hashing scatters neighbouring names, which object stores serve from one shard and throttle together.
     spread = requests.repartition(tasks, "location")
-    return checkpointed_with(spread.mapInArrow(partial(_delete_task, store, pace), schema), "count_if(outcome = 'LARGE')")
+    return saved_with(spread.mapInArrow(partial(_delete_task, store, pace), schema), "count_if(outcome = 'LARGE')")
 
 
 def delete_locations(units: DataFrame, store: Store, pace: Pace) -> DataFrame:
     """Delete the ``location`` of every unit now: one file if its ``unit_kind`` is ``FILE``, else a whole folder.
 
     Returns the units with ``outcome`` (``DELETED``, ``MISSING`` or ``FAILED``), ``bytes_freed``, ``error_text`` and
-    ``attempts``. The result is stored, so using it deletes nothing again. A task that is repeated after the loss of
-    an executor finds its earlier work done and reports it as ``MISSING``.
+    ``attempts``. A file that comes with a ``cutoff_time`` is looked at once more, and is left alone as ``REWRITTEN``
+    if it is no longer older than that.
+
+    The result is stored, so using it deletes nothing again. A task that is repeated after the loss of an executor
+    finds its earlier work done and reports it as ``MISSING``.
     """
-    sized = units if "size_bytes" in units.columns else units.selectExpr("*", "bigint(NULL) AS size_bytes")
-    results, n_large = _run(sized.selectExpr("*", "if(unit_kind = 'FILE', 'FILE', 'FOLDER') AS _kind"), store, pace)
+    results, n_large = _run(units, "if(unit_kind = 'FILE', 'FILE', 'FOLDER')", store, pace)
     if n_large:
         large = results.where("outcome = 'LARGE'")
         contents = list_objects(large.selectExpr("location AS root").distinct()).where("NOT endswith(uri, '/')")
         # A file that resists here is met again, and reported, when its folder is removed.
-        _run(contents.selectExpr("uri AS location", "size_bytes", "'FILE' AS _kind"), store, pace)
-        emptied, _ = _run(large.selectExpr(*sized.columns, "'EMPTIED' AS _kind"), store, pace)
+        _run(contents.selectExpr("uri AS location"), "'FILE'", store, pace)
+        emptied, _ = _run(large.select(*units.columns), "'EMPTIED_FOLDER'", store, pace)
         results = results.where("outcome != 'LARGE'").unionByName(emptied)
     return results.select(*units.columns, *_Result._fields)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflife.jobs.deletes import Pace, delete_locations
 from shelflife.session import concurrently, local_frame
-from shelflife.sinks.audit import UNIT_KEY, Audit
+from shelflife.sinks.audit import Audit
 from shelflife.sinks.store import Store
 from shelflife.sources.catalog import partition_specs, quoted
 
@@ -25,7 +25,6 @@ PARTITIONS_PER_STATEMENT = 200
 # Only the session can reach the catalog, so the names of tables and partitions pass through it, so many at a time.
 CATALOG_BATCH = 50_000
 _IN_CATALOG = "unit_kind IN ('TABLE', 'PARTITION')"
-_DROPPED_SCHEMA = "policy_id bigint, unit_kind string, unit string, location string, dropped string, drop_error string"
 
 # An outcome and, for a failure, its error text.
 _Outcome = tuple[str, str | None]
@@ -68,13 +67,14 @@ def _drop_units(spark: SparkSession, store: Store, table: str, locations: dict[s
 def _drop_from_catalog(units: DataFrame, store: Store) -> DataFrame:
     """Drop one batch of tables and partitions, and return them with what became of each."""
     spark = units.sparkSession
-    rows = units.select(*UNIT_KEY, "location").collect()
+    rows = units.collect()
     by_table = defaultdict(dict)
     for row in rows:
         by_table[row.unit.partition("/")[0]][row.unit] = row.location
     per_table = concurrently(spark, [partial(_drop_units, spark, store, *item) for item in by_table.items()])
     outcomes = {unit: outcome for table in per_table for unit, outcome in table.items()}
-    return local_frame(spark, [(*row, *outcomes.get(row.unit, ("MISSING", None))) for row in rows], _DROPPED_SCHEMA)
+    dropped = [(*row, *outcomes.get(row.unit, ("MISSING", None))) for row in rows]
+    return local_frame(spark, dropped, f"{units.schema.toDDL()}, dropped string, drop_error string")
 
 
 def _remove_with_catalog(units: DataFrame, store: Store, pace: Pace) -> DataFrame:
@@ -86,7 +86,7 @@ def _remove_with_catalog(units: DataFrame, store: Store, pace: Pace) -> DataFram
     outcome = "if(outcome = 'MISSING', coalesce(dropped, outcome), outcome) AS outcome"
     return (
         delete_locations(stored, store, pace)
-        .selectExpr(*UNIT_KEY, "location", outcome, "bytes_freed", "attempts", "error_text")
+        .selectExpr(*units.columns, outcome, "bytes_freed", "attempts", "error_text")
         .unionByName(
             dropped.where(f"NOT ({has_files})").withColumnsRenamed({"dropped": "outcome", "drop_error": "error_text"}),
             allowMissingColumns=True,
@@ -98,7 +98,7 @@ def enforce(plan: DataFrame, store: Store, audit: Audit, pace: Pace = Pace()) ->
     """Remove every unit of a stored plan that the audit trail does not show as settled, and record its outcome.
 
     A unit that fails is recorded and does not hold up the others. Calling this again retries the failures and
-    whatever a stop left unrecorded, so each unit ends with exactly one ``DELETED`` or ``MISSING`` record.
+    whatever a stop left unrecorded, so each unit ends with exactly one record that is no failure.
     """
     pending = audit.unsettled(plan)
     n_units, n_in_catalog = pending.selectExpr("count(*)", f"count_if({_IN_CATALOG})").first()

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from shelflife import files
 from shelflife.functions.paths import ANY_STORE_FOLDER
 from shelflife.jobs.enforcement import CATALOG_BATCH, CATALOG_ERRORS
-from shelflife.plans.planner import PLAN_SCHEMA, Planner
+from shelflife.operators.unions import stacked
+from shelflife.plans.planner import Planner
 from shelflife.plans.policies import FOLDER_ROUTES, PARTITION_ROUTES, WEEK_ROUTES, validate
 from shelflife.session import checkpointed, local_frame
 from shelflife.sources import catalog
@@ -76,7 +77,7 @@ class LiveLake:
             if table.partitioned and with_partitions:
                 self._specs[table.full_name] = catalog.partition_specs(self.spark, table.full_name)
 
-    def _stacked(self, frames: list[DataFrame], schema: str) -> DataFrame:
+    def _all_of(self, frames: list[DataFrame], schema: str) -> DataFrame:
         return reduce(DataFrame.union, frames, local_frame(self.spark, [], schema))
 
     @cached_property
@@ -91,7 +92,7 @@ class LiveLake:
                 calendars.append(days.selectExpr(catalog.literal(name), "string(NULL)", "try_cast(fis_week_id AS int)"))
             except CATALOG_ERRORS as error:
                 logger.warning("calendar %s can't be read, so its week policies expire nothing: %s", name, error)
-        return self._stacked(calendars, SCHEMAS["fiscal_dates"])
+        return self._all_of(calendars, SCHEMAS["fiscal_dates"])
 
     @cached_property
     def objects(self) -> DataFrame:
@@ -116,7 +117,7 @@ class LiveLake:
             for table_id, name in enumerate(self._tables)
             if name in self._specs
         ]
-        return self._stacked(specs, SCHEMAS["catalog_partitions"])
+        return self._all_of(specs, SCHEMAS["catalog_partitions"])
 
     @cached_property
     def errors(self) -> DataFrame:
@@ -128,10 +129,12 @@ class LiveLake:
 def _located_partitions(plan: DataFrame) -> Iterator[DataFrame]:
     """The plan's partitions with the location that the catalog has for each, one stored batch after the other."""
     spark = plan.sparkSession
-    pending = plan.where("unit_kind = 'PARTITION'").drop("location").toLocalIterator(prefetchPartitions=True)
+    partitions = plan.where("unit_kind = 'PARTITION'").drop("location")
+    schema = f"{partitions.schema.toDDL()}, location string"
+    pending = partitions.toLocalIterator(prefetchPartitions=True)
     while batch := list(islice(pending, CATALOG_BATCH)):
         locations = catalog.partition_locations(spark, [row.unit for row in batch])
-        located = local_frame(spark, [(*row, location) for row, location in zip(batch, locations)], PLAN_SCHEMA)
+        located = local_frame(spark, [(*row, location) for row, location in zip(batch, locations)], schema)
         yield checkpointed(located) if len(batch) == CATALOG_BATCH else located
 
 
@@ -150,10 +153,10 @@ class LivePlanner(Planner):
             local_frame(spark, policies, validated.schema.toDDL()), LiveLake(spark, policies, dates), run_time, routes
         )
 
-    def plan(self) -> DataFrame:
-        """The plan, with the location of each expired partition looked up. The root of a store is no location."""
-        plan = super().plan()
+    def expiries(self) -> DataFrame:
+        """As for any planner, with the location of each partition looked up. The root of a store is no location."""
+        plan = super().expiries()
         if self._has(*PARTITION_ROUTES):
             plan = checkpointed(plan)
-            plan = reduce(DataFrame.union, _located_partitions(plan), plan.where("unit_kind != 'PARTITION'"))
+            plan = stacked(plan.where("unit_kind != 'PARTITION'"), *_located_partitions(plan))
         return plan.withColumn("location", F.when(F.col("location").rlike(ANY_STORE_FOLDER), F.col("location")))

@@ -11,7 +11,7 @@ from shelflife.functions.clock import micros
 from shelflife.jobs.deletes import Pace
 from shelflife.jobs.enforcement import enforce
 from shelflife.jobs.live import Entry, LivePlanner
-from shelflife.plans.planner import PLAN_COLUMNS, PLAN_SCHEMA
+from shelflife.plans.planner import PLAN_COLUMNS
 from shelflife.session import checkpointed
 from shelflife.sinks.audit import Audit
 from shelflife.sinks.store import Store
@@ -19,8 +19,9 @@ from shelflife.sinks.tables import commit_once
 from shelflife.sources.config import read_config
 
 # Cutoffs and plan are saved as one table, so that a restart can never see one without the other.
-_DECISIONS_SCHEMA = f"""{PLAN_SCHEMA}, config_name string, entry_key string, path string, status string,
-    latest_week int, cutoff_week int, cutoff_time timestamp, error_text string"""
+_DECISIONS_SCHEMA = """policy_id bigint, unit string, route string, unit_kind string, location string,
+    cutoff_week int, cutoff_time timestamp, config_name string, entry_key string, path string, status string,
+    latest_week int, error_text string"""
 _ENTRY_COLUMNS = [
     "policy_id",
     "config_name",
@@ -54,12 +55,12 @@ class Run:
 
     @property
     def plan(self) -> DataFrame:
-        """One row per entry and unit that it expires."""
-        return self.decisions.where("unit_kind != 'POLICY'").select(*PLAN_COLUMNS)
+        """One row per entry and unit that it expires, with the cutoff that the unit lies before."""
+        return self.decisions.where("unit_kind != 'POLICY'").select(*PLAN_COLUMNS, "cutoff_week", "cutoff_time")
 
     @property
     def remaining(self) -> DataFrame:
-        """The planned units that are not known to be gone."""
+        """The planned units that have not been dealt with yet, or only without success."""
         return self.audit.unsettled(self.plan) if self.audit else self.plan
 
 
@@ -77,7 +78,7 @@ def _decide(planner: LivePlanner) -> DataFrame:
     entries = planner.cutoffs.join(planner.lake.errors, "target", "left").selectExpr(
         *_ENTRY_COLUMNS, "'POLICY' AS unit_kind", "concat(config_name, '#', entry_key) AS unit"
     )
-    return planner.plan().unionByName(entries, allowMissingColumns=True)
+    return planner.expiries().unionByName(entries, allowMissingColumns=True)
 
 
 def run_retention(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelflife.functions.clock import days_between, instant
 from shelflife.functions.paths import dataset_root, directory_of
 from shelflife.operators.joins import lookup_join
-from shelflife.session import checkpointed, checkpointed_with, concurrently, fresh_folder, local_frame
+from shelflife.session import checkpointed, concurrently, fresh_folder, local_frame, saved_with
 from shelflife.sinks.tables import write_table
 from shelflife.sources.notifications import OBJECT
 from shelflife.sources.snapshot import LISTED_AT, Snapshot
@@ -101,7 +101,7 @@ def _report(scored: DataFrame, n_rows: int, n_read: int, output_dir: str) -> Non
 
 def reread_risk(objects: DataFrame, reads: DataFrame, split: datetime, output_dir: str) -> DataFrame:
     """Fit and save the model, write its ``evaluation`` on the horizon after the split, and return its scores."""
-    history, counts = checkpointed_with(
+    history, counts = saved_with(
         folder_history(objects, reads, split),
         """array(count_if(training), count_if(training AND was_read),
                  count_if(NOT training), count_if(NOT training AND was_read))""",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from shelflife.session import checkpointed_with
+from shelflife.session import saved_with
 
 # The broadcast threshold is meant for compressed file sizes; plain rows may take this many times as much.
 COMPRESSION_RATIO = 8
@@ -49,7 +49,7 @@ class Lookup:
         self._strategy = "merge"
         self.fits = bound.fits if isinstance(bound, Lookup) else _known_small(bound)
         if not self.fits:
-            self.frame, size = checkpointed_with(frame, _plain_bytes(frame))
+            self.frame, size = saved_with(frame, _plain_bytes(frame))
             limit = COMPRESSION_RATIO * _threshold(frame)
             self.fits = size <= limit
             # If each task's share of the lookup fits in memory, the other side need not be sorted.

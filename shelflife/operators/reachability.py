@@ -1,10 +1,15 @@
-"""Which nodes of a directed graph can be reached from a set of origins, how soon, and from how many of them."""
+"""Which nodes of a directed graph can be reached from a set of origins, how soon, and from how many of them.
+
+Each pass of a loop is written as a table. A checkpoint would inherit the estimated size of its joins, which is
+squared by every pass.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.operators.joins import Lookup
-from shelflife.session import checkpointed_with
+from shelflife.session import saved_with
+from shelflife.sinks.tables import written
 
 
 def _anchors(edges: Lookup) -> Lookup:
@@ -19,10 +24,10 @@ def _anchors(edges: Lookup) -> Lookup:
         F.expr("if(count(*) > 1, 0L, 1L) AS distance"),
         F.expr("count(*) > 1 AS settled"),
     )
-    pointers, n_open = checkpointed_with(pointers, "count_if(NOT settled)")
+    pointers, n_open = saved_with(pointers, "count_if(NOT settled)", written)
     n_before = None
     while n_open not in (0, n_before):
-        ahead = edges.reduced_to(pointers.selectExpr("node AS anchor", "struct(anchor, distance, settled) AS next"))
+        ahead = Lookup(pointers.selectExpr("node AS anchor", "struct(anchor, distance, settled) AS next"))
         jumped = ahead.join(pointers, ["anchor"], "left").selectExpr(
             "node",
             "coalesce(next.anchor, anchor) AS anchor",
@@ -30,8 +35,8 @@ def _anchors(edges: Lookup) -> Lookup:
             "coalesce(next.settled, true) AS settled",
         )
         n_before = n_open
-        pointers, n_open = checkpointed_with(jumped, "count_if(NOT settled)")
-    return edges.reduced_to(pointers.where("settled").drop("settled"))
+        pointers, n_open = saved_with(jumped, "count_if(NOT settled)", written)
+    return Lookup(pointers.where("settled").drop("settled"))
 
 
 def _shortest_paths(origins: DataFrame, links: Lookup) -> DataFrame:
@@ -39,14 +44,14 @@ def _shortest_paths(origins: DataFrame, links: Lookup) -> DataFrame:
     paths = origins.selectExpr("origin", "origin AS anchor", "0L AS hops", "true AS improved")
     n_improved = None
     while n_improved != 0:
-        longer = links.join(paths.where("improved"), ["anchor"]).selectExpr("origin", "destination", "hops + length", "NULL")
+        longer = links.join(paths.where("improved"), ["anchor"])
         shortest = (
             paths.selectExpr("origin", "anchor", "hops", "hops AS known")
-            .union(longer)
+            .union(longer.selectExpr("origin", "destination", "hops + length", "NULL"))
             .groupBy("origin", "anchor")
             .agg(F.expr("min(hops) AS hops"), F.expr("min(hops) IS DISTINCT FROM min(known) AS improved"))
         )
-        paths, n_improved = checkpointed_with(shortest, "count_if(improved)")
+        paths, n_improved = saved_with(shortest, "count_if(improved)", written)
     return paths
 
 
@@ -69,4 +74,5 @@ def reach(origins: DataFrame, edges: DataFrame) -> DataFrame:
         .groupBy("anchor")
         .agg(F.expr("min(hops) AS hops"), F.expr("count(*) AS n_origins"))
     )
-    return Lookup(reached).join(anchors.frame, ["anchor"]).selectExpr("node", "int(hops + distance) AS hops", "n_origins")
+    inherited = Lookup(reached).join(anchors.frame, ["anchor"])
+    return inherited.selectExpr("node", "int(hops + distance) AS hops", "n_origins")

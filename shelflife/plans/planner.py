@@ -24,7 +24,6 @@ from shelflife.plans.units import folder_units, partition_units, table_units
 from shelflife.session import checkpointed, local_frame
 from shelflife.sources.snapshot import Snapshot
 
-PLAN_SCHEMA = "policy_id bigint, unit string, route string, unit_kind string, location string"
 PLAN_COLUMNS = ["policy_id", "unit", "route", "unit_kind", "location"]
 _UNIT_TYPES = {
     **dict.fromkeys([*DATASET, "unit_kind", "unit", "location"], "string"),
@@ -151,13 +150,19 @@ class Planner:
         candidates = self.aged_files().where("dated < cutoff").drop("cutoff")
         return self.with_rules(candidates, cutoffs).where("dated < cutoff")
 
+    def expiries(self) -> DataFrame:
+        """The rows of the plan, each with the ``cutoff_week`` or ``cutoff_time`` that it lies before."""
+        reasons = ["cutoff_week", "cutoff_time"]
+        cutoffs = self.cutoffs.select(*DATASET, "policy_id", "cutoff", *reasons)
+        expired = self.with_rules(self.units, cutoffs).where("dated < cutoff").select(*PLAN_COLUMNS, *reasons)
+        if not self._has("AGED_FILES"):
+            return expired
+        files = self.expired_files().selectExpr("policy_id", "uri", "route", "'FILE'", "uri", "NULL", "cutoff_time")
+        return expired.union(files)
+
     def plan(self) -> DataFrame:
         """One row per policy and table, partition, directory or file that it expires."""
-        cutoffs = self.cutoffs.select(*DATASET, "policy_id", "cutoff")
-        plan = self.with_rules(self.units, cutoffs).where("dated < cutoff").select(*PLAN_COLUMNS)
-        if self._has("AGED_FILES"):
-            plan = plan.union(self.expired_files().selectExpr("policy_id", "uri", "route", "'FILE'", "uri"))
-        return plan
+        return self.expiries().select(*PLAN_COLUMNS)
 
     def removals(self, rules: DataFrame, labels: list[str], columns: list[str]) -> DataFrame:
         """Some ``columns`` of the listing, paired with the ``labels`` of each rule that removes the object.

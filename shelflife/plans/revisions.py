@@ -11,7 +11,7 @@ from shelflife.plans.cutoffs import strictest
 from shelflife.plans.manifest import LISTED_COLUMNS
 from shelflife.plans.planner import Inventory, Planner
 from shelflife.plans.policies import DATASET, validate
-from shelflife.session import checkpointed, checkpointed_with
+from shelflife.session import checkpointed, saved_with
 from shelflife.sinks.tables import write_table, written
 from shelflife.sources.config import ENTRY_FIELDS, document_entries, parse_documents
 from shelflife.sources.snapshot import LISTED_AT, Snapshot
@@ -90,7 +90,7 @@ def change_impact(current: DataFrame, proposed: DataFrame, lake: Inventory, run_
 def policy_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the submitted revisions into the policy table, write the result, and return what changed."""
     lake = Snapshot(spark, data_dir)
-    changes, first_free_id = checkpointed_with(
+    changes, first_free_id = saved_with(
         entry_changes(lake.entries, lake.table("config_revisions")), "coalesce(max(old_policy_id), 0) + 1"
     )
     write_table(merged_entries(changes, first_free_id), output_dir, "retention_policies")

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from typing import Any
 
 import pyarrow as pa
@@ -55,17 +56,22 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpointed_with(frame: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
-    """Checkpoint a frame and evaluate a SQL aggregate over it in the same pass."""
+def saved_with(frame: DataFrame, aggregate: str, save: Callable = checkpointed) -> tuple[DataFrame, Any]:
+    """Store a frame, by default as a checkpoint, and evaluate a SQL aggregate over it in the same pass."""
     observation = Observation()
-    saved = checkpointed(frame.observe(observation, F.expr(aggregate).alias("value")))
+    saved = save(frame.observe(observation, F.expr(aggregate).alias("value")))
     return saved, observation.get["value"]
 
 
+def _with_zone(value: Any) -> Any:
+    """A time in a collected row is in the zone of this process without saying so; Arrow would take it for UTC."""
+    return value.astimezone(UTC) if isinstance(value, datetime) else value
+
+
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows as a frame that the optimizer can see into, so that its size and emptiness are known."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    records = [dict(zip(struct.names, map(_with_zone, row), strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 

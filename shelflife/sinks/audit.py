@@ -29,13 +29,18 @@ AUDIT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in (_RECORD | _STAMP).i
 
 
 def read_audit(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The records of all runs. They have the columns of a deletion log, so ``reports.history`` applies to them."""
+    """The records of all runs: cutoffs, planned units, copies and deletes."""
     path = f"{state_dir}/audit"
     if not files.exists(spark, path):
         return local_frame(spark, [], AUDIT_SCHEMA)
     return spark.read.schema(AUDIT_SCHEMA).parquet(path)
 
 
+def read_deletion_log(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The attempts of all runs to delete something, in the form that ``reports.history`` takes."""
+    return read_audit(spark, state_dir).where("outcome IN ('DELETED', 'MISSING', 'FAILED')")
+
+
 class Audit:
     """One run's part of the trail in ``state_dir/audit``. A restarted run uses the same ``run_id`` again."""
 

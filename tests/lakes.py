@@ -83,17 +83,19 @@ class AwkwardLake:
     def write(self, folder: Path) -> str:
         weekless = {"date_table": "cal", "date_short_name": "soon", "fis_week_id": None}
         calendars = [*iso_calendar(), *iso_calendar("short", date(2026, 2, 16), 21), weekless]
+        retail = iso_calendar("mart_retail.dates")
         return write_snapshot(
             folder,
             retention_policies=self.policies,
             config_revisions=[self._revision(number) for number in range(12)],
-            fiscal_dates=self._repeated([day for day in calendars if day["fis_week_id"] != 202603]),
+            fiscal_dates=self._repeated([day for day in calendars + retail if day["fis_week_id"] != 202603]),
             lake_objects=self._repeated(self.objects),
             catalog_tables=self.tables,
             catalog_partitions=self.partitions,
             object_events=self._repeated([self._event(number) for number in range(400)]),
             object_reads=self._repeated([self._read(number) for number in range(900)]),
             deletion_log=self._repeated([self._log_record(number) for number in range(400)]),
+            score_rows=self._repeated([self._score() for _ in range(200)]),
         )
 
     def _repeated(self, rows: list[dict]) -> list[dict]:
@@ -214,6 +216,19 @@ class AwkwardLake:
         reader = self._mostly([1, 2, 3, 4], None)
         return self._name() | {"read_id": number, "read_at": self._time(), "http_status": status, "reader_id": reader}
 
+    def _score(self) -> dict:
+        week = self._mostly(range(202538, 202553), None, -1, 202604, 202611)
+        moment = self._mostly([self._time()], None)
+        return {
+            "score_id": self._random.randrange(150),
+            "market": self._mostly(["north", "south"], None, "", "a/b=c %", "é"),
+            "cadence_week": week,
+            "score_date": moment and moment.date(),
+            "scored_at": moment,
+            "score": self._mostly([0.5], None),
+            "note": self._pick([None, "", "two\nlines"]),
+        }
+
     def _log_record(self, number: int) -> dict:
         uri = "gs://{bucket_name}/{object_name}".format(**self._pick(self.objects[:40]))
         partition = f"db.{self._pick(TABLES[:4])}/{self._pick(self.partitions[:20])['partition_spec']}"
