@@ -1,19 +1,26 @@
-"""The command line: apply a retention config, or run a query over a snapshot."""
+"""The command line: apply a retention config, run one of the other jobs, or query a snapshot."""
 
 import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelflife.functions.clock import in_utc, run_stamp
+from shelflife.jobs.archive import archive_expired_weeks, restore_kept_weeks
 from shelflife.jobs.deletes import Pace
+from shelflife.jobs.lake_run import execute_manifest
+from shelflife.jobs.live import Entry
 from shelflife.jobs.retention import run_retention
+from shelflife.jobs.rows import expire_rows
 from shelflife.queries import QUERIES
 from shelflife.session import build_session
+from shelflife.sinks.audit import Audit
+from shelflife.sinks.store import Store
 from shelflife.sinks.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -22,73 +29,185 @@ SHOWN_ROWS = 40
 EXIT_NEEDS_ATTENTION = 1
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelflife", description="Data retention for a lake and its catalog.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    timed = argparse.ArgumentParser(add_help=False)
-    timed.add_argument("--run-time", type=datetime.fromisoformat, help="an ISO time, in UTC unless it names a zone")
+def _session(options: Namespace) -> SparkSession:
+    logger.info("run time %s; pass it as --run-time to repeat or finish this run", options.run_time.isoformat())
+    return build_session({"spark.sql.catalogImplementation": "hive"} if options.hive else {})
 
-    run = commands.add_parser("run", parents=[timed], help="apply a config; a dry run without --store")
-    run.add_argument("config", help="a JSON config file, or a folder or glob of them")
-    run.add_argument("--store", metavar="MODULE:NAME", help="a callable that returns the store to delete through")
-    run.add_argument("--state-dir", help="where the plan and the audit trail are kept; needed with --store")
-    run.add_argument("--hive", action="store_true", help="use the Hive metastore as the catalog")
-    run.add_argument("--tasks", type=int, help="how many tasks may delete at the same time")
-    run.add_argument("--output", help="a folder in which to write the plan as a table")
 
-    query = commands.add_parser("query", parents=[timed], help="run a query over a snapshot")
-    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that 'list' prints")
-    query.add_argument("snapshot", help="the folder of Parquet tables")
-    query.add_argument("--output", help="a folder for the result and for the other tables that the query writes")
+def _store(options: Namespace) -> Store | None:
+    return pkgutil.resolve_name(options.store)() if options.store else None
+
+
+def _audit(options: Namespace) -> Audit:
+    return Audit.of_job(_session(options), options.state_dir, options.run_time, options.command, options.target)
+
+
+def _week_entry(options: Namespace) -> Entry:
+    return Entry(options.target, "week", str(options.weeks), options.column, options.calendar)
+
+
+def _show(frame: DataFrame) -> None:
+    frame.show(SHOWN_ROWS, truncate=False)
 
-    commands.add_parser("list", help="name the queries and say what each is for")
-    commands.add_parser("stamp", parents=[timed], help="print the yyMMdd stamp with which a run is labelled")
-    return parser
 
+def _report_outcomes(audit: Audit) -> int:
+    counts = dict(audit.last_records().groupBy("outcome").count().collect())
+    print(", ".join(f"{count} {outcome}" for outcome, count in sorted(counts.items())) or "nothing to do")
+    return EXIT_NEEDS_ATTENTION if "FAILED" in counts else 0
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> int:
-    run_time = in_utc(options.run_time or datetime.now(UTC).replace(microsecond=0))
-    logger.info("run time %s; pass it as --run-time to take this run up again", run_time.isoformat())
-    store = pkgutil.resolve_name(options.store)() if options.store else None
-    pace = Pace(tasks=options.tasks)
-    run = run_retention(spark, options.config, run_time, store=store, state_dir=options.state_dir, pace=pace)
-    run.entries.orderBy("policy_id").drop("config_name").show(SHOWN_ROWS, truncate=False)
-    run.plan.show(SHOWN_ROWS, truncate=False)
+
+def _run(options: Namespace) -> int:
+    """Apply a config. Without --store this is a dry run."""
+    if options.store and not options.state_dir:
+        raise SystemExit("--store needs --state-dir")
+    run = run_retention(
+        _session(options),
+        options.config,
+        options.run_time,
+        store=_store(options),
+        state_dir=options.state_dir,
+        pace=Pace(tasks=options.tasks),
+        guarded=options.guarded,
+    )
+    _show(run.entries.orderBy("policy_id").drop("config_name"))
+    _show(run.plan)
     if options.output:
         write_table(run.plan, options.output, "plan")
     n_faulty = run.faulty_entries.count()
     n_left = run.remaining.count()
-    left = f"{n_left} units could not be deleted" if store else f"dry run: {n_left} units would be deleted"
+    left = f"{n_left} units could not be deleted" if options.store else f"dry run: {n_left} units would be deleted"
     print(f"{left}; {n_faulty} entries need attention")
-    return EXIT_NEEDS_ATTENTION if n_faulty or (store and n_left) else 0
+    return EXIT_NEEDS_ATTENTION if n_faulty or (options.store and n_left) else 0
+
+
+def _execute(options: Namespace) -> int:
+    """Delete the objects of a stored manifest."""
+    audit = _audit(options)
+    execute_manifest(audit.spark.read.parquet(options.target), _store(options), audit, Pace(tasks=options.tasks))
+    return _report_outcomes(audit)
+
+
+def _archive(options: Namespace) -> int:
+    """Move the expired weeks of a Parquet folder to an archive."""
+    audit, pace = _audit(options), Pace(tasks=options.tasks)
+    archive_expired_weeks(_week_entry(options), options.archive, options.run_time, _store(options), audit, pace=pace)
+    return _report_outcomes(audit)
+
+
+def _restore(options: Namespace) -> int:
+    """Copy the archived weeks that a longer retention keeps back into a table."""
+    audit = _audit(options)
+    restore_kept_weeks(_week_entry(options), options.archive, options.run_time, audit)
+    return _report_outcomes(audit)
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> int:
+def _expire_rows(options: Namespace) -> int:
+    """Remove the old rows of an unpartitioned table."""
+    audit, cutoff = _audit(options), options.run_time - timedelta(days=options.days)
+    n_rows = expire_rows(options.target, options.column, cutoff, _store(options), audit, Pace(tasks=options.tasks))
+    print(f"{n_rows} rows removed")
+    return _report_outcomes(audit)
+
+
+def _query(options: Namespace) -> int:
+    """Run a query over a snapshot."""
     query = QUERIES[options.name]
     offered = {"run_time": options.run_time, "output_dir": options.output}
-    accepted = {name: offered[name] for name in inspect.signature(query).parameters if offered.get(name)}
-    result = query(spark, options.snapshot, **accepted)
+    accepted = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
+    result = query(_session(options), options.snapshot, **accepted)
     if options.output:
         result = write_table(result, options.output, options.name)
-    result.show(SHOWN_ROWS, truncate=False)
+    _show(result)
     return 0
 
 
+def _list(options: Namespace) -> int:
+    """Name the queries and say what each is for, or describe one of them."""
+    summaries = (f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items())
+    print(inspect.getdoc(QUERIES[options.name]) if options.name else "\n".join(summaries))
+    return 0
+
+
+def _stamp(options: Namespace) -> int:
+    """Print the yyMMdd stamp with which a run is labelled."""
+    print(run_stamp(options.run_time))
+    return 0
+
+
+def _moment(text: str) -> datetime:
+    return in_utc(datetime.fromisoformat(text))
+
+
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
+def _add_store(command: argparse.ArgumentParser, required: bool = True) -> None:
+    command.add_argument("--store", required=required, metavar="MODULE:NAME", help="a callable that returns the store")
+    command.add_argument("--state-dir", required=required, help="where plans and the audit trail are kept")
+    command.add_argument("--tasks", type=_positive, help="how many tasks may delete at the same time")
+
+
+def _add_weeks(command: argparse.ArgumentParser, target: str) -> None:
+    command.add_argument("target", metavar=target, help=f"the week-partitioned {target}")
+    command.add_argument("archive", help="the folder that holds its archived weeks")
+    command.add_argument("--column", required=True, help="the partition column")
+    command.add_argument("--weeks", required=True, type=_positive, help="how many weeks are kept")
+    command.add_argument("--calendar", required=True, help="the table of fiscal dates")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelflife", description="Data retention for a lake and its catalog.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    common = argparse.ArgumentParser(add_help=False)
+    now = datetime.now(UTC).replace(microsecond=0)
+    common.add_argument("--run-time", type=_moment, default=now, help="an ISO time, in UTC unless it names a zone")
+    common.add_argument("--hive", action="store_true", help="use the Hive metastore as the catalog")
+
+    def command(name: str, handler: Callable[[Namespace], int]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=[common], help=handler.__doc__, description=handler.__doc__)
+        added.set_defaults(handler=handler)
+        return added
+
+    run = command("run", _run)
+    run.add_argument("config", help="a JSON config file, or a folder or glob of them")
+    run.add_argument("--guarded", action="store_true", help="hold back entries whose plan looks like an accident")
+    run.add_argument("--output", help="a folder in which to write the plan as a table")
+    _add_store(run, required=False)
+
+    execute = command("execute", _execute)
+    execute.add_argument("target", metavar="manifest", help="a table written by delete_manifest or stale_plan_recheck")
+    _add_store(execute)
+
+    archive = command("archive", _archive)
+    _add_weeks(archive, "folder")
+    _add_store(archive)
+
+    restore = command("restore", _restore)
+    _add_weeks(restore, "table")
+    restore.add_argument("--state-dir", required=True, help="where the audit trail is kept")
+
+    rows = command("expire-rows", _expire_rows)
+    rows.add_argument("target", metavar="table", help="an unpartitioned Parquet or ORC table")
+    rows.add_argument("--column", required=True, help="the timestamp column that gives a row its age")
+    rows.add_argument("--days", required=True, type=_positive, help="how many days are kept")
+    _add_store(rows)
+
+    query = command("query", _query)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that 'list' prints")
+    query.add_argument("snapshot", help="the folder of Parquet tables")
+    query.add_argument("--output", help="a folder for the result and for the other tables that the query writes")
+
+    command("list", _list).add_argument("name", nargs="?", choices=QUERIES, metavar="name", help="a query to describe")
+    command("stamp", _stamp)
+    return parser
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Returns the exit code: 1 if an entry is faulty or a delete failed, once everything else has been done."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelflife").setLevel(logging.INFO)
-    if options.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-        return 0
-    if options.command == "stamp":
-        print(run_stamp(options.run_time or datetime.now(UTC)))
-        return 0
-    if options.command == "query":
-        return _query(build_session(), options)
-    if options.store and not options.state_dir:
-        parser.error("--store needs --state-dir")
-    return _run(build_session({"spark.sql.catalogImplementation": "hive"} if options.hive else {}), options)
+    return options.handler(options)

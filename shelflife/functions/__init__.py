@@ -1,4 +1,4 @@
-"""Built-in expressions for paths, partition values and the run clock.
+"""Built-in expressions for paths, partition values, the run clock and common aggregates.
 
-Each function takes a column name or SQL expression and returns a Spark SQL expression, so they can be nested.
+The scalar functions take a column name or SQL expression and return a Spark SQL expression, so they can be nested.
 """

@@ -39,3 +39,9 @@ def utc_hour(timestamp: str) -> str:
 def days_between(start: str, end: str) -> str:
     """Fractional days from one timestamp to another."""
     return f"((unix_micros({end}) - unix_micros({start})) / {DAY_MICROS})"
+
+
+def days_begun(start: str, end: str) -> str:
+    """Days from one timestamp to another, rounded up in exact arithmetic."""
+    elapsed = f"(unix_micros({end}) - unix_micros({start}))"
+    return f"(({elapsed} + pmod(-{elapsed}, {DAY_MICROS})) DIV {DAY_MICROS})"

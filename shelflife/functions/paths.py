@@ -15,10 +15,22 @@ def directory_of(path: str) -> str:
     return f"string(substring(binary({path}), 1, {kept_bytes}))"
 
 
+def rest_after(text: str, *beginning: str) -> str:
+    """What follows the pieces that a text is known to begin with; empty if it is no longer than they are."""
+    skipped_bytes = " + ".join(f"octet_length({piece})" for piece in beginning)
+    return f"string(substring(binary({text}), {skipped_bytes} + 1))"
+
+
 def bucket_folder(location: str) -> str:
     """A catalog location without trailing slashes; null unless it is a folder below the root of a bucket."""
+
+    def if_folder(uri: str) -> str:
+        # The same test as BUCKET_FOLDER, at a fraction of the cost of a regular expression.
+        in_bucket = f"startswith({uri}, 'gs://') AND NOT startswith({uri}, 'gs:///')"
+        return f"CASE WHEN {in_bucket} AND substring_index({uri}, '/', 3) != {uri} THEN {uri} END"
+
     trimmed = f"trim(TRAILING '/' FROM {location})"
-    return f"CASE WHEN {trimmed} RLIKE r'{BUCKET_FOLDER}' THEN {trimmed} END"
+    return f"if(endswith({location}, '/'), {if_folder(trimmed)}, {if_folder(location)})"
 
 
 def dataset_root(directory: str) -> str:

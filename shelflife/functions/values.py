@@ -10,6 +10,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WEEKDAYS = "Mon|Tue|Wed|Thu|Fri|Sat|Sun"
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 
+# What a week id looks like: a year and a week from 01 to 53.
+WEEK_ID = r"\d{4}(?:0[1-9]|[1-4]\d|5[0-3])"
+
 _YEAR = r"(?!0000)\d{4}"
 
 

@@ -12,7 +12,7 @@ from shelflife.functions.values import as_number
 from shelflife.jobs.deletes import Pace, delete_locations
 from shelflife.jobs.live import Entry, LivePlanner
 from shelflife.session import concurrently, local_frame
-from shelflife.sinks.audit import Audit
+from shelflife.sinks.audit import UNIT_KEY, Audit
 from shelflife.sinks.store import Store
 from shelflife.sources.catalog import quoted
 
@@ -72,11 +72,13 @@ def copy_weeks(
 
 
 def _record(audit: Audit, destination: str, column: str, copies: dict[int, WeekCopy], outcome: str) -> None:
-    records = [
-        (0, "WEEK", f"{destination}/{column}={week}", outcome if verified else "FAILED", n_rows, None if verified else _MISMATCH)
-        for week, (n_rows, written, verified) in copies.items()
-        if written or not verified
-    ]
+    records = []
+    for week, copy in copies.items():
+        unit = (0, "WEEK", f"{destination}/{column}={week}")
+        if not copy.verified:
+            records.append((*unit, "FAILED", copy.n_rows, _MISMATCH))
+        elif copy.written:
+            records.append((*unit, outcome, copy.n_rows, None))
     if records:
         audit.append(local_frame(audit.spark, records, _WEEK_RECORD).coalesce(1))
 
@@ -116,11 +118,13 @@ def archive_expired_weeks(
     )
     _record(audit, archive, column, copies, "ARCHIVED")
     unverified = [week for week, copy in copies.items() if not copy.verified]
-    safe = expired.where(~F.col("week_id").isin(unverified))
-    audit.append(delete_locations(safe.select("policy_id", "unit_kind", "unit", "location", "cutoff_week"), store, pace))
+    safe = expired.where(~F.col("week_id").isin(unverified)).select(*UNIT_KEY, "location", "cutoff_week")
+    audit.append(delete_locations(safe, store, pace, len(copies)))
 
 
-def restore_kept_weeks(entry: Entry, archive: str, run_time: datetime, audit: Audit, dates: DataFrame | None = None) -> None:
+def restore_kept_weeks(
+    entry: Entry, archive: str, run_time: datetime, audit: Audit, dates: DataFrame | None = None
+) -> None:
     """Copy every archived week that the entry now keeps back into its week-partitioned table.
 
     The archive stays as it is. Raises ``RuntimeError`` if the table does not hold all their rows afterwards.

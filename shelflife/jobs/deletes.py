@@ -1,5 +1,6 @@
 """Deleting files and folders from the executors, at a pace that the store can bear."""
 
+import math
 import random
 import time
 from collections.abc import Iterator
@@ -125,18 +126,17 @@ def _delete_task(store: Store, pace: Pace, batches: Iterator[pa.RecordBatch]) ->
         yield batch
 
 
-def _run(units: DataFrame, kind: str, store: Store, pace: Pace) -> tuple[DataFrame, int]:
+def _run(units: DataFrame, kind: str, store: Store, pace: Pace, tasks: int) -> tuple[DataFrame, int]:
     """Make one request for each unit. Returns the stored results, and how many folders were too large for a task."""
     absent = [f"{null} AS {name}" for name, null in _OPTIONAL.items() if name not in units.columns]
     requests = units.selectExpr("*", f"{kind} AS kind", *absent)
-    tasks = pace.tasks or requests.sparkSession.sparkContext.defaultParallelism
     schema = StructType(requests.schema.fields + StructType.fromDDL(_RESULT_SCHEMA).fields)
     # Hashing scatters neighbouring names, which object stores serve from one shard and throttle together.
     spread = requests.repartition(tasks, "location")
     return saved_with(spread.mapInArrow(partial(_delete_task, store, pace), schema), "count_if(outcome = 'LARGE')")
 
 
-def delete_locations(units: DataFrame, store: Store, pace: Pace) -> DataFrame:
+def delete_locations(units: DataFrame, store: Store, pace: Pace, n_units: int | None = None) -> DataFrame:
     """Delete the ``location`` of every unit now: one file if its ``unit_kind`` is ``FILE``, else a whole folder.
 
     Returns the units with ``outcome`` (``DELETED``, ``MISSING`` or ``FAILED``), ``bytes_freed``, ``error_text`` and
@@ -144,14 +144,17 @@ def delete_locations(units: DataFrame, store: Store, pace: Pace) -> DataFrame:
     if it is no longer older than that.
 
     The result is stored, so using it deletes nothing again. A task that is repeated after the loss of an executor
-    finds its earlier work done and reports it as ``MISSING``.
+    finds its earlier work done and reports it as ``MISSING``. Where ``n_units`` is known, no more tasks are started
+    than have work, but a large folder still gets them all.
     """
-    results, n_large = _run(units, "if(unit_kind = 'FILE', 'FILE', 'FOLDER')", store, pace)
+    tasks = pace.tasks or units.sparkSession.sparkContext.defaultParallelism
+    needed = min(tasks, math.ceil(n_units / pace.threads)) if n_units else tasks
+    results, n_large = _run(units, "if(unit_kind = 'FILE', 'FILE', 'FOLDER')", store, pace, needed)
     if n_large:
         large = results.where("outcome = 'LARGE'")
         contents = list_objects(large.selectExpr("location AS root").distinct()).where("NOT endswith(uri, '/')")
         # A file that resists here is met again, and reported, when its folder is removed.
-        _run(contents.selectExpr("uri AS location"), "'FILE'", store, pace)
-        emptied, _ = _run(large.select(*units.columns), "'EMPTIED_FOLDER'", store, pace)
+        _run(contents.selectExpr("uri AS location"), "'FILE'", store, pace, tasks)
+        emptied, _ = _run(large.select(*units.columns), "'EMPTIED_FOLDER'", store, pace, needed)
         results = results.where("outcome != 'LARGE'").unionByName(emptied)
     return results.select(*units.columns, *_Result._fields)

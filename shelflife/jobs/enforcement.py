@@ -4,7 +4,6 @@ import logging
 import math
 from collections import defaultdict
 from collections.abc import Callable
-from dataclasses import replace
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -12,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflife.jobs.deletes import Pace, delete_locations
+from shelflife.operators.unions import stacked
 from shelflife.session import concurrently, local_frame
 from shelflife.sinks.audit import Audit
 from shelflife.sinks.store import Store
@@ -77,20 +77,17 @@ def _drop_from_catalog(units: DataFrame, store: Store) -> DataFrame:
     return local_frame(spark, dropped, f"{units.schema.toDDL()}, dropped string, drop_error string")
 
 
-def _remove_with_catalog(units: DataFrame, store: Store, pace: Pace) -> DataFrame:
+def _remove_with_catalog(units: DataFrame, store: Store, pace: Pace, n_units: int) -> DataFrame:
     """Entries leave the catalog before their files go, so no reader is sent to files that are no longer there."""
     dropped = _drop_from_catalog(units.where(_IN_CATALOG), store)
     has_files = "dropped != 'FAILED' AND location IS NOT NULL"
-    stored = units.where(f"NOT {_IN_CATALOG}").unionByName(dropped.where(has_files), allowMissingColumns=True)
+    stored = stacked(units.where(f"NOT {_IN_CATALOG}"), dropped.where(has_files))
     # The catalog removes the files of a managed table itself, so finding them gone still means deleted.
     outcome = "if(outcome = 'MISSING', coalesce(dropped, outcome), outcome) AS outcome"
-    return (
-        delete_locations(stored, store, pace)
-        .selectExpr(*units.columns, outcome, "bytes_freed", "attempts", "error_text")
-        .unionByName(
-            dropped.where(f"NOT ({has_files})").withColumnsRenamed({"dropped": "outcome", "drop_error": "error_text"}),
-            allowMissingColumns=True,
-        )
+    removed = delete_locations(stored, store, pace, n_units)
+    return stacked(
+        removed.selectExpr(*units.columns, outcome, "bytes_freed", "attempts", "error_text"),
+        dropped.where(f"NOT ({has_files})").withColumnsRenamed({"dropped": "outcome", "drop_error": "error_text"}),
     )
 
 
@@ -102,9 +99,10 @@ def enforce(plan: DataFrame, store: Store, audit: Audit, pace: Pace = Pace()) ->
     """
     pending = audit.unsettled(plan)
     n_units, n_in_catalog = pending.selectExpr("count(*)", f"count_if({_IN_CATALOG})").first()
-    pace = replace(pace, tasks=min(n_units, pace.tasks or plan.sparkSession.sparkContext.defaultParallelism))
     remove = _remove_with_catalog if n_in_catalog else delete_locations
     n_batches = math.ceil(max(n_units / pace.batch_units, n_in_catalog / CATALOG_BATCH))
     for number in range(n_batches):
         logger.info("run %s: batch %d of %d, %d units in all", audit.run_id, number + 1, n_batches, n_units)
-        audit.append(remove(pending.where(f"pmod(xxhash64(unit), {n_batches}) = {number}"), store, pace))
+        # The batches share out all units, and the rows of one unit stay together.
+        batch = pending if n_batches == 1 else pending.where(f"pmod(xxhash64(unit), {n_batches}) = {number}")
+        audit.append(remove(batch, store, pace, n_units))

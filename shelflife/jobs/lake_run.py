@@ -10,17 +10,15 @@ from shelflife.functions.paths import OBJECT_URI
 from shelflife.jobs.deletes import Pace
 from shelflife.jobs.enforcement import enforce
 from shelflife.operators.joins import Lookup
-from shelflife.operators.latest import latest_per_key
-from shelflife.operators.unions import stacked
+from shelflife.operators.unions import stacked, without
 from shelflife.plans.manifest import manifest
 from shelflife.plans.planner import Planner
 from shelflife.plans.policies import rejected_entries
 from shelflife.plans.survivors import surviving_catalog
 from shelflife.session import concurrently, fresh_folder
-from shelflife.sinks.audit import UNIT_KEY, Audit
+from shelflife.sinks.audit import Audit
 from shelflife.sinks.store import Store
 from shelflife.sinks.tables import commit_once, write_once
-from shelflife.sources.notifications import OBJECT
 from shelflife.sources.snapshot import LISTED_AT, Snapshot
 
 _CUTOFF_COLUMNS = ["policy_id", "route", "status", "latest_week", "cutoff_week", "cutoff_time"]
@@ -28,9 +26,8 @@ _CUTOFF_COLUMNS = ["policy_id", "route", "status", "latest_week", "cutoff_week",
 
 def _balance(listing: str, before: DataFrame, after: DataFrame, scope: str, size: str = "bigint(NULL)") -> DataFrame:
     """Rows and bytes per scope before and after; without a ``size`` the bytes are null."""
-    rows = before.selectExpr(f"{scope} AS scope", f"{size} AS size", "0L AS survived").union(
-        after.selectExpr(scope, size, "1L")
-    )
+    measured = [f"{scope} AS scope", f"{size} AS size"]
+    rows = stacked(before.selectExpr(*measured, "0L AS survived"), after.selectExpr(*measured, "1L AS survived"))
     return rows.groupBy(F.lit(listing).alias("listing"), "scope").agg(
         F.expr("sum(1 - survived) AS n_before"),
         F.expr("sum(survived) AS n_after"),
@@ -40,9 +37,9 @@ def _balance(listing: str, before: DataFrame, after: DataFrame, scope: str, size
 
 
 def _apply_to_objects(lake: Snapshot, planner: Planner, folder: str) -> DataFrame:
-    removed = write_once(manifest(planner), f"{folder}/manifest")
-    objects = lake.table("lake_objects").dropDuplicates(OBJECT)
-    survivors = write_once(objects.join(removed.select(*OBJECT), OBJECT, "left_anti"), f"{folder}/surviving_objects")
+    objects = lake.table("lake_objects")
+    removed = write_once(manifest(planner, objects.columns), f"{folder}/manifest")
+    survivors = write_once(without(objects, removed), f"{folder}/surviving_objects")
     # The two tables share out the distinct objects, so counting them spares a second shuffle of the listing.
     return _balance("OBJECTS", stacked(removed, survivors), survivors, "bucket_name", "size_bytes")
 
@@ -103,7 +100,6 @@ def execute_manifest(removed: DataFrame, store: Store, audit: Audit, pace: Pace
     units = removed.selectExpr("policy_id", "size_bytes", f"{OBJECT_URI} AS unit")
     saved = write_once(units, f"{audit.state_dir}/manifests/{audit.run_id}")
     enforce(saved.selectExpr("*", "'FILE' AS unit_kind", "unit AS location"), store, audit, pace)
-    outcomes = audit.records().select(*UNIT_KEY, "logged_at", "outcome", "attempts", "bytes_freed", "error_text")
-    return latest_per_key(outcomes, UNIT_KEY, ["logged_at"]).selectExpr(
+    return audit.last_records().selectExpr(
         "unit AS uri", "policy_id", "outcome", "attempts", "bytes_freed", "error_text"
     )

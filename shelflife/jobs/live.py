@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterator, Sequence
 from datetime import datetime
-from functools import cached_property, reduce
+from functools import cached_property
 from itertools import islice
 from typing import NamedTuple
 
@@ -78,7 +78,7 @@ class LiveLake:
                 self._specs[table.full_name] = catalog.partition_specs(self.spark, table.full_name)
 
     def _all_of(self, frames: list[DataFrame], schema: str) -> DataFrame:
-        return reduce(DataFrame.union, frames, local_frame(self.spark, [], schema))
+        return stacked(local_frame(self.spark, [], schema), *frames)
 
     @cached_property
     def dates(self) -> DataFrame:
@@ -88,8 +88,7 @@ class LiveLake:
         calendars = []
         for name in sorted(names):
             try:
-                days = self.spark.table(name)
-                calendars.append(days.selectExpr(catalog.literal(name), "string(NULL)", "try_cast(fis_week_id AS int)"))
+                calendars.append(catalog.read_calendar(self.spark, name))
             except CATALOG_ERRORS as error:
                 logger.warning("calendar %s can't be read, so its week policies expire nothing: %s", name, error)
         return self._all_of(calendars, SCHEMAS["fiscal_dates"])
@@ -113,7 +112,7 @@ class LiveLake:
     def partitions(self) -> DataFrame:
         """The partitions without their locations, which cost a request each and matter only for expired ones."""
         specs = [
-            self._specs[name].selectExpr(f"{table_id}L", "partition_spec", "string(NULL)", "bigint(NULL)")
+            self._specs[name].selectExpr(f"{table_id}L AS table_id", "partition_spec")
             for table_id, name in enumerate(self._tables)
             if name in self._specs
         ]

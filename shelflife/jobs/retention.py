@@ -1,16 +1,18 @@
 """The retention job: read a config, plan, save the plan, delete, and keep the record."""
 
-import hashlib
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflife import files
-from shelflife.functions.clock import micros
 from shelflife.jobs.deletes import Pace
 from shelflife.jobs.enforcement import enforce
 from shelflife.jobs.live import Entry, LivePlanner
+from shelflife.operators.joins import Lookup
+from shelflife.operators.unions import stacked
+from shelflife.plans.guard import policies_to_hold
 from shelflife.plans.planner import PLAN_COLUMNS
 from shelflife.session import checkpointed
 from shelflife.sinks.audit import Audit
@@ -74,11 +76,17 @@ def load_entries(spark: SparkSession, config_path: str) -> list[Entry]:
     return [Entry(*(row[field] for field in Entry._fields)) for row in ordered]
 
 
-def _decide(planner: LivePlanner) -> DataFrame:
-    entries = planner.cutoffs.join(planner.lake.errors, "target", "left").selectExpr(
+def _decide(planner: LivePlanner, guarded: bool) -> DataFrame:
+    """The plan, together with one row of kind ``POLICY`` for each entry."""
+    cutoffs, plan = planner.cutoffs, planner.expiries()
+    if guarded:
+        held = Lookup(policies_to_hold(planner).select("policy_id", "reason"))
+        cutoffs = held.join(cutoffs, ["policy_id"], "left").withColumn("status", F.coalesce("reason", "status"))
+        plan = held.join(plan, ["policy_id"], "left_anti")
+    entries = cutoffs.join(planner.lake.errors, "target", "left").selectExpr(
         *_ENTRY_COLUMNS, "'POLICY' AS unit_kind", "concat(config_name, '#', entry_key) AS unit"
     )
-    return planner.expiries().unionByName(entries, allowMissingColumns=True)
+    return stacked(plan, entries)
 
 
 def run_retention(
@@ -90,6 +98,7 @@ def run_retention(
     state_dir: str | None = None,
     dates: DataFrame | None = None,
     pace: Pace = Pace(),
+    guarded: bool = False,
 ) -> Run:
     """Apply a JSON config at ``run_time``. Without a ``store`` this is a dry run, which changes nothing.
 
@@ -97,19 +106,20 @@ def run_retention(
     or a failed delete is recorded in ``state_dir/audit`` and holds up nothing else. The same config and run time
     make the same run: calling again finishes the saved plan, and changes nothing once that is done.
 
-    The calendar is the catalog table that the config names, or the rows of that name in ``dates``.
+    The calendar is the catalog table that the config names, or the rows of that name in ``dates``. A ``guarded`` run
+    deletes nothing for an entry that :func:`~shelflife.plans.guard.policies_to_hold` objects to, and shows the
+    reason as that entry's status.
     """
     if store is not None and state_dir is None:
         raise ValueError("a run that deletes needs a state_dir for its plan and audit trail")
     entries = load_entries(spark, config_path)
     if store is None:
-        return Run(checkpointed(_decide(LivePlanner(spark, entries, run_time, dates))))
+        return Run(checkpointed(_decide(LivePlanner(spark, entries, run_time, dates), guarded)))
 
-    fingerprint = hashlib.sha256(repr(([tuple(entry) for entry in entries], micros(run_time))).encode())
-    audit = Audit(spark, state_dir, run_time, fingerprint.hexdigest()[:12])
+    audit = Audit.of_job(spark, state_dir, run_time, guarded, *map(tuple, entries))
     saved = f"{state_dir}/plans/{audit.run_id}"
     if not files.exists(spark, saved):
-        commit_once(_decide(LivePlanner(spark, entries, run_time, dates)), saved)
+        commit_once(_decide(LivePlanner(spark, entries, run_time, dates), guarded), saved)
     run = Run(spark.read.schema(_DECISIONS_SCHEMA).parquet(saved), audit)
 
     audit.append_unsettled(run.decisions.where("unit_kind = 'POLICY'").withColumnRenamed("status", "outcome"))

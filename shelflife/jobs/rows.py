@@ -63,6 +63,6 @@ def expire_rows(table: str, time_column: str, cutoff: datetime, store: Store, au
             raise RuntimeError(f"{table} is left as it is: {n_kept} kept and {n_expired} expired rows are not {n_rows}")
         planned = (0, "ROWS", info.full_name, info.location, "PLANNED", n_expired, in_utc(cutoff))
         audit.append(local_frame(spark, [planned], _RECORD))
-        spark.sql(f"ALTER TABLE {quoted(table)} SET LOCATION {literal(folder)}")
+        store.relocate_table(spark, info.full_name, folder)
     _remove_replaced_folders(info.full_name, store, audit, pace)
     return n_expired

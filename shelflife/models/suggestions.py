@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflife.functions.aggregates import summed
 from shelflife.functions.paths import dataset_root, directory_of
+from shelflife.functions.values import WEEK_ID
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_under, with_ancestors
 from shelflife.operators.unions import stacked
@@ -18,14 +20,15 @@ MIN_PEERS = 5
 # Kept when the lake has no governed data set at all to learn from.
 DEFAULT_DAYS = 15 * 7
 
-_WEEK_LEVEL = r"/([^/=]+)=\d{4}(0[1-9]|[1-4]\d|5[0-3])/"
+_WEEK_LEVEL = f"/([^/=]+)={WEEK_ID}/"
 _DATE_LEVEL = r"/([^/=]+)=\d{4}-?[01]\d-?[0-3]\d/"
 
 
 def _known_places(policies: DataFrame, lake: Inventory) -> DataFrame:
     """Each ``location`` that a policy covers, with its ``kept_days``, or that holds data of a ``table``."""
     homes = lake.tables.selectExpr("table_id", "full_name AS table", "location AS home")
-    moved = lookup_join(lake.partitions, homes, ["table_id"]).where("startswith(location, concat(home, '/')) IS NOT TRUE")
+    partitions = lookup_join(lake.partitions, homes, ["table_id"])
+    moved = partitions.where("startswith(location, concat(home, '/')) IS NOT TRUE")
     table_folders = homes.selectExpr("table", "home AS location")
     return stacked(governed_places(policies, lake), table_folders, moved.select("table", "location"))
 
@@ -46,13 +49,15 @@ def profile_datasets(objects: DataFrame, reads: DataFrame, places: DataFrame) ->
             F.expr("max(ceil(age)) AS oldest_read_days"),
         )
     )
-    layout = rf"""CASE WHEN directory RLIKE r'{_WEEK_LEVEL}' THEN 'WEEKS' WHEN directory RLIKE r'{_DATE_LEVEL}' THEN 'DATES'
-                       WHEN table IS NOT NULL THEN 'TABLES' WHEN directory RLIKE r'/{SCORE_PREFIX}\d+/' THEN 'SCORES'
+    layout = rf"""CASE WHEN directory RLIKE r'{_WEEK_LEVEL}' THEN 'WEEKS'
+                       WHEN directory RLIKE r'{_DATE_LEVEL}' THEN 'DATES'
+                       WHEN table IS NOT NULL THEN 'TABLES'
+                       WHEN directory RLIKE r'/{SCORE_PREFIX}\d+/' THEN 'SCORES'
                        ELSE 'FILES' END"""
     column = f"""CASE layout WHEN 'WEEKS' THEN regexp_extract(directory, r'{_WEEK_LEVEL}', 1)
                              WHEN 'DATES' THEN regexp_extract(directory, r'{_DATE_LEVEL}', 1) ELSE '' END"""
     table_path = r"if(layout = 'TABLES', regexp_replace(table, r'_(19|20)\d{4}[\d_]*\z', '_$1*'), table)"
-    totals = [F.sum(name).alias(name) for name in ("n_objects", "n_bytes", "n_reads")]
+    totals = summed("n_objects", "n_bytes", "n_reads")
     extremes = [F.expr("max(oldest_read_days) AS oldest_read_days"), F.expr("min(kept_days) AS kept_days")]
     return (
         stacked(directories, join_under(directories, places, "location", "directory"))
@@ -107,7 +112,8 @@ def suggest(policies: DataFrame, lake: Inventory, reads: DataFrame) -> DataFrame
     """
     places = checkpointed(_known_places(policies, lake))
     datasets = checkpointed(profile_datasets(lake.objects, reads, places))
-    protected = places.selectExpr("location AS uri").union(datasets.where("layout != 'FILES'").select("path"))
+    partitioned = datasets.where("layout != 'FILES'")
+    protected = stacked(places.selectExpr("location AS uri"), partitioned.selectExpr("path AS uri"))
     candidates = datasets.where("kept_days IS NULL AND (layout != 'TABLES' OR endswith(path, '*'))").join(
         with_ancestors(protected, "path").select("path").distinct(), "path", "left_anti"
     )

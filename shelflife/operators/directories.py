@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelflife.functions.paths import directory_of
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_under
+from shelflife.operators.unions import stacked
 
 _DIRECTORY = f"{directory_of('uri')} AS directory"
 
@@ -23,7 +24,7 @@ def outside(objects: DataFrame, places: DataFrame, place: str) -> DataFrame:
     listed = directories(objects)
     covered = join_under(listed, places.select(place).distinct(), place, "directory")
     free = (
-        listed.unionByName(covered, allowMissingColumns=True)
+        stacked(listed, covered)
         .groupBy("directory")
         .agg(F.count(place).alias("n_places"))
         .where("n_places = 0")

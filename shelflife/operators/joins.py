@@ -4,7 +4,7 @@ Policies, catalogs and plans all grow with the lake, so no side is assumed to be
 after a check of its size against ``spark.sql.autoBroadcastJoinThreshold``; beyond it, hot keys are salted.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -14,6 +14,7 @@ from shelflife.session import saved_with
 COMPRESSION_RATIO = 8
 ROWS_PER_SALT = 500_000
 SALTED_KEYS = 10_000
+STREAM_SALTS = 16
 
 
 def _threshold(frame: DataFrame) -> int:
@@ -81,32 +82,39 @@ def skewed_join(rows: DataFrame, other: DataFrame, on: list[str], how: str = "in
     return _salted(rows, other, on, how)
 
 
-def _salted(rows: DataFrame, other: DataFrame, on: list[str], how: str, strategy: str = "merge") -> DataFrame:
-    """Spread each hot key of ``rows`` over as many tasks as it needs, and repeat only its partners in ``other``.
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """The number of ``_salts`` for each key that is too large for one task.
 
-    Just the ``SALTED_KEYS`` largest keys are spread, which bounds the broadcast. Every other key is joined as it
-    is, and holds less than that fraction of the rows. The salt is a hash of the row, so a retried task repeats it.
+    Just the ``SALTED_KEYS`` largest are named, which bounds the broadcast. Every other key is joined as it is, and
+    holds less than that fraction of the rows.
     """
-    key_hash = F.xxhash64(*on).alias("_key")
-    hot = F.broadcast(
+    return (
         rows.groupBy(key_hash)
         .agg(F.expr(f"int(ceil(count(*) / {ROWS_PER_SALT})) AS _salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_key")
         .limit(SALTED_KEYS)
     )
+
+
+def _salted(rows: DataFrame, other: DataFrame, on: list[str], how: str, strategy: str = "merge") -> DataFrame:
+    """Spread each hot key of ``rows`` over as many tasks as it needs, and repeat only its partners in ``other``.
+
+    The keys of a stream can't be counted beforehand, so all of them are spread over ``STREAM_SALTS`` tasks. The salt
+    is a hash of the row, so a retried task repeats it.
+    """
+    key_hash = F.xxhash64(*on).alias("_key")
+    hot = None if rows.isStreaming else F.broadcast(_hot_keys(rows, key_hash))
+
+    def with_salts(frame: DataFrame) -> DataFrame:
+        if hot is None:
+            return frame.select("*", key_hash, F.lit(STREAM_SALTS).alias("_salts"))
+        return frame.select("*", key_hash).join(hot, "_key", "left")
+
     salts = F.expr("coalesce(_salts, 1)")
-    spread = (
-        rows.select("*", key_hash)
-        .join(hot, "_key", "left")
-        .select(*rows.columns, "_key", F.pmod(F.hash(*rows.columns), salts).alias("_salt"))
-    )
+    spread = with_salts(rows).select(*rows.columns, "_key", F.pmod(F.hash(*rows.columns), salts).alias("_salt"))
     # Equal keys only hash alike if they have the same type.
-    repeated = (
-        other.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
-        .select("*", key_hash)
-        .join(hot, "_key", "left")
-        .select(*other.columns, "_key", F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
-    )
+    partners = with_salts(other.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on}))
+    repeated = partners.select(*other.columns, "_key", F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     # Paths share long beginnings and are slow to sort, so the hash leads the join keys.
     return spread.join(repeated.hint(strategy), ["_key", "_salt", *on], how).drop("_key", "_salt")

@@ -17,9 +17,10 @@ _REGIONS = 1 << 18
 
 def with_ancestors(rows: DataFrame, name: str) -> DataFrame:
     """One row per folder that lies below the bucket and above ``uri``, in column ``name``, without a final slash."""
+    levels = f"CASE WHEN _deepest >= {FOLDER_LEVEL} THEN sequence({FOLDER_LEVEL}, _deepest) END"
     return (
         rows.selectExpr("*", "size(split(uri, '/')) - 1 AS _deepest")
-        .selectExpr("*", f"explode(CASE WHEN _deepest >= {FOLDER_LEVEL} THEN sequence({FOLDER_LEVEL}, _deepest) END) _level")
+        .selectExpr("*", f"explode({levels}) AS _level")
         .select(*rows.columns, F.expr(f"substring_index(uri, '/', _level) AS {name}"))
     )
 

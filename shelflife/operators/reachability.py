@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.operators.joins import Lookup
+from shelflife.operators.unions import stacked
 from shelflife.session import saved_with
 from shelflife.sinks.tables import written
 
@@ -44,10 +45,11 @@ def _shortest_paths(origins: DataFrame, links: Lookup) -> DataFrame:
     paths = origins.selectExpr("origin", "origin AS anchor", "0L AS hops", "true AS improved")
     n_improved = None
     while n_improved != 0:
-        longer = links.join(paths.where("improved"), ["anchor"])
+        longer = links.join(paths.where("improved"), ["anchor"]).selectExpr(
+            "origin", "destination AS anchor", "hops + length AS hops"
+        )
         shortest = (
-            paths.selectExpr("origin", "anchor", "hops", "hops AS known")
-            .union(longer.selectExpr("origin", "destination", "hops + length", "NULL"))
+            stacked(paths.selectExpr("origin", "anchor", "hops", "hops AS known"), longer)
             .groupBy("origin", "anchor")
             .agg(F.expr("min(hops) AS hops"), F.expr("min(hops) IS DISTINCT FROM min(known) AS improved"))
         )

@@ -1,10 +1,26 @@
-"""Unions of frames that share only some of their columns."""
+"""Set operations on frames whose columns are matched by name."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def stacked(*frames: DataFrame) -> DataFrame:
-    """All rows of all frames, with columns matched by name and null where a frame lacks one."""
+    """All rows of all frames, with null where a frame lacks a column."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def without(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``other`` does not hold; null equals null.
+
+    ``DataFrame.subtract`` joins first, which sends all copies of a row to one task, and then shuffles again. This is
+    a single aggregate, so copies are merged before the only shuffle.
+    """
+    return (
+        stacked(rows, other.selectExpr(*rows.columns, "true AS _held"))
+        .groupBy(*rows.columns)
+        .agg(F.expr("max(_held) AS _held"))
+        .where("_held IS NULL")
+        .drop("_held")
+    )

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflife.functions.aggregates import summed
 from shelflife.functions.paths import directory_of
 from shelflife.operators.directories import with_enclosing_folders
 from shelflife.operators.joins import lookup_join
@@ -19,16 +20,16 @@ from shelflife.sources.snapshot import LISTED_AT, Snapshot
 LISTED_COLUMNS = [*OBJECT, "size_bytes", "time_created"]
 
 
-def manifest(planner: Planner) -> DataFrame:
-    """One row per removed object, with the lowest ``policy_id`` that removes it and how many policies do.
+def manifest(planner: Planner, columns: list[str] = LISTED_COLUMNS) -> DataFrame:
+    """The listed ``columns`` of each removed object, the lowest ``policy_id`` that removes it and how many policies do.
 
     Nested locations can put an object into several bands of one data set; the oldest has the policies of them all.
     """
     return (
-        planner.removals(expiry_bands(planner.cutoffs), ["dataset_id", "policy_id", "n_policies"], LISTED_COLUMNS)
-        .groupBy(*LISTED_COLUMNS, "dataset_id")
+        planner.removals(expiry_bands(planner.cutoffs), ["dataset_id", "policy_id", "n_policies"], columns)
+        .groupBy(*columns, "dataset_id")
         .agg(F.expr("min(policy_id) AS policy_id"), F.expr("max(n_policies) AS n_policies"))
-        .groupBy(*LISTED_COLUMNS)
+        .groupBy(*columns)
         .agg(F.expr("min(policy_id) AS policy_id"), F.expr("sum(n_policies) AS n_policies"))
     )
 
@@ -61,11 +62,7 @@ def delete_roots(planner: Planner) -> DataFrame:
     tree = checkpointed(
         with_enclosing_folders(leaves, "parent")
         .groupBy("bucket_name", "folder")
-        .agg(
-            F.expr("sum(n_objects) AS n_objects"),
-            F.expr("sum(n_bytes) AS n_bytes"),
-            F.expr("bool_or(blocked OR depth = 0) AS blocked"),
-        )
+        .agg(*summed("n_objects", "n_bytes"), F.expr("bool_or(blocked OR depth = 0) AS blocked"))
         .where("n_objects > 0")
     )
     clearable = tree.where("NOT blocked").selectExpr(
@@ -76,9 +73,16 @@ def delete_roots(planner: Planner) -> DataFrame:
         "n_bytes",
         f"{directory_of('left(folder, length(folder) - 1)')} AS parent",
     )
-    single = removed.selectExpr(*OBJECT, "'FILE'", "1L", "size_bytes", parent)
+    single = removed.selectExpr(
+        "bucket_name",
+        "object_name AS delete_name",
+        "'FILE' AS kind",
+        "1L AS n_objects",
+        "size_bytes AS n_bytes",
+        parent,
+    )
     blocked = tree.where("blocked").selectExpr("bucket_name", "folder AS parent")
-    return lookup_join(clearable.union(single), blocked, ["bucket_name", "parent"], "left_semi").drop("parent")
+    return lookup_join(stacked(clearable, single), blocked, ["bucket_name", "parent"], "left_semi").drop("parent")
 
 
 def recheck(removed: DataFrame, events: DataFrame) -> DataFrame:

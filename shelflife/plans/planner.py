@@ -1,7 +1,7 @@
 """The planner: what all policies expire, decided for the whole lake in one set of joins."""
 
 from datetime import datetime
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +25,8 @@ from shelflife.session import checkpointed, local_frame
 from shelflife.sources.snapshot import Snapshot
 
 PLAN_COLUMNS = ["policy_id", "unit", "route", "unit_kind", "location"]
-_UNIT_TYPES = {
-    **dict.fromkeys([*DATASET, "unit_kind", "unit", "location"], "string"),
-    "week_id": "int",
-    **dict.fromkeys(["dated", "table_id", "num_rows"], "bigint"),
-}
+_UNIT_SCHEMA = """route string, target string, partition_col string, unit_kind string, unit string, location string,
+    week_id int, dated bigint, table_id bigint, num_rows bigint"""
 # Holds for what a rule expires. A rule without a ``since`` reaches back without limit.
 IN_BAND = "dated < cutoff AND (dated < since) IS NOT TRUE"
 
@@ -71,30 +68,30 @@ class Planner:
     def _has(self, *routes: str) -> bool:
         return any(route in self.routes for route in routes)
 
+    def _folders(self, governed: DataFrame) -> DataFrame:
+        return folder_units(self.lake.objects, governed).selectExpr(
+            *DATASET, "'FOLDER' AS unit_kind", "folder AS unit", "folder AS location", "week_id", "dated"
+        )
+
+    def _partitions(self, governed: DataFrame) -> DataFrame:
+        unit = "concat(target, '/', partition_spec) AS unit"
+        return partition_units(self.lake.tables, self.lake.partitions, governed).selectExpr(
+            *DATASET, "'PARTITION' AS unit_kind", unit, "location", "week_id", "dated", "table_id", "num_rows"
+        )
+
+    def _tables(self, governed: DataFrame) -> DataFrame:
+        return table_units(self.lake.tables, governed).selectExpr(
+            *DATASET, "'TABLE' AS unit_kind", "full_name AS unit", "location", "dated", "table_id"
+        )
+
     def _find_units(self, routes: tuple[str, ...]) -> DataFrame:
-        found = []
-        if chosen := [route for route in DIRECTORY_ROUTES if route in routes]:
-            found.append(
-                folder_units(self.lake.objects, datasets(self.policies, *chosen)).selectExpr(
-                    *DATASET, "'FOLDER'", "folder", "folder", "week_id", "dated", "bigint(NULL)", "bigint(NULL)"
-                )
-            )
-        if chosen := [route for route in PARTITION_ROUTES if route in routes]:
-            unit = "concat(target, '/', partition_spec)"
-            found.append(
-                partition_units(self.lake.tables, self.lake.partitions, datasets(self.policies, *chosen)).selectExpr(
-                    *DATASET, "'PARTITION'", unit, "location", "week_id", "dated", "table_id", "num_rows"
-                )
-            )
-        if "AGED_TABLES" in routes:
-            found.append(
-                table_units(self.lake.tables, datasets(self.policies, "AGED_TABLES")).selectExpr(
-                    *DATASET, "'TABLE'", "full_name", "location", "int(NULL)", "dated", "table_id", "bigint(NULL)"
-                )
-            )
-        if not found:
-            return local_frame(self.policies.sparkSession, [], ", ".join(map(" ".join, _UNIT_TYPES.items())))
-        return reduce(DataFrame.union, found).toDF(*_UNIT_TYPES)
+        finders = {DIRECTORY_ROUTES: self._folders, PARTITION_ROUTES: self._partitions, ("AGED_TABLES",): self._tables}
+        found = [
+            find(datasets(self.policies, *chosen))
+            for served, find in finders.items()
+            if (chosen := [route for route in served if route in routes])
+        ]
+        return stacked(local_frame(self.policies.sparkSession, [], _UNIT_SCHEMA), *found)
 
     @cached_property
     def units(self) -> DataFrame:
@@ -157,19 +154,23 @@ class Planner:
         expired = self.with_rules(self.units, cutoffs).where("dated < cutoff").select(*PLAN_COLUMNS, *reasons)
         if not self._has("AGED_FILES"):
             return expired
-        files = self.expired_files().selectExpr("policy_id", "uri", "route", "'FILE'", "uri", "NULL", "cutoff_time")
-        return expired.union(files)
+        files = self.expired_files().selectExpr(
+            "policy_id", "uri AS unit", "route", "'FILE' AS unit_kind", "uri AS location", "cutoff_time"
+        )
+        return stacked(expired, files)
 
     def plan(self) -> DataFrame:
         """One row per policy and table, partition, directory or file that it expires."""
         return self.expiries().select(*PLAN_COLUMNS)
 
-    def removals(self, rules: DataFrame, labels: list[str], columns: list[str]) -> DataFrame:
+    def removals(
+        self, rules: DataFrame, labels: list[str], columns: list[str], among: DataFrame | None = None
+    ) -> DataFrame:
         """Some ``columns`` of the listing, paired with the ``labels`` of each rule that removes the object.
 
         A rule names a data set, a ``cutoff`` and perhaps a ``since``, as do the rows of ``strictest`` and of
         ``expiry_bands``. It removes the objects under the units, or for ``AGED_FILES`` the objects themselves,
-        that are dated between the two. Pairs may repeat.
+        that are dated between the two. Pairs may repeat. ``among`` narrows the question to a part of the listing.
         """
         since = "since" if "since" in rules.columns else "bigint(NULL) AS since"
         aged = datasets(self.policies, "AGED_FILES").selectExpr("*", "target AS location", "true AS by_age")
@@ -180,5 +181,6 @@ class Planner:
             .selectExpr("location", *labels, "by_age", *ages)
             .distinct()
         )
-        listed = self.lake.objects.selectExpr(*dict.fromkeys(["uri", *columns]), "unix_micros(time_created) AS dated")
+        objects = self.lake.objects if among is None else among
+        listed = objects.selectExpr(*dict.fromkeys(["uri", *columns]), "unix_micros(time_created) AS dated")
         return join_under(listed, places, "location").where(f"by_age IS NULL OR {IN_BAND}").select(*columns, *labels)

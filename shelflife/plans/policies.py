@@ -21,6 +21,9 @@ DATASET = ["route", "target", "partition_col"]
 SCORE_FAMILIES = ("category_scores", "category_brand_scores")
 SCORE_PREFIX = "scores_"
 
+# The days in one unit of an entry's duration.
+PERIOD_DAYS = "if(archival_cadence = 'week', 7, 1)"
+
 _ONE_TO_9999 = r"\A *0*[1-9]\d{0,3} *\z"
 _TABLE_NAME = r"\A\w+\.\w+\z"
 _TABLE_PATTERN = r"\A\w+\.[\w*|]+\z"
@@ -50,7 +53,7 @@ def validate(entries: DataFrame, folder_pattern: str = BUCKET_FOLDER) -> DataFra
             ELSE 'AGED_FILES' END""",
         "target": f"if(contains(path, '/'), {folder}, lower(path))",
         "duration": "try_cast(duration AS int)",
-        "kept_days": "try_cast(duration AS int) * if(archival_cadence = 'week', 7, 1)",
+        "kept_days": f"try_cast(duration AS int) * {PERIOD_DAYS}",
     }
     return entries.withColumn("status", F.expr(status)).withColumns(
         {name: F.expr(f"CASE WHEN status = 'OK' THEN {value} END") for name, value in derived.items()}

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflife.functions.aggregates import object_totals
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.latest import latest_per_key
 from shelflife.plans.cutoffs import strictest
@@ -79,11 +80,7 @@ def change_impact(current: DataFrame, proposed: DataFrame, lake: Inventory, run_
         .agg(F.expr(f"decode(bit_or(versions), {_CURRENT}, 'SPARED', {_PROPOSED}, 'NEWLY_DELETED') AS effect"))
         .where("effect IS NOT NULL")
         .groupBy("bucket_name", "effect")
-        .agg(
-            F.expr("count(*) AS n_objects"),
-            F.expr("sum(size_bytes) AS n_bytes"),
-            F.expr("max(time_created) AS newest_created"),
-        )
+        .agg(*object_totals(), F.expr("max(time_created) AS newest_created"))
     )
 
 

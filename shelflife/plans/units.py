@@ -7,9 +7,10 @@ take ``week=202640/store=17`` for week 17 and delete current data.
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from shelflife.functions.aggregates import object_totals
 from shelflife.functions.clock import DAY_MICROS, micros
+from shelflife.functions.paths import rest_after
 from shelflife.functions.values import as_date, as_number
 from shelflife.operators.directories import directories
 from shelflife.operators.joins import lookup_join
@@ -28,14 +29,15 @@ def with_folder(rows: DataFrame, uri: str = "uri") -> DataFrame:
     It is the first directory below the target that is named for the partition column, or a score directory
     directly below the target. Both columns are null for a URI that lies in no such directory.
     """
-    below = f"string(substring(binary({uri}), octet_length(target) + 1))"
-    in_folder = "if(route = 'SCORE_FOLDERS', _at = 1, _at > 0) AND contains(_rest, '/')"
-    folder = "concat(target, left(_below, _at - 1), _start, _value)"
-    # Spark would copy all these expressions into every later filter; the output of a generator is computed once.
+    in_folder = "contains(_rest, '/') AND (route != 'SCORE_FOLDERS' OR _between = '')"
+    folder = "concat(target, _between, _start, _value)"
+    # A URI reads <target><_between><_start><_value>/...
     return (
-        rows.selectExpr("*", f"{_LEVEL_START} AS _start", f"{below} AS _below")
-        .selectExpr("*", "instr(_below, _start) AS _at", "substr(_below, _at + length(_start)) AS _rest")
+        rows.selectExpr("*", f"{_LEVEL_START} AS _start", f"{rest_after(uri, 'target')} AS _below")
+        .selectExpr("*", "substring_index(_below, _start, 1) AS _between")
+        .selectExpr("*", f"{rest_after('_below', '_between', '_start')} AS _rest")
         .selectExpr("*", f"CASE WHEN {in_folder} THEN substring_index(_rest, '/', 1) END AS _value")
+        # Spark would copy all these expressions into every later filter; the output of a generator is computed once.
         .selectExpr(*rows.columns, f"inline(array(struct({folder} AS folder, _value AS part_value)))")
     )
 
@@ -71,18 +73,18 @@ def sized_folder_units(objects: DataFrame, datasets: DataFrame) -> DataFrame:
         with_folder(governed.distinct())
         .where("folder IS NOT NULL")
         .groupBy(*DATASET, "folder", "part_value")
-        .agg(F.expr("count(*) AS n_objects"), F.expr("sum(size_bytes) AS n_bytes"))
+        .agg(*object_totals())
     )
 
 
 def partition_units(tables: DataFrame, partitions: DataFrame, datasets: DataFrame) -> DataFrame:
     """Every catalog partition of the data sets that are partitioned tables, with its period."""
     named = lookup_join(partitions, tables.selectExpr("table_id", "full_name AS target"), ["table_id"])
-    value = "substring_index(substr(partition_spec, _from), '/', 1)"
+    levels = "concat('/', partition_spec)"
+    from_value = rest_after(levels, f"substring_index({levels}, _start, 1)", "_start")
+    governed = lookup_join(named, datasets.selectExpr("*", f"{_LEVEL_START} AS _start"), ["target"])
     return with_period(
-        lookup_join(named, datasets.selectExpr("*", f"{_LEVEL_START} AS _start"), ["target"])
-        .selectExpr("*", "nullif(instr(concat('/', partition_spec), _start), 0) + length(_start) - 1 AS _from")
-        .selectExpr(*DATASET, *partitions.columns, f"{value} AS part_value")
+        governed.selectExpr(*DATASET, *partitions.columns, f"substring_index({from_value}, '/', 1) AS part_value")
     )
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from shelflife.jobs import lake_run
 from shelflife.models import growth, reread, suggestions
-from shelflife.plans import calendars, dry_run, manifest, policies, revisions
+from shelflife.plans import calendars, dry_run, guard, manifest, policies, revisions
 from shelflife.reports import (
     catalog_drift,
     conflicts,
+    durations,
     health,
     history,
     impact,
@@ -46,11 +47,12 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         lake_run.lake_retention_run,
         notifications.inventory_merge,
         impact.impact_report,
-        impact.duration_sweep,
-        impact.expiry_schedule,
         impact.exclusive_impact,
+        durations.duration_sweep,
+        durations.expiry_schedule,
+        durations.shortest_safe_duration,
         conflicts.policy_conflicts,
-        safety.wipeout_guard,
+        guard.wipeout_guard,
         safety.shared_location_hazards,
         safety.broken_views,
         safety.expired_but_read,
@@ -58,6 +60,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         side_effects.early_delete_charges,
         health.week_window_health,
         health.unexpirable_objects,
+        health.partition_column_check,
         health.ungoverned_storage,
         catalog_drift.orphan_table_folders,
         catalog_drift.dangling_partitions,
@@ -65,8 +68,10 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         migration.latest_partition_order_check,
         history.run_summary,
         history.failed_delete_retries,
+        history.failure_causes,
         history.deletion_verification,
         history.reads_after_deletion,
+        history.unplanned_deletes,
         inventory.partition_spec_values,
         inventory.path_partition_inventory,
         inventory.folder_age_rollup,

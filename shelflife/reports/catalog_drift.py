@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflife.functions.aggregates import object_totals
 from shelflife.functions.paths import bucket_folder, directory_of
 from shelflife.operators.directories import outside
 from shelflife.operators.joins import lookup_join, skewed_join
@@ -22,11 +23,7 @@ def orphan_folders(objects: DataFrame, tables: DataFrame, partitions: DataFrame)
     return (
         outside(stored, claimed, "location")
         .groupBy("table_id", F.expr("left(directory, length(directory) - 1) AS folder"))
-        .agg(
-            F.expr("count(*) AS n_objects"),
-            F.expr("sum(size_bytes) AS n_bytes"),
-            F.expr("max(time_created) AS newest_created"),
-        )
+        .agg(*object_totals(), F.expr("max(time_created) AS newest_created"))
     )
 
 

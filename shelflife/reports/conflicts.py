@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflife.functions.aggregates import object_totals, summed
 from shelflife.operators.joins import Lookup, lookup_join
 from shelflife.operators.prefixes import join_under
 from shelflife.plans.cutoffs import EXPIRED
@@ -37,7 +38,7 @@ def _object_classes(planner: Planner) -> DataFrame:
         .groupBy("size_bytes", "uri")
         .agg(F.expr("sort_array(collect_set(reading)) AS readings"))
         .groupBy("readings")
-        .agg(F.expr("count(*) AS n_objects"), F.expr("sum(size_bytes) AS n_bytes"))
+        .agg(*object_totals())
     )
 
 
@@ -61,7 +62,7 @@ def conflicts(policies: DataFrame, lake: Inventory, run_time: datetime) -> DataF
         judged(removed)
         .where(f"NOT {EXPIRED}")
         .groupBy("removing", F.expr(f"{_RULE} AS keeping"))
-        .agg(F.expr("sum(n_objects) AS n_objects"), F.expr("sum(n_bytes) AS n_bytes"))
+        .agg(*summed("n_objects", "n_bytes"))
     )
     for side in ("removing", "keeping"):
         named = members.selectExpr(f"{_RULE} AS {side}", f"policy_id AS {side}_policy_id")

@@ -5,9 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.operators.directories import outside
-from shelflife.operators.joins import lookup_join
+from shelflife.functions.aggregates import object_totals
+from shelflife.functions.paths import rest_after
+from shelflife.functions.values import WEEK_ID, as_date
+from shelflife.operators.directories import directories, outside
+from shelflife.operators.joins import Lookup, lookup_join
 from shelflife.operators.prefixes import join_under
+from shelflife.operators.unions import stacked
 from shelflife.plans.calendars import coverage, week_lists
 from shelflife.plans.planner import Inventory, Planner
 from shelflife.plans.policies import (
@@ -64,13 +68,52 @@ def unexpirable(policies: DataFrame, objects: DataFrame) -> DataFrame:
         .where("reason IS NOT NULL")
         .distinct()
         .groupBy(*DATASET, "reason")
-        .agg(F.expr("count(*) AS n_objects"), F.expr("sum(size_bytes) AS n_bytes"), F.expr("min(uri) AS first_uri"))
+        .agg(*object_totals(), F.expr("min(uri) AS first_uri"))
     )
     return lookup_join(stuck, policies.select(*DATASET, "policy_id"), DATASET).select(
         "policy_id", "reason", "n_objects", "n_bytes", "first_uri"
     )
 
 
+def _stored_columns(policies: DataFrame, lake: Inventory) -> DataFrame:
+    """Per ``target`` and ``partition_col`` in its data: the distinct values, and how many are weeks and dates."""
+    targets = policies.select("target").distinct()
+    folders = join_under(directories(lake.objects), targets.where("contains(target, '/')"), "target", "directory")
+    names = lake.tables.selectExpr("table_id", "full_name AS target")
+    tables = lookup_join(names, targets, ["target"], "left_semi")
+    partitions = lookup_join(lake.partitions, tables, ["table_id"], bounded_by=names)
+    return (
+        stacked(
+            folders.selectExpr("target", f"{rest_after('directory', 'target')} AS levels"),
+            partitions.selectExpr("target", "partition_spec AS levels"),
+        )
+        .selectExpr("target", "explode(split(levels, '/')) AS level")
+        .where("contains(level, '=')")
+        .distinct()
+        .selectExpr("*", "substr(level, instr(level, '=') + 1) AS value")
+        .groupBy("target", F.expr("substring_index(level, '=', 1) AS partition_col"))
+        .agg(
+            F.expr("count(*) AS n_values"),
+            F.expr(rf"count_if(value RLIKE r'\A{WEEK_ID}\z') AS n_weeks"),
+            F.expr(f"count({as_date('value')}) AS n_dates"),
+        )
+    )
+
+
+def misnamed_columns(policies: DataFrame, lake: Inventory) -> DataFrame:
+    """Each policy whose data is partitioned, but not by the column that it names, with every column that there is."""
+    partitioned = policies.where("status = 'OK' AND partition_col != ''")
+    stored = Lookup(_stored_columns(partitioned, lake))
+    mistaken = stored.join(partitioned, ["target", "partition_col"], "left_anti")
+    return stored.join(mistaken.withColumnRenamed("partition_col", "named"), ["target"]).selectExpr(
+        "policy_id",
+        "named AS partition_col",
+        "partition_col AS found_column",
+        "n_values",
+        "if(archival_cadence = 'week', n_weeks, n_dates) AS n_fitting",
+    )
+
+
 def governed_places(policies: DataFrame, lake: Inventory) -> DataFrame:
     """The ``location`` of every folder, table and partition that a valid policy covers, with the fewest days kept.
 
@@ -83,12 +126,11 @@ def governed_places(policies: DataFrame, lake: Inventory) -> DataFrame:
     moved = lookup_join(lake.partitions, partitioned, ["table_id"], bounded_by=lake.tables).where(
         "startswith(location, concat(home, '/')) IS NOT TRUE"
     )
-    return (
-        targets.where(route_in(*FOLDER_ROUTES))
-        .selectExpr("target AS location", "kept_days")
-        .union(partitioned.select("home", "kept_days"))
-        .union(moved.select("location", "kept_days"))
-        .union(table_units(lake.tables, targets.where(route_in("AGED_TABLES"))).select("location", "kept_days"))
+    return stacked(
+        targets.where(route_in(*FOLDER_ROUTES)).selectExpr("target AS location", "kept_days"),
+        partitioned.selectExpr("home AS location", "kept_days"),
+        moved.select("location", "kept_days"),
+        table_units(lake.tables, targets.where(route_in("AGED_TABLES"))).select("location", "kept_days"),
     )
 
 
@@ -98,11 +140,7 @@ def ungoverned(policies: DataFrame, lake: Inventory) -> DataFrame:
     return (
         outside(listed, governed_places(policies, lake), "location")
         .groupBy("bucket_name", F.expr("left(object_name, instr(object_name, '/') - 1) AS top_folder"))
-        .agg(
-            F.expr("count(*) AS n_objects"),
-            F.expr("sum(size_bytes) AS n_bytes"),
-            F.expr("min(time_created) AS oldest_created"),
-        )
+        .agg(*object_totals(), F.expr("min(time_created) AS oldest_created"))
     )
 
 
@@ -117,6 +155,16 @@ def unexpirable_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return unexpirable(checkpointed(validate(lake.entries)), lake.objects)
 
 
+def partition_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find policies that never delete because they name the wrong partition column, and the columns to choose from.
+
+    One row per such policy and ``found_column`` of its data. ``n_fitting`` of that column's ``n_values`` distinct
+    values look like the weeks or dates that the policy's cadence needs.
+    """
+    lake = Snapshot(spark, data_dir)
+    return misnamed_columns(checkpointed(validate(lake.entries)), lake)
+
+
 def ungoverned_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the stored data that no valid policy covers and that therefore grows without end."""
     lake = Snapshot(spark, data_dir)

@@ -1,14 +1,22 @@
 """What earlier runs did according to their log, and whether it held."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.functions.clock import utc_date
+from shelflife.functions.aggregates import object_totals
+from shelflife.functions.clock import instant, utc_date
 from shelflife.operators.joins import lookup_join, skewed_join
 from shelflife.operators.prefixes import join_touching
-from shelflife.plans.planner import Inventory
+from shelflife.operators.unions import stacked, without
+from shelflife.plans.cutoffs import strictest
+from shelflife.plans.manifest import LISTED_COLUMNS
+from shelflife.plans.planner import Inventory, Planner
+from shelflife.session import checkpointed
 from shelflife.sinks.tables import write_table
-from shelflife.sources.snapshot import Snapshot
+from shelflife.sources.notifications import OBJECT, last_changes
+from shelflife.sources.snapshot import LISTED_AT, Snapshot
 
 _UNIT = ["policy_id", "unit_kind", "unit"]
 _SUCCESS = "outcome IN ('DELETED', 'MISSING')"
@@ -59,6 +67,18 @@ def still_failing(log: DataFrame) -> DataFrame:
     )
 
 
+def by_cause(failing: DataFrame) -> DataFrame:
+    """The rows of :func:`still_failing` summed up by their last error, in which URIs are masked."""
+    cause = F.regexp_replace("last_error", "[a-z0-9]+://[^ ]*", "<uri>").alias("cause")
+    return failing.groupBy("unit_kind", cause).agg(
+        F.expr("count(*) AS n_units"),
+        F.expr("count(DISTINCT policy_id) AS n_policies"),
+        F.expr("sum(n_failures) AS n_failures"),
+        F.expr("min(first_failed_at) AS failing_since"),
+        F.expr("min(unit) AS first_unit"),
+    )
+
+
 def still_present(log: DataFrame, lake: Inventory) -> DataFrame:
     """The units logged as deleted that the listing or the catalog still shows, with a ``finding``."""
     deleted = log.where("outcome = 'DELETED'").groupBy("unit_kind", "unit").agg(F.expr("max(logged_at) AS deleted_at"))
@@ -68,20 +88,14 @@ def still_present(log: DataFrame, lake: Inventory) -> DataFrame:
         join_touching(listed, deleted.where("unit_kind IN ('FILE', 'FOLDER')"), "unit")
         .distinct()
         .groupBy("unit_kind", "unit", "deleted_at")
-        .agg(
-            F.expr(f"if({rewritten}, 'REWRITTEN', 'STILL_THERE') AS finding"),
-            F.expr("count(*) AS n_objects"),
-            F.expr("sum(size_bytes) AS n_bytes"),
-        )
+        .agg(F.expr(f"if({rewritten}, 'REWRITTEN', 'STILL_THERE') AS finding"), *object_totals())
     )
     partitions = lookup_join(lake.partitions, lake.tables.select("table_id", "full_name"), ["table_id"])
     catalogued = lake.tables.selectExpr("'TABLE' AS unit_kind", "full_name AS unit").unionByName(
         partitions.selectExpr("'PARTITION' AS unit_kind", "concat(full_name, '/', partition_spec) AS unit")
     )
     in_catalog = lookup_join(catalogued, deleted.where("unit_kind IN ('TABLE', 'PARTITION')"), ["unit_kind", "unit"])
-    return in_store.unionByName(
-        in_catalog.distinct().selectExpr("*", "'IN_CATALOG' AS finding"), allowMissingColumns=True
-    )
+    return stacked(in_store, in_catalog.distinct().selectExpr("*", "'IN_CATALOG' AS finding"))
 
 
 def missed_reads(log: DataFrame, reads: DataFrame) -> DataFrame:
@@ -105,6 +119,21 @@ def missed_reads(log: DataFrame, reads: DataFrame) -> DataFrame:
     )
 
 
+def deleted_by_others(planner: Planner, events: DataFrame) -> DataFrame:
+    """The listed objects that were deleted after the run time although no policy expired them, with ``changed_at``.
+
+    Only the deleted objects are held against the plan, not the whole listing.
+    """
+    deletes = last_changes(events.where(f"event_time > {instant(planner.run_time)}")).where("deleted")
+    listed = planner.lake.objects.select("uri", *LISTED_COLUMNS)
+    gone = checkpointed(
+        lookup_join(listed, deletes.select(*OBJECT, "changed_at"), OBJECT).where(
+            "time_created IS NULL OR changed_at > time_created"
+        )
+    )
+    return without(gone, planner.removals(strictest(planner.cutoffs), [], gone.columns, among=gone))
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each earlier run, and show which runs left failures behind."""
     return summarise_runs(Snapshot(spark, data_dir).table("deletion_log"))
@@ -115,6 +144,14 @@ def failed_delete_retries(spark: SparkSession, data_dir: str, output_dir: str |
     return write_table(still_failing(Snapshot(spark, data_dir).table("deletion_log")), output_dir, "retry_list")
 
 
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the retry list by error, to tell what a retry will cure from what needs a permission or a lifted hold.
+
+    One row per kind of unit and ``cause``, with how many units and policies it affects, since when, and an example.
+    """
+    return by_cause(still_failing(Snapshot(spark, data_dir).table("deletion_log")))
+
+
 def deletion_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove that logged deletes took effect, by listing those that are still there or were written again."""
     lake = Snapshot(spark, data_dir)
@@ -125,3 +162,16 @@ def reads_after_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which policies deleted data that readers later asked for, a sign that the retention is too short."""
     lake = Snapshot(spark, data_dir)
     return missed_reads(lake.table("deletion_log"), lake.reads)
+
+
+def unplanned_deletes(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+    """Show where something other than the plan deletes data, such as a forgotten cleanup script or lifecycle rule.
+
+    One row per bucket and UTC day on which objects that the manifest spares were deleted and not written again.
+    """
+    events = Snapshot(spark, data_dir).table("object_events")
+    return (
+        deleted_by_others(Planner.of_snapshot(spark, data_dir, run_time), events)
+        .groupBy("bucket_name", F.expr(f"{utc_date('changed_at')} AS deleted_on"))
+        .agg(*object_totals(), F.expr("min(uri) AS first_uri"))
+    )

@@ -1,24 +1,20 @@
-"""How much a plan frees: today, under other durations, and on the days to come."""
+"""How much a plan frees, and which policy it is owed to."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.functions.clock import DAY_MICROS, in_utc, micros
+from shelflife.functions.aggregates import object_totals, summed
 from shelflife.operators.joins import lookup_join
-from shelflife.operators.prefixes import join_under
 from shelflife.operators.unions import stacked
-from shelflife.plans.cutoffs import expiry_bands, with_latest_week, with_week_cutoffs
+from shelflife.plans.cutoffs import expiry_bands
 from shelflife.plans.manifest import manifest
 from shelflife.plans.planner import IN_BAND, Planner
-from shelflife.plans.policies import DATASET, FOLDER_ROUTES, datasets
-from shelflife.plans.units import file_day, with_folder, with_period
+from shelflife.plans.policies import DATASET
 from shelflife.session import checkpointed
 from shelflife.sources.snapshot import LISTED_AT
 
-TRIAL_DURATIONS = (1, 2, 4, 8, 15, 26, 52, 90)
 _MEASURES = ["n_units", "n_objects", "n_bytes", "n_table_rows"]
 _SCOPE = ["scope", "config_name", "policy_id"]
 
@@ -38,11 +34,7 @@ def _shares(planner: Planner, bands: DataFrame) -> DataFrame:
         .groupBy("unit_kind", "unit")
         .agg(band_set, F.expr("1L AS n_units"), F.expr("greatest(max(num_rows), 0) AS n_table_rows"))
     )
-    return stacked(objects, units).groupBy("bands").agg(*_sums())
-
-
-def _sums() -> list[Column]:
-    return [F.expr(f"coalesce(sum({measure}), 0) AS {measure}") for measure in _MEASURES]
+    return stacked(objects, units).groupBy("bands").agg(*summed(*_MEASURES))
 
 
 def impact(planner: Planner) -> DataFrame:
@@ -69,7 +61,7 @@ def impact(planner: Planner) -> DataFrame:
     )
     # Rows without measures give every scope a row, even where nothing goes.
     total = planner.policies.sparkSession.sql("SELECT 'TOTAL' AS scope")
-    return stacked(once_per_scope, planner.policies.selectExpr(scopes), total).groupBy(*_SCOPE).agg(*_sums())
+    return stacked(once_per_scope, planner.policies.selectExpr(scopes), total).groupBy(*_SCOPE).agg(*summed(*_MEASURES))
 
 
 def exclusive(planner: Planner) -> DataFrame:
@@ -78,7 +70,7 @@ def exclusive(planner: Planner) -> DataFrame:
         manifest(planner)
         .where("n_policies = 1")
         .groupBy("policy_id")
-        .agg(F.expr("count(*) AS n_objects"), F.expr("sum(size_bytes) AS n_bytes"))
+        .agg(*object_totals())
     )
     valid = planner.policies.where("status = 'OK'")
     return lookup_join(valid, alone, ["policy_id"], "left", bounded_by=planner.policies).selectExpr(
@@ -86,90 +78,6 @@ def exclusive(planner: Planner) -> DataFrame:
     )
 
 
-def age_profile(planner: Planner) -> DataFrame:
-    """The objects and bytes of every governed folder by ``week_id``, or else by ``age_days`` at the run time.
-
-    An object expires under a clock-driven policy exactly if ``age_days`` exceeds the days kept. Any duration can
-    thus be judged from these few rows, without another pass over the listing.
-    """
-    listed = planner.lake.objects.select("uri", "size_bytes", "time_created")
-    governed = join_under(listed, datasets(planner.policies, *FOLDER_ROUTES), "target").distinct()
-    file_age = f"({micros(planner.run_time)} - ({file_day(planner.run_time)})) DIV {DAY_MICROS}"
-    folder_age = f"datediff(DATE '{in_utc(planner.run_time).date()}', part_date)"
-    return with_period(
-        with_folder(governed)
-        .groupBy(*DATASET, "part_value", F.expr(f"CASE WHEN route = 'AGED_FILES' THEN {file_age} END AS file_age"))
-        .agg(F.expr("count(*) AS n_objects"), F.expr("sum(size_bytes) AS n_bytes"))
-    ).selectExpr(*DATASET, "week_id", f"coalesce(file_age, {folder_age}) AS age_days", "n_objects", "n_bytes")
-
-
-def sweep(planner: Planner, durations: Sequence[int] = TRIAL_DURATIONS) -> DataFrame:
-    """What each of a planner's folder policies alone would remove with each of the ``durations``."""
-    profile = checkpointed(age_profile(planner))
-    trials = with_week_cutoffs(
-        with_latest_week(planner.policies, profile).withColumn("duration", F.explode(F.lit(list(durations)))),
-        planner.lake.dates,
-    ).selectExpr(
-        *DATASET,
-        "policy_id",
-        "duration AS trial_duration",
-        "cutoff_week",
-        "duration * if(archival_cadence = 'week', 7, 1) AS kept_days",
-    )
-    removed = lookup_join(profile, trials, DATASET).where("week_id < cutoff_week OR age_days > kept_days")
-    every_trial = planner.policies.select("policy_id", F.explode(F.lit(list(durations))).alias("trial_duration"))
-    return (
-        removed.select("policy_id", "trial_duration", "n_objects", "n_bytes")
-        .unionByName(every_trial.selectExpr("*", "0L AS n_objects", "0L AS n_bytes"))
-        .groupBy("policy_id", "trial_duration")
-        .agg(F.expr("sum(n_objects) AS n_objects"), F.expr("sum(n_bytes) AS n_bytes"))
-    )
-
-
-def schedule(planner: Planner) -> DataFrame:
-    """For a planner's clock-driven folder policies: what each daily run from now on removes, and what it leaves."""
-    policies = planner.policies.select(*DATASET, "policy_id", "kept_days")
-    days_left = "CASE WHEN age_days > kept_days THEN 0 ELSE int(kept_days - age_days + 1) END"
-    # The window holds one row per day, not per object. What never goes has no run date and sorts last.
-    later_bytes = """sum(n_bytes) OVER (PARTITION BY policy_id ORDER BY run_date DESC NULLS FIRST
-                                        ROWS UNBOUNDED PRECEDING) - n_bytes"""
-    return (
-        lookup_join(age_profile(planner), policies, DATASET)
-        .groupBy("policy_id", F.expr(f"date_add(DATE '{in_utc(planner.run_time).date()}', {days_left}) AS run_date"))
-        .agg(F.expr("sum(n_objects) AS n_objects"), F.expr("sum(n_bytes) AS n_bytes"))
-        .selectExpr("*", f"{later_bytes} AS bytes_left")
-        .where("run_date IS NOT NULL")
-    )
-
-
-def row_impact(weeks_by_dataset: dict[str, DataFrame], trials: DataFrame, dates: DataFrame) -> DataFrame:
-    """How many weeks and rows of unpartitioned tables some week policies would expire.
-
-    ``weeks_by_dataset`` holds each table's rows with a ``week_id``. ``trials`` has ``policy_id``, ``dataset``,
-    ``duration`` and the ``date_table`` to count in. Each table is read once, whatever the number of trials.
-    """
-    weekly = stacked(*(rows.select(F.lit(name).alias("dataset"), "week_id") for name, rows in weeks_by_dataset.items()))
-    as_dataset = ["'TABLE_WEEK' AS route", "dataset AS target", "'week_id' AS partition_col"]
-    units = checkpointed(weekly.groupBy("dataset", "week_id").count()).selectExpr(*as_dataset, "week_id", "count AS n")
-    policies = trials.selectExpr(
-        "policy_id",
-        "date_table",
-        *as_dataset,
-        "CASE WHEN duration >= 1 THEN duration END AS duration",
-        "if(duration >= 1, 'OK', 'INVALID_DURATION') AS status",
-    )
-    return (
-        with_week_cutoffs(with_latest_week(policies, units), dates)
-        .join(units, DATASET, "left")
-        .groupBy("policy_id", F.expr("target AS dataset"), "latest_week", "cutoff_week", "status")
-        .agg(
-            F.expr("count_if(week_id < cutoff_week) AS n_expired_weeks"),
-            F.expr("sum(if(week_id < cutoff_week, n, 0)) AS n_expired_rows"),
-            F.expr("coalesce(sum(n), 0) AS n_rows"),
-        )
-    )
-
-
 def impact_report(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
     """Put numbers on the dry run, for each policy, each config and the whole lake."""
     return impact(Planner.of_snapshot(spark, data_dir, run_time))
@@ -178,13 +86,3 @@ def impact_report(spark: SparkSession, data_dir: str, run_time: datetime = LISTE
 def exclusive_impact(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
     """Show what each policy deletes that no other does, and so whether pausing it would really keep its data."""
     return exclusive(Planner.of_snapshot(spark, data_dir, run_time))
-
-
-def duration_sweep(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Show how much each folder policy would free under a range of durations, to help choose one."""
-    return sweep(Planner.of_snapshot(spark, data_dir, run_time, FOLDER_ROUTES))
-
-
-def expiry_schedule(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Say on which day the data under clock-driven folder policies will go, if the job runs daily from now on."""
-    return schedule(Planner.of_snapshot(spark, data_dir, run_time, ("PATH_DAY", "AGED_FILES")))

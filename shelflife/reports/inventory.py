@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflife.functions.aggregates import object_totals, summed
 from shelflife.functions.clock import days_between, instant
 from shelflife.functions.paths import directory_of
 from shelflife.functions.values import NULL_PARTITION, as_date, as_number, unescaped
@@ -44,11 +45,7 @@ def partitioned_datasets(objects: DataFrame) -> DataFrame:
         _distinct(objects.where("object_name LIKE '%=%/%'"))
         .selectExpr("*", "left(object_name, locate('/', object_name, instr(object_name, '=')) - 1) AS partition")
         .groupBy("bucket_name", "partition")
-        .agg(
-            F.expr("count(*) AS n_objects"),
-            F.expr("sum(size_bytes) AS n_bytes"),
-            F.expr("max(time_created) AS last_created"),
-        )
+        .agg(*object_totals(), F.expr("max(time_created) AS last_created"))
         .selectExpr(
             "*",
             "concat('gs://', bucket_name, '/', substring_index(partition, '=', 1)) AS named",
@@ -60,8 +57,7 @@ def partitioned_datasets(objects: DataFrame) -> DataFrame:
             F.expr("count(*) AS n_values"),
             F.expr("min(value) AS min_value"),
             F.expr("max(value) AS max_value"),
-            F.expr("sum(n_objects) AS n_objects"),
-            F.expr("sum(n_bytes) AS n_bytes"),
+            *summed("n_objects", "n_bytes"),
             F.expr("max(last_created) AS last_created"),
         )
     )
@@ -73,8 +69,7 @@ def roll_up_folders(objects: DataFrame, old_before: datetime) -> DataFrame:
         _distinct(objects)
         .groupBy("bucket_name", F.expr(f"{directory_of('object_name')} AS prefix"))
         .agg(
-            F.expr("count(*) AS n_objects"),
-            F.expr("sum(size_bytes) AS n_bytes"),
+            *object_totals(),
             F.expr(f"sum(if(time_created < {instant(old_before)}, size_bytes, 0)) AS old_bytes"),
             F.expr("max(time_created) AS newest_created"),
         )
@@ -82,12 +77,7 @@ def roll_up_folders(objects: DataFrame, old_before: datetime) -> DataFrame:
     return (
         with_enclosing_folders(leaves, "prefix")
         .groupBy("bucket_name", "folder", "depth")
-        .agg(
-            F.expr("sum(n_objects) AS n_objects"),
-            F.expr("sum(n_bytes) AS n_bytes"),
-            F.expr("sum(old_bytes) AS old_bytes"),
-            F.expr("max(newest_created) AS newest_created"),
-        )
+        .agg(*summed("n_objects", "n_bytes", "old_bytes"), F.expr("max(newest_created) AS newest_created"))
     )
 
 

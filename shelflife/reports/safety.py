@@ -10,39 +10,13 @@ from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_touching, join_under
 from shelflife.operators.reachability import reach
 from shelflife.operators.unions import stacked
-from shelflife.plans.calendars import coverage
 from shelflife.plans.planner import Planner
-from shelflife.plans.policies import DATASET
-from shelflife.plans.units import file_day
-from shelflife.session import checkpointed, concurrently, fresh_folder
-from shelflife.sinks.tables import write_table
+from shelflife.session import checkpointed
 from shelflife.sources.snapshot import LISTED_AT, Snapshot
 
 RECENT_USE = timedelta(days=14)
 
 
-def policies_to_hold(planner: Planner) -> DataFrame:
-    """Policies whose plan looks like an accident, with the ``reason``.
-
-    ``ALL_EXPIRED``: every dated unit would go, as happens when loads stall under a policy that follows the clock.
-    ``FUTURE_WEEK``: the cutoff was counted back from a week that has not begun.
-    """
-    files = planner.aged_files().selectExpr(*DATASET, f"{file_day(planner.run_time)} AS dated")
-    by_date = planner.units.select(*DATASET, "dated").union(files).where("dated IS NOT NULL").groupBy(*DATASET, "dated")
-    current = coverage(planner.lake.dates, planner.run_time).select("date_table", "current_week")
-    policies = lookup_join(planner.cutoffs, current, ["date_table"], "left").selectExpr(
-        *DATASET, "policy_id", "cutoff", "latest_week > current_week AS ahead"
-    )
-    reason = "CASE WHEN n_expired = n_units THEN 'ALL_EXPIRED' WHEN ahead THEN 'FUTURE_WEEK' END"
-    return (
-        planner.with_rules(by_date.count(), policies)
-        .groupBy("policy_id", "route", "ahead")
-        .agg(F.expr("sum(count) AS n_units"), F.expr("sum(if(dated < cutoff, count, 0)) AS n_expired"))
-        .selectExpr("policy_id", "route", f"{reason} AS reason", "n_units", "n_expired")
-        .where("n_expired > 0 AND reason IS NOT NULL")
-    )
-
-
 def location_overlaps(tables: DataFrame, dropped: DataFrame) -> DataFrame:
     """Pairs of a dropped table and a staying one whose folders are the ``SAME``, or one of which holds the other."""
     going = dropped.selectExpr("table_id AS dropped_table_id", "location AS dropped_location")
@@ -92,26 +66,9 @@ def recent_use(plan: DataFrame, reads: DataFrame, since: datetime, until: dateti
             F.expr("max(read_at) AS last_read"),
         )
     )
-    return lookup_join(located, use, place).select("policy_id", "unit", "unit_kind", "n_reads", "n_readers", "last_read")
-
-
-def wipeout_guard(
-    spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT, output_dir: str | None = None
-) -> DataFrame:
-    """Hold back suspicious policies: write the plan without their units, and those units apart for a second look."""
-    planner = Planner.of_snapshot(spark, data_dir, run_time)
-    held = checkpointed(policies_to_hold(planner))
-    reasons = held.select("policy_id", "reason")
-    plan = checkpointed(lookup_join(planner.plan(), reasons, ["policy_id"], "left", bounded_by=planner.policies))
-    output_dir = output_dir or fresh_folder(spark, "output")
-    concurrently(
-        spark,
-        [
-            lambda: write_table(plan.where("reason IS NULL").drop("reason"), output_dir, "guarded_plan"),
-            lambda: write_table(plan.where("reason IS NOT NULL"), output_dir, "held_units"),
-        ],
+    return lookup_join(located, use, place).select(
+        "policy_id", "unit", "unit_kind", "n_reads", "n_readers", "last_read"
     )
-    return held
 
 
 def shared_location_hazards(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:

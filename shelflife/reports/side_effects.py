@@ -5,9 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflife.functions.aggregates import object_totals
 from shelflife.functions.clock import DAY_MICROS, micros
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_under
+from shelflife.operators.unions import stacked
 from shelflife.plans.cutoffs import expiry_bands
 from shelflife.plans.planner import Planner
 from shelflife.plans.survivors import surviving_catalog
@@ -34,18 +36,15 @@ def collateral(planner: Planner) -> DataFrame:
     tables, partitions = surviving_catalog(planner)
     unpartitioned = tables.join(planner.lake.partitions.select("table_id").distinct(), "table_id", "left_anti")
     staying = checkpointed(
-        partitions.selectExpr("table_id", "'PARTITION' AS unit_kind", "unit", "location")
-        .union(unpartitioned.selectExpr("table_id", "'TABLE'", "full_name", "location"))
-        .where("location IS NOT NULL AND unit IS NOT NULL")
+        stacked(
+            partitions.selectExpr("table_id", "'PARTITION' AS unit_kind", "unit", "location"),
+            unpartitioned.selectExpr("table_id", "'TABLE' AS unit_kind", "full_name AS unit", "location"),
+        ).where("location IS NOT NULL AND unit IS NOT NULL")
     )
     losses = (
         join_under(_first_removers(planner).where("size_bytes > 0"), staying.select("location").distinct(), "location")
         .groupBy("location")
-        .agg(
-            F.expr("min(policy_id) AS policy_id"),
-            F.expr("count(*) AS n_objects"),
-            F.expr("sum(size_bytes) AS n_bytes"),
-        )
+        .agg(F.expr("min(policy_id) AS policy_id"), *object_totals())
     )
     return lookup_join(staying, losses, ["location"]).select(*staying.columns, "policy_id", "n_objects", "n_bytes")
 
@@ -64,8 +63,7 @@ def early_deletes(planner: Planner, minimum_days: dict[str, int] = MINIMUM_DAYS)
         .selectExpr("*", f"(paid_until - {micros(planner.run_time)}) / {DAY_MICROS} AS days_left")
         .groupBy("policy_id", "storage_class")
         .agg(
-            F.expr("count(*) AS n_objects"),
-            F.expr("sum(size_bytes) AS n_bytes"),
+            *object_totals(),
             F.expr(f"sum(size_bytes * days_left) / {2**30} AS billed_gib_days"),
             F.expr("timestamp_micros(max(paid_until)) AS free_from"),
         )

@@ -1,7 +1,8 @@
 -- Every object counted in its bucket's root and in each directory above it.
 -- uses: listed_objects
 WITH placed AS (
-    SELECT *, unnest([''] || [object_name[:i] FOR i IN range(1, length(object_name) + 1) IF object_name[i] = '/']) AS folder
+    SELECT *, unnest([''] || [object_name[:i] FOR i IN range(1, length(object_name) + 1)
+                              IF object_name[i] = '/']) AS folder
     FROM listed_objects
 )
 SELECT bucket_name, folder, (length(folder) - length(replace(folder, '/', '')))::INT AS depth, count(*) AS n_objects,

@@ -6,7 +6,8 @@ WITH levels AS (
 ), tokens AS (
     SELECT *, split_part(level, '=', 1) AS column_name,
            CASE WHEN contains(level, '=') THEN regexp_extract_all(
-               nullif(level[length(column_name) + 2:], '__HIVE_DEFAULT_PARTITION__'), '(?s)%[0-9A-Fa-f]{2}|.') END AS raw
+               nullif(level[length(column_name) + 2:], '__HIVE_DEFAULT_PARTITION__'),
+               '(?s)%[0-9A-Fa-f]{2}|.') END AS raw
     FROM levels
 ), decoded AS (
     SELECT table_id, partition_spec, level_no, column_name,

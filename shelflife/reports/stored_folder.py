@@ -12,7 +12,7 @@ from shelflife.sources.listing import list_objects
 
 
 def data_files(spark: SparkSession, folder: str, week_column: str) -> DataFrame:
-    """The ``path``, ``length``, ``modified_at`` and week of every file of a folder that a reader would take for data."""
+    """The ``path``, ``length``, ``modified_at`` and week of every file in a folder that readers take for data."""
     listing = list_objects(local_frame(spark, [(files.qualified(spark, folder),)], "root string"))
     below = F.expr("substr(uri, length(root) + 1)")
     week = F.regexp_extract(below, f"/{re.escape(week_column)}=([^/]*)/", 1).try_cast("int")

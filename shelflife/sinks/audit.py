@@ -1,12 +1,14 @@
 """The audit trail: an append-only Parquet table, partitioned by run, of every cutoff and every outcome."""
 
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife import files
-from shelflife.functions.clock import run_stamp
+from shelflife.functions.clock import micros, run_stamp
+from shelflife.operators.latest import latest_per_key
 from shelflife.session import local_frame
 
 # A record is about one unit of one policy. It fills in those of the other columns that apply to it.
@@ -51,7 +53,14 @@ class Audit:
         self.run_id = f"{self.run_stamp}-{label}"
         self._path = f"{state_dir}/audit/run_id={self.run_id}"
 
+    @classmethod
+    def of_job(cls, spark: SparkSession, state_dir: str, run_time: datetime, *settings: object) -> "Audit":
+        """The audit of the run that a time and some plain values identify; equal ones give the same run again."""
+        fingerprint = hashlib.sha256(repr((micros(run_time), settings)).encode())
+        return cls(spark, state_dir, run_time, fingerprint.hexdigest()[:12])
+
     def append(self, records: DataFrame) -> None:
+        """Stamp records and add them to the trail. Columns that they lack stay null."""
         given = set(records.columns)
         stamped = records.selectExpr(
             *(f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in _RECORD.items()),
@@ -76,6 +85,10 @@ class Audit:
             return local_frame(self.spark, [], AUDIT_SCHEMA)
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self._path).withColumn("run_id", F.lit(self.run_id))
 
+    def last_records(self) -> DataFrame:
+        """This run's last record of every unit."""
+        return latest_per_key(self.records(), UNIT_KEY, ["logged_at"])
+
     def unsettled(self, units: DataFrame) -> DataFrame:
         """The units for which this run has recorded nothing yet, or only failures."""
         if not self._begun():

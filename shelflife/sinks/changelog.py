@@ -17,7 +17,9 @@ class ChangeLog:
     left in place for readers that still use them.
     """
 
-    def __init__(self, path: str, key: list[str], order: list[str], start: DataFrame, compact_every: int = COMPACT_EVERY):
+    def __init__(
+        self, path: str, key: list[str], order: list[str], start: DataFrame, compact_every: int = COMPACT_EVERY
+    ):
         self.spark = start.sparkSession
         self.path = path
         self.key = key

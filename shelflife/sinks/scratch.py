@@ -81,6 +81,10 @@ class ScratchLake:
             self._own(location)
         spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS {', '.join(map(partition_clause, locations))}")
 
+    def relocate_table(self, spark: SparkSession, table: str, folder: str) -> None:
+        self._own_database(table)
+        spark.sql(f"ALTER TABLE {quoted(table)} SET LOCATION {literal(self._own(folder))}")
+
     def _own_database(self, table: str) -> None:
         if table.partition(".")[0] not in self._databases:
             raise PermissionError(f"{table} is not a table of the scratch lake")

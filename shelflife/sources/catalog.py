@@ -1,4 +1,4 @@
-"""Reading tables and partitions from the session's catalog."""
+"""Reading tables, partitions and calendars from the session's catalog."""
 
 import json
 from collections.abc import Sequence
@@ -107,3 +107,14 @@ def partition_locations(spark: SparkSession, units: Sequence[str]) -> list[str |
         return _location(_details(spark, table, partition_clause(spec)))
 
     return concurrently(spark, [partial(locate, unit) for unit in units])
+
+
+def read_calendar(spark: SparkSession, table: str) -> DataFrame:
+    """A table of fiscal dates in the form that a snapshot has them. Its weeks suffice for cutoffs."""
+    days = spark.table(table)
+    day = "date_short_name" if "date_short_name" in map(str.lower, days.columns) else "NULL"
+    return days.selectExpr(
+        f"{literal(table)} AS date_table",
+        f"string({day}) AS date_short_name",
+        "try_cast(fis_week_id AS int) AS fis_week_id",
+    )

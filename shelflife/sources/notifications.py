@@ -17,9 +17,15 @@ IS_CHANGE = "event_type IN ('CREATE', 'DELETE')"
 
 
 def listed_changes(objects: DataFrame) -> DataFrame:
-    """Each row of a listing as the record of a creation."""
+    """Each row of a listing as the record of a creation. An earlier merge's rows keep the ``event_id`` behind them."""
+    event_id = "event_id" if "event_id" in objects.columns else "bigint(NULL)"
     return objects.selectExpr(
-        *OBJECT, "time_created AS changed_at", "true AS listed", "0L AS event_id", "false AS deleted", "size_bytes"
+        *OBJECT,
+        "time_created AS changed_at",
+        f"{event_id} IS NULL AS listed",
+        f"{event_id} AS event_id",
+        "false AS deleted",
+        "size_bytes",
     )
 
 
@@ -43,12 +49,12 @@ def last_changes(events: DataFrame) -> DataFrame:
 def live_objects(deciding: DataFrame) -> DataFrame:
     """The listing that follows from the deciding record of every object."""
     return deciding.where("NOT deleted").selectExpr(
-        *OBJECT, "size_bytes", "changed_at AS time_created", "if(listed, 'LISTING', 'EVENT') AS origin"
+        *OBJECT, "size_bytes", "changed_at AS time_created", "if(listed, 'LISTING', 'EVENT') AS origin", "event_id"
     )
 
 
 def merge_listing(objects: DataFrame, events: DataFrame) -> DataFrame:
-    """Apply notifications to a listing."""
+    """Apply notifications to a listing. Applying them to the result once more changes nothing."""
     changes = listed_changes(objects).unionByName(notified_changes(events))
     return live_objects(latest_per_key(changes, OBJECT, CHANGE_ORDER))
 
@@ -56,4 +62,5 @@ def merge_listing(objects: DataFrame, events: DataFrame) -> DataFrame:
 def inventory_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the object listing up to date from notifications, which is far cheaper than listing the lake again."""
     lake = Snapshot(spark, data_dir)
-    return write_table(merge_listing(lake.objects, lake.table("object_events")), output_dir, "merged_objects")
+    merged = write_table(merge_listing(lake.objects, lake.table("object_events")), output_dir, "merged_objects")
+    return merged.drop("event_id")

@@ -20,21 +20,28 @@ _SCHEMA = """bucket_name string, hour_start timestamp, n_creates bigint, n_delet
 class HourlyActivity:
     """Keeps a table of hours current, and corrects an hour whenever a late event for it arrives.
 
-    No event is too late, so there is no watermark: the state holds every event id and every hour. On a long-running
-    stream, use the RocksDB state store.
+    By default no event is too late, so the state holds every event id and every hour. With a ``max_delay`` such as
+    ``"30 days"``, hours that are older are final and leave the state.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, burst_deletes: int = BURST_DELETES):
+    def __init__(
+        self, spark: SparkSession, state_dir: str, burst_deletes: int = BURST_DELETES, max_delay: str | None = None
+    ):
         self.state_dir = state_dir
         self.burst_deletes = burst_deletes
+        self.max_delay = max_delay
+        no_hours = local_frame(spark, [], _SCHEMA)
         # Counts only ever grow, so the greatest counts are the newest.
-        self._hours = ChangeLog(f"{state_dir}/hours", _HOUR, ["n_creates", "n_deletes"], local_frame(spark, [], _SCHEMA))
+        self._hours = ChangeLog(f"{state_dir}/hours", _HOUR, ["n_creates", "n_deletes"], no_hours)
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
+        changes = events.where(IS_CHANGE).selectExpr(
+            "event_id", "event_type", "bucket_name", "size_bytes", f"{utc_hour('event_time')} AS hour_start"
+        )
+        if self.max_delay:
+            changes = changes.withWatermark("hour_start", self.max_delay)
         hours = (
-            events.where(IS_CHANGE)
-            .selectExpr("event_id", "event_type", "bucket_name", "size_bytes", f"{utc_hour('event_time')} AS hour_start")
-            .dropDuplicates(["event_id"])
+            changes.dropDuplicates(["event_id", "hour_start"])
             .groupBy(*_HOUR)
             .agg(
                 F.expr("count_if(event_type = 'CREATE') AS n_creates"),

@@ -3,12 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelflife import files
 from shelflife.functions.paths import OBJECT_URI
-from shelflife.operators.joins import lookup_join
+from shelflife.operators.joins import Lookup, lookup_join
 from shelflife.operators.prefixes import with_ancestors
 from shelflife.plans.cutoffs import EXPIRED
 from shelflife.plans.planner import Planner
@@ -74,30 +73,35 @@ class MovingCutoffs:
 class BackfillAlerts:
     """Appends an alert for each object created in a directory that is already past its policy's cutoff.
 
-    The cutoffs are those of the first start and stay fixed. No event is too late, so the state keeps the key of
-    every alert, though not of every event.
+    The cutoffs are those of the first start and stay fixed. By default no event is too late, so the state keeps the
+    key of every alert, though not of every event. With a ``max_delay`` such as ``"30 days"``, it forgets the keys
+    that are older, and events that come later than that raise no alert.
     """
 
-    def __init__(self, planner: Planner, state_dir: str):
+    def __init__(self, planner: Planner, state_dir: str, max_delay: str | None = None):
+        self.spark = planner.policies.sparkSession
         self.state_dir = state_dir
+        self.max_delay = max_delay
         cutoffs = planner.cutoffs_alone().where("cutoff IS NOT NULL").select("policy_id", *DATASET, "cutoff")
-        self._cutoffs = write_once(cutoffs, f"{state_dir}/cutoffs")
-        files.make_folder(cutoffs.sparkSession, f"{state_dir}/alerts")
+        self._cutoffs = Lookup(write_once(cutoffs, f"{state_dir}/cutoffs"))
+        files.make_folder(self.spark, f"{state_dir}/alerts")
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        governed = with_ancestors(_created(events), "target").join(self._cutoffs, "target")
+        if self.max_delay:
+            events = events.withWatermark("event_time", self.max_delay)
+        governed = self._cutoffs.join(with_ancestors(_created(events), "target"), ["target"])
         alerts = (
             with_period(with_folder(governed))
             .where(EXPIRED)
             .select("event_id", "policy_id", "folder", "event_time", "size_bytes")
-            .dropDuplicates(["event_id", "policy_id"])
+            .dropDuplicates(["event_id", "policy_id", "event_time"])
         )
         return alerts.writeStream.format("parquet").options(
             path=f"{self.state_dir}/alerts", checkpointLocation=f"{self.state_dir}/checkpoint"
         )
 
     def read(self) -> DataFrame:
-        return self._cutoffs.sparkSession.read.schema(_ALERT_SCHEMA).parquet(f"{self.state_dir}/alerts")
+        return self.spark.read.schema(_ALERT_SCHEMA).parquet(f"{self.state_dir}/alerts")
 
 
 def stream_week_cutoffs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelflife.functions.clock import DAY_MICROS, micros
 from shelflife.functions.paths import OBJECT_URI
 from shelflife.operators.prefixes import Places
+from shelflife.operators.unions import stacked
 from shelflife.plans.policies import route_in, validate
 from shelflife.session import checkpointed, fresh_folder, local_frame
 from shelflife.sinks.changelog import ChangeLog
@@ -51,9 +52,8 @@ class ExpiryQueue:
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         readings = self._clock.versions().selectExpr("now AS before", "now")
-        before, now = (
-            readings.union(events.selectExpr("NULL", "unix_micros(event_time)")).agg(F.max("before"), F.max("now")).first()
-        )
+        times = stacked(readings, events.selectExpr("unix_micros(event_time) AS now"))
+        before, now = times.agg(F.max("before"), F.max("now")).first()
         passed = self._records.versions().where(
             f"NOT due AND due_at >= timestamp_micros({before}) AND due_at < timestamp_micros({now})"
         )

@@ -56,7 +56,7 @@ class RollingFolder:
         cutoff = next((oldest for latest, oldest in window_ends if latest in loaded), None)
         expired = [(0, "FOLDER", uri, uri, cutoff) for week, uri in loaded.items() if cutoff and week < cutoff]
         if expired:
-            outcomes = delete_locations(local_frame(spark, expired, _EXPIRED_SCHEMA), self.store, Pace())
+            outcomes = delete_locations(local_frame(spark, expired, _EXPIRED_SCHEMA), self.store, Pace(), len(expired))
             Audit(spark, self.state_dir, datetime.now(UTC), f"batch-{batch_id}").append(outcomes)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
@@ -78,7 +78,8 @@ def stream_scores_rolling_window(
     scratch = ScratchLake(spark)
     folder = scratch.uri("scores")
     weeks = calendar.weeks if calendar else []
-    replay(scores, RollingFolder(folder, "cadence_week", duration, weeks, scratch, fresh_folder(spark, "stream")).writer)
+    rolling = RollingFolder(folder, "cadence_week", duration, weeks, scratch, fresh_folder(spark, "stream"))
+    replay(scores, rolling.writer)
     return (
         spark.read.schema(scores.schema)
         .parquet(folder)

@@ -1,7 +1,9 @@
 -- Every create notification with the directory, week and date that its object has under each policy.
 -- uses: valid_policies
 WITH created AS (
-    SELECT DISTINCT *, 'gs://' || bucket_name || '/' || object_name AS uri FROM object_events WHERE event_type = 'CREATE'
+    SELECT DISTINCT *, 'gs://' || bucket_name || '/' || object_name AS uri
+    FROM object_events
+    WHERE event_type = 'CREATE'
 ), covered AS (
     SELECT *, string_split(uri[length(target) + 2:], '/')[:-2] AS directories,
            if(route = 'SCORE_FOLDERS', 'scores_', partition_col || '=') AS opening

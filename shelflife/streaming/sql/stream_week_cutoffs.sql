@@ -1,7 +1,9 @@
 -- Week cutoffs before and after the notified objects are added.
 -- uses: created_in_folders, covered_objects, policy_cutoffs
 WITH folders AS (
-    SELECT policy_id, folder, week_id FROM covered_objects UNION SELECT policy_id, folder, week_id FROM created_in_folders
+    SELECT policy_id, folder, week_id FROM covered_objects
+    UNION
+    SELECT policy_id, folder, week_id FROM created_in_folders
 ), latest AS (
     SELECT policy_id, max(week_id) AS latest_week FROM folders GROUP BY ALL
 )

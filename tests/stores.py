@@ -68,6 +68,9 @@ class MoodyStore:
     def drop_table(self, spark, table: str) -> None:
         self.lake.drop_table(spark, table)
 
+    def relocate_table(self, spark, table: str, folder: str) -> None:
+        self.lake.relocate_table(spark, table, folder)
+
     def drop_partitions(self, spark, table: str, locations: dict) -> None:
         if any(self.refuse in spec for spec in locations):
             raise PermissionError("access denied")

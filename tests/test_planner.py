@@ -9,7 +9,7 @@ import pytest
 
 from shelflife.definitions import definition
 from shelflife.plans import dry_run, manifest, revisions
-from shelflife.reports import impact
+from shelflife.reports import durations
 from tests.comparison import run_sql
 from tests.lakes import days_ago, iso_calendar, listed, policy, write_snapshot
 
@@ -108,7 +108,7 @@ def test_only_clock_routes_expire_more_as_time_passes(spark, snapshot, plan):
 
 
 def test_a_longer_duration_never_removes_more(spark, awkward_snapshot):
-    rows = impact.duration_sweep(spark, awkward_snapshot).orderBy("policy_id", "trial_duration").collect()
+    rows = durations.duration_sweep(spark, awkward_snapshot).orderBy("policy_id", "trial_duration").collect()
     assert all(a.n_objects >= b.n_objects for a, b in zip(rows, rows[1:]) if a.policy_id == b.policy_id)
 
 
