@@ -41,5 +41,8 @@ def forecast_intake(objects: DataFrame, run_time: datetime, history: int = 12, h
 
 
 def storage_growth_forecast(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Forecast how many bytes the next 15 weeks, one usual retention window, will bring to each bucket."""
+    """Forecast how many bytes the next 15 weeks, one usual retention window, will bring to each bucket.
+
+    One row per bucket that took in data in the last twelve full weeks, with the straight line fitted to those weeks.
+    """
     return forecast_intake(Snapshot(spark, data_dir).objects, run_time)

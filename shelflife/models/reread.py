@@ -119,6 +119,9 @@ def reread_risk(objects: DataFrame, reads: DataFrame, split: datetime, output_di
 def reread_risk_model(
     spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT, output_dir: str | None = None
 ) -> DataFrame:
-    """Score every directory as of four weeks before the run, beside whether it was in fact read since."""
+    """Score every directory as of four weeks before the run, beside whether it was in fact read since.
+
+    A low ``probability`` marks what is safe to delete. The fitted ``model`` and its ``evaluation`` are saved as well.
+    """
     lake = Snapshot(spark, data_dir)
     return reread_risk(lake.objects, lake.served_reads, run_time - HORIZON, output_dir or fresh_folder(spark, "output"))

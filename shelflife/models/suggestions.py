@@ -134,6 +134,9 @@ def suggest(policies: DataFrame, lake: Inventory, reads: DataFrame) -> DataFrame
 
 
 def suggest_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a path, cadence, partition column and duration for the data sets that no policy covers."""
+    """Propose a path, cadence, partition column and duration for the data sets that no policy covers.
+
+    One row per data set, ready to be used as a config entry, with its size, its use and the peers it was learned from.
+    """
     lake = Snapshot(spark, data_dir)
     return suggest(checkpointed(validate(lake.entries)), lake, lake.served_reads)

@@ -50,10 +50,16 @@ def coverage(dates: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def calendar_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the weeks of every fiscal calendar from newest to oldest."""
+    """Rank the weeks of every fiscal calendar from newest to oldest.
+
+    One row per calendar and week, with the days that it spans. Cutoffs count back along this order.
+    """
     return rank_weeks(Snapshot(spark, data_dir).dates)
 
 
 def calendar_latest(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Show how far each calendar reaches; one that ends before the data does silently stops week policies."""
+    """Show how far each calendar reaches; one that ends before the data does silently stops week policies.
+
+    One row per calendar, with its last day and week, the week of the run date, and the number of days it skips.
+    """
     return coverage(Snapshot(spark, data_dir).dates, run_time)

@@ -27,44 +27,69 @@ def _partition_verdicts(planner: Planner, verdict: tuple[str, ...]) -> DataFrame
 
 
 def policy_cutoffs(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """The oldest week or moment that each policy keeps, or the status that explains why it has none."""
+    """The oldest week or moment that each policy keeps, or the status that explains why it has none.
+
+    One row per policy. Routes that follow the data have a ``latest_week`` and a ``cutoff_week``, and routes that follow
+    the clock a ``cutoff_time``.
+    """
     cutoffs = Planner.of_snapshot(spark, data_dir, run_time).cutoffs_alone()
     return cutoffs.select("policy_id", "route", "status", "latest_week", "cutoff_week", "cutoff_time")
 
 
 def plan_path_week_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every week directory of the week-partitioned folders, with its size and whether it has expired."""
+    """Every week directory of the week-partitioned folders, with its size and whether it has expired.
+
+    One row per policy and directory. The cutoff is counted back from the folder's latest week, not from today.
+    """
     return _folder_verdicts(Planner.of_snapshot(spark, data_dir, LISTED_AT, ("PATH_WEEK",)), _BY_WEEK)
 
 
 def plan_path_date_partitions(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Every date directory of the date-partitioned folders, with its size and whether it has expired."""
+    """Every date directory of the date-partitioned folders, with its size and whether it has expired.
+
+    One row per policy and directory. A date may be written with or without dashes; any other value stays.
+    """
     return _folder_verdicts(Planner.of_snapshot(spark, data_dir, run_time, ("PATH_DAY",)), _BY_DATE)
 
 
 def plan_score_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ``scores_<week>`` directory of the score folders, with its size and whether it has expired."""
+    """Every ``scores_<week>`` directory of the score folders, with its size and whether it has expired.
+
+    One row per policy and directory directly below its folder. The cutoff is counted back from the latest of them.
+    """
     return _folder_verdicts(Planner.of_snapshot(spark, data_dir, LISTED_AT, ("SCORE_FOLDERS",)), _BY_WEEK)
 
 
 def plan_aged_files(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """The files of unpartitioned folders that were created before their policy's cutoff."""
+    """The files of unpartitioned folders that were created before their policy's cutoff.
+
+    One row per policy and file, at any depth and markers included. A file without a creation time stays.
+    """
     planner = Planner.of_snapshot(spark, data_dir, run_time, ("AGED_FILES",))
     return planner.expired_files().select("policy_id", "uri", "size_bytes", "time_created", "cutoff_time")
 
 
 def plan_table_week_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every partition of the week-partitioned tables, and whether it has expired."""
+    """Every partition of the week-partitioned tables, and whether it has expired.
+
+    One row per policy and partition. Weeks compare as numbers; the null partition stays and is never the latest.
+    """
     return _partition_verdicts(Planner.of_snapshot(spark, data_dir, LISTED_AT, ("TABLE_WEEK",)), _BY_WEEK)
 
 
 def plan_table_date_partitions(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Every partition of the date-partitioned tables, and whether it has expired."""
+    """Every partition of the date-partitioned tables, and whether it has expired.
+
+    One row per policy and partition. The cutoff follows the clock, so a table that is not loaded any more empties.
+    """
     return _partition_verdicts(Planner.of_snapshot(spark, data_dir, run_time, ("TABLE_DAY",)), _BY_DATE)
 
 
 def plan_aged_tables(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Every table that matches a policy's name pattern, and whether it was created too long ago."""
+    """Every table that matches a policy's name pattern, and whether it was created too long ago.
+
+    One row per policy and table. Views and temporary tables never match, and an unreadable creation time stays.
+    """
     planner = Planner.of_snapshot(spark, data_dir, run_time, ("AGED_TABLES",))
     verdicts = planner.verdicts(table_units(planner.lake.tables, datasets(planner.policies)))
     return verdicts.select("policy_id", "table_id", "table_name", "created_at", "cutoff_date", "expired")
@@ -73,5 +98,9 @@ def plan_aged_tables(spark: SparkSession, data_dir: str, run_time: datetime = LI
 def retention_plan(
     spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT, output_dir: str | None = None
 ) -> DataFrame:
-    """Write and return every table, partition, directory and file that some policy would delete."""
+    """Write and return every table, partition, directory and file that some policy would delete.
+
+    This is the dry run: one row per policy and expired ``unit``, with the ``location`` of its data if that is known and
+    safe to remove. The table is called ``plan``.
+    """
     return write_table(Planner.of_snapshot(spark, data_dir, run_time).plan(), output_dir, "plan")

@@ -99,20 +99,31 @@ def recheck(removed: DataFrame, events: DataFrame) -> DataFrame:
 def delete_manifest(
     spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT, output_dir: str | None = None
 ) -> DataFrame:
-    """Write and return the objects to delete, including the data of dropped tables and partitions."""
+    """Write and return the objects to delete, including the data of dropped tables and partitions.
+
+    One row per object, with the lowest policy that removes it and the number that do. An object goes as soon as one
+    policy expires it, even if another would keep it. The table is called ``manifest``.
+    """
     removed = manifest(Planner.of_snapshot(spark, data_dir, run_time))
     return write_table(removed.drop("time_created"), output_dir, "manifest")
 
 
 def recursive_delete_roots(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Shrink the manifest to the fewest deletes, for stores that remove a whole directory in one request."""
+    """Shrink the manifest to the fewest deletes, for stores that remove a whole directory in one request.
+
+    One row per topmost directory of which nothing survives, and one per removed file outside such directories.
+    """
     return delete_roots(Planner.of_snapshot(spark, data_dir, run_time))
 
 
 def stale_plan_recheck(
     spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT, output_dir: str | None = None
 ) -> DataFrame:
-    """Check the manifest against later changes, and write the part of it that is still safe to delete."""
+    """Check the manifest against later changes, and write the part of it that is still safe to delete.
+
+    One row per manifest object, with the verdict ``PROCEED``, ``REWRITTEN`` or ``ALREADY_GONE``. Those that may proceed
+    are written to ``rechecked_manifest``.
+    """
     removed = manifest(Planner.of_snapshot(spark, data_dir, run_time))
     checked = checkpointed(recheck(removed, Snapshot(spark, data_dir).table("object_events")))
     write_table(checked.where("verdict = 'PROCEED'").select(*removed.columns), output_dir, "rechecked_manifest")

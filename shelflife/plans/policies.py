@@ -71,7 +71,11 @@ def datasets(policies: DataFrame, *routes: str) -> DataFrame:
 
 
 def policy_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give every config entry its status and route, and quarantine the rejected ones as they were written."""
+    """Give every config entry its status and route, and quarantine the rejected ones as they were written.
+
+    One row per entry. The status is ``OK`` or the first fault found: ``BAD_POLICY`` for a missing field,
+    ``UNKNOWN_CADENCE``, ``INVALID_DURATION`` or ``BAD_PATH``. The quarantine table is ``rejected_policies``.
+    """
     entries = Snapshot(spark, data_dir).entries
     write_table(rejected_entries(entries), output_dir, "rejected_policies")
     return validate(entries).select("policy_id", "status", "route", "target", "duration")

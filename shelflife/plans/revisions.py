@@ -85,7 +85,11 @@ def change_impact(current: DataFrame, proposed: DataFrame, lake: Inventory, run_
 
 
 def policy_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the submitted revisions into the policy table, write the result, and return what changed."""
+    """Merge the submitted revisions into the policy table, write the result, and return what changed.
+
+    A config's newest usable revision replaces all its entries. One row per config and entry key, with its ``action``.
+    In the new ``retention_policies`` table, entries that existed before keep their id.
+    """
     lake = Snapshot(spark, data_dir)
     changes, first_free_id = saved_with(
         entry_changes(lake.entries, lake.table("config_revisions")), "coalesce(max(old_policy_id), 0) + 1"
@@ -95,7 +99,10 @@ def policy_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def config_change_impact(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Show how much data the submitted revisions would newly delete or spare, before they take effect."""
+    """Show how much data the submitted revisions would newly delete or spare, before they take effect.
+
+    One row per bucket and ``effect``. An object that goes either way is not counted, whichever policy removes it.
+    """
     lake = Snapshot(spark, data_dir)
     proposed = entry_changes(lake.entries, lake.table("config_revisions")).where("action != 'DELETE'")
     return change_impact(lake.entries, proposed, lake, run_time)

@@ -53,12 +53,18 @@ def dangling(objects: DataFrame, partitions: DataFrame) -> DataFrame:
 
 
 def orphan_table_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find files that no partition points to, such as those left behind by dropped external partitions."""
+    """Find files that no partition points to, such as those left behind by dropped external partitions.
+
+    One row per partitioned table and directory under it with such files. No table policy will ever delete them.
+    """
     lake = Snapshot(spark, data_dir)
     return orphan_folders(lake.objects, lake.tables, lake.partitions)
 
 
 def dangling_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find partitions whose data files are gone, as happens when a table's files are deleted by path."""
+    """Find partitions whose data files are gone, as happens when a table's files are deleted by path.
+
+    One row per such partition, with the empty markers that are left and the rows that the catalog still claims.
+    """
     lake = Snapshot(spark, data_dir)
     return dangling(lake.objects, lake.partitions)

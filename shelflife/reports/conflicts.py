@@ -77,6 +77,9 @@ def conflicts(policies: DataFrame, lake: Inventory, run_time: datetime) -> DataF
 
 
 def policy_conflicts(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Find folder policies, from any config, that delete objects which another policy means to keep."""
+    """Find folder policies, from any config, that delete objects which another policy means to keep.
+
+    One row per removing and keeping policy, with the objects and bytes at stake. In a run, the removing one wins.
+    """
     lake = Snapshot(spark, data_dir)
     return conflicts(checkpointed(validate(lake.entries)), lake, run_time)

@@ -137,12 +137,18 @@ def row_impact(weeks_by_dataset: dict[str, DataFrame], trials: DataFrame, dates:
 
 
 def duration_sweep(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Show how much each folder policy would free under a range of durations, to help choose one."""
+    """Show how much each folder policy would free under a range of durations, to help choose one.
+
+    One row per policy and duration in ``TRIAL_DURATIONS``, counted in the policy's own cadence.
+    """
     return sweep(Planner.of_snapshot(spark, data_dir, run_time, FOLDER_ROUTES))
 
 
 def expiry_schedule(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Say on which day the data under clock-driven folder policies will go, if the job runs daily from now on."""
+    """Say on which day the data under clock-driven folder policies will go, if the job runs daily from now on.
+
+    One row per policy and day on which something goes, with the bytes left afterwards if nothing new arrives.
+    """
     return schedule(Planner.of_snapshot(spark, data_dir, run_time, _CLOCK_FOLDER_ROUTES))
 
 

@@ -145,12 +145,19 @@ def ungoverned(policies: DataFrame, lake: Inventory) -> DataFrame:
 
 
 def week_window_health(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """For data kept by fiscal week, show stalled loads and weeks missing from the kept window."""
+    """For data kept by fiscal week, show stalled loads and weeks missing from the kept window.
+
+    One row per policy that has a week cutoff. ``weeks_behind`` is how far its latest week trails that of the run.
+    """
     return window_health(Planner.of_snapshot(spark, data_dir, run_time, WEEK_ROUTES))
 
 
 def unexpirable_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find data that its folder policy can never delete, because its directory or time can't be read."""
+    """Find data that its folder policy can never delete, because its directory or time can't be read.
+
+    One row per policy and reason, with an example: ``NO_PARTITION`` outside any directory that the policy names,
+    ``BAD_VALUE`` in one without a week or date, and ``NO_TIME`` for a file without a creation time.
+    """
     lake = Snapshot(spark, data_dir)
     return unexpirable(checkpointed(validate(lake.entries)), lake.objects)
 
@@ -166,6 +173,9 @@ def partition_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ungoverned_storage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the stored data that no valid policy covers and that therefore grows without end."""
+    """Measure the stored data that no valid policy covers and that therefore grows without end.
+
+    One row per bucket and top folder. A table policy covers the folders of its tables and of their partitions.
+    """
     lake = Snapshot(spark, data_dir)
     return ungoverned(checkpointed(validate(lake.entries)), lake)

@@ -135,12 +135,18 @@ def deleted_by_others(planner: Planner, events: DataFrame) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each earlier run, and show which runs left failures behind."""
+    """Sum up each earlier run, and show which runs left failures behind.
+
+    One row per run, with its date stamp, the units deleted, missing and failed in the end, and the bytes freed.
+    """
     return summarise_runs(Snapshot(spark, data_dir).table("deletion_log"))
 
 
 def failed_delete_retries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write and return the retry list: units that are still failing, and since when."""
+    """Write and return the retry list: units that are still failing, and since when.
+
+    One row per policy and unit, over all runs, with the first line of its last error. The table is ``retry_list``.
+    """
     return write_table(still_failing(Snapshot(spark, data_dir).table("deletion_log")), output_dir, "retry_list")
 
 
@@ -153,13 +159,20 @@ def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deletion_verification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prove that logged deletes took effect, by listing those that are still there or were written again."""
+    """Prove that logged deletes took effect, by listing those that are still there or were written again.
+
+    One row per unit. Files and folders are ``REWRITTEN`` if all their objects are newer than the delete and otherwise
+    ``STILL_THERE``; tables and partitions are ``IN_CATALOG``.
+    """
     lake = Snapshot(spark, data_dir)
     return still_present(lake.table("deletion_log"), lake)
 
 
 def reads_after_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which policies deleted data that readers later asked for, a sign that the retention is too short."""
+    """Show which policies deleted data that readers later asked for, a sign that the retention is too short.
+
+    One row per policy, with the requests that found nothing, their readers, and the deleted units that they sought.
+    """
     lake = Snapshot(spark, data_dir)
     return missed_reads(lake.table("deletion_log"), lake.reads)
 

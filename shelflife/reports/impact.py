@@ -79,10 +79,16 @@ def exclusive(planner: Planner) -> DataFrame:
 
 
 def impact_report(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Put numbers on the dry run, for each policy, each config and the whole lake."""
+    """Put numbers on the dry run, for each policy, each config and the whole lake.
+
+    One row per ``scope``, with the units, objects, bytes and catalog row counts that would go, zeros included.
+    """
     return impact(Planner.of_snapshot(spark, data_dir, run_time))
 
 
 def exclusive_impact(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Show what each policy deletes that no other does, and so whether pausing it would really keep its data."""
+    """Show what each policy deletes that no other does, and so whether pausing it would really keep its data.
+
+    One row per valid policy. Zero means that it expires nothing today, or nothing that other policies would keep.
+    """
     return exclusive(Planner.of_snapshot(spark, data_dir, run_time))

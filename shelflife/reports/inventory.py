@@ -106,20 +106,32 @@ def age_quantiles(objects: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def partition_spec_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the catalog's partition strings into typed column values, level by level."""
+    """Turn the catalog's partition strings into typed column values, level by level.
+
+    One row per partition and level, with its unescaped value as text and, where it is one, as number and date.
+    """
     return spec_levels(Snapshot(spark, data_dir).table("catalog_partitions"))
 
 
 def path_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover every partitioned data set in the lake, with its partition column, values and size."""
+    """Discover every partitioned data set in the lake, with its partition column, values and size.
+
+    One row per folder and outermost partition column, whether or not a policy governs it.
+    """
     return partitioned_datasets(Snapshot(spark, data_dir).objects)
 
 
 def folder_age_rollup(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Show where old data piles up: objects, bytes and bytes older than 15 weeks for every directory."""
+    """Show where old data piles up: objects, bytes and bytes older than 15 weeks for every directory.
+
+    One row per bucket and folder at every depth, the bucket's root included, each covering all that lies below it.
+    """
     return roll_up_folders(Snapshot(spark, data_dir).objects, run_time - OLD_AFTER)
 
 
 def approx_object_age_quantiles(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Profile the age and size of stored objects, per bucket and for the whole lake."""
+    """Profile the age and size of stored objects, per bucket and for the whole lake.
+
+    The whole lake has a null bucket. Counts are exact; quantiles miss their rank by well under one percent.
+    """
     return age_quantiles(Snapshot(spark, data_dir).objects, run_time)

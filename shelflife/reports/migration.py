@@ -75,10 +75,17 @@ def text_order_check(planner: Planner) -> DataFrame:
 
 
 def loose_path_rule_diff(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """List the objects on which the innermost-directory rule and the named-column rule disagree."""
+    """List the objects on which the innermost-directory rule and the named-column rule disagree.
+
+    One row per policy and object. ``LOOSE_ONLY`` is data that the looser rule destroys although it should stay, and
+    ``STRICT_ONLY`` expired data that it overlooks.
+    """
     return rule_differences(Planner.of_snapshot(spark, data_dir, run_time, ("PATH_WEEK", "PATH_DAY")))
 
 
 def latest_partition_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the tables on which a cleanup that orders partitions as text stalls or counts from the wrong week."""
+    """Find the tables on which a cleanup that orders partitions as text stalls or counts from the wrong week.
+
+    One row per policy on a week-partitioned table, with the week found each way and whether the two agree.
+    """
     return text_order_check(Planner.of_snapshot(spark, data_dir, LISTED_AT, ("TABLE_WEEK",)))

@@ -72,18 +72,28 @@ def recent_use(plan: DataFrame, reads: DataFrame, since: datetime, until: dateti
 
 
 def shared_location_hazards(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Warn where removing an expired table's folder would also destroy data of a table that stays."""
+    """Warn where removing an expired table's folder would also destroy data of a table that stays.
+
+    One row per dropped and staying table whose folders are the ``SAME``, or where the dropped one ``CONTAINS`` the
+    other or lies ``INSIDE`` it.
+    """
     planner = Planner.of_snapshot(spark, data_dir, run_time, ("AGED_TABLES",))
     return location_overlaps(planner.lake.tables, checkpointed(planner.dropped_tables()))
 
 
 def broken_views(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Find every view that would stop working once the expired tables are dropped."""
+    """Find every view that would stop working once the expired tables are dropped.
+
+    One row per view, with the number of dropped tables behind it and the ``hops`` through views to the nearest.
+    """
     planner = Planner.of_snapshot(spark, data_dir, run_time, ("AGED_TABLES",))
     return dependent_views(planner.lake.tables, checkpointed(planner.dropped_tables()))
 
 
 def expired_but_read(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Warn about planned deletes of data that was still read in the two weeks before the run."""
+    """Warn about planned deletes of data that was still read in the two weeks before the run.
+
+    One row per plan row that was read with success, with its reads, its readers and the last read.
+    """
     plan = Planner.of_snapshot(spark, data_dir, run_time).plan()
     return recent_use(plan, Snapshot(spark, data_dir).served_reads, run_time - RECENT_USE, run_time)

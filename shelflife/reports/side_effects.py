@@ -71,10 +71,16 @@ def early_deletes(planner: Planner, minimum_days: dict[str, int] = MINIMUM_DAYS)
 
 
 def collateral_data_loss(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Warn about tables and partitions that stay in the catalog but would lose files to another policy."""
+    """Warn about tables and partitions that stay in the catalog but would lose files to another policy.
+
+    One row per such partition or unpartitioned table, with what it loses and the lowest policy at fault.
+    """
     return collateral(Planner.of_snapshot(spark, data_dir, run_time))
 
 
 def early_delete_charges(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
-    """Show which policies delete cold objects so early that their storage is billed anyway."""
+    """Show which policies delete cold objects so early that their storage is billed anyway.
+
+    One row per policy and storage class, with the storage paid for in vain and the time from which none would be.
+    """
     return early_deletes(Planner.of_snapshot(spark, data_dir, run_time))

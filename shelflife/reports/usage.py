@@ -63,11 +63,17 @@ def working_set(reads: DataFrame) -> DataFrame:
 
 
 def approx_read_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how old data is when it is read under each folder policy."""
+    """Estimate how old data is when it is read under each folder policy.
+
+    One row per policy whose data was read. A high quantile near ``kept_days`` means that readers use all that is kept.
+    """
     lake = Snapshot(spark, data_dir)
     return read_age_quantiles(checkpointed(validate(lake.entries)), lake.objects, lake.served_reads)
 
 
 def approx_working_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many objects are in use, and by how many readers, to compare with what is kept."""
+    """Estimate how many objects are in use, and by how many readers, to compare with what is kept.
+
+    One row per bucket and week from Monday, and totals with a null week or bucket. Expect an error of one percent.
+    """
     return working_set(Snapshot(spark, data_dir).served_reads)

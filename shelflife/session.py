@@ -21,6 +21,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Unlike the default, this type has statistics that filters can use, and other tools read it as UTC.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The jobs are made of many short stages. These three keep planning and compiling from outweighing them.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 CONCURRENT_REQUESTS = 8

@@ -97,7 +97,11 @@ def read_config(spark: SparkSession, config_path: str) -> DataFrame:
 
 
 def config_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read every submitted config into its entries, and quarantine the unreadable ones with their text."""
+    """Read every submitted config into its entries, and quarantine the unreadable ones with their text.
+
+    One row per revision and entry, with the entry's fields as text. A config without entries shows as one ``EMPTY`` row
+    and an unusable one as ``UNREADABLE``; the latter are also written to ``unreadable_configs``.
+    """
     revisions = Snapshot(spark, data_dir).table("config_revisions")
     parsed = parse_documents(revisions)
     write_table(parsed.where("entry_map IS NULL").select(*revisions.columns), output_dir, "unreadable_configs")

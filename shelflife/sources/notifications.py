@@ -60,7 +60,11 @@ def merge_listing(objects: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def inventory_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the object listing up to date from notifications, which is far cheaper than listing the lake again."""
+    """Bring the object listing up to date from notifications, which is far cheaper than listing the lake again.
+
+    One row per object that exists after the last notification, with the ``origin`` of its size and time. The table,
+    ``merged_objects``, can be the listing of the next merge.
+    """
     lake = Snapshot(spark, data_dir)
     merged = write_table(merge_listing(lake.objects, lake.table("object_events")), output_dir, "merged_objects")
     return merged.drop("event_id")

@@ -61,7 +61,10 @@ class HourlyActivity:
 
 
 def stream_delete_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream a snapshot's notifications, and return every bucket's hours with bursts of deletion flagged."""
+    """Stream a snapshot's notifications, and return every bucket's hours with bursts of deletion flagged.
+
+    One row per bucket and UTC hour with creates or deletes. An hour with ``BURST_DELETES`` or more deletes is a burst.
+    """
     activity = HourlyActivity(spark, output_dir or fresh_folder(spark, "stream"))
     replay(Snapshot(spark, data_dir).table("object_events"), activity.writer)
     return activity.read()

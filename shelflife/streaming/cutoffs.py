@@ -105,7 +105,10 @@ class BackfillAlerts:
 
 
 def stream_week_cutoffs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream a snapshot's notifications, and report how far each cutoff moved and how many directories it passed."""
+    """Stream a snapshot's notifications, and report how far each cutoff moved and how many directories it passed.
+
+    One row per folder policy that counts in weeks, with its cutoff before the first and after the last notification.
+    """
     planner = Planner.of_snapshot(spark, data_dir, LISTED_AT, ("PATH_WEEK", "SCORE_FOLDERS"))
     cutoffs = MovingCutoffs(planner, output_dir or fresh_folder(spark, "stream"))
     replay(Snapshot(spark, data_dir).table("object_events"), cutoffs.writer)
@@ -119,7 +122,10 @@ def stream_week_cutoffs(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_expired_on_arrival(
     spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream a snapshot's notifications, and return the alerts for backfills that will be deleted again."""
+    """Stream a snapshot's notifications, and return the alerts for backfills that will be deleted again.
+
+    One row per create notification and policy under which its directory had expired already.
+    """
     planner = Planner.of_snapshot(spark, data_dir, run_time, DIRECTORY_ROUTES)
     alerts = BackfillAlerts(planner, output_dir or fresh_folder(spark, "stream"))
     replay(Snapshot(spark, data_dir).table("object_events"), alerts.writer)

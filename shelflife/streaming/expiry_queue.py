@@ -73,7 +73,10 @@ class ExpiryQueue:
 def stream_file_expiry(
     spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream a snapshot's notifications, and return the files that are due once the last has been seen."""
+    """Stream a snapshot's notifications, and return the files that are due once the last has been seen.
+
+    One row per policy and file, with the time at which it fell due. An overwrite makes a file young again.
+    """
     lake = Snapshot(spark, data_dir)
     queue = ExpiryQueue(validate(lake.entries), lake.objects, run_time, output_dir or fresh_folder(spark, "stream"))
     replay(lake.table("object_events"), queue.writer)

@@ -19,7 +19,7 @@ class CurrentListing:
 
     def __init__(self, objects: DataFrame, state_dir: str):
         self.state_dir = state_dir
-        self._records = ChangeLog(f"{state_dir}/listing", OBJECT, CHANGE_ORDER, listed_changes(objects).distinct())
+        self._records = ChangeLog(f"{state_dir}/listing", OBJECT, CHANGE_ORDER, listed_changes(objects))
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         self._records.upsert(batch_id, last_changes(events))
@@ -33,7 +33,10 @@ class CurrentListing:
 
 
 def stream_inventory_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream a snapshot's notifications into its listing, and sum up the stored result per bucket."""
+    """Stream a snapshot's notifications into its listing, and sum up the stored result per bucket.
+
+    The listing ends as a batch merge would leave it, in whatever order and batches the notifications come.
+    """
     lake = Snapshot(spark, data_dir)
     listing = CurrentListing(lake.objects, output_dir or fresh_folder(spark, "stream"))
     replay(lake.table("object_events"), listing.writer)

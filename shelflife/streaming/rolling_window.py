@@ -71,7 +71,10 @@ class RollingFolder:
 def stream_scores_rolling_window(
     spark: SparkSession, data_dir: str, date_table: str = "mart_retail.dates", duration: int = 15
 ) -> DataFrame:
-    """Stream a snapshot's score rows into a rolling folder in a scratch lake, and sum up the weeks that remain."""
+    """Stream a snapshot's score rows into a rolling folder in a scratch lake, and sum up the weeks that remain.
+
+    Expired weeks are really deleted after every batch, and so are rows that arrive late for them.
+    """
     lake = Snapshot(spark, data_dir)
     scores = lake.table("score_rows")
     calendar = week_lists(lake.dates.where(F.col("date_table") == date_table)).first()

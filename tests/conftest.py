@@ -5,20 +5,22 @@ from pathlib import Path
 
 import pytest
 
-from shelflife.session import build_session
+from shelflife.session import build_session, local_frame
 from shelflife.sinks.scratch import ScratchLake
-from tests.lakes import AwkwardLake
+from tests.lakes import AwkwardLake, iso_calendar
+
+# Tests run many small plans once each, so a quick start counts for more than peak speed.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session's time zone is far from UTC on purpose: no result may depend on it."""
+    """The session's time zone is far from UTC on purpose: no result may depend on it. A task gets two tries."""
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
-            # Tests run many small plans once each, so a quick start counts for more than peak speed.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=400m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "4",
@@ -40,6 +42,15 @@ def awkward_snapshot(tmp_path_factory) -> str:
     return AwkwardLake(seed=1).write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def calendar(spark) -> str:
+    """The name of a dates table in the catalog."""
+    lake = ScratchLake(spark)
+    days = [(day["date_short_name"], str(day["fis_week_id"])) for day in iso_calendar()]
+    rows = local_frame(spark, days, "date_short_name string, fis_week_id string")
+    return lake.add_table(f"{lake.add_database(spark)}.dates", rows)
+
+
 @pytest.fixture
 def lake(spark) -> ScratchLake:
     return ScratchLake(spark)

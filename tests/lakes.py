@@ -110,7 +110,8 @@ class AwkwardLake:
 
     def _time(self) -> datetime:
         """Whole days from the run time, give or take a microsecond, so that many fall exactly on a cutoff."""
-        return days_ago(self._pick([-1, 0, 1, 2, 7, 14, 21, 30, 40, 60, 110])) + self._pick([-1, 0, 0, 1]) * timedelta.resolution
+        days = self._pick([-1, 0, 1, 2, 7, 14, 21, 30, 40, 60, 110])
+        return days_ago(days) + self._pick([-1, 0, 0, 1]) * timedelta.resolution
 
     def _place(self) -> str:
         return f"gs://{self._pick(BUCKETS)}/{self._pick(FOLDERS)}"
@@ -122,16 +123,20 @@ class AwkwardLake:
     def _levels(self) -> str:
         return "/".join(self._level() for _ in range(self._pick([1, 1, 1, 2, 3])))
 
+    def _source(self) -> str:
+        return self._pick([str.lower, str.upper])(f"{self._pick(DATABASES)}.{self._pick(TABLES)}")
+
     def _table(self, db: str, name: str) -> dict:
         view = name.startswith("v")
         created = f"{self._time().replace(hour=0, minute=0, second=0):%a %b %d %H:%M:%S} UTC 2026"
-        sources = [self._pick([str.lower, str.upper])(f"{self._pick(DATABASES)}.{self._pick(TABLES)}") for _ in range(2)]
+        unreadable = [None, created.replace("UTC", "CET"), "Mon Feb 30 00:00:00 UTC 2026"]
+        sources = [self._source(), self._source()]
         return {
             "db_name": db,
             "table_name": name,
             "table_type": "VIEW" if view else self._pick(["MANAGED", "EXTERNAL"]),
             "is_temporary": self._mostly([False], True),
-            "created_time": self._mostly([created], None, created.replace("UTC", "CET"), "Mon Feb 30 00:00:00 UTC 2026"),
+            "created_time": self._mostly([created], *unreadable),
             "location": None if view else self._mostly([self._place()], None, "gs://a/", "hdfs://x/y", "gs://a/x//"),
             "reads_from": self._mostly([sources[:1], sources, [*sources, None, "no.such"]], None) if view else None,
         }
@@ -147,7 +152,8 @@ class AwkwardLake:
         }
 
     def _object(self) -> dict:
-        folder = self._pick([f"{self._place()}/{self._levels()}"] * 3 + [self._place(), self._pick(self.partitions)["location"]])
+        partitioned = f"{self._place()}/{self._levels()}"
+        folder = self._pick([partitioned] * 3 + [self._place(), self._pick(self.partitions)["location"]])
         folder = folder if (folder or "").startswith("gs://") else "gs://a"
         name = self._mostly(["part-0", "part-1"], "_SUCCESS", "", "w=202551", "scores_202551", "a\nb")
         row = listed(f"{folder}/{name or ('' if folder != 'gs://a' else 'top')}", size=self._pick([0, 1, 20, 300]))
@@ -188,7 +194,8 @@ class AwkwardLake:
         for key in self._random.sample(range(200), 25):
             entry = self._entry()
             entry["partition"] = entry.pop("partition_col")
-            entries[str(key)] = self._mostly([entry], entry | {"duration": 15}, "text", [entry], json.dumps(entry), None)
+            no_objects = ["text", [entry], json.dumps(entry), None]
+            entries[str(key)] = self._mostly([entry], entry | {"duration": 15}, *no_objects)
         body = json.dumps({"date_table": "cal", "archival_list": entries})
         unusable = [None, "", body[:-9], f"{body} x", f"[{body}]", '{"archival_list": []}', '{"archival_list": "{}"}']
         return {
@@ -232,7 +239,8 @@ class AwkwardLake:
     def _log_record(self, number: int) -> dict:
         uri = "gs://{bucket_name}/{object_name}".format(**self._pick(self.objects[:40]))
         partition = f"db.{self._pick(TABLES[:4])}/{self._pick(self.partitions[:20])['partition_spec']}"
-        units = {"FILE": uri, "FOLDER": uri.rpartition("/")[0], "TABLE": f"db.{self._pick(TABLES)}", "PARTITION": partition}
+        table = f"db.{self._pick(TABLES)}"
+        units = {"FILE": uri, "FOLDER": uri.rpartition("/")[0], "TABLE": table, "PARTITION": partition}
         kind = self._pick(list(units))
         return {
             "log_id": number,

@@ -77,6 +77,16 @@ class MoodyStore:
         self.lake.drop_partitions(spark, table, locations)
 
 
+class ForgetfulStore(MoodyStore):
+    """Ends the task that really deletes a file, as the loss of its executor would; the next try then finds it gone."""
+
+    def remove_file(self, uri: str) -> bool:
+        existed = self.lake.remove_file(uri)
+        if existed and self.crash_after in uri:
+            raise RuntimeError("the executor was lost")
+        return existed
+
+
 class BucketInLake(MoodyStore):
     """Stands in for the bucket ``gs://b``."""
 

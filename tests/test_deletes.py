@@ -12,14 +12,14 @@ from shelflife.sinks.audit import Audit
 from shelflife.sources.listing import list_objects
 from shelflife.sources.snapshot import LISTED_AT
 from tests.lakes import days_ago
-from tests.stores import BucketInLake, MoodyStore, local_path, put, stored
+from tests.stores import BucketInLake, ForgetfulStore, MoodyStore, local_path, put, stored
 
 TREE = [f"tree/{a}/{b}/{name}" for a in range(4) for b in ("x y", "%41") for name in ("part", "_SUCCESS", ".é")]
 
 
 def delete(spark, lake, store, pace: Pace, **kinds: str) -> dict:
-    units = local_frame(spark, [(lake.uri(name), kind) for name, kind in kinds.items()], "location string, unit_kind string")
-    results = delete_locations(units, store, pace).collect()
+    units = [(lake.uri(name), kind) for name, kind in kinds.items()]
+    results = delete_locations(local_frame(spark, units, "location string, unit_kind string"), store, pace).collect()
     return {row.location.rpartition("/")[2]: (row.outcome, row.attempts) for row in results}
 
 
@@ -58,6 +58,14 @@ def test_a_unit_fails_once_its_tries_run_out(spark, lake):
     assert delete(spark, lake, MoodyStore(lake, throttle="busy"), pace, busy="FILE") == {"busy": ("FAILED", 2)}
 
 
+def test_a_task_that_is_run_again_reports_each_unit_once(spark, lake):
+    put(lake, "first", "fatal", "last", "kept")
+    store = ForgetfulStore(lake, crash_after="fatal")
+    outcomes = delete(spark, lake, store, Pace(tasks=1), first="FILE", fatal="FILE", last="FILE")
+    assert outcomes["fatal"] == ("MISSING", 1) and outcomes.keys() == {"first", "fatal", "last"}
+    assert stored(lake, "") == {"kept"}
+
+
 def test_a_large_folder_is_emptied_by_all_tasks(spark, lake):
     put(lake, *TREE, "tree_v2/part")
     assert delete(spark, lake, lake, Pace(large_folder=5), tree="FOLDER") == {"tree": ("DELETED", 1)}
@@ -87,7 +95,8 @@ def test_the_inventory_of_a_folder_equals_what_is_stored(spark, lake, tmp_path):
     rows = [(1, days_ago(3)), (1, days_ago(3)), (1, days_ago(1)), (2, None), (None, days_ago(2))]
     folder = lake.add_folder("weeks", local_frame(spark, rows, "w int, at timestamp"), ["w"])
     put(lake, "weeks/w=1/_marker", "weeks/w=1/.hidden")
-    stats = {row.pop("w"): tuple(row.values()) for row in weekly_stats(spark, folder, "w", "at", str(tmp_path)).toArrow().to_pylist()}
+    weeks = weekly_stats(spark, folder, "w", "at", str(tmp_path)).toArrow().to_pylist()
+    stats = {row.pop("w"): tuple(row.values()) for row in weeks}
 
     def files(value) -> tuple[int, int]:
         sizes = [path.stat().st_size for path in local_path(lake, f"weeks/w={value}").glob("part-*")]

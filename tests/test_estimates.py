@@ -44,13 +44,19 @@ def busy_lake(tmp_path_factory) -> tuple[str, list[dict], list[dict]]:
         for bucket, count in {"large": 20_000, "small": 30, "single": 1}.items()
         for n in range(count)
     ]
+    asked_for = [*generator.choices(objects, k=30_000), *objects[-31:], listed("gs://large/0/unlisted")]
     reads = [
         read_of(row, generator.uniform(0, 20), generator.choice([200, 206, 404]), generator.choice([None, n % 3000]))
-        for n, row in enumerate([*generator.choices(objects, k=30_000), *objects[-31:], listed("gs://large/0/unlisted")])
+        for n, row in enumerate(asked_for)
+    ]
+    policies = [
+        policy(1, "gs://large/0", "week", 2),
+        policy(2, "gs://large/0/", "day", 3, "d"),
+        policy(3, "gs://large/1", "day", 0),
     ]
-    policies = [policy(1, "gs://large/0", "week", 2), policy(2, "gs://large/0/", "day", 3, "d"), policy(3, "gs://large/1", "day", 0)]
     folder = tmp_path_factory.mktemp("busy")
-    write_snapshot(folder, lake_objects=objects + objects[:1] * 5000, object_reads=numbered(reads), retention_policies=policies)
+    listing = objects + objects[:1] * 5000
+    write_snapshot(folder, lake_objects=listing, object_reads=numbered(reads), retention_policies=policies)
     return str(folder), objects, [read for read in reads if read["http_status"] != 404]
 
 
@@ -61,15 +67,17 @@ def test_age_and_size_quantiles_are_within_their_rank_error(spark, busy_lake):
     for row in rows:
         members = [o for o in objects if o["time_created"] and row.bucket_name in (None, o["bucket_name"])]
         assert row.n_objects == len(members)
+        ages = [(LISTED_AT - o["time_created"]) / DAY for o in members]
         for percent in (50, 90, 99):
-            assert_quantile(row[f"age_p{percent}"], [(LISTED_AT - o["time_created"]) / DAY for o in members], percent / 100)
+            assert_quantile(row[f"age_p{percent}"], ages, percent / 100)
         for percent in (50, 99):
             assert_quantile(row[f"size_p{percent}"], [o["size_bytes"] for o in members], percent / 100)
 
 
 def test_read_age_quantiles_are_within_their_rank_error(spark, busy_lake):
     snapshot, _, reads = busy_lake
-    under = [r for r in reads if r["bucket_name"] == "large" and r["object_name"].startswith("0/") and r["time_created"]]
+    dated = [r for r in reads if r["time_created"]]
+    under = [r for r in dated if r["bucket_name"] == "large" and r["object_name"].startswith("0/")]
     ages = [(r["read_at"] - r["time_created"]) / DAY for r in under if "unlisted" not in r["object_name"]]
     ages = [age for age in ages if age >= 0]
     rows = approx_read_age_quantiles(spark, snapshot).orderBy("policy_id").collect()
@@ -88,7 +96,8 @@ def test_the_working_set_is_close_to_the_exact_counts(spark, busy_lake):
     rows = {(row.bucket_name, row.week_start): row for row in approx_working_set(spark, snapshot).collect()}
     assert rows.keys() == groups.keys()
     for key, members in groups.items():
-        assert rows[key].n_objects == pytest.approx(len({(r["bucket_name"], r["object_name"]) for r in members}), 0.05, 2)
+        objects = {(r["bucket_name"], r["object_name"]) for r in members}
+        assert rows[key].n_objects == pytest.approx(len(objects), 0.05, 2)
         assert rows[key].n_readers == pytest.approx(len({r["reader_id"] for r in members} - {None}), 0.05, 2)
 
 
@@ -110,7 +119,8 @@ def test_the_reread_model_beats_recency_and_never_looks_ahead(spark, tmp_path):
     def scored(name: str, listing: list[dict], log: list[dict]) -> dict:
         (folder := tmp_path / name).mkdir()
         write_snapshot(folder, lake_objects=listing, object_reads=numbered(log))
-        return {row.folder: row for row in reread_risk_model(spark, str(folder), output_dir=str(folder / "out")).collect()}
+        scores = reread_risk_model(spark, str(folder), output_dir=str(folder / "out"))
+        return {row.folder: row for row in scores.collect()}
 
     rows = scored("all", objects, reads)
     split = days_ago(28)

@@ -23,7 +23,8 @@ READINGS = {
     values.as_date: {
         "2024-02-29": date(2024, 2, 29),
         "20240229": date(2024, 2, 29),
-        **dict.fromkeys(["2023-02-29", "2024-0229", "202402-29", "2024-2-9", "202640", "00000101", "2024-02-29 ", None]),
+        **dict.fromkeys(["2023-02-29", "2024-0229", "202402-29", "2024-2-9", "2024-02-29 "]),
+        **dict.fromkeys(["202640", "00000101", None]),
     },
     values.as_iso_date: {"2026-03-18": date(2026, 3, 18), **dict.fromkeys(["20260318", "2026-03-18T00:00", "2026"])},
     values.as_catalog_time: {
@@ -57,6 +58,17 @@ def test_text_is_read_exactly_or_not_at_all(spark, function):
     assert evaluate(spark, function, list(READINGS[function])) == READINGS[function]
 
 
+def test_a_beginning_is_skipped_by_its_bytes(spark):
+    expected = {"é😀/ü/x": "ü/x", "é😀/": "", "é": "", None: None}
+    assert evaluate(spark, lambda text: paths.rest_after(text, "'é😀'", "'/'"), list(expected)) == expected
+
+
+def test_a_day_is_begun_by_its_first_microsecond(spark):
+    expected = {"2026-01-03 00:00:00Z": 1, "2026-01-03 00:00:00.000001Z": 2, "2025-12-31 12:00:00Z": -1, None: None}
+    start = clock.instant(datetime(2026, 1, 2))
+    assert evaluate(spark, lambda text: clock.days_begun(start, f"timestamp({text})"), list(expected)) == expected
+
+
 def test_iso_weeks_cross_year_ends(spark):
     expected = {"2026-01-01": 202601, "2027-01-01": 202653, "2024-12-30": 202501}
     assert evaluate(spark, lambda text: values.iso_week(f"date({text})"), list(expected)) == expected

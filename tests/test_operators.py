@@ -11,9 +11,11 @@ from shelflife.operators.joins import Lookup, lookup_join, skewed_join
 from shelflife.operators.latest import latest_per_key
 from shelflife.operators.prefixes import join_starting_with, join_touching, join_under
 from shelflife.operators.reachability import reach
+from shelflife.operators.unions import without
 from shelflife.session import local_frame
 
-URIS = [f"gs://b/{name}" for name in ("x", "x/", "x/1", "x/y/1", "x//1", "x_v2/1", "x/y", "é/😀/1", "X/1")] + ["gs://bb/x/1"]
+NAMES = ["x", "x/", "x/1", "x/y/1", "x//1", "x_v2/1", "x/y", "é/😀/1", "X/1"]
+URIS = [f"gs://b/{name}" for name in NAMES] + ["gs://bb/x/1"]
 PLACES = [f"gs://b/{name}" for name in ("x", "x/", "x/y", "x/y/1", "x_v", "é/😀", "none")]
 
 
@@ -72,7 +74,8 @@ def test_rows_pair_with_every_folder_above_them(spark):
 
 def test_a_file_unit_touches_only_itself(spark):
     units = [(place, kind) for place in [*PLACES, "gs://b"] for kind in ("FILE", "FOLDER")]
-    joined = join_touching(texts(spark, "uri", URIS), local_frame(spark, units, "place string, unit_kind string"), "place")
+    places = local_frame(spark, units, "place string, unit_kind string")
+    joined = join_touching(texts(spark, "uri", URIS), places, "place")
     assert bag(joined.select("uri", "place", "unit_kind")) == Counter(
         (uri, place, kind)
         for uri in URIS
@@ -94,6 +97,11 @@ def test_outside_gives_each_uncovered_object_once(spark):
     assert bag(free.select("uri")) == expected
 
 
+def test_without_merges_copies_and_matches_nulls(spark):
+    left = without(texts(spark, "name", ["a", "a", "b", "b", None, ""]), texts(spark, "name", ["b", None, "c"]))
+    assert bag(left) == Counter([("a",), ("",)])
+
+
 def test_the_latest_row_wins_and_null_is_earliest(spark):
     rows = [("a", None, 9, "x"), ("a", 1, 1, None), ("a", 1, 0, "z"), (None, None, 0, "k"), (None, None, 0, "k")]
     latest = latest_per_key(local_frame(spark, rows, "key string, at int, id int, value string"), ["key"], ["at", "id"])

@@ -115,7 +115,8 @@ def test_a_longer_duration_never_removes_more(spark, awkward_snapshot):
 def test_many_policies_on_one_folder_are_counted_not_paired(spark, tmp_path):
     policies = [policy(number, "gs://b/files", "day", 1 + number % 3) for number in range(30_000)]
     objects = [listed(f"gs://b/files/{number}", age_days=0.5 + number % 4) for number in range(40_000)]
-    removed = manifest.delete_manifest(spark, write_snapshot(tmp_path, retention_policies=policies, lake_objects=objects))
+    snapshot = write_snapshot(tmp_path, retention_policies=policies, lake_objects=objects)
+    removed = manifest.delete_manifest(spark, snapshot)
     counts = removed.groupBy("policy_id", "n_policies").count().collect()
     assert sorted(map(tuple, counts)) == [(0, 10_000, 10_000), (0, 20_000, 10_000), (0, 30_000, 10_000)]
 
@@ -142,7 +143,8 @@ def test_merged_policies_keep_their_ids_and_a_second_merge_changes_nothing(spark
     entry = {"path": "db.t", "archival_cadence": "day", "duration": "5", "partition": ""}
     body = json.dumps({"date_table": "cal", "archival_list": dict.fromkeys(["7", *"abcdefgh"], entry)})
     submitted = [{"revision_id": 1, "config_name": "config", "submitted_at": days_ago(1), "body": body}]
-    before = [policy(7, "db.t", "day", 9), policy(8, "db.u", "day", 9), policy(9, "db.v", "day", 9) | {"config_name": "x"}]
+    of_another_config = policy(9, "db.v", "day", 9) | {"config_name": "x"}
+    before = [policy(7, "db.t", "day", 9), policy(8, "db.u", "day", 9), of_another_config]
 
     def merge(name: str, entries: list[dict]) -> tuple[Counter, list[dict]]:
         (folder := tmp_path / name).mkdir()

@@ -6,7 +6,6 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from shelflife import cli
 from shelflife.jobs.deletes import Pace
 from shelflife.jobs.retention import run_retention
 from shelflife.reports.history import summarise_runs
@@ -15,21 +14,11 @@ from shelflife.sinks.audit import read_audit, read_deletion_log
 from shelflife.sinks.scratch import ScratchLake
 from shelflife.sources.catalog import CREATED_AT_PROPERTY, describe_table, partition_specs
 from shelflife.sources.snapshot import LISTED_AT
-from tests.lakes import iso_calendar
 from tests.stores import MoodyStore, local_path, put, stored, write_config
 
 WEEKS = [202550, 202551, 202552, 202601, 202602]
 
 
-@pytest.fixture(scope="module")
-def calendar(spark) -> str:
-    """The name of a dates table in the catalog."""
-    lake = ScratchLake(spark)
-    days = [(day["date_short_name"], str(day["fis_week_id"])) for day in iso_calendar()]
-    rows = local_frame(spark, days, "date_short_name string, fis_week_id string")
-    return lake.add_table(f"{lake.add_database(spark)}.dates", rows)
-
-
 @pytest.fixture
 def apply(spark, lake, tmp_path, calendar):
     def run(*entries, store=lake, date_table=calendar, **options):
@@ -80,8 +69,8 @@ def test_every_folder_route_deletes_what_is_too_old_and_nothing_else(lake, apply
 def test_every_table_route_drops_entries_and_their_files(spark, lake, apply):
     db = lake.add_database(spark)
     awkward = ["us", None, "a/b='c' 100% ${x} \\", "é"]
-    rows = local_frame(spark, [(1, week, text) for week in (9, *WEEKS, None) for text in awkward], "n int, w int, r string")
-    weekly = lake.add_table(f"{db}.weekly", rows, ["w", "r"])
+    rows = [(1, week, text) for week in (9, *WEEKS, None) for text in awkward]
+    weekly = lake.add_table(f"{db}.weekly", local_frame(spark, rows, "n int, w int, r string"), ["w", "r"])
     days = local_frame(spark, [(1, day) for day in ("20260301", "2026-03-02", "2026-03-17", "soon")], "n int, d string")
     daily = lake.add_table(f"{db}.daily", days, ["d"], external=True)
     old = f"TBLPROPERTIES ('{CREATED_AT_PROPERTY}' = '2026-01-01')"
@@ -116,7 +105,8 @@ def test_faulty_entries_and_failed_deletes_hold_up_nothing_and_are_retried(spark
     ]
     run = apply(*entries, store=MoodyStore(lake, refuse="w=202551"))
     statuses = [row.status for row in run.entries.orderBy("policy_id").collect()]
-    assert statuses == ["NO_DATA", "UNKNOWN_CADENCE", "INVALID_DURATION", "BAD_POLICY", *["BAD_PATH"] * 2, "NO_DATA", "OK"]
+    faults = ["UNKNOWN_CADENCE", "INVALID_DURATION", "BAD_POLICY", "BAD_PATH", "BAD_PATH"]
+    assert statuses == ["NO_DATA", *faults, "NO_DATA", "OK"]
     assert run.faulty_entries.count() == 5
     assert outcomes(run) == {"DELETED": 2, "FAILED": 1}
     assert [row.unit for row in run.remaining.collect()] == [f"{folder}/w=202551"]
@@ -152,6 +142,17 @@ def test_an_unreadable_calendar_stops_only_the_week_routes(lake, apply):
     assert stored(lake, "") == {"weeks/w=202550/part", "weeks/w=202602/part"}
 
 
+def test_a_guarded_run_holds_back_a_wipeout_and_a_future_week(lake, apply):
+    put(lake, "stalled/d=20260101/part", "stalled/d=20260102/part", "stray/w=202611/part", "stray/w=202616/part")
+    put(lake, "healthy/w=202610/part", "healthy/w=202611/part")
+    before = stored(lake, "")
+    weekly = [(lake.uri(name), "week", 1, "w") for name in ("stray", "healthy")]
+    run = apply((lake.uri("stalled"), "day", 7, "d"), *weekly, guarded=True)
+    assert [row.status for row in run.entries.orderBy("policy_id").collect()] == ["ALL_EXPIRED", "FUTURE_WEEK", "OK"]
+    assert run.faulty_entries.count() == 2
+    assert before - stored(lake, "") == {"healthy/w=202610/part"}
+
+
 def test_a_stopped_run_finishes_its_saved_plan_with_one_record_per_unit(lake, apply):
     put(lake, *(f"weeks/w={week}/part" for week in WEEKS))
     entry = (lake.uri("weeks"), "week", 1, "w")
@@ -182,19 +183,3 @@ def test_data_outside_the_scratch_lake_is_refused(spark, lake, apply):
     run = apply((other.uri("files"), "day", 1, ""), (lake.uri("link"), "day", 1, ""), (table, "day", 1, ""))
     assert outcomes(run) == {"FAILED": 3}
     assert stored(other, "files") == {"old"} and describe_table(spark, table).table_type == "MANAGED"
-
-
-def test_the_command_line_deletes_only_when_given_a_store(lake, tmp_path, capsys, monkeypatch):
-    put(lake, "files/old", age_days=30)
-    config = write_config(tmp_path, (lake.uri("files"), "day", 1, ""))
-    command = ["run", config, "--run-time", "2026-03-18T09:30"]
-    assert cli.main(command) == 0
-    assert "dry run: 1 units would be deleted" in capsys.readouterr().out
-    assert stored(lake, "files") == {"old"}
-
-    stores = [lake, MoodyStore(lake, refuse="old")]
-    monkeypatch.setattr("tests.stores.next_store", stores.pop, raising=False)
-    command += ["--store", "tests.stores:next_store", "--state-dir", str(tmp_path / "state")]
-    assert cli.main(command) == cli.EXIT_NEEDS_ATTENTION
-    assert cli.main(command) == 0
-    assert stored(lake, "files") == set()

@@ -9,6 +9,7 @@ from shelflife.jobs.live import Entry
 from shelflife.jobs.rows import expire_rows
 from shelflife.session import local_frame
 from shelflife.sinks.audit import Audit
+from shelflife.sinks.scratch import ScratchLake
 from shelflife.sources.catalog import describe_table
 from shelflife.sources.snapshot import LISTED_AT, SCHEMAS
 from tests.lakes import days_ago, iso_calendar
@@ -85,6 +86,14 @@ def test_old_rows_go_and_an_interrupted_clean_up_is_finished_later(spark, lake,
     assert audit.records().where("outcome = 'DELETED'").first().n_rows == 1
 
 
+def test_a_table_outside_the_store_keeps_its_rows(spark, lake, audit):
+    rows = local_frame(spark, [("old", days_ago(99))], "note string, at timestamp")
+    table = lake.add_table(f"{lake.add_database(spark)}.notes", rows)
+    with pytest.raises(PermissionError):
+        expire_rows(table, "at", days_ago(90), ScratchLake(spark), audit)
+    assert spark.table(table).count() == 1
+
+
 def test_a_partitioned_table_is_not_rewritten(spark, lake, audit):
     table = lake.add_table(f"{lake.add_database(spark)}.weekly", local_frame(spark, ROWS, SCHEMA), ["w"])
     with pytest.raises(ValueError, match="unpartitioned"):

@@ -2,10 +2,13 @@
 
 import pytest
 
+from shelflife.plans.planner import Planner
 from shelflife.plans.policies import validate
 from shelflife.session import local_frame
 from shelflife.sinks.changelog import ChangeLog
 from shelflife.sources.snapshot import LISTED_AT, SCHEMAS, Snapshot
+from shelflife.streaming.bursts import HourlyActivity
+from shelflife.streaming.cutoffs import BackfillAlerts
 from shelflife.streaming.expiry_queue import ExpiryQueue
 from shelflife.streaming.listing import CurrentListing
 from shelflife.streaming.rolling_window import RollingFolder
@@ -63,6 +66,33 @@ def test_files_fall_due_as_the_clock_moves(spark, snapshot, tmp_path):
     assert due() == {"old", "ageing", "backdated"}
 
 
+def deliver(spark, job, inbox, *batches: list[tuple]) -> None:
+    """Start the job anew for each batch of notifications."""
+    for batch in batches:
+        events(spark, *batch).write.mode("append").parquet(str(inbox))
+        stream = spark.readStream.schema(SCHEMAS["object_events"]).parquet(str(inbox))
+        job.writer(stream).trigger(availableNow=True).start().awaitTermination()
+
+
+@pytest.mark.parametrize(("max_delay", "deletes"), [(None, [1, 2]), ("2 days", [2])])
+def test_hours_take_late_events_up_to_the_allowed_delay(spark, tmp_path, max_delay, deletes):
+    activity = HourlyActivity(spark, str(tmp_path / "state"), burst_deletes=2, max_delay=max_delay)
+    first = (1, "DELETE", "a", 0)
+    deliver(spark, activity, tmp_path / "inbox", [first], [first, (2, "DELETE", "b", 0), (3, "DELETE", "c", 9)])
+    hours = activity.read().orderBy("hour_start").collect()
+    assert [(row.n_deletes, row.burst) for row in hours] == [(count, count == 2) for count in deletes]
+
+
+@pytest.mark.parametrize(("max_delay", "alerted"), [(None, [1, 3]), ("2 days", [1])])
+def test_a_backfill_alerts_once_up_to_the_allowed_delay(spark, tmp_path, max_delay, alerted):
+    snapshot = write_snapshot(tmp_path, retention_policies=[policy(1, "gs://b/files", "day", 5, "d")])
+    planner = Planner.of_snapshot(spark, snapshot, LISTED_AT, ("PATH_DAY",))
+    alerts = BackfillAlerts(planner, str(tmp_path / "state"), max_delay)
+    backfill, current = (1, "CREATE", "d=20260101/a", 0), (2, "CREATE", "d=20260318/a", 0)
+    deliver(spark, alerts, tmp_path / "inbox", [backfill, current], [backfill, (3, "CREATE", "d=20260101/b", 9)])
+    assert sorted(row.event_id for row in alerts.read().collect()) == alerted
+
+
 def test_a_rolling_folder_loads_a_repeated_batch_once_and_ignores_stray_weeks(spark, lake, tmp_path):
     def load(batch_id: int, weeks: list, store=lake) -> list:
         folder = RollingFolder(lake.uri("weeks"), "w", 2, [202602, 202601, 202552, 202551], store, str(tmp_path))
