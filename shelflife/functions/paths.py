@@ -4,8 +4,9 @@
 BUCKET_FOLDER = r"(?s)\Ags://[^/]+/.+\z"
 ANY_STORE_FOLDER = r"(?s)\A(?!.*/\.\.?(/|\z))(file://|hdfs://|[a-z][a-z0-9+.-]*://[^/]+)/.+\z"
 
-# The URI of the object that a row names by ``bucket_name`` and ``object_name``.
-OBJECT_URI = "concat('gs://', bucket_name, '/', object_name)"
+# The URI of the object that a row names by ``bucket_name`` and ``object_name``. As it cannot be null, the optimizer
+# adds no null checks for joins, each of which would compute the URI and all that is cut from it a second time.
+OBJECT_URI = "coalesce(concat('gs://', bucket_name, '/', object_name), '')"
 
 
 def directory_of(path: str) -> str:
@@ -39,5 +40,5 @@ def dataset_root(directory: str) -> str:
     It ends before the first level that only subdivides data: ``column=value``, ``scores_<week>``, a number or date,
     or a hidden name.
     """
-    subdivision = r"[^/]*=[^/]*|scores_\d[^/]*|[\d-]*|[_.][^/]*"
+    subdivision = r"[^/=]*+=[^/]*+|scores_\d[^/]*+|[\d-]*+|[_.][^/]*+"
     return rf"regexp_replace({directory}, r'(?s)(?<!:)/(({subdivision})/.*)?\z', '')"

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from shelflife.functions.clock import days_between, instant
 from shelflife.functions.paths import dataset_root, directory_of
 from shelflife.operators.joins import lookup_join
+from shelflife.operators.unions import stacked
 from shelflife.session import checkpointed, concurrently, fresh_folder, local_frame, saved_with
-from shelflife.sinks.tables import write_table
+from shelflife.sinks.tables import write_table, written
 from shelflife.sources.notifications import OBJECT
 from shelflife.sources.snapshot import LISTED_AT, Snapshot
 
@@ -35,33 +36,36 @@ FEATURES = {
 }
 
 
+def _as_of(moment: datetime, horizon: timedelta, training: bool) -> str:
+    """A SQL aggregate for what a directory held at a moment, and how it was read in the horizons on either side."""
+    before, now, after = (instant(moment + side * horizon) for side in (-1, 0, 1))
+    existed = f"time_created < {now}"
+    return f"""struct(
+        {training} AS training,
+        count_if({existed}) AS n_objects,
+        sum(CASE WHEN {existed} THEN size_bytes END) AS n_bytes,
+        {days_between(f"max(CASE WHEN {existed} THEN time_created END)", now)} AS age_days,
+        count_if(read_at >= {before} AND read_at < {now}) AS n_reads,
+        count_if(read_at >= {now} AND read_at < {after}) > 0 AS was_read)"""
+
+
 def folder_history(objects: DataFrame, reads: DataFrame, split: datetime, horizon: timedelta = HORIZON) -> DataFrame:
     """Every directory with its ``FEATURES`` and ``was_read``: once as of the split, and once for ``training``.
 
     Features describe the horizon before the moment in question, and the label the horizon after it.
     """
-    moments = f"""inline(array(struct(true AS training, {instant(split - horizon)} AS as_of),
-                               struct(false AS training, {instant(split)} AS as_of)))"""
-    seconds = f"{horizon.total_seconds()}D"
     folder = F.expr(f"{directory_of('object_name')} AS folder")
     stored = objects.where(f"time_created < {instant(split)}").select(*OBJECT, "size_bytes", "time_created").distinct()
     requests = reads.select("read_id", "bucket_name", folder, "read_at").distinct()
-    folders = checkpointed(
-        stored.select("bucket_name", folder, "size_bytes", "time_created")
-        .unionByName(requests, allowMissingColumns=True)
-        .selectExpr("*", moments)
-        .where("read_at IS NOT NULL OR time_created < as_of")
-        .selectExpr("*", "(unix_micros(read_at) - unix_micros(as_of)) / 1000000 AS offset")
-        .groupBy("training", "as_of", "bucket_name", "folder")
-        .agg(
-            F.expr("count(time_created) AS n_objects"),
-            F.expr("sum(size_bytes) AS n_bytes"),
-            F.expr(f"{days_between('max(time_created)', 'as_of')} AS age_days"),
-            F.expr(f"count_if(offset >= -{seconds} AND offset < 0) AS n_reads"),
-            F.expr(f"count_if(offset >= 0 AND offset < {seconds}) > 0 AS was_read"),
-        )
+    moments = f"array({_as_of(split - horizon, horizon, training=True)}, {_as_of(split, horizon, training=False)})"
+    dataset = dataset_root("concat(bucket_name, '/', folder)")
+    folders = written(
+        stacked(stored.select("bucket_name", folder, "size_bytes", "time_created"), requests)
+        .groupBy("bucket_name", "folder")
+        .agg(F.expr(f"{moments} AS moments"))
+        .selectExpr("*", f"{dataset} AS dataset")
+        .selectExpr("* EXCEPT (moments)", "inline(moments)")
         .where("n_objects > 0")
-        .withColumn("dataset", F.expr(dataset_root("concat(bucket_name, '/', folder)")))
     )
     # Ages are summed as whole days so that the sum does not depend on the order of the rows.
     datasets = folders.groupBy("training", "dataset").agg(
@@ -105,6 +109,7 @@ def reread_risk(objects: DataFrame, reads: DataFrame, split: datetime, output_di
         folder_history(objects, reads, split),
         """array(count_if(training), count_if(training AND was_read),
                  count_if(NOT training), count_if(NOT training AND was_read))""",
+        written,
     )
     model = fit(history.where("training"), *counts[:2])
     # Digits beyond the ninth depend on the order in which tasks happened to finish.

@@ -20,27 +20,34 @@ MIN_PEERS = 5
 # Kept when the lake has no governed data set at all to learn from.
 DEFAULT_DAYS = 15 * 7
 
-_WEEK_LEVEL = f"/([^/=]+)={WEEK_ID}/"
-_DATE_LEVEL = r"/([^/=]+)=\d{4}-?[01]\d-?[0-3]\d/"
+# How a directory named for a week or a date ends.
+_WEEK_LEVEL = f"={WEEK_ID}/"
+_DATE_LEVEL = r"=\d{4}-?[01]\d-?[0-3]\d/"
+
+
+def _column_before(level_end: str) -> str:
+    return f"substring_index(left(directory, regexp_instr(directory, r'{level_end}') - 1), '/', -1)"
 
 
 def _known_places(policies: DataFrame, lake: Inventory) -> DataFrame:
-    """Each ``location`` that a policy covers, with its ``kept_days``, or that holds data of a ``table``."""
-    homes = lake.tables.selectExpr("table_id", "full_name AS table", "location AS home")
-    partitions = lookup_join(lake.partitions, homes, ["table_id"])
+    """Each ``location`` that a policy covers, with its ``kept_days``, or that holds data of a ``table_id``."""
+    partitions = lookup_join(lake.partitions, lake.tables.selectExpr("table_id", "location AS home"), ["table_id"])
     moved = partitions.where("startswith(location, concat(home, '/')) IS NOT TRUE")
-    table_folders = homes.selectExpr("table", "home AS location")
-    return stacked(governed_places(policies, lake), table_folders, moved.select("table", "location"))
+    return (
+        stacked(governed_places(policies, lake), lake.tables, moved)
+        .groupBy("location")
+        .agg(F.expr("min(kept_days) AS kept_days"), F.expr("min(table_id) AS table_id"))
+    )
 
 
-def profile_datasets(objects: DataFrame, reads: DataFrame, places: DataFrame) -> DataFrame:
+def profile_datasets(lake: Inventory, reads: DataFrame, places: DataFrame) -> DataFrame:
     """One row per data set, named by the ``path`` that a policy for it would have.
 
     A data set is a catalog table, a family of unpartitioned tables that differ in a date in their name, or a folder.
     Its ``layout`` is that of most of its objects. ``kept_days`` is null unless a policy covers some of it.
     """
     directories = checkpointed(
-        stacked(objects.select("uri", "size_bytes").distinct(), read_ages(reads, objects))
+        stacked(lake.objects.select("uri", "size_bytes").distinct(), read_ages(reads, lake.objects))
         .groupBy(F.expr(f"{directory_of('uri')} AS directory"))
         .agg(
             F.expr("count(size_bytes) AS n_objects"),
@@ -51,25 +58,30 @@ def profile_datasets(objects: DataFrame, reads: DataFrame, places: DataFrame) ->
     )
     layout = rf"""CASE WHEN directory RLIKE r'{_WEEK_LEVEL}' THEN 'WEEKS'
                        WHEN directory RLIKE r'{_DATE_LEVEL}' THEN 'DATES'
-                       WHEN table IS NOT NULL THEN 'TABLES'
+                       WHEN table_id IS NOT NULL THEN 'TABLES'
                        WHEN directory RLIKE r'/{SCORE_PREFIX}\d+/' THEN 'SCORES'
                        ELSE 'FILES' END"""
-    column = f"""CASE layout WHEN 'WEEKS' THEN regexp_extract(directory, r'{_WEEK_LEVEL}', 1)
-                             WHEN 'DATES' THEN regexp_extract(directory, r'{_DATE_LEVEL}', 1) ELSE '' END"""
+    column = f"""CASE layout WHEN 'WEEKS' THEN {_column_before(_WEEK_LEVEL)}
+                             WHEN 'DATES' THEN {_column_before(_DATE_LEVEL)} ELSE '' END"""
     table_path = r"if(layout = 'TABLES', regexp_replace(table, r'_(19|20)\d{4}[\d_]*\z', '_$1*'), table)"
     totals = summed("n_objects", "n_bytes", "n_reads")
     extremes = [F.expr("max(oldest_read_days) AS oldest_read_days"), F.expr("min(kept_days) AS kept_days")]
-    return (
+    parts = (
         stacked(directories, join_under(directories, places, "location", "directory"))
         .groupBy(*directories.columns)
-        .agg(F.expr("min(kept_days) AS kept_days"), F.expr("min(table) AS table"))
+        .agg(F.expr("min(kept_days) AS kept_days"), F.expr("min(table_id) AS table_id"))
         .selectExpr("*", f"{layout} AS layout")
         .groupBy(
-            F.expr(f"coalesce({table_path}, {dataset_root('directory')}) AS path"),
+            "table_id",
+            F.expr(f"CASE WHEN table_id IS NULL THEN {dataset_root('directory')} END AS root"),
             "layout",
             F.expr(column).alias("partition_col"),
         )
         .agg(*totals, *extremes)
+    )
+    return (
+        lookup_join(parts, lake.tables.selectExpr("table_id", "full_name AS table"), ["table_id"], "left")
+        .selectExpr("*", f"coalesce({table_path}, root) AS path")
         .groupBy("path")
         .agg(*totals, *extremes, F.expr("max(struct(n_objects AS n, layout, partition_col)) AS main"))
         .select("*", "main.layout", "main.partition_col")
@@ -111,7 +123,7 @@ def suggest(policies: DataFrame, lake: Inventory, reads: DataFrame) -> DataFrame
     table, nor for a folder that holds a table, a governed place or another partitioned data set.
     """
     places = checkpointed(_known_places(policies, lake))
-    datasets = checkpointed(profile_datasets(lake.objects, reads, places))
+    datasets = checkpointed(profile_datasets(lake, reads, places))
     partitioned = datasets.where("layout != 'FILES'")
     protected = stacked(places.selectExpr("location AS uri"), partitioned.selectExpr("path AS uri"))
     candidates = datasets.where("kept_days IS NULL AND (layout != 'TABLES' OR endswith(path, '*'))").join(

@@ -1,12 +1,11 @@
 """An object listing reduced to its directories, which is all that most questions about places need."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelflife.functions.paths import directory_of
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_under
-from shelflife.operators.unions import stacked
+from shelflife.operators.unions import without
 
 _DIRECTORY = f"{directory_of('uri')} AS directory"
 
@@ -16,21 +15,17 @@ def directories(objects: DataFrame) -> DataFrame:
     return objects.selectExpr(_DIRECTORY).distinct()
 
 
-def outside(objects: DataFrame, places: DataFrame, place: str) -> DataFrame:
-    """The distinct objects, with their ``directory``, that lie under no ``place``.
+def outside(rows: DataFrame, places: DataFrame, place: str) -> DataFrame:
+    """The distinct rows whose ``directory`` lies under no ``place``."""
+    return without(rows, join_under(rows, places.select(place).distinct(), place, "directory"))
 
-    The question is settled per directory, so only the objects of the answer are ever shuffled.
+
+def objects_in(objects: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Each distinct object paired with the rows of ``chosen`` whose ``directory`` directly holds it.
+
+    When a question has been settled per directory, only the objects of the answer need to be shuffled.
     """
-    listed = directories(objects)
-    covered = join_under(listed, places.select(place).distinct(), place, "directory")
-    free = (
-        stacked(listed, covered)
-        .groupBy("directory")
-        .agg(F.count(place).alias("n_places"))
-        .where("n_places = 0")
-    )
-    placed = objects.selectExpr("*", _DIRECTORY)
-    return lookup_join(placed, free.select("directory"), ["directory"], "left_semi").distinct()
+    return lookup_join(objects.selectExpr("*", _DIRECTORY), chosen, ["directory"]).distinct()
 
 
 def with_enclosing_folders(rows: DataFrame, prefix: str) -> DataFrame:

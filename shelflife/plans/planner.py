@@ -22,6 +22,7 @@ from shelflife.plans.policies import (
 )
 from shelflife.plans.units import folder_units, partition_units, table_units
 from shelflife.session import checkpointed, local_frame
+from shelflife.sinks.tables import written
 from shelflife.sources.snapshot import Snapshot
 
 PLAN_COLUMNS = ["policy_id", "unit", "route", "unit_kind", "location"]
@@ -97,7 +98,7 @@ class Planner:
     def units(self) -> DataFrame:
         """The directories, partitions and tables of every data set. Stored, as cutoffs and verdicts both need them."""
         units = self._find_units(self.routes)
-        return checkpointed(units) if self._has(*WEEK_ROUTES) else units
+        return written(units) if self._has(*WEEK_ROUTES) else units
 
     @cached_property
     def cutoffs(self) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from shelflife.functions.aggregates import object_totals
 from shelflife.functions.clock import DAY_MICROS, micros
+from shelflife.functions.columns import computed_once
 from shelflife.functions.paths import rest_after
 from shelflife.functions.values import as_date, as_number
 from shelflife.operators.directories import directories
@@ -37,8 +38,7 @@ def with_folder(rows: DataFrame, uri: str = "uri") -> DataFrame:
         .selectExpr("*", "substring_index(_below, _start, 1) AS _between")
         .selectExpr("*", f"{rest_after('_below', '_between', '_start')} AS _rest")
         .selectExpr("*", f"CASE WHEN {in_folder} THEN substring_index(_rest, '/', 1) END AS _value")
-        # Spark would copy all these expressions into every later filter; the output of a generator is computed once.
-        .selectExpr(*rows.columns, f"inline(array(struct({folder} AS folder, _value AS part_value)))")
+        .selectExpr(*rows.columns, computed_once(folder=folder, part_value="_value"))
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.aggregates import object_totals
 from shelflife.functions.paths import bucket_folder, directory_of
-from shelflife.operators.directories import outside
+from shelflife.operators.directories import directories, objects_in, outside
 from shelflife.operators.joins import lookup_join, skewed_join
 from shelflife.operators.prefixes import join_under
 from shelflife.sources.snapshot import Snapshot
@@ -19,9 +19,9 @@ def orphan_folders(objects: DataFrame, tables: DataFrame, partitions: DataFrame)
         f"if(stored_location IS NOT NULL, location, {default_location}) AS location"
     )
     partitioned = homes.join(partitions.select("table_id").distinct(), "table_id", "left_semi")
-    stored = join_under(objects.select("uri", "size_bytes", "time_created"), partitioned, "home").drop("home")
+    stored = join_under(directories(objects), partitioned, "home", "directory").drop("home")
     return (
-        outside(stored, claimed, "location")
+        objects_in(objects.select("uri", "size_bytes", "time_created"), outside(stored, claimed, "location"))
         .groupBy("table_id", F.expr("left(directory, length(directory) - 1) AS folder"))
         .agg(*object_totals(), F.expr("max(time_created) AS newest_created"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelflife.functions.aggregates import object_totals
 from shelflife.functions.paths import rest_after
 from shelflife.functions.values import WEEK_ID, as_date
-from shelflife.operators.directories import directories, outside
+from shelflife.operators.directories import directories, objects_in, outside
 from shelflife.operators.joins import Lookup, lookup_join
 from shelflife.operators.prefixes import join_under
 from shelflife.operators.unions import stacked
@@ -136,10 +136,11 @@ def governed_places(policies: DataFrame, lake: Inventory) -> DataFrame:
 
 def ungoverned(policies: DataFrame, lake: Inventory) -> DataFrame:
     """Per bucket and top folder, the objects under no governed place."""
-    listed = lake.objects.select("bucket_name", "object_name", "uri", "size_bytes", "time_created")
+    free = outside(directories(lake.objects), governed_places(policies, lake), "location")
+    top_folder = "if(contains(object_name, '/'), substring_index(object_name, '/', 1), '') AS top_folder"
     return (
-        outside(listed, governed_places(policies, lake), "location")
-        .groupBy("bucket_name", F.expr("left(object_name, instr(object_name, '/') - 1) AS top_folder"))
+        objects_in(lake.objects.selectExpr("bucket_name", top_folder, "uri", "size_bytes", "time_created"), free)
+        .groupBy("bucket_name", "top_folder")
         .agg(*object_totals(), F.expr("min(time_created) AS oldest_created"))
     )
 

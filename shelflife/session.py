@@ -20,6 +20,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Object names compress about tenfold, so even a megabyte of them is worth sharing out between tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default, this type has statistics that filters can use, and other tools read it as UTC.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

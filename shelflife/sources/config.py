@@ -10,9 +10,9 @@ Spark's JSON reader is forgiving, which is the wrong default for a file that dec
 level is read as text and checked to be an object before the next is read against its schema.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from shelflife.functions.columns import computed_once
 from shelflife.operators.latest import latest_per_key
 from shelflife.sinks.tables import write_table
 from shelflife.sources.snapshot import Snapshot
@@ -32,27 +32,21 @@ def _shapes(text: str, schema: str) -> str:
     return _parsed(f"""replace({text}, '"{{', '" {{')""", schema)
 
 
-def _whole_object(body: str) -> Column:
-    """The text if it is one JSON object and nothing else.
-
-    The reader stops at the end of the first value, so the text is put in an array ahead of its own checksum.
-    """
-    values = _parsed(f"""concat('[', {body}, ',"', md5({body}), '"]')""", "array<string>")
-    return F.expr(rf"CASE WHEN {body} RLIKE r'\A\s*\{{' AND get({values}, 1) = md5({body}) THEN get({values}, 0) END")
-
-
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add ``date_table`` and the JSON text ``entry_map`` to rows with a ``body``; the latter is null if unusable."""
+    # The reader stops at the end of the first value and would overlook any text that follows. So the body is put in
+    # an array ahead of its own checksum, which comes out second only if the body is one whole value.
+    values = _parsed("""concat('[', body, ',"', md5(body), '"]')""", "array<string>")
+    whole_object = r"CASE WHEN body RLIKE r'\A\s*\{' AND get(_values, 1) = md5(body) THEN get(_values, 0) END"
+    holds_object = f"startswith({_shapes('_json', DOCUMENT_SCHEMA)}.archival_list, '{{')"
+    fields = computed_once(
+        date_table="_fields.date_table", entry_map=f"CASE WHEN {holds_object} THEN _fields.archival_list END"
+    )
     return (
-        documents.withColumn("_json", _whole_object("body"))
-        .selectExpr(
-            "*", f"{_parsed('_json', DOCUMENT_SCHEMA)} AS _fields", f"{_shapes('_json', DOCUMENT_SCHEMA)} AS _shapes"
-        )
-        .selectExpr(
-            *documents.columns,
-            "_fields.date_table",
-            "CASE WHEN startswith(_shapes.archival_list, '{') THEN _fields.archival_list END AS entry_map",
-        )
+        documents.selectExpr("*", f"{values} AS _values")
+        .selectExpr("*", f"{whole_object} AS _json")
+        .selectExpr("*", f"{_parsed('_json', DOCUMENT_SCHEMA)} AS _fields")
+        .selectExpr(*documents.columns, fields)
     )
 
 

@@ -64,7 +64,7 @@ class Snapshot:
         return self.table("catalog_tables").selectExpr(
             "* EXCEPT (location)",
             "location AS stored_location",
-            "concat(db_name, '.', table_name) AS full_name",
+            "concat_ws('.', db_name, table_name) AS full_name",
             f"{as_catalog_time('created_time')} AS created_at",
             f"{bucket_folder('location')} AS location",
         )

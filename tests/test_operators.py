@@ -6,7 +6,7 @@ from collections import Counter, defaultdict, deque
 import pytest
 from pyspark.sql import functions as F
 
-from shelflife.operators.directories import outside
+from shelflife.operators.directories import directories, objects_in, outside
 from shelflife.operators.joins import Lookup, lookup_join, skewed_join
 from shelflife.operators.latest import latest_per_key
 from shelflife.operators.prefixes import join_starting_with, join_touching, join_under
@@ -92,7 +92,8 @@ def test_a_start_may_end_inside_a_name(spark):
 
 
 def test_outside_gives_each_uncovered_object_once(spark):
-    free = outside(texts(spark, "uri", URIS * 2), texts(spark, "place", PLACES), "place")
+    objects = texts(spark, "uri", URIS * 2)
+    free = objects_in(objects, outside(directories(objects), texts(spark, "place", PLACES), "place"))
     expected = Counter((uri,) for uri in URIS if not any(uri.startswith(f"{place}/") for place in PLACES))
     assert bag(free.select("uri")) == expected
 
