@@ -13,7 +13,7 @@ def directory_of(path: str) -> str:
     """A path up to and including its last slash; empty if it has none."""
     # Cutting bytes spares a walk over the characters of every name, and a slash is always a whole character.
     kept_bytes = f"octet_length({path}) - octet_length(substring_index({path}, '/', -1))"
-    return f"string(substring(binary({path}), 1, {kept_bytes}))"
+    return f"coalesce(string(substring(binary({path}), 1, {kept_bytes})), '')"
 
 
 def rest_after(text: str, *beginning: str) -> str:

@@ -1,11 +1,11 @@
 """Planning against live storage: the folders and tables that some entries name are listed on the spot."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import islice
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from shelflife.jobs.enforcement import CATALOG_BATCH, CATALOG_ERRORS
 from shelflife.operators.unions import stacked
 from shelflife.plans.planner import Planner
 from shelflife.plans.policies import FOLDER_ROUTES, PARTITION_ROUTES, WEEK_ROUTES, validate
-from shelflife.session import checkpointed, local_frame
+from shelflife.session import checkpointed, concurrently, fresh_folder, local_frame
 from shelflife.sources import catalog
 from shelflife.sources.listing import LISTING_SCHEMA, list_objects
 from shelflife.sources.snapshot import SCHEMAS
@@ -58,27 +58,40 @@ class LiveLake:
         self.spark = spark
         self._policies = policies
         self._dates = dates
-        self._tables: dict[str, catalog.TableInfo] = {}
-        self._specs: dict[str, DataFrame] = {}
         self._catalog_errors: list[tuple[str, str]] = []
-        partitioned = set(self._targets(*PARTITION_ROUTES))
-        for target in self._targets(*PARTITION_ROUTES, "AGED_TABLES"):
-            try:
-                self._look_up(target, with_partitions=target in partitioned)
-            except CATALOG_ERRORS as error:
-                self._catalog_errors.append((target, str(error)))
+        targets = self._targets(*PARTITION_ROUTES, "AGED_TABLES")
+        matches = self._ask_catalog({target: partial(catalog.find_tables, spark, target) for target in targets})
+        self._tables = list({table.full_name: table for tables in matches for table in tables}.values())
+        governed = set(self._targets(*PARTITION_ROUTES))
+        self._spec_folders = self._ask_catalog(
+            {
+                table.full_name: partial(self._store_specs, table_id, table.full_name)
+                for table_id, table in enumerate(self._tables)
+                if table.partitioned and table.full_name in governed
+            }
+        )
 
     def _targets(self, *routes: str) -> list[str]:
         return sorted({policy.target for policy in self._policies if policy.route in routes})
 
-    def _look_up(self, target: str, with_partitions: bool) -> None:
-        for table in catalog.find_tables(self.spark, target):
-            self._tables[table.full_name] = table
-            if table.partitioned and with_partitions:
-                self._specs[table.full_name] = catalog.partition_specs(self.spark, table.full_name)
+    def _ask_catalog(self, requests: dict[str, Callable[[], Any]]) -> list:
+        """Make one request per target, side by side. Returns the answers and notes the errors."""
+
+        def attempt(target: str) -> Any:
+            try:
+                return requests[target]()
+            except CATALOG_ERRORS as error:
+                self._catalog_errors.append((target, str(error)))
+                return None
 
-    def _all_of(self, frames: list[DataFrame], schema: str) -> DataFrame:
-        return stacked(local_frame(self.spark, [], schema), *frames)
+        answers = concurrently(self.spark, [partial(attempt, target) for target in requests])
+        return [answer for answer in answers if answer is not None]
+
+    def _store_specs(self, table_id: int, table: str) -> str:
+        """Write a table's partition specs to the shared folder, so that the session never holds those of all tables."""
+        folder = fresh_folder(self.spark, "partitions")
+        catalog.partition_specs(self.spark, table).selectExpr(f"{table_id}L AS table_id", "*").write.parquet(folder)
+        return folder
 
     @cached_property
     def dates(self) -> DataFrame:
@@ -91,7 +104,7 @@ class LiveLake:
                 calendars.append(catalog.read_calendar(self.spark, name))
             except CATALOG_ERRORS as error:
                 logger.warning("calendar %s can't be read, so its week policies expire nothing: %s", name, error)
-        return self._all_of(calendars, SCHEMAS["fiscal_dates"])
+        return stacked(local_frame(self.spark, [], SCHEMAS["fiscal_dates"]), *calendars)
 
     @cached_property
     def objects(self) -> DataFrame:
@@ -103,20 +116,17 @@ class LiveLake:
     @cached_property
     def tables(self) -> DataFrame:
         rows = [
-            (table_id, name, table.db_name, table.table_name, table.table_type, False, table.created_at, table.location)
-            for table_id, (name, table) in enumerate(self._tables.items())
+            (table_id, t.full_name, t.db_name, t.table_name, t.table_type, False, t.created_at, t.location)
+            for table_id, t in enumerate(self._tables)
         ]
         return local_frame(self.spark, rows, _TABLES_SCHEMA)
 
     @cached_property
     def partitions(self) -> DataFrame:
         """The partitions without their locations, which cost a request each and matter only for expired ones."""
-        specs = [
-            self._specs[name].selectExpr(f"{table_id}L AS table_id", "partition_spec")
-            for table_id, name in enumerate(self._tables)
-            if name in self._specs
-        ]
-        return self._all_of(specs, SCHEMAS["catalog_partitions"])
+        if not self._spec_folders:
+            return local_frame(self.spark, [], SCHEMAS["catalog_partitions"])
+        return self.spark.read.schema(SCHEMAS["catalog_partitions"]).parquet(*self._spec_folders)
 
     @cached_property
     def errors(self) -> DataFrame:

@@ -57,14 +57,14 @@ def folder_history(objects: DataFrame, reads: DataFrame, split: datetime, horizo
     folder = F.expr(f"{directory_of('object_name')} AS folder")
     stored = objects.where(f"time_created < {instant(split)}").select(*OBJECT, "size_bytes", "time_created").distinct()
     requests = reads.select("read_id", "bucket_name", folder, "read_at").distinct()
-    moments = f"array({_as_of(split - horizon, horizon, training=True)}, {_as_of(split, horizon, training=False)})"
+    earlier, later = _as_of(split - horizon, horizon, training=True), _as_of(split, horizon, training=False)
     dataset = dataset_root("concat(bucket_name, '/', folder)")
     folders = written(
         stacked(stored.select("bucket_name", folder, "size_bytes", "time_created"), requests)
         .groupBy("bucket_name", "folder")
-        .agg(F.expr(f"{moments} AS moments"))
+        .agg(F.expr(f"{earlier} AS earlier"), F.expr(f"{later} AS later"))
         .selectExpr("*", f"{dataset} AS dataset")
-        .selectExpr("* EXCEPT (moments)", "inline(moments)")
+        .selectExpr("* EXCEPT (earlier, later)", "inline(array(earlier, later))")
         .where("n_objects > 0")
     )
     # Ages are summed as whole days so that the sum does not depend on the order of the rows.

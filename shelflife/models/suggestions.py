@@ -98,22 +98,23 @@ def predict_days(governed: DataFrame, ungoverned: DataFrame) -> DataFrame:
     groups = {
         "LAYOUT_AND_USE": "concat_ws('/', layout, coalesce(string(floor(log2(1 + oldest_read_days))), 'unread'))",
         "LAYOUT": "layout",
-        "LAKE": "''",
     }
-    medians = (
-        governed.selectExpr(f"explode(array({', '.join(groups.values())})) AS peers", "kept_days")
+    # Five layouts with some twenty bands of use each, whatever the size of the lake.
+    medians = checkpointed(
+        governed.selectExpr(f"explode(array({', '.join(groups.values())}, 'all')) AS peers", "kept_days")
         .groupBy("peers")
-        .agg(F.expr("percentile_approx(kept_days, 0.5) AS days"), F.expr("count(*) AS n_peers"))
-        .where(f"n_peers >= {MIN_PEERS} OR peers = ''")
+        .agg(F.expr("percentile_approx(kept_days, 0.5) AS peer_days"), F.expr("count(*) AS n_peers"))
     )
-    # Five layouts with some twenty bands of use each, whatever the size of the lake.
-    medians = F.broadcast(checkpointed(medians))
+    trusted = medians.where(f"n_peers >= {MIN_PEERS}")
+    predicted = ungoverned
     for basis, peers in groups.items():
-        found = medians.selectExpr("peers", f"struct(days AS peer_days, n_peers, '{basis}' AS basis) AS by_{basis}")
-        ungoverned = ungoverned.withColumn("peers", F.expr(peers)).join(found, "peers", "left").drop("peers")
-    choices = [f"by_{basis}" for basis in groups]
-    default = f"struct({DEFAULT_DAYS} AS peer_days, 0L AS n_peers, 'DEFAULT' AS basis)"
-    return ungoverned.selectExpr("*", f"inline(array(coalesce({', '.join(choices)}, {default})))").drop(*choices)
+        found = trusted.selectExpr("peers", f"struct(peer_days, n_peers, '{basis}' AS basis) AS by_{basis}")
+        predicted = predicted.withColumn("peers", F.expr(peers)).join(F.broadcast(found), "peers", "left")
+    overall = medians.where("peers = 'all'").first()
+    days, n_peers, basis = (overall.peer_days, overall.n_peers, "LAKE") if overall else (DEFAULT_DAYS, 0, "DEFAULT")
+    fallback = f"struct({days} AS peer_days, {n_peers}L AS n_peers, '{basis}' AS basis)"
+    best = F.coalesce(*(f"by_{basis}" for basis in groups), F.expr(fallback))
+    return predicted.withColumn("best", best).select(*ungoverned.columns, "best.*")
 
 
 def suggest(policies: DataFrame, lake: Inventory, reads: DataFrame) -> DataFrame:

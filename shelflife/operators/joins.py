@@ -12,6 +12,8 @@ from shelflife.session import saved_with
 
 # The broadcast threshold is meant for compressed file sizes; plain rows may take this many times as much.
 COMPRESSION_RATIO = 8
+# A shuffled lookup is hashed up to this many times the broadcast limit, so that even a third of it fits in one task.
+HASHED_SHARES = 12
 ROWS_PER_SALT = 500_000
 SALTED_KEYS = 10_000
 STREAM_SALTS = 16
@@ -54,7 +56,7 @@ class Lookup:
             limit = COMPRESSION_RATIO * _threshold(frame)
             self.fits = size <= limit
             # If each task's share of the lookup fits in memory, the other side need not be sorted.
-            if size <= limit * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            if size <= limit * min(HASHED_SHARES, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))):
                 self._strategy = "shuffle_hash"
 
     def reduced_to(self, frame: DataFrame) -> "Lookup":
@@ -114,7 +116,8 @@ def _salted(rows: DataFrame, other: DataFrame, on: list[str], how: str, strategy
     salts = F.expr("coalesce(_salts, 1)")
     spread = with_salts(rows).select(*rows.columns, "_key", F.pmod(F.hash(*rows.columns), salts).alias("_salt"))
     # Equal keys only hash alike if they have the same type.
-    partners = with_salts(other.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on}))
+    types = dict(rows.dtypes)
+    partners = with_salts(other.withColumns({name: F.col(name).cast(types[name]) for name in on}))
     repeated = partners.select(*other.columns, "_key", F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     # Paths share long beginnings and are slow to sort, so the hash leads the join keys.
     return spread.join(repeated.hint(strategy), ["_key", "_salt", *on], how).drop("_key", "_salt")

@@ -83,9 +83,8 @@ def partition_units(tables: DataFrame, partitions: DataFrame, datasets: DataFram
     levels = "concat('/', partition_spec)"
     from_value = rest_after(levels, f"substring_index({levels}, _start, 1)", "_start")
     governed = lookup_join(named, datasets.selectExpr("*", f"{_LEVEL_START} AS _start"), ["target"])
-    return with_period(
-        governed.selectExpr(*DATASET, *partitions.columns, f"substring_index({from_value}, '/', 1) AS part_value")
-    )
+    part_value = computed_once(part_value=f"substring_index({from_value}, '/', 1)")
+    return with_period(governed.selectExpr(*DATASET, *partitions.columns, part_value))
 
 
 def table_units(tables: DataFrame, patterns: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.aggregates import object_totals
+from shelflife.functions.columns import computed_once
 from shelflife.functions.paths import bucket_folder, directory_of
 from shelflife.operators.directories import directories, objects_in, outside
 from shelflife.operators.joins import lookup_join, skewed_join
@@ -16,7 +17,7 @@ def orphan_folders(objects: DataFrame, tables: DataFrame, partitions: DataFrame)
     homes = tables.where("location IS NOT NULL").selectExpr("table_id", "location AS home")
     default_location = bucket_folder("concat(home, '/', partition_spec)")
     claimed = lookup_join(partitions, homes, ["table_id"], "left").selectExpr(
-        f"if(stored_location IS NOT NULL, location, {default_location}) AS location"
+        computed_once(location=f"if(stored_location IS NOT NULL, location, {default_location})")
     )
     partitioned = homes.join(partitions.select("table_id").distinct(), "table_id", "left_semi")
     stored = join_under(directories(objects), partitioned, "home", "directory").drop("home")

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflife.functions.columns import computed_once
 from shelflife.functions.values import as_number
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_starting_with
@@ -38,15 +39,13 @@ def rule_differences(planner: Planner) -> DataFrame:
     reached = join_starting_with(in_directories, "uri", paths, "target", within="bucket_name")
     loose = as_number(f"replace({_INNERMOST_VALUE}, if(route = 'PATH_DAY', '-', ''))")
     strict = f"coalesce(week_id, {_as_digits('part_date')})"
+    values = computed_once(
+        loose=f"CASE WHEN startswith(uri, path) THEN {loose} END",
+        strict=f"CASE WHEN startswith(uri, concat(target, '/')) THEN {strict} END",
+    )
     ambiguous = (
         with_period(with_folder(reached))
-        .selectExpr(
-            *reading,
-            "uri",
-            "size_bytes",
-            f"CASE WHEN startswith(uri, path) THEN {loose} END AS loose",
-            f"CASE WHEN startswith(uri, concat(target, '/')) THEN {strict} END AS strict",
-        )
+        .selectExpr(*reading, "uri", "size_bytes", values)
         .where("loose IS DISTINCT FROM strict")
         .distinct()
     )

@@ -8,6 +8,7 @@ import pytest
 from shelflife.session import build_session, local_frame
 from shelflife.sinks.scratch import ScratchLake
 from tests.lakes import AwkwardLake, iso_calendar
+from tests.scale import as_if_huge
 
 # Tests run many small plans once each, so a quick start counts for more than peak speed.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
@@ -57,9 +58,6 @@ def lake(spark) -> ScratchLake:
 
 
 @pytest.fixture
-def no_broadcasts(spark, monkeypatch):
-    """Treat every join side as too large to broadcast, and every key of more than a few rows as hot."""
-    monkeypatch.setattr("shelflife.operators.joins.ROWS_PER_SALT", 7)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def no_broadcasts(spark):
+    with as_if_huge(spark):
+        yield

@@ -79,6 +79,24 @@ class AwkwardLake:
         self.partitions = self._unique([self._partition() for _ in range(250)], "table_id", "partition_spec")
         self.objects = self._unique([self._object() for _ in range(1500)], "bucket_name", "object_name")
         self.policies = [self._policy(policy_id) for policy_id in self._random.sample(range(1000), 160)]
+        self._add_accidents()
+
+    def _add_accidents(self) -> None:
+        """What chance rarely brings about: stalled loads, a future week, orphans, and a dropped table still in use."""
+        self.policies += [
+            policy(1000, "gs://a/stalled", "day", 7, "d"),
+            policy(1001, "gs://a/ahead", "week", 2, "w"),
+            policy(1002, "ops.old|older", "day", 30),
+        ]
+        folders = ["stalled/d=20260101", "ahead/w=202610", "ahead/w=202616", "ops/w=202601", "ops/w=202602", "ops/old"]
+        self.objects += [listed(f"gs://a/{folder}/part") for folder in folders]
+        self.partitions.append({"table_id": 100, "partition_spec": "w=202602", "location": None})
+        common = {"db_name": "ops", "is_temporary": False, "created_time": "Mon Jan 05 14:03:09 UTC 2026"}
+        self.tables += [
+            common | {"table_id": 100, "table_name": "facts", "table_type": "EXTERNAL", "location": "gs://a/ops"},
+            common | {"table_id": 101, "table_name": "old", "table_type": "MANAGED", "location": "gs://a/ops/old"},
+            common | {"table_id": 102, "table_name": "recent", "table_type": "VIEW", "reads_from": ["ops.old"]},
+        ]
 
     def write(self, folder: Path) -> str:
         weekless = {"date_table": "cal", "date_short_name": "soon", "fis_week_id": None}
@@ -128,7 +146,7 @@ class AwkwardLake:
 
     def _table(self, db: str, name: str) -> dict:
         view = name.startswith("v")
-        created = f"{self._time().replace(hour=0, minute=0, second=0):%a %b %d %H:%M:%S} UTC 2026"
+        created = f"{self._time().replace(hour=0, minute=0, second=0):%a %b %d %H:%M:%S UTC %Y}"
         unreadable = [None, created.replace("UTC", "CET"), "Mon Feb 30 00:00:00 UTC 2026"]
         sources = [self._source(), self._source()]
         return {
