@@ -102,6 +102,9 @@ def archive_expired_weeks(
     """Copy the expired weeks of a week-partitioned Parquet folder to ``archive``, then delete the verified ones."""
     spark = audit.spark
     planner = _week_planner(spark, entry, "PATH_WEEK", run_time, dates)
+    outer, inner = sorted(f"{files.qualified(spark, folder).rstrip('/')}/" for folder in (entry.path, archive))
+    if inner.startswith(outer):
+        raise ValueError(f"the archive must lie apart from the folder, or it would be deleted with it: {archive}")
     expired = planner.verdicts(planner.units).where("expired")
     sample = expired.select("target", "cutoff_week").first()
     if sample is None:

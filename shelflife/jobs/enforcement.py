@@ -4,26 +4,21 @@ import logging
 import math
 from collections import defaultdict
 from collections.abc import Callable
+from datetime import UTC
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from shelflife.jobs.deletes import Pace, delete_locations
 from shelflife.operators.unions import stacked
 from shelflife.session import concurrently, local_frame
 from shelflife.sinks.audit import Audit
 from shelflife.sinks.store import Store
-from shelflife.sources.catalog import partition_specs, quoted
+from shelflife.sources.catalog import CATALOG_BATCH, CATALOG_ERRORS, describe_table, partition_specs, quoted
 
 logger = logging.getLogger(__name__)
 
-# What a request to the catalog can fail with, short of a fault in the job itself.
-CATALOG_ERRORS = (OSError, PySparkException, Py4JJavaError)
 PARTITIONS_PER_STATEMENT = 200
-# Only the session can reach the catalog, so the names of tables and partitions pass through it, so many at a time.
-CATALOG_BATCH = 50_000
 _IN_CATALOG = "unit_kind IN ('TABLE', 'PARTITION')"
 
 # An outcome and, for a failure, its error text.
@@ -49,17 +44,25 @@ def _drop_partitions(spark: SparkSession, store: Store, table: str, partitions:
     return {unit: outcome for outcomes in halves for unit, outcome in outcomes.items()}
 
 
-def _drop_units(spark: SparkSession, store: Store, table: str, locations: dict[str, str | None]) -> dict[str, _Outcome]:
+def _still_expired(spark: SparkSession, planned: Row) -> bool:
+    """Whether a planned table is still older than its cutoff; a new table may have taken its name since."""
+    created_at = describe_table(spark, planned.unit).created_at
+    return created_at is not None and created_at < planned.cutoff_time.astimezone(UTC)
+
+
+def _drop_units(spark: SparkSession, store: Store, table: str, planned: dict[str, Row]) -> dict[str, _Outcome]:
     """Drop the planned partitions of one table, and the table if it is planned too. Absent units get no outcome."""
     try:
         if not spark.catalog.tableExists(quoted(table)):
             return {}
-        listed = partition_specs(spark, table).collect() if locations.keys() - {table} else []
+        if table in planned and not _still_expired(spark, planned[table]):
+            return dict.fromkeys(planned, ("REWRITTEN", None))
+        listed = partition_specs(spark, table).collect() if planned.keys() - {table} else []
     except CATALOG_ERRORS as error:
-        return dict.fromkeys(locations, ("FAILED", str(error)))
-    present = [(spec, locations[f"{table}/{spec}"]) for (spec,) in listed if f"{table}/{spec}" in locations]
+        return dict.fromkeys(planned, ("FAILED", str(error)))
+    present = [(spec, planned[f"{table}/{spec}"].location) for (spec,) in listed if f"{table}/{spec}" in planned]
     outcomes = _drop_partitions(spark, store, table, present) if present else {}
-    if table in locations:
+    if table in planned:
         outcomes[table] = _outcome_of(partial(store.drop_table, spark, table))
     return outcomes
 
@@ -70,7 +73,7 @@ def _drop_from_catalog(units: DataFrame, store: Store) -> DataFrame:
     rows = units.collect()
     by_table = defaultdict(dict)
     for row in rows:
-        by_table[row.unit.partition("/")[0]][row.unit] = row.location
+        by_table[row.unit.partition("/")[0]][row.unit] = row
     per_table = concurrently(spark, [partial(_drop_units, spark, store, *item) for item in by_table.items()])
     outcomes = {unit: outcome for table in per_table for unit, outcome in table.items()}
     dropped = [(*row, *outcomes.get(row.unit, ("MISSING", None))) for row in rows]
@@ -80,7 +83,7 @@ def _drop_from_catalog(units: DataFrame, store: Store) -> DataFrame:
 def _remove_with_catalog(units: DataFrame, store: Store, pace: Pace, n_units: int) -> DataFrame:
     """Entries leave the catalog before their files go, so no reader is sent to files that are no longer there."""
     dropped = _drop_from_catalog(units.where(_IN_CATALOG), store)
-    has_files = "dropped != 'FAILED' AND location IS NOT NULL"
+    has_files = "dropped IN ('DELETED', 'MISSING') AND location IS NOT NULL"
     stored = stacked(units.where(f"NOT {_IN_CATALOG}"), dropped.where(has_files))
     # The catalog removes the files of a managed table itself, so finding them gone still means deleted.
     outcome = "if(outcome = 'MISSING', coalesce(dropped, outcome), outcome) AS outcome"

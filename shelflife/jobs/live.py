@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from shelflife import files
 from shelflife.functions.paths import ANY_STORE_FOLDER
-from shelflife.jobs.enforcement import CATALOG_BATCH, CATALOG_ERRORS
 from shelflife.operators.unions import stacked
 from shelflife.plans.planner import Planner
 from shelflife.plans.policies import FOLDER_ROUTES, PARTITION_ROUTES, WEEK_ROUTES, validate
 from shelflife.session import checkpointed, concurrently, fresh_folder, local_frame
 from shelflife.sources import catalog
+from shelflife.sources.catalog import CATALOG_BATCH, CATALOG_ERRORS
 from shelflife.sources.listing import LISTING_SCHEMA, list_objects
 from shelflife.sources.snapshot import SCHEMAS
 
@@ -143,7 +143,7 @@ def _located_partitions(plan: DataFrame) -> Iterator[DataFrame]:
     pending = partitions.toLocalIterator(prefetchPartitions=True)
     while batch := list(islice(pending, CATALOG_BATCH)):
         locations = catalog.partition_locations(spark, [row.unit for row in batch])
-        located = local_frame(spark, [(*row, location) for row, location in zip(batch, locations)], schema)
+        located = local_frame(spark, [(*row, locations[row.unit]) for row in batch if row.unit in locations], schema)
         yield checkpointed(located) if len(batch) == CATALOG_BATCH else located
 
 

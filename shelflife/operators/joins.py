@@ -1,12 +1,13 @@
 """Equi-joins in which one key, such as a huge folder or table, may hold a large share of the rows.
 
 Policies, catalogs and plans all grow with the lake, so no side is assumed to be small. A side is broadcast only
-after a check of its size against ``spark.sql.autoBroadcastJoinThreshold``; beyond it, hot keys are salted.
+after a check of its size against ``spark.sql.autoBroadcastJoinThreshold``. Beyond it the join is shuffled, with most
+rows that have no partner filtered out beforehand and with hot keys salted.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from shelflife.session import saved_with
 
@@ -14,6 +15,11 @@ from shelflife.session import saved_with
 COMPRESSION_RATIO = 8
 # A shuffled lookup is hashed up to this many times the broadcast limit, so that even a third of it fits in one task.
 HASHED_SHARES = 12
+# The most 64-bit words in a Bloom filter, the keys per word that it aims for, and those at which it stops helping.
+FILTER_WORDS = 1 << 20
+KEYS_PER_WORD = 8
+KEYS_PER_FULL_WORD = 32
+# A hot key gets one task per so many rows. At most so many keys are salted; in a stream, all get so many tasks.
 ROWS_PER_SALT = 500_000
 SALTED_KEYS = 10_000
 STREAM_SALTS = 16
@@ -30,12 +36,8 @@ def _known_small(frame: DataFrame) -> bool:
 
 def _plain_bytes(frame: DataFrame) -> str:
     """A SQL aggregate for the uncompressed size of a frame."""
-    sizes = [f"{8 * (len(frame.columns) + 1)}L"]
-    for field in frame.schema:
-        if isinstance(field.dataType, StringType):
-            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            sizes.append(f"coalesce(octet_length(string(`{field.name}`)), 0)")
+    varying = [field.name for field in frame.schema if isinstance(field.dataType, StringType | ArrayType | StructType)]
+    sizes = [f"{8 * (len(frame.columns) + 1)}L", *(f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying)]
     return f"coalesce(sum({' + '.join(sizes)}), 0)"
 
 
@@ -49,15 +51,14 @@ class Lookup:
     def __init__(self, frame: DataFrame, bounded_by: "DataFrame | Lookup | None" = None):
         bound = frame if bounded_by is None else bounded_by
         self.frame = frame
-        self._strategy = "merge"
         self.fits = bound.fits if isinstance(bound, Lookup) else _known_small(bound)
+        self._n_rows = self._n_bytes = None
         if not self.fits:
-            self.frame, size = saved_with(frame, _plain_bytes(frame))
-            limit = COMPRESSION_RATIO * _threshold(frame)
-            self.fits = size <= limit
-            # If each task's share of the lookup fits in memory, the other side need not be sorted.
-            if size <= limit * min(HASHED_SHARES, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))):
-                self._strategy = "shuffle_hash"
+            self.frame, (self._n_rows, self._n_bytes) = saved_with(frame, f"array(count(*), {_plain_bytes(frame)})")
+            self.fits = self._fits_in(1)
+
+    def _fits_in(self, n_tasks: int) -> bool:
+        return self._n_bytes <= n_tasks * COMPRESSION_RATIO * _threshold(self.frame)
 
     def reduced_to(self, frame: DataFrame) -> "Lookup":
         """A lookup for a part or summary of this one."""
@@ -67,7 +68,12 @@ class Lookup:
         """Join ``rows`` to the lookup; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.fits:
             return rows.join(F.broadcast(self.frame), on, how)
-        return _salted(rows, self.frame, on, how, self._strategy)
+        rows, partners = _with_key_hash(rows, self.frame, on)
+        if how in ("inner", "left_semi") and self._n_rows < FILTER_WORDS * KEYS_PER_FULL_WORD:
+            rows = _probably_matched(rows, partners, self._n_rows)
+        # If each task's share of the lookup fits in memory, the other side need not be sorted.
+        n_tasks = min(HASHED_SHARES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return _salted(rows, partners, on, how, "shuffle_hash" if self._fits_in(n_tasks) else "merge")
 
 
 def lookup_join(
@@ -81,17 +87,38 @@ def skewed_join(rows: DataFrame, other: DataFrame, on: list[str], how: str = "in
     """Join two large frames of which ``rows`` may have hot keys. ``how`` is as for :meth:`Lookup.join`."""
     if _known_small(rows):
         return rows.join(other, on, how)
-    return _salted(rows, other, on, how)
+    return _salted(*_with_key_hash(rows, other, on), on, how, "merge")
+
+
+def _with_key_hash(rows: DataFrame, partners: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a hash ``_key`` of the join columns. Equal values only hash alike if they have the same type."""
+    types = dict(rows.dtypes)
+    key = F.xxhash64(*(F.col(name).cast(types[name]) for name in on)).alias("_key")
+    return rows.select("*", key), partners.select("*", key)
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
-    """The number of ``_salts`` for each key that is too large for one task.
+def _probably_matched(rows: DataFrame, partners: DataFrame, n_partners: int) -> DataFrame:
+    """All rows whose ``_key`` a partner has, and a few percent of the others.
+
+    This is a Bloom filter kept as a table of at most ``FILTER_WORDS`` rows: a key sets three bits of one word.
+    """
+    n_words = min(FILTER_WORDS, 1 << (n_partners // KEYS_PER_WORD).bit_length())
+    word = F.expr(f"shiftright(_key, 18) & {n_words - 1} AS _word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_key, {shift}) & 63))" for shift in (0, 6, 12))
+    words = partners.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return (
+        rows.select("*", word).join(F.broadcast(words), "_word").where(f"_bits | {bits} = _bits").select(*rows.columns)
+    )
+
+
+def _hot_keys(rows: DataFrame) -> DataFrame:
+    """The number of ``_salts`` for each ``_key`` that is too large for one task.
 
     Just the ``SALTED_KEYS`` largest are named, which bounds the broadcast. Every other key is joined as it is, and
     holds less than that fraction of the rows.
     """
     return (
-        rows.groupBy(key_hash)
+        rows.groupBy("_key")
         .agg(F.expr(f"int(ceil(count(*) / {ROWS_PER_SALT})) AS _salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_key")
@@ -99,25 +126,20 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     )
 
 
-def _salted(rows: DataFrame, other: DataFrame, on: list[str], how: str, strategy: str = "merge") -> DataFrame:
-    """Spread each hot key of ``rows`` over as many tasks as it needs, and repeat only its partners in ``other``.
+def _salted(rows: DataFrame, partners: DataFrame, on: list[str], how: str, strategy: str) -> DataFrame:
+    """Spread each hot ``_key`` of ``rows`` over as many tasks as it needs, and repeat only its ``partners``.
 
-    The keys of a stream can't be counted beforehand, so all of them are spread over ``STREAM_SALTS`` tasks. The salt
-    is a hash of the row, so a retried task repeats it.
+    The keys of a stream can't be counted beforehand, so all of them are spread. The salt is a hash of the row, so a
+    retried task repeats it.
     """
-    key_hash = F.xxhash64(*on).alias("_key")
-    hot = None if rows.isStreaming else F.broadcast(_hot_keys(rows, key_hash))
+    hot = None if rows.isStreaming else F.broadcast(_hot_keys(rows))
 
     def with_salts(frame: DataFrame) -> DataFrame:
-        if hot is None:
-            return frame.select("*", key_hash, F.lit(STREAM_SALTS).alias("_salts"))
-        return frame.select("*", key_hash).join(hot, "_key", "left")
+        return frame.withColumn("_salts", F.lit(STREAM_SALTS)) if hot is None else frame.join(hot, "_key", "left")
 
     salts = F.expr("coalesce(_salts, 1)")
-    spread = with_salts(rows).select(*rows.columns, "_key", F.pmod(F.hash(*rows.columns), salts).alias("_salt"))
-    # Equal keys only hash alike if they have the same type.
-    types = dict(rows.dtypes)
-    partners = with_salts(other.withColumns({name: F.col(name).cast(types[name]) for name in on}))
-    repeated = partners.select(*other.columns, "_key", F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+    one_salt, every_salt = F.pmod(F.hash(*rows.columns), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    spread = with_salts(rows).select(*rows.columns, one_salt.alias("_salt"))
+    repeated = with_salts(partners).select(*partners.columns, every_salt.alias("_salt"))
     # Paths share long beginnings and are slow to sort, so the hash leads the join keys.
     return spread.join(repeated.hint(strategy), ["_key", "_salt", *on], how).drop("_key", "_salt")

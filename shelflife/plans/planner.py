@@ -20,7 +20,7 @@ from shelflife.plans.policies import (
     route_in,
     validate,
 )
-from shelflife.plans.units import folder_units, partition_units, table_units
+from shelflife.plans.units import folder_units, folder_weeks, partition_units, table_units
 from shelflife.session import checkpointed, local_frame
 from shelflife.sinks.tables import written
 from shelflife.sources.snapshot import Snapshot
@@ -85,19 +85,12 @@ class Planner:
             *DATASET, "'TABLE' AS unit_kind", "full_name AS unit", "location", "dated", "table_id"
         )
 
-    def _find_units(self, routes: tuple[str, ...]) -> DataFrame:
-        finders = {DIRECTORY_ROUTES: self._folders, PARTITION_ROUTES: self._partitions, ("AGED_TABLES",): self._tables}
-        found = [
-            find(datasets(self.policies, *chosen))
-            for served, find in finders.items()
-            if (chosen := [route for route in served if route in routes])
-        ]
-        return stacked(local_frame(self.policies.sparkSession, [], _UNIT_SCHEMA), *found)
-
     @cached_property
     def units(self) -> DataFrame:
         """The directories, partitions and tables of every data set. Stored, as cutoffs and verdicts both need them."""
-        units = self._find_units(self.routes)
+        finders = {DIRECTORY_ROUTES: self._folders, PARTITION_ROUTES: self._partitions, ("AGED_TABLES",): self._tables}
+        found = [find(datasets(self.policies, *routes)) for routes, find in finders.items() if self._has(*routes)]
+        units = stacked(local_frame(self.policies.sparkSession, [], _UNIT_SCHEMA), *found)
         return written(units) if self._has(*WEEK_ROUTES) else units
 
     @cached_property
@@ -108,7 +101,10 @@ class Planner:
 
     def cutoffs_alone(self) -> DataFrame:
         """The same as ``cutoffs``, for a job that needs no units: only weeks are looked for, and nothing is stored."""
-        return self.cutoffs_from(self._find_units(tuple(route for route in self.routes if route in WEEK_ROUTES)))
+        weeks = folder_weeks(self.lake.objects, datasets(self.policies, "PATH_WEEK", "SCORE_FOLDERS"))
+        if self._has("TABLE_WEEK"):
+            weeks = stacked(weeks, self._partitions(datasets(self.policies, "TABLE_WEEK")))
+        return self.cutoffs_from(weeks)
 
     def cutoffs_from(self, units: DataFrame) -> DataFrame:
         """The cutoffs that follow from the ``week_id`` of the given units."""

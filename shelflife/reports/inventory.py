@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.aggregates import object_totals, summed
 from shelflife.functions.clock import days_between, instant
-from shelflife.functions.paths import directory_of
+from shelflife.functions.paths import directory_of, rest_after
 from shelflife.functions.values import NULL_PARTITION, as_date, as_number, unescaped
 from shelflife.operators.directories import with_enclosing_folders
 from shelflife.sources.notifications import OBJECT
@@ -41,18 +41,16 @@ def spec_levels(partitions: DataFrame) -> DataFrame:
 
 def partitioned_datasets(objects: DataFrame) -> DataFrame:
     """Every folder whose directories are named ``column=value``, found from object names alone."""
+    # A name reads <named>=<value>/..., and the last piece of <named> is the column.
+    named = "substring_index(object_name, '=', 1)"
+    from_value = rest_after("object_name", named, "'='")
+    root = "concat('gs://', bucket_name, left(concat('/', named), length(named) - length(column_name)))"
     return (
-        _distinct(objects.where("object_name LIKE '%=%/%'"))
-        .selectExpr("*", "left(object_name, locate('/', object_name, instr(object_name, '=')) - 1) AS partition")
-        .groupBy("bucket_name", "partition")
+        _distinct(objects.where(f"contains({from_value}, '/')"))
+        .selectExpr("*", f"{named} AS named", f"substring_index({from_value}, '/', 1) AS value")
+        .groupBy("bucket_name", "named", "value")
         .agg(*object_totals(), F.expr("max(time_created) AS last_created"))
-        .selectExpr(
-            "*",
-            "concat('gs://', bucket_name, '/', substring_index(partition, '=', 1)) AS named",
-            "substr(partition, instr(partition, '=') + 1) AS value",
-        )
-        .selectExpr("*", "substring_index(named, '/', -1) AS column_name")
-        .groupBy(F.expr("left(named, length(named) - length(column_name) - 1) AS root"), "column_name")
+        .groupBy("bucket_name", "named")
         .agg(
             F.expr("count(*) AS n_values"),
             F.expr("min(value) AS min_value"),
@@ -60,6 +58,8 @@ def partitioned_datasets(objects: DataFrame) -> DataFrame:
             *summed("n_objects", "n_bytes"),
             F.expr("max(last_created) AS last_created"),
         )
+        .selectExpr("substring_index(named, '/', -1) AS column_name", "*")
+        .selectExpr(f"{root} AS root", "* EXCEPT (bucket_name, named)")
     )
 
 

@@ -36,10 +36,12 @@ class ChangeLog:
         base = max(name for name in names if name.endswith("merged"))
         return [f"{self.path}/{name}" for name in names if name >= base]
 
-    def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        commit_once(rows.select(*self.schema.names), self._folder(batch_id, "changes"))
+    def upsert(self, batch_id: int, rows: DataFrame) -> bool:
+        """Store the changed rows of a batch; false if they were stored before, and so have not been computed."""
+        is_new = commit_once(rows.select(*self.schema.names), self._folder(batch_id, "changes"))
         if len(self._current_folders()) > self.compact_every:
             commit_once(self.read(), self._folder(batch_id, "merged"))
+        return is_new
 
     def versions(self) -> DataFrame:
         """The stored rows, some of them outdated. Reading them needs no shuffle, and filters reach the files."""

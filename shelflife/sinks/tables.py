@@ -24,16 +24,18 @@ def written(frame: DataFrame) -> DataFrame:
     return write_table(frame, fresh_folder(frame.sparkSession, "intermediate"), "rows")
 
 
-def commit_once(frame: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write a Parquet table unless an earlier attempt finished it.
+def commit_once(frame: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> bool:
+    """Write a Parquet table unless an earlier attempt finished it; returns whether this one wrote it.
 
     The table is written under a name that readers ignore and then renamed, so it appears whole or not at all.
     """
     spark = frame.sparkSession
-    if not files.exists(spark, path):
-        attempt = f"{path.rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"
-        frame.write.partitionBy(*partition_by).parquet(attempt)
-        files.rename(spark, attempt, path)
+    if files.exists(spark, path):
+        return False
+    attempt = f"{path.rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"
+    frame.write.partitionBy(*partition_by).parquet(attempt)
+    files.rename(spark, attempt, path)
+    return True
 
 
 def write_once(frame: DataFrame, path: str) -> DataFrame:

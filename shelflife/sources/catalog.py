@@ -1,12 +1,15 @@
 """Reading tables, partitions and calendars from the session's catalog."""
 
 import json
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflife import files
@@ -14,6 +17,12 @@ from shelflife.functions.clock import in_utc
 from shelflife.functions.values import NULL_PARTITION
 from shelflife.session import concurrently
 
+logger = logging.getLogger(__name__)
+
+# What a request to the catalog can fail with, short of a fault in the job itself.
+CATALOG_ERRORS = (OSError, PySparkException, Py4JJavaError)
+# Only the session can reach the catalog, so the names of tables and partitions pass through it, so many at a time.
+CATALOG_BATCH = 50_000
 # Moving a table between metastores resets its creation time; this property, an ISO time, then takes its place.
 CREATED_AT_PROPERTY = "shelflife.created_at"
 
@@ -99,14 +108,21 @@ def partition_specs(spark: SparkSession, table: str) -> DataFrame:
     return spark.sql(f"SHOW PARTITIONS {quoted(table)}").toDF("partition_spec")
 
 
-def partition_locations(spark: SparkSession, units: Sequence[str]) -> list[str | None]:
-    """Where the partitions ``db.table/spec`` really lie, which need not be under their table's folder."""
+def partition_locations(spark: SparkSession, units: Sequence[str]) -> dict[str, str | None]:
+    """Where the partitions ``db.table/spec`` really lie, which need not be under their table's folder.
+
+    One that can't be described, say because it has just been dropped, is left out.
+    """
 
-    def locate(unit: str) -> str | None:
+    def locate(unit: str) -> tuple[str, str | None] | None:
         table, spec = unit.split("/", 1)
-        return _location(_details(spark, table, partition_clause(spec)))
+        try:
+            return unit, _location(_details(spark, table, partition_clause(spec)))
+        except CATALOG_ERRORS as error:
+            logger.warning("partition %s can't be described and is left for the next run: %s", unit, error)
+            return None
 
-    return concurrently(spark, [partial(locate, unit) for unit in units])
+    return dict(filter(None, concurrently(spark, [partial(locate, unit) for unit in units])))
 
 
 def read_calendar(spark: SparkSession, table: str) -> DataFrame:

@@ -34,7 +34,13 @@ class HourlyActivity:
         # Counts only ever grow, so the greatest counts are the newest.
         self._hours = ChangeLog(f"{state_dir}/hours", _HOUR, ["n_creates", "n_deletes"], no_hours)
 
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        if not self._hours.upsert(batch_id, changed):
+            # Spark updates its state while it computes a batch, so a repeated batch must run all the same.
+            changed.write.format("noop").mode("append").save()
+
     def writer(self, events: DataFrame) -> DataStreamWriter:
+        """The job for a stream of notifications, ready to be given a trigger and started."""
         changes = events.where(IS_CHANGE).selectExpr(
             "event_id", "event_type", "bucket_name", "size_bytes", f"{utc_hour('event_time')} AS hour_start"
         )
@@ -52,11 +58,12 @@ class HourlyActivity:
         )
         return (
             hours.writeStream.outputMode("update")
-            .foreachBatch(lambda changed, batch_id: self._hours.upsert(batch_id, changed))
+            .foreachBatch(self._store)
             .option("checkpointLocation", f"{self.state_dir}/checkpoint")
         )
 
     def read(self) -> DataFrame:
+        """Every hour seen so far, with its present counts."""
         return self._hours.read()
 
 

@@ -52,6 +52,7 @@ class MovingCutoffs:
         )
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
+        """The job for a stream of notifications, ready to be given a trigger and started."""
         return events.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.state_dir}/checkpoint")
 
     def read(self) -> DataFrame:
@@ -87,6 +88,7 @@ class BackfillAlerts:
         files.make_folder(self.spark, f"{state_dir}/alerts")
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
+        """The job for a stream of notifications, ready to be given a trigger and started."""
         if self.max_delay:
             events = events.withWatermark("event_time", self.max_delay)
         governed = self._cutoffs.join(with_ancestors(_created(events), "target"), ["target"])
@@ -101,6 +103,7 @@ class BackfillAlerts:
         )
 
     def read(self) -> DataFrame:
+        """All alerts so far."""
         return self.spark.read.schema(_ALERT_SCHEMA).parquet(f"{self.state_dir}/alerts")
 
 

@@ -63,6 +63,7 @@ class ExpiryQueue:
         self._clock.upsert(batch_id, self._reading(now))
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
+        """The job for a stream of notifications, ready to be given a trigger and started."""
         return events.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.state_dir}/checkpoint")
 
     def read(self) -> DataFrame:

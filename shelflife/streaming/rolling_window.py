@@ -64,6 +64,7 @@ class RollingFolder:
         self._trim(rows.sparkSession, batch_id)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
+        """The job for a stream of rows, ready to be given a trigger and started."""
         files.make_folder(rows.sparkSession, self.folder)
         return rows.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.state_dir}/checkpoint")
 

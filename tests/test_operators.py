@@ -50,6 +50,15 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert largest < 800
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("words", [2, 64, 1 << 20], ids=["too small to use", "crowded", "roomy"])
+def test_the_bloom_filter_loses_no_match(spark, monkeypatch, words):
+    monkeypatch.setattr("shelflife.operators.joins.FILTER_WORDS", words)
+    joined = lookup_join(spark.range(-10_000, 10_000), spark.range(-7000, 7000, 7), ["id"])
+    assert bag(joined) == Counter((key,) for key in range(-7000, 7000, 7))
+    assert ("bit_or" in physical_plan(joined)) == (words > 2)
+
+
 def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark):
     ids = spark.range(3000)
     of_unknown_size = ids.join(ids.selectExpr("id", "id AS other"), "id")

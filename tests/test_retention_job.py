@@ -12,7 +12,7 @@ from shelflife.reports.history import summarise_runs
 from shelflife.session import local_frame
 from shelflife.sinks.audit import read_audit, read_deletion_log
 from shelflife.sinks.scratch import ScratchLake
-from shelflife.sources.catalog import CREATED_AT_PROPERTY, describe_table, partition_specs
+from shelflife.sources.catalog import CREATED_AT_PROPERTY, describe_table, partition_locations, partition_specs
 from shelflife.sources.snapshot import LISTED_AT
 from tests.stores import MoodyStore, local_path, put, stored, write_config
 
@@ -174,6 +174,23 @@ def test_a_file_that_was_written_again_after_planning_stays(lake, apply):
     assert stored(lake, "files") == {"rewritten"}
 
 
+def test_a_table_that_was_created_again_after_planning_stays(spark, lake, apply):
+    table = lake.add_table(f"{lake.add_database(spark)}.tmp", spark.range(1))
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{CREATED_AT_PROPERTY}' = '2020-01-01')")
+    entry = (table, "day", 7, "")
+    apply(entry, store=ScratchLake(spark))
+    lake.drop_table(spark, table)
+    lake.add_table(table, spark.range(2))
+    assert outcomes(apply(entry)) == {"FAILED": 1, "REWRITTEN": 1}
+    assert spark.table(table).count() == 2
+
+
+def test_a_partition_that_has_vanished_is_not_located(spark, lake):
+    table = lake.add_table(f"{lake.add_database(spark)}.weekly", local_frame(spark, [(1, 2)], "n int, w int"), ["w"])
+    located = partition_locations(spark, [f"{table}/w=1", f"{table}/w=2"])
+    assert located == {f"{table}/w=2": f"{describe_table(spark, table).location}/w=2"}
+
+
 def test_data_outside_the_scratch_lake_is_refused(spark, lake, apply):
     other = ScratchLake(spark)
     put(other, "files/old", age_days=30)

@@ -47,6 +47,13 @@ def test_archiving_completes_a_broken_copy_and_doubles_nothing(spark, lake, date
     assert Counter(row.outcome for row in audit.records().collect()) == {"ARCHIVED": 2, "DELETED": 2, "FAILED": 1}
 
 
+@pytest.mark.parametrize("archive", ["data/live", "data/live/", "data/live/archive", "data"])
+def test_an_archive_may_not_overlap_its_folder(lake, dates, audit, archive):
+    entry = Entry(lake.uri("data/live"), "week", "2", "w", "cal")
+    with pytest.raises(ValueError, match="apart"):
+        archive_expired_weeks(entry, lake.uri(archive), LISTED_AT, lake, audit, dates)
+
+
 def test_a_copy_that_loses_or_alters_rows_is_not_verified(spark, lake):
     folder = lake.add_folder("copy", local_frame(spark, [], SCHEMA), ["w"])
 

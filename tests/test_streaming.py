@@ -1,9 +1,13 @@
 """What the streaming jobs must withstand: batches that come again, out of order, or after a stop half-way."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
+from shelflife.definitions import definition
 from shelflife.plans.planner import Planner
 from shelflife.plans.policies import validate
+from shelflife.queries import QUERIES
 from shelflife.session import local_frame
 from shelflife.sinks.changelog import ChangeLog
 from shelflife.sources.snapshot import LISTED_AT, SCHEMAS, Snapshot
@@ -12,6 +16,7 @@ from shelflife.streaming.cutoffs import BackfillAlerts
 from shelflife.streaming.expiry_queue import ExpiryQueue
 from shelflife.streaming.listing import CurrentListing
 from shelflife.streaming.rolling_window import RollingFolder
+from tests.comparison import assert_matches_sql
 from tests.lakes import days_ago, listed, policy, write_snapshot
 from tests.stores import MoodyStore
 
@@ -83,6 +88,33 @@ def test_hours_take_late_events_up_to_the_allowed_delay(spark, tmp_path, max_del
     assert [(row.n_deletes, row.burst) for row in hours] == [(count, count == 2) for count in deletes]
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_delete_bursts", "stream_inventory_upsert", "stream_file_expiry", "stream_week_cutoffs"]
+)
+def test_a_stop_between_storing_a_batch_and_committing_it_changes_nothing(spark, awkward_snapshot, monkeypatch, name):
+    upsert, start, stops = ChangeLog.upsert, DataStreamWriter.start, []
+
+    def upsert_and_stop_once(log: ChangeLog, batch_id: int, rows) -> bool:
+        is_new = upsert(log, batch_id, rows)
+        if batch_id == 1 and not stops:
+            stops.append(batch_id)
+            raise RuntimeError("the stream was stopped")
+        return is_new
+
+    def start_again_if_stopped(writer: DataStreamWriter):
+        query = start(writer)
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            return start(writer)
+        return query
+
+    monkeypatch.setattr(ChangeLog, "upsert", upsert_and_stop_once)
+    monkeypatch.setattr(DataStreamWriter, "start", start_again_if_stopped)
+    assert_matches_sql(QUERIES[name](spark, awkward_snapshot), definition(name), awkward_snapshot)
+    assert stops
+
+
 @pytest.mark.parametrize(("max_delay", "alerted"), [(None, [1, 3]), ("2 days", [1])])
 def test_a_backfill_alerts_once_up_to_the_allowed_delay(spark, tmp_path, max_delay, alerted):
     snapshot = write_snapshot(tmp_path, retention_policies=[policy(1, "gs://b/files", "day", 5, "d")])
