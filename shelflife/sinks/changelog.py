@@ -43,6 +43,10 @@ class ChangeLog:
             commit_once(self.read(), self._folder(batch_id, "merged"))
         return is_new
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch stored."""
+        return self.spark.read.schema(self.schema).parquet(self._folder(batch_id, "changes"))
+
     def versions(self) -> DataFrame:
         """The stored rows, some of them outdated. Reading them needs no shuffle, and filters reach the files."""
         return self.spark.read.schema(self.schema).parquet(*self._current_folders())

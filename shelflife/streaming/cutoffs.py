@@ -13,7 +13,7 @@ from shelflife.plans.cutoffs import EXPIRED
 from shelflife.plans.planner import Planner
 from shelflife.plans.policies import DATASET, DIRECTORY_ROUTES, datasets
 from shelflife.plans.units import folder_units, with_folder, with_period
-from shelflife.session import checkpointed, concurrently, fresh_folder
+from shelflife.session import fresh_folder
 from shelflife.sinks.changelog import ChangeLog
 from shelflife.sinks.tables import write_once
 from shelflife.sources.replay import replay
@@ -30,7 +30,7 @@ class MovingCutoffs:
     """Keeps the week cutoffs of a planner's folder policies, and the directories they apply to, current.
 
     Each batch stores the cutoffs that its own objects imply. The row with the greatest latest week counts, so a
-    late batch moves nothing back and no batch has to read what is stored.
+    late batch moves nothing back and no batch has to read what earlier ones stored.
     """
 
     def __init__(self, planner: Planner, state_dir: str):
@@ -44,12 +44,9 @@ class MovingCutoffs:
         self._cutoffs = ChangeLog(f"{state_dir}/cutoffs", ["policy_id"], ["latest_week"], self._start)
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        folders = checkpointed(folder_units(_created(events), datasets(self.planner.policies)))
-        cutoffs = self.planner.cutoffs_from(folders).where("latest_week IS NOT NULL")
-        concurrently(
-            events.sparkSession,
-            [lambda: self._folders.upsert(batch_id, folders), lambda: self._cutoffs.upsert(batch_id, cutoffs)],
-        )
+        self._folders.upsert(batch_id, folder_units(_created(events), datasets(self.planner.policies)))
+        cutoffs = self.planner.cutoffs_from(self._folders.batch(batch_id))
+        self._cutoffs.upsert(batch_id, cutoffs.where("latest_week IS NOT NULL"))
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         """The job for a stream of notifications, ready to be given a trigger and started."""

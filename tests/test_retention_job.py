@@ -90,6 +90,17 @@ def test_every_table_route_drops_entries_and_their_files(spark, lake, apply):
     assert outcomes(run) == {"DELETED": 4 * 4 + 2 + 2}
 
 
+def test_the_files_of_an_external_partition_go_wherever_they_lie(spark, lake, apply):
+    rows = [(1, week, text) for week in WEEKS[-2:] for text in ("a/b='c' 100%41 ${x} \\", "é +", None)]
+    name = f"{lake.add_database(spark)}.weekly"
+    table = lake.add_table(name, local_frame(spark, rows, "n int, w int, r string"), ["w", "r"], external=True)
+    put(lake, "moved here/part", f"external/{table}/w=202550/r=x/not_the_partition")
+    spark.sql(f"ALTER TABLE {table} ADD PARTITION (w = 202550, r = 'x') LOCATION '{lake.uri('moved here')}'")
+    staying = {name for name in stored(lake, "") if "w=202601" not in name and "moved" not in name}
+    assert outcomes(apply((table, "week", 1, "w"))) == {"DELETED": 4}
+    assert stored(lake, "") == staying
+
+
 def test_faulty_entries_and_failed_deletes_hold_up_nothing_and_are_retried(spark, lake, apply, tmp_path):
     put(lake, *(f"weeks/w={week}/part" for week in WEEKS))
     folder = lake.uri("weeks")
