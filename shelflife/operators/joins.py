@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from shelflife.session import saved_with
+from shelflife.session import local_frame, saved_with
 
 # The broadcast threshold is meant for compressed file sizes; plain rows may take this many times as much.
 COMPRESSION_RATIO = 8
@@ -114,16 +114,18 @@ def _probably_matched(rows: DataFrame, partners: DataFrame, n_partners: int) ->
 def _hot_keys(rows: DataFrame) -> DataFrame:
     """The number of ``_salts`` for each ``_key`` that is too large for one task.
 
-    Just the ``SALTED_KEYS`` largest are named, which bounds the broadcast. Every other key is joined as it is, and
-    holds less than that fraction of the rows.
+    Just the ``SALTED_KEYS`` largest are named, which bounds what is fetched and broadcast. Every other key is joined
+    as it is, and holds less than that fraction of the rows. Counting now, rather than within the join, gives both of
+    its sides the same salts and keeps a chain of joins from tripling its plan at every link.
     """
-    return (
+    largest = (
         rows.groupBy("_key")
         .agg(F.expr(f"int(ceil(count(*) / {ROWS_PER_SALT})) AS _salts"))
         .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_key")
-        .limit(SALTED_KEYS)
+        .orderBy(F.desc("_salts"))
+        .take(SALTED_KEYS)
     )
+    return local_frame(rows.sparkSession, largest, "_key bigint, _salts int")
 
 
 def _salted(rows: DataFrame, partners: DataFrame, on: list[str], how: str, strategy: str) -> DataFrame:
