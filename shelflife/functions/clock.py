@@ -1,9 +1,12 @@
 """Time arithmetic in UTC, whatever the time zone of the session. The run time is always passed in."""
 
+import os
 from datetime import UTC, datetime, timedelta
 
 DAY_MICROS = 86_400_000_000
 HOUR_SECONDS = 3_600
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+RUN_TIME_VARIABLE = "SHELFLIFE_RUN_TIME"
 
 
 def in_utc(moment: datetime) -> datetime:
@@ -11,9 +14,16 @@ def in_utc(moment: datetime) -> datetime:
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
 
 
+def required_run_time(run_time: datetime | None) -> datetime:
+    """The given time, or else the ISO time that a scheduler has put into the environment. There is no default."""
+    if run_time is None and not os.environ.get(RUN_TIME_VARIABLE):
+        raise ValueError(f"pass the run_time, or set {RUN_TIME_VARIABLE}")
+    return in_utc(run_time or datetime.fromisoformat(os.environ[RUN_TIME_VARIABLE]))
+
+
 def micros(moment: datetime) -> int:
     """Microseconds since the epoch."""
-    return (in_utc(moment) - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)
+    return (in_utc(moment) - EPOCH) // timedelta(microseconds=1)
 
 
 def instant(moment: datetime) -> str:

@@ -19,7 +19,7 @@ from shelflife.session import concurrently, fresh_folder
 from shelflife.sinks.audit import Audit
 from shelflife.sinks.store import Store
 from shelflife.sinks.tables import commit_once, write_once
-from shelflife.sources.snapshot import LISTED_AT, Snapshot
+from shelflife.sources.snapshot import Snapshot
 
 _CUTOFF_COLUMNS = ["policy_id", "route", "status", "latest_week", "cutoff_week", "cutoff_time"]
 
@@ -64,7 +64,7 @@ def _record_plan(planner: Planner, folder: str, audit: Audit) -> None:
 
 
 def lake_retention_run(
-    spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Apply every policy to the listings of a snapshot, touching no store, and return counts before and after.
 
@@ -76,7 +76,7 @@ def lake_retention_run(
     planner = Planner.of_snapshot(spark, data_dir, run_time)
     cutoffs = planner.cutoffs.select(*_CUTOFF_COLUMNS)
     output_dir = output_dir or fresh_folder(spark, "output")
-    audit = Audit(spark, output_dir, run_time, in_utc(run_time).strftime("%H%M%S-lake"))
+    audit = Audit(spark, output_dir, planner.run_time, in_utc(planner.run_time).strftime("%H%M%S-lake"))
     folder = f"{output_dir}/runs/{audit.run_id}"
     objects, catalog, *_ = concurrently(
         spark,

@@ -5,9 +5,9 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.functions.clock import DAY_MICROS, in_utc, instant, micros
+from shelflife.functions.clock import DAY_MICROS, in_utc, instant, micros, required_run_time
 from shelflife.sources.notifications import OBJECT
-from shelflife.sources.snapshot import LISTED_AT, Snapshot
+from shelflife.sources.snapshot import Snapshot
 
 
 def forecast_intake(objects: DataFrame, run_time: datetime, history: int = 12, horizon: int = 15) -> DataFrame:
@@ -40,9 +40,9 @@ def forecast_intake(objects: DataFrame, run_time: datetime, history: int = 12, h
     )
 
 
-def storage_growth_forecast(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def storage_growth_forecast(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Forecast how many bytes the next 15 weeks, one usual retention window, will bring to each bucket.
 
     One row per bucket that took in data in the last twelve full weeks, with the straight line fitted to those weeks.
     """
-    return forecast_intake(Snapshot(spark, data_dir).objects, run_time)
+    return forecast_intake(Snapshot(spark, data_dir).objects, required_run_time(run_time))

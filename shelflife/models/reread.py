@@ -14,14 +14,14 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.functions.clock import days_between, instant
+from shelflife.functions.clock import days_between, instant, required_run_time
 from shelflife.functions.paths import dataset_root, directory_of
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.unions import stacked
 from shelflife.session import checkpointed, concurrently, fresh_folder, local_frame, saved_with
 from shelflife.sinks.tables import write_table, written
 from shelflife.sources.notifications import OBJECT
-from shelflife.sources.snapshot import LISTED_AT, Snapshot
+from shelflife.sources.snapshot import Snapshot
 
 logger = logging.getLogger(__name__)
 
@@ -122,11 +122,12 @@ def reread_risk(objects: DataFrame, reads: DataFrame, split: datetime, output_di
 
 
 def reread_risk_model(
-    spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Score every directory as of four weeks before the run, beside whether it was in fact read since.
 
     A low ``probability`` marks what is safe to delete. The fitted ``model`` and its ``evaluation`` are saved as well.
     """
     lake = Snapshot(spark, data_dir)
-    return reread_risk(lake.objects, lake.served_reads, run_time - HORIZON, output_dir or fresh_folder(spark, "output"))
+    split = required_run_time(run_time) - HORIZON
+    return reread_risk(lake.objects, lake.served_reads, split, output_dir or fresh_folder(spark, "output"))

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.functions.clock import in_utc
+from shelflife.functions.clock import in_utc, required_run_time
 from shelflife.functions.values import as_iso_date
-from shelflife.sources.snapshot import LISTED_AT, Snapshot
+from shelflife.sources.snapshot import Snapshot
 
 _DAY = f"{as_iso_date('date_short_name')} AS day"
 
@@ -57,9 +57,9 @@ def calendar_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_weeks(Snapshot(spark, data_dir).dates)
 
 
-def calendar_latest(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def calendar_latest(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Show how far each calendar reaches; one that ends before the data does silently stops week policies.
 
     One row per calendar, with its last day and week, the week of the run date, and the number of days it skips.
     """
-    return coverage(Snapshot(spark, data_dir).dates, run_time)
+    return coverage(Snapshot(spark, data_dir).dates, required_run_time(run_time))

@@ -9,7 +9,6 @@ from shelflife.plans.policies import datasets
 from shelflife.plans.units import partition_units, sized_folder_units, table_units
 from shelflife.session import checkpointed
 from shelflife.sinks.tables import write_table
-from shelflife.sources.snapshot import LISTED_AT
 
 _BY_WEEK = ("week_id", "cutoff_week", "expired")
 _BY_DATE = ("part_date", "cutoff_date", "expired")
@@ -26,7 +25,7 @@ def _partition_verdicts(planner: Planner, verdict: tuple[str, ...]) -> DataFrame
     return planner.verdicts(partitions).select("policy_id", "partition_spec", "table_id", *verdict)
 
 
-def policy_cutoffs(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def policy_cutoffs(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """The oldest week or moment that each policy keeps, or the status that explains why it has none.
 
     One row per policy. Routes that follow the data have a ``latest_week`` and a ``cutoff_week``, and routes that follow
@@ -41,10 +40,10 @@ def plan_path_week_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per policy and directory. The cutoff is counted back from the folder's latest week, not from today.
     """
-    return _folder_verdicts(Planner.of_snapshot(spark, data_dir, LISTED_AT, ("PATH_WEEK",)), _BY_WEEK)
+    return _folder_verdicts(Planner.of_snapshot(spark, data_dir, routes=("PATH_WEEK",)), _BY_WEEK)
 
 
-def plan_path_date_partitions(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def plan_path_date_partitions(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Every date directory of the date-partitioned folders, with its size and whether it has expired.
 
     One row per policy and directory. A date may be written with or without dashes; any other value stays.
@@ -57,10 +56,10 @@ def plan_score_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per policy and directory directly below its folder. The cutoff is counted back from the latest of them.
     """
-    return _folder_verdicts(Planner.of_snapshot(spark, data_dir, LISTED_AT, ("SCORE_FOLDERS",)), _BY_WEEK)
+    return _folder_verdicts(Planner.of_snapshot(spark, data_dir, routes=("SCORE_FOLDERS",)), _BY_WEEK)
 
 
-def plan_aged_files(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def plan_aged_files(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """The files of unpartitioned folders that were created before their policy's cutoff.
 
     One row per policy and file, at any depth and markers included. A file without a creation time stays.
@@ -74,10 +73,10 @@ def plan_table_week_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per policy and partition. Weeks compare as numbers; the null partition stays and is never the latest.
     """
-    return _partition_verdicts(Planner.of_snapshot(spark, data_dir, LISTED_AT, ("TABLE_WEEK",)), _BY_WEEK)
+    return _partition_verdicts(Planner.of_snapshot(spark, data_dir, routes=("TABLE_WEEK",)), _BY_WEEK)
 
 
-def plan_table_date_partitions(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def plan_table_date_partitions(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Every partition of the date-partitioned tables, and whether it has expired.
 
     One row per policy and partition. The cutoff follows the clock, so a table that is not loaded any more empties.
@@ -85,7 +84,7 @@ def plan_table_date_partitions(spark: SparkSession, data_dir: str, run_time: dat
     return _partition_verdicts(Planner.of_snapshot(spark, data_dir, run_time, ("TABLE_DAY",)), _BY_DATE)
 
 
-def plan_aged_tables(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def plan_aged_tables(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Every table that matches a policy's name pattern, and whether it was created too long ago.
 
     One row per policy and table. Views and temporary tables never match, and an unreadable creation time stays.
@@ -96,7 +95,7 @@ def plan_aged_tables(spark: SparkSession, data_dir: str, run_time: datetime = LI
 
 
 def retention_plan(
-    spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Write and return every table, partition, directory and file that some policy would delete.
 

@@ -13,7 +13,6 @@ from shelflife.plans.policies import DATASET
 from shelflife.plans.units import file_day
 from shelflife.session import checkpointed, concurrently, fresh_folder
 from shelflife.sinks.tables import write_table
-from shelflife.sources.snapshot import LISTED_AT
 
 
 def policies_to_hold(planner: Planner) -> DataFrame:
@@ -39,7 +38,7 @@ def policies_to_hold(planner: Planner) -> DataFrame:
 
 
 def wipeout_guard(
-    spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Hold back the policies that would empty their data set or that count back from a stray future week.
 

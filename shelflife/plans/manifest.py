@@ -15,7 +15,7 @@ from shelflife.plans.planner import Planner
 from shelflife.session import checkpointed
 from shelflife.sinks.tables import write_table
 from shelflife.sources.notifications import OBJECT, last_changes
-from shelflife.sources.snapshot import LISTED_AT, Snapshot
+from shelflife.sources.snapshot import Snapshot
 
 LISTED_COLUMNS = [*OBJECT, "size_bytes", "time_created"]
 
@@ -97,7 +97,7 @@ def recheck(removed: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def delete_manifest(
-    spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Write and return the objects to delete, including the data of dropped tables and partitions.
 
@@ -108,7 +108,7 @@ def delete_manifest(
     return write_table(removed.drop("time_created"), output_dir, "manifest")
 
 
-def recursive_delete_roots(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def recursive_delete_roots(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Shrink the manifest to the fewest deletes, for stores that remove a whole directory in one request.
 
     One row per topmost directory of which nothing survives, and one per removed file outside such directories.
@@ -117,7 +117,7 @@ def recursive_delete_roots(spark: SparkSession, data_dir: str, run_time: datetim
 
 
 def stale_plan_recheck(
-    spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Check the manifest against later changes, and write the part of it that is still safe to delete.
 

@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelflife.functions.clock import EPOCH, required_run_time
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_under
 from shelflife.operators.unions import stacked
@@ -57,9 +58,14 @@ class Planner:
 
     @classmethod
     def of_snapshot(
-        cls, spark: SparkSession, data_dir: str, run_time: datetime, routes: tuple[str, ...] = ALL_ROUTES
+        cls, spark: SparkSession, data_dir: str, run_time: datetime | None = None, routes: tuple[str, ...] = ALL_ROUTES
     ) -> "Planner":
-        """A planner for all policies of a snapshot, faulty ones included, or only for those of some routes."""
+        """A planner for all policies of a snapshot, faulty ones included, or only for those of some routes.
+
+        Routes that follow the data need no run time.
+        """
+        follows_data = set(routes) <= set(WEEK_ROUTES)
+        run_time = EPOCH if follows_data and run_time is None else required_run_time(run_time)
         lake = Snapshot(spark, data_dir)
         policies = validate(lake.entries)
         if routes != ALL_ROUTES:

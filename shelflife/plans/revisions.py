@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.aggregates import object_totals
+from shelflife.functions.clock import required_run_time
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.latest import latest_per_key
 from shelflife.plans.cutoffs import strictest
@@ -15,7 +16,7 @@ from shelflife.plans.policies import DATASET, validate
 from shelflife.session import checkpointed, saved_with
 from shelflife.sinks.tables import write_table, written
 from shelflife.sources.config import ENTRY_FIELDS, document_entries, parse_documents
-from shelflife.sources.snapshot import LISTED_AT, Snapshot
+from shelflife.sources.snapshot import Snapshot
 
 ENTRY = ["config_name", "entry_key"]
 ID_STRIPES = 1024
@@ -98,11 +99,11 @@ def policy_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return changes
 
 
-def config_change_impact(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def config_change_impact(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Show how much data the submitted revisions would newly delete or spare, before they take effect.
 
     One row per bucket and ``effect``. An object that goes either way is not counted, whichever policy removes it.
     """
     lake = Snapshot(spark, data_dir)
     proposed = entry_changes(lake.entries, lake.table("config_revisions")).where("action != 'DELETE'")
-    return change_impact(lake.entries, proposed, lake, run_time)
+    return change_impact(lake.entries, proposed, lake, required_run_time(run_time))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.aggregates import object_totals, summed
+from shelflife.functions.clock import required_run_time
 from shelflife.operators.joins import Lookup, lookup_join
 from shelflife.operators.prefixes import join_under
 from shelflife.plans.cutoffs import EXPIRED
@@ -13,7 +14,7 @@ from shelflife.plans.planner import Inventory, Planner
 from shelflife.plans.policies import DATASET, FOLDER_ROUTES, datasets, route_in, validate
 from shelflife.plans.units import file_day, with_folder, with_period
 from shelflife.session import checkpointed
-from shelflife.sources.snapshot import LISTED_AT, Snapshot
+from shelflife.sources.snapshot import Snapshot
 
 _DATASET = f"struct({', '.join(DATASET)}) AS dataset"
 _RULE = "struct(dataset, cutoff)"
@@ -76,10 +77,10 @@ def conflicts(policies: DataFrame, lake: Inventory, run_time: datetime) -> DataF
     )
 
 
-def policy_conflicts(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def policy_conflicts(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Find folder policies, from any config, that delete objects which another policy means to keep.
 
     One row per removing and keeping policy, with the objects and bytes at stake. In a run, the removing one wins.
     """
     lake = Snapshot(spark, data_dir)
-    return conflicts(checkpointed(validate(lake.entries)), lake, run_time)
+    return conflicts(checkpointed(validate(lake.entries)), lake, required_run_time(run_time))

@@ -16,7 +16,7 @@ from shelflife.plans.planner import Planner
 from shelflife.plans.policies import DATASET, FOLDER_ROUTES, PERIOD_DAYS, datasets
 from shelflife.plans.units import with_folder, with_period
 from shelflife.session import checkpointed
-from shelflife.sources.snapshot import LISTED_AT, Snapshot
+from shelflife.sources.snapshot import Snapshot
 
 TRIAL_DURATIONS = (1, 2, 4, 8, 15, 26, 52, 90)
 _CLOCK_FOLDER_ROUTES = ("PATH_DAY", "AGED_FILES")
@@ -136,7 +136,7 @@ def row_impact(weeks_by_dataset: dict[str, DataFrame], trials: DataFrame, dates:
     )
 
 
-def duration_sweep(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def duration_sweep(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Show how much each folder policy would free under a range of durations, to help choose one.
 
     One row per policy and duration in ``TRIAL_DURATIONS``, counted in the policy's own cadence.
@@ -144,7 +144,7 @@ def duration_sweep(spark: SparkSession, data_dir: str, run_time: datetime = LIST
     return sweep(Planner.of_snapshot(spark, data_dir, run_time, FOLDER_ROUTES))
 
 
-def expiry_schedule(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def expiry_schedule(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Say on which day the data under clock-driven folder policies will go, if the job runs daily from now on.
 
     One row per policy and day on which something goes, with the bytes left afterwards if nothing new arrives.
@@ -152,7 +152,7 @@ def expiry_schedule(spark: SparkSession, data_dir: str, run_time: datetime = LIS
     return schedule(Planner.of_snapshot(spark, data_dir, run_time, _CLOCK_FOLDER_ROUTES))
 
 
-def shortest_safe_duration(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def shortest_safe_duration(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Show how far each clock-driven folder policy could be shortened without failing any read in the access log.
 
     One row per policy whose data was read, with its ``safe_duration`` and the objects and bytes that this would free

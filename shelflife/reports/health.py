@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.aggregates import object_totals
+from shelflife.functions.clock import required_run_time
 from shelflife.functions.paths import rest_after
 from shelflife.functions.values import WEEK_ID, as_date
 from shelflife.operators.directories import directories, objects_in, outside
@@ -25,7 +26,7 @@ from shelflife.plans.policies import (
 )
 from shelflife.plans.units import table_units, with_folder, with_period
 from shelflife.session import checkpointed
-from shelflife.sources.snapshot import LISTED_AT, Snapshot
+from shelflife.sources.snapshot import Snapshot
 
 
 def window_health(planner: Planner) -> DataFrame:
@@ -145,12 +146,12 @@ def ungoverned(policies: DataFrame, lake: Inventory) -> DataFrame:
     )
 
 
-def week_window_health(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def week_window_health(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """For data kept by fiscal week, show stalled loads and weeks missing from the kept window.
 
     One row per policy that has a week cutoff. ``weeks_behind`` is how far its latest week trails that of the run.
     """
-    return window_health(Planner.of_snapshot(spark, data_dir, run_time, WEEK_ROUTES))
+    return window_health(Planner.of_snapshot(spark, data_dir, required_run_time(run_time), WEEK_ROUTES))
 
 
 def unexpirable_objects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from shelflife.plans.planner import Inventory, Planner
 from shelflife.session import checkpointed
 from shelflife.sinks.tables import write_table
 from shelflife.sources.notifications import OBJECT, last_changes
-from shelflife.sources.snapshot import LISTED_AT, Snapshot
+from shelflife.sources.snapshot import Snapshot
 
 _UNIT = ["policy_id", "unit_kind", "unit"]
 _SUCCESS = "outcome IN ('DELETED', 'MISSING')"
@@ -177,7 +177,7 @@ def reads_after_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
     return missed_reads(lake.table("deletion_log"), lake.reads)
 
 
-def unplanned_deletes(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def unplanned_deletes(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Show where something other than the plan deletes data, such as a forgotten cleanup script or lifecycle rule.
 
     One row per bucket and UTC day on which objects that the manifest spares were deleted and not written again.

@@ -13,7 +13,6 @@ from shelflife.plans.manifest import manifest
 from shelflife.plans.planner import IN_BAND, Planner
 from shelflife.plans.policies import DATASET
 from shelflife.session import checkpointed
-from shelflife.sources.snapshot import LISTED_AT
 
 _MEASURES = ["n_units", "n_objects", "n_bytes", "n_table_rows"]
 _SCOPE = ["scope", "config_name", "policy_id"]
@@ -78,7 +77,7 @@ def exclusive(planner: Planner) -> DataFrame:
     )
 
 
-def impact_report(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def impact_report(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Put numbers on the dry run, for each policy, each config and the whole lake.
 
     One row per ``scope``, with the units, objects, bytes and catalog row counts that would go, zeros included.
@@ -86,7 +85,7 @@ def impact_report(spark: SparkSession, data_dir: str, run_time: datetime = LISTE
     return impact(Planner.of_snapshot(spark, data_dir, run_time))
 
 
-def exclusive_impact(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def exclusive_impact(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Show what each policy deletes that no other does, and so whether pausing it would really keep its data.
 
     One row per valid policy. Zero means that it expires nothing today, or nothing that other policies would keep.

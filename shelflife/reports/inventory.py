@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.aggregates import object_totals, summed
-from shelflife.functions.clock import days_between, instant
+from shelflife.functions.clock import days_between, instant, required_run_time
 from shelflife.functions.paths import directory_of, rest_after
 from shelflife.functions.values import NULL_PARTITION, as_date, as_number, unescaped
 from shelflife.operators.directories import with_enclosing_folders
 from shelflife.sources.notifications import OBJECT
-from shelflife.sources.snapshot import LISTED_AT, Snapshot
+from shelflife.sources.snapshot import Snapshot
 
 OLD_AFTER = timedelta(weeks=15)
 # A quantile sketch of this size misses a rank by about a quarter of a percent of the rows at worst.
@@ -121,17 +121,17 @@ def path_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return partitioned_datasets(Snapshot(spark, data_dir).objects)
 
 
-def folder_age_rollup(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def folder_age_rollup(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Show where old data piles up: objects, bytes and bytes older than 15 weeks for every directory.
 
     One row per bucket and folder at every depth, the bucket's root included, each covering all that lies below it.
     """
-    return roll_up_folders(Snapshot(spark, data_dir).objects, run_time - OLD_AFTER)
+    return roll_up_folders(Snapshot(spark, data_dir).objects, required_run_time(run_time) - OLD_AFTER)
 
 
-def approx_object_age_quantiles(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def approx_object_age_quantiles(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Profile the age and size of stored objects, per bucket and for the whole lake.
 
     The whole lake has a null bucket. Counts are exact; quantiles miss their rank by well under one percent.
     """
-    return age_quantiles(Snapshot(spark, data_dir).objects, run_time)
+    return age_quantiles(Snapshot(spark, data_dir).objects, required_run_time(run_time))

@@ -16,7 +16,6 @@ from shelflife.operators.prefixes import join_starting_with
 from shelflife.plans.planner import Planner
 from shelflife.plans.policies import DATASET, datasets
 from shelflife.plans.units import partition_units, with_folder, with_period
-from shelflife.sources.snapshot import LISTED_AT
 
 _INNERMOST_VALUE = "substring_index(substring_index(substring_index(uri, '/', -2), '/', 1), '=', -1)"
 _AFTER_FIRST_EQUALS = "split_part(text_latest, '=', 2)"
@@ -73,7 +72,7 @@ def text_order_check(planner: Planner) -> DataFrame:
     )
 
 
-def loose_path_rule_diff(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def loose_path_rule_diff(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """List the objects on which the innermost-directory rule and the named-column rule disagree.
 
     One row per policy and object. ``LOOSE_ONLY`` is data that the looser rule destroys although it should stay, and
@@ -87,4 +86,4 @@ def latest_partition_order_check(spark: SparkSession, data_dir: str) -> DataFram
 
     One row per policy on a week-partitioned table, with the week found each way and whether the two agree.
     """
-    return text_order_check(Planner.of_snapshot(spark, data_dir, LISTED_AT, ("TABLE_WEEK",)))
+    return text_order_check(Planner.of_snapshot(spark, data_dir, routes=("TABLE_WEEK",)))

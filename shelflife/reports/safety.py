@@ -5,14 +5,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.functions.clock import instant
+from shelflife.functions.clock import instant, required_run_time
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_touching, join_under
 from shelflife.operators.reachability import reach
 from shelflife.operators.unions import stacked
 from shelflife.plans.planner import Planner
 from shelflife.session import checkpointed
-from shelflife.sources.snapshot import LISTED_AT, Snapshot
+from shelflife.sources.snapshot import Snapshot
 
 RECENT_USE = timedelta(days=14)
 
@@ -71,7 +71,7 @@ def recent_use(plan: DataFrame, reads: DataFrame, since: datetime, until: dateti
     )
 
 
-def shared_location_hazards(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def shared_location_hazards(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Warn where removing an expired table's folder would also destroy data of a table that stays.
 
     One row per dropped and staying table whose folders are the ``SAME``, or where the dropped one ``CONTAINS`` the
@@ -81,7 +81,7 @@ def shared_location_hazards(spark: SparkSession, data_dir: str, run_time: dateti
     return location_overlaps(planner.lake.tables, checkpointed(planner.dropped_tables()))
 
 
-def broken_views(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def broken_views(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Find every view that would stop working once the expired tables are dropped.
 
     One row per view, with the number of dropped tables behind it and the ``hops`` through views to the nearest.
@@ -90,10 +90,11 @@ def broken_views(spark: SparkSession, data_dir: str, run_time: datetime = LISTED
     return dependent_views(planner.lake.tables, checkpointed(planner.dropped_tables()))
 
 
-def expired_but_read(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def expired_but_read(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Warn about planned deletes of data that was still read in the two weeks before the run.
 
     One row per plan row that was read with success, with its reads, its readers and the last read.
     """
+    run_time = required_run_time(run_time)
     plan = Planner.of_snapshot(spark, data_dir, run_time).plan()
     return recent_use(plan, Snapshot(spark, data_dir).served_reads, run_time - RECENT_USE, run_time)

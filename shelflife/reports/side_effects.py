@@ -14,7 +14,6 @@ from shelflife.plans.cutoffs import expiry_bands
 from shelflife.plans.planner import Planner
 from shelflife.plans.survivors import surviving_catalog
 from shelflife.session import checkpointed
-from shelflife.sources.snapshot import LISTED_AT
 
 # The days for which a cloud bucket bills an object of each colder storage class, however soon it is deleted.
 MINIMUM_DAYS = {"NEARLINE": 30, "COLDLINE": 90, "ARCHIVE": 365}
@@ -70,7 +69,7 @@ def early_deletes(planner: Planner, minimum_days: dict[str, int] = MINIMUM_DAYS)
     )
 
 
-def collateral_data_loss(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def collateral_data_loss(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Warn about tables and partitions that stay in the catalog but would lose files to another policy.
 
     One row per such partition or unpartitioned table, with what it loses and the lowest policy at fault.
@@ -78,7 +77,7 @@ def collateral_data_loss(spark: SparkSession, data_dir: str, run_time: datetime
     return collateral(Planner.of_snapshot(spark, data_dir, run_time))
 
 
-def early_delete_charges(spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT) -> DataFrame:
+def early_delete_charges(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Show which policies delete cold objects so early that their storage is billed anyway.
 
     One row per policy and storage class, with the storage paid for in vain and the time from which none would be.

@@ -1,6 +1,5 @@
 """A snapshot: a folder of Parquet tables that describe a lake, its catalog, its policies and its logs."""
 
-from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflife.functions.paths import OBJECT_URI, bucket_folder
 from shelflife.functions.values import as_catalog_time
 
-# The run time that the snapshot queries assume unless they are given another.
-LISTED_AT = datetime(2026, 3, 18, 9, 30, tzinfo=UTC)
-
 SCHEMAS = {
     "retention_policies": """policy_id bigint, config_name string, entry_key string, date_table string,
         path string, archival_cadence string, duration string, partition_col string""",

@@ -17,7 +17,7 @@ from shelflife.session import fresh_folder
 from shelflife.sinks.changelog import ChangeLog
 from shelflife.sinks.tables import write_once
 from shelflife.sources.replay import replay
-from shelflife.sources.snapshot import LISTED_AT, Snapshot
+from shelflife.sources.snapshot import Snapshot
 
 _ALERT_SCHEMA = "event_id bigint, policy_id bigint, folder string, event_time timestamp, size_bytes bigint"
 
@@ -109,7 +109,7 @@ def stream_week_cutoffs(spark: SparkSession, data_dir: str, output_dir: str | No
 
     One row per folder policy that counts in weeks, with its cutoff before the first and after the last notification.
     """
-    planner = Planner.of_snapshot(spark, data_dir, LISTED_AT, ("PATH_WEEK", "SCORE_FOLDERS"))
+    planner = Planner.of_snapshot(spark, data_dir, routes=("PATH_WEEK", "SCORE_FOLDERS"))
     cutoffs = MovingCutoffs(planner, output_dir or fresh_folder(spark, "stream"))
     replay(Snapshot(spark, data_dir).table("object_events"), cutoffs.writer)
     return (
@@ -120,7 +120,7 @@ def stream_week_cutoffs(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stream_expired_on_arrival(
-    spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Stream a snapshot's notifications, and return the alerts for backfills that will be deleted again.
 

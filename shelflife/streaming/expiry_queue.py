@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelflife.functions.clock import DAY_MICROS, micros
+from shelflife.functions.clock import DAY_MICROS, micros, required_run_time
 from shelflife.functions.paths import OBJECT_URI
 from shelflife.operators.prefixes import Places
 from shelflife.operators.unions import stacked
@@ -15,7 +15,7 @@ from shelflife.session import checkpointed, fresh_folder, local_frame
 from shelflife.sinks.changelog import ChangeLog
 from shelflife.sources.notifications import CHANGE_ORDER, listed_changes, notified_changes
 from shelflife.sources.replay import replay
-from shelflife.sources.snapshot import LISTED_AT, Snapshot
+from shelflife.sources.snapshot import Snapshot
 
 
 class ExpiryQueue:
@@ -72,13 +72,13 @@ class ExpiryQueue:
 
 
 def stream_file_expiry(
-    spark: SparkSession, data_dir: str, run_time: datetime = LISTED_AT, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Stream a snapshot's notifications, and return the files that are due once the last has been seen.
 
     One row per policy and file, with the time at which it fell due. An overwrite makes a file young again.
     """
-    lake = Snapshot(spark, data_dir)
+    lake, run_time = Snapshot(spark, data_dir), required_run_time(run_time)
     queue = ExpiryQueue(validate(lake.entries), lake.objects, run_time, output_dir or fresh_folder(spark, "stream"))
     replay(lake.table("object_events"), queue.writer)
     return queue.read()

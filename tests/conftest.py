@@ -5,15 +5,23 @@ from pathlib import Path
 
 import pytest
 
+from shelflife.functions.clock import RUN_TIME_VARIABLE
 from shelflife.session import build_session, local_frame
 from shelflife.sinks.scratch import ScratchLake
-from tests.lakes import AwkwardLake, iso_calendar
+from tests.lakes import LISTED_AT, AwkwardLake, iso_calendar
 from tests.scale import as_if_huge
 
 # Tests run many small plans once each, so a quick start counts for more than peak speed.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
+@pytest.fixture(scope="session", autouse=True)
+def run_time_of_the_snapshots():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(RUN_TIME_VARIABLE, LISTED_AT.isoformat())
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """The session's time zone is far from UTC on purpose: no result may depend on it. A task gets two tries."""
@@ -35,6 +43,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_snapshot() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample snapshots", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

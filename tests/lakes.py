@@ -2,13 +2,16 @@
 
 import json
 import random
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from shelflife.sources.snapshot import LISTED_AT, SCHEMAS
+from shelflife.sources.snapshot import SCHEMAS
+
+# When the sample snapshots, and those made here, were listed.
+LISTED_AT = datetime(2026, 3, 18, 9, 30, tzinfo=UTC)
 
 _TYPES = {
     "bigint": pa.int64(),

@@ -10,8 +10,7 @@ from shelflife.reports.stored_folder import weekly_stats
 from shelflife.session import local_frame
 from shelflife.sinks.audit import Audit
 from shelflife.sources.listing import list_objects
-from shelflife.sources.snapshot import LISTED_AT
-from tests.lakes import days_ago
+from tests.lakes import LISTED_AT, days_ago
 from tests.stores import BucketInLake, ForgetfulStore, MoodyStore, local_path, put, stored
 
 TREE = [f"tree/{a}/{b}/{name}" for a in range(4) for b in ("x y", "%41") for name in ("part", "_SUCCESS", ".é")]

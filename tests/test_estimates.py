@@ -13,8 +13,7 @@ from shelflife.models.reread import reread_risk_model
 from shelflife.models.suggestions import suggest_policies
 from shelflife.reports.inventory import approx_object_age_quantiles
 from shelflife.reports.usage import approx_read_age_quantiles, approx_working_set
-from shelflife.sources.snapshot import LISTED_AT
-from tests.lakes import days_ago, listed, policy, write_snapshot
+from tests.lakes import LISTED_AT, days_ago, listed, policy, write_snapshot
 
 DAY = timedelta(days=1)
 

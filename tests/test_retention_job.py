@@ -13,7 +13,7 @@ from shelflife.session import local_frame
 from shelflife.sinks.audit import read_audit, read_deletion_log
 from shelflife.sinks.scratch import ScratchLake
 from shelflife.sources.catalog import CREATED_AT_PROPERTY, describe_table, partition_locations, partition_specs
-from shelflife.sources.snapshot import LISTED_AT
+from tests.lakes import LISTED_AT
 from tests.stores import MoodyStore, local_path, put, stored, write_config
 
 WEEKS = [202550, 202551, 202552, 202601, 202602]

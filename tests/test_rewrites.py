@@ -11,8 +11,8 @@ from shelflife.session import local_frame
 from shelflife.sinks.audit import Audit
 from shelflife.sinks.scratch import ScratchLake
 from shelflife.sources.catalog import describe_table
-from shelflife.sources.snapshot import LISTED_AT, SCHEMAS
-from tests.lakes import days_ago, iso_calendar
+from shelflife.sources.snapshot import SCHEMAS
+from tests.lakes import LISTED_AT, days_ago, iso_calendar
 from tests.stores import MoodyStore, stored
 
 SCHEMA = "note string, w int"

@@ -10,14 +10,14 @@ from shelflife.plans.policies import validate
 from shelflife.queries import QUERIES
 from shelflife.session import local_frame
 from shelflife.sinks.changelog import ChangeLog
-from shelflife.sources.snapshot import LISTED_AT, SCHEMAS, Snapshot
+from shelflife.sources.snapshot import SCHEMAS, Snapshot
 from shelflife.streaming.bursts import HourlyActivity
 from shelflife.streaming.cutoffs import BackfillAlerts
 from shelflife.streaming.expiry_queue import ExpiryQueue
 from shelflife.streaming.listing import CurrentListing
 from shelflife.streaming.rolling_window import RollingFolder
 from tests.comparison import assert_matches_sql
-from tests.lakes import days_ago, listed, policy, write_snapshot
+from tests.lakes import LISTED_AT, days_ago, listed, policy, write_snapshot
 from tests.stores import MoodyStore
 
 
