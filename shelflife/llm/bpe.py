@@ -65,11 +65,14 @@ class DocumentEncoder:
             some = chunks[start : start + CHUNKS_PER_CALL]
             yield from (found.ids for found in self._tokenizer.encode_batch_fast(some, add_special_tokens=False))
 
-    def _may_cut(self, data: np.ndarray) -> np.ndarray:
+    def _may_cut(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Before a space and around a line feed that a visible character follows, and between letter and mark."""
         if not self._can_cut:
             return np.zeros(0, bool)
-        before_visible = self._is_visible.take(data[1:])
+        is_visible = self._is_visible.take(data)
+        # The first character of a text does not follow the last of the one before.
+        is_visible[bounds[bounds < len(data)]] = False
+        before_visible = is_visible[1:]
         line_feed = (data[:-1] == ord("\n")) & before_visible
         space = (data[:-1] == ord(" ")) & before_visible
         may_cut = line_feed | (self._is_letter.take(data[:-1]) & self._is_mark.take(data[1:]))
@@ -79,7 +82,7 @@ class DocumentEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text closed by ``end_id``, and the bounds between the texts."""
         data, bounds = flat_bytes(texts)
-        ids, bounds = self._chunks.encode(data, bounds, self._may_cut(data))
+        ids, bounds = self._chunks.encode(data, bounds, self._may_cut(data, bounds))
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
