@@ -85,16 +85,18 @@ def _estimate_prior(measured: DataFrame, centre: np.ndarray, spread: np.ndarray)
     """The share of good documents, as the ratio of all to trusted ones in a region where bad ones hardly occur.
 
     The regions are boxes around the centre, and the one with the least upper confidence bound is taken. See Garg et
-    al., "Mixture Proportion Estimation and PU Learning: A Modern Approach" (2021).
+    al., "Mixture Proportion Estimation and PU Learning: A Modern Approach" (2021). None reaches beyond the first
+    knot, so ordinary documents never add a negative risk that could pay for accepting bad ones.
     """
-    deviations = [F.abs(F.col(name) - mean) / unit for name, mean, unit in zip(MEASURES, centre.tolist(), spread.tolist())]
-    box = F.ceil(4 * F.least(F.greatest(*deviations), F.lit(float(KNOTS[-1])))).alias("box")
-    boxes = sorted(measured.groupBy(box).agg(F.count("*"), F.count_if("trusted")).collect())
-    _, everyone, trusted = np.cumsum(boxes, axis=0).T
-    noise = 1 / math.sqrt(everyone[-1]) + 1 / math.sqrt(trusted[-1])
-    of_everyone, of_trusted = everyone[trusted > 0] / everyone[-1], trusted[trusted > 0] / trusted[-1]
-    best = np.argmin((of_everyone + noise) / of_trusted)
-    return float(of_everyone[best] / of_trusted[best])
+    scales = zip(MEASURES, centre.tolist(), spread.tolist())
+    deviation = F.greatest(*(F.abs(F.col(name) - mean) / unit for name, mean, unit in scales))
+    box = (F.ceil(4 * F.least(deviation, F.lit(float(KNOTS[1])))) / 4).alias("box")
+    boxes = np.array(sorted(measured.groupBy(box).agg(F.count("*"), F.count_if("trusted")).collect()))
+    totals = boxes[:, 1:].sum(axis=0)
+    shares = (np.cumsum(boxes[:, 1:], axis=0) / totals)[boxes[:, 0] <= KNOTS[0]]
+    noise = (totals**-0.5).sum()
+    of_everyone, of_trusted = min(shares[shares[:, 1] > 0], key=lambda share: (share[0] + noise) / share[1], default=(1, 1))
+    return min(float(of_everyone / of_trusted), 1.0)
 
 
 def _summed(measured: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
@@ -147,18 +149,21 @@ def _newton_step(first: _Quadratic, second: _Quadratic) -> tuple[np.ndarray, flo
     return step, max(reached)
 
 
-def fit_quality_model(measured: DataFrame, prior: float | None = None) -> QualityModel:
-    """Learn from the table of :func:`measure_documents`; the ``prior`` is estimated unless it is given.
+def fit_quality_model(measured: DataFrame, prior: float = 1.0) -> QualityModel:
+    """Learn from the table of :func:`measure_documents`.
 
-    Without a trusted document there is nothing to learn. Every text then scores 0.5, and none is rejected.
+    The share of good documents is estimated. As the estimate is an upper bound, a given ``prior`` can only lower it.
+    Without a trusted document there is nothing to learn: every text then scores 0.5, and none is rejected.
     """
-    moments = [F.expr(f"{kind}({name}) FILTER (WHERE trusted)") for kind in ("avg", "stddev_pop") for name in MEASURES]
+    kinds = ("avg({}) FILTER (WHERE trusted)", "var_pop({}) FILTER (WHERE trusted)", "var_pop({})")
+    moments = [F.expr(kind.format(name)) for kind in kinds for name in MEASURES]
     everyone, trusted, *found = measured.agg(F.count("*"), F.count_if("trusted"), *moments).first()
     if not trusted:
         return QualityModel(np.zeros(len(MEASURES)), np.ones(len(MEASURES)), 0.5, np.zeros(WEIGHTS))
-    centre, spread = np.reshape(found, (2, -1))
-    spread = np.maximum(spread, LEAST_SPREAD)
-    prior = _estimate_prior(measured, centre, spread) if prior is None else prior
+    centre, variance, corpus_variance = np.reshape(found, (len(kinds), -1))
+    # The corpus counts as one more example, so that a handful of trusted documents do not make all others look odd.
+    spread = np.maximum(np.sqrt((trusted * variance + corpus_variance) / (trusted + 1)), LEAST_SPREAD)
+    prior = min(prior, _estimate_prior(measured, centre, spread))
     model, least, step = QualityModel(centre, spread, prior, np.zeros(WEIGHTS)), math.inf, np.zeros(WEIGHTS)
     for _ in range(MAX_PASSES):
         trial = replace(model, weights=model.weights + step)
