@@ -1,6 +1,7 @@
 """An object listing reduced to its directories, which is all that most questions about places need."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelflife.functions.paths import directory_of
 from shelflife.operators.joins import lookup_join
@@ -15,6 +16,11 @@ def directories(objects: DataFrame) -> DataFrame:
     return objects.selectExpr(_DIRECTORY).distinct()
 
 
+def directory_sizes(objects: DataFrame) -> DataFrame:
+    """The rows of :func:`directories` with the ``n_rows`` that the listing has in each."""
+    return objects.groupBy(F.expr(_DIRECTORY)).agg(F.expr("count(*) AS n_rows"))
+
+
 def outside(rows: DataFrame, places: DataFrame, place: str) -> DataFrame:
     """The distinct rows whose ``directory`` lies under no ``place``."""
     return without(rows, join_under(rows, places.select(place).distinct(), place, "directory"))

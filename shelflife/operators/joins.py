@@ -1,147 +1,87 @@
 """Equi-joins in which one key, such as a huge folder or table, may hold a large share of the rows.
 
-Policies, catalogs and plans all grow with the lake, so no side is assumed to be small. A side is broadcast only
-after a check of its size against ``spark.sql.autoBroadcastJoinThreshold``. Beyond it the join is shuffled, with most
-rows that have no partner filtered out beforehand and with hot keys salted.
+Policies, catalogs and plans all grow with the lake, so no side is assumed to be small, and paths compress too well
+for file sizes to tell. A lookup is broadcast only after its own rows have been measured. Beyond that size its hot
+keys are salted, and the kind of join is left to Spark.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
-
-from shelflife.session import local_frame, saved_with
-
-# The broadcast threshold is meant for compressed file sizes; plain rows may take this many times as much.
-COMPRESSION_RATIO = 8
-# A shuffled lookup is hashed up to this many times the broadcast limit, so that even a third of it fits in one task.
-HASHED_SHARES = 12
-# The most 64-bit words in a Bloom filter, the keys per word that it aims for, and those at which it stops helping.
-FILTER_WORDS = 1 << 20
-KEYS_PER_WORD = 8
-KEYS_PER_FULL_WORD = 32
-# A hot key gets one task per so many rows. At most so many keys are salted; in a stream, all get so many tasks.
-ROWS_PER_SALT = 500_000
-SALTED_KEYS = 10_000
-STREAM_SALTS = 16
-
-
-def _threshold(frame: DataFrame) -> int:
-    return frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
+from shelflife.session import checkpointed, saved_with
+from shelflife.sinks.tables import written
 
-def _known_small(frame: DataFrame) -> bool:
-    """Whether the sizes of the files behind a frame already show that it can be broadcast."""
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _threshold(frame)
+# ``spark.sql.autoBroadcastJoinThreshold`` is chosen with compressed files in mind. Measured rows may take this many
+# times as much.
+MEASURED_ALLOWANCE = 8
+# A key with no more rows than this is never split.
+ROWS_PER_SALT = 500_000
 
 
 def _plain_bytes(frame: DataFrame) -> str:
     """A SQL aggregate for the uncompressed size of a frame."""
-    varying = [field.name for field in frame.schema if isinstance(field.dataType, StringType | ArrayType | StructType)]
+    of_varying_size = StringType | BinaryType | ArrayType | StructType
+    varying = [field.name for field in frame.schema if isinstance(field.dataType, of_varying_size)]
     sizes = [f"{8 * (len(frame.columns) + 1)}L", *(f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying)]
     return f"coalesce(sum({' + '.join(sizes)}), 0)"
 
 
 class Lookup:
-    """The usually much smaller side of a join, with its size checked once for any number of joins.
-
-    A frame whose size does not follow from its files is checkpointed and measured. ``bounded_by`` spares that step:
-    it names what this frame cannot outgrow, such as the policies for a lookup with one row per policy.
-    """
+    """The usually much smaller side of a join, stored and measured once for any number of joins."""
 
-    def __init__(self, frame: DataFrame, bounded_by: "DataFrame | Lookup | None" = None):
-        bound = frame if bounded_by is None else bounded_by
-        self.frame = frame
-        self.fits = bound.fits if isinstance(bound, Lookup) else _known_small(bound)
-        self._n_rows = self._n_bytes = None
-        if not self.fits:
-            self.frame, (self._n_rows, self._n_bytes) = saved_with(frame, f"array(count(*), {_plain_bytes(frame)})")
-            self.fits = self._fits_in(1)
+    def __init__(self, frame: DataFrame):
+        self.frame, n_bytes = saved_with(frame, _plain_bytes(frame))
+        self.fits = n_bytes <= MEASURED_ALLOWANCE * frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
-    def _fits_in(self, n_tasks: int) -> bool:
-        return self._n_bytes <= n_tasks * COMPRESSION_RATIO * _threshold(self.frame)
+    def join(self, rows: DataFrame, on: list[str], how: str = "inner", counts: DataFrame | None = None) -> DataFrame:
+        """Join ``rows`` to the lookup; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    def reduced_to(self, frame: DataFrame) -> "Lookup":
-        """A lookup for a part or summary of this one."""
-        return Lookup(frame, bounded_by=self)
-
-    def join(self, rows: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-        """Join ``rows`` to the lookup; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        Salting must know the hot keys beforehand. ``counts`` can tell them: a summary of ``rows`` with the join
+        columns and ``n_rows``. Without one, the rows are stored and counted there, so they are computed only once.
+        """
         if self.fits:
             return rows.join(F.broadcast(self.frame), on, how)
-        rows, partners = _with_key_hash(rows, self.frame, on)
-        if how in ("inner", "left_semi") and self._n_rows < FILTER_WORDS * KEYS_PER_FULL_WORD:
-            rows = _probably_matched(rows, partners, self._n_rows)
-        # If each task's share of the lookup fits in memory, the other side need not be sorted.
-        n_tasks = min(HASHED_SHARES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        return _salted(rows, partners, on, how, "shuffle_hash" if self._fits_in(n_tasks) else "merge")
+        if counts is None:
+            rows = written(rows)
+            counts = rows.selectExpr(*on, "1L AS n_rows")
+        return _salted(rows, self.frame, counts, on, how)
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner", bounded_by: DataFrame | None = None
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a :class:`Lookup`: by broadcast if it fits, else by a salted shuffle."""
-    return Lookup(lookup, bounded_by).join(rows, on, how)
-
-
-def skewed_join(rows: DataFrame, other: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Join two large frames of which ``rows`` may have hot keys. ``how`` is as for :meth:`Lookup.join`."""
-    if _known_small(rows):
-        return rows.join(other, on, how)
-    return _salted(*_with_key_hash(rows, other, on), on, how, "merge")
+    return Lookup(lookup).join(rows, on, how)
 
 
-def _with_key_hash(rows: DataFrame, partners: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a hash ``_key`` of the join columns. Equal values only hash alike if they have the same type."""
-    types = dict(rows.dtypes)
-    key = F.xxhash64(*(F.col(name).cast(types[name]) for name in on)).alias("_key")
-    return rows.select("*", key), partners.select("*", key)
-
+def _hot_keys(counts: DataFrame) -> DataFrame:
+    """The number of ``_salts`` for every ``_key`` that has more than one task's share of the rows.
 
-def _probably_matched(rows: DataFrame, partners: DataFrame, n_partners: int) -> DataFrame:
-    """All rows whose ``_key`` a partner has, and a few percent of the others.
-
-    This is a Bloom filter kept as a table of at most ``FILTER_WORDS`` rows: a key sets three bits of one word.
-    """
-    n_words = min(FILTER_WORDS, 1 << (n_partners // KEYS_PER_WORD).bit_length())
-    word = F.expr(f"shiftright(_key, 18) & {n_words - 1} AS _word")
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(_key, {shift}) & 63))" for shift in (0, 6, 12))
-    words = partners.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return (
-        rows.select("*", word).join(F.broadcast(words), "_word").where(f"_bits | {bits} = _bits").select(*rows.columns)
-    )
-
-
-def _hot_keys(rows: DataFrame) -> DataFrame:
-    """The number of ``_salts`` for each ``_key`` that is too large for one task.
-
-    Just the ``SALTED_KEYS`` largest are named, which bounds what is fetched and broadcast. Every other key is joined
-    as it is, and holds less than that fraction of the rows. Counting now, rather than within the join, gives both of
-    its sides the same salts and keeps a chain of joins from tripling its plan at every link.
+    There are fewer such keys than shuffle partitions, so all of them can be broadcast. They are stored, which gives
+    both sides of the join the same salts.
     """
-    largest = (
-        rows.groupBy("_key")
-        .agg(F.expr(f"int(ceil(count(*) / {ROWS_PER_SALT})) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .take(SALTED_KEYS)
-    )
-    return local_frame(rows.sparkSession, largest, "_key bigint, _salts int")
+    n_tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(ROWS_PER_SALT, math.ceil((counts.agg(F.sum("n_rows")).first()[0] or 0) / n_tasks))
+    salts = counts.groupBy("_key").agg(F.expr(f"int(ceil(sum(n_rows) / {share})) AS _salts"))
+    # Salts are dealt to tasks by a hash, so several small ones spread more evenly than a few large ones.
+    return checkpointed(salts.where("_salts > 1").selectExpr("_key", "4 * _salts AS _salts"))
 
 
-def _salted(rows: DataFrame, partners: DataFrame, on: list[str], how: str, strategy: str) -> DataFrame:
-    """Spread each hot ``_key`` of ``rows`` over as many tasks as it needs, and repeat only its ``partners``.
+def _salted(rows: DataFrame, partners: DataFrame, counts: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Spread each hot key of ``rows`` over as many tasks as it needs, and repeat only its ``partners``.
 
-    The keys of a stream can't be counted beforehand, so all of them are spread. The salt is a hash of the row, so a
-    retried task repeats it.
+    The salt is a hash of the row, so a retried task repeats it.
     """
-    hot = None if rows.isStreaming else F.broadcast(_hot_keys(rows))
-
-    def with_salts(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("_salts", F.lit(STREAM_SALTS)) if hot is None else frame.join(hot, "_key", "left")
-
+    types = dict(rows.dtypes)
+    # Equal values only hash alike if they have the same type.
+    key = F.xxhash64(*(F.col(name).cast(types[name]) for name in on)).alias("_key")
+    hot = F.broadcast(_hot_keys(counts.select(key, "n_rows")))
     salts = F.expr("coalesce(_salts, 1)")
     one_salt, every_salt = F.pmod(F.hash(*rows.columns), salts), F.explode(F.sequence(F.lit(0), salts - 1))
-    spread = with_salts(rows).select(*rows.columns, one_salt.alias("_salt"))
-    repeated = with_salts(partners).select(*partners.columns, every_salt.alias("_salt"))
+    spread, repeated = (
+        side.select("*", key).join(hot, "_key", "left").select(*side.columns, "_key", salt.alias("_salt"))
+        for side, salt in ((rows, one_salt), (partners, every_salt))
+    )
     # Paths share long beginnings and are slow to sort, so the hash leads the join keys.
-    return spread.join(repeated.hint(strategy), ["_key", "_salt", *on], how).drop("_key", "_salt")
+    return spread.join(repeated, ["_key", "_salt", *on], how).drop("_key", "_salt")

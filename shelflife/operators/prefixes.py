@@ -12,52 +12,67 @@ from shelflife.operators.joins import Lookup
 # The number of slash-separated pieces in ``scheme://bucket`` and in ``scheme://bucket/folder``.
 BUCKET_LEVEL = 3
 FOLDER_LEVEL = 4
-_REGIONS = 1 << 18
+INDEX_ROWS = 1 << 21
 
 
-def with_ancestors(rows: DataFrame, name: str) -> DataFrame:
+def with_ancestors(rows: DataFrame, name: str, uri: str = "uri") -> DataFrame:
     """One row per folder that lies below the bucket and above ``uri``, in column ``name``, without a final slash."""
     levels = f"CASE WHEN _deepest >= {FOLDER_LEVEL} THEN sequence({FOLDER_LEVEL}, _deepest) END"
     return (
-        rows.selectExpr("*", "size(split(uri, '/')) - 1 AS _deepest")
+        rows.selectExpr("*", f"size(split({uri}, '/')) - 1 AS _deepest")
         .selectExpr("*", f"explode({levels}) AS _level")
-        .select(*rows.columns, F.expr(f"substring_index(uri, '/', _level) AS {name}"))
+        .select(*rows.columns, F.expr(f"substring_index({uri}, '/', _level) AS {name}"))
     )
 
 
 class Places:
     """Rows with a URI in column ``place``, prepared for finding those at or above any other URI.
 
-    Places occur at only a few depths within one top folder. A small index of these depths, keyed by a short hash
-    of the first ``anchor`` pieces, cuts a URI only where a place can be and discards it if there is none. It
-    stays fit for broadcast long after the places themselves need a shuffle. No place may be shorter than the anchor.
+    Places occur at only a few depths within one top folder. An index of these depths, keyed by a short hash of the
+    first ``anchor`` pieces, cuts a URI only where a place can be. The index is always broadcast: it is no larger
+    than places that fit, and for others the hash is shortened until it has at most ``INDEX_ROWS`` rows. No place may
+    be shorter than the anchor.
     """
 
     def __init__(self, places: DataFrame, place: str, anchor: int = FOLDER_LEVEL):
         self._place = place
         self._anchor = anchor
+        self._columns = places.columns
         self._places = Lookup(places.where(f"{place} IS NOT NULL").selectExpr("*", f"octet_length({place}) AS _bytes"))
-        depths = self._places.frame.selectExpr(self._region(place), f"size(split({place}, '/')) AS _level")
-        self._depths = self._places.reduced_to(depths.distinct())
+        levels = self._places.frame.selectExpr(place, f"size(split({place}, '/')) AS _level")
+        n_levels = 1 if self._places.fits else levels.select("_level").distinct().count() or 1
+        self._regions = max(INDEX_ROWS // n_levels, 1)
+        self._depths = F.broadcast(levels.selectExpr(self._region(place), "_level").distinct())
 
     def _region(self, uri: str) -> str:
-        return f"xxhash64(substring_index({uri}, '/', {self._anchor})) & {_REGIONS - 1} AS _region"
+        return f"pmod(xxhash64(substring_index({uri}, '/', {self._anchor})), {self._regions}) AS _region"
 
-    def _at_or_above(self, rows: DataFrame, uri: str) -> DataFrame:
+    def _cut(self, rows: DataFrame, uri: str, how: str) -> DataFrame:
         # A prefix that cannot be null keeps the optimizer from computing it a second time for a null check.
         prefix = f"coalesce(substring_index({uri}, '/', _level), '') AS {self._place}"
-        cut = self._depths.join(rows.selectExpr("*", self._region(uri)), ["_region"]).selectExpr("*", prefix)
-        return self._places.join(cut.drop("_region"), [self._place])
-
-    def above(self, rows: DataFrame, uri: str = "uri") -> DataFrame:
-        """Pair each row with every place that, with a slash added, starts its ``uri``."""
-        return self._at_or_above(rows, uri).where(f"_bytes < octet_length({uri})").drop("_bytes", "_level")
+        at_depths = rows.selectExpr("*", self._region(uri)).join(self._depths, "_region", how)
+        return at_depths.selectExpr("* EXCEPT (_region)", prefix)
+
+    def above(
+        self, rows: DataFrame, uri: str = "uri", how: str = "inner", directories: DataFrame | None = None
+    ) -> DataFrame:
+        """Pair each row with every place that, with a slash added, starts its ``uri``.
+
+        With ``how`` as ``left``, a row under no place stays, with nulls, and others may get such rows as well.
+        ``directories``, the ``n_rows`` in each ``directory``, spares a salted join a pass over the rows.
+        """
+        counts = None if directories is None else self._cut(directories, "directory", how)
+        pairs = self._places.join(self._cut(rows, uri, how), [self._place], how, counts)
+        is_above = F.expr(f"_bytes < octet_length({uri})")
+        if how == "inner":
+            return pairs.where(is_above).drop("_bytes", "_level")
+        return pairs.select(*rows.columns, *(F.when(is_above, F.col(name)).alias(name) for name in self._columns))
 
     def touched_by(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`above`, except that a place whose ``unit_kind`` is ``FILE`` pairs with its own URI only."""
         is_the_file = "_bytes = octet_length(uri) AND _level = size(split(uri, '/'))"
         touches = f"if(unit_kind = 'FILE', {is_the_file}, _bytes < octet_length(uri))"
-        return self._at_or_above(rows, "uri").where(touches).drop("_bytes", "_level")
+        return self._places.join(self._cut(rows, "uri", "inner"), [self._place]).where(touches).drop("_bytes", "_level")
 
 
 def join_under(rows: DataFrame, places: DataFrame, place: str, uri: str = "uri") -> DataFrame:
@@ -77,6 +92,6 @@ def join_starting_with(rows: DataFrame, text: str, starts: DataFrame, start: str
     so a group with very many starts costs no more than the longest of them has bytes.
     """
     keyed = Lookup(starts.selectExpr("*", f"binary({start}) AS _start", f"octet_length({start}) AS _bytes"))
-    lengths = keyed.reduced_to(keyed.frame.select(within, "_bytes").distinct())
+    lengths = Lookup(keyed.frame.select(within, "_bytes").distinct())
     cut = lengths.join(rows, [within]).selectExpr("*", f"substring(binary({text}), 1, _bytes) AS _start")
     return keyed.join(cut, [within, "_bytes", "_start"]).drop("_bytes", "_start")

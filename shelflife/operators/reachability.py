@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelflife.operators.joins import Lookup
 from shelflife.operators.unions import stacked
-from shelflife.session import saved_with
-from shelflife.sinks.tables import written
+from shelflife.session import fresh_folder, saved_with
+from shelflife.sinks.tables import write_table, written
 
 
 def _anchors(edges: Lookup) -> Lookup:
@@ -41,20 +41,27 @@ def _anchors(edges: Lookup) -> Lookup:
 
 
 def _shortest_paths(origins: DataFrame, links: Lookup) -> DataFrame:
-    """The fewest ``hops`` from each ``origin`` to each ``anchor``. A pass follows only the paths that just improved."""
-    paths = origins.selectExpr("origin", "origin AS anchor", "0L AS hops", "true AS improved")
-    n_improved = None
-    while n_improved != 0:
-        longer = links.join(paths.where("improved"), ["anchor"]).selectExpr(
-            "origin", "destination AS anchor", "hops + length AS hops"
-        )
-        shortest = (
-            stacked(paths.selectExpr("origin", "anchor", "hops", "hops AS known"), longer)
-            .groupBy("origin", "anchor")
-            .agg(F.expr("min(hops) AS hops"), F.expr("min(hops) IS DISTINCT FROM min(known) AS improved"))
-        )
-        paths, n_improved = saved_with(shortest, "count_if(improved)", written)
-    return paths
+    """The fewest ``hops`` from each ``origin`` to each ``anchor``.
+
+    A pass follows only the paths that the one before has found, and stores only those that are new or shorter.
+    """
+    spark, pair = origins.sparkSession, ["origin", "anchor"]
+    folder, passes = fresh_folder(spark, "paths"), []
+
+    def appended(paths: DataFrame) -> DataFrame:
+        passes.append(f"pass-{len(passes)}")
+        return write_table(paths, folder, passes[-1])
+
+    found, n_found = saved_with(origins.selectExpr("origin", "origin AS anchor", "0L AS hops"), "count(*)", appended)
+    known = found
+    while n_found:
+        onward = links.join(found, ["anchor"]).groupBy("origin", F.expr("destination AS anchor"))
+        offers = Lookup(onward.agg(F.expr("min(hops + length) AS hops")))
+        rivals = offers.join(known, pair, "left_semi").withColumnRenamed("hops", "known")
+        compared = stacked(offers.frame, rivals).groupBy(*pair).agg(F.expr("min(hops) AS hops"), F.expr("min(known) AS known"))
+        found, n_found = saved_with(compared.where("known IS NULL OR hops < known").drop("known"), "count(*)", appended)
+        known = spark.read.schema(found.schema).parquet(*(f"{folder}/{name}" for name in passes))
+    return known.groupBy(*pair).agg(F.expr("min(hops) AS hops"))
 
 
 def reach(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -66,7 +73,7 @@ def reach(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """
     direct = Lookup(edges.where("source != destination").distinct())
     anchors = _anchors(direct)
-    junctions = anchors.reduced_to(anchors.frame.where("distance = 0").selectExpr("node AS destination"))
+    junctions = Lookup(anchors.frame.where("distance = 0").selectExpr("node AS destination"))
     incoming = junctions.join(direct.frame, ["destination"], "left_semi").withColumnRenamed("source", "node")
     links = anchors.join(incoming, ["node"], "left").selectExpr(
         "coalesce(anchor, node) AS anchor", "destination", "coalesce(distance, 0) + 1 AS length"

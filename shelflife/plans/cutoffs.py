@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.clock import DAY_MICROS, in_utc, micros
-from shelflife.operators.joins import lookup_join
 from shelflife.plans.calendars import week_lists
 from shelflife.plans.policies import DATASET, WEEK_ROUTES, route_in
 
@@ -40,7 +39,7 @@ def with_clock_cutoffs(policies: DataFrame, run_time: datetime) -> DataFrame:
 def with_latest_week(policies: DataFrame, units: DataFrame) -> DataFrame:
     """Add ``latest_week``, the greatest ``week_id`` among the units of each policy's data set."""
     latest = units.groupBy(*DATASET).agg(F.expr("max(week_id) AS latest_week"))
-    return lookup_join(policies, latest, DATASET, "left", bounded_by=policies)
+    return policies.join(latest, DATASET, "left")
 
 
 def with_week_cutoffs(policies: DataFrame, dates: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def with_week_cutoffs(policies: DataFrame, dates: DataFrame) -> DataFrame:
         WHEN place + duration - 1 > size(weeks) THEN 'SHORT_HISTORY'
         ELSE 'OK' END"""
     return (
-        lookup_join(policies, week_lists(dates), ["date_table"], "left")
+        policies.join(week_lists(dates), "date_table", "left")
         .selectExpr("*", "int(nullif(array_position(weeks, latest_week), 0)) AS place")
         .selectExpr(
             "* EXCEPT (status, weeks, place)",

@@ -9,28 +9,54 @@ from shelflife.functions.aggregates import summed
 from shelflife.functions.paths import directory_of
 from shelflife.operators.directories import with_enclosing_folders
 from shelflife.operators.joins import lookup_join
+from shelflife.operators.prefixes import with_ancestors
 from shelflife.operators.unions import stacked
-from shelflife.plans.cutoffs import expiry_bands, strictest
-from shelflife.plans.planner import Planner
+from shelflife.plans.cutoffs import expiry_bands
+from shelflife.plans.planner import PLACE, Planner
 from shelflife.session import checkpointed
 from shelflife.sinks.tables import write_table
 from shelflife.sources.notifications import OBJECT, last_changes
 from shelflife.sources.snapshot import Snapshot
 
 LISTED_COLUMNS = [*OBJECT, "size_bytes", "time_created"]
+# A manifest carries the listed times to the delete, which spares an object that has been written since.
+MANIFEST_COLUMNS = [*LISTED_COLUMNS, "time_updated"]
 
 
-def manifest(planner: Planner, columns: list[str] = LISTED_COLUMNS) -> DataFrame:
+def counted_places(planner: Planner) -> DataFrame:
+    """Each ``PLACE`` once, with the lowest ``policy_id`` that removes objects there and the ``n_policies`` it adds.
+
+    Where locations of one data set are nested, the policies of the younger band are among those of the older. So a
+    location adds only the policies that no location above it has, and the places above an object can be summed.
+    """
+    labelled = planner.places(expiry_bands(planner.cutoffs), "dataset_id", "policy_id", "n_policies")
+    inherited = with_ancestors(labelled.select("dataset_id", *PLACE), "outer", "location").join(
+        labelled.selectExpr("dataset_id", "location AS outer", "n_policies AS n_above").distinct(),
+        ["dataset_id", "outer"],
+    )
+    added = "greatest(max(n_policies) - coalesce(max(n_above), 0), 0) AS n_policies"
+    return (
+        stacked(labelled, inherited)
+        .groupBy(*PLACE, "dataset_id")
+        .agg(F.expr("min(policy_id) AS policy_id"), F.expr(added))
+        .groupBy(*PLACE)
+        .agg(F.expr("min(policy_id) AS policy_id"), *summed("n_policies"))
+    )
+
+
+def manifest(
+    planner: Planner, columns: list[str] = MANIFEST_COLUMNS, among: DataFrame | None = None, how: str = "inner"
+) -> DataFrame:
     """The listed ``columns`` of each removed object, the lowest ``policy_id`` that removes it and how many policies do.
 
-    Nested locations can put an object into several bands of one data set; the oldest has the policies of them all.
+    With ``how`` as ``left`` the objects that stay are there too, once each and without a policy. The set holds one
+    element for each place above an object, so that an object which is listed twice is not counted twice.
     """
+    shares = "collect_set(struct(octet_length(location), by_age, coalesce(n_policies, 0) AS n)).n"
     return (
-        planner.removals(expiry_bands(planner.cutoffs), ["dataset_id", "policy_id", "n_policies"], columns)
-        .groupBy(*columns, "dataset_id")
-        .agg(F.expr("min(policy_id) AS policy_id"), F.expr("max(n_policies) AS n_policies"))
+        planner.removals(counted_places(planner), columns, among, how)
         .groupBy(*columns)
-        .agg(F.expr("min(policy_id) AS policy_id"), F.expr("sum(n_policies) AS n_policies"))
+        .agg(F.expr("min(policy_id) AS policy_id"), F.expr(f"aggregate({shares}, 0L, (a, b) -> a + b) AS n_policies"))
     )
 
 
@@ -46,7 +72,7 @@ def delete_roots(planner: Planner) -> DataFrame:
     parent = f"{directory_of('object_name')} AS parent"
     # An object without a time never ages, so it counts as the newest of all.
     created = f"coalesce(unix_micros(time_created), {2**63 - 1})"
-    removed = checkpointed(planner.removals(strictest(planner.cutoffs), [], LISTED_COLUMNS).distinct())
+    removed = checkpointed(planner.removals(planner.expired_places(), LISTED_COLUMNS).drop(*PLACE).distinct())
     leaves = (
         stacked(
             planner.lake.objects.selectExpr("bucket_name", parent, f"{created} AS listed"),
@@ -102,10 +128,10 @@ def delete_manifest(
     """Write and return the objects to delete, including the data of dropped tables and partitions.
 
     One row per object, with the lowest policy that removes it and the number that do. An object goes as soon as one
-    policy expires it, even if another would keep it. The table is called ``manifest``.
+    policy expires it, even if another would keep it. The table, ``manifest``, also has the listed times.
     """
     removed = manifest(Planner.of_snapshot(spark, data_dir, run_time))
-    return write_table(removed.drop("time_created"), output_dir, "manifest")
+    return write_table(removed, output_dir, "manifest").drop("time_created", "time_updated")
 
 
 def recursive_delete_roots(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:

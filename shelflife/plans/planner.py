@@ -1,14 +1,17 @@
 """The planner: what all policies expire, decided for the whole lake in one set of joins."""
 
+from copy import copy
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflife.functions.clock import EPOCH, required_run_time
+from shelflife.operators.directories import directories, directory_sizes
 from shelflife.operators.joins import lookup_join
-from shelflife.operators.prefixes import join_under
+from shelflife.operators.prefixes import Places
 from shelflife.operators.unions import stacked
 from shelflife.plans.cutoffs import EXPIRED, strictest, with_clock_cutoffs, with_latest_week, with_week_cutoffs
 from shelflife.plans.policies import (
@@ -22,7 +25,7 @@ from shelflife.plans.policies import (
     validate,
 )
 from shelflife.plans.units import folder_units, folder_weeks, partition_units, table_units
-from shelflife.session import checkpointed, local_frame
+from shelflife.session import checkpointed, concurrently, local_frame
 from shelflife.sinks.tables import written
 from shelflife.sources.snapshot import Snapshot
 
@@ -31,6 +34,8 @@ _UNIT_SCHEMA = """route string, target string, partition_col string, unit_kind s
     week_id int, dated bigint, table_id bigint, num_rows bigint"""
 # Holds for what a rule expires. A rule without a ``since`` reaches back without limit.
 IN_BAND = "dated < cutoff AND (dated < since) IS NOT TRUE"
+# Where objects are removed: all under a location or, ``by_age``, those of them that are dated within a band.
+PLACE = ["location", "by_age", "since", "cutoff"]
 
 
 class Inventory(Protocol):
@@ -75,8 +80,18 @@ class Planner:
     def _has(self, *routes: str) -> bool:
         return any(route in self.routes for route in routes)
 
+    @cached_property
+    def directories(self) -> DataFrame:
+        """The listing summed up by directory. Units are found in it, and joins with the listing their hot keys."""
+        return written(directory_sizes(self.lake.objects))
+
+    def _listed_under(self, listed: DataFrame, places: DataFrame, place: str, how: str = "inner") -> DataFrame:
+        """Join all rows of the listing to the places above them."""
+        sizes = self.directories if self._has(*DIRECTORY_ROUTES) else directory_sizes(self.lake.objects)
+        return Places(places, place).above(listed, how=how, directories=sizes)
+
     def _folders(self, governed: DataFrame) -> DataFrame:
-        return folder_units(self.lake.objects, governed).selectExpr(
+        return folder_units(self.directories, governed).selectExpr(
             *DATASET, "'FOLDER' AS unit_kind", "folder AS unit", "folder AS location", "week_id", "dated"
         )
 
@@ -95,8 +110,9 @@ class Planner:
     def units(self) -> DataFrame:
         """The directories, partitions and tables of every data set. Stored, as cutoffs and verdicts both need them."""
         finders = {DIRECTORY_ROUTES: self._folders, PARTITION_ROUTES: self._partitions, ("AGED_TABLES",): self._tables}
-        found = [find(datasets(self.policies, *routes)) for routes, find in finders.items() if self._has(*routes)]
-        units = stacked(local_frame(self.policies.sparkSession, [], _UNIT_SCHEMA), *found)
+        spark = self.policies.sparkSession
+        needed = [partial(find, datasets(self.policies, *kinds)) for kinds, find in finders.items() if self._has(*kinds)]
+        units = stacked(local_frame(spark, [], _UNIT_SCHEMA), *concurrently(spark, needed))
         return written(units) if self._has(*WEEK_ROUTES) else units
 
     @cached_property
@@ -105,9 +121,15 @@ class Planner:
         cutoffs = self.cutoffs_from(self.units)
         return checkpointed(cutoffs) if self._has(*WEEK_ROUTES) else cutoffs
 
+    def narrowed(self, units: DataFrame, cutoffs: DataFrame) -> "Planner":
+        """The same plan for only some of its ``units`` and ``cutoffs``. No cutoff moves."""
+        narrowed = copy(self)
+        narrowed.units, narrowed.cutoffs, narrowed.policies = units, cutoffs, cutoffs.select(*self.policies.columns)
+        return narrowed
+
     def cutoffs_alone(self) -> DataFrame:
         """The same as ``cutoffs``, for a job that needs no units: only weeks are looked for, and nothing is stored."""
-        weeks = folder_weeks(self.lake.objects, datasets(self.policies, "PATH_WEEK", "SCORE_FOLDERS"))
+        weeks = folder_weeks(directories(self.lake.objects), datasets(self.policies, "PATH_WEEK", "SCORE_FOLDERS"))
         if self._has("TABLE_WEEK"):
             weeks = stacked(weeks, self._partitions(datasets(self.policies, "TABLE_WEEK")))
         return self.cutoffs_from(weeks)
@@ -121,8 +143,8 @@ class Planner:
         )
 
     def with_rules(self, rows: DataFrame, rules: DataFrame) -> DataFrame:
-        """Join rows to the ``rules`` of their data set. There must be no more rules than policies."""
-        return lookup_join(rows, rules, DATASET, bounded_by=self.policies)
+        """Join rows to the ``rules`` of their data set."""
+        return lookup_join(rows, rules, DATASET)
 
     def verdicts(self, units: DataFrame) -> DataFrame:
         """Pair all units of some data sets with their policies, and say which have ``expired``."""
@@ -139,7 +161,7 @@ class Planner:
         """Every distinct object of every ``AGED_FILES`` data set, with the strictest ``cutoff`` on it."""
         targets = strictest(self.policies.where(route_in("AGED_FILES"))).select("target", "cutoff")
         return (
-            join_under(self.lake.objects.select("uri", "size_bytes", "time_created"), targets, "target")
+            self._listed_under(self.lake.objects.select("uri", "size_bytes", "time_created"), targets, "target")
             .distinct()
             .selectExpr("*", "'AGED_FILES' AS route", "'' AS partition_col", "unix_micros(time_created) AS dated")
         )
@@ -166,24 +188,42 @@ class Planner:
         """One row per policy and table, partition, directory or file that it expires."""
         return self.expiries().select(*PLAN_COLUMNS)
 
-    def removals(
-        self, rules: DataFrame, labels: list[str], columns: list[str], among: DataFrame | None = None
-    ) -> DataFrame:
-        """Some ``columns`` of the listing, paired with the ``labels`` of each rule that removes the object.
+    def places(self, rules: DataFrame, *labels: str) -> DataFrame:
+        """Each ``PLACE`` at which a rule removes objects, with that rule's ``labels``. Rows may repeat.
 
         A rule names a data set, a ``cutoff`` and perhaps a ``since``, as do the rows of ``strictest`` and of
         ``expiry_bands``. It removes the objects under the units, or for ``AGED_FILES`` the objects themselves,
-        that are dated between the two. Pairs may repeat. ``among`` narrows the question to a part of the listing.
+        that are dated between the two.
         """
         since = "since" if "since" in rules.columns else "bigint(NULL) AS since"
         aged = datasets(self.policies, "AGED_FILES").selectExpr("*", "target AS location", "true AS by_age")
         ages = [f"CASE WHEN by_age THEN {end} END AS {end}" for end in ("since", "cutoff")]
-        places = (
+        return (
             self.with_rules(stacked(self.units, aged), rules.selectExpr(*DATASET, since, "cutoff", *labels))
             .where(f"location IS NOT NULL AND (by_age OR {IN_BAND})")
-            .selectExpr("location", *labels, "by_age", *ages)
-            .distinct()
+            .selectExpr("location", "by_age IS NOT NULL AS by_age", *ages, *labels)
         )
+
+    def expired_places(self) -> DataFrame:
+        """Each ``PLACE`` at which any policy removes objects, once."""
+        return self.places(strictest(self.cutoffs)).distinct()
+
+    def removals(
+        self, places: DataFrame, columns: list[str], among: DataFrame | None = None, how: str = "inner"
+    ) -> DataFrame:
+        """Some ``columns`` of the listing, paired with each row of ``places`` at which the object is removed.
+
+        Merge the rules of a place first, and an object has one row for each place above it, however many data sets
+        share that place. ``among`` narrows the question to a part of the listing. With ``how`` as ``left``, objects
+        also get rows whose further columns are null, and those that stay get only such rows.
+        """
         objects = self.lake.objects if among is None else among
         listed = objects.selectExpr(*dict.fromkeys(["uri", *columns]), "unix_micros(time_created) AS dated")
-        return join_under(listed, places, "location").where(f"by_age IS NULL OR {IN_BAND}").select(*columns, *labels)
+        if among is None:
+            pairs = self._listed_under(listed, places, "location", how)
+        else:
+            pairs = Places(places, "location").above(listed, how=how)
+        removes = F.expr(f"NOT by_age OR {IN_BAND}")
+        if how == "inner":
+            return pairs.where(removes).select(*columns, *places.columns)
+        return pairs.select(*columns, *(F.when(removes, F.col(name)).alias(name) for name in places.columns))

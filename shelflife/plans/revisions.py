@@ -11,7 +11,7 @@ from shelflife.operators.joins import lookup_join
 from shelflife.operators.latest import latest_per_key
 from shelflife.plans.cutoffs import strictest
 from shelflife.plans.manifest import LISTED_COLUMNS
-from shelflife.plans.planner import Inventory, Planner
+from shelflife.plans.planner import PLACE, Inventory, Planner
 from shelflife.plans.policies import DATASET, validate
 from shelflife.session import checkpointed, saved_with
 from shelflife.sinks.tables import write_table, written
@@ -75,8 +75,9 @@ def change_impact(current: DataFrame, proposed: DataFrame, lake: Inventory, run_
     )
     planner = Planner(written(validate(entries)), lake, run_time)
     rules = strictest(planner.cutoffs, "version").groupBy(*DATASET, "cutoff").agg(F.expr("bit_or(version) AS versions"))
+    places = planner.places(rules, "versions").groupBy(*PLACE).agg(F.expr("bit_or(versions) AS versions"))
     return (
-        planner.removals(rules, ["versions"], LISTED_COLUMNS)
+        planner.removals(places, LISTED_COLUMNS)
         .groupBy(*LISTED_COLUMNS)
         .agg(F.expr(f"decode(bit_or(versions), {_CURRENT}, 'SPARED', {_PROPOSED}, 'NEWLY_DELETED') AS effect"))
         .where("effect IS NOT NULL")

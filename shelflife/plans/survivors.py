@@ -2,23 +2,39 @@
 
 from pyspark.sql import DataFrame
 
-from shelflife.operators.joins import Lookup
+from shelflife.functions.paths import bucket_folder
+from shelflife.operators.joins import lookup_join
+from shelflife.operators.unions import stacked
 from shelflife.plans.cutoffs import strictest
 from shelflife.plans.planner import Planner
 
+# The folder of a partition whose table lies at ``home``. One for which no location is recorded lies below it.
+PARTITION_FOLDER = f"""if(stored_location IS NULL, {bucket_folder("concat(home, '/', partition_spec)")}, location)"""
+
 
 def surviving_catalog(planner: Planner) -> tuple[DataFrame, DataFrame]:
-    """The tables and the partitions that stay; each partition with its ``unit``, null if its table is unknown.
+    """The tables and the partitions that stay. A partition goes if a policy expires it or its table.
 
-    A partition goes if a policy expires it or its table.
+    Each partition has its ``unit`` and the location of its table as ``home``, both null if that is unknown.
     """
-    tables = planner.lake.tables
-    dropped = Lookup(planner.dropped_tables().select("table_id"), bounded_by=tables)
-    names = Lookup(tables.select("table_id", "full_name"))
-    units = planner.with_rules(planner.units.where("unit_kind = 'PARTITION'"), strictest(planner.cutoffs))
+    expired = planner.with_rules(planner.units, strictest(planner.cutoffs)).where("dated < cutoff")
+    dropped = expired.where("unit_kind = 'TABLE'").selectExpr("table_id", "true AS dropped").distinct()
+    tables = planner.lake.tables.join(dropped, "table_id", "left")
+    owners = tables.selectExpr("table_id", "full_name", "location AS home", "dropped")
     partitions = (
-        names.join(dropped.join(planner.lake.partitions, ["table_id"], "left_anti"), ["table_id"], "left")
-        .selectExpr("* EXCEPT (full_name)", "concat(full_name, '/', partition_spec) AS unit")
-        .join(units.where("dated < cutoff").select("table_id", "unit"), ["table_id", "unit"], "left_anti")
+        lookup_join(planner.lake.partitions, owners, ["table_id"], "left")
+        .where("dropped IS NULL")
+        .selectExpr("* EXCEPT (full_name, dropped)", "concat(full_name, '/', partition_spec) AS unit")
+        .join(expired.where("unit_kind = 'PARTITION'").select("table_id", "unit"), ["table_id", "unit"], "left_anti")
     )
-    return dropped.join(tables, ["table_id"], "left_anti"), partitions
+    return tables.where("dropped IS NULL").drop("dropped"), partitions
+
+
+def live_locations(planner: Planner) -> DataFrame:
+    """The ``location`` of every partition and unpartitioned table that stays, with its ``table_id`` and ``unit``."""
+    tables, partitions = surviving_catalog(planner)
+    unpartitioned = tables.join(planner.lake.partitions.select("table_id").distinct(), "table_id", "left_anti")
+    return stacked(
+        partitions.selectExpr("table_id", "'PARTITION' AS unit_kind", "unit", f"{PARTITION_FOLDER} AS location"),
+        unpartitioned.selectExpr("table_id", "'TABLE' AS unit_kind", "full_name AS unit", "location"),
+    ).where("location IS NOT NULL AND unit IS NOT NULL")

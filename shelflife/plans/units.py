@@ -13,10 +13,8 @@ from shelflife.functions.clock import DAY_MICROS, micros
 from shelflife.functions.columns import computed_once
 from shelflife.functions.paths import rest_after
 from shelflife.functions.values import as_date, as_number
-from shelflife.operators.directories import directories
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_starting_with, join_under
-from shelflife.operators.unions import stacked
 from shelflife.plans.policies import DATASET, SCORE_PREFIX, WEEK_ROUTES, route_in
 
 # The text that opens the level named by a policy. No level can be named by a column that holds a slash.
@@ -61,19 +59,19 @@ def file_day(run_time: datetime) -> str:
     return f"unix_micros(time_created) - pmod(unix_micros(time_created) - {micros(run_time)}, {DAY_MICROS})"
 
 
-def _folders_of_directories(objects: DataFrame, datasets: DataFrame) -> DataFrame:
-    found = with_folder(join_under(directories(objects), datasets, "target", "directory"), "directory")
+def _folders_of(directories: DataFrame, datasets: DataFrame) -> DataFrame:
+    found = with_folder(join_under(directories.select("directory"), datasets, "target", "directory"), "directory")
     return found.where("folder IS NOT NULL").select(*DATASET, "folder", "part_value")
 
 
-def folder_units(objects: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Every week, date or score ``folder`` of the data sets, with its period."""
-    return with_period(_folders_of_directories(objects, datasets).distinct())
+def folder_units(directories: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Every week, date or score ``folder`` of the data sets that holds one of the directories, with its period."""
+    return with_period(_folders_of(directories, datasets).distinct())
 
 
-def folder_weeks(objects: DataFrame, datasets: DataFrame) -> DataFrame:
+def folder_weeks(directories: DataFrame, datasets: DataFrame) -> DataFrame:
     """The ``week_id`` of every folder of the data sets. Repeats are left in, which saves a shuffle."""
-    return with_period(_folders_of_directories(objects, datasets)).select(*DATASET, "week_id")
+    return with_period(_folders_of(directories, datasets)).select(*DATASET, "week_id")
 
 
 def sized_folder_units(objects: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -90,9 +88,8 @@ def sized_folder_units(objects: DataFrame, datasets: DataFrame) -> DataFrame:
 def partition_units(tables: DataFrame, partitions: DataFrame, datasets: DataFrame) -> DataFrame:
     """Every catalog partition of the data sets that are partitioned tables, with its period."""
     names = tables.selectExpr("table_id", "full_name AS target")
-    governed = lookup_join(names, datasets, ["target"]).selectExpr("*", f"{_LEVEL_START} AS _start")
-    # A data set names one table, so the pairs are no larger than the two sides together.
-    found = lookup_join(partitions, governed, ["table_id"], bounded_by=stacked(names, datasets))
+    governed = names.join(datasets, "target").selectExpr("*", f"{_LEVEL_START} AS _start")
+    found = lookup_join(partitions, governed, ["table_id"])
     levels = "concat('/', partition_spec)"
     from_value = rest_after(levels, f"substring_index({levels}, _start, 1)", "_start")
     part_value = computed_once(part_value=f"substring_index({from_value}, '/', 1)")

@@ -5,20 +5,18 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.aggregates import object_totals
 from shelflife.functions.columns import computed_once
-from shelflife.functions.paths import bucket_folder, directory_of
+from shelflife.functions.paths import directory_of
 from shelflife.operators.directories import directories, objects_in, outside
-from shelflife.operators.joins import lookup_join, skewed_join
+from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_under
+from shelflife.plans.survivors import PARTITION_FOLDER
 from shelflife.sources.snapshot import Snapshot
 
 
 def orphan_folders(objects: DataFrame, tables: DataFrame, partitions: DataFrame) -> DataFrame:
     """Per partitioned table, the directories under it that hold objects but lie under no partition of any table."""
     homes = tables.where("location IS NOT NULL").selectExpr("table_id", "location AS home")
-    default_location = bucket_folder("concat(home, '/', partition_spec)")
-    claimed = lookup_join(partitions, homes, ["table_id"], "left").selectExpr(
-        computed_once(location=f"if(stored_location IS NOT NULL, location, {default_location})")
-    )
+    claimed = lookup_join(partitions, homes, ["table_id"], "left").selectExpr(computed_once(location=PARTITION_FOLDER))
     partitioned = homes.join(partitions.select("table_id").distinct(), "table_id", "left_semi")
     stored = join_under(directories(objects), partitioned, "home", "directory").drop("home")
     return (
@@ -41,7 +39,7 @@ def dangling(objects: DataFrame, partitions: DataFrame) -> DataFrame:
         .agg(F.expr("bool_or(marker IS NULL) AS has_data"), F.expr("count(marker) AS n_markers"))
     )
     return (
-        skewed_join(located, found, ["location"], "left")
+        lookup_join(located, found, ["location"], "left")
         .where("has_data IS NOT TRUE")
         .selectExpr(
             "table_id",

@@ -26,7 +26,7 @@ def overlapping(policies: DataFrame) -> DataFrame:
     nested = join_under(targets.selectExpr("target AS inner"), targets.select("target"), "target", "inner")
     shared = targets.where("count > 1").select("target")
     contested = nested.selectExpr("explode(array(inner, target)) AS target").unionByName(shared).distinct()
-    return lookup_join(policies, contested, ["target"], "left_semi", bounded_by=policies)
+    return lookup_join(policies, contested, ["target"], "left_semi")
 
 
 def _object_classes(planner: Planner) -> DataFrame:
@@ -53,7 +53,7 @@ def conflicts(policies: DataFrame, lake: Inventory, run_time: datetime) -> DataF
     classes = checkpointed(_object_classes(planner))
     weeks = classes.selectExpr("inline(readings)").select("dataset.*", "week_id")
     members = checkpointed(planner.cutoffs_from(weeks).selectExpr("policy_id", _DATASET, "cutoff"))
-    rules = Lookup(members.drop("policy_id").distinct(), bounded_by=policies)
+    rules = Lookup(members.drop("policy_id").distinct())
 
     def judged(rows: DataFrame) -> DataFrame:
         return rules.join(rows.selectExpr("*", "inline(readings)"), ["dataset"])
@@ -67,7 +67,7 @@ def conflicts(policies: DataFrame, lake: Inventory, run_time: datetime) -> DataF
     )
     for side in ("removing", "keeping"):
         named = members.selectExpr(f"{_RULE} AS {side}", f"policy_id AS {side}_policy_id")
-        pairs = lookup_join(pairs, named, [side], bounded_by=policies)
+        pairs = lookup_join(pairs, named, [side])
     return pairs.selectExpr(
         "removing_policy_id",
         "keeping_policy_id",

@@ -82,7 +82,7 @@ def _stored_columns(policies: DataFrame, lake: Inventory) -> DataFrame:
     folders = join_under(directories(lake.objects), targets.where("contains(target, '/')"), "target", "directory")
     names = lake.tables.selectExpr("table_id", "full_name AS target")
     tables = lookup_join(names, targets, ["target"], "left_semi")
-    partitions = lookup_join(lake.partitions, tables, ["table_id"], bounded_by=names)
+    partitions = lookup_join(lake.partitions, tables, ["table_id"])
     return (
         stacked(
             folders.selectExpr("target", f"{rest_after('directory', 'target')} AS levels"),
@@ -123,8 +123,7 @@ def governed_places(policies: DataFrame, lake: Inventory) -> DataFrame:
     targets = policies.groupBy("route", "target").agg(F.expr("min(kept_days) AS kept_days"))
     homes = lake.tables.selectExpr("table_id", "full_name AS target", "location AS home")
     partitioned = lookup_join(homes, targets.where(route_in(*PARTITION_ROUTES)), ["target"]).drop("target", "route")
-    # A table has at most one row for each of the two routes.
-    moved = lookup_join(lake.partitions, partitioned, ["table_id"], bounded_by=lake.tables).where(
+    moved = lookup_join(lake.partitions, partitioned, ["table_id"]).where(
         "startswith(location, concat(home, '/')) IS NOT TRUE"
     )
     return stacked(

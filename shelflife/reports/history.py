@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.aggregates import object_totals
 from shelflife.functions.clock import instant, utc_date
-from shelflife.operators.joins import lookup_join, skewed_join
+from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_touching
 from shelflife.operators.unions import stacked, without
-from shelflife.plans.cutoffs import strictest
 from shelflife.plans.manifest import LISTED_COLUMNS
 from shelflife.plans.planner import Inventory, Planner
 from shelflife.session import checkpointed
@@ -55,7 +54,7 @@ def still_failing(log: DataFrame) -> DataFrame:
     )
     successes = log.where(_SUCCESS).groupBy(*_UNIT).agg(F.expr("max(struct(logged_at, log_id)) AS last_success"))
     return (
-        skewed_join(failures, successes, _UNIT, "left")
+        lookup_join(failures, successes, _UNIT, "left")
         .where("last_success IS NULL OR struct(logged_at, log_id) > last_success")
         .groupBy(*_UNIT)
         .agg(
@@ -131,7 +130,7 @@ def deleted_by_others(planner: Planner, events: DataFrame) -> DataFrame:
             "time_created IS NULL OR changed_at > time_created"
         )
     )
-    return without(gone, planner.removals(strictest(planner.cutoffs), [], gone.columns, among=gone))
+    return without(gone, planner.removals(planner.expired_places(), gone.columns, among=gone))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

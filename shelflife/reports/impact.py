@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.aggregates import object_totals, summed
-from shelflife.operators.joins import lookup_join
 from shelflife.operators.unions import stacked
 from shelflife.plans.cutoffs import expiry_bands
 from shelflife.plans.manifest import manifest
-from shelflife.plans.planner import IN_BAND, Planner
+from shelflife.plans.planner import IN_BAND, PLACE, Planner
 from shelflife.plans.policies import DATASET
 from shelflife.session import checkpointed
 
@@ -19,21 +18,30 @@ _SCOPE = ["scope", "config_name", "policy_id"]
 
 
 def _shares(planner: Planner, bands: DataFrame) -> DataFrame:
-    """Units and objects summed up by the set of ``bands`` that remove them, which has one or so per data set."""
-    band_set = F.expr("sort_array(collect_set(band_id)) AS bands")
+    """Units and objects summed up by ``share``, with a row for each ``band_id`` that removes that share.
+
+    Objects share a sum if the same places lie above them, and units if the same bands expire them.
+    """
+    place_id = f"unhex(md5(to_json(struct({', '.join(PLACE)})))) AS place_id"
+    places = checkpointed(planner.places(bands, "band_id").distinct().selectExpr("*", place_id))
     objects = (
-        planner.removals(bands, ["band_id"], ["size_bytes", "uri"])
+        planner.removals(places.drop("band_id").distinct(), ["size_bytes", "uri"])
         .groupBy("size_bytes", "uri")
-        .agg(band_set)
-        .selectExpr("bands", "1L AS n_objects", "size_bytes AS n_bytes")
+        .agg(F.expr("sort_array(collect_set(place_id)) AS places"))
+        .groupBy("places")
+        .agg(*object_totals())
+        .selectExpr("n_objects", "n_bytes", "md5(to_json(places)) AS share", "explode(places) AS place_id")
     )
     units = (
         planner.with_rules(planner.units, bands)
         .where(IN_BAND)
         .groupBy("unit_kind", "unit")
-        .agg(band_set, F.expr("1L AS n_units"), F.expr("greatest(max(num_rows), 0) AS n_table_rows"))
+        .agg(F.expr("sort_array(collect_set(band_id)) AS bands"), F.expr("greatest(max(num_rows), 0) AS n_table_rows"))
+        .groupBy("bands")
+        .agg(F.expr("count(*) AS n_units"), *summed("n_table_rows"))
+        .selectExpr("n_units", "n_table_rows", "md5(to_json(bands)) AS share", "explode(bands) AS band_id")
     )
-    return stacked(objects, units).groupBy("bands").agg(*summed(*_MEASURES))
+    return stacked(objects.join(places.select("place_id", "band_id"), "place_id"), units).fillna(0, _MEASURES)
 
 
 def impact(planner: Planner) -> DataFrame:
@@ -43,9 +51,9 @@ def impact(planner: Planner) -> DataFrame:
     Units and objects never meet the policies; only their sums do.
     """
     bands = checkpointed(expiry_bands(planner.cutoffs).select(*DATASET, "since", "cutoff", "band_id"))
-    shares = _shares(planner, bands).selectExpr("*", "explode(bands) AS band_id")
+    shares = _shares(planner, bands)
     policies = planner.cutoffs.selectExpr(*DATASET, "policy_id", "config_name", "cutoff AS policy_cutoff")
-    removing = planner.with_rules(lookup_join(shares, bands, ["band_id"], bounded_by=planner.policies), policies)
+    removing = planner.with_rules(shares.join(bands, "band_id"), policies)
     scopes = """inline(array(
         struct('POLICY' AS scope, config_name, policy_id),
         struct('CONFIG' AS scope, config_name, bigint(NULL) AS policy_id),
@@ -54,8 +62,8 @@ def impact(planner: Planner) -> DataFrame:
     units = "n_units + if(route = 'AGED_FILES', n_objects, 0) AS n_units"
     once_per_scope = (
         removing.where("cutoff <= policy_cutoff")
-        .selectExpr("bands", units, "n_objects", "n_bytes", "n_table_rows", scopes)
-        .groupBy("bands", *_SCOPE)
+        .selectExpr("share", units, "n_objects", "n_bytes", "n_table_rows", scopes)
+        .groupBy("share", *_SCOPE)
         .agg(*(F.expr(f"max({measure}) AS {measure}") for measure in _MEASURES))
     )
     # Rows without measures give every scope a row, even where nothing goes.
@@ -65,14 +73,9 @@ def impact(planner: Planner) -> DataFrame:
 
 def exclusive(planner: Planner) -> DataFrame:
     """Per valid policy, the objects that no other policy removes: what pausing this policy alone would spare."""
-    alone = (
-        manifest(planner)
-        .where("n_policies = 1")
-        .groupBy("policy_id")
-        .agg(*object_totals())
-    )
+    alone = manifest(planner).where("n_policies = 1").groupBy("policy_id").agg(*object_totals())
     valid = planner.policies.where("status = 'OK'")
-    return lookup_join(valid, alone, ["policy_id"], "left", bounded_by=planner.policies).selectExpr(
+    return valid.join(alone, "policy_id", "left").selectExpr(
         "policy_id", "route", "target", "coalesce(n_objects, 0) AS n_objects", "coalesce(n_bytes, 0) AS n_bytes"
     )
 

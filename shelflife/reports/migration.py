@@ -52,7 +52,7 @@ def rule_differences(planner: Planner) -> DataFrame:
         *reading, "policy_id", f"coalesce(cutoff_week, {_as_digits('cutoff_date')}) AS cutoff"
     )
     return (
-        lookup_join(ambiguous, cutoffs, reading, bounded_by=planner.policies)
+        lookup_join(ambiguous, cutoffs, reading)
         .where("coalesce(loose < cutoff, false) != coalesce(strict < cutoff, false)")
         .selectExpr("policy_id", "uri", "if(loose < cutoff, 'LOOSE_ONLY', 'STRICT_ONLY') AS verdict", "size_bytes")
     )

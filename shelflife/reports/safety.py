@@ -20,7 +20,7 @@ RECENT_USE = timedelta(days=14)
 def location_overlaps(tables: DataFrame, dropped: DataFrame) -> DataFrame:
     """Pairs of a dropped table and a staying one whose folders are the ``SAME``, or one of which holds the other."""
     going = dropped.selectExpr("table_id AS dropped_table_id", "location AS dropped_location")
-    staying = lookup_join(tables, dropped.select("table_id"), ["table_id"], "left_anti", bounded_by=tables).selectExpr(
+    staying = lookup_join(tables, dropped.select("table_id"), ["table_id"], "left_anti").selectExpr(
         "table_id AS kept_table_id", "location AS kept_location"
     )
     same_or_contains = join_under(staying, going, "dropped_location", "concat(kept_location, '/')").selectExpr(
@@ -40,7 +40,7 @@ def dependent_views(tables: DataFrame, dropped: DataFrame) -> DataFrame:
     )
     # Tables that stay break nothing, so reads of them are left out of the graph.
     breakable = stacked(views, dropped).selectExpr("full_name", "table_id AS source")
-    edges = lookup_join(sources, breakable, ["full_name"], bounded_by=tables).select("source", "destination")
+    edges = lookup_join(sources, breakable, ["full_name"]).select("source", "destination")
     return (
         reach(dropped.selectExpr("table_id AS origin"), edges)
         .join(views.selectExpr("table_id AS node", "full_name"), "node")

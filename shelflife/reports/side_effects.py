@@ -9,10 +9,9 @@ from shelflife.functions.aggregates import object_totals
 from shelflife.functions.clock import DAY_MICROS, micros
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_under
-from shelflife.operators.unions import stacked
 from shelflife.plans.cutoffs import expiry_bands
-from shelflife.plans.planner import Planner
-from shelflife.plans.survivors import surviving_catalog
+from shelflife.plans.planner import PLACE, Planner
+from shelflife.plans.survivors import live_locations
 from shelflife.session import checkpointed
 
 # The days for which a cloud bucket bills an object of each colder storage class, however soon it is deleted.
@@ -22,24 +21,19 @@ MINIMUM_DAYS = {"NEARLINE": 30, "COLDLINE": 90, "ARCHIVE": 365}
 def _first_removers(planner: Planner, *columns: str) -> DataFrame:
     """Each removed object once, with the lowest ``policy_id`` that removes it."""
     listed = ["size_bytes", "uri", *columns]
-    removals = planner.removals(expiry_bands(planner.cutoffs), ["policy_id"], listed)
-    return removals.groupBy(*listed).agg(F.expr("min(policy_id) AS policy_id"))
+    lowest = F.expr("min(policy_id) AS policy_id")
+    places = planner.places(expiry_bands(planner.cutoffs), "policy_id").groupBy(*PLACE).agg(lowest)
+    return planner.removals(places, listed).groupBy(*listed).agg(lowest)
 
 
 def collateral(planner: Planner) -> DataFrame:
     """The partitions and unpartitioned tables that stay in the catalog although the manifest deletes data of theirs.
 
     That happens when a folder policy reaches into a table, or when a dropped table or partition shares its folder.
-    Empty marker objects are no data. ``policy_id`` is the lowest of the policies at fault.
+    A partition without a location lies below its table's. Empty marker objects are no data. ``policy_id`` is the
+    lowest of the policies at fault.
     """
-    tables, partitions = surviving_catalog(planner)
-    unpartitioned = tables.join(planner.lake.partitions.select("table_id").distinct(), "table_id", "left_anti")
-    staying = checkpointed(
-        stacked(
-            partitions.selectExpr("table_id", "'PARTITION' AS unit_kind", "unit", "location"),
-            unpartitioned.selectExpr("table_id", "'TABLE' AS unit_kind", "full_name AS unit", "location"),
-        ).where("location IS NOT NULL AND unit IS NOT NULL")
-    )
+    staying = checkpointed(live_locations(planner))
     losses = (
         join_under(_first_removers(planner).where("size_bytes > 0"), staying.select("location").distinct(), "location")
         .groupBy("location")

@@ -3,8 +3,9 @@
 WITH kept_tables AS (
     SELECT * FROM located_tables WHERE full_name NOT IN (SELECT unit FROM retention_plan WHERE unit_kind = 'TABLE')
 ), staying AS (
-    SELECT table_id, 'PARTITION' AS unit_kind, full_name || '/' || partition_spec AS unit, s.place AS location
-    FROM located_partitions s JOIN kept_tables USING (table_id)
+    SELECT table_id, 'PARTITION' AS unit_kind, full_name || '/' || partition_spec AS unit,
+           if(s.location IS NULL, rtrim(t.place || '/' || partition_spec, '/'), s.place) AS location
+    FROM located_partitions s JOIN kept_tables t USING (table_id)
     WHERE full_name || '/' || partition_spec NOT IN (SELECT unit FROM retention_plan WHERE unit_kind = 'PARTITION')
     UNION ALL
     SELECT table_id, 'TABLE', full_name, place FROM kept_tables ANTI JOIN catalog_partitions USING (table_id)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.clock import days_between, utc_date
-from shelflife.operators.joins import lookup_join, skewed_join
+from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_under
 from shelflife.plans.policies import FOLDER_ROUTES, route_in, validate
 from shelflife.session import checkpointed
@@ -21,7 +21,7 @@ def read_ages(reads: DataFrame, objects: DataFrame) -> DataFrame:
     created = objects.where("time_created IS NOT NULL").select("uri", "time_created")
     read_objects = lookup_join(created, reads.select("uri").distinct(), ["uri"], "left_semi").distinct()
     return (
-        skewed_join(reads.select("read_id", "uri", "read_at").distinct(), read_objects, ["uri"])
+        lookup_join(reads.select("read_id", "uri", "read_at").distinct(), read_objects, ["uri"])
         .where("time_created <= read_at")
         .selectExpr("uri", f"{days_between('time_created', 'read_at')} AS age")
     )

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflife.operators.directories import directories, objects_in, outside
-from shelflife.operators.joins import Lookup, lookup_join, skewed_join
+from shelflife.operators.joins import Lookup, lookup_join
 from shelflife.operators.latest import latest_per_key
-from shelflife.operators.prefixes import join_starting_with, join_touching, join_under
+from shelflife.operators.prefixes import Places, join_starting_with, join_touching, join_under
 from shelflife.operators.reachability import reach
 from shelflife.operators.unions import without
 from shelflife.session import local_frame
@@ -39,7 +39,7 @@ def test_salted_joins_equal_plain_ones(spark, how):
     other = local_frame(spark, [(1, "a"), (1, "b"), (3, "c"), (None, "d"), (99, "e")], "key bigint, label string")
     expected = bag(rows.join(other, "key", how))
     assert bag(lookup_join(rows, other, ["key"], how)) == expected
-    assert bag(skewed_join(rows, other, ["key"], how)) == expected
+    assert bag(Lookup(other).join(rows, ["key"], how, rows.groupBy("key").count().toDF("key", "n_rows"))) == expected
 
 
 @pytest.mark.usefixtures("no_broadcasts")
@@ -50,13 +50,10 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert largest < 800
 
 
-@pytest.mark.usefixtures("no_broadcasts")
-@pytest.mark.parametrize("words", [2, 64, 1 << 20], ids=["too small to use", "crowded", "roomy"])
-def test_the_bloom_filter_loses_no_match(spark, monkeypatch, words):
-    monkeypatch.setattr("shelflife.operators.joins.FILTER_WORDS", words)
-    joined = lookup_join(spark.range(-10_000, 10_000), spark.range(-7000, 7000, 7), ["id"])
-    assert bag(joined) == Counter((key,) for key in range(-7000, 7000, 7))
-    assert ("bit_or" in physical_plan(joined)) == (words > 2)
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark, tmp_path):
+    spark.range(20_000).selectExpr("repeat('gs://bucket/folder', 500) AS place").write.parquet(str(tmp_path / "places"))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 100_000
+    assert not Lookup(spark.read.parquet(str(tmp_path / "places"))).fits
 
 
 def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark):
@@ -77,6 +74,12 @@ def test_rows_pair_with_every_folder_above_them(spark):
     assert "NestedLoop" not in physical_plan(joined) and "Cartesian" not in physical_plan(joined)
 
 
+def test_rows_under_no_folder_can_be_kept(spark):
+    joined = Places(texts(spark, "place", PLACES), "place").above(texts(spark, "uri", URIS), how="left")
+    found = {uri: set(places) for uri, places in joined.groupBy("uri").agg(F.collect_set("place")).collect()}
+    assert found == {uri: {place for place in PLACES if uri.startswith(f"{place}/")} for uri in URIS}
+
+
 def test_a_file_unit_touches_only_itself(spark):
     units = [(place, kind) for place in [*PLACES, "gs://b"] for kind in ("FILE", "FOLDER")]
     places = local_frame(spark, units, "place string, unit_kind string")

@@ -9,6 +9,7 @@ import pytest
 
 from shelflife.definitions import definition
 from shelflife.plans import dry_run, manifest, revisions
+from shelflife.plans.planner import Planner
 from shelflife.reports import durations
 from tests.comparison import run_sql
 from tests.lakes import days_ago, iso_calendar, listed, policy, write_snapshot
@@ -121,6 +122,33 @@ def test_many_policies_on_one_folder_are_counted_not_paired(spark, tmp_path):
     assert sorted(map(tuple, counts)) == [(0, 10_000, 10_000), (0, 20_000, 10_000), (0, 30_000, 10_000)]
 
 
+def test_thousands_of_tables_on_one_location_give_one_joined_row_per_object(spark, tmp_path):
+    common = {"db_name": "db", "table_type": "EXTERNAL", "is_temporary": False, "created_time": OLD}
+    snapshot = write_snapshot(
+        tmp_path,
+        retention_policies=[policy(number, f"db.t{number}", "day", 1) for number in range(2000)],
+        catalog_tables=[common | {"table_id": n, "table_name": f"t{n}", "location": "gs://b/x"} for n in range(2000)],
+        lake_objects=[listed(f"gs://b/x/{number}") for number in range(500)],
+    )
+    planner = Planner.of_snapshot(spark, snapshot)
+    assert planner.removals(manifest.counted_places(planner), ["uri"]).count() == 500
+    assert manifest.manifest(planner).where("policy_id = 0 AND n_policies = 2000").count() == 500
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("result", [Planner.plan, manifest.manifest])
+def test_without_broadcasts_the_listing_is_still_read_only_twice(spark, snapshot, result):
+    planner, rows_read = Planner.of_snapshot(spark, snapshot), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    planner.lake.objects = planner.lake.objects.mapInArrow(counting, planner.lake.objects.schema)
+    assert result(planner).collect() and rows_read.value == 2 * len(OBJECTS)
+
+
 def test_the_impact_of_revisions_is_the_difference_of_two_manifests(spark, awkward_snapshot, tmp_path):
     revised = shutil.copytree(awkward_snapshot, tmp_path / "revised")
     merged = f"""SELECT row_number() OVER () AS policy_id, * EXCLUDE (action, old_policy_id)
