@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.aggregates import summed
+from shelflife.functions.clock import utc_date
 from shelflife.functions.paths import dataset_root, directory_of
-from shelflife.functions.values import WEEK_ID
+from shelflife.functions.values import WEEK_ID, as_date
 from shelflife.operators.joins import lookup_join
-from shelflife.operators.prefixes import join_under, with_ancestors
+from shelflife.operators.prefixes import Places, with_ancestors
 from shelflife.operators.unions import stacked
 from shelflife.plans.planner import Inventory
-from shelflife.plans.policies import SCORE_PREFIX, validate
+from shelflife.plans.policies import LONGEST_DURATION, PERIOD_DAYS, SCORE_PREFIX, validate
 from shelflife.reports.health import governed_places
 from shelflife.reports.usage import read_ages
 from shelflife.session import checkpointed
@@ -22,7 +23,8 @@ DEFAULT_DAYS = 15 * 7
 
 # How a directory named for a week or a date ends.
 _WEEK_LEVEL = f"={WEEK_ID}/"
-_DATE_LEVEL = r"=\d{4}-?[01]\d-?[0-3]\d/"
+_ANY_WEEK = f"(?:=|/{SCORE_PREFIX})({WEEK_ID})(?=/)"
+_DATE_LEVEL = r"=(\d{4}-?[01]\d-?[0-3]\d)/"
 
 
 def _column_before(level_end: str) -> str:
@@ -40,22 +42,43 @@ def _known_places(policies: DataFrame, lake: Inventory) -> DataFrame:
     )
 
 
-def profile_datasets(lake: Inventory, reads: DataFrame, places: DataFrame) -> DataFrame:
-    """One row per data set, named by the ``path`` that a policy for it would have.
+def _directory_use(objects: DataFrame, reads: DataFrame) -> DataFrame:
+    """Per ``directory``, listed or only read: its size, its reads, and their greatest age on each route's clock.
 
-    A data set is a catalog table, a family of unpartitioned tables that differ in a date in their name, or a folder.
-    Its ``layout`` is that of most of its objects. ``kept_days`` is null unless a policy covers some of it.
+    Of several weeks or dates in its name the oldest counts. Weeks are numbered as if every year had 53, so that no
+    calendar can have more of them between two than their difference.
     """
-    directories = checkpointed(
-        stacked(lake.objects.select("uri", "size_bytes").distinct(), read_ages(reads, lake.objects))
+    weeks = f"transform(regexp_extract_all(directory, r'{_ANY_WEEK}'), id -> int(id) DIV 100 * 53 + int(id) % 100)"
+    dates = f"transform(regexp_extract_all(directory, r'{_DATE_LEVEL}'), day -> {as_date('day')})"
+    served = reads.select("read_id", "uri", "read_at").distinct()
+    return (
+        stacked(objects.select("uri", "size_bytes").distinct(), read_ages(reads, objects), served)
         .groupBy(F.expr(f"{directory_of('uri')} AS directory"))
         .agg(
             F.expr("count(size_bytes) AS n_objects"),
             F.expr("sum(size_bytes) AS n_bytes"),
-            F.expr("count(age) AS n_reads"),
-            F.expr("max(ceil(age)) AS oldest_read_days"),
+            F.expr("count(read_id) AS n_reads"),
+            F.expr("max(ceil(age)) AS file_days"),
+            F.expr(f"{utc_date('max(read_at)')} AS last_read"),
+        )
+        .selectExpr(
+            "*",
+            f"datediff(last_read, array_min({dates})) AS date_days",
+            f"CASE WHEN n_reads > 0 THEN array_min({weeks}) END AS read_week",
+            f"array_max({weeks}) AS latest_week",
         )
     )
+
+
+def profile_datasets(lake: Inventory, reads: DataFrame, places: DataFrame) -> DataFrame:
+    """One row per data set, named by the ``path`` that a policy for it would have.
+
+    A data set is a catalog table, a family of unpartitioned tables that differ in a date in their name, or a folder.
+    Its ``layout`` is that of most of its objects. ``kept_days`` is null unless a policy covers some of it.
+    ``oldest_read_days`` is measured as the route for that layout measures age: from the date of a directory, the
+    creation of a file or table, or back from the latest week.
+    """
+    directories = checkpointed(_directory_use(lake.objects, reads))
     layout = rf"""CASE WHEN directory RLIKE r'{_WEEK_LEVEL}' THEN 'WEEKS'
                        WHEN directory RLIKE r'{_DATE_LEVEL}' THEN 'DATES'
                        WHEN table_id IS NOT NULL THEN 'TABLES'
@@ -64,28 +87,33 @@ def profile_datasets(lake: Inventory, reads: DataFrame, places: DataFrame) -> Da
     column = f"""CASE layout WHEN 'WEEKS' THEN {_column_before(_WEEK_LEVEL)}
                              WHEN 'DATES' THEN {_column_before(_DATE_LEVEL)} ELSE '' END"""
     table_path = r"if(layout = 'TABLES', regexp_replace(table, r'_(19|20)\d{4}[\d_]*\z', '_$1*'), table)"
-    totals = summed("n_objects", "n_bytes", "n_reads")
-    extremes = [F.expr("max(oldest_read_days) AS oldest_read_days"), F.expr("min(kept_days) AS kept_days")]
-    parts = (
-        stacked(directories, join_under(directories, places, "location", "directory"))
+    read_days = """CASE layout WHEN 'FILES' THEN file_days WHEN 'DATES' THEN date_days WHEN 'TABLES' THEN table_days
+                               ELSE 7 * (latest_week - read_week) END"""
+    measures = [
+        *summed("n_objects", "n_bytes", "n_reads"),
+        *(F.max(name).alias(name) for name in ("file_days", "date_days", "table_days", "latest_week")),
+        *(F.min(name).alias(name) for name in ("kept_days", "read_week")),
+    ]
+    owned = (
+        Places(places, "location")
+        .above(directories, "directory", "left")
         .groupBy(*directories.columns)
         .agg(F.expr("min(kept_days) AS kept_days"), F.expr("min(table_id) AS table_id"))
-        .selectExpr("*", f"{layout} AS layout")
-        .groupBy(
-            "table_id",
-            F.expr(f"CASE WHEN table_id IS NULL THEN {dataset_root('directory')} END AS root"),
-            "layout",
-            F.expr(column).alias("partition_col"),
-        )
-        .agg(*totals, *extremes)
     )
     return (
-        lookup_join(parts, lake.tables.selectExpr("table_id", "full_name AS table"), ["table_id"], "left")
-        .selectExpr("*", f"coalesce({table_path}, root) AS path")
+        lookup_join(owned, lake.tables.selectExpr("table_id", "full_name AS table", "created_at"), ["table_id"], "left")
+        .selectExpr("*", f"{layout} AS layout", f"datediff(last_read, {utc_date('created_at')}) AS table_days")
+        .selectExpr("*", f"coalesce({table_path}, {dataset_root('directory')}) AS path", f"{column} AS partition_col")
+        .groupBy("path", "layout", "partition_col")
+        .agg(*measures)
         .groupBy("path")
-        .agg(*totals, *extremes, F.expr("max(struct(n_objects AS n, layout, partition_col)) AS main"))
+        .agg(*measures, F.expr("max(struct(n_objects AS n, layout, partition_col)) AS main"))
+        .where("n_objects > 0")
         .select("*", "main.layout", "main.partition_col")
-        .drop("main")
+        .selectExpr(
+            *("path", "layout", "partition_col", "kept_days", "n_objects", "n_bytes", "n_reads"),
+            f"bigint({read_days}) AS oldest_read_days",
+        )
     )
 
 
@@ -120,8 +148,9 @@ def predict_days(governed: DataFrame, ungoverned: DataFrame) -> DataFrame:
 def suggest(policies: DataFrame, lake: Inventory, reads: DataFrame) -> DataFrame:
     """A valid config entry for each ungoverned data set that can safely be given one, with the evidence for it.
 
-    The duration is that of the peers, but long enough for every read seen. Nothing is proposed for a single undated
-    table, nor for a folder that holds a table, a governed place or another partitioned data set.
+    The duration is that of the peers, but long enough for every read seen and for every data set below the path.
+    More days than an entry can name are proposed as weeks. Nothing is proposed for date directories that need so
+    many, for a single undated table, nor for a folder that holds a table, a governed place or a partitioned data set.
     """
     places = checkpointed(_known_places(policies, lake))
     datasets = checkpointed(profile_datasets(lake, reads, places))
@@ -130,11 +159,18 @@ def suggest(policies: DataFrame, lake: Inventory, reads: DataFrame) -> DataFrame
     candidates = datasets.where("kept_days IS NULL AND (layout != 'TABLES' OR endswith(path, '*'))").join(
         with_ancestors(protected, "path").select("path").distinct(), "path", "left_anti"
     )
-    entries = predict_days(datasets.where("kept_days IS NOT NULL"), candidates).selectExpr(
+    needs = checkpointed(
+        predict_days(datasets.where("kept_days IS NOT NULL"), candidates).selectExpr(
+            "*", "greatest(peer_days, oldest_read_days + 1) AS days"
+        )
+    )
+    nested = with_ancestors(needs.selectExpr("path AS uri", "days"), "path")
+    by_weeks = f"layout IN ('WEEKS', 'SCORES') OR layout != 'DATES' AND longest > {LONGEST_DURATION}"
+    entries = needs.join(nested.groupBy("path").agg(F.expr("max(days) AS days_below")), "path", "left").selectExpr(
         "*",
-        "if(layout IN ('WEEKS', 'SCORES'), 'week', 'day') AS archival_cadence",
-        """string(least(9999, ceil(greatest(peer_days, oldest_read_days + 1) / if(archival_cadence = 'week', 7, 1))))
-           AS duration""",
+        "greatest(days, days_below) AS longest",
+        f"if({by_weeks}, 'week', 'day') AS archival_cadence",
+        f"string(ceil(longest / {PERIOD_DAYS})) AS duration",
     )
     return (
         validate(entries)

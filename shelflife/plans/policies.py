@@ -24,6 +24,7 @@ SCORE_PREFIX = "scores_"
 # The days in one unit of an entry's duration.
 PERIOD_DAYS = "if(archival_cadence = 'week', 7, 1)"
 
+LONGEST_DURATION = 9999
 _ONE_TO_9999 = r"\A *0*[1-9]\d{0,3} *\z"
 _TABLE_NAME = r"\A\w+\.\w+\z"
 _TABLE_PATTERN = r"\A\w+\.[\w*|]+\z"

@@ -79,31 +79,41 @@ def _age_days(moment: str) -> str:
 
 
 def safe_durations(planner: Planner, reads: DataFrame) -> DataFrame:
-    """For a planner's clock-driven folder policies: the shortest duration that outlasts all reads of listed objects.
+    """For a planner's clock-driven folder policies: the shortest duration that outlasts all reads that can be dated.
 
-    Objects and reads meet in one aggregate instead of a join, so an object that is read all the time costs one row
-    per task. The window holds one row per day of age.
+    In a date directory that is every read. A file's age is known only while the version that was read is listed;
+    the other reads of files are counted as ``n_undated_reads``. Objects and reads meet in one aggregate instead of a
+    join, so an object that is read all the time costs one row per task. The window holds one row per day of age.
     """
     listed = planner.lake.objects.select("uri", "size_bytes", "time_created")
+    requests = reads.select("uri", "read_id", "read_at").distinct()
     objects = (
-        join_under(stacked(listed, reads.select("uri", "read_at")), datasets(planner.policies), "target")
+        join_under(stacked(listed, requests), datasets(planner.policies), "target")
         .groupBy(*DATASET, "uri")
-        .agg(*(F.max(name).alias(name) for name in ("size_bytes", "time_created", "read_at")))
-        .where("size_bytes IS NOT NULL")
+        .agg(*(F.max(name).alias(name) for name in [*listed.columns[1:], "read_at"]), F.expr("count(read_id) AS n_reads"))
     )
+    undated = "route = 'AGED_FILES' AND (size_bytes IS NULL OR read_at < time_created)"
+    of_dataset = f"OVER (PARTITION BY {', '.join(DATASET)})"
     profile = (
         with_period(with_folder(objects))
         .groupBy(*DATASET, F.expr(f"{_age_days(instant(planner.run_time))} AS age_days"))
-        .agg(*object_totals(), F.expr(f"max({_age_days('read_at')}) AS read_days"))
-        .selectExpr("*", f"int(max(read_days) OVER (PARTITION BY {', '.join(DATASET)})) AS oldest_read_days")
-        .where("oldest_read_days IS NOT NULL")
+        .agg(
+            F.expr("count(size_bytes) AS n_objects"),
+            F.expr("coalesce(sum(size_bytes), 0) AS n_bytes"),
+            F.expr(f"max(if({undated}, NULL, {_age_days('read_at')})) AS read_days"),
+            F.expr(f"sum(if({undated}, n_reads, 0)) AS n_undated"),
+        )
+        .selectExpr(
+            "*", f"int(max(read_days) {of_dataset}) AS oldest_read_days", f"sum(n_undated) {of_dataset} AS n_undated_reads"
+        )
+        .where("oldest_read_days IS NOT NULL OR n_undated_reads > 0")
     )
     policies = planner.policies.select(*DATASET, "policy_id", "archival_cadence", "duration", "kept_days")
     freed = f"age_days > safe_duration * {PERIOD_DAYS} AND age_days <= kept_days"
     return (
         planner.with_rules(profile, policies)
-        .selectExpr("*", f"int(greatest(1, ceil(oldest_read_days / {PERIOD_DAYS}))) AS safe_duration")
-        .groupBy("policy_id", "duration", "oldest_read_days", "safe_duration")
+        .selectExpr("*", f"int(if(oldest_read_days < 1, 1, ceil(oldest_read_days / {PERIOD_DAYS}))) AS safe_duration")
+        .groupBy("policy_id", "duration", "oldest_read_days", "safe_duration", "n_undated_reads")
         .agg(*(F.expr(f"sum(if({freed}, {total}, 0)) AS {total}") for total in ("n_objects", "n_bytes")))
     )
 
@@ -157,6 +167,8 @@ def shortest_safe_duration(spark: SparkSession, data_dir: str, run_time: datetim
 
     One row per policy whose data was read, with its ``safe_duration`` and the objects and bytes that this would free
     on top of the present plan. A safe duration above the present one means that expired data is still in use.
+    ``n_undated_reads`` asked for files that have since been deleted or replaced, and may have needed longer. If no
+    read at all can be dated, no duration is called safe.
     """
     planner = Planner.of_snapshot(spark, data_dir, run_time, _CLOCK_FOLDER_ROUTES)
     return safe_durations(planner, Snapshot(spark, data_dir).served_reads)

@@ -164,3 +164,24 @@ def test_suggestions_recover_policies_that_were_held_out(spark, tmp_path):
     rows = suggest_policies(spark, snapshot).collect()
     suggested = {row.path: (row.archival_cadence, str(row.duration), row.partition_col) for row in rows}
     assert suggested == held_out | {"gs://other/reports": ("day", "200", "")}
+
+
+def test_suggestions_outlast_every_read_and_every_data_set_below_them(spark, tmp_path):
+    backfill, legal = listed("gs://b/daily/d=2025-12-08/part", 2), listed("gs://b/reports/legal/contract", 400)
+    ancient, old_week = listed("gs://b/annals/first", 10_001), listed("gs://b/weekly/w=202550/part", 1)
+    others = [listed(f"gs://b/{name}/part") for name in ("governed", "reports", "hourly/d=20260317", "weekly/w=202610")]
+    read = [backfill, legal, ancient, old_week, listed("gs://b/hourly/d=20260116/no_longer_listed")]
+    snapshot = write_snapshot(
+        tmp_path,
+        retention_policies=[policy(1, "gs://b/governed", "day", 30)],
+        lake_objects=[*read[:-1], *others],
+        object_reads=numbered([read_of(row, 1) for row in read]),
+    )
+    assert {row.path: (row.duration, row.archival_cadence) for row in suggest_policies(spark, snapshot).collect()} == {
+        "gs://b/daily": (100, "day"),
+        "gs://b/hourly": (61, "day"),
+        "gs://b/weekly": (14, "week"),
+        "gs://b/reports": (400, "day"),
+        "gs://b/reports/legal": (400, "day"),
+        "gs://b/annals": (1429, "week"),
+    }
