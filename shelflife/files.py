@@ -1,6 +1,8 @@
 """Single-path file operations through the Hadoop file systems that the session is configured with."""
 
 import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,11 @@ def canonical(uri: str) -> str:
     return re.sub(r"^([a-z][a-z0-9+.-]*):/(?!/)", r"\1:///", uri)
 
 
+def without_wildcards(path: str) -> str:
+    """A path escaped so that Spark's readers do not take any part of it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path, which is taken to lie on the default file system if it names none."""
     system, hadoop_path = _resolve(spark, path)
@@ -34,6 +41,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    system, hadoop_path = _resolve(spark, path)
+    return system.getContentSummary(hadoop_path).getLength()
+
+
+def version(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    """What tells a stored table from another, or from an earlier state of itself: its URI, size and time."""
+    system, hadoop_path = _resolve(spark, path)
+    return qualified(spark, path), total_bytes(spark, path), system.getFileStatus(hadoop_path).getModificationTime()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, hadoop_path = _resolve(spark, folder)
     system.mkdirs(hadoop_path)
@@ -58,3 +76,24 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+class OwnFolders:
+    """The folders that a running job has created itself, which are the only ones that it may clear away."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._created: set[str] = set()
+
+    @contextmanager
+    def creating(self, *folders: str) -> Iterator[None]:
+        """Surrounds a write. If it succeeds, those of the folders that did not exist before are the job's own."""
+        new = [folder for folder in folders if not exists(self._spark, folder)]
+        yield
+        self._created.update(new)
+
+    def remove(self, is_obsolete: Callable[[str], bool]) -> None:
+        for folder in list(filter(is_obsolete, self._created)):
+            system, hadoop_path = _resolve(self._spark, folder)
+            system.delete(hadoop_path, True)
+            self._created.remove(folder)

@@ -36,8 +36,13 @@ def run_stamp(run_time: datetime) -> str:
     return in_utc(run_time).strftime("%y%m%d")
 
 
+def day_number(timestamp: str) -> str:
+    """Whole UTC days since the epoch."""
+    return f"int(floor(unix_seconds({timestamp}) / {24 * HOUR_SECONDS}))"
+
+
 def utc_date(timestamp: str) -> str:
-    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {24 * HOUR_SECONDS})))"
+    return f"date_from_unix_date({day_number(timestamp)})"
 
 
 def utc_hour(timestamp: str) -> str:

@@ -7,14 +7,18 @@ from shelflife.operators.latest import latest_per_key
 from shelflife.sinks.tables import commit_once
 
 COMPACT_EVERY = 32
+# The base is written anew only once the changes have grown to this share of its size.
+MERGE_AT_SHARE = 0.25
 
 
 class ChangeLog:
     """A keyed table kept as a base and one folder of changed rows per batch; the greatest row by ``order`` counts.
 
     A batch costs as much as its own rows, and one that is delivered again after a restart is skipped. Every
-    ``compact_every`` batches the table is merged into a new base. Older folders are then no longer read; they are
-    left in place for readers that still use them.
+    ``compact_every`` batches the changes are folded into one folder or, if there are enough, merged into a new base.
+
+    Folders that are superseded stay for one more such period, for readers that still use them. Then those that this
+    object wrote itself are removed. What an earlier run of the job has left is no longer read, but is not removed.
     """
 
     def __init__(
@@ -26,30 +30,46 @@ class ChangeLog:
         self.order = order
         self.schema = start.schema
         self.compact_every = compact_every
-        commit_once(start, self._folder(-1, "merged"))
+        self._own = files.OwnFolders(self.spark)
+        self._commit(start, -1, "merged")
 
     def _folder(self, batch_id: int, kind: str) -> str:
+        """Of one batch, ``changes`` sort before ``folded`` and ``merged``, which include them."""
         return f"{self.path}/{batch_id + 1:012d}-{kind}"
 
+    def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+        with self._own.creating(folder := self._folder(batch_id, kind)):
+            commit_once(rows.select(*self.schema.names), folder)
+
     def _current_folders(self) -> list[str]:
+        """The newest base, and the changes since then in their most compact form."""
         names = [name for name in files.child_names(self.spark, self.path) if name[0].isdigit()]
         base = max(name for name in names if name.endswith("merged"))
-        return [f"{self.path}/{name}" for name in names if name >= base]
+        compacted = max(name for name in names if not name.endswith("changes"))
+        return [f"{self.path}/{name}" for name in names if name == base or name >= compacted]
+
+    def _open(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _compact(self, batch_id: int, folders: list[str]) -> None:
+        base_bytes, *change_bytes = (files.total_bytes(self.spark, folder) for folder in folders)
+        kind, parts = ("merged", folders) if sum(change_bytes) >= MERGE_AT_SHARE * base_bytes else ("folded", folders[1:])
+        self._own.remove(lambda folder: folder not in folders)
+        self._commit(latest_per_key(self._open(*parts), self.key, self.order), batch_id, kind)
 
-    def upsert(self, batch_id: int, rows: DataFrame) -> bool:
-        """Store the changed rows of a batch; false if they were stored before, and so have not been computed."""
-        is_new = commit_once(rows.select(*self.schema.names), self._folder(batch_id, "changes"))
-        if len(self._current_folders()) > self.compact_every:
-            commit_once(self.read(), self._folder(batch_id, "merged"))
-        return is_new
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Store the changed rows of a batch, unless they were stored before."""
+        self._commit(rows, batch_id, "changes")
+        if len(folders := self._current_folders()) > self.compact_every:
+            self._compact(batch_id, folders)
 
     def batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch stored."""
-        return self.spark.read.schema(self.schema).parquet(self._folder(batch_id, "changes"))
+        """The rows that a recent batch stored."""
+        return self._open(self._folder(batch_id, "changes"))
 
     def versions(self) -> DataFrame:
         """The stored rows, some of them outdated. Reading them needs no shuffle, and filters reach the files."""
-        return self.spark.read.schema(self.schema).parquet(*self._current_folders())
+        return self._open(*self._current_folders())
 
     def read(self) -> DataFrame:
         """The current row of every key."""

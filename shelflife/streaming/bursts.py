@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelflife.functions.clock import utc_hour
+from shelflife.functions.clock import HOUR_SECONDS, utc_hour
 from shelflife.session import fresh_folder, local_frame
 from shelflife.sinks.changelog import ChangeLog
+from shelflife.sinks.periods import PeriodTable
 from shelflife.sources.notifications import IS_CHANGE
 from shelflife.sources.replay import replay
 from shelflife.sources.snapshot import Snapshot
@@ -15,39 +16,30 @@ BURST_DELETES = 10
 _HOUR = ["bucket_name", "hour_start"]
 _SCHEMA = """bucket_name string, hour_start timestamp, n_creates bigint, n_deletes bigint, bytes_created bigint,
     burst boolean"""
+_EVENT_SCHEMA = "event_id bigint, event_type string, bucket_name string, size_bytes bigint, hour_start timestamp"
 
 
 class HourlyActivity:
-    """Keeps a table of hours current, and corrects an hour whenever a late event for it arrives.
+    """Keeps a table of hours current, and corrects an hour whenever an event for it arrives, however late.
 
-    By default no event is too late, so the state holds every event id and every hour. With a ``max_delay`` such as
-    ``"30 days"``, hours that are older are final and leave the state.
+    Events are filed by their hour. A batch counts the hours that it touches anew, so nothing is held in memory
+    between batches and no other hour is read.
     """
 
-    def __init__(
-        self, spark: SparkSession, state_dir: str, burst_deletes: int = BURST_DELETES, max_delay: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, state_dir: str, burst_deletes: int = BURST_DELETES):
         self.state_dir = state_dir
         self.burst_deletes = burst_deletes
-        self.max_delay = max_delay
-        no_hours = local_frame(spark, [], _SCHEMA)
+        hour_number = f"unix_seconds(hour_start) DIV {HOUR_SECONDS}"
+        self._events = PeriodTable(spark, f"{state_dir}/events", _EVENT_SCHEMA, hour_number)
         # Counts only ever grow, so the greatest counts are the newest.
-        self._hours = ChangeLog(f"{state_dir}/hours", _HOUR, ["n_creates", "n_deletes"], no_hours)
+        self._hours = ChangeLog(f"{state_dir}/hours", _HOUR, ["n_creates", "n_deletes"], local_frame(spark, [], _SCHEMA))
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        if not self._hours.upsert(batch_id, changed):
-            # Spark updates its state while it computes a batch, so a repeated batch must run all the same.
-            changed.write.format("noop").mode("append").save()
-
-    def writer(self, events: DataFrame) -> DataStreamWriter:
-        """The job for a stream of notifications, ready to be given a trigger and started."""
-        changes = events.where(IS_CHANGE).selectExpr(
-            "event_id", "event_type", "bucket_name", "size_bytes", f"{utc_hour('event_time')} AS hour_start"
-        )
-        if self.max_delay:
-            changes = changes.withWatermark("hour_start", self.max_delay)
+    def apply(self, events: DataFrame, batch_id: int) -> None:
+        changes = events.where(IS_CHANGE).selectExpr("*", f"{utc_hour('event_time')} AS hour_start")
+        self._events.append(changes)
         hours = (
-            changes.dropDuplicates(["event_id", "hour_start"])
+            self._events.read(self._events.periods_of(changes))
+            .distinct()
             .groupBy(*_HOUR)
             .agg(
                 F.expr("count_if(event_type = 'CREATE') AS n_creates"),
@@ -56,11 +48,11 @@ class HourlyActivity:
             )
             .selectExpr("*", f"n_deletes >= {self.burst_deletes} AS burst")
         )
-        return (
-            hours.writeStream.outputMode("update")
-            .foreachBatch(self._store)
-            .option("checkpointLocation", f"{self.state_dir}/checkpoint")
-        )
+        self._hours.upsert(batch_id, hours)
+
+    def writer(self, events: DataFrame) -> DataStreamWriter:
+        """The job for a stream of notifications, ready to be given a trigger and started."""
+        return events.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.state_dir}/checkpoint")
 
     def read(self) -> DataFrame:
         """Every hour seen so far, with its present counts."""

@@ -5,16 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelflife import files
+from shelflife.functions.clock import day_number
 from shelflife.functions.paths import OBJECT_URI
-from shelflife.operators.joins import Lookup, lookup_join
-from shelflife.operators.prefixes import with_ancestors
+from shelflife.operators.directories import directories
+from shelflife.operators.joins import lookup_join
+from shelflife.operators.prefixes import Places
 from shelflife.plans.cutoffs import EXPIRED
 from shelflife.plans.planner import Planner
 from shelflife.plans.policies import DATASET, DIRECTORY_ROUTES, datasets
 from shelflife.plans.units import folder_units, with_folder, with_period
-from shelflife.session import fresh_folder
+from shelflife.session import checkpointed, fresh_folder
 from shelflife.sinks.changelog import ChangeLog
+from shelflife.sinks.periods import PeriodTable
 from shelflife.sinks.tables import write_once
 from shelflife.sources.replay import replay
 from shelflife.sources.snapshot import Snapshot
@@ -44,7 +46,7 @@ class MovingCutoffs:
         self._cutoffs = ChangeLog(f"{state_dir}/cutoffs", ["policy_id"], ["latest_week"], self._start)
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        self._folders.upsert(batch_id, folder_units(_created(events), datasets(self.planner.policies)))
+        self._folders.upsert(batch_id, folder_units(directories(_created(events)), datasets(self.planner.policies)))
         cutoffs = self.planner.cutoffs_from(self._folders.batch(batch_id))
         self._cutoffs.upsert(batch_id, cutoffs.where("latest_week IS NOT NULL"))
 
@@ -61,7 +63,7 @@ class MovingCutoffs:
         """Each policy with the directories that it expires now but would not under its start cutoff."""
         moved = self.read().where("cutoff_week IS NOT NULL AND cutoff_week IS DISTINCT FROM start_cutoff")
         return (
-            lookup_join(self._folders.versions(), moved, DATASET, bounded_by=self._start)
+            lookup_join(self._folders.versions(), moved, DATASET)
             .where("week_id < cutoff_week AND (week_id < start_cutoff) IS NOT TRUE")
             .select("policy_id", "folder")
             .distinct()
@@ -71,37 +73,29 @@ class MovingCutoffs:
 class BackfillAlerts:
     """Appends an alert for each object created in a directory that is already past its policy's cutoff.
 
-    The cutoffs are those of the first start and stay fixed. By default no event is too late, so the state keeps the
-    key of every alert, though not of every event. With a ``max_delay`` such as ``"30 days"``, it forgets the keys
-    that are older, and events that come later than that raise no alert.
+    The cutoffs are those of the first start and stay fixed. No event is too late. Alerts are filed by the day of
+    their event, and a batch looks for repeats only in the days that it touches.
     """
 
-    def __init__(self, planner: Planner, state_dir: str, max_delay: str | None = None):
-        self.spark = planner.policies.sparkSession
+    def __init__(self, planner: Planner, state_dir: str):
         self.state_dir = state_dir
-        self.max_delay = max_delay
         cutoffs = planner.cutoffs_alone().where("cutoff IS NOT NULL").select("policy_id", *DATASET, "cutoff")
-        self._cutoffs = Lookup(write_once(cutoffs, f"{state_dir}/cutoffs"))
-        files.make_folder(self.spark, f"{state_dir}/alerts")
+        self._cutoffs = Places(write_once(cutoffs, f"{state_dir}/cutoffs"), "target")
+        self._alerts = PeriodTable(cutoffs.sparkSession, f"{state_dir}/alerts", _ALERT_SCHEMA, day_number("event_time"))
+
+    def apply(self, events: DataFrame, batch_id: int) -> None:
+        expired = with_period(with_folder(self._cutoffs.above(_created(events)))).where(EXPIRED)
+        alerts = checkpointed(expired.select(*self._alerts.schema.names).distinct())
+        raised = self._alerts.read(self._alerts.periods_of(alerts))
+        self._alerts.append(alerts.join(raised, ["event_id", "policy_id"], "left_anti"))
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         """The job for a stream of notifications, ready to be given a trigger and started."""
-        if self.max_delay:
-            events = events.withWatermark("event_time", self.max_delay)
-        governed = self._cutoffs.join(with_ancestors(_created(events), "target"), ["target"])
-        alerts = (
-            with_period(with_folder(governed))
-            .where(EXPIRED)
-            .select("event_id", "policy_id", "folder", "event_time", "size_bytes")
-            .dropDuplicates(["event_id", "policy_id", "event_time"])
-        )
-        return alerts.writeStream.format("parquet").options(
-            path=f"{self.state_dir}/alerts", checkpointLocation=f"{self.state_dir}/checkpoint"
-        )
+        return events.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.state_dir}/checkpoint")
 
     def read(self) -> DataFrame:
         """All alerts so far."""
-        return self.spark.read.schema(_ALERT_SCHEMA).parquet(f"{self.state_dir}/alerts")
+        return self._alerts.read(self._alerts.stored_periods())
 
 
 def stream_week_cutoffs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelflife.functions.clock import DAY_MICROS, micros, required_run_time
+from shelflife import files
+from shelflife.functions.clock import DAY_MICROS, day_number, micros, required_run_time
 from shelflife.functions.paths import OBJECT_URI
 from shelflife.operators.prefixes import Places
 from shelflife.operators.unions import stacked
 from shelflife.plans.policies import route_in, validate
-from shelflife.session import checkpointed, fresh_folder, local_frame
+from shelflife.session import fresh_folder, local_frame
 from shelflife.sinks.changelog import ChangeLog
+from shelflife.sinks.periods import PeriodTable
 from shelflife.sources.notifications import CHANGE_ORDER, listed_changes, notified_changes
 from shelflife.sources.replay import replay
 from shelflife.sources.snapshot import Snapshot
@@ -21,23 +23,29 @@ from shelflife.sources.snapshot import Snapshot
 class ExpiryQueue:
     """Tracks when each object under an ``AGED_FILES`` policy falls due.
 
-    The clock is the greatest event time so far, and at least ``start``. A batch stores its own changes and stores
-    again, now marked due, the records that the clock has just passed. If such a record has been overtaken by an
-    overwrite or a delete it simply loses to the newer one, so no batch has to join against the stored queue.
+    The clock is the greatest event time so far, and at least ``start``. Records that are not due yet also wait in a
+    folder for their day. A batch stores its own changes and, from the days that the clock has just touched, stores
+    again those records that it has passed, now marked due. If such a record has been overtaken by an overwrite or a
+    delete it simply loses to the newer one, so no batch reads the queue itself.
     """
 
     def __init__(self, policies: DataFrame, objects: DataFrame, start: datetime, state_dir: str):
         self.spark = objects.sparkSession
         self.state_dir = state_dir
         aged = policies.where(route_in("AGED_FILES")).select("target", "policy_id", "kept_days")
-        self._policies = Places(checkpointed(aged), "target")
+        self._policies = Places(aged, "target")
+        listed = self._scheduled(listed_changes(objects), micros(start))
+        self._records = ChangeLog(f"{state_dir}/queue", ["policy_id", "uri"], [*CHANGE_ORDER, "due"], listed)
+        self._waiting = PeriodTable(self.spark, f"{state_dir}/waiting", listed.schema, day_number("due_at"))
+        self._own_days = files.OwnFolders(self.spark)
+        if not files.exists(self.spark, f"{state_dir}/clock"):
+            self._wait(self._records.versions())
         self._clock = ChangeLog(f"{state_dir}/clock", ["name"], ["now"], self._reading(micros(start)))
-        self._records = ChangeLog(
-            f"{state_dir}/queue",
-            ["policy_id", "uri"],
-            [*CHANGE_ORDER, "due"],
-            self._scheduled(listed_changes(objects), micros(start)),
-        )
+
+    def _wait(self, records: DataFrame) -> None:
+        pending = records.where("NOT due AND due_at IS NOT NULL")
+        with self._own_days.creating(*map(self._waiting.folder, self._waiting.periods_of(pending))):
+            self._waiting.append(pending)
 
     def _reading(self, now: int) -> DataFrame:
         return local_frame(self.spark, [("event time", now)], "name string, now bigint")
@@ -54,13 +62,15 @@ class ExpiryQueue:
         readings = self._clock.versions().selectExpr("now AS before", "now")
         times = stacked(readings, events.selectExpr("unix_micros(event_time) AS now"))
         before, now = times.agg(F.max("before"), F.max("now")).first()
-        passed = self._records.versions().where(
-            f"NOT due AND due_at >= timestamp_micros({before}) AND due_at < timestamp_micros({now})"
-        )
+        days = [day for day in self._waiting.stored_periods() if before // DAY_MICROS <= day <= now // DAY_MICROS]
+        passed = self._waiting.read(days).where(f"unix_micros(due_at) BETWEEN {before} AND {now - 1}")
         changes = self._scheduled(notified_changes(events), now).unionByName(passed.withColumn("due", F.lit(True)))
-        # The clock is stored last, so a batch that is repeated after a stop starts from the same reading.
         self._records.upsert(batch_id, changes)
+        self._wait(self._records.batch(batch_id))
+        # The clock is stored last, so a batch that is repeated after a stop starts from the same reading.
         self._clock.upsert(batch_id, self._reading(now))
+        over = {self._waiting.folder(day) for day in days if day < now // DAY_MICROS}
+        self._own_days.remove(lambda folder: folder in over)
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         """The job for a stream of notifications, ready to be given a trigger and started."""

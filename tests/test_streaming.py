@@ -34,6 +34,12 @@ def events(spark, *changes: tuple[int, str, str, float]):
     return local_frame(spark, rows, SCHEMAS["object_events"])
 
 
+def spoil(folder) -> None:
+    """Corrupt the Parquet files in a folder on purpose, so that whatever reads them fails."""
+    spoilt = [path.write_text("not Parquet") for path in folder.rglob("*.parquet")]
+    assert spoilt
+
+
 def test_a_change_log_skips_repeated_batches_and_survives_compaction(spark, tmp_path):
     def rows(*values):
         return local_frame(spark, values, "key string, version int")
@@ -48,6 +54,22 @@ def test_a_change_log_skips_repeated_batches_and_survives_compaction(spark, tmp_
     assert log.versions().count() == 3
 
 
+def test_a_change_log_stays_bounded_and_rewrites_its_base_only_for_enough_change(spark, tmp_path):
+    def rows(count: int, version: int):
+        return spark.range(count, numPartitions=1).selectExpr("id AS key", f"{version} AS version", "md5(string(id)) AS x")
+
+    def folders(kind: str = "*") -> list[str]:
+        return sorted(path.name for path in tmp_path.glob(f"*-{kind}"))
+
+    log = ChangeLog(str(tmp_path), ["key"], ["version"], rows(20_000, -1), compact_every=10)
+    for batch_id in range(100):
+        log.upsert(batch_id, rows(10_000 if batch_id == 50 else 1, batch_id))
+        assert len(folders()) <= 22
+        assert batch_id >= 50 or folders("merged") == ["000000000000-merged"]
+    assert len(folders("merged")) == 1 and "000000000000-merged" not in folders()
+    assert dict(log.read().groupBy("version").count().collect()) == {-1: 10_000, 50: 9_999, 99: 1}
+
+
 def test_a_late_older_create_revives_nothing(spark, snapshot, tmp_path):
     listing = CurrentListing(snapshot.objects, str(tmp_path / "state"))
     listing.apply(events(spark, (2, "DELETE", "new", -2), (3, "DELETE", "old", 9), (4, "DELETE", "timeless", 99)), 0)
@@ -71,6 +93,19 @@ def test_files_fall_due_as_the_clock_moves(spark, snapshot, tmp_path):
     assert due() == {"old", "ageing", "backdated"}
 
 
+def test_a_batch_reads_only_the_due_days_that_the_clock_touches(spark, snapshot, tmp_path):
+    state = tmp_path / "state"
+    queue = ExpiryQueue(validate(snapshot.entries), snapshot.objects, LISTED_AT, str(state))
+    queue.apply(events(spark, (1, "CREATE", "young", 0)), 0)
+    passed, ahead = sorted((state / "waiting").glob("period=*"))
+    spoil(ahead)
+    spoil(state / "queue")
+    queue.apply(events(spark, (2, "METADATA", "other", -2)), 1)
+    fallen_due = spark.read.parquet(str(max((state / "queue").glob("*-changes")))).where("due").collect()
+    assert {row.uri for row in fallen_due} == {"gs://b/files/ageing", "gs://b/files/rewritten"}
+    assert not passed.exists()
+
+
 def deliver(spark, job, inbox, *batches: list[tuple]) -> None:
     """Start the job anew for each batch of notifications."""
     for batch in batches:
@@ -79,13 +114,15 @@ def deliver(spark, job, inbox, *batches: list[tuple]) -> None:
         job.writer(stream).trigger(availableNow=True).start().awaitTermination()
 
 
-@pytest.mark.parametrize(("max_delay", "deletes"), [(None, [1, 2]), ("2 days", [2])])
-def test_hours_take_late_events_up_to_the_allowed_delay(spark, tmp_path, max_delay, deletes):
-    activity = HourlyActivity(spark, str(tmp_path / "state"), burst_deletes=2, max_delay=max_delay)
-    first = (1, "DELETE", "a", 0)
-    deliver(spark, activity, tmp_path / "inbox", [first], [first, (2, "DELETE", "b", 0), (3, "DELETE", "c", 9)])
+def test_hours_take_events_however_late_and_a_batch_reads_only_its_own_hours(spark, tmp_path):
+    activity = HourlyActivity(spark, str(tmp_path / "state"), burst_deletes=2)
+    first, elsewhere = (1, "DELETE", "a", 0), (9, "DELETE", "z", 5)
+    deliver(spark, activity, tmp_path / "inbox", [first, elsewhere])
+    spoil(min((tmp_path / "state" / "events").glob("period=*")))
+    deliver(spark, activity, tmp_path / "inbox", [first, (2, "DELETE", "b", 0), (3, "DELETE", "c", 900)])
     hours = activity.read().orderBy("hour_start").collect()
-    assert [(row.n_deletes, row.burst) for row in hours] == [(count, count == 2) for count in deletes]
+    assert [(row.n_deletes, row.burst) for row in hours] == [(1, False), (1, False), (2, True)]
+    assert not (tmp_path / "state" / "checkpoint" / "state").exists()
 
 
 @pytest.mark.parametrize(
@@ -94,12 +131,11 @@ def test_hours_take_late_events_up_to_the_allowed_delay(spark, tmp_path, max_del
 def test_a_stop_between_storing_a_batch_and_committing_it_changes_nothing(spark, awkward_snapshot, monkeypatch, name):
     upsert, start, stops = ChangeLog.upsert, DataStreamWriter.start, []
 
-    def upsert_and_stop_once(log: ChangeLog, batch_id: int, rows) -> bool:
-        is_new = upsert(log, batch_id, rows)
+    def upsert_and_stop_once(log: ChangeLog, batch_id: int, rows) -> None:
+        upsert(log, batch_id, rows)
         if batch_id == 1 and not stops:
             stops.append(batch_id)
             raise RuntimeError("the stream was stopped")
-        return is_new
 
     def start_again_if_stopped(writer: DataStreamWriter):
         query = start(writer)
@@ -115,14 +151,13 @@ def test_a_stop_between_storing_a_batch_and_committing_it_changes_nothing(spark,
     assert stops
 
 
-@pytest.mark.parametrize(("max_delay", "alerted"), [(None, [1, 3]), ("2 days", [1])])
-def test_a_backfill_alerts_once_up_to_the_allowed_delay(spark, tmp_path, max_delay, alerted):
+def test_a_backfill_alerts_once_however_late(spark, tmp_path):
     snapshot = write_snapshot(tmp_path, retention_policies=[policy(1, "gs://b/files", "day", 5, "d")])
     planner = Planner.of_snapshot(spark, snapshot, LISTED_AT, ("PATH_DAY",))
-    alerts = BackfillAlerts(planner, str(tmp_path / "state"), max_delay)
+    alerts = BackfillAlerts(planner, str(tmp_path / "state"))
     backfill, current = (1, "CREATE", "d=20260101/a", 0), (2, "CREATE", "d=20260318/a", 0)
-    deliver(spark, alerts, tmp_path / "inbox", [backfill, current], [backfill, (3, "CREATE", "d=20260101/b", 9)])
-    assert sorted(row.event_id for row in alerts.read().collect()) == alerted
+    deliver(spark, alerts, tmp_path / "inbox", [backfill, current], [backfill, (3, "CREATE", "d=20260101/b", 900)])
+    assert sorted(row.event_id for row in alerts.read().collect()) == [1, 3]
 
 
 def test_a_rolling_folder_loads_a_repeated_batch_once_and_ignores_stray_weeks(spark, lake, tmp_path):
