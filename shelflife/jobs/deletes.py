@@ -11,13 +11,14 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelflife.operators.unions import stacked
 from shelflife.session import saved_with
-from shelflife.sinks.store import Store, Throttled
-from shelflife.sources.listing import children, list_objects, open_uri
+from shelflife.sinks.store import Store, Throttled, lister_of
+from shelflife.sources.listing import Lister, describe_file, described, list_objects
 
 
 @dataclass(frozen=True)
@@ -60,31 +61,32 @@ _RESULT_SCHEMA = "outcome string, bytes_freed bigint, error_text string, attempt
 _RESULT_TYPES = (pa.string(), pa.int64(), pa.string(), pa.int32())
 
 
-def _bytes_if_small(folder: str, max_entries: int) -> int | None:
+def _bytes_if_small(lister: Lister, folder: str, max_entries: int) -> int | None:
     """The bytes under a folder, or ``None`` as soon as it shows more than ``max_entries`` entries."""
     n_entries = n_bytes = 0
     unvisited = [folder]
     while unvisited:
-        for uri, info in children(unvisited.pop()):
+        for child in filter(None, map(described, lister(unvisited.pop()))):
             n_entries += 1
-            n_bytes += info.size or 0
             if n_entries > max_entries:
                 return None
-            if info.type == fs.FileType.Directory:
-                unvisited.append(uri)
+            if child.is_folder:
+                unvisited.append(child.uri)
+            else:
+                n_bytes += child.size_bytes
     return n_bytes
 
 
 def _carry_out(store: Store, pace: Pace, request: _Request) -> _Result:
     size = request.size_bytes
-    if request.kind == "FOLDER" and (size := _bytes_if_small(request.location, pace.large_folder)) is None:
-        return _Result("LARGE")
-    if request.kind == "FILE" and request.cutoff_time is not None:
-        system, path = open_uri(request.location)
-        info = system.get_file_info(path)
-        if info.is_file and info.mtime >= request.cutoff_time:
+    if request.kind == "FOLDER":
+        size = _bytes_if_small(lister_of(store), request.location, pace.large_folder)
+        if size is None:
+            return _Result("LARGE")
+    if request.kind == "FILE" and request.cutoff_time is not None and (file := describe_file(request.location)):
+        if file.written_at >= request.cutoff_time:
             return _Result("REWRITTEN")
-        size = info.size
+        size = file.size_bytes if size is None else size
     remove = store.remove_file if request.kind == "FILE" else store.remove_folder
     return _Result("DELETED", size) if remove(request.location) else _Result("MISSING")
 
@@ -136,6 +138,24 @@ def _run(units: DataFrame, kind: str, store: Store, pace: Pace, tasks: int) -> t
     return saved_with(spread.mapInArrow(partial(_delete_task, store, pace), schema), "count_if(outcome = 'LARGE')")
 
 
+def _delete_large_folders(units: DataFrame, store: Store, pace: Pace, tasks: int) -> DataFrame:
+    """Have all tasks empty the folders, and then remove them. Each gets the record that a small folder would."""
+    listing = list_objects(units.selectExpr("location AS root").distinct(), lister=lister_of(store))
+    # A file that resists here is met again, and reported, when its folder is removed.
+    _run(listing.where("NOT endswith(uri, '/')").selectExpr("uri AS location"), "'FILE'", store, pace, tasks)
+    sizes = listing.groupBy(F.expr("root AS location")).agg(F.expr("sum(size_bytes) AS listed_bytes"))
+    emptied, _ = _run(units.join(sizes, "location", "left"), "'EMPTIED_FOLDER'", store, pace, tasks)
+    # In an object store a folder vanishes with its last object.
+    deleted = F.expr("outcome != 'FAILED' AND listed_bytes IS NOT NULL")
+    outcome = F.when(deleted, "DELETED").otherwise(F.col("outcome"))
+    return emptied.withColumns({"bytes_freed": F.when(deleted, F.col("listed_bytes")), "outcome": outcome})
+
+
+def unless_written_after(moment: str) -> str:
+    """The ``cutoff_time`` for a file that is to be deleted only as it was at that moment."""
+    return f"timestamp_micros(unix_micros({moment}) + 1) AS cutoff_time"
+
+
 def delete_locations(units: DataFrame, store: Store, pace: Pace, n_units: int | None = None) -> DataFrame:
     """Delete the ``location`` of every unit now: one file if its ``unit_kind`` is ``FILE``, else a whole folder.
 
@@ -151,10 +171,6 @@ def delete_locations(units: DataFrame, store: Store, pace: Pace, n_units: int |
     needed = min(tasks, math.ceil(n_units / pace.threads)) if n_units else tasks
     results, n_large = _run(units, "if(unit_kind = 'FILE', 'FILE', 'FOLDER')", store, pace, needed)
     if n_large:
-        large = results.where("outcome = 'LARGE'")
-        contents = list_objects(large.selectExpr("location AS root").distinct()).where("NOT endswith(uri, '/')")
-        # A file that resists here is met again, and reported, when its folder is removed.
-        _run(contents.selectExpr("uri AS location"), "'FILE'", store, pace, tasks)
-        emptied, _ = _run(large.select(*units.columns), "'EMPTIED_FOLDER'", store, pace, needed)
-        results = results.where("outcome != 'LARGE'").unionByName(emptied)
+        large = results.where("outcome = 'LARGE'").select(*units.columns)
+        results = stacked(results.where("outcome != 'LARGE'"), _delete_large_folders(large, store, pace, tasks))
     return results.select(*units.columns, *_Result._fields)

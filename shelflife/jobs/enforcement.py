@@ -2,110 +2,58 @@
 
 import logging
 import math
-from collections import defaultdict
-from collections.abc import Callable
-from datetime import UTC
-from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 
+from shelflife import files
 from shelflife.jobs.deletes import Pace, delete_locations
+from shelflife.jobs.drops import drop_entries, remove_files_left_behind
 from shelflife.operators.unions import stacked
-from shelflife.session import concurrently, local_frame
+from shelflife.session import fresh_folder, saved_with
 from shelflife.sinks.audit import Audit
 from shelflife.sinks.store import Store
-from shelflife.sources.catalog import CATALOG_BATCH, CATALOG_ERRORS, describe_table, partition_specs, quoted
+from shelflife.sinks.tables import written
+from shelflife.sources.catalog import CATALOG_BATCH
 
 logger = logging.getLogger(__name__)
 
-PARTITIONS_PER_STATEMENT = 200
 _IN_CATALOG = "unit_kind IN ('TABLE', 'PARTITION')"
 
-# An outcome and, for a failure, its error text.
-_Outcome = tuple[str, str | None]
 
+def _batches(units: DataFrame, n_batches: int, key: str) -> list[DataFrame]:
+    """Stored units dealt out by a key, in one pass, so that each batch reads only its own."""
+    if n_batches <= 1:
+        return [units] * n_batches
+    spark, folder = units.sparkSession, fresh_folder(units.sparkSession, "batches")
+    units.selectExpr("*", f"pmod(xxhash64({key}), {n_batches}) AS batch").write.partitionBy("batch").parquet(folder)
+    names = [name for name in files.child_names(spark, folder) if name.startswith("batch=")]
+    return [spark.read.schema(units.schema).parquet(f"{folder}/{name}") for name in names]
 
-def _outcome_of(drop: Callable[[], None]) -> _Outcome:
-    try:
-        drop()
-    except CATALOG_ERRORS as error:
-        return "FAILED", str(error)
-    return "DELETED", None
 
-
-def _drop_partitions(spark: SparkSession, store: Store, table: str, partitions: list[tuple]) -> dict[str, _Outcome]:
-    """Drop partitions many to a statement. A statement that fails is halved until the culprits stand alone."""
-    if len(partitions) <= PARTITIONS_PER_STATEMENT:
-        outcome = _outcome_of(partial(store.drop_partitions, spark, table, dict(partitions)))
-        if outcome[0] != "FAILED" or len(partitions) == 1:
-            return {f"{table}/{spec}": outcome for spec, _ in partitions}
-    middle = len(partitions) // 2
-    halves = (_drop_partitions(spark, store, table, half) for half in (partitions[:middle], partitions[middle:]))
-    return {unit: outcome for outcomes in halves for unit, outcome in outcomes.items()}
-
-
-def _still_expired(spark: SparkSession, planned: Row) -> bool:
-    """Whether a planned table is still older than its cutoff; a new table may have taken its name since."""
-    created_at = describe_table(spark, planned.unit).created_at
-    return created_at is not None and created_at < planned.cutoff_time.astimezone(UTC)
-
-
-def _drop_units(spark: SparkSession, store: Store, table: str, planned: dict[str, Row]) -> dict[str, _Outcome]:
-    """Drop the planned partitions of one table, and the table if it is planned too. Absent units get no outcome."""
-    try:
-        if not spark.catalog.tableExists(quoted(table)):
-            return {}
-        if table in planned and not _still_expired(spark, planned[table]):
-            return dict.fromkeys(planned, ("REWRITTEN", None))
-        listed = partition_specs(spark, table).collect() if planned.keys() - {table} else []
-    except CATALOG_ERRORS as error:
-        return dict.fromkeys(planned, ("FAILED", str(error)))
-    present = [(spec, planned[f"{table}/{spec}"].location) for (spec,) in listed if f"{table}/{spec}" in planned]
-    outcomes = _drop_partitions(spark, store, table, present) if present else {}
-    if table in planned:
-        outcomes[table] = _outcome_of(partial(store.drop_table, spark, table))
-    return outcomes
-
-
-def _drop_from_catalog(units: DataFrame, store: Store) -> DataFrame:
-    """Drop one batch of tables and partitions, and return them with what became of each."""
-    spark = units.sparkSession
-    rows = units.collect()
-    by_table = defaultdict(dict)
-    for row in rows:
-        by_table[row.unit.partition("/")[0]][row.unit] = row
-    per_table = concurrently(spark, [partial(_drop_units, spark, store, *item) for item in by_table.items()])
-    outcomes = {unit: outcome for table in per_table for unit, outcome in table.items()}
-    dropped = [(*row, *outcomes.get(row.unit, ("MISSING", None))) for row in rows]
-    return local_frame(spark, dropped, f"{units.schema.toDDL()}, dropped string, drop_error string")
-
-
-def _remove_with_catalog(units: DataFrame, store: Store, pace: Pace, n_units: int) -> DataFrame:
+def _enforce_in_catalog(batches: list[DataFrame], store: Store, audit: Audit, pace: Pace) -> None:
     """Entries leave the catalog before their files go, so no reader is sent to files that are no longer there."""
-    dropped = _drop_from_catalog(units.where(_IN_CATALOG), store)
-    has_files = "dropped IN ('DELETED', 'MISSING') AND location IS NOT NULL"
-    stored = stacked(units.where(f"NOT {_IN_CATALOG}"), dropped.where(has_files))
-    # The catalog removes the files of a managed table itself, so finding them gone still means deleted.
-    outcome = "if(outcome = 'MISSING', coalesce(dropped, outcome), outcome) AS outcome"
-    removed = delete_locations(stored, store, pace, n_units)
-    return stacked(
-        removed.selectExpr(*units.columns, outcome, "bytes_freed", "attempts", "error_text"),
-        dropped.where(f"NOT ({has_files})").withColumnsRenamed({"dropped": "outcome", "drop_error": "error_text"}),
-    )
+    with_files = []
+    for batch in batches:
+        dropped = drop_entries(batch, store, audit)
+        audit.append(dropped.where("location IS NULL"))
+        if not (left_behind := dropped.where("location IS NOT NULL")).isEmpty():
+            with_files.append(left_behind)
+    if with_files:
+        audit.append(remove_files_left_behind(stacked(*with_files), store, pace))
 
 
 def enforce(plan: DataFrame, store: Store, audit: Audit, pace: Pace = Pace()) -> None:
     """Remove every unit of a stored plan that the audit trail does not show as settled, and record its outcome.
 
     A unit that fails is recorded and does not hold up the others. Calling this again retries the failures and
-    whatever a stop left unrecorded, so each unit ends with exactly one record that is no failure.
+    whatever a stop left unrecorded, so each unit ends with exactly one record that is no failure. Plan and trail
+    are read once. All units of one table are in one batch.
     """
-    pending = audit.unsettled(plan)
-    n_units, n_in_catalog = pending.selectExpr("count(*)", f"count_if({_IN_CATALOG})").first()
-    remove = _remove_with_catalog if n_in_catalog else delete_locations
-    n_batches = math.ceil(max(n_units / pace.batch_units, n_in_catalog / CATALOG_BATCH))
-    for number in range(n_batches):
-        logger.info("run %s: batch %d of %d, %d units in all", audit.run_id, number + 1, n_batches, n_units)
-        # The batches share out all units, and the rows of one unit stay together.
-        batch = pending if n_batches == 1 else pending.where(f"pmod(xxhash64(unit), {n_batches}) = {number}")
-        audit.append(remove(batch, store, pace, n_units))
+    counts = f"array(count_if({_IN_CATALOG}), count_if(NOT {_IN_CATALOG}))"
+    pending, (n_in_catalog, n_in_store) = saved_with(audit.unsettled(plan), counts, written)
+    logger.info("run %s: %d units to drop from the catalog, %d to delete", audit.run_id, n_in_catalog, n_in_store)
+    table = "substring_index(unit, '/', 1)"
+    by_table = _batches(pending.where(_IN_CATALOG), math.ceil(n_in_catalog / CATALOG_BATCH), table)
+    _enforce_in_catalog(by_table, store, audit, pace)
+    for batch in _batches(pending.where(f"NOT {_IN_CATALOG}"), math.ceil(n_in_store / pace.batch_units), "unit"):
+        audit.append(delete_locations(batch, store, pace, n_in_store))

@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.functions.clock import in_utc
+from shelflife import files
+from shelflife.functions.clock import instant
 from shelflife.functions.paths import OBJECT_URI
-from shelflife.jobs.deletes import Pace
+from shelflife.jobs.deletes import Pace, unless_written_after
 from shelflife.jobs.enforcement import enforce
 from shelflife.operators.joins import Lookup
-from shelflife.operators.unions import stacked, without
+from shelflife.operators.unions import stacked
 from shelflife.plans.manifest import manifest
 from shelflife.plans.planner import Planner
 from shelflife.plans.policies import rejected_entries
@@ -21,6 +22,7 @@ from shelflife.sinks.store import Store
 from shelflife.sinks.tables import commit_once, write_once
 from shelflife.sources.snapshot import Snapshot
 
+_LISTINGS = ("fiscal_dates", "lake_objects", "catalog_tables", "catalog_partitions")
 _CUTOFF_COLUMNS = ["policy_id", "route", "status", "latest_week", "cutoff_week", "cutoff_time"]
 
 
@@ -36,11 +38,23 @@ def _balance(listing: str, before: DataFrame, after: DataFrame, scope: str, size
     )
 
 
+def _published(like: DataFrame, part: str, path: str) -> DataFrame:
+    """Make one partition of a written table a table of its own, and open it with the columns of ``like``."""
+    spark = like.sparkSession
+    if files.exists(spark, part):
+        files.rename(spark, part, path)
+    files.make_folder(spark, path)
+    return spark.read.schema(like.schema).parquet(path)
+
+
 def _apply_to_objects(lake: Snapshot, planner: Planner, folder: str) -> DataFrame:
+    """Judge each object once, and write the manifest and the survivors in that same pass."""
     objects = lake.table("lake_objects")
-    removed = write_once(manifest(planner, objects.columns), f"{folder}/manifest")
-    survivors = write_once(without(objects, removed), f"{folder}/surviving_objects")
-    # The two tables share out the distinct objects, so counting them spares a second shuffle of the listing.
+    judged = manifest(planner, objects.columns, how="left").selectExpr("*", "policy_id IS NOT NULL AS removed")
+    commit_once(judged, f"{folder}/objects", partition_by=("removed",))
+    removed = _published(judged.drop("removed"), f"{folder}/objects/removed=true", f"{folder}/manifest")
+    survivors = _published(objects, f"{folder}/objects/removed=false", f"{folder}/surviving_objects")
+    # The two tables share out the distinct objects, so counting them spares another shuffle of the listing.
     return _balance("OBJECTS", stacked(removed, survivors), survivors, "bucket_name", "size_bytes")
 
 
@@ -63,20 +77,26 @@ def _record_plan(planner: Planner, folder: str, audit: Audit) -> None:
     audit.append_unsettled(plan.selectExpr("*", "'PLANNED' AS outcome"))
 
 
+def _inputs(lake: Snapshot) -> list:
+    """Plain values that change with the policies' content, or when one of the listings is replaced."""
+    checksum = lake.entries.selectExpr("bit_xor(xxhash64(to_json(struct(*))))").first()[0]
+    return [checksum, *(files.version(lake.spark, f"{lake.data_dir}/{name}.parquet") for name in _LISTINGS)]
+
+
 def lake_retention_run(
     spark: SparkSession, data_dir: str, run_time: datetime | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Apply every policy to the listings of a snapshot, touching no store, and return counts before and after.
 
     Rejected entries, cutoffs, plan, manifest and the surviving objects, tables and partitions are written to
-    ``output_dir/runs/<run id>``, and each planned unit is appended to the audit trail. Repeating a run writes only
-    what an earlier attempt left unwritten.
+    ``output_dir/runs/<run id>``, and each planned unit is appended to the audit trail. The same inputs and run time
+    make the same run, and repeating it writes only what an earlier attempt left unwritten.
     """
     lake = Snapshot(spark, data_dir)
     planner = Planner.of_snapshot(spark, data_dir, run_time)
     cutoffs = planner.cutoffs.select(*_CUTOFF_COLUMNS)
     output_dir = output_dir or fresh_folder(spark, "output")
-    audit = Audit(spark, output_dir, planner.run_time, in_utc(planner.run_time).strftime("%H%M%S-lake"))
+    audit = Audit.of_job(spark, output_dir, planner.run_time, *_inputs(lake))
     folder = f"{output_dir}/runs/{audit.run_id}"
     objects, catalog, *_ = concurrently(
         spark,
@@ -94,12 +114,22 @@ def lake_retention_run(
 def execute_manifest(removed: DataFrame, store: Store, audit: Audit, pace: Pace = Pace()) -> DataFrame:
     """Delete the objects of a manifest from a store, and return the last recorded outcome of each.
 
+    An object that has been written since its listed times, or without any since the run time, stays as ``REWRITTEN``.
+    A column ``location`` says where the objects are to be found, if that is not at their URIs.
+
     The manifest is saved with the run first. Calling again with the same ``audit`` takes up the saved one, and asks
     the store only for objects that have failed or have no record yet.
     """
-    units = removed.selectExpr("policy_id", "size_bytes", f"{OBJECT_URI} AS unit")
+    times = [name if name in removed.columns else "timestamp(NULL)" for name in ("time_created", "time_updated")]
+    units = removed.selectExpr(
+        "policy_id",
+        "size_bytes",
+        f"{OBJECT_URI} AS unit",
+        "location" if "location" in removed.columns else f"{OBJECT_URI} AS location",
+        unless_written_after(f"coalesce(greatest({', '.join(times)}), {instant(audit.run_time)})"),
+    )
     saved = write_once(units, f"{audit.state_dir}/manifests/{audit.run_id}")
-    enforce(saved.selectExpr("*", "'FILE' AS unit_kind", "unit AS location"), store, audit, pace)
+    enforce(saved.selectExpr("*", "'FILE' AS unit_kind"), store, audit, pace)
     return audit.last_records().selectExpr(
         "unit AS uri", "policy_id", "outcome", "attempts", "bytes_freed", "error_text"
     )

@@ -1,10 +1,9 @@
 """Planning against live storage: the folders and tables that some entries name are listed on the spot."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import cached_property, partial
-from itertools import islice
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,10 +14,10 @@ from shelflife.functions.paths import ANY_STORE_FOLDER
 from shelflife.operators.unions import stacked
 from shelflife.plans.planner import Planner
 from shelflife.plans.policies import FOLDER_ROUTES, PARTITION_ROUTES, WEEK_ROUTES, validate
-from shelflife.session import checkpointed, concurrently, fresh_folder, local_frame
+from shelflife.session import concurrently, fresh_folder, local_frame
 from shelflife.sources import catalog
-from shelflife.sources.catalog import CATALOG_BATCH, CATALOG_ERRORS
-from shelflife.sources.listing import LISTING_SCHEMA, list_objects
+from shelflife.sources.catalog import CATALOG_ERRORS
+from shelflife.sources.listing import LISTING_SCHEMA, Lister, children, list_objects
 from shelflife.sources.snapshot import SCHEMAS
 
 logger = logging.getLogger(__name__)
@@ -54,8 +53,9 @@ class LiveLake:
     ``dates`` holds them already.
     """
 
-    def __init__(self, spark: SparkSession, policies: Sequence[Row], dates: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, policies: Sequence[Row], dates: DataFrame | None, lister: Lister):
         self.spark = spark
+        self._lister = lister
         self._policies = policies
         self._dates = dates
         self._catalog_errors: list[tuple[str, str]] = []
@@ -63,6 +63,8 @@ class LiveLake:
         matches = self._ask_catalog({target: partial(catalog.find_tables, spark, target) for target in targets})
         self._tables = list({table.full_name: table for tables in matches for table in tables}.values())
         governed = set(self._targets(*PARTITION_ROUTES))
+        unknown = governed - {table.full_name for table in self._tables} - dict(self._catalog_errors).keys()
+        self._catalog_errors += [(target, f"there is no table {target}") for target in sorted(unknown)]
         self._spec_folders = self._ask_catalog(
             {
                 table.full_name: partial(self._store_specs, table_id, table.full_name)
@@ -111,7 +113,7 @@ class LiveLake:
         roots = [(target,) for target in self._targets(*FOLDER_ROUTES)]
         if not roots:
             return local_frame(self.spark, [], LISTING_SCHEMA)
-        return list_objects(local_frame(self.spark, roots, "root string"))
+        return list_objects(local_frame(self.spark, roots, "root string"), lister=self._lister)
 
     @cached_property
     def tables(self) -> DataFrame:
@@ -123,7 +125,7 @@ class LiveLake:
 
     @cached_property
     def partitions(self) -> DataFrame:
-        """The partitions without their locations, which cost a request each and matter only for expired ones."""
+        """The partitions without their locations, which matter only once external ones are dropped."""
         if not self._spec_folders:
             return local_frame(self.spark, [], SCHEMAS["catalog_partitions"])
         return self.spark.read.schema(SCHEMAS["catalog_partitions"]).parquet(*self._spec_folders)
@@ -135,37 +137,26 @@ class LiveLake:
         return local_frame(self.spark, self._catalog_errors, "target string, error_text string").union(unlisted)
 
 
-def _located_partitions(plan: DataFrame) -> Iterator[DataFrame]:
-    """The plan's partitions with the location that the catalog has for each, one stored batch after the other."""
-    spark = plan.sparkSession
-    partitions = plan.where("unit_kind = 'PARTITION'").drop("location")
-    schema = f"{partitions.schema.toDDL()}, location string"
-    pending = partitions.toLocalIterator(prefetchPartitions=True)
-    while batch := list(islice(pending, CATALOG_BATCH)):
-        locations = catalog.partition_locations(spark, [row.unit for row in batch])
-        located = local_frame(spark, [(*row, locations[row.unit]) for row in batch if row.unit in locations], schema)
-        yield checkpointed(located) if len(batch) == CATALOG_BATCH else located
-
-
 class LivePlanner(Planner):
     """A planner for a list of entries, numbered from 0, over the data that they name. Folders may lie in any store."""
 
     def __init__(
-        self, spark: SparkSession, entries: Sequence[Entry], run_time: datetime, dates: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        entries: Sequence[Entry],
+        run_time: datetime,
+        dates: DataFrame | None = None,
+        lister: Lister = children,
     ):
         rows = [(number, *entry._replace(path=_with_scheme(spark, entry.path))) for number, entry in enumerate(entries)]
         schema = ", ".join(["policy_id bigint", *(f"{field} string" for field in Entry._fields)])
         validated = validate(local_frame(spark, rows, schema), ANY_STORE_FOLDER)
         policies = validated.collect()
         routes = tuple({policy.route for policy in policies if policy.route})
-        super().__init__(
-            local_frame(spark, policies, validated.schema.toDDL()), LiveLake(spark, policies, dates), run_time, routes
-        )
+        lake = LiveLake(spark, policies, dates, lister)
+        super().__init__(local_frame(spark, policies, validated.schema.toDDL()), lake, run_time, routes)
 
     def expiries(self) -> DataFrame:
-        """As for any planner, with the location of each partition looked up. The root of a store is no location."""
+        """As for any planner, except that partitions have no location yet. Nor is the root of a store one."""
         plan = super().expiries()
-        if self._has(*PARTITION_ROUTES):
-            plan = checkpointed(plan)
-            plan = stacked(plan.where("unit_kind != 'PARTITION'"), *_located_partitions(plan))
         return plan.withColumn("location", F.when(F.col("location").rlike(ANY_STORE_FOLDER), F.col("location")))

@@ -16,7 +16,7 @@ from shelflife.plans.guard import policies_to_hold
 from shelflife.plans.planner import PLAN_COLUMNS
 from shelflife.session import checkpointed
 from shelflife.sinks.audit import Audit
-from shelflife.sinks.store import Store
+from shelflife.sinks.store import Store, lister_of
 from shelflife.sinks.tables import commit_once
 from shelflife.sources.config import read_config
 
@@ -119,7 +119,7 @@ def run_retention(
     audit = Audit.of_job(spark, state_dir, run_time, guarded, *map(tuple, entries))
     saved = f"{state_dir}/plans/{audit.run_id}"
     if not files.exists(spark, saved):
-        commit_once(_decide(LivePlanner(spark, entries, run_time, dates), guarded), saved)
+        commit_once(_decide(LivePlanner(spark, entries, run_time, dates, lister_of(store)), guarded), saved)
     run = Run(spark.read.schema(_DECISIONS_SCHEMA).parquet(saved), audit)
 
     audit.append_unsettled(run.decisions.where("unit_kind = 'POLICY'").withColumnRenamed("status", "outcome"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shelflife import files
 from shelflife.session import fresh_folder
-from shelflife.sources.catalog import describe_table, literal, partition_clause, quoted
+from shelflife.sources.catalog import describe_table, literal, partition_clause, partition_locations, quoted
 from shelflife.sources.listing import open_uri
 
 
@@ -75,11 +75,14 @@ class ScratchLake:
         self._own(describe_table(spark, table).location)
         spark.sql(f"DROP TABLE IF EXISTS {quoted(table)}")
 
-    def drop_partitions(self, spark: SparkSession, table: str, locations: dict[str, str | None]) -> None:
+    def drop_partitions(self, spark: SparkSession, table: str, specs: list[str]) -> None:
         self._own_database(table)
-        for location in locations.values():
-            self._own(location)
-        spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS {', '.join(map(partition_clause, locations))}")
+        if describe_table(spark, table).table_type == "MANAGED":
+            # The catalog will remove their files, wherever those lie.
+            locations = partition_locations(spark, table)
+            for spec in locations.keys() & set(specs):
+                self._own(locations[spec])
+        spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS {', '.join(map(partition_clause, specs))}")
 
     def relocate_table(self, spark: SparkSession, table: str, folder: str) -> None:
         self._own_database(table)

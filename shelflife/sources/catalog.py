@@ -1,8 +1,7 @@
 """Reading tables, partitions and calendars from the session's catalog."""
 
 import json
-import logging
-from collections.abc import Sequence
+from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -17,8 +16,6 @@ from shelflife.functions.clock import in_utc
 from shelflife.functions.values import NULL_PARTITION
 from shelflife.session import concurrently
 
-logger = logging.getLogger(__name__)
-
 # What a request to the catalog can fail with, short of a fault in the job itself.
 CATALOG_ERRORS = (OSError, PySparkException, Py4JJavaError)
 # Only the session can reach the catalog, so the names of tables and partitions pass through it, so many at a time.
@@ -55,17 +52,20 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def _levels(spec: str) -> list[tuple[str, str]]:
+    """The columns, in lower case, and the plain values of a spec as the catalog prints it."""
+    pairs = ([unquote(part, encoding="latin-1") for part in level.split("=", 1)] for level in spec.split("/"))
+    return [(column.lower(), value) for column, value in pairs]
+
+
 def partition_clause(spec: str) -> str:
-    """The ``PARTITION (...)`` clause for a spec as the catalog prints it, naming every level."""
-    levels = []
-    for level in spec.split("/"):
-        column, value = (unquote(part, encoding="latin-1") for part in level.split("=", 1))
-        levels.append(f"{_identifier(column)} = {'NULL' if value == NULL_PARTITION else literal(value)}")
-    return f"PARTITION ({', '.join(levels)})"
+    """The ``PARTITION (...)`` clause for a spec, naming every level."""
+    values = {column: "NULL" if value == NULL_PARTITION else literal(value) for column, value in _levels(spec)}
+    return f"PARTITION ({', '.join(f'{_identifier(column)} = {value}' for column, value in values.items())})"
 
 
-def _details(spark: SparkSession, table: str, clause: str = "") -> dict:
-    return json.loads(spark.sql(f"DESCRIBE EXTENDED {quoted(table)} {clause} AS JSON").collect()[0][0])
+def _details(spark: SparkSession, table: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {quoted(table)} AS JSON").collect()[0][0])
 
 
 def _location(details: dict) -> str | None:
@@ -94,10 +94,8 @@ def describe_table(spark: SparkSession, table: str) -> TableInfo:
 
 
 def find_tables(spark: SparkSession, pattern: str) -> list[TableInfo]:
-    """The permanent tables and views that match ``db.pattern``; none if there is no such database."""
+    """The permanent tables and views that match ``db.pattern``. An unknown database is an error."""
     database, name = pattern.split(".", 1)
-    if not spark.catalog.databaseExists(quoted(database)):
-        return []
     listed = spark.sql(f"SHOW TABLES IN {quoted(database)} LIKE {literal(name)}").collect()
     names = [f"{database}.{row.tableName}" for row in listed if not row.isTemporary]
     return concurrently(spark, [partial(describe_table, spark, name) for name in names])
@@ -108,21 +106,48 @@ def partition_specs(spark: SparkSession, table: str) -> DataFrame:
     return spark.sql(f"SHOW PARTITIONS {quoted(table)}").toDF("partition_spec")
 
 
-def partition_locations(spark: SparkSession, units: Sequence[str]) -> dict[str, str | None]:
-    """Where the partitions ``db.table/spec`` really lie, which need not be under their table's folder.
+def _session_catalog(spark: SparkSession):
+    """SQL has no statement that returns many locations at once, so these are asked of the catalog directly."""
+    return spark._jsparkSession.sessionState().catalog()
+
+
+def _as_records(spark: SparkSession, entries) -> list[dict]:
+    """Catalog entries as plain data, fetched from the JVM in one piece."""
+    jackson = spark._jvm.com.fasterxml.jackson
+    mapper = jackson.databind.ObjectMapper().registerModule(jackson.module.scala.DefaultScalaModule())
+    return json.loads(mapper.writeValueAsString(entries))
+
+
+def _storage_folder(uri: str | None) -> str | None:
+    return files.canonical(unquote(uri)).rstrip("/") if uri else None
+
+
+def partition_locations(spark: SparkSession, table: str) -> dict[str, str | None]:
+    """Where each partition of ``db.table`` lies, by its spec. It takes two requests, however many there are."""
+    database, name = table.split(".", 1)
+    identifier = spark._jvm.org.apache.spark.sql.catalyst.TableIdentifier(name, spark._jvm.scala.Some(database))
+    specs = {frozenset(_levels(spec)): spec for (spec,) in partition_specs(spark, table).collect()}
+    located = {}
+    for entry in _as_records(spark, _session_catalog(spark).listPartitions(identifier, spark._jvm.scala.Option.empty())):
+        levels = frozenset((column.lower(), value or NULL_PARTITION) for column, value in entry["spec"].items())
+        if levels in specs:
+            located[specs[levels]] = _storage_folder(entry["storage"]["locationUri"])
+    return located
+
 
-    One that can't be described, say because it has just been dropped, is left out.
-    """
+def table_locations(spark: SparkSession, database: str) -> Iterator[tuple[str, str | None, bool]]:
+    """The full name and the folder of every table of a database, and whether the catalog tracks partitions of it."""
+    catalog = _session_catalog(spark)
+    tables = catalog.getTablesByName(catalog.listTables(database, "*", False)).iterator()
+    while tables.hasNext():
+        table = tables.next()
+        if (location := table.storage().locationUri()).isDefined():
+            partitioned = table.partitionColumnNames().nonEmpty() and table.tracksPartitionsInCatalog()
+            yield f"{database}.{table.identifier().table()}", _storage_folder(location.get().toString()), partitioned
 
-    def locate(unit: str) -> tuple[str, str | None] | None:
-        table, spec = unit.split("/", 1)
-        try:
-            return unit, _location(_details(spark, table, partition_clause(spec)))
-        except CATALOG_ERRORS as error:
-            logger.warning("partition %s can't be described and is left for the next run: %s", unit, error)
-            return None
 
-    return dict(filter(None, concurrently(spark, [partial(locate, unit) for unit in units])))
+def find_databases(spark: SparkSession, pattern: str) -> list[str]:
+    return [name.strip("`") for (name,) in spark.sql(f"SHOW DATABASES LIKE {literal(pattern)}").collect()]
 
 
 def read_calendar(spark: SparkSession, table: str) -> DataFrame:

@@ -4,10 +4,15 @@ Spark's own file index keeps every path in the memory of one process and hides m
 directories and write what they find, so a listing can be as large as any other table.
 """
 
+import os
 import time
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from datetime import datetime
 from functools import partial
+from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -39,59 +44,99 @@ def open_uri(uri: str) -> tuple[fs.FileSystem, str]:
     return system, f"{base.rstrip('/')}/{path}"
 
 
-def children(folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
-    """The URI and details of everything directly inside a folder; nothing if it does not exist."""
+class Child(NamedTuple):
+    """Something directly inside a folder. A file's size and time may be left out, and are then looked up."""
+
+    uri: str
+    is_folder: bool = False
+    size_bytes: int | None = None
+    written_at: datetime | None = None
+
+
+Lister = Callable[[str], Iterable[Child]]
+
+
+def describe_file(uri: str) -> Child | None:
+    """A file with its size and time; ``None`` if there is none."""
+    system, path = open_uri(uri)
+    info = system.get_file_info(path)
+    return Child(uri, False, info.size, info.mtime) if info.is_file else None
+
+
+def described(child: Child) -> Child | None:
+    return child if child.is_folder or child.size_bytes is not None else describe_file(child.uri)
+
+
+def children(folder: str) -> Iterator[Child]:
+    """Everything directly inside a folder; nothing if it does not exist.
+
+    A mounted file system is read name by name. For other stores Arrow fetches the whole directory at once, so a
+    store with huge flat folders should bring a ``children`` of its own that reads them in pages.
+    """
+    if folder.startswith("file://"):
+        with suppress(FileNotFoundError), os.scandir(folder.removeprefix("file://")) as entries:
+            yield from (Child(f"{folder}/{entry.name}", entry.is_dir()) for entry in entries)
+        return
     system, path = open_uri(folder)
     for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-        yield f"{folder}/{info.base_name}", info
+        yield Child(f"{folder}/{info.base_name}", info.type == fs.FileType.Directory, info.size, info.mtime)
+
 
+def _walk(queue: deque[tuple[str, str]], lister: Lister, seconds: float) -> Iterator[dict]:
+    """Rows for the queued files and for all below the queued folders, which end in a slash.
 
-def _walk(queue: deque[tuple[str, str]], seconds: float) -> Iterator[dict]:
-    """Rows for the objects below the queued folders, and ``unvisited`` rows for what is left when time is up."""
+    What would need another request once time is up, or does not fit into the queue, is handed on as ``unvisited``.
+    """
     deadline = time.monotonic() + seconds
     while queue:
-        root, folder = queue.popleft()
+        root, uri = queue.popleft()
         try:
-            for uri, info in children(folder):
-                if info.type == fs.FileType.Directory:
-                    queue.append((root, uri))
-                    yield {"root": root, "uri": f"{uri}/", "size_bytes": 0}
-                elif info.is_file:
-                    yield {"root": root, "uri": uri, "size_bytes": info.size, "time_created": info.mtime}
+            for child in lister(uri[:-1]) if uri.endswith("/") else filter(None, [describe_file(uri)]):
+                is_late = time.monotonic() > deadline
+                if child.is_folder:
+                    yield {"root": root, "uri": f"{child.uri}/", "size_bytes": 0}
+                    if is_late or len(queue) >= _BATCH_ROWS:
+                        yield {"root": root, "uri": f"{child.uri}/", "unvisited": True}
+                    else:
+                        queue.append((root, f"{child.uri}/"))
+                elif is_late and child.size_bytes is None:
+                    yield {"root": root, "uri": child.uri, "unvisited": True}
+                elif file := described(child):
+                    yield {"root": root, "uri": file.uri, "size_bytes": file.size_bytes, "time_created": file.written_at}
         except OSError as error:
-            yield {"root": root, "uri": f"{folder}/", "size_bytes": 0, "error_text": str(error)}
-        if time.monotonic() > deadline:
+            yield {"root": root, "uri": uri, "size_bytes": 0, "error_text": str(error)}
+        if uri.endswith("/") and time.monotonic() > deadline:
             break
-    yield from ({"root": root, "uri": folder, "unvisited": True} for root, folder in queue)
+    yield from ({"root": root, "uri": uri, "unvisited": True} for root, uri in queue)
 
 
-def _list_task(schema: pa.Schema, seconds: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_task(schema: pa.Schema, walk: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for row in _walk(deque(zip(batch["root"].to_pylist(), batch["uri"].to_pylist())), seconds):
-            rows.append(row)
-            if len(rows) == _BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows = []
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        rows = walk(deque(zip(batch["root"].to_pylist(), batch["uri"].to_pylist())))
+        while page := list(islice(rows, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(page, schema)
 
 
-def list_objects(roots: DataFrame, first_pass_seconds: float = FIRST_PASS_SECONDS) -> DataFrame:
+def list_objects(
+    roots: DataFrame, first_pass_seconds: float = FIRST_PASS_SECONDS, lister: Lister = children
+) -> DataFrame:
     """Everything below the folder URIs in column ``root``, marker files included, in ``LISTING_SCHEMA``.
 
     A directory is listed as an empty object without a time whose name ends in a slash; one that can't be read also
     has an ``error_text``. The modification time of a file stands for its creation.
 
-    A task walks for a limited time and hands back the directories it did not reach. They are spread over all tasks
-    for a pass of twice the length, so one huge folder is shared out while small ones finish in a single pass.
+    A task walks for a limited time and hands back the directories and files that it did not reach. They are spread
+    over all tasks for a pass of twice the length, so one huge folder, deep or flat, is shared out while small ones
+    finish in a single pass.
     """
     spark = roots.sparkSession
     schema = StructType.fromDDL(f"{LISTING_SCHEMA}, unvisited boolean")
     folder = fresh_folder(spark, "listing")
     passes = []
-    pending = roots.selectExpr("root", "root AS uri")
+    pending = roots.selectExpr("root", "concat(root, '/') AS uri")
     while True:
-        task = partial(_list_task, to_arrow_schema(schema), first_pass_seconds * 2 ** len(passes))
+        walk = partial(_walk, lister=lister, seconds=first_pass_seconds * 2 ** len(passes))
+        task = partial(_list_task, to_arrow_schema(schema), walk)
         passes.append(f"{folder}/pass-{len(passes)}")
         progress = Observation()
         pending.mapInArrow(task, schema).observe(progress, F.count("unvisited").alias("left")).write.parquet(passes[-1])

@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark import cloudpickle
 
+from shelflife.session import local_frame
 from shelflife.sinks.scratch import ScratchLake
 from shelflife.sinks.store import Throttled
 from tests.lakes import days_ago
@@ -71,10 +72,10 @@ class MoodyStore:
     def relocate_table(self, spark, table: str, folder: str) -> None:
         self.lake.relocate_table(spark, table, folder)
 
-    def drop_partitions(self, spark, table: str, locations: dict) -> None:
-        if any(self.refuse in spec for spec in locations):
+    def drop_partitions(self, spark, table: str, specs: list[str]) -> None:
+        if any(self.refuse in spec for spec in specs):
             raise PermissionError("access denied")
-        self.lake.drop_partitions(spark, table, locations)
+        self.lake.drop_partitions(spark, table, specs)
 
 
 class ForgetfulStore(MoodyStore):
@@ -87,8 +88,8 @@ class ForgetfulStore(MoodyStore):
         return existed
 
 
-class BucketInLake(MoodyStore):
-    """Stands in for the bucket ``gs://b``."""
-
-    def remove_file(self, uri: str) -> bool:
-        return super().remove_file(uri.replace("gs://b/", self.lake.uri("")))
+def manifest_of(spark, lake: ScratchLake, *names: str, age_days: float = 0):
+    """A manifest for objects of the bucket ``gs://b``, which are to be found in the lake."""
+    schema = """bucket_name string, object_name string, size_bytes bigint, time_created timestamp, policy_id bigint,
+        location string"""
+    return local_frame(spark, [("b", name, 4, days_ago(age_days), 1, lake.uri(name)) for name in names], schema)

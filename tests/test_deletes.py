@@ -1,6 +1,7 @@
 """Listing and deleting on the executors."""
 
-from collections import Counter
+import tracemalloc
+from collections import Counter, deque
 
 import pytest
 
@@ -9,9 +10,9 @@ from shelflife.jobs.lake_run import execute_manifest
 from shelflife.reports.stored_folder import weekly_stats
 from shelflife.session import local_frame
 from shelflife.sinks.audit import Audit
-from shelflife.sources.listing import list_objects
+from shelflife.sources.listing import Child, _walk, children, list_objects
 from tests.lakes import LISTED_AT, days_ago
-from tests.stores import BucketInLake, ForgetfulStore, MoodyStore, local_path, put, stored
+from tests.stores import ForgetfulStore, MoodyStore, local_path, manifest_of, put, stored
 
 TREE = [f"tree/{a}/{b}/{name}" for a in range(4) for b in ("x y", "%41") for name in ("part", "_SUCCESS", ".é")]
 
@@ -31,6 +32,27 @@ def test_a_listing_has_every_file_once(spark, lake, seconds):
     assert {(row["size_bytes"], row["time_created"]) for row in found} == {(4, days_ago(3))}
 
 
+def test_no_task_holds_all_entries_of_a_flat_directory(spark, lake):
+    put(lake, *(f"flat/{number:0100}" for number in range(10_000)))
+    tracemalloc.start()
+    n_listed = sum(1 for _ in _walk(deque([("root", lake.uri("flat/"))]), children, seconds=60))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_listed == 10_000 and peak_bytes < 10 * n_listed
+
+    shared_out = list_objects(local_frame(spark, [(lake.uri("flat"),)], "root string"), first_pass_seconds=0)
+    assert shared_out.distinct().count() == shared_out.count() == 10_000
+    assert shared_out.selectExpr("input_file_name()").distinct().count() > 1
+
+
+def test_a_store_can_bring_its_own_listing(spark):
+    def in_pages(folder: str):
+        return (Child(f"{folder}/{number}", size_bytes=number, written_at=LISTED_AT) for number in range(25_000))
+
+    listing = list_objects(local_frame(spark, [("paged://bucket/flat",)], "root string"), lister=in_pages)
+    assert listing.groupBy().sum("size_bytes").first()[0] == sum(range(25_000))
+
+
 def test_a_store_that_cannot_be_reached_is_reported(spark):
     (row,) = list_objects(local_frame(spark, [("nowhere://bucket/folder",)], "root string")).collect()
     assert row.uri == "nowhere://bucket/folder/" and row.error_text
@@ -71,6 +93,14 @@ def test_a_large_folder_is_emptied_by_all_tasks(spark, lake):
     assert stored(lake, "") == {"tree_v2/part"}
 
 
+@pytest.mark.parametrize("large_folder", [3, 1000])
+def test_the_record_of_a_folder_does_not_depend_on_its_size(spark, lake, large_folder):
+    put(lake, *TREE)
+    units = local_frame(spark, [(lake.uri("tree"), "FOLDER")], "location string, unit_kind string")
+    (row,) = delete_locations(units, lake, Pace(large_folder=large_folder)).collect()
+    assert (row.outcome, row.bytes_freed) == ("DELETED", 96)
+
+
 @pytest.mark.parametrize("name", ["", "a/", "a/../..", "a/./b", "a//b"])
 def test_the_scratch_lake_removes_nothing_but_what_is_inside(lake, name):
     put(lake, "a/b/part")
@@ -80,16 +110,24 @@ def test_the_scratch_lake_removes_nothing_but_what_is_inside(lake, name):
 
 def test_a_manifest_is_taken_up_again_where_it_failed(spark, lake, tmp_path):
     put(lake, "a", "b", "locked", "kept")
-    rows = [("b", name, 4, 1) for name in ("a", "b", "locked", "gone")]
-    manifest = local_frame(spark, rows, "bucket_name string, object_name string, size_bytes bigint, policy_id bigint")
+    manifest = manifest_of(spark, lake, "a", "b", "locked", "gone")
     audit = Audit(spark, str(tmp_path), LISTED_AT, "manifest")
-    first = execute_manifest(manifest, BucketInLake(lake, refuse="locked"), audit).collect()
+    first = execute_manifest(manifest, MoodyStore(lake, refuse="locked"), audit, Pace(batch_units=2)).collect()
     assert Counter(row.outcome for row in first) == {"DELETED": 2, "FAILED": 1, "MISSING": 1}
-    second = execute_manifest(manifest.limit(0), BucketInLake(lake), audit).collect()
+    second = execute_manifest(manifest.limit(0), lake, audit).collect()
     assert Counter(row.outcome for row in second) == {"DELETED": 3, "MISSING": 1}
     assert stored(lake, "") == {"kept"} and audit.records().count() == 5
 
 
+def test_an_object_that_was_written_again_after_its_manifest_was_made_survives(spark, lake, tmp_path):
+    put(lake, "as_listed", age_days=30)
+    put(lake, "rewritten", age_days=29.99)
+    manifest = manifest_of(spark, lake, "as_listed", "rewritten", age_days=30)
+    results = execute_manifest(manifest, lake, Audit(spark, str(tmp_path), LISTED_AT, "manifest")).collect()
+    assert {row.uri: row.outcome for row in results} == {"gs://b/as_listed": "DELETED", "gs://b/rewritten": "REWRITTEN"}
+    assert stored(lake, "") == {"rewritten"}
+
+
 def test_the_inventory_of_a_folder_equals_what_is_stored(spark, lake, tmp_path):
     rows = [(1, days_ago(3)), (1, days_ago(3)), (1, days_ago(1)), (2, None), (None, days_ago(2))]
     folder = lake.add_folder("weeks", local_frame(spark, rows, "w int, at timestamp"), ["w"])

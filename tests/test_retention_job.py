@@ -12,7 +12,7 @@ from shelflife.reports.history import summarise_runs
 from shelflife.session import local_frame
 from shelflife.sinks.audit import read_audit, read_deletion_log
 from shelflife.sinks.scratch import ScratchLake
-from shelflife.sources.catalog import CREATED_AT_PROPERTY, describe_table, partition_locations, partition_specs
+from shelflife.sources.catalog import CREATED_AT_PROPERTY, describe_table, partition_specs
 from tests.lakes import LISTED_AT
 from tests.stores import MoodyStore, local_path, put, stored, write_config
 
@@ -36,6 +36,11 @@ def specs(spark, table: str) -> set[str]:
     return {spec for (spec,) in partition_specs(spark, table).collect()}
 
 
+def weekly_table(spark, lake, external: bool = True) -> str:
+    rows = local_frame(spark, [(1, week) for week in WEEKS], "n int, w int")
+    return lake.add_table(f"{lake.add_database(spark)}.weekly", rows, ["w"], external)
+
+
 def test_every_folder_route_deletes_what_is_too_old_and_nothing_else(lake, apply):
     going = [
         "weeks/w=202552/store=17/part",
@@ -118,7 +123,8 @@ def test_faulty_entries_and_failed_deletes_hold_up_nothing_and_are_retried(spark
     statuses = [row.status for row in run.entries.orderBy("policy_id").collect()]
     faults = ["UNKNOWN_CADENCE", "INVALID_DURATION", "BAD_POLICY", "BAD_PATH", "BAD_PATH"]
     assert statuses == ["NO_DATA", *faults, "NO_DATA", "OK"]
-    assert run.faulty_entries.count() == 5
+    assert run.faulty_entries.count() == 6
+    assert "SCHEMA_NOT_FOUND" in run.entries.where("path = 'no_such.table'").first().error_text
     assert outcomes(run) == {"DELETED": 2, "FAILED": 1}
     assert [row.unit for row in run.remaining.collect()] == [f"{folder}/w=202551"]
 
@@ -138,12 +144,62 @@ def test_one_partition_that_resists_does_not_save_the_others(spark, lake, apply)
 
 
 def test_partitions_pass_through_the_session_in_batches(spark, lake, apply, monkeypatch):
-    for module in ("enforcement", "live"):
+    for module in ("enforcement", "drops"):
         monkeypatch.setattr(f"shelflife.jobs.{module}.CATALOG_BATCH", 2)
-    rows = local_frame(spark, [(1, week) for week in WEEKS], "n int, w int")
-    table = lake.add_table(f"{lake.add_database(spark)}.weekly", rows, ["w"])
-    assert outcomes(apply((table, "week", 1, "w"))) == {"DELETED": 4}
-    assert specs(spark, table) == {"w=202602"}
+    managed, external = weekly_table(spark, lake, external=False), weekly_table(spark, lake)
+    assert outcomes(apply((managed, "week", 1, "w"), (external, "week", 1, "w"))) == {"DELETED": 8}
+    assert specs(spark, managed) == specs(spark, external) == {"w=202602"}
+
+
+def test_requests_to_the_catalog_do_not_grow_with_the_partitions(spark, lake, apply, monkeypatch):
+    managed = weekly_table(spark, lake, external=False)
+    spark.sql(f"ALTER TABLE {managed} ADD {' '.join(f'PARTITION (w = {week})' for week in range(250))}")
+    statements, run_sql = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text.split()[0]) or run_sql(text))
+    monkeypatch.setattr("shelflife.sources.catalog.partition_locations", lambda *_: pytest.fail("a needless lookup"))
+    assert outcomes(apply((managed, "week", 1, "w"))) == {"DELETED": 254}
+    assert statements.count("ALTER") == 2 and len(statements) < 12
+
+
+def test_a_partition_that_shares_its_location_takes_no_kept_file_with_it(spark, lake, apply):
+    table = weekly_table(spark, lake)
+    home = describe_table(spark, table).location
+    for week, location in {1: home, 2: f"{home}/w=202602", 3: lake.uri("external")}.items():
+        spark.sql(f"ALTER TABLE {table} ADD PARTITION (w = {week}) LOCATION '{location}'")
+    run = apply((table, "week", 2, "w"), guarded=True)
+    assert outcomes(run) == {"DELETED": 3, "FILES_KEPT": 3} and run.remaining.isEmpty()
+    assert sorted(row.w for row in spark.table(table).collect()) == [202601, 202602]
+    assert run.audit.records().where(f"unit = '{table}/w=2'").first().error_text.endswith(f"{table}/w=202602")
+
+
+def test_a_dropped_table_takes_no_files_of_a_table_in_another_database_with_it(spark, lake, apply):
+    kept, sandbox = weekly_table(spark, lake, external=False), lake.add_database(spark)
+    home, old = describe_table(spark, kept).location, f"TBLPROPERTIES ('{CREATED_AT_PROPERTY}' = '2020-01-01')"
+    put(lake, "shared/part")
+    for number, location in enumerate([home, f"{home}/w=202601", lake.uri("shared"), lake.uri("shared")]):
+        spark.sql(f"CREATE TABLE {sandbox}.tmp_{number} (n int) USING parquet LOCATION '{location}' {old}")
+    assert outcomes(apply((f"{sandbox}.*", "day", 1, ""))) == {"FILES_KEPT": 2, "DELETED": 2}
+    assert spark.table(kept).count() == len(WEEKS) and not stored(lake, "shared")
+
+
+def test_a_failed_lookup_is_recorded_and_made_again_by_the_next_try(spark, lake, apply, monkeypatch):
+    def time_out(*_):
+        raise TimeoutError("the catalog did not answer")
+
+    entry = (weekly_table(spark, lake), "week", 4, "w")
+    with monkeypatch.context() as patch:
+        patch.setattr("shelflife.sources.catalog.partition_locations", time_out)
+        run = apply(entry)
+    assert outcomes(run) == {"FAILED": 1} and run.remaining.count() == 1 and len(specs(spark, entry[0])) == 5
+    assert outcomes(apply(entry)) == {"FAILED": 1, "DELETED": 1} and len(specs(spark, entry[0])) == 4
+
+
+def test_files_are_still_found_after_their_partition_has_left_the_catalog(spark, lake, apply):
+    entry = (weekly_table(spark, lake), "week", 4, "w")
+    assert outcomes(apply(entry, store=MoodyStore(lake, refuse="external"))) == {"FAILED": 1}
+    assert "w=202550" not in specs(spark, entry[0]) and any("w=202550" in name for name in stored(lake, ""))
+    assert outcomes(apply(entry)) == {"FAILED": 1, "DELETED": 1}
+    assert not any("w=202550" in name for name in stored(lake, ""))
 
 
 def test_an_unreadable_calendar_stops_only_the_week_routes(lake, apply):
@@ -196,10 +252,11 @@ def test_a_table_that_was_created_again_after_planning_stays(spark, lake, apply)
     assert spark.table(table).count() == 2
 
 
-def test_a_partition_that_has_vanished_is_not_located(spark, lake):
-    table = lake.add_table(f"{lake.add_database(spark)}.weekly", local_frame(spark, [(1, 2)], "n int, w int"), ["w"])
-    located = partition_locations(spark, [f"{table}/w=1", f"{table}/w=2"])
-    assert located == {f"{table}/w=2": f"{describe_table(spark, table).location}/w=2"}
+def test_a_partition_that_has_vanished_since_planning_is_recorded_as_missing(spark, lake, apply):
+    entry = (weekly_table(spark, lake, external=False), "week", 4, "w")
+    apply(entry, store=MoodyStore(lake, refuse="w="))
+    lake.drop_partitions(spark, entry[0], ["w=202550"])
+    assert outcomes(apply(entry)) == {"FAILED": 1, "MISSING": 1}
 
 
 def test_data_outside_the_scratch_lake_is_refused(spark, lake, apply):
