@@ -3,20 +3,26 @@
 from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelflife import files
+from shelflife.functions.paths import rest_after
 from shelflife.functions.values import as_number
-from shelflife.jobs.deletes import Pace, delete_locations
+from shelflife.jobs.deletes import Pace, delete_locations, unless_written_after
 from shelflife.jobs.live import Entry, LivePlanner
-from shelflife.session import concurrently, local_frame
-from shelflife.sinks.audit import UNIT_KEY, Audit
-from shelflife.sinks.store import Store
+from shelflife.operators.prefixes import join_under
+from shelflife.operators.unions import stacked
+from shelflife.session import checkpointed, concurrently, local_frame
+from shelflife.sinks.audit import Audit
+from shelflife.sinks.store import Store, lister_of
 from shelflife.sources.catalog import quoted
 
 _WEEK_RECORD = "policy_id bigint, unit_kind string, unit string, outcome string, n_rows bigint, error_text string"
+_FILE = "_metadata.file_path AS _file"
 _MISMATCH = "the copy does not hold all rows of the week"
 
 
@@ -83,13 +89,95 @@ def _record(audit: Audit, destination: str, column: str, copies: dict[int, WeekC
         audit.append(local_frame(audit.spark, records, _WEEK_RECORD).coalesce(1))
 
 
-def _week_planner(spark: SparkSession, entry: Entry, route: str, run_time: datetime, dates: DataFrame | None):
-    planner = LivePlanner(spark, [entry], run_time, dates)
+def _week_planner(
+    spark: SparkSession, entry: Entry, route: str, run_time: datetime, dates: DataFrame | None, store: Store | None = None
+) -> LivePlanner:
+    planner = LivePlanner(spark, [entry], run_time, dates, lister_of(store))
     if planner.routes != (route,):
         raise ValueError(f"not a valid {route} entry: {entry}")
     return planner
 
 
+def _plain_uri(escaped: str) -> str:
+    return unquote(files.canonical(escaped))
+
+
+def _expired_files(planner: LivePlanner) -> DataFrame:
+    """Every listed file of an expired week, with its ``folder``. Markers and checksums say nothing of their own."""
+    expired = planner.verdicts(planner.units).where("expired")
+    weeks = expired.selectExpr("target", "location AS folder", "week_id", "cutoff_week")
+    listed = planner.lake.objects.where("NOT endswith(uri, '/')").select("uri", "size_bytes", "time_created")
+    # A checksum file shares the fate of the file that it belongs to.
+    subject = r"regexp_replace(uri, r'/\.([^/]+)\.crc\z', '/$1') AS subject"
+    return join_under(listed, weeks, "folder").selectExpr("*", subject, "endswith(subject, '/_SUCCESS') AS is_marker")
+
+
+class _Mirror:
+    """Some week ``folders`` below a ``target``, and the folders of the same names below an ``archive``.
+
+    All partition levels are read as text, so that 007 stays 007. Once the originals of a week are gone, its archived
+    files are sealed: they are no longer taken for a copy of what the week holds. Otherwise a late row that equals an
+    archived one would be deleted as if it had been copied.
+    """
+
+    def __init__(self, audit: Audit, target: str, folders: list[str], archive: str):
+        self._spark, self._sealed = audit.spark, f"{audit.state_dir}/sealed_files"
+        self._target, self._folders, self._archive = target, folders, archive
+        inferred = self._spark.read.option("basePath", target).parquet(*self._stored(folders), mergeSchema=True)
+        directories = _plain_uri(inferred.inputFiles()[0]).removeprefix(target).split("/")[:-1]
+        self._levels = [unquote(name.partition("=")[0]) for name in directories if "=" in name]
+        as_text = [StructField(name, StringType()) for name in self._levels]
+        self._schema = StructType([*inferred.drop(*self._levels).schema, *as_text])
+        self.originals = self._open(target, folders)
+
+    def _stored(self, folders: list[str]) -> list[str]:
+        return [files.without_wildcards(folder) for folder in folders if files.exists(self._spark, folder)]
+
+    def _open(self, base: str, folders: list[str]) -> DataFrame | None:
+        paths = self._stored([base + folder.removeprefix(self._target) for folder in folders])
+        return self._spark.read.schema(self._schema).option("basePath", base).parquet(*paths) if paths else None
+
+    def unsealed_copies(self) -> DataFrame:
+        rows = self._open(self._archive, self._folders)
+        if rows is None:
+            return self.originals.limit(0)
+        if not files.exists(self._spark, self._sealed):
+            return rows
+        sealed = self._spark.read.schema("_file string").parquet(self._sealed)
+        return rows.selectExpr("*", _FILE).join(sealed, "_file", "left_anti").drop("_file")
+
+    def append(self, rows: DataFrame) -> None:
+        rows.write.mode("append").partitionBy(*self._levels).parquet(self._archive)
+
+    def seal(self, folders: list[str]) -> None:
+        if (rows := self._open(self._archive, folders)) is not None:
+            rows.selectExpr(_FILE).distinct().write.parquet(self._sealed, "append")
+
+
+def _delete_verified(listed: DataFrame, read: list[str], weeks: list[int], store: Store, pace: Pace) -> DataFrame:
+    """Delete the listed files that were ``read`` for the verified ``weeks``, and return one record for each folder."""
+    copied = local_frame(listed.sparkSession, [(_plain_uri(uri),) for uri in read], "subject string")
+    judged = checkpointed(
+        listed.join(copied.selectExpr("subject", "true AS copied"), "subject", "left").withColumn(
+            "verified", F.col("week_id").isin(weeks) & F.expr("is_marker OR copied IS NOT NULL")
+        )
+    )
+    units = judged.where("verified").selectExpr(
+        "folder", "cutoff_week", "'FILE' AS unit_kind", "uri AS location", unless_written_after("time_created")
+    )
+    unverified = judged.where("NOT verified AND NOT is_marker").selectExpr(
+        "folder", "cutoff_week", "'FAILED' AS outcome", "concat('there is no verified copy of ', uri) AS error_text"
+    )
+    outcome = """CASE WHEN any(outcome = 'FAILED') THEN 'FAILED' WHEN any(outcome = 'REWRITTEN') THEN 'REWRITTEN'
+                      ELSE 'DELETED' END AS outcome"""
+    return (
+        stacked(delete_locations(units, store, pace), unverified)
+        .groupBy(F.expr("folder AS location"), "cutoff_week")
+        .agg(F.expr(outcome), F.expr("sum(bytes_freed) AS bytes_freed"), F.expr("max(error_text) AS error_text"))
+        .selectExpr("*", "0L AS policy_id", "'FOLDER' AS unit_kind", "location AS unit")
+    )
+
+
 def archive_expired_weeks(
     entry: Entry,
     archive: str,
@@ -99,30 +187,31 @@ def archive_expired_weeks(
     dates: DataFrame | None = None,
     pace: Pace = Pace(),
 ) -> None:
-    """Copy the expired weeks of a week-partitioned Parquet folder to ``archive``, then delete the verified ones."""
-    spark = audit.spark
-    planner = _week_planner(spark, entry, "PATH_WEEK", run_time, dates)
+    """Copy the expired weeks of a week-partitioned Parquet folder to ``archive``, then delete the verified files.
+
+    The archive gets the same partition levels, spelled as they are. A file goes only if it was listed before the
+    copy, was read for it and has not changed since; one that lands meanwhile waits for the next run. A week with a
+    file that has no verified copy is recorded as ``FAILED``. Directories are never removed, only emptied.
+    """
+    spark, column = audit.spark, entry.partition_col
+    planner = _week_planner(spark, entry, "PATH_WEEK", run_time, dates, store)
     outer, inner = sorted(f"{files.qualified(spark, folder).rstrip('/')}/" for folder in (entry.path, archive))
     if inner.startswith(outer):
         raise ValueError(f"the archive must lie apart from the folder, or it would be deleted with it: {archive}")
-    expired = planner.verdicts(planner.units).where("expired")
-    sample = expired.select("target", "cutoff_week").first()
-    if sample is None:
+    listed = checkpointed(_expired_files(planner))
+    is_visible = f"size_bytes > 0 AND {rest_after('uri', 'folder')} NOT RLIKE '/[_.][^/=]*(/|$)'"
+    folders = [folder for (folder,) in listed.where(is_visible).select("folder").distinct().collect()]
+    if not folders:
+        if not listed.isEmpty():
+            audit.append(_delete_verified(listed, [], [], store, pace))
         return
-    column = entry.partition_col
-    is_expired = _week(column) < sample.cutoff_week
-    source = spark.read.option("mergeSchema", True).parquet(sample.target).where(is_expired)
-    files.make_folder(spark, archive)
-    copies = copy_weeks(
-        source,
-        read=lambda: spark.read.schema(source.schema).parquet(archive).where(is_expired),
-        append=lambda rows: rows.write.mode("append").partitionBy(column).parquet(archive),
-        column=column,
-    )
+    mirror = _Mirror(audit, listed.first().target, folders, files.qualified(spark, archive))
+    copies = copy_weeks(mirror.originals, mirror.unsealed_copies, mirror.append, column)
     _record(audit, archive, column, copies, "ARCHIVED")
-    unverified = [week for week, copy in copies.items() if not copy.verified]
-    safe = expired.where(~F.col("week_id").isin(unverified)).select(*UNIT_KEY, "location", "cutoff_week")
-    audit.append(delete_locations(safe, store, pace, len(copies)))
+    verified = [week for week, copy in copies.items() if copy.verified]
+    records = checkpointed(_delete_verified(listed, mirror.originals.inputFiles(), verified, store, pace))
+    mirror.seal([folder for (folder,) in records.where("outcome = 'DELETED'").select("location").collect()])
+    audit.append(records)
 
 
 def restore_kept_weeks(

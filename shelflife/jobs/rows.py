@@ -22,21 +22,35 @@ def _counts(spark: SparkSession, table: str, is_expired: str) -> tuple[int, int]
     return tuple(spark.table(quoted(table)).selectExpr("count(*)", f"count_if({is_expired})").first())
 
 
-def _write_survivors(spark: SparkSession, table: TableInfo, is_expired: str) -> tuple[str, int]:
-    """Write the rows that stay to a new folder beside the table's; returns it and how many rows it really holds."""
-    rows = spark.table(quoted(table.full_name))
+def _replace_by_survivors(table: TableInfo, is_expired: str, cutoff: datetime, store: Store, audit: Audit) -> int:
+    """Write the rows that stay to a new folder beside the table's, and point it there; returns how many expired."""
+    spark, name = audit.spark, table.full_name
+
+    def record(location: str, outcome: str, n_rows: int | None = None) -> None:
+        audit.append(local_frame(spark, [(0, "ROWS", name, location, outcome, n_rows, in_utc(cutoff))], _RECORD))
+
+    rows = spark.table(quoted(name))
     folder = f"{table.location.rpartition('/')[0]}/{table.table_name}-{uuid.uuid4().hex}"
+    record(folder, "STAGED")
     rows.where(f"({is_expired}) IS NOT TRUE").write.format(table.provider).save(folder)
-    return folder, spark.read.format(table.provider).schema(rows.schema).load(folder).count()
+    n_kept = spark.read.format(table.provider).schema(rows.schema).load(folder).count()
+    n_rows, n_expired = _counts(spark, name, is_expired)
+    if n_kept + n_expired != n_rows:
+        raise RuntimeError(f"{name} is left as it is: {n_kept} kept and {n_expired} expired rows are not {n_rows}")
+    record(table.location, "PLANNED", n_expired)
+    store.relocate_table(spark, name, folder)
+    record(folder, "IN_USE")
+    return n_expired
 
 
-def _remove_replaced_folders(table: str, store: Store, audit: Audit, pace: Pace) -> None:
-    """Remove the folders that this or an interrupted earlier run moved the table away from."""
+def _remove_unused_folders(table: str, store: Store, audit: Audit, pace: Pace) -> None:
+    """Remove the folders that this or an interrupted earlier run moved the table away from, or wrote in vain."""
     spark = audit.spark
     records = read_audit(spark, audit.state_dir).where(f"unit_kind = 'ROWS' AND unit = {literal(table)}")
     replaced = (
         latest_per_key(records, ["location"], ["logged_at"])
-        .where(f"outcome IN ('PLANNED', 'FAILED') AND location != {literal(describe_table(spark, table).location)}")
+        .where("outcome IN ('STAGED', 'PLANNED', 'FAILED')")
+        .where(f"location != {literal(describe_table(spark, table).location)}")
         .select(*UNIT_KEY, "location", "n_rows", "cutoff_time")
     )
     if not replaced.isEmpty():
@@ -55,14 +69,9 @@ def expire_rows(table: str, time_column: str, cutoff: datetime, store: Store, au
     if info.partitioned or (info.provider or "").lower() not in ("parquet", "orc"):
         raise ValueError(f"{table} is not an unpartitioned Parquet or ORC table")
     is_expired = f"`{time_column}` < {instant(cutoff)}"
-    n_expired = 0
-    if not spark.table(quoted(table)).where(is_expired).isEmpty():
-        folder, n_kept = _write_survivors(spark, info, is_expired)
-        n_rows, n_expired = _counts(spark, table, is_expired)
-        if n_kept + n_expired != n_rows:
-            raise RuntimeError(f"{table} is left as it is: {n_kept} kept and {n_expired} expired rows are not {n_rows}")
-        planned = (0, "ROWS", info.full_name, info.location, "PLANNED", n_expired, in_utc(cutoff))
-        audit.append(local_frame(spark, [planned], _RECORD))
-        store.relocate_table(spark, info.full_name, folder)
-    _remove_replaced_folders(info.full_name, store, audit, pace)
-    return n_expired
+    try:
+        if spark.table(quoted(table)).where(is_expired).isEmpty():
+            return 0
+        return _replace_by_survivors(info, is_expired, cutoff, store, audit)
+    finally:
+        _remove_unused_folders(info.full_name, store, audit, pace)

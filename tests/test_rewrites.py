@@ -13,7 +13,7 @@ from shelflife.sinks.scratch import ScratchLake
 from shelflife.sources.catalog import describe_table
 from shelflife.sources.snapshot import SCHEMAS
 from tests.lakes import LISTED_AT, days_ago, iso_calendar
-from tests.stores import MoodyStore, stored
+from tests.stores import MoodyStore, put, stored
 
 SCHEMA = "note string, w int"
 ROWS = [(note, week) for week in (None, -1, 202551, 202552, 202601, 202602) for note in ("twice", "twice", "", None)]
@@ -47,6 +47,45 @@ def test_archiving_completes_a_broken_copy_and_doubles_nothing(spark, lake, date
     assert Counter(row.outcome for row in audit.records().collect()) == {"ARCHIVED": 2, "DELETED": 2, "FAILED": 1}
 
 
+def test_a_stray_sibling_and_padded_levels_lose_and_change_nothing(spark, lake, dates, audit):
+    schema = "note string, w string, store string"
+    rows = [("a", week, store) for week in ("202551", "0202552", "202552.1", "202602") for store in ("007", "7", "é [*]", None)]
+    live, archive = lake.add_folder("live", local_frame(spark, rows, schema), ["w", "store"]), lake.uri("archive")
+    archive_expired_weeks(Entry(live, "week", "2", "w", "cal"), archive, LISTED_AT, lake, audit, dates)
+    assert bag(spark.read.schema(schema).parquet(archive)) == Counter(rows[:8])
+    assert bag(spark.read.schema(schema).parquet(live)) == Counter(rows[8:])
+    assert not stored(lake, "live/w=202551") and not stored(lake, "live/w=0202552")
+
+
+def test_a_file_that_lands_after_the_check_waits_and_is_then_archived_as_well(spark, lake, dates, audit, monkeypatch):
+    live, archive = lake.add_folder("live", local_frame(spark, ROWS, SCHEMA), ["w"]), lake.uri("archive")
+    entry, late = Entry(live, "week", "2", "w", "cal"), [("twice", 202551)]
+
+    def copy_and_load_more(*arguments):
+        copies = copy_weeks(*arguments)
+        local_frame(spark, late, SCHEMA).write.mode("append").partitionBy("w").parquet(live)
+        return copies
+
+    with monkeypatch.context() as patch:
+        patch.setattr("shelflife.jobs.archive.copy_weeks", copy_and_load_more)
+        archive_expired_weeks(entry, archive, LISTED_AT, lake, audit, dates)
+    assert bag(spark.read.schema(SCHEMA).parquet(live).where("w = 202551")) == Counter(late)
+    archive_expired_weeks(entry, archive, LISTED_AT, lake, audit, dates)
+    assert bag(spark.read.schema(SCHEMA).parquet(archive)) == Counter(of_weeks(202551, 202552) + late)
+
+
+def test_no_week_is_deleted_without_a_verified_copy(spark, lake, dates, audit, monkeypatch):
+    live = lake.add_folder("live", local_frame(spark, ROWS, SCHEMA), ["w"])
+    put(lake, "live/w=202552/_temporary/part")
+    monkeypatch.setattr(
+        "shelflife.jobs.archive.copy_weeks", lambda source, *rest: copy_weeks(source.where("w != '202551'"), *rest)
+    )
+    before = stored(lake, "live/w=202551")
+    archive_expired_weeks(Entry(live, "week", "2", "w", "cal"), lake.uri("archive"), LISTED_AT, lake, audit, dates)
+    assert stored(lake, "live/w=202551") == before and stored(lake, "live/w=202552") == {"_temporary/part"}
+    assert Counter(row.outcome for row in audit.records().collect()) == {"ARCHIVED": 1, "FAILED": 2}
+
+
 @pytest.mark.parametrize("archive", ["data/live", "data/live/", "data/live/archive", "data"])
 def test_an_archive_may_not_overlap_its_folder(lake, dates, audit, archive):
     entry = Entry(lake.uri("data/live"), "week", "2", "w", "cal")
@@ -101,6 +140,16 @@ def test_a_table_outside_the_store_keeps_its_rows(spark, lake, audit):
     assert spark.table(table).count() == 1
 
 
+def test_survivors_that_were_written_in_vain_are_removed_again(spark, lake, audit, monkeypatch):
+    rows = local_frame(spark, [("old", days_ago(99)), ("new", days_ago(1))], "note string, at timestamp")
+    table = lake.add_table(f"{lake.add_database(spark)}.notes", rows)
+    before = stored(lake, "")
+    monkeypatch.setattr("shelflife.jobs.rows._counts", lambda *_: (3, 1))
+    with pytest.raises(RuntimeError, match="left as it is"):
+        expire_rows(table, "at", days_ago(90), lake, audit)
+    assert stored(lake, "") == before
+
+
 def test_a_partitioned_table_is_not_rewritten(spark, lake, audit):
     table = lake.add_table(f"{lake.add_database(spark)}.weekly", local_frame(spark, ROWS, SCHEMA), ["w"])
     with pytest.raises(ValueError, match="unpartitioned"):
