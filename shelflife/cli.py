@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflife.functions.clock import in_utc, run_stamp
 from shelflife.jobs.archive import archive_expired_weeks, restore_kept_weeks
+from shelflife.jobs.conformance import check_store
 from shelflife.jobs.deletes import Pace
 from shelflife.jobs.lake_run import execute_manifest
 from shelflife.jobs.live import Entry
@@ -22,10 +23,11 @@ from shelflife.session import build_session
 from shelflife.sinks.audit import Audit
 from shelflife.sinks.store import Store
 from shelflife.sinks.tables import write_table
+from shelflife.sources.snapshot import Snapshot
 
 logger = logging.getLogger(__name__)
 
-SHOWN_ROWS = 40
+PREVIEW_ROWS = 40
 EXIT_NEEDS_ATTENTION = 1
 
 
@@ -46,8 +48,9 @@ def _week_entry(options: Namespace) -> Entry:
     return Entry(options.target, "week", str(options.weeks), options.column, options.calendar)
 
 
-def _show(frame: DataFrame) -> None:
-    frame.show(SHOWN_ROWS, truncate=False)
+def _show(frame: DataFrame, n_rows: int = PREVIEW_ROWS) -> None:
+    """Print the first rows. Spark says so if there are more, and ``--output`` writes them all."""
+    frame.show(n_rows, truncate=False)
 
 
 def _report_outcomes(audit: Audit) -> int:
@@ -69,9 +72,10 @@ def _run(options: Namespace) -> int:
         pace=Pace(tasks=options.tasks),
         guarded=options.guarded,
     )
-    _show(run.entries.orderBy("policy_id").drop("config_name"))
+    _show(run.entries.orderBy("policy_id").drop("config_name"), run.entries.count())
     _show(run.plan)
     if options.output:
+        write_table(run.entries, options.output, "entries")
         write_table(run.plan, options.output, "plan")
     n_faulty = run.faulty_entries.count()
     n_left = run.remaining.count()
@@ -109,6 +113,14 @@ def _expire_rows(options: Namespace) -> int:
     return _report_outcomes(audit)
 
 
+def _check_store(options: Namespace) -> int:
+    """Try a store on stand-ins for the objects of a snapshot, before it meets real data."""
+    objects = Snapshot(_session(options), options.snapshot).objects
+    checks = check_store(_store(options), options.folder, objects)
+    _show(checks)
+    return 0 if checks.where("NOT passed").isEmpty() else EXIT_NEEDS_ATTENTION
+
+
 def _query(options: Namespace) -> int:
     """Run a query over a snapshot."""
     query = QUERIES[options.name]
@@ -174,11 +186,11 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("config", help="a JSON config file, or a folder or glob of them")
     run.add_argument("--guarded", action="store_true", help="hold back entries whose plan looks like an accident")
-    run.add_argument("--output", help="a folder in which to write the plan as a table")
+    run.add_argument("--output", help="a folder in which to write the entries and the plan as tables")
     _add_store(run, required=False)
 
     execute = command("execute", _execute)
-    execute.add_argument("target", metavar="manifest", help="a table written by delete_manifest or stale_plan_recheck")
+    execute.add_argument("target", metavar="manifest", help="a plain, guarded or rechecked manifest")
     _add_store(execute)
 
     archive = command("archive", _archive)
@@ -195,6 +207,11 @@ def _parser() -> argparse.ArgumentParser:
     rows.add_argument("--days", required=True, type=_positive, help="how many days are kept")
     _add_store(rows)
 
+    trial = command("check-store", _check_store)
+    trial.add_argument("snapshot", help="the folder of Parquet tables whose object names are tried")
+    trial.add_argument("folder", help="a scratch folder in which the store may delete; a new one is made inside it")
+    trial.add_argument("--store", required=True, metavar="MODULE:NAME", help="a callable that returns the store")
+
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that 'list' prints")
     query.add_argument("snapshot", help="the folder of Parquet tables")

@@ -1,18 +1,26 @@
 """A guard against plans that are correct by the rules but look like an accident."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.operators.joins import lookup_join
+from shelflife.functions.paths import OBJECT_URI
+from shelflife.operators.joins import Lookup, lookup_join
+from shelflife.operators.prefixes import Places
 from shelflife.operators.unions import stacked
 from shelflife.plans.calendars import coverage
+from shelflife.plans.holds import HeldPlan
+from shelflife.plans.manifest import MANIFEST_COLUMNS
 from shelflife.plans.planner import Planner
 from shelflife.plans.policies import DATASET
+from shelflife.plans.survivors import live_locations
 from shelflife.plans.units import file_day
 from shelflife.session import checkpointed, concurrently, fresh_folder
-from shelflife.sinks.tables import write_table
+from shelflife.sinks.tables import write_table, written
+from shelflife.sources.notifications import OBJECT
+from shelflife.sources.snapshot import Snapshot
 
 
 def policies_to_hold(planner: Planner) -> DataFrame:
@@ -24,7 +32,7 @@ def policies_to_hold(planner: Planner) -> DataFrame:
     files = planner.aged_files().selectExpr(*DATASET, f"{file_day(planner.run_time)} AS dated")
     dated = stacked(planner.units.select(*DATASET, "dated"), files).where("dated IS NOT NULL")
     current = coverage(planner.lake.dates, planner.run_time).select("date_table", "current_week")
-    policies = lookup_join(planner.cutoffs, current, ["date_table"], "left").selectExpr(
+    policies = planner.cutoffs.join(current, "date_table", "left").selectExpr(
         *DATASET, "policy_id", "cutoff", "latest_week > current_week AS ahead"
     )
     reason = "CASE WHEN n_expired = n_units THEN 'ALL_EXPIRED' WHEN ahead THEN 'FUTURE_WEEK' END"
@@ -37,6 +45,21 @@ def policies_to_hold(planner: Planner) -> DataFrame:
     )
 
 
+def guarded_verdicts(held: HeldPlan, trusted: DataFrame) -> DataFrame:
+    """Each object of the full manifest with its ``verdict``, when only the free rows of ``trusted`` policies count."""
+    staying = live_locations(held.planner.narrowed(held.free_units, trusted)).select("location").distinct()
+    removed = Places(staying, "location").above(held.manifest(trusted), OBJECT_URI, "left")
+    free = held.planner.narrowed(held.free_units, held.planner.cutoffs)
+    unblocked = free.removals(free.expired_places(), MANIFEST_COLUMNS, held.planned_objects.where("NOT held"))
+    verdict = """CASE WHEN count(unblocked) = 0 THEN 'LEGAL_HOLD' WHEN count(policy_id) = 0 THEN 'HELD_POLICY'
+                      WHEN count(location) > 0 THEN 'LIVE_TABLE' ELSE 'DELETE' END AS verdict"""
+    return (
+        stacked(held.planned_objects, removed, unblocked.selectExpr(*MANIFEST_COLUMNS, "true AS unblocked"))
+        .groupBy(*MANIFEST_COLUMNS)
+        .agg(F.expr(verdict), F.expr("min(policy_id) AS policy_id"), F.expr("min(n_policies) AS n_policies"))
+    )
+
+
 def wipeout_guard(
     spark: SparkSession, data_dir: str, run_time: datetime | None = None, output_dir: str | None = None
 ) -> DataFrame:
@@ -48,7 +71,7 @@ def wipeout_guard(
     planner = Planner.of_snapshot(spark, data_dir, run_time)
     plan = planner.plan()
     held, plan = concurrently(spark, [lambda: checkpointed(policies_to_hold(planner)), lambda: checkpointed(plan)])
-    judged = lookup_join(plan, held.select("policy_id", "reason"), ["policy_id"], "left", bounded_by=planner.policies)
+    judged = lookup_join(plan, held.select("policy_id", "reason"), ["policy_id"], "left")
     output_dir = output_dir or fresh_folder(spark, "output")
     concurrently(
         spark,
@@ -58,3 +81,27 @@ def wipeout_guard(
         ],
     )
     return held
+
+
+def guarded_delete_manifest(
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Decide what a lake-wide run may really delete once holds, held-back policies and staying tables are respected.
+
+    One row per object of the plain manifest, with the first ``verdict`` that applies: ``LEGAL_HOLD`` if holds block
+    all that would remove it, ``HELD_POLICY`` if the rest is held back by the guard, ``LIVE_TABLE`` if a table or
+    partition that stays needs it, and else ``DELETE``. Writes ``guarded_plan``, ``guarded_manifest``, which can be
+    carried out like the plain one, and ``withheld_objects`` for review.
+    """
+    planner = Planner.of_snapshot(spark, data_dir, run_time)
+    held = HeldPlan(planner, Snapshot(spark, data_dir).table("legal_holds"))
+    suspect, free = concurrently(spark, [lambda: Lookup(policies_to_hold(planner).select("policy_id")), held.free_rows])
+    judged = written(guarded_verdicts(held, suspect.join(planner.cutoffs, ["policy_id"], "left_anti")))
+    tables = {
+        "guarded_plan": suspect.join(free, ["policy_id"], "left_anti"),
+        "guarded_manifest": judged.where("verdict = 'DELETE'").drop("verdict"),
+        "withheld_objects": judged.where("verdict != 'DELETE'"),
+    }
+    output_dir = output_dir or fresh_folder(spark, "output")
+    concurrently(spark, [partial(write_table, table, output_dir, name) for name, table in tables.items()])
+    return judged.select(*OBJECT, "size_bytes", "verdict", "policy_id")

@@ -4,9 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from shelflife.jobs import lake_run
+from shelflife.jobs import conformance, lake_run
 from shelflife.models import growth, reread, suggestions
-from shelflife.plans import calendars, dry_run, guard, manifest, policies, revisions
+from shelflife.plans import calendars, dry_run, guard, holds, manifest, policies, revisions
 from shelflife.reports import (
     catalog_drift,
     conflicts,
@@ -18,7 +18,9 @@ from shelflife.reports import (
     migration,
     safety,
     side_effects,
+    targets,
     usage,
+    violations,
 )
 from shelflife.sources import config, notifications
 from shelflife.streaming import bursts, cutoffs, expiry_queue, listing, rolling_window
@@ -53,6 +55,10 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         durations.shortest_safe_duration,
         conflicts.policy_conflicts,
         guard.wipeout_guard,
+        holds.legal_hold_exclusions,
+        guard.guarded_delete_manifest,
+        targets.policy_target_check,
+        conformance.store_conformance_check,
         safety.shared_location_hazards,
         safety.broken_views,
         safety.expired_but_read,
@@ -72,6 +78,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         history.deletion_verification,
         history.reads_after_deletion,
         history.unplanned_deletes,
+        violations.legal_hold_violations,
         inventory.partition_spec_values,
         inventory.path_partition_inventory,
         inventory.folder_age_rollup,

@@ -25,6 +25,7 @@ SCHEMAS = {
         http_status int, bytes_sent bigint, reader_id bigint""",
     "deletion_log": """log_id bigint, run_id bigint, policy_id bigint, unit_kind string, unit string,
         outcome string, bytes_freed bigint, error_text string, logged_at timestamp""",
+    "legal_holds": "hold_id bigint, path string, placed_at timestamp, released_at timestamp",
 }
 
 

@@ -117,6 +117,7 @@ class AwkwardLake:
             object_reads=self._repeated([self._read(number) for number in range(900)]),
             deletion_log=self._repeated([self._log_record(number) for number in range(400)]),
             score_rows=self._repeated([self._score() for _ in range(200)]),
+            legal_holds=[self._hold(number) for number in range(24)],
         )
 
     def _repeated(self, rows: list[dict]) -> list[dict]:
@@ -257,6 +258,16 @@ class AwkwardLake:
             "note": self._pick([None, "", "two\nlines"]),
         }
 
+    def _hold(self, number: int) -> dict:
+        directory = "gs://{bucket_name}/{object_name}".format(**self._pick(self.objects[:40])).rpartition("/")[0]
+        paths = [directory, directory, f"{directory}/", self._source(), self._place()]
+        return {
+            "hold_id": number,
+            "path": self._mostly(paths, None, "", "gs://", "gs://ü", "db.t*", directory[:-1]),
+            "placed_at": self._mostly([self._time()], None),
+            "released_at": self._pick([self._time(), None]),
+        }
+
     def _log_record(self, number: int) -> dict:
         uri = "gs://{bucket_name}/{object_name}".format(**self._pick(self.objects[:40]))
         partition = f"db.{self._pick(TABLES[:4])}/{self._pick(self.partitions[:20])['partition_spec']}"

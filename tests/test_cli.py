@@ -6,8 +6,8 @@ import pytest
 from shelflife import cli
 from shelflife.queries import QUERIES
 from shelflife.session import local_frame
-from tests.lakes import days_ago
-from tests.stores import BucketInLake, MoodyStore, put, stored, write_config
+from tests.lakes import days_ago, listed, write_snapshot
+from tests.stores import MoodyStore, manifest_of, put, stored, write_config
 
 
 @pytest.fixture
@@ -36,13 +36,26 @@ def test_a_run_deletes_only_when_given_a_store(shelflife, lake, tmp_path, capsys
     assert stored(lake, "files") == set()
 
 
+def test_a_dry_run_shows_and_writes_the_status_of_every_entry(shelflife, tmp_path, capsys):
+    config = write_config(tmp_path, *[("/data/x", "month", 1, "")] * 44, ("no_such_database.t*", "day", 1, ""))
+    assert shelflife("run", config, "--output", str(tmp_path / "out")) == cli.EXIT_NEEDS_ATTENTION
+    assert "SCHEMA_NOT_FOUND" in capsys.readouterr().out
+    assert pq.read_table(tmp_path / "out" / "entries").num_rows == 45
+
+
+def test_a_store_is_put_on_trial(lake, tmp_path, monkeypatch):
+    snapshot = write_snapshot(tmp_path, lake_objects=[listed("gs://b/locked")])
+    for store, exit_code in [(lake, 0), (MoodyStore(lake, refuse="locked"), cli.EXIT_NEEDS_ATTENTION)]:
+        monkeypatch.setattr("tests.stores.chosen", lambda store=store: store, raising=False)
+        assert cli.main(["check-store", snapshot, lake.uri("trials"), "--store", "tests.stores:chosen"]) == exit_code
+
+
 def test_a_stored_manifest_is_executed_until_nothing_fails(shelflife, spark, lake, tmp_path, capsys):
     put(lake, "old", "locked", "kept")
-    schema = "bucket_name string, object_name string, size_bytes bigint, policy_id bigint"
     manifest = str(tmp_path / "manifest")
-    local_frame(spark, [("b", "old", 4, 1), ("b", "locked", 4, 1)], schema).write.parquet(manifest)
-    assert shelflife("execute", manifest, store=BucketInLake(lake, refuse="locked")) == cli.EXIT_NEEDS_ATTENTION
-    assert shelflife("execute", manifest, store=BucketInLake(lake)) == 0
+    manifest_of(spark, lake, "old", "locked").write.parquet(manifest)
+    assert shelflife("execute", manifest, store=MoodyStore(lake, refuse="locked")) == cli.EXIT_NEEDS_ATTENTION
+    assert shelflife("execute", manifest, store=lake) == 0
     assert capsys.readouterr().out.splitlines() == ["1 DELETED, 1 FAILED", "2 DELETED"]
     assert stored(lake, "") == {"kept"}
 
