@@ -3,6 +3,8 @@
 Large-star and small-star steps alternate until every component is a star around its least node; see Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (2014). The small-star step here contracts all the edges that meet in
 a batch, not just those of one node, which saves most of the passes.
+
+Each pass is written as a table. A checkpoint would inherit the estimated size of its joins, which every pass cubes.
 """
 
 import numpy as np
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shelflife.llm.batches import Batches, whole_groups
 from shelflife.llm.spread import salted_join
-from shelflife.session import checkpointed, saved_with
+from shelflife.session import saved_with
+from shelflife.sinks.tables import written
 
 
 def as_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,14 +35,17 @@ def as_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _small_star(batches: Batches) -> Batches:
     for batch in whole_groups(batches, "node"):
-        yield pa.record_batch(list(as_stars(batch["node"].to_numpy(), batch["root"].to_numpy())), names=["node", "root"])
+        nodes, roots = as_stars(batch["node"].to_numpy(), batch["root"].to_numpy())
+        yield pa.record_batch({"node": nodes, "root": roots})
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
     """Each node, as ``root``, with its lesser neighbours (``parents``), the least of them, and its greater ones."""
     ends = edges.selectExpr("stack(2, node, root, root, NULL) AS (root, parent)")
     return ends.groupBy("root").agg(
-        F.count("parent").alias("parents"), F.min("parent").alias("parent"), F.count_if(F.isnull("parent")).alias("copies")
+        F.count("parent").alias("parents"),
+        F.min("parent").alias("parent"),
+        F.count_if(F.isnull("parent")).alias("copies"),
     )
 
 
@@ -50,10 +56,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     progress = "struct(sum(copies) AS edges, bool_or(parents > 1 OR (parents > 0 AND copies > 0)) AS unsettled)"
     while True:
-        degrees, found = saved_with(_degrees(edges).where("copies > 0 OR parents > 1"), progress)
+        degrees, found = saved_with(_degrees(edges).where("copies > 0 OR parents > 1"), progress, written)
         if not found.unsettled:
             return edges
         joined = salted_join(edges, degrees.where("copies > 0"), ["root"], found.edges, "left", spread_by="node")
         large_star = joined.selectExpr("node", "coalesce(parent, root) AS root")
         gathered = large_star.repartition("node").sortWithinPartitions("node")
-        edges = checkpointed(gathered.mapInArrow(_small_star, "node long, root long"))
+        edges = written(gathered.mapInArrow(_small_star, "node long, root long"))
