@@ -125,10 +125,20 @@ class _Cells:
         return shards[order][bounds[:-1]], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), cells[order])
 
 
+def _without_hopeless_copies(rows: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """Equal vectors tie, so only their k + 1 least ids can be among the nearest of any query, even one of them."""
+    vectors, ids = _matrix(rows), rows["vec_id"].to_numpy()
+    _, kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    pairs, owners = np.unique(np.column_stack([kinds, ids]), axis=0, return_inverse=True)
+    _, ranks = run_members(np.bincount(pairs[:, 0]))
+    return rows.filter(ranks[owners] <= k)
+
+
 class _Entries:
-    """Some entries in memory, among which queries find their nearest."""
+    """Some entries in memory, among which queries find their ``k`` nearest."""
 
-    def __init__(self, rows: pa.RecordBatch):
+    def __init__(self, rows: pa.RecordBatch, k: int):
+        rows, self._k = _without_hopeless_copies(rows, k), k
         self._ids, self._cells, self._vectors = rows["vec_id"].to_numpy(), rows["cell"].to_numpy(), _matrix(rows)
         self._norms = _norms(self._vectors)
         self._units = (self._vectors / self._norms[:, None]).astype(np.float32)
@@ -139,9 +149,9 @@ class _Entries:
         owners, places = run_members(ends - starts)
         return starts[owners] + places
 
-    def _best(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def _best(self, query: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Single precision only rules out clear losers. The rest are scored row by row, so that equal vectors tie."""
-        norm = _norms(query)
+        k, norm = self._k, _norms(query)
         if len(rows) > k:
             rough = self._units[rows] @ (query / norm).astype(np.float32)
             rows = rows[rough >= np.partition(rough, -k)[-k] - self._rounding]
@@ -149,7 +159,7 @@ class _Entries:
         best = np.lexsort((self._ids[rows], -scores))[:k]
         return rows[best], scores[best]
 
-    def nearest(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    def nearest(self, queries: pa.RecordBatch) -> pa.RecordBatch:
         """Each query's best candidates in its ``cells``, by which the entries must be sorted, or else in all."""
         ids, found = queries["vec_id"].to_numpy(), []
         for place, query in enumerate(_matrix(queries)):
@@ -157,10 +167,11 @@ class _Entries:
                 rows = self._in_cells(queries["cells"][place].values.to_numpy())
             else:
                 rows = np.arange(len(self._ids))
-            found.append(self._best(query, rows[self._ids[rows] != ids[place]], k))
+            found.append(self._best(query, rows[self._ids[rows] != ids[place]]))
         rows, scores = map(np.concatenate, zip(*found))
         askers = np.repeat(ids, [len(best) for best, _ in found])
-        return pa.record_batch({"query_id": askers, "vec_id": self._ids[rows], "score": scores, "cell": self._cells[rows]})
+        columns = {"query_id": askers, "vec_id": self._ids[rows], "score": scores, "cell": self._cells[rows]}
+        return pa.record_batch(columns)
 
 
 def _ranked(candidates: DataFrame, k: int) -> DataFrame:
@@ -173,9 +184,9 @@ def _rerank(k: int, batches: Batches) -> Batches:
     held_shard = entries = None
     for (shard, is_query), group in streamed_groups(batches, "shard", "is_query"):
         if not is_query:
-            held_shard, entries = shard, _Entries(pa.concat_batches(list(group)))
+            held_shard, entries = shard, _Entries(pa.concat_batches(list(group)), k)
         elif shard == held_shard:
-            yield from (entries.nearest(queries, k) for queries in group)
+            yield from map(entries.nearest, group)
 
 
 class MultiIndex:
@@ -222,7 +233,7 @@ class MultiIndex:
     def _calibrate(self, probes: pa.RecordBatch) -> None:
         """Find the probes' true neighbours in one scan, and the shortest list that holds enough of them."""
         k, probes = self.k, probes.take(np.unique(probes["vec_id"].to_numpy(), return_index=True)[1])
-        scan = self.entries.mapInArrow(lambda batches: (_Entries(rows).nearest(probes, k) for rows in batches), CANDIDATES)
+        scan = self.entries.mapInArrow(lambda parts: (_Entries(rows, k).nearest(probes) for rows in parts), CANDIDATES)
         vectors = dict(zip(probes["vec_id"].to_pylist(), _matrix(probes)))
         if truth := _ranked(scan, k).collect():
             needed = np.array([self._cells.entries_before(vectors[row.query_id], row.cell) + 1 for row in truth])
@@ -230,8 +241,8 @@ class MultiIndex:
             self.recall = float(np.mean(needed <= self.list_length))
 
     def _sharded_entries(self) -> DataFrame:
-        cells, used = self._cells, np.flatnonzero(self._cells.sizes)
-        homes = pa.table({"cell": used.astype(np.int32), "first": cells.first_shard[used], "shards": cells.shards[used]})
+        cells, used = self._cells, np.flatnonzero(self._cells.sizes).astype(np.int32)
+        homes = pa.table({"cell": used, "first": cells.first_shard[used], "shards": cells.shards[used]})
         return self.entries.join(F.broadcast(self._spark.createDataFrame(homes)), "cell").selectExpr(
             "vec_id", "embedding", "first + pmod(xxhash64(vec_id), shards) AS shard", "cell"
         )
