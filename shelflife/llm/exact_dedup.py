@@ -167,7 +167,7 @@ class DigestIndex:
 
     def insert(self, docs: DataFrame, path: str | None = None) -> "DigestIndex":
         """Add documents. Should two different texts ever have one digest, this fails instead of merging them."""
-        offers = _normalised(docs).mapInArrow(lambda batches: _in_batches(_merge_frequent(batches), _ENTRY_TYPES), ENTRY)
+        offers = _normalised(docs).mapInArrow(lambda rows: _in_batches(_merge_frequent(rows), _ENTRY_TYPES), ENTRY)
         return self._updated(offers, INSERT, path)
 
     def delete(self, digests: DataFrame, path: str | None = None) -> "DigestIndex":

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from shelflife.llm.batches import Batches, map_texts, rows_of, slices
 from shelflife.llm.corpus import texts
@@ -43,7 +43,7 @@ class Overlap:
 
 def _signature(text: bytes, is_passage: bool) -> int:
     """63 bits, of which the last tells a passage from a line."""
-    return xxhash.xxh3_64_intdigest(text, PAIRING_SEED) >> 2 << 1 | is_passage
+    return xxh3_64_intdigest(text, PAIRING_SEED) >> 2 << 1 | is_passage
 
 
 def _signatures(lines: list[bytes], overlap: Overlap) -> set[int]:
@@ -64,7 +64,7 @@ def _outlines(batch: pa.RecordBatch, overlap: Overlap) -> dict:
     outlines, signatures = [], []
     for text in batch["text"].to_pylist():
         lines = {number: line for number, line in enumerate(map(bytes.strip, text.split(b"\n"))) if line}
-        records = [(xxhash.xxh3_64_intdigest(line, ALIGNMENT_SEED), number, len(line)) for number, line in lines.items()]
+        records = [(xxh3_64_intdigest(line, ALIGNMENT_SEED), number, len(line)) for number, line in lines.items()]
         outlines.append(np.array(records, LINE).tobytes())
         signatures.append(list(_signatures(list(lines.values()), overlap)))
     return {
@@ -102,14 +102,13 @@ def _copied_blocks(rows: DataFrame, overlap: Overlap) -> DataFrame:
             if sum(sizes[block.start : block.stop]) >= overlap.least_size:
                 yield numbers[block[0]], numbers[block[-1]], source_id
 
-    described = map_texts(
-        rows, lambda batch: _outlines(batch, overlap), "doc_id long, version long, outline binary, signatures array<long>"
-    )
+    schema = "doc_id long, version long, outline binary, signatures array<long>"
+    described = map_texts(rows, lambda batch: _outlines(batch, overlap), schema)
     outlines, signatures = saved_with(described, "coalesce(sum(size(signatures)), 0)", written)
     pairs, total = counted(_pairs(outlines, signatures, overlap))
     distinct = outlines.select("doc_id", "version", "outline").distinct()
-    sources = pairs.groupBy("source_id").agg(F.count("*").alias("copies"))
-    sources = written(sources.join(distinct.selectExpr("doc_id AS source_id", "outline AS source_outline"), "source_id"))
+    uses = pairs.groupBy("source_id").agg(F.count("*").alias("copies"))
+    sources = written(uses.join(distinct.selectExpr("doc_id AS source_id", "outline AS source_outline"), "source_id"))
     return (
         salted_join(pairs.join(distinct, "doc_id"), sources, ["source_id"], total)
         .mapInArrow(align_pairs, f"doc_id long, version long, blocks {BLOCKS}")
@@ -134,8 +133,9 @@ def remove_copied_lines(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFr
 
     Also returns ``lines_removed`` and the ``blocks``: their first and last line (from 0) and the ``source_id`` that
     has them. Lines end at line feeds and are compared without the white space around them; blank ones go only from
-    inside a block. Documents are aligned as they came in, so the first occurrence of every line stays. A whole copy
-    is left with an empty text, as is a null one. Rows with the same id never delete from each other.
+    inside a block. Documents are aligned as they came in, so the first occurrence of every line stays, and so does a
+    block that has been moved past a longer one of the same source. A whole copy is left with an empty text, as is a
+    null one. Rows with the same id never delete from each other.
     """
     rows = texts(docs).withColumn("version", F.xxhash64("text"))
     marked = rows.join(_copied_blocks(rows, overlap), ["doc_id", "version"], "left")

@@ -95,7 +95,8 @@ def _estimate_prior(measured: DataFrame, centre: np.ndarray, spread: np.ndarray)
     totals = boxes[:, 1:].sum(axis=0)
     shares = (np.cumsum(boxes[:, 1:], axis=0) / totals)[boxes[:, 0] <= KNOTS[0]]
     noise = (totals**-0.5).sum()
-    of_everyone, of_trusted = min(shares[shares[:, 1] > 0], key=lambda share: (share[0] + noise) / share[1], default=(1, 1))
+    inhabited = shares[shares[:, 1] > 0]
+    of_everyone, of_trusted = min(inhabited, key=lambda share: (share[0] + noise) / share[1], default=(1, 1))
     return min(float(of_everyone / of_trusted), 1.0)
 
 

@@ -21,7 +21,9 @@ DICTIONARY = (
     "test", "the", "this", "todo", "token", "true", "type", "user", "usr", "value", "with", "xxxx", "your",
 )
 # Neighbouring words that announce a credential, a harmless identifier, and a mere illustration.
-CREDENTIAL_WORDS = "passw|passphrase|pwd|secret|token|credential|bearer|basic|(?:api|access|auth|private|signing)[ _-]?key"
+CREDENTIAL_WORDS = (
+    "basic|bearer|credential|passphrase|passw|pwd|secret|token|(?:access|api|auth|private|signing)[ _-]?key"
+)
 IDENTIFIER_WORDS = "checksum|commit|digest|etag|guid|hash|id|integrity|md5|revision|sha[0-9]*|uuid|version"
 ILLUSTRATION_WORDS = "demo|dummy|e\\.g\\.|fake|for example|placeholder|sample|such as"
 # Parts of the paths of samples, of lists of checksums, and of settings.
@@ -37,6 +39,8 @@ _KEY_FILE = (
 )
 _BEFORE_URL_PASSWORD = r"://[^\s:/@]{0,64}+:"
 _ASSIGNMENT = r"""[:=](?!//) ?["']?"""
+_START_OF_LONG_TOKEN = r"(?<![\w+/-])(?=[\w+/-]{16})"
+_TOKEN = r"[\w+/-]++(?:\.[\w-]{16,}+)*+={0,2}"
 _PLAIN_WORD_OR_NAME = r"""[A-Z]?[a-z]*+(?![\w+/-])|[A-Za-z_-]++["']? ?[:=]"""
 _ISSUED = "|".join(ISSUER_PREFIXES)
 
@@ -46,7 +50,7 @@ CANDIDATE = "|".join(
         _KEY_FILE,
         _BEFORE_URL_PASSWORD + r"[^\s/@]{3,}+(?=@)",
         _ASSIGNMENT + r"""(?:(?!://|&\w+=)[^\s"',;]){6,}+""",
-        rf"(?<![\w+/-])(?=[\w+/-]{{16}})(?:(?!{_PLAIN_WORD_OR_NAME})|(?={_ISSUED}))[\w+/-]++(?:\.[\w-]{{16,}}+)*+={{0,2}}",
+        rf"{_START_OF_LONG_TOKEN}(?:(?!{_PLAIN_WORD_OR_NAME})|(?={_ISSUED})){_TOKEN}",
     ]
 )
 # The part of a candidate that leads up to its value.

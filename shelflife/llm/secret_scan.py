@@ -75,7 +75,8 @@ def _judged(docs: DataFrame, forest: SecretForest, path: Column | None) -> DataF
         )
 
     def described(part: Column) -> Column:
-        found = features(F.col("path"), F.right(part["passed"], context), part["value"], part["after"], forest.dictionary)
+        before = F.right(part["passed"], context)
+        found = features(F.col("path"), before, part["value"], part["after"], forest.dictionary)
         return F.struct(*(column.alias(name) for name, column in ({"part": part} | found).items()))
 
     parts = F.arrays_zip(
@@ -127,7 +128,8 @@ def redact_secrets(docs: DataFrame, forest: SecretForest, path: Column | None =
     """The same rows and columns, with a mask in the place of each secret in ``text``. Null texts stay null."""
 
     def shown(candidate: Column) -> Column:
-        return F.concat(candidate["passed"], F.when(candidate["score"] >= THRESHOLD, mask).otherwise(candidate["value"]))
+        is_secret = candidate["score"] >= THRESHOLD
+        return F.concat(candidate["passed"], F.when(is_secret, mask).otherwise(candidate["value"]))
 
     redacted = F.concat(F.array_join(F.transform("candidates", shown), ""), F.element_at("gaps", -1))
     row = F.col("row").withField("text", F.coalesce(redacted, "row.text"))

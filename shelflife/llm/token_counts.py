@@ -4,17 +4,17 @@ Files are read in blocks, side by side, however few and large they are. A block
 lie. A prefix scan over two numbers for each block then tells where the document that reaches into it began.
 """
 
-from urllib.parse import quote
-
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelflife.files import canonical
 from shelflife.llm.batches import Batches, rows_of
 from shelflife.llm.spread import shuffle_partitions
 from shelflife.sinks.tables import written
+from shelflife.sources.listing import open_uri
 
 BLOCK_TOKENS = 1 << 22
 # The prefix scan runs within stretches of so many blocks, and then over the stretches.
@@ -28,8 +28,8 @@ def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -
 
 
 def locate(path: str) -> tuple[FileSystem, str]:
-    """The Arrow file system of a path or an unescaped URI, and the path within it."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
+    """The Arrow file system of an absolute path or an unescaped URI, and the path within it."""
+    return open_uri(f"file://{path}" if path.startswith("/") else canonical(path))
 
 
 def _blocks(files: DataFrame, id_bytes: int, block_tokens: int) -> DataFrame:
@@ -96,8 +96,8 @@ def count_tokens(files: DataFrame, separator: int, id_type: str = "<u2", block_t
     an id is an error.
     """
     dtype = np.dtype(id_type)
-    ends = _document_ends(_blocks(files, dtype.itemsize, block_tokens), separator, dtype)
-    found = written(ends.where("size(ends) > 0").selectExpr("*", "size(ends) AS documents", "array_max(ends) AS last_end"))
+    ends = _document_ends(_blocks(files, dtype.itemsize, block_tokens), separator, dtype).where("size(ends) > 0")
+    found = written(ends.selectExpr("*", "size(ends) AS documents", "array_max(ends) AS last_end"))
     spans = "arrays_zip(slice(array_prepend(ends, carry), 1, documents), ends)"
     return (
         found.join(_prefix_scan(found), ["path", "block"])

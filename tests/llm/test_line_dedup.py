@@ -12,7 +12,8 @@ from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose, tuples
 
 def text_of(*names: object) -> str:
     """A line of about 50 bytes for each number. Other names stand for themselves."""
-    return "\n".join(f"Line {name:05} says enough to be no mere coincidence." if isinstance(name, int) else name for name in names)
+    line = "Line {:05} says enough to be no mere coincidence."
+    return "\n".join(line.format(name) if isinstance(name, int) else name for name in names)
 
 
 def remains(spark, texts: list[str], overlap: Overlap = Overlap()) -> list[str]:

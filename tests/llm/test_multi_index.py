@@ -48,7 +48,8 @@ def test_clustered_vectors_are_found_in_a_small_part_of_the_index(spark):
 
 
 def test_recall_on_the_sample_whose_vectors_have_no_clusters(spark, sample_snapshot):
-    matrix = np.array([row.embedding for row in read_table(spark, sample_snapshot, "embeddings").sort("vec_id").collect()])
+    rows = tuples(read_table(spark, sample_snapshot, "embeddings"), "vec_id", "embedding")
+    matrix = np.array([embedding for _, embedding in rows])
     found = tuples(queries.nearest_neighbours(spark, sample_snapshot))
     assert len(found) == 5 * math.ceil(len(matrix) / 50) and recall(found, matrix) >= 0.9
 

@@ -107,7 +107,8 @@ def test_an_empty_table_has_no_pieces(spark, byte_model):
 
 
 def test_the_sample_is_packed_almost_without_waste(spark, sample_snapshot, byte_model):
-    pieces = expected_pieces(tuples(read_table(spark, sample_snapshot, "documents"), "doc_id", "text"), byte_model, 1024)
+    docs = tuples(read_table(spark, sample_snapshot, "documents"), "doc_id", "text")
+    pieces = expected_pieces(docs, byte_model, 1024)
     rows = queries.packed_sequences(spark, sample_snapshot).collect()
     assert sorted(tuple(row)[:5] for row in rows) == [(*piece, zlib.crc32(ids)) for *piece, ids in pieces]
     sizes = sequence_sizes(rows)

@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelflife.llm import queries
+from shelflife.llm import quality, queries
 from shelflife.llm.corpus import read_table
-from shelflife.llm.quality import RIDGE, TOLERANCE, drop_low_quality, fit_quality_model, measure_documents, score_measured
+from shelflife.llm.quality import drop_low_quality, fit_quality_model, measure_documents, score_measured
 from shelflife.llm.text_measures import MEASURES, measure_texts
 from shelflife.session import local_frame
 from tests.llm.corpora import ODD_ROWS, documents, fold_of, odd_documents, prose, tuples
@@ -58,10 +58,11 @@ def test_no_nearby_weights_have_a_lower_non_negative_risk(trained):
     def risk(weights: np.ndarray) -> float:
         called_good, called_bad = np.logaddexp(0, inputs @ weights), np.logaddexp(0, -inputs @ weights)
         of_bad = max(0, called_good.mean() - model.prior * called_good[trusted].mean())
-        return model.prior * called_bad[trusted].mean() + of_bad + RIDGE / trusted.sum() * (weights @ weights) / 2
+        penalty = quality.RIDGE / trusted.sum() * (weights @ weights) / 2
+        return model.prior * called_bad[trusted].mean() + of_bad + penalty
 
     nearby = model.weights + 0.3 * np.vstack([np.eye(len(model.weights)), -np.eye(len(model.weights))])
-    assert risk(model.weights) <= min(map(risk, nearby)) + TOLERANCE
+    assert risk(model.weights) <= min(map(risk, nearby)) + quality.TOLERANCE
 
 
 def test_a_prior_that_is_too_high_cannot_drive_the_risk_below_zero(trained):
@@ -100,13 +101,13 @@ def test_held_out_accuracy_on_the_sample(spark, sample_snapshot):
     scored = queries.quality_scores(spark, sample_snapshot).collect()
     assert all(row.held_out == (fold_of(row.doc_id, 3) == 1) for row in scored)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        unseen = [row for row in scored if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.9
 
 
 def test_only_good_labels_that_are_not_held_out_are_trusted(spark):
     labels = [(number, [1, 1, 0, None][number % 4]) for number in range(40)]
-    measured = queries.measured_for_quality(
-        documents(spark, [(number, "text") for number in range(50)]), local_frame(spark, labels, "doc_id long, quality int")
-    )
+    docs = documents(spark, [(number, "text") for number in range(50)])
+    measured = queries.measured_for_quality(docs, local_frame(spark, labels, "doc_id long, quality int"))
     expected = [(number,) for number, label in labels if label == 1 and fold_of(number, 3) != 1]
     assert tuples(measured.where("trusted"), "doc_id") == expected

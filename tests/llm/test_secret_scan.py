@@ -31,7 +31,8 @@ def made_up(seed: int) -> tuple[list[tuple[str, str]], list[str]]:
     def drawn(alphabet: str, length: int) -> str:
         return "".join(generator.choices(alphabet, k=length))
 
-    key_file = f"-----BEGIN RSA PRIVATE KEY-----\n{drawn(BASE62, 64)}\n{drawn(BASE62, 9)}=\n-----END RSA PRIVATE KEY-----"
+    key_lines = f"{drawn(BASE62, 64)}\n{drawn(BASE62, 9)}="
+    key_file = f"-----BEGIN RSA PRIVATE KEY-----\n{key_lines}\n-----END RSA PRIVATE KEY-----"
     secrets = [
         ("{}", "AKIA" + drawn(string.ascii_uppercase + "234567", 16)),
         ("{}", "ghp_" + drawn(BASE62, 36)),
@@ -62,7 +63,10 @@ def test_unseen_secrets_are_masked_and_look_alikes_stay(spark, forest):
         secrets, harmless = made_up(seed)
         cases += [(around.format(value), around.format(MASK)) for around, value in secrets]
         cases += [(text, text) for text in harmless]
-    rows, expected = ([(n, f"{prose(n, 9)} {case[side]} {prose(-n, 9)}") for n, case in enumerate(cases)] for side in (0, 1))
+    rows, expected = (
+        [(seed, f"{prose(seed, 9)} {text} {prose(seed + 1, 9)}") for seed, text in enumerate(side)]
+        for side in zip(*cases)
+    )
     wrong = set(tuples(redact_secrets(documents(spark, rows), forest))) - set(expected)
     assert len(wrong) <= 0.01 * len(cases), wrong
 
@@ -79,7 +83,8 @@ def test_findings_give_the_exact_span_of_each_candidate(spark, forest):
 def test_the_path_decides_a_doubtful_case(spark, forest):
     rows = [(number, "password=Winter1987", path) for number, path in enumerate(["app/.env", "tests/login.py", None])]
     docs = local_frame(spark, rows, "doc_id long, text string, path string")
-    assert tuples(scan_secrets(docs, forest, F.col("path")), "doc_id", "is_secret") == [(0, True), (1, False), (2, True)]
+    found = scan_secrets(docs, forest, F.col("path"))
+    assert tuples(found, "doc_id", "is_secret") == [(0, True), (1, False), (2, True)]
 
 
 def test_a_forest_follows_the_labels_that_it_is_given(spark):
@@ -114,4 +119,5 @@ def test_redaction_runs_no_python_and_shuffles_nothing(spark, forest, sample_sna
 def test_the_sample_has_a_finding_for_every_assigned_token_and_no_other(spark, sample_snapshot):
     docs = tuples(read_table(spark, sample_snapshot, "documents"), "doc_id", "text")
     expected = [(doc_id, match.start()) for doc_id, text in docs for match in re.finditer("(?i)[0-9a-f]{40}", text)]
-    assert expected and tuples(queries.secret_findings(spark, sample_snapshot).where("is_secret"), "doc_id", "start") == expected
+    found = queries.secret_findings(spark, sample_snapshot).where("is_secret")
+    assert expected and tuples(found, "doc_id", "start") == expected

@@ -26,7 +26,7 @@ def components(prints: dict[int, int], distance: int = 4) -> dict[int, int]:
         reached = [] if start in least else [start]
         least.setdefault(start, start)
         for doc_id in reached:
-            near = [other for other in prints.keys() - least if (prints[doc_id] ^ prints[other]).bit_count() <= distance]
+            near = [new for new in prints.keys() - least if (prints[doc_id] ^ prints[new]).bit_count() <= distance]
             least |= dict.fromkeys(near, start)
             reached += near
     return least

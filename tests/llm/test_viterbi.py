@@ -23,7 +23,8 @@ def test_the_path_is_as_likely_as_that_of_the_unigram_encoder(unigram_model, voc
     processor = SentencePieceProcessor(model_proto=unigram_model.SerializeToString())
     ours, theirs = encoded(unigram_model, values), processor.encode(values)
     assert processor.decode(ours) == processor.decode(theirs)
-    assert [vocabulary.scores[ids].sum() for ids in ours] == pytest.approx([vocabulary.scores[ids].sum() for ids in theirs])
+    our_scores, their_scores = ([vocabulary.scores[ids].sum() for ids in side] for side in (ours, theirs))
+    assert our_scores == pytest.approx(their_scores)
     assert np.mean([mine == other for mine, other in zip(ours, theirs)]) > 0.95
 
 
