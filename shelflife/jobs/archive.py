@@ -90,7 +90,7 @@ def _record(audit: Audit, destination: str, column: str, copies: dict[int, WeekC
 
 
 def _week_planner(
-    spark: SparkSession, entry: Entry, route: str, run_time: datetime, dates: DataFrame | None, store: Store | None = None
+    spark: SparkSession, entry: Entry, route: str, run_time: datetime, dates: DataFrame | None, store: Store | None
 ) -> LivePlanner:
     planner = LivePlanner(spark, [entry], run_time, dates, lister_of(store))
     if planner.routes != (route,):
@@ -222,7 +222,7 @@ def restore_kept_weeks(
     The archive stays as it is. Raises ``RuntimeError`` if the table does not hold all their rows afterwards.
     """
     spark = audit.spark
-    policy = _week_planner(spark, entry, "TABLE_WEEK", run_time, dates).cutoffs_alone().first()
+    policy = _week_planner(spark, entry, "TABLE_WEEK", run_time, dates, store=None).cutoffs_alone().first()
     table, column = quoted(policy.target), entry.partition_col
     is_kept = _week(column) >= (policy.cutoff_week or 0)
     schema = spark.table(table).schema

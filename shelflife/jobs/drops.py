@@ -115,7 +115,8 @@ def drop_entries(units: DataFrame, store: Store, audit: Audit) -> DataFrame:
         by_table[row.unit.partition("/")[0]][row.unit] = row
     findings = concurrently(spark, [partial(_inspect, spark, *item) for item in by_table.items()])
     if located := [item for found in findings for item in found.external_locations.items()]:
-        local_frame(spark, located, _LOCATIONS_SCHEMA).selectExpr("*", "now() AS seen_at").write.parquet(journal, "append")
+        entries = local_frame(spark, located, _LOCATIONS_SCHEMA).selectExpr("*", "now() AS seen_at")
+        entries.write.parquet(journal, "append")
     outcomes = _drop_all(spark, store, findings)
     judged = [(*row, *outcomes.get(row.unit, ("MISSING", None))) for row in rows]
     dropped = local_frame(spark, judged, f"{units.schema.toDDL()}, outcome string, error_text string")
@@ -124,7 +125,8 @@ def drop_entries(units: DataFrame, store: Store, audit: Audit) -> DataFrame:
     seen = spark.read.schema(f"{_LOCATIONS_SCHEMA}, seen_at timestamp").parquet(journal)
     has_files = F.col("outcome").isin("DELETED", "MISSING") & F.col("location").rlike(ANY_STORE_FOLDER)
     last_seen = seen.groupBy("unit").agg(F.expr("max_by(location, seen_at) AS location"))
-    return checkpointed(dropped.join(last_seen, "unit", "left").withColumn("location", F.when(has_files, F.col("location"))))
+    with_files = dropped.join(last_seen, "unit", "left").withColumn("location", F.when(has_files, F.col("location")))
+    return checkpointed(with_files)
 
 
 def _staying_locations(spark: SparkSession) -> DataFrame:
@@ -137,8 +139,10 @@ def _staying_locations(spark: SparkSession) -> DataFrame:
 
     for database in catalog.find_databases(spark, spark.conf.get(NEIGHBOURS_SETTING, "*")):
         for table, location, has_partitions in catalog.table_locations(spark, database):
-            partitions = catalog.partition_locations(spark, table) if has_partitions else {}
-            rows += [(table, location, has_partitions), *((f"{table}/{spec}", at, False) for spec, at in partitions.items())]
+            rows.append((table, location, has_partitions))
+            if has_partitions:
+                partitions = catalog.partition_locations(spark, table)
+                rows += [(f"{table}/{spec}", place, False) for spec, place in partitions.items()]
             if len(rows) >= CATALOG_BATCH:
                 store_rows()
     store_rows()

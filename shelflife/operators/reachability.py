@@ -58,7 +58,8 @@ def _shortest_paths(origins: DataFrame, links: Lookup) -> DataFrame:
         onward = links.join(found, ["anchor"]).groupBy("origin", F.expr("destination AS anchor"))
         offers = Lookup(onward.agg(F.expr("min(hops + length) AS hops")))
         rivals = offers.join(known, pair, "left_semi").withColumnRenamed("hops", "known")
-        compared = stacked(offers.frame, rivals).groupBy(*pair).agg(F.expr("min(hops) AS hops"), F.expr("min(known) AS known"))
+        least = [F.min(name).alias(name) for name in ("hops", "known")]
+        compared = stacked(offers.frame, rivals).groupBy(*pair).agg(*least)
         found, n_found = saved_with(compared.where("known IS NULL OR hops < known").drop("known"), "count(*)", appended)
         known = spark.read.schema(found.schema).parquet(*(f"{folder}/{name}" for name in passes))
     return known.groupBy(*pair).agg(F.expr("min(hops) AS hops"))

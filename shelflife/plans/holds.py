@@ -127,7 +127,7 @@ def legal_hold_exclusions(
     """Take what is under a legal hold out of the plan and the manifest, and report what each hold spares.
 
     One row per hold, with whether it is ``in_force`` and the units, objects and bytes that it spares; holds that
-    overlap each count in full. Writes ``plan`` and ``manifest`` without the blocked rows, and those as ``blocked_units``.
+    overlap each count in full. Writes ``plan`` and ``manifest`` without the blocked rows, and ``blocked_units``.
     """
     held = HeldPlan(Planner.of_snapshot(spark, data_dir, run_time), Snapshot(spark, data_dir).table("legal_holds"))
     output_dir = output_dir or fresh_folder(spark, "output")

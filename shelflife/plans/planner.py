@@ -111,8 +111,9 @@ class Planner:
         """The directories, partitions and tables of every data set. Stored, as cutoffs and verdicts both need them."""
         finders = {DIRECTORY_ROUTES: self._folders, PARTITION_ROUTES: self._partitions, ("AGED_TABLES",): self._tables}
         spark = self.policies.sparkSession
-        needed = [partial(find, datasets(self.policies, *kinds)) for kinds, find in finders.items() if self._has(*kinds)]
-        units = stacked(local_frame(spark, [], _UNIT_SCHEMA), *concurrently(spark, needed))
+        needed = [routes for routes in finders if self._has(*routes)]
+        found = concurrently(spark, [partial(finders[routes], datasets(self.policies, *routes)) for routes in needed])
+        units = stacked(local_frame(spark, [], _UNIT_SCHEMA), *found)
         return written(units) if self._has(*WEEK_ROUTES) else units
 
     @cached_property

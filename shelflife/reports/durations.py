@@ -90,7 +90,10 @@ def safe_durations(planner: Planner, reads: DataFrame) -> DataFrame:
     objects = (
         join_under(stacked(listed, requests), datasets(planner.policies), "target")
         .groupBy(*DATASET, "uri")
-        .agg(*(F.max(name).alias(name) for name in [*listed.columns[1:], "read_at"]), F.expr("count(read_id) AS n_reads"))
+        .agg(
+            *(F.max(name).alias(name) for name in ("size_bytes", "time_created", "read_at")),
+            F.expr("count(read_id) AS n_reads"),
+        )
     )
     undated = "route = 'AGED_FILES' AND (size_bytes IS NULL OR read_at < time_created)"
     of_dataset = f"OVER (PARTITION BY {', '.join(DATASET)})"
@@ -104,7 +107,9 @@ def safe_durations(planner: Planner, reads: DataFrame) -> DataFrame:
             F.expr(f"sum(if({undated}, n_reads, 0)) AS n_undated"),
         )
         .selectExpr(
-            "*", f"int(max(read_days) {of_dataset}) AS oldest_read_days", f"sum(n_undated) {of_dataset} AS n_undated_reads"
+            "*",
+            f"int(max(read_days) {of_dataset}) AS oldest_read_days",
+            f"sum(n_undated) {of_dataset} AS n_undated_reads",
         )
         .where("oldest_read_days IS NOT NULL OR n_undated_reads > 0")
     )

@@ -53,7 +53,8 @@ class ChangeLog:
 
     def _compact(self, batch_id: int, folders: list[str]) -> None:
         base_bytes, *change_bytes = (files.total_bytes(self.spark, folder) for folder in folders)
-        kind, parts = ("merged", folders) if sum(change_bytes) >= MERGE_AT_SHARE * base_bytes else ("folded", folders[1:])
+        is_enough = sum(change_bytes) >= MERGE_AT_SHARE * base_bytes
+        kind, parts = ("merged", folders) if is_enough else ("folded", folders[1:])
         self._own.remove(lambda folder: folder not in folders)
         self._commit(latest_per_key(self._open(*parts), self.key, self.order), batch_id, kind)
 

@@ -128,7 +128,8 @@ def partition_locations(spark: SparkSession, table: str) -> dict[str, str | None
     identifier = spark._jvm.org.apache.spark.sql.catalyst.TableIdentifier(name, spark._jvm.scala.Some(database))
     specs = {frozenset(_levels(spec)): spec for (spec,) in partition_specs(spark, table).collect()}
     located = {}
-    for entry in _as_records(spark, _session_catalog(spark).listPartitions(identifier, spark._jvm.scala.Option.empty())):
+    entries = _session_catalog(spark).listPartitions(identifier, spark._jvm.scala.Option.empty())
+    for entry in _as_records(spark, entries):
         levels = frozenset((column.lower(), value or NULL_PARTITION) for column, value in entry["spec"].items())
         if levels in specs:
             located[specs[levels]] = _storage_folder(entry["storage"]["locationUri"])

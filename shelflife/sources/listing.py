@@ -102,7 +102,8 @@ def _walk(queue: deque[tuple[str, str]], lister: Lister, seconds: float) -> Iter
                 elif is_late and child.size_bytes is None:
                     yield {"root": root, "uri": child.uri, "unvisited": True}
                 elif file := described(child):
-                    yield {"root": root, "uri": file.uri, "size_bytes": file.size_bytes, "time_created": file.written_at}
+                    details = {"size_bytes": file.size_bytes, "time_created": file.written_at}
+                    yield {"root": root, "uri": file.uri} | details
         except OSError as error:
             yield {"root": root, "uri": uri, "size_bytes": 0, "error_text": str(error)}
         if uri.endswith("/") and time.monotonic() > deadline:

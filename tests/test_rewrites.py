@@ -49,7 +49,8 @@ def test_archiving_completes_a_broken_copy_and_doubles_nothing(spark, lake, date
 
 def test_a_stray_sibling_and_padded_levels_lose_and_change_nothing(spark, lake, dates, audit):
     schema = "note string, w string, store string"
-    rows = [("a", week, store) for week in ("202551", "0202552", "202552.1", "202602") for store in ("007", "7", "é [*]", None)]
+    weeks = ("202551", "0202552", "202552.1", "202602")
+    rows = [("a", week, store) for week in weeks for store in ("007", "7", "é [*]", None)]
     live, archive = lake.add_folder("live", local_frame(spark, rows, schema), ["w", "store"]), lake.uri("archive")
     archive_expired_weeks(Entry(live, "week", "2", "w", "cal"), archive, LISTED_AT, lake, audit, dates)
     assert bag(spark.read.schema(schema).parquet(archive)) == Counter(rows[:8])

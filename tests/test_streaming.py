@@ -56,7 +56,8 @@ def test_a_change_log_skips_repeated_batches_and_survives_compaction(spark, tmp_
 
 def test_a_change_log_stays_bounded_and_rewrites_its_base_only_for_enough_change(spark, tmp_path):
     def rows(count: int, version: int):
-        return spark.range(count, numPartitions=1).selectExpr("id AS key", f"{version} AS version", "md5(string(id)) AS x")
+        ids = spark.range(count, numPartitions=1)
+        return ids.selectExpr("id AS key", f"{version} AS version", "md5(string(id)) AS payload")
 
     def folders(kind: str = "*") -> list[str]:
         return sorted(path.name for path in tmp_path.glob(f"*-{kind}"))

@@ -37,7 +37,8 @@ OBJECTS = [
     listed("gs://b/wh/shared/part", 200, size=1024),
     listed("gs://c/loose/part", 200, size=2048),
 ]
-STORED = {"db_name": "db", "table_type": "EXTERNAL", "is_temporary": False, "created_time": "Mon Jan 05 14:03:09 UTC 2026"}
+OLD = "Mon Jan 05 14:03:09 UTC 2026"
+STORED = {"db_name": "db", "table_type": "EXTERNAL", "is_temporary": False, "created_time": OLD}
 TABLES = [
     STORED | {"table_id": 1, "table_name": "orders", "location": "gs://b/wh/orders"},
     STORED | {"table_id": 2, "table_name": "tmp_a", "location": "gs://b/wh/shared"},
@@ -102,12 +103,16 @@ CASES = {
             ("TOTAL", None, None, 8, 7, 1 + 4 + 16 + 128 + 256 + 512 + 1024, 70),
         ],
     ),
-    "exclusive_impact": ("policy_id <= 6", "policy_id, n_bytes", [(1, 5), (2, 0), (3, 16), (4, 0), (5, 1024), (6, 640)]),
+    "exclusive_impact": (
+        "policy_id <= 6",
+        "policy_id, n_bytes",
+        [(1, 5), (2, 0), (3, 16), (4, 0), (5, 1024), (6, 640)],
+    ),
     "recursive_delete_roots": (
         "true",
         "delete_name, kind",
         [("files/old", "FILE"), ("files/legal/", "DIRECTORY"), ("days/d=20260301/", "DIRECTORY")]
-        + [(f"wh/{name}/", "DIRECTORY") for name in ("orders/w=202607", "orders/w=202608", "orders/w=202609", "shared")],
+        + [("wh/shared/", "DIRECTORY"), *((f"wh/orders/w={week}/", "DIRECTORY") for week in (202607, 202608, 202609))],
     ),
     "collateral_data_loss": (
         "true",
@@ -147,7 +152,11 @@ CASES = {
     "wipeout_guard": ("true", "policy_id, reason, n_units", [(5, "ALL_EXPIRED", 1)]),
     "loose_path_rule_diff": ("policy_id = 3", "verdict, size_bytes", [("LOOSE_ONLY", 32)]),
     "latest_partition_order_check": ("true", "policy_id, text_latest, agrees", [(4, "w=202610", True)]),
-    "week_window_health": ("true", "policy_id, cutoff_week, n_missing, weeks_behind", [(4, 202609, 0, 2), (6, 202610, 0, 2)]),
+    "week_window_health": (
+        "true",
+        "policy_id, cutoff_week, n_missing, weeks_behind",
+        [(4, 202609, 0, 2), (6, 202610, 0, 2)],
+    ),
     "unexpirable_objects": (
         "true",
         "policy_id, reason, n_bytes",
@@ -169,7 +178,11 @@ CASES = {
         "run_stamp, n_deleted, n_failed, bytes_freed, succeeded",
         [("260304", 1, 0, 5, True), ("260311", 1, 1, 4, False)],
     ),
-    "failed_delete_retries": ("true", "unit, n_failures, last_error", [("gs://b/files/old", 1, "denied: gs://b/files/old")]),
+    "failed_delete_retries": (
+        "true",
+        "unit, n_failures, last_error",
+        [("gs://b/files/old", 1, "denied: gs://b/files/old")],
+    ),
     "failure_causes": ("true", "cause, n_units, failing_since", [("denied: <uri>", 1, days_ago(7))]),
     "deletion_verification": ("true", "unit, finding, n_bytes", [("gs://b/files/legal", "STILL_THERE", 4)]),
     "reads_after_deletion": ("true", "policy_id, n_reads, last_miss", [(1, 1, days_ago(2))]),
@@ -186,7 +199,11 @@ CASES = {
         "column_name, n_values, min_value, max_value, n_bytes",
         [("d", 3, "20260301", "soon", 16 + 32 + 64), ("w", 4, "202607", "202610", 128 + 256 + 512)],
     ),
-    "partition_spec_values": ("part_value = '202608'", "level_no, column_name, as_number, as_date", [(1, "w", 202608, None)]),
+    "partition_spec_values": (
+        "part_value = '202608'",
+        "level_no, column_name, as_number, as_date",
+        [(1, "w", 202608, None)],
+    ),
     "policy_target_check": (
         "policy_id >= 6",
         "policy_id, finding, calendar_found, is_error",
