@@ -19,7 +19,7 @@ from shelflife.plans.survivors import surviving_catalog
 from shelflife.session import concurrently, fresh_folder
 from shelflife.sinks.audit import Audit
 from shelflife.sinks.store import Store
-from shelflife.sinks.tables import commit_once, write_once
+from shelflife.sinks.tables import commit_once, write_once, written
 from shelflife.sources.snapshot import Snapshot
 
 _LISTINGS = ("fiscal_dates", "lake_objects", "catalog_tables", "catalog_partitions")
@@ -38,22 +38,17 @@ def _balance(listing: str, before: DataFrame, after: DataFrame, scope: str, size
     )
 
 
-def _published(like: DataFrame, part: str, path: str) -> DataFrame:
-    """Make one partition of a written table a table of its own, and open it with the columns of ``like``."""
-    spark = like.sparkSession
-    if files.exists(spark, part):
-        files.rename(spark, part, path)
-    files.make_folder(spark, path)
-    return spark.read.schema(like.schema).parquet(path)
-
-
 def _apply_to_objects(lake: Snapshot, planner: Planner, folder: str) -> DataFrame:
-    """Judge each object once, and write the manifest and the survivors in that same pass."""
-    objects = lake.table("lake_objects")
-    judged = manifest(planner, objects.columns, how="left").selectExpr("*", "policy_id IS NOT NULL AS removed")
-    commit_once(judged, f"{folder}/objects", partition_by=("removed",))
-    removed = _published(judged.drop("removed"), f"{folder}/objects/removed=true", f"{folder}/manifest")
-    survivors = _published(objects, f"{folder}/objects/removed=false", f"{folder}/surviving_objects")
+    """Judge each object in one pass over the listing. Manifest and survivors are the two parts of the result."""
+    columns = lake.table("lake_objects").columns
+    judged = written(manifest(planner, columns, how="left"))
+    removed, survivors = concurrently(
+        lake.spark,
+        [
+            lambda: write_once(judged.where("policy_id IS NOT NULL"), f"{folder}/manifest"),
+            lambda: write_once(judged.where("policy_id IS NULL").select(*columns), f"{folder}/surviving_objects"),
+        ],
+    )
     # The two tables share out the distinct objects, so counting them spares another shuffle of the listing.
     return _balance("OBJECTS", stacked(removed, survivors), survivors, "bucket_name", "size_bytes")
 
