@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import os
 import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -10,7 +11,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflife.functions.clock import in_utc, run_stamp
+from shelflife.functions.clock import RUN_TIME_VARIABLE, in_utc, run_stamp
 from shelflife.jobs.archive import archive_expired_weeks, restore_kept_weeks
 from shelflife.jobs.conformance import check_store
 from shelflife.jobs.deletes import Pace
@@ -174,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelflife", description="Data retention for a lake and its catalog.")
     commands = parser.add_subparsers(dest="command", required=True)
     common = argparse.ArgumentParser(add_help=False)
-    now = datetime.now(UTC).replace(microsecond=0)
+    now = os.environ.get(RUN_TIME_VARIABLE) or datetime.now(UTC).replace(microsecond=0)
     common.add_argument("--run-time", type=_moment, default=now, help="an ISO time, in UTC unless it names a zone")
     common.add_argument("--hive", action="store_true", help="use the Hive metastore as the catalog")
 
