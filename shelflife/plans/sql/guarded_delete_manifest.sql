@@ -18,4 +18,5 @@ SELECT bucket_name, object_name, size_bytes,
             WHEN uri IN (FROM in_use) THEN 'LIVE_TABLE' ELSE 'DELETE' END AS verdict,
        min(policy_id) FILTER (guarded) AS policy_id
 FROM judged
+WHERE uri IS NOT NULL
 GROUP BY bucket_name, object_name, size_bytes, uri
