@@ -98,10 +98,6 @@ def _week_planner(
     return planner
 
 
-def _plain_uri(escaped: str) -> str:
-    return unquote(files.canonical(escaped))
-
-
 def _expired_files(planner: LivePlanner) -> DataFrame:
     """Every listed file of an expired week, with its ``folder``. Markers and checksums say nothing of their own."""
     expired = planner.verdicts(planner.units).where("expired")
@@ -120,11 +116,11 @@ class _Mirror:
     archived one would be deleted as if it had been copied.
     """
 
-    def __init__(self, audit: Audit, target: str, folders: list[str], archive: str):
+    def __init__(self, audit: Audit, target: str, folders: list[str], any_file: str, archive: str):
         self._spark, self._sealed = audit.spark, f"{audit.state_dir}/sealed_files"
         self._target, self._folders, self._archive = target, folders, archive
         inferred = self._spark.read.option("basePath", target).parquet(*self._stored(folders), mergeSchema=True)
-        directories = _plain_uri(inferred.inputFiles()[0]).removeprefix(target).split("/")[:-1]
+        directories = any_file.removeprefix(target).split("/")[:-1]
         self._levels = [unquote(name.partition("=")[0]) for name in directories if "=" in name]
         as_text = [StructField(name, StringType()) for name in self._levels]
         self._schema = StructType([*inferred.drop(*self._levels).schema, *as_text])
@@ -156,7 +152,7 @@ class _Mirror:
 
 def _delete_verified(listed: DataFrame, read: list[str], weeks: list[int], store: Store, pace: Pace) -> DataFrame:
     """Delete the listed files that were ``read`` for the verified ``weeks``, and return one record for each folder."""
-    copied = local_frame(listed.sparkSession, [(_plain_uri(uri),) for uri in read], "subject string")
+    copied = local_frame(listed.sparkSession, [(unquote(files.canonical(uri)),) for uri in read], "subject string")
     judged = checkpointed(
         listed.join(copied.selectExpr("subject", "true AS copied"), "subject", "left").withColumn(
             "verified", F.col("week_id").isin(weeks) & F.expr("is_marker OR copied IS NOT NULL")
@@ -205,7 +201,8 @@ def archive_expired_weeks(
         if not listed.isEmpty():
             audit.append(_delete_verified(listed, [], [], store, pace))
         return
-    mirror = _Mirror(audit, listed.first().target, folders, files.qualified(spark, archive))
+    first = listed.where(is_visible).first()
+    mirror = _Mirror(audit, first.target, folders, first.uri, files.qualified(spark, archive))
     copies = copy_weeks(mirror.originals, mirror.unsealed_copies, mirror.append, column)
     _record(audit, archive, column, copies, "ARCHIVED")
     verified = [week for week, copy in copies.items() if copy.verified]

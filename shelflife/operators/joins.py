@@ -19,6 +19,8 @@ from shelflife.sinks.tables import written
 MEASURED_ALLOWANCE = 8
 # A key with no more rows than this is never split.
 ROWS_PER_SALT = 500_000
+# Salts are dealt to tasks by a hash, so several small ones spread more evenly than one large one.
+SALTS_PER_SHARE = 4
 
 
 def _plain_bytes(frame: DataFrame) -> str:
@@ -64,8 +66,7 @@ def _hot_keys(counts: DataFrame) -> DataFrame:
     n_tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = max(ROWS_PER_SALT, math.ceil((counts.agg(F.sum("n_rows")).first()[0] or 0) / n_tasks))
     salts = counts.groupBy("_key").agg(F.expr(f"int(ceil(sum(n_rows) / {share})) AS _salts"))
-    # Salts are dealt to tasks by a hash, so several small ones spread more evenly than a few large ones.
-    return checkpointed(salts.where("_salts > 1").selectExpr("_key", "4 * _salts AS _salts"))
+    return checkpointed(salts.where("_salts > 1").selectExpr("_key", f"{SALTS_PER_SHARE} * _salts AS _salts"))
 
 
 def _salted(rows: DataFrame, partners: DataFrame, counts: DataFrame, on: list[str], how: str) -> DataFrame:
