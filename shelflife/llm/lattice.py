@@ -6,6 +6,7 @@ the lattice of a text is the chain of the lattices of its words, and each distin
 
 import math
 from collections.abc import Iterator
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -106,11 +107,19 @@ class _FrequentWords:
         }
 
 
+def _most_frequent(lexicon: DataFrame, at_most: int) -> pa.Table:
+    """The words of as many frequency bands as fit, from the top. A histogram spares a sort of all words."""
+    words = lexicon.where(F.length("word").between(1, BROADCAST_WORD_BYTES))
+    band = F.floor(32 * F.col("log_count"))
+    bands = sorted(words.groupBy(band).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in bands)
+    too_low = next((number for (number, _), total in zip(bands, totals) if total > at_most), -1)
+    return words.where(band > too_low).select("word", *MEASURES).toArrow()
+
+
 def _document_sums(rows: DataFrame, lexicon: DataFrame, broadcast_words: int) -> DataFrame:
     """For each distinct row, its number of ``words`` and the sums of their ``MEASURES``."""
-    candidates = lexicon.where(F.length("word").between(1, BROADCAST_WORD_BYTES))
-    frequent = written(candidates.orderBy(F.desc("count"), "word").limit(broadcast_words).select("word", *MEASURES))
-    shared = PerWorker(rows.sparkSession, _FrequentWords, frequent.toArrow())
+    shared = PerWorker(rows.sparkSession, _FrequentWords, _most_frequent(lexicon, broadcast_words))
     tallies = map_texts(
         rows.withColumn("version", F.xxhash64("text")),
         lambda batch: shared.get().tally(batch),
