@@ -4,13 +4,15 @@ Each stage takes the documents that the one before has kept. All but the last re
 The operators say what becomes of nulls, repeated rows and empty tables; further columns pass through unchanged.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.llm import exact_dedup, quality, queries, secret_scan, simhash
 from shelflife.llm.corpus import read_table
 from shelflife.llm.secret_examples import starter_findings
-from shelflife.session import fresh_folder
+from shelflife.session import build_session, fresh_folder
 from shelflife.sinks.tables import write_table
 
 
@@ -58,3 +60,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), output_dir, name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a folder in which each stage is written as a new table")
+    options = parser.parse_args()
+    pieces = run(build_session(), options.data_dir, options.output_dir)
+    totals = pieces.selectExpr("count_if(piece = 0)", "coalesce(sum(length), 0)", "count_if(offset = 0)").first()
+    print("{} documents with {} tokens in {} sequences".format(*totals))
+
+
+if __name__ == "__main__":
+    main()
