@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from shelflife.operators.unions import stacked
 from shelflife.session import saved_with
-from shelflife.sinks.store import Store, Throttled, lister_of
-from shelflife.sources.listing import Lister, describe_file, described, list_objects
+from shelflife.sinks.store import Store, Throttled, lister_of, present_state
+from shelflife.sources.listing import Lister, described, list_objects
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def _carry_out(store: Store, pace: Pace, request: _Request) -> _Result:
         size = _bytes_if_small(lister_of(store), request.location, pace.large_folder)
         if size is None:
             return _Result("LARGE")
-    if request.kind == "FILE" and request.cutoff_time is not None and (file := describe_file(request.location)):
+    if request.kind == "FILE" and request.cutoff_time and (file := present_state(store, request.location)):
         if file.written_at >= request.cutoff_time:
             return _Result("REWRITTEN")
         size = file.size_bytes if size is None else size

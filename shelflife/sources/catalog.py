@@ -131,8 +131,9 @@ def partition_locations(spark: SparkSession, table: str) -> dict[str, str | None
     entries = _session_catalog(spark).listPartitions(identifier, spark._jvm.scala.Option.empty())
     for entry in _as_records(spark, entries):
         levels = frozenset((column.lower(), value or NULL_PARTITION) for column, value in entry["spec"].items())
-        if levels in specs:
-            located[specs[levels]] = _storage_folder(entry["storage"]["locationUri"])
+        # A partition that was added between the two requests has no printed spec.
+        spec = specs.get(levels) or "/".join(f"{column}={value}" for column, value in entry["spec"].items())
+        located[spec] = _storage_folder(entry["storage"]["locationUri"])
     return located
 
 

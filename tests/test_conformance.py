@@ -33,7 +33,7 @@ def faulty_stores(lake) -> dict:
     [
         ("decodes names", {"REMOVES_FILE": 1}),
         ("takes a folder for a prefix", {"SPARES_LONGER_FOLDER_NAME": 1, "SPARES_LONGER_FILE_NAME": 1}),
-        ("has the wrong time zone", {"LISTS_TIME_OF_WRITING": 1}),
+        ("has the wrong time zone", {"LISTS_TIME_OF_WRITING": 1, "DATES_FILE_AS_LISTED": 1}),
     ],
 )
 def test_a_faulty_store_fails_just_the_checks_for_its_fault(spark, lake, fault, failing):
@@ -45,5 +45,5 @@ def test_a_faulty_store_fails_just_the_checks_for_its_fault(spark, lake, fault,
 
 def test_the_scratch_lake_passes_on_every_awkward_name(spark, awkward_snapshot):
     checks = {row.check: row for row in store_conformance_check(spark, awkward_snapshot).collect()}
-    assert len(checks) == 11 and all(row.passed for row in checks.values())
+    assert len(checks) == 12 and all(row.passed for row in checks.values())
     assert checks["REMOVES_FILE"].n_cases == run_sql("SELECT DISTINCT * FROM lake_objects", awkward_snapshot).num_rows
