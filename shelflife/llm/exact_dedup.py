@@ -52,7 +52,9 @@ class _Entry:
 
 def _normalised(docs: DataFrame) -> DataFrame:
     content = F.regexp_replace(F.col("text").cast("string"), UNEVEN_SPACE, " ").cast("binary")
-    return texts(docs).select("doc_id", content.alias("content")).withColumn("digest", F.unhex(F.sha2("content", 256)))
+    # A digest that cannot be null keeps the optimizer from computing it a second time for a join's null check.
+    digest = F.coalesce(F.unhex(F.sha2("content", 256)), F.lit(b""))
+    return texts(docs).select("doc_id", content.alias("content")).withColumn("digest", digest)
 
 
 def _in_batches(rows: Iterable[dict], types: dict) -> Batches:
