@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyarrow import fs
@@ -78,16 +79,22 @@ class ScratchLake:
     def drop_partitions(self, spark: SparkSession, table: str, specs: list[str]) -> None:
         self._own_database(table)
         if describe_table(spark, table).table_type == "MANAGED":
-            # The catalog will remove their files, wherever those lie.
-            locations = partition_locations(spark, table)
-            for spec in locations.keys() & set(specs):
-                self._own(locations[spec])
+            self._check_managed(partition_locations(spark, table), set(specs))
         spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS {', '.join(map(partition_clause, specs))}")
 
     def relocate_table(self, spark: SparkSession, table: str, folder: str) -> None:
         self._own_database(table)
         spark.sql(f"ALTER TABLE {quoted(table)} SET LOCATION {literal(self._own(folder))}")
 
+    def _check_managed(self, locations: dict[str, str | None], going: set[str]) -> None:
+        """The catalog removes the files of managed partitions wherever they lie, even with those of others inside."""
+        staying = sorted(f"{locations[spec]}/" for spec in locations.keys() - going)
+        for spec in locations.keys() & going:
+            folder = f"{self._own(locations[spec])}/"
+            nearest = bisect_left(staying, folder)
+            if nearest < len(staying) and staying[nearest].startswith(folder):
+                raise PermissionError(f"{folder} also holds a partition that stays")
+
     def _own_database(self, table: str) -> None:
         if table.partition(".")[0] not in self._databases:
             raise PermissionError(f"{table} is not a table of the scratch lake")

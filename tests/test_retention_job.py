@@ -172,6 +172,13 @@ def test_a_partition_that_shares_its_location_takes_no_kept_file_with_it(spark,
     assert run.audit.records().where(f"unit = '{table}/w=2'").first().error_text.endswith(f"{table}/w=202602")
 
 
+def test_a_rehearsal_refuses_a_managed_partition_that_encloses_a_kept_one(spark, lake, apply):
+    table = weekly_table(spark, lake, external=False)
+    spark.sql(f"ALTER TABLE {table} ADD PARTITION (w = 1) LOCATION '{describe_table(spark, table).location}'")
+    assert outcomes(apply((table, "week", 2, "w"))) == {"DELETED": 3, "FAILED": 1}
+    assert spark.table(table).where("w > 1").count() == 2
+
+
 def test_a_dropped_table_takes_no_files_of_a_table_in_another_database_with_it(spark, lake, apply):
     kept, sandbox = weekly_table(spark, lake, external=False), lake.add_database(spark)
     home, old = describe_table(spark, kept).location, f"TBLPROPERTIES ('{CREATED_AT_PROPERTY}' = '2020-01-01')"
