@@ -5,6 +5,7 @@ are compared; see Manku et al., "Detecting Near-Duplicates for Web Crawling" (20
 for the bits that vary there. So a crowded bucket is split into blocks again, and no link is ever lost.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import pairwise
 
@@ -28,7 +29,6 @@ HASH_SEED = 42
 BUCKET_ROWS = 8192
 SHINGLES_AT_ONCE = 1 << 16
 ROWS_AT_ONCE = 128
-LINKS_AT_ONCE = 1 << 18
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
@@ -87,20 +87,37 @@ def _in_buckets(prints: DataFrame, masks: Column) -> DataFrame:
     return members.withColumn("block", F.expr("fingerprint & mask"))
 
 
+def _connected_groups(prints: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """The places of each group of two or more fingerprints that chains of close ones connect.
+
+    A group grows by comparing its members with the fingerprints that no group has yet. So no pair is ever listed,
+    and a bucket of near copies costs less than one of unrelated texts.
+    """
+
+    def are_close(rows: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(prints[rows, None] ^ prints[unseen]) <= max_distance
+
+    unseen = np.arange(len(prints))
+    while len(unseen) > 1:
+        seeds = unseen[:ROWS_AT_ONCE]
+        unseen = np.concatenate([seeds[are_close(seeds).sum(axis=1) > 1], unseen[ROWS_AT_ONCE:]])
+        while len(unseen) and unseen[0] <= seeds[-1]:
+            group, unseen, done = unseen[:1], unseen[1:], 0
+            while len(frontier := group[done : done + ROWS_AT_ONCE]):
+                reached = are_close(frontier).any(axis=0)
+                group, unseen, done = np.concatenate([group, unseen[reached]]), unseen[~reached], done + len(frontier)
+            yield group
+
+
 def _verified_links(batch: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    """Compare the fingerprints of each bucket, and keep just enough of the close pairs to connect them all."""
+    """Just enough edges to connect the groups of all buckets in a batch."""
     ids, prints = batch["doc_id"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64)
-    links, fresh = [np.empty((2, 0), np.int64)], 0
+    links = [np.empty((2, 0), np.int64)]
     for start, end in pairwise(run_bounds(batch["mask"].to_numpy(), batch["block"].to_numpy()).tolist()):
-        for first in range(start, end - 1, ROWS_AT_ONCE):
-            some, later = prints[first : min(first + ROWS_AT_ONCE, end)], prints[first:end]
-            pairs = np.nonzero(np.bitwise_count(some[:, None] ^ later) <= max_distance)
-            if len(pairs[0]) > len(some):
-                links.append(ids[first + np.array(pairs)])
-                fresh += len(pairs[0])
-            if fresh > LINKS_AT_ONCE:
-                links, fresh = [np.array(as_stars(*np.hstack(links)))], 0
-    return pa.record_batch(list(as_stars(*np.hstack(links))), names=["node", "root"])
+        for group in _connected_groups(prints[start:end], max_distance):
+            links.append(ids[start + np.array([group[1:], group[:-1]])])
+    nodes, roots = as_stars(*np.hstack(links))
+    return pa.record_batch({"node": nodes, "root": roots})
 
 
 def _links(prints: DataFrame, total: int, max_distance: int, bucket_rows: int) -> DataFrame:
@@ -160,4 +177,5 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """The row with the least id, with all its columns, of each group of near duplicates."""
-    return keep_documents(docs, near_duplicates(docs, shingle_words, max_distance).where("doc_id = component_id"))
+    found = near_duplicates(docs, shingle_words, max_distance)
+    return keep_documents(docs, found.where("doc_id = component_id"))
