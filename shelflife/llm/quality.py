@@ -82,22 +82,21 @@ def _measures_of(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _estimate_prior(measured: DataFrame, centre: np.ndarray, spread: np.ndarray) -> float:
-    """The share of good documents, as the ratio of all to trusted ones in a region where bad ones hardly occur.
+    """The share of good documents, from a region in which bad ones hardly occur: where no measure reaches a knot.
 
-    The regions are boxes around the centre, and the one with the least upper confidence bound is taken. See Garg et
-    al., "Mixture Proportion Estimation and PU Learning: A Modern Approach" (2021). None reaches beyond the first
-    knot, so ordinary documents never add a negative risk that could pay for accepting bad ones.
+    All documents are less often ordinary than trusted ones, by just that share; see Scott, "A Rate of Convergence
+    for Mixture Proportion Estimation" (2015). A prior that is too high gives good documents a negative risk, which
+    pays for accepting bad ones, so the estimate is lowered by two standard errors.
     """
     scales = zip(MEASURES, centre.tolist(), spread.tolist())
     deviation = F.greatest(*(F.abs(F.col(name) - mean) / unit for name, mean, unit in scales))
-    box = (F.ceil(4 * F.least(deviation, F.lit(float(KNOTS[1])))) / 4).alias("box")
-    boxes = np.array(sorted(measured.groupBy(box).agg(F.count("*"), F.count_if("trusted")).collect()))
-    totals = boxes[:, 1:].sum(axis=0)
-    shares = (np.cumsum(boxes[:, 1:], axis=0) / totals)[boxes[:, 0] <= KNOTS[0]]
-    noise = (totals**-0.5).sum()
-    inhabited = shares[shares[:, 1] > 0]
-    of_everyone, of_trusted = min(inhabited, key=lambda share: (share[0] + noise) / share[1], default=(1, 1))
-    return min(float(of_everyone / of_trusted), 1.0)
+    ordinary = (deviation <= float(KNOTS[0])).cast("int")
+    of_everyone, of_trusted, trusted = measured.agg(
+        F.avg(ordinary), F.avg(F.when(F.col("trusted"), ordinary)), F.count_if("trusted")
+    ).first()
+    # The region was drawn around the trusted documents. Even if it holds all n of them, it may miss the next.
+    at_most = min(of_trusted + 2 * math.sqrt(of_trusted * (1 - of_trusted) / trusted), trusted / (trusted + 1))
+    return of_everyone / at_most if of_everyone < at_most else 1.0
 
 
 def _summed(measured: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
@@ -153,7 +152,7 @@ def _newton_step(first: _Quadratic, second: _Quadratic) -> tuple[np.ndarray, flo
 def fit_quality_model(measured: DataFrame, prior: float = 1.0) -> QualityModel:
     """Learn from the table of :func:`measure_documents`.
 
-    The share of good documents is estimated. As the estimate is an upper bound, a given ``prior`` can only lower it.
+    The share of good documents is estimated. No greater one fits the data, so a given ``prior`` can only lower it.
     Without a trusted document there is nothing to learn: every text then scores 0.5, and none is rejected.
     """
     kinds = ("avg({}) FILTER (WHERE trusted)", "var_pop({}) FILTER (WHERE trusted)", "var_pop({})")
