@@ -21,10 +21,8 @@ DICTIONARY = (
     "test", "the", "this", "todo", "token", "true", "type", "user", "usr", "value", "with", "xxxx", "your",
 )
 # Neighbouring words that announce a credential, a harmless identifier, and a mere illustration.
-CREDENTIAL_WORDS = (
-    "basic|bearer|credential|passphrase|passw|pwd|secret|token|(?:access|api|auth|private|signing)[ _-]?key"
-)
-IDENTIFIER_WORDS = "checksum|commit|digest|etag|guid|hash|id|integrity|md5|revision|sha[0-9]*|uuid|version"
+CREDENTIAL_WORDS = "basic|bearer|credential|key(?![a-z])|passphrase|passw|pwd|secret|token"
+IDENTIFIER_WORDS = "base64|checksum|commit|digest|etag|guid|hash|id|integrity|md5|revision|sha[0-9]*|uuid|version"
 ILLUSTRATION_WORDS = "demo|dummy|e\\.g\\.|fake|for example|placeholder|sample|such as"
 # Parts of the paths of samples, of lists of checksums, and of settings.
 SAMPLE_PATHS = "(?<![a-z])(?:docs?|examples?|fixtures?|mocks?|readme|samples?|specs?|tests?|tutorials?)(?![a-z])"
@@ -38,10 +36,10 @@ _KEY_FILE = (
     r"(?:(?:[\sA-Za-z0-9+/=]|\\n){0,40}+-----END [A-Z ]{11,51}-----)?"
 )
 _BEFORE_URL_PASSWORD = r"://[^\s:/@]{0,64}+:"
-_ASSIGNMENT = r"""[:=](?!//) ?["']?"""
+_ASSIGNMENT = r"""[:=](?!//)[=>]?+[ \t]{0,16}+["']?"""
 _START_OF_LONG_TOKEN = r"(?<![\w+/-])(?=[\w+/-]{16})"
 _TOKEN = r"[\w+/-]++(?:\.[\w-]{16,}+)*+={0,2}"
-_PLAIN_WORD_OR_NAME = r"""[A-Z]?[a-z]*+(?![\w+/-])|[A-Za-z_-]++["']? ?[:=]"""
+_PLAIN_WORD_OR_NAME = r"""[A-Z]?[a-z]*+(?![\w+/-])|[A-Za-z_-]++["']?[ \t]{0,16}+[:=]"""
 _ISSUED = "|".join(ISSUER_PREFIXES)
 
 # Deliberately wide: key files, passwords in URLs, any assigned value, and any long token that is no plain word.

@@ -39,6 +39,8 @@ def made_up(seed: int) -> tuple[list[tuple[str, str]], list[str]]:
         ("{}", key_file),
         ("password={}", drawn(HEX, 18)),
         ('a@mail.example.com token = "{}"', drawn(HEX, 40)),
+        ("password   => '{}'", drawn(BASE62, 12)),
+        ('key := "{}"', drawn(HEX, 32)),
         ("SERVICE_SECRET_ACCESS_KEY={}", drawn(BASE62 + "/+", 40)),
         ("url: mysql://root:{}@db/main", drawn(BASE62, 14)),
         ("https://host/v1?page=1&api_key={}&lang=en", drawn(BASE62, 32)),
@@ -46,6 +48,8 @@ def made_up(seed: int) -> tuple[list[tuple[str, str]], list[str]]:
     harmless = [
         f"commit {drawn(HEX, 40)}",
         f"order {drawn(string.digits, 16)}",
+        f"data:image/png;base64,{drawn(BASE62, 300)}==",
+        "partition_key = customer_id",
         "password=${DATABASE_PASSWORD}",
         'api_key = "your_api_key_here"',
         "token: xxxxxxxxxxxxxxxxxxxxxxxx",
