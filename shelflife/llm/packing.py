@@ -16,7 +16,7 @@ from shelflife.llm.bpe import shared_encoder
 from shelflife.llm.corpus import texts
 from shelflife.llm.spread import by_shard
 
-# Each shard is packed on its own. At this size that costs about one sequence in ten thousand.
+# Each shard is packed on its own. At this size that costs only a few sequences for each shard.
 DOCUMENTS_PER_SHARD = 100_000
 
 

@@ -40,8 +40,8 @@ def stream_ids(vocabulary: Vocabulary, characters: Iterable[str]) -> Iterator[in
 
     The window holds the boundaries from which a piece may still be under way, so it is no longer than the longest
     piece. Their back pointers form a tree. Whenever its root is closed and has one follower, all surviving paths
-    converge on that follower, and the piece that leads to it is committed. Of equally likely paths, the one with
-    the longer last piece wins.
+    converge on that follower, and the piece that leads to it is committed. They stay apart for long only in a run
+    of one repeated pattern. Of equally likely paths, the one with the longer last piece wins.
     """
     trie = vocabulary.trie
     root = newest = _Boundary(0.0, None, ())

@@ -1,14 +1,19 @@
-"""The vocabulary files that the tests share."""
+"""The vocabulary files that the tests share, and how examples are generated."""
 
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 from sentencepiece import sentencepiece_model_pb2
 
 from shelflife.llm.corpus import tokenizer_file
 from shelflife.llm.queries import BYTE_VOCABULARY, PIECE_VOCABULARY
 from shelflife.llm.vocabulary import Vocabulary
 
+# The same examples in every run, however busy Spark keeps the machine.
+settings.register_profile("steady", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("steady")
+
 
 @pytest.fixture(scope="session")
 def byte_model() -> str:

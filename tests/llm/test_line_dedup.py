@@ -1,6 +1,6 @@
 """Patience diff, and which lines a document loses to earlier ones."""
 
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from shelflife.llm import queries
@@ -30,7 +30,6 @@ def longest_common_length(left: list, right: list) -> int:
     return row[-1]
 
 
-@settings(deadline=None)
 @given(st.lists(st.integers(0, 6)), st.lists(st.integers(0, 6)))
 def test_an_alignment_pairs_equal_items_in_order_and_leaves_no_pair_in_a_gap(left, right):
     matches = align(left, right)
@@ -39,7 +38,6 @@ def test_an_alignment_pairs_equal_items_in_order_and_leaves_no_pair_in_a_gap(lef
         assert i < i_next and j < j_next and not set(left[i + 1 : i_next]) & set(right[j + 1 : j_next])
 
 
-@settings(deadline=None)
 @given(st.lists(st.integers(0, 20), unique=True), st.lists(st.integers(0, 20), unique=True))
 def test_unique_items_are_aligned_as_well_as_they_can_be(left, right):
     assert len(align(left, right)) == longest_common_length(left, right)

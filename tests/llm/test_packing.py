@@ -61,7 +61,7 @@ def sequence_sizes(rows: list) -> list[int]:
     return sizes
 
 
-@settings(deadline=None, max_examples=400)
+@settings(max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1))
 def test_ids_by_chunks_are_those_of_whole_texts(encoders, values):
     encoder, tokenizer = encoders
@@ -70,7 +70,6 @@ def test_ids_by_chunks_are_those_of_whole_texts(encoders, values):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
-@settings(deadline=None)
 @given(st.lists(st.integers(1, 16)), st.sampled_from([16, 17, 31]))
 def test_the_segment_tree_finds_the_tightest_bin(lengths, capacity):
     bins, rooms = OpenBins(capacity), {}
