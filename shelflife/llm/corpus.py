@@ -6,6 +6,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelflife.operators.joins import Lookup
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -25,11 +27,22 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row, with all its columns, for each ``doc_id`` in ``kept``: of repeated ids the one with the least text."""
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept.select("doc_id"), "doc_id", "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return rows.withColumn("place", place).where("place = 1").select("row.*")
+def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that are ``kept`` by ``verdicts``, which has a row for each of theirs.
+
+    Of rows with the same id only the one with the least text stays. Texts are shuffled only if the ids that go are
+    measured to be too many to broadcast.
+    """
+    by_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    exceptions = Lookup(by_id.where("NOT kept OR rows > 1").drop("rows"))
+    ids = F.broadcast(exceptions.frame) if exceptions.fits else exceptions.frame
+    rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    kept = rows.join(ids, "doc_id", "left_anti")
+    if not exceptions.frame.where("kept").isEmpty():
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+        repeated = rows.join(ids.where("kept"), "doc_id", "left_semi").withColumn("place", place)
+        kept = kept.union(repeated.where("place = 1").drop("place"))
+    return kept.select("row.*")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

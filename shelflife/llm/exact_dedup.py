@@ -202,4 +202,4 @@ def exact_duplicates(docs: DataFrame, index_path: str | None = None) -> DataFram
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row, with all its columns, of each group of equal texts."""
-    return keep_documents(docs, exact_duplicates(docs).where("kept"))
+    return keep_documents(docs, exact_duplicates(docs))

@@ -178,4 +178,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the least id, with all its columns, of each group of near duplicates."""
     found = near_duplicates(docs, shingle_words, max_distance)
-    return keep_documents(docs, found.where("doc_id = component_id"))
+    return keep_documents(docs, found.selectExpr("doc_id", "doc_id = component_id AS kept"))

@@ -1,16 +1,18 @@
-"""The helpers that cut batches, split words and spread keys."""
+"""The helpers that cut batches, split words, spread keys and apply verdicts."""
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+import pytest
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelflife.llm.batches import slices, streamed_groups, whole_groups
 from shelflife.llm.chunks import ChunkEncoder
+from shelflife.llm.corpus import keep_documents
 from shelflife.llm.spread import salted_join
 from shelflife.llm.words import split_words
-from tests.llm.corpora import words_of
+from tests.llm.corpora import documents, tuples, words_of
 
 KEYS = [[1, 1], [], [1, 2, 2], [2], [3, 4]]
 
@@ -19,7 +21,6 @@ def key_batches():
     return (pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in KEYS)
 
 
-@settings(deadline=None)
 @given(st.lists(st.text("aZÉ \t\n\v\x1c 😀", max_size=12), min_size=1))
 def test_words_are_those_of_a_plain_split(values):
     words = split_words(pa.array(["skipped", *values]).cast(pa.binary())[1:])
@@ -53,7 +54,15 @@ def test_a_cache_that_is_far_too_small_changes_no_id():
         assert ids.tolist() == data.tolist() and bounds.tolist() == [0, size // 2, size]
 
 
-def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark, no_broadcasts):
+@pytest.mark.usefixtures("no_broadcasts")
+def test_verdicts_are_also_applied_when_they_are_too_many_to_broadcast(spark):
+    docs = documents(spark, [(1, "b"), (1, "a"), (2, None), (3, "goes"), (3, "goes"), (None, "nameless")])
+    kept = keep_documents(docs, docs.dropna(subset="doc_id").selectExpr("doc_id", "doc_id < 3 AS kept"))
+    assert tuples(kept) == [(1, "a"), (2, None)]
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
     rows = spark.range(4000).selectExpr("id AS doc_id", "if(id < 3000, 0, id) AS key")
     joined = salted_join(rows, rows.groupBy("key").agg(F.count("*").alias("copies")), ["key"], 4000)
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
