@@ -150,11 +150,10 @@ class _Mirror:
             rows.selectExpr(_FILE).distinct().write.parquet(self._sealed, "append")
 
 
-def _delete_verified(listed: DataFrame, read: list[str], weeks: list[int], store: Store, pace: Pace) -> DataFrame:
+def _delete_verified(listed: DataFrame, read: DataFrame, weeks: list[int], store: Store, pace: Pace) -> DataFrame:
     """Delete the listed files that were ``read`` for the verified ``weeks``, and return one record for each folder."""
-    copied = local_frame(listed.sparkSession, [(unquote(files.canonical(uri)),) for uri in read], "subject string")
     judged = checkpointed(
-        listed.join(copied.selectExpr("subject", "true AS copied"), "subject", "left").withColumn(
+        listed.join(read.selectExpr("subject", "true AS copied"), "subject", "left").withColumn(
             "verified", F.col("week_id").isin(weeks) & F.expr("is_marker OR copied IS NOT NULL")
         )
     )
@@ -206,9 +205,14 @@ def archive_expired_weeks(
     copies = copy_weeks(mirror.originals, mirror.unsealed_copies, mirror.append, column)
     _record(audit, archive, column, copies, "ARCHIVED")
     verified = [week for week, copy in copies.items() if copy.verified]
-    records = checkpointed(_delete_verified(listed, mirror.originals.inputFiles(), verified, store, pace))
-    mirror.seal([folder for (folder,) in records.where("outcome = 'DELETED'").select("location").collect()])
+    uris = [(unquote(files.canonical(uri)),) for uri in mirror.originals.inputFiles()]
+    read = local_frame(spark, uris, "subject string")
+    records = checkpointed(_delete_verified(listed, read, verified, store, pace))
     audit.append(records)
+    # A file that landed between the listing and the copy is archived but still there, so its week is not done yet.
+    unfinished = join_under(read.join(listed, "subject", "left_anti"), records, "location", "subject")
+    done = records.where("outcome = 'DELETED'").select("location").subtract(unfinished.select("location"))
+    mirror.seal([folder for (folder,) in done.collect()])
 
 
 def restore_kept_weeks(

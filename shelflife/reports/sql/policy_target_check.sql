@@ -6,7 +6,8 @@ WITH stored AS (FROM located_tables WHERE table_type IN ('MANAGED', 'EXTERNAL')
                     CASE WHEN bucket_name NOT IN (SELECT bucket_name FROM lake_objects) THEN 'UNKNOWN_BUCKET'
                          WHEN policy_id IN (SELECT policy_id FROM covered_objects) THEN 'FOUND' ELSE 'EMPTY' END
                 WHEN split_part(target, '.', 1) NOT IN (SELECT db_name FROM catalog_tables) THEN 'UNKNOWN_DATABASE'
-                WHEN route = 'AGED_TABLES' THEN if(policy_id IN (SELECT policy_id FROM plan_aged_tables), 'FOUND', 'EMPTY')
+                WHEN route = 'AGED_TABLES' THEN
+                    if(policy_id IN (SELECT policy_id FROM plan_aged_tables), 'FOUND', 'EMPTY')
                 WHEN target NOT IN (SELECT full_name FROM stored) THEN 'UNKNOWN_TABLE'
                 WHEN target IN (SELECT full_name FROM stored JOIN catalog_partitions USING (table_id)) THEN 'FOUND'
                 ELSE 'EMPTY' END AS finding,

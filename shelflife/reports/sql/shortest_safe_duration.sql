@@ -2,7 +2,8 @@
 -- uses: valid_policies, covered_objects, logged_reads
 WITH requests AS (
     SELECT policy_id, route, read_at, o.time_created,
-           route = 'AGED_FILES' AND (o.uri IS NULL OR max(read_at) OVER (PARTITION BY r.uri) < o.time_created) AS undated,
+           route = 'AGED_FILES'
+               AND (o.uri IS NULL OR max(read_at) OVER (PARTITION BY r.uri) < o.time_created) AS undated,
            [name[length(partition_col) + 2:] FOR name IN string_split(r.uri[length(target) + 2:], '/')[:-2]
             IF starts_with(name, partition_col || '=')][1] AS text,
            CASE WHEN regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8}') AND text >= '0001'

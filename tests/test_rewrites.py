@@ -1,6 +1,7 @@
 """Jobs that move rows: archiving, restoring, and retention within an unpartitioned table."""
 
 from collections import Counter
+from pkgutil import resolve_name
 
 import pytest
 
@@ -58,17 +59,19 @@ def test_a_stray_sibling_and_padded_levels_lose_and_change_nothing(spark, lake,
     assert not stored(lake, "live/w=202551") and not stored(lake, "live/w=0202552")
 
 
-def test_a_file_that_lands_after_the_check_waits_and_is_then_archived_as_well(spark, lake, dates, audit, monkeypatch):
+@pytest.mark.parametrize("step", ["_expired_files", "copy_weeks"], ids=["after the listing", "after the check"])
+def test_a_file_that_lands_meanwhile_waits_and_is_archived_once(spark, lake, dates, audit, monkeypatch, step):
     live, archive = lake.add_folder("live", local_frame(spark, ROWS, SCHEMA), ["w"]), lake.uri("archive")
     entry, late = Entry(live, "week", "2", "w", "cal"), [("twice", 202551)]
+    usual_step = resolve_name(f"shelflife.jobs.archive:{step}")
 
-    def copy_and_load_more(*arguments):
-        copies = copy_weeks(*arguments)
+    def step_and_load_more(*arguments):
+        result = usual_step(*arguments)
         local_frame(spark, late, SCHEMA).write.mode("append").partitionBy("w").parquet(live)
-        return copies
+        return result
 
     with monkeypatch.context() as patch:
-        patch.setattr("shelflife.jobs.archive.copy_weeks", copy_and_load_more)
+        patch.setattr(f"shelflife.jobs.archive.{step}", step_and_load_more)
         archive_expired_weeks(entry, archive, LISTED_AT, lake, audit, dates)
     assert bag(spark.read.schema(SCHEMA).parquet(live).where("w = 202551")) == Counter(late)
     archive_expired_weeks(entry, archive, LISTED_AT, lake, audit, dates)
