@@ -4,10 +4,15 @@ Two documents overlap if they share a rare line. A frequent line alone, such as
 stays. But lines also become frequent because a passage is copied thousands of times, so a run of lines as long as a
 passage counts however often it occurs. Either way a document is paired only with the earliest one that has the line
 or passage, so pairs grow with the lines of the corpus and not with the square of a group of copies.
+
+The longer document of a pair is its host, and the shorter its guest. A host is shuffled and indexed once for all its
+guests, so a book that thousands of pages quote, or that is pieced together from them, costs no more than they do.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +22,15 @@ from xxhash import xxh3_64_intdigest
 
 from shelflife.llm.batches import Batches, map_texts, rows_of, slices
 from shelflife.llm.corpus import texts
-from shelflife.llm.patience import common_blocks
-from shelflife.llm.spread import counted, salted_join
+from shelflife.llm.patience import Concordance, common_blocks
+from shelflife.llm.spread import counted, salted_join, with_salts
 from shelflife.session import saved_with
 from shelflife.sinks.tables import written
 
 # What alignment needs to know of a line. Its hash is independent of those by which documents are paired.
 LINE = np.dtype([("hash", "<u8"), ("number", "<u4"), ("size", "<u4")])
 ALIGNMENT_SEED, PAIRING_SEED = 1, 2
-_BLOCK = pa.struct([("first_line", pa.int32()), ("last_line", pa.int32()), ("source_id", pa.int64())])
+_COPIED = ("doc_id", "version", "first_line", "last_line", "source_id")
 BLOCKS = "array<struct<first_line: int, last_line: int, source_id: long>>"
 
 
@@ -41,6 +46,16 @@ class Overlap:
     """So much consecutive text, or all of a shorter document, pairs documents however many have it."""
 
 
+class _Outline(NamedTuple):
+    doc_id: int
+    version: int
+    lines: np.ndarray
+
+    @property
+    def hashes(self) -> list[int]:
+        return self.lines["hash"].tolist()
+
+
 def _signature(text: bytes, is_passage: bool) -> int:
     """63 bits, of which the last tells a passage from a line."""
     return xxh3_64_intdigest(text, PAIRING_SEED) >> 2 << 1 | is_passage
@@ -76,44 +91,70 @@ def _outlines(batch: pa.RecordBatch, overlap: Overlap) -> dict:
 
 
 def _pairs(outlines: DataFrame, total: int, overlap: Overlap) -> DataFrame:
-    """Each ``doc_id`` with the earliest holder (``source_id``) of each of its rare lines and passages."""
-    held = outlines.select("doc_id", F.explode("signatures").alias("signature"))
+    """Each document with the earliest holder of each of its rare lines and passages, as ``host_id`` and ``doc_id``."""
+    held = outlines.selectExpr("doc_id", "length(outline) AS size", "explode(signatures) AS signature")
     shared = written(
         held.groupBy("signature")
-        .agg(F.min("doc_id").alias("source_id"), F.count("*").alias("copies"))
+        .agg(*map(F.expr, ["min(doc_id) AS source_id", "min_by(size, doc_id) AS source_size", "count(*) AS copies"]))
         .where(f"copies > 1 AND (copies <= {overlap.rare_documents} OR signature % 2 = 1)")
     )
-    pairs = salted_join(held, shared, ["signature"], total)
-    return pairs.where("source_id < doc_id").select("doc_id", "source_id").distinct()
+    pairs = salted_join(held, shared, ["signature"], total).where("source_id < doc_id")
+    return pairs.selectExpr(
+        "if(size > source_size, doc_id, source_id) AS host_id", "if(size > source_size, source_id, doc_id) AS doc_id"
+    ).distinct()
+
+
+def _meetings(outlines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Outlines in groups by ``host_id`` and ``salt``: first the host's, and then those of its guests."""
+    pairs, total = counted(pairs)
+    ends = pairs.selectExpr("stack(2, host_id, true, doc_id, false) AS (doc_id, is_host)")
+    roles = ends.groupBy("doc_id").agg(F.expr("count_if(is_host) AS guests"), F.expr("count_if(NOT is_host) AS hosts"))
+    fields = ["doc_id", "version", "outline"]
+    paired = written(outlines.select(fields).join(roles, "doc_id").distinct())
+    guests = paired.where("hosts > 0").selectExpr(*fields, "hosts AS copies")
+    hosts = paired.where("guests > 0").selectExpr(*fields, "guests AS copies", "doc_id AS host_id")
+    visits = salted_join(pairs, guests, ["doc_id"], total, spread_by="host_id")
+    visits, hosts = with_salts(visits, hosts, ["host_id"], total)
+    gathered = hosts.unionByName(visits).drop("copies").repartition("host_id", "salt")
+    return gathered.sortWithinPartitions("host_id", "salt", F.col("doc_id") != F.col("host_id"))
+
+
+def _blocks_of(one: _Outline, other: _Outline, least_size: int) -> Iterator[tuple]:
+    earlier, later = (one, other) if one.doc_id < other.doc_id else (other, one)
+    numbers, sizes = later.lines["number"].tolist(), later.lines["size"].tolist()
+    for block in common_blocks(earlier.hashes, later.hashes):
+        if sum(sizes[block.start : block.stop]) >= least_size:
+            yield later.doc_id, later.version, numbers[block[0]], numbers[block[-1]], earlier.doc_id
+
+
+def _align_meetings(least_size: int, batches: Batches) -> Batches:
+    """A host is held while its guests stream past. There are several only where rows share an id."""
+    meeting, hosts = None, []
+    for batch in slices(batches, "outline"):
+        found = []
+        for *key, doc_id, version, outline in rows_of([batch], "host_id", "salt", "doc_id", "version", "outline"):
+            if key != meeting:
+                meeting, hosts = key, []
+            doc = _Outline(doc_id, version, np.frombuffer(outline, LINE))
+            if doc_id == meeting[0]:
+                hosts.append((doc, Concordance(doc.hashes)))
+                continue
+            for host, concordance in hosts:
+                found += _blocks_of(host._replace(lines=host.lines[concordance.excerpt(doc.hashes)]), doc, least_size)
+        yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, len(_COPIED)).T), names=_COPIED)
 
 
 def _copied_blocks(rows: DataFrame, overlap: Overlap) -> DataFrame:
     """The ``blocks`` to delete, by ``doc_id`` and ``version``. Only hashes of lines are shuffled to find them."""
-
-    def align_pairs(batches: Batches) -> Batches:
-        for batch in slices(slices(batches, "source_outline"), "outline"):
-            found = [list(blocks_of(*pair)) for pair in rows_of([batch], "source_id", "source_outline", "outline")]
-            yield batch.select(["doc_id", "version"]).append_column("blocks", pa.array(found, pa.list_(_BLOCK)))
-
-    def blocks_of(source_id: int, source_outline: bytes, outline: bytes) -> Iterator[tuple[int, int, int]]:
-        earlier, later = np.frombuffer(source_outline, LINE), np.frombuffer(outline, LINE)
-        numbers, sizes = later["number"].tolist(), later["size"].tolist()
-        for block in common_blocks(earlier["hash"].tolist(), later["hash"].tolist()):
-            if sum(sizes[block.start : block.stop]) >= overlap.least_size:
-                yield numbers[block[0]], numbers[block[-1]], source_id
-
     schema = "doc_id long, version long, outline binary, signatures array<long>"
     described = map_texts(rows, lambda batch: _outlines(batch, overlap), schema)
     outlines, signatures = saved_with(described, "coalesce(sum(size(signatures)), 0)", written)
-    pairs, total = counted(_pairs(outlines, signatures, overlap))
-    distinct = outlines.select("doc_id", "version", "outline").distinct()
-    uses = pairs.groupBy("source_id").agg(F.count("*").alias("copies"))
-    sources = written(uses.join(distinct.selectExpr("doc_id AS source_id", "outline AS source_outline"), "source_id"))
+    block = F.expr("struct(int(first_line) AS first_line, int(last_line) AS last_line, source_id)")
     return (
-        salted_join(pairs.join(distinct, "doc_id"), sources, ["source_id"], total)
-        .mapInArrow(align_pairs, f"doc_id long, version long, blocks {BLOCKS}")
+        _meetings(outlines, _pairs(outlines, signatures, overlap))
+        .mapInArrow(partial(_align_meetings, overlap.least_size), ", ".join(f"{name} long" for name in _COPIED))
         .groupBy("doc_id", "version")
-        .agg(F.array_sort(F.flatten(F.collect_set("blocks"))).alias("blocks"))
+        .agg(F.array_sort(F.collect_set(block)).alias("blocks"))
     )
 
 

@@ -65,3 +65,18 @@ def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[r
         blocks.append(range(start, j + 1))
         previous = (i, j)
     return blocks
+
+
+class Concordance:
+    """Where each item of a long sequence stands, so that it can be aligned with many short ones at their cost."""
+
+    def __init__(self, items: Sequence[Hashable]):
+        self._places, self._length = _places(items, 0, len(items)), len(items)
+
+    def excerpt(self, other: Sequence[Hashable]) -> list[int]:
+        """The places of the items that ``other`` has too, and of the first item of each stretch between them.
+
+        That item matches nothing, like the rest of its stretch. So the excerpt aligns exactly as the whole does.
+        """
+        shared = [place for item in set(other) for place in self._places.get(item, ())]
+        return sorted({0, *shared, *(place + 1 for place in shared)} - {self._length})

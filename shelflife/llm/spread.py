@@ -26,18 +26,26 @@ def by_shard(frame: DataFrame, shards: int, *order) -> DataFrame:
     return frame.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", *order)
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], total: int, how: str = "inner", spread_by: str = "doc_id"
-) -> DataFrame:
-    """Join ``total`` rows with a lookup whose column ``copies`` says how many of them have each key.
-
-    A key that would fill more than half a partition is spread over as many salts as it needs. There can be no more
-    than two such keys for each partition, which bounds the list of them that is broadcast.
+def with_salts(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], total: int, spread_by: str = "doc_id"
+) -> tuple[DataFrame, DataFrame]:
+    """Each of ``total`` rows with one ``salt``, and each row of a lookup with every salt of its key.
+
+    The lookup's column ``copies`` says how many rows have each key. A key that would fill more than half a partition
+    is spread over as many salts as it needs. There can be no more than two such keys for each partition, which
+    bounds the list of them that is broadcast.
     """
     rows_per_salt = max(LEAST_ROWS_PER_SALT, math.ceil(total / shuffle_partitions(rows.sparkSession) / 2))
     salts = F.ceil(F.col("copies") / rows_per_salt)
     hot = lookup.where(F.col("copies") > rows_per_salt).select(*keys, salts.alias("salts")).distinct()
     salt = F.pmod(F.xxhash64(spread_by), F.coalesce("salts", F.lit(1)))
-    left = rows.join(F.broadcast(hot), keys, "left").withColumn("salt", salt).drop("salts")
-    right = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+    spread = rows.join(F.broadcast(hot), keys, "left").withColumn("salt", salt).drop("salts")
+    return spread, lookup.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], total: int, how: str = "inner", spread_by: str = "doc_id"
+) -> DataFrame:
+    """Join rows with a lookup, hot keys being spread by :func:`with_salts`."""
+    left, right = with_salts(rows, lookup, keys, total, spread_by)
     return left.join(right, [*keys, "salt"], how).drop("salt")

@@ -3,10 +3,10 @@
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelflife.llm import queries
+from shelflife.llm import line_dedup, queries
 from shelflife.llm.corpus import read_table
-from shelflife.llm.line_dedup import Overlap, remove_copied_lines
-from shelflife.llm.patience import align, common_blocks
+from shelflife.llm.line_dedup import LINE, Overlap, remove_copied_lines
+from shelflife.llm.patience import Concordance, align, common_blocks
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose, tuples
 
 
@@ -48,6 +48,16 @@ def test_unique_items_anchor_the_alignment_even_where_repeated_ones_are_more():
     assert common_blocks("abcxde", "_abcde_") == [range(1, 4), range(4, 6)]
 
 
+@given(st.lists(st.integers(0, 12)), st.lists(st.integers(-2, 4)))
+def test_an_excerpt_aligns_as_the_whole_does_on_either_side(whole, other):
+    places = Concordance(whole).excerpt(other)
+    excerpt = [whole[place] for place in places]
+    assert [(places[i], j) for i, j in align(excerpt, other)] == align(whole, other)
+    assert [(i, places[j]) for i, j in align(other, excerpt)] == align(other, whole)
+    assert common_blocks(excerpt, other) == common_blocks(whole, other)
+    assert len(places) <= 2 * sum(item in other for item in whole) + 1
+
+
 def test_the_later_document_loses_aligned_blocks_from_each_of_its_sources(spark):
     texts = [text_of(1, "Short.", 2, 3, "Lone."), text_of(4, 5), text_of(6, 1, "", " Short.\r", 2, 7, 4, 5, 8, "Lone.")]
     *sources, later = remove_copied_lines(documents(spark, list(enumerate(texts)))).sort("doc_id").collect()
@@ -69,6 +79,15 @@ def test_a_frequent_line_stays_but_a_frequent_passage_and_frequent_copies_go(spa
     ]
 
 
+def test_a_long_document_is_not_shuffled_again_for_each_of_its_many_partners(spark, monkeypatch):
+    quotes, parts = ([text_of(first + number) for number in range(1000)] for first in (0, 1000))
+    meetings, gather = [], line_dedup._meetings
+    monkeypatch.setattr(line_dedup, "_meetings", lambda *given: meetings.append(gather(*given)) or meetings[0])
+    book, anthology = text_of(*quotes), text_of("Preface.", *parts)
+    assert remains(spark, [book, *quotes, *parts, anthology]) == [book, *[""] * 1000, *parts, "Preface."]
+    assert meetings[0].selectExpr("sum(length(outline))").first()[0] < 3 * 4000 * LINE.itemsize
+
+
 def test_odd_rows_stay_as_they_are_unless_they_are_copies(spark):
     copy = max(doc_id for doc_id, text in ODD_ROWS if text == prose(1, 60))
     expected = sorted((doc_id, "" if doc_id == copy else text or "") for doc_id, text in ODD_ROWS)
