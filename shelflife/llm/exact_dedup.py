@@ -19,7 +19,8 @@ from shelflife.llm.batches import SLICE_BYTES, Batches, rows_of, slices, streame
 from shelflife.llm.corpus import keep_documents, texts
 from shelflife.llm.cuckoo import CuckooFilter
 from shelflife.llm.spread import by_shard, salted_join, shuffle_partitions
-from shelflife.session import fresh_folder, local_frame
+from shelflife.session import fresh_folder, local_frame, saved_with
+from shelflife.sinks.tables import written
 
 # A task holds the digests of one shard, but the content of only one bucket.
 DOCUMENTS_PER_SHARD = 100_000
@@ -122,8 +123,8 @@ def _filter_hits(batches: Batches) -> Batches:
         for batch in group:
             if batch["bucket"][0].as_py() == FILTER_BUCKET:
                 live, batch = CuckooFilter(slots=batch["content"][0].as_py()), batch.slice(1)
-            hits = [digest for digest in batch["digest"].to_pylist() if digest in live]
-            yield pa.record_batch({"digest": pa.array(hits, pa.binary())})
+            is_hit = pa.array([digest in live for digest in batch["digest"].to_pylist()], pa.bool_())
+            yield batch.select(["digest", "copies"]).filter(is_hit)
 
 
 @dataclass(frozen=True)
@@ -178,13 +179,18 @@ class DigestIndex:
         return self._updated(wanted, DELETE, path)
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``keep_id`` of the documents whose text is live. The index stays as it is."""
+        """``doc_id`` and ``keep_id`` of the documents whose text is live. The index stays as it is.
+
+        The filters are asked once for each digest, and the copies of a very frequent text are verified side by side.
+        """
         probes = _normalised(docs)
+        digests = probes.groupBy("digest").agg(F.count("*").alias("copies"))
         filters = self.rows.where(F.col("bucket") == FILTER_BUCKET).select("shard", "bucket", "content")
-        asked = filters.unionByName(self._placed(probes.select("digest").distinct()), allowMissingColumns=True)
-        hits = by_shard(asked, self.shards, "bucket").mapInArrow(_filter_hits, "digest binary")
-        suspects = self.entries.join(hits, "digest", "left_semi").withColumnRenamed("content", "stored")
-        return probes.join(suspects, "digest").where("content = stored").select("doc_id", "keep_id")
+        asked = by_shard(filters.unionByName(self._placed(digests), allowMissingColumns=True), self.shards, "bucket")
+        hits, total = saved_with(asked.mapInArrow(_filter_hits, "digest binary, copies long"), "sum(copies)", written)
+        suspects = self.entries.selectExpr("digest", "content AS stored", "keep_id").join(hits, "digest")
+        verified = salted_join(probes, suspects, ["digest"], total or 0).where("content = stored")
+        return verified.select("doc_id", "keep_id")
 
 
 def exact_duplicates(docs: DataFrame, index_path: str | None = None) -> DataFrame:

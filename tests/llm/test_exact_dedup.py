@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 
 from shelflife.llm import queries
 from shelflife.llm.cuckoo import CuckooFilter
@@ -71,6 +72,15 @@ def test_false_hits_of_a_full_filter_merge_no_texts_and_a_hot_text_is_counted(sp
     assert tuples(entries.groupBy("copies").count()) == [(1, 60_000), (30_000, 1)]
 
 
+def test_the_lookups_of_a_hot_text_are_shared_between_tasks(spark, no_broadcasts):
+    docs = spark.range(6_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', string(id)) AS text")
+    index = DigestIndex.empty(spark, 0).insert(documents(spark, [(-1, "hot")]))
+    found = index.find(docs).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in found) == [(doc_id, -1) for doc_id in range(0, 6_000, 3)]
+    assert max(Counter(row.task for row in found).values()) < 0.7 * len(found)
+    assert index.find(docs.where("text != 'hot'")).isEmpty()
+
+
 def test_a_stored_index_takes_insertions_and_deletions(spark, tmp_path):
     first = documents(spark, [(5, "a b"), (6, "a\nb"), (7, "gone")])
     DigestIndex.empty(spark, 3).insert(first, str(tmp_path / "first"))
