@@ -117,6 +117,22 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     return pack_pieces(cut_pieces(docs, tokenizer_path, capacity, end_id), capacity, shards_for(docs))
 
 
+def plan_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
+    """Like :func:`pack_pieces`, but the ``ids`` are first reduced to ``ids_crc32``, so that no token is shuffled."""
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity, shards)
+
+
+def fill_plan(plan: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each row of :func:`plan_pieces` with the ``ids`` of its piece again; pieces that it lacks are left out.
+
+    A planned piece that is gone or has other ids, because its text or the vocabulary has changed, is an error.
+    """
+    key = ["doc_id", "piece", "length", "ids_crc32"]
+    found = pieces.withColumn("ids_crc32", F.crc32("ids")).select(*key, "ids").repartition(*key).distinct()
+    stale = F.raise_error(F.format_string("piece %d of document %d is not as it was planned", "piece", "doc_id"))
+    return plan.drop("ids").join(found, key, "left").withColumn("ids", F.coalesce("ids", stale))
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row for each sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` that an attention mask needs."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")

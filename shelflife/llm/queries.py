@@ -24,11 +24,18 @@ def measured_for_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return quality.measure_documents(docs, labels.where((F.col("quality") == 1) & ~_held_out_of_quality()))
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return packing.cut_pieces(docs, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir), SEQUENCE_TOKENS, END_ID)
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece. Its ids are reduced to a checksum first, so that no token is shuffled."""
-    pieces = packing.cut_pieces(docs, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir), SEQUENCE_TOKENS, END_ID)
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(digests, SEQUENCE_TOKENS, packing.shards_for(docs))
+    """The place of every piece, with a checksum of its ids."""
+    return packing.plan_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS, packing.shards_for(docs))
+
+
+def planned_sequences(docs: DataFrame, plan: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The ids of every sequence in the :func:`packing_plan` of these documents."""
+    return packing.assemble_sequences(packing.fill_plan(plan, _pieces(docs, tokenizer_dir)))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 from shelflife.llm import queries
@@ -112,3 +113,15 @@ def test_the_sample_is_packed_almost_without_waste(spark, sample_snapshot, byte_
     assert sorted(tuple(row)[:5] for row in rows) == [(*piece, zlib.crc32(ids)) for *piece, ids in pieces]
     sizes = sequence_sizes(rows)
     assert max(sizes) == 1024 and len(sizes) < 1.01 * sum(sizes) / 1024
+
+
+def test_a_filled_plan_gives_the_sequences_of_packing_the_ids_themselves(spark, byte_model):
+    docs = odd_documents(spark)
+    direct = assemble_sequences(pack_documents(docs, byte_model, queries.SEQUENCE_TOKENS, queries.END_ID))
+    assert tuples(queries.planned_sequences(docs, queries.packing_plan(docs))) == tuples(direct)
+
+
+def test_a_plan_is_not_filled_from_a_text_that_has_changed(spark):
+    plan = queries.packing_plan(documents(spark, [(7, "as planned")]))
+    with pytest.raises(PySparkException, match="piece 0 of document 7 is not as it was planned"):
+        queries.planned_sequences(documents(spark, [(7, "as changed")]), plan).collect()
