@@ -62,12 +62,21 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def write_sequences(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Fill the sequences of a finished run with their token ids, as the table ``sequences`` that a trainer reads."""
+    docs, plan = (spark.read.parquet(f"{output_dir}/{name}") for name, _ in STAGES[-2:])
+    return write_table(queries.planned_sequences(docs, plan), output_dir, "sequences")
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="a folder in which each stage is written as a new table")
-    options = parser.parse_args()
-    pieces = run(build_session(), options.data_dir, options.output_dir)
+    parser.add_argument("--plan-only", action="store_true", help="place the documents, but write no token ids")
+    options, spark = parser.parse_args(), build_session()
+    pieces = run(spark, options.data_dir, options.output_dir)
+    if not options.plan_only:
+        write_sequences(spark, options.output_dir)
     totals = pieces.selectExpr("count_if(piece = 0)", "coalesce(sum(length), 0)", "count_if(offset = 0)").first()
     print("{} documents with {} tokens in {} sequences".format(*totals))
 
