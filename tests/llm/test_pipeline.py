@@ -1,7 +1,11 @@
 """The pipeline from documents to packed sequences. Texts, junk and the credential are made up for the test."""
 
+from collections import defaultdict
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelflife.llm.secret_scan import MASK
@@ -24,7 +28,7 @@ def stages(spark, docs, folder) -> dict:
     return written
 
 
-def test_each_stage_acts_on_what_the_one_before_has_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_has_kept(spark, tmp_path, byte_model):
     written = stages(spark, documents(spark, [*CLEAN, *JUNK, *COPIES, (400, LEAK)]), tmp_path)
     kept = [[doc_id for (doc_id,) in tuples(frame, "doc_id")] for frame in written.values()]
     assert kept[0] == sorted([*range(150), 5, 300, 301, 400])
@@ -33,6 +37,12 @@ def test_each_stage_acts_on_what_the_one_before_has_kept(spark, tmp_path):
     expected = [*CLEAN, (400, LEAK.replace("4f9c1e7a2b8d03c6e5", MASK))]
     assert tuples(written["secret_scan"], "doc_id", "text", "n_chars") == [(*row, len(row[1])) for row in expected]
 
+    sequences = dict(tuples(corpus_pipeline.write_sequences(spark, str(tmp_path / "out")), "sequence_id", "ids"))
+    ids, tokenizer = defaultdict(list), Tokenizer.from_file(byte_model)
+    for piece in written["best_fit_packing"].sort("doc_id", "piece").collect():
+        ids[piece.doc_id] += np.frombuffer(sequences[piece.sequence_id], "<u4", piece.length, 4 * piece.offset).tolist()
+    assert [(doc_id, tokenizer.decode(found[:-1])) for doc_id, found in ids.items()] == expected
+
 
 @pytest.mark.parametrize("condition", ["true", "false"], ids=["odd rows", "empty"])
 def test_odd_and_empty_tables_pass_through_every_stage(spark, tmp_path, condition):
