@@ -21,9 +21,15 @@ DICTIONARY = (
     "test", "the", "this", "todo", "token", "true", "type", "user", "usr", "value", "with", "xxxx", "your",
 )
 # Neighbouring words that announce a credential, a harmless identifier, and a mere illustration.
-CREDENTIAL_WORDS = "basic|bearer|credential|key(?![a-z])|passphrase|passw|pwd|secret|token"
+CREDENTIAL_WORDS = (
+    "(?<![a-z])(?:auth|pass)(?![a-z])|basic|bearer|credential|identified by|key(?![a-z])|passphrase|passw|pwd|secret"
+    "|token"
+)
 IDENTIFIER_WORDS = "base64|checksum|commit|digest|etag|guid|hash|id|integrity|md5|revision|sha[0-9]*|uuid|version"
 ILLUSTRATION_WORDS = "demo|dummy|e\\.g\\.|fake|for example|placeholder|sample|such as"
+# Words that a credential may follow without an assignment: in prose, as an option, in a tag or as an argument.
+# "Secret" and "token" are also adjectives, so on their own they announce only by "is".
+ANNOUNCING_WORDS = r"api.?key|identified by|passphrase|passwd|password|\S(?:secret|token)|(?:secret|token)(?= is )"
 # Parts of the paths of samples, of lists of checksums, and of settings.
 SAMPLE_PATHS = "(?<![a-z])(?:docs?|examples?|fixtures?|mocks?|readme|samples?|specs?|tests?|tutorials?)(?![a-z])"
 CHECKSUM_PATHS = "[.-]lock|\\.sum$|\\.min\\.js$|\\.map$|\\.svg$"
@@ -36,23 +42,30 @@ _KEY_FILE = (
     r"(?:(?:[\sA-Za-z0-9+/=]|\\n){0,40}+-----END [A-Z ]{11,51}-----)?"
 )
 _BEFORE_URL_PASSWORD = r"://[^\s:/@]{0,64}+:"
-_ASSIGNMENT = r"""[:=](?!//)[=>]?+[ \t]{0,16}+["']?"""
+_BEFORE_USER_PASSWORD = r"(?:-u|--user) [^\s:]+:"
+_ASSIGNMENT = r"""[:=](?!//)[=>]?+[ \t]{0,16}+(?:\\?["'])?+"""
+_QUOTED_VALUE = r"""(?<=["'])(?:(?!://|[&,;]\w+[:=]|\\")[^\s"']){6,}+"""
+_BARE_VALUE = r"""(?:(?!://|&\w+=)[^\s"',;]){6,}+"""
+_ANNOUNCEMENT = r"""(?: (?:is )?+|[>(]|["'], ?+)["']?+"""
+_ANNOUNCED_VALUE = r"""(?!-|\p{L}\p{Ll}*+\p{P}{0,2}+(?!\S))[^\s"'(),:;<=>\\]{6,}+(?!["']?[ \t]{0,16}+[:=])"""
 _START_OF_LONG_TOKEN = r"(?<![\w+/-])(?=[\w+/-]{16})"
 _TOKEN = r"[\w+/-]++(?:\.[\w-]{16,}+)*+={0,2}"
 _PLAIN_WORD_OR_NAME = r"""[A-Z]?[a-z]*+(?![\w+/-])|[A-Za-z_-]++["']?[ \t]{0,16}+[:=]"""
 _ISSUED = "|".join(ISSUER_PREFIXES)
 
-# Deliberately wide: key files, passwords in URLs, any assigned value, and any long token that is no plain word.
+# Deliberately wide: key files, passwords in URLs, any assigned value, and any announced or long token that is no
+# plain word. Looking behind is slow, so it is done only where an announcement could begin.
 CANDIDATE = "|".join(
     [
         _KEY_FILE,
         _BEFORE_URL_PASSWORD + r"[^\s/@]{3,}+(?=@)",
-        _ASSIGNMENT + r"""(?:(?!://|&\w+=)[^\s"',;]){6,}+""",
+        f"{_ASSIGNMENT}(?:{_QUOTED_VALUE}|{_BARE_VALUE})",
+        f"(?={_ANNOUNCEMENT}{_ANNOUNCED_VALUE})(?<=(?i:{ANNOUNCING_WORDS})){_ANNOUNCEMENT}{_ANNOUNCED_VALUE}",
         rf"{_START_OF_LONG_TOKEN}(?:(?!{_PLAIN_WORD_OR_NAME})|(?={_ISSUED})){_TOKEN}",
     ]
 )
 # The part of a candidate that leads up to its value.
-LEAD = f"^(?:{_BEFORE_URL_PASSWORD}|{_ASSIGNMENT})"
+LEAD = f"^(?:{_BEFORE_URL_PASSWORD}|{_ASSIGNMENT}|{_ANNOUNCEMENT})"
 
 
 def features(
@@ -79,7 +92,9 @@ def features(
         "sample_path": path.rlike(SAMPLE_PATHS),
         "checksum_path": path.rlike(CHECKSUM_PATHS),
         "settings_path": path.rlike(SETTINGS_PATHS),
-        "credential_before": before.rlike(rf"(?:{CREDENTIAL_WORDS})\w*\W*(?:is\W+)?$|{_BEFORE_URL_PASSWORD}$"),
+        "credential_before": before.rlike(
+            rf"(?:(?:{CREDENTIAL_WORDS})\w*\W*(?:is\W+)?|{_BEFORE_URL_PASSWORD}|{_BEFORE_USER_PASSWORD})$"
+        ),
         "identifier_before": before.rlike(rf"(?<![a-z])(?:{IDENTIFIER_WORDS})\W*$"),
         "illustration_nearby": F.concat_ws(" ", before, after).rlike(ILLUSTRATION_WORDS),
     }

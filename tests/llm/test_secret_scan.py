@@ -44,6 +44,15 @@ def made_up(seed: int) -> tuple[list[tuple[str, str]], list[str]]:
         ("SERVICE_SECRET_ACCESS_KEY={}", drawn(BASE62 + "/+", 40)),
         ("url: mysql://root:{}@db/main", drawn(BASE62, 14)),
         ("https://host/v1?page=1&api_key={}&lang=en", drawn(BASE62, 32)),
+        ("mysql --password {} -h db", drawn(BASE62, 14)),
+        ("curl -u admin:{} host", drawn(BASE62, 14)),
+        ("the password is {}", drawn(BASE62, 12) + "7"),
+        ("<password>{}</password>", drawn(BASE62, 14)),
+        ("define('DB_PASSWORD', '{}');", drawn(BASE62, 14)),
+        ('setPassword("{}")', drawn(BASE62, 14)),
+        ("CREATE USER app IDENTIFIED BY '{}'", drawn(BASE62, 14)),
+        ('DB_PASS="{}"', f"{drawn(BASE62, 6)};{drawn(BASE62, 4)},{drawn(BASE62, 6)}"),
+        (r"\"password\": \"{}\"", drawn(BASE62, 14)),
     ]
     harmless = [
         f"commit {drawn(HEX, 40)}",
@@ -56,6 +65,9 @@ def made_up(seed: int) -> tuple[list[tuple[str, str]], list[str]]:
         "AbstractRequestHandlerFactory",
         "see /usr/local/share/applications",
         "Remark: nothing",
+        "the password is required.",
+        "a secret well-guarded since the token 1990s-style reform",
+        "mysql --password --host db",
         "UNVERHAELTNISMAESSIGKEITEN",
     ]
     return secrets, harmless
