@@ -1,9 +1,9 @@
 """Line deduplication by pairwise alignment: a document loses the blocks of lines that an earlier one has.
 
-Two documents overlap if they share a rare line. A frequent line alone, such as a footer, shows no overlap and
-stays. But lines also become frequent because a passage is copied thousands of times, so a run of lines as long as a
-passage counts however often it occurs. Either way a document is paired only with the earliest one that has the line
-or passage, so pairs grow with the lines of the corpus and not with the square of a group of copies.
+A document is paired with the earliest holder of each of its lines and passages, so pairs grow with the lines of the
+corpus and not with the square of a group of copies. A rare line or a passage proves that a pair overlaps. A frequent
+line may be a mere footer, which stays, or come from a text with thousands of near copies. So its pair is judged by
+all that the two documents share, including the unchanged fragments of edited lines.
 
 The longer document of a pair is its host, and the shorter its guest. A host is shuffled and indexed once for all its
 guests, so a book that thousands of pages quote, or that is pieced together from them, costs no more than they do.
@@ -11,7 +11,7 @@ guests, so a book that thousands of pages quote, or that is pieced together from
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +28,11 @@ from shelflife.session import saved_with
 from shelflife.sinks.tables import written
 
 # What alignment needs to know of a line. Its hash is independent of those by which documents are paired.
-LINE = np.dtype([("hash", "<u8"), ("number", "<u4"), ("size", "<u4")])
+LINE = np.dtype([("hash", "<u8"), ("number", "<u4"), ("size", "<u4"), ("fragments", "<u4")])
+# A part of a line. Fragments help to judge a pair, but only whole lines are deleted.
+FRAGMENT = np.dtype([("hash", "<u4"), ("size", "<u4")])
+# Times this factor, about one in 32 runs of four bytes falls below the limit, and a fragment ends there.
+_CUT_FACTOR, _CUT_LIMIT = np.uint32(0x9E3779B1), 1 << 27
 ALIGNMENT_SEED, PAIRING_SEED = 1, 2
 _COPIED = ("doc_id", "version", "first_line", "last_line", "source_id")
 BLOCKS = "array<struct<first_line: int, last_line: int, source_id: long>>"
@@ -39,11 +43,11 @@ class Overlap:
     """What counts as copied. Sizes are bytes of UTF-8, without the white space around lines."""
 
     rare_documents: int = 20
-    """A line is rare if at most so many documents have it."""
+    """A line that at most so many documents have proves an overlap on its own. A more frequent one only suggests it."""
     least_size: int = 32
     """A shorter line pairs no documents, and a shorter block is not deleted: both recur by chance."""
     passage_size: int = 160
-    """So much consecutive text, or all of a shorter document, pairs documents however many have it."""
+    """So much shared text, or lines that make up most of the later document, is an overlap however many have it."""
 
 
 class _Outline(NamedTuple):
@@ -56,6 +60,34 @@ class _Outline(NamedTuple):
         return self.lines["hash"].tolist()
 
 
+class _Content:
+    """The distinct lines and fragments of a document. They are gathered only if a pair needs to be judged."""
+
+    def __init__(self, doc: _Outline, fragments: bytes):
+        self.doc, self._fragments = doc, np.frombuffer(fragments, FRAGMENT)
+
+    @cached_property
+    def line_sizes(self) -> dict[int, int]:
+        return dict(zip(self.doc.hashes, self.doc.lines["size"].tolist()))
+
+    @cached_property
+    def size(self) -> int:
+        return sum(self.line_sizes.values())
+
+    @cached_property
+    def fragments(self) -> set[tuple[int, int]]:
+        return set(self._fragments.tolist())
+
+    def overlaps(self, host: "_Content", passage_size: int) -> bool:
+        """Whether the two share a passage's worth of text in any order, or lines that are most of the later one."""
+        in_lines = sum(size for line, size in self.line_sizes.items() if line in host.line_sizes)
+        is_own = np.array([line not in host.line_sizes for line in self.doc.hashes], bool)
+        of_own_lines = set(self._fragments[is_own.repeat(self.doc.lines["fragments"])].tolist())
+        in_fragments = sum(size for _, size in of_own_lines & host.fragments)
+        later = self if self.doc.doc_id > host.doc.doc_id else host
+        return in_lines + in_fragments >= passage_size or 2 * in_lines > later.size
+
+
 def _signature(text: bytes, is_passage: bool) -> int:
     """63 bits, of which the last tells a passage from a line."""
     return xxh3_64_intdigest(text, PAIRING_SEED) >> 2 << 1 | is_passage
@@ -75,33 +107,59 @@ def _signatures(lines: list[bytes], overlap: Overlap) -> set[int]:
     return found
 
 
+def _fragments(lines: list[bytes], least_size: int) -> tuple[bytes, list[int]]:
+    """The fragments of all lines, and how many each has. Cuts go by content, so an edit moves no distant cut."""
+    text = b"\n".join([b"", *lines, b""])
+    runs = np.ndarray(len(text), "<u4", bytes(3) + text, strides=(1,))
+    is_break = np.frombuffer(text, np.uint8) == ord("\n")
+    cuts = np.flatnonzero(is_break | (runs * _CUT_FACTOR < _CUT_LIMIT))
+    is_long = np.diff(cuts) > least_size
+    parts = (text[start + 1 : end] for start, end in zip(cuts[:-1][is_long].tolist(), cuts[1:][is_long].tolist()))
+    records = [(xxh3_64_intdigest(part) >> 32, len(part)) for part in parts]
+    owners = is_break[cuts[:-1]].cumsum()[is_long] - 1
+    return np.array(records, FRAGMENT).tobytes(), np.bincount(owners, minlength=len(lines)).tolist()
+
+
 def _outlines(batch: pa.RecordBatch, overlap: Overlap) -> dict:
-    outlines, signatures = [], []
+    outlines, fragments, signatures = [], [], []
     for text in batch["text"].to_pylist():
         lines = {number: line for number, line in enumerate(map(bytes.strip, text.split(b"\n"))) if line}
-        records = [(xxh3_64_intdigest(line, ALIGNMENT_SEED), number, len(line)) for number, line in lines.items()]
+        packed, counts = _fragments(list(lines.values()), overlap.least_size)
+        records = [
+            (xxh3_64_intdigest(line, ALIGNMENT_SEED), number, len(line), count)
+            for (number, line), count in zip(lines.items(), counts)
+        ]
         outlines.append(np.array(records, LINE).tobytes())
+        fragments.append(packed)
         signatures.append(list(_signatures(list(lines.values()), overlap)))
     return {
         "doc_id": batch["doc_id"],
         "version": batch["version"],
         "outline": pa.array(outlines, pa.binary()),
+        "fragments": pa.array(fragments, pa.binary()),
         "signatures": pa.array(signatures, pa.list_(pa.int64())),
     }
 
 
 def _pairs(outlines: DataFrame, total: int, overlap: Overlap) -> DataFrame:
-    """Each document with the earliest holder of each of its rare lines and passages, as ``host_id`` and ``doc_id``."""
-    held = outlines.selectExpr("doc_id", "length(outline) AS size", "explode(signatures) AS signature")
+    """Each document with the earliest holder of each of its lines and passages, as ``host_id`` and ``doc_id``.
+
+    A pair ``is_proven`` if a rare line or a passage has led to it.
+    """
+    size = "length(outline) + length(fragments) AS size"
+    held = outlines.selectExpr("doc_id", size, "explode(signatures) AS signature")
     shared = written(
         held.groupBy("signature")
         .agg(*map(F.expr, ["min(doc_id) AS source_id", "min_by(size, doc_id) AS source_size", "count(*) AS copies"]))
-        .where(f"copies > 1 AND (copies <= {overlap.rare_documents} OR signature % 2 = 1)")
+        .where("copies > 1")
     )
     pairs = salted_join(held, shared, ["signature"], total).where("source_id < doc_id")
-    return pairs.selectExpr(
-        "if(size > source_size, doc_id, source_id) AS host_id", "if(size > source_size, source_id, doc_id) AS doc_id"
-    ).distinct()
+    proposed = pairs.selectExpr(
+        "if(size > source_size, doc_id, source_id) AS host_id",
+        "if(size > source_size, source_id, doc_id) AS doc_id",
+        f"copies <= {overlap.rare_documents} OR signature % 2 = 1 AS is_proven",
+    )
+    return proposed.groupBy("host_id", "doc_id").agg(F.expr("bool_or(is_proven) AS is_proven"))
 
 
 def _meetings(outlines: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -109,10 +167,10 @@ def _meetings(outlines: DataFrame, pairs: DataFrame) -> DataFrame:
     pairs, total = counted(pairs)
     ends = pairs.selectExpr("stack(2, host_id, true, doc_id, false) AS (doc_id, is_host)")
     roles = ends.groupBy("doc_id").agg(F.expr("count_if(is_host) AS guests"), F.expr("count_if(NOT is_host) AS hosts"))
-    fields = ["doc_id", "version", "outline"]
+    fields = ["doc_id", "version", "outline", "fragments"]
     paired = written(outlines.select(fields).join(roles, "doc_id").distinct())
     guests = paired.where("hosts > 0").selectExpr(*fields, "hosts AS copies")
-    hosts = paired.where("guests > 0").selectExpr(*fields, "guests AS copies", "doc_id AS host_id")
+    hosts = paired.where("guests > 0").selectExpr(*fields, "guests AS copies", "doc_id AS host_id", "true AS is_proven")
     visits = salted_join(pairs, guests, ["doc_id"], total, spread_by="host_id")
     visits, hosts = with_salts(visits, hosts, ["host_id"], total)
     gathered = hosts.unionByName(visits).drop("copies").repartition("host_id", "salt")
@@ -127,32 +185,36 @@ def _blocks_of(one: _Outline, other: _Outline, least_size: int) -> Iterator[tupl
             yield later.doc_id, later.version, numbers[block[0]], numbers[block[-1]], earlier.doc_id
 
 
-def _align_meetings(least_size: int, batches: Batches) -> Batches:
+def _align_meetings(overlap: Overlap, batches: Batches) -> Batches:
     """A host is held while its guests stream past. There are several only where rows share an id."""
+    columns = ("host_id", "salt", "doc_id", "version", "outline", "fragments", "is_proven")
     meeting, hosts = None, []
     for batch in slices(batches, "outline"):
         found = []
-        for *key, doc_id, version, outline in rows_of([batch], "host_id", "salt", "doc_id", "version", "outline"):
+        for *key, doc_id, version, outline, fragments, is_proven in rows_of([batch], *columns):
             if key != meeting:
                 meeting, hosts = key, []
             doc = _Outline(doc_id, version, np.frombuffer(outline, LINE))
+            content = _Content(doc, fragments)
             if doc_id == meeting[0]:
-                hosts.append((doc, Concordance(doc.hashes)))
+                hosts.append((doc, content, Concordance(doc.hashes)))
                 continue
-            for host, concordance in hosts:
-                found += _blocks_of(host._replace(lines=host.lines[concordance.excerpt(doc.hashes)]), doc, least_size)
+            for host, host_content, concordance in hosts:
+                if is_proven or content.overlaps(host_content, overlap.passage_size):
+                    excerpt = host._replace(lines=host.lines[concordance.excerpt(doc.hashes)])
+                    found += _blocks_of(excerpt, doc, overlap.least_size)
         yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, len(_COPIED)).T), names=_COPIED)
 
 
 def _copied_blocks(rows: DataFrame, overlap: Overlap) -> DataFrame:
     """The ``blocks`` to delete, by ``doc_id`` and ``version``. Only hashes of lines are shuffled to find them."""
-    schema = "doc_id long, version long, outline binary, signatures array<long>"
+    schema = "doc_id long, version long, outline binary, fragments binary, signatures array<long>"
     described = map_texts(rows, lambda batch: _outlines(batch, overlap), schema)
     outlines, signatures = saved_with(described, "coalesce(sum(size(signatures)), 0)", written)
     block = F.expr("struct(int(first_line) AS first_line, int(last_line) AS last_line, source_id)")
     return (
         _meetings(outlines, _pairs(outlines, signatures, overlap))
-        .mapInArrow(partial(_align_meetings, overlap.least_size), ", ".join(f"{name} long" for name in _COPIED))
+        .mapInArrow(partial(_align_meetings, overlap), ", ".join(f"{name} long" for name in _COPIED))
         .groupBy("doc_id", "version")
         .agg(F.array_sort(F.collect_set(block)).alias("blocks"))
     )

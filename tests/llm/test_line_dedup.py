@@ -1,5 +1,6 @@
 """Patience diff, and which lines a document loses to earlier ones."""
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -79,6 +80,29 @@ def test_a_frequent_line_stays_but_a_frequent_passage_and_frequent_copies_go(spa
     ]
 
 
+def near_copies(number: int) -> list[tuple[str, str]]:
+    """Made-up copies of three texts, edited so that no passage is whole, each with what is its own."""
+    own = [f"Remark {number}.{place} " + prose(10 * number + place, 20) for place in range(3)]
+    edited = [prose(seed, 60, 60).replace(" ", f" {number} ", 1) + f" {number}" for seed in (50_000, 50_001)]
+    return [
+        (text_of(1, own[0], 2, own[1], 3, own[2], 4), text_of(*own)),
+        (text_of(5, f"No. {number}", 6), f"No. {number}"),
+        (text_of(7, *edited), text_of(*edited)),
+    ]
+
+
+@pytest.mark.parametrize("group_size", [10, 1000])
+def test_a_near_copy_loses_the_same_lines_in_a_group_of_any_size(spark, group_size):
+    originals = [text for text, _ in near_copies(0)]
+    copies, own = zip(*(copy for number in range(1, group_size) for copy in near_copies(number)))
+    assert remains(spark, [*originals, *copies]) == [*originals, *own]
+
+
+def test_a_footer_stays_also_where_it_is_repeated_or_is_all_of_its_first_holder(spark):
+    texts = [text_of(1), *(text_of(1, 1, prose(number, 200), 1, 1) for number in range(30))]
+    assert remains(spark, texts) == texts
+
+
 def test_a_long_document_is_not_shuffled_again_for_each_of_its_many_partners(spark, monkeypatch):
     quotes, parts = ([text_of(first + number) for number in range(1000)] for first in (0, 1000))
     meetings, gather = [], line_dedup._meetings
