@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from shelflife.llm.batches import Batches, map_texts, rows_of, slices
 from shelflife.llm.corpus import texts
-from shelflife.llm.patience import Concordance, common_blocks
+from shelflife.llm.patience import Concordance, copied_blocks
 from shelflife.llm.spread import counted, salted_join, with_salts
 from shelflife.session import saved_with
 from shelflife.sinks.tables import written
@@ -180,9 +180,8 @@ def _meetings(outlines: DataFrame, pairs: DataFrame) -> DataFrame:
 def _blocks_of(one: _Outline, other: _Outline, least_size: int) -> Iterator[tuple]:
     earlier, later = (one, other) if one.doc_id < other.doc_id else (other, one)
     numbers, sizes = later.lines["number"].tolist(), later.lines["size"].tolist()
-    for block in common_blocks(earlier.hashes, later.hashes):
-        if sum(sizes[block.start : block.stop]) >= least_size:
-            yield later.doc_id, later.version, numbers[block[0]], numbers[block[-1]], earlier.doc_id
+    for block in copied_blocks(earlier.hashes, later.hashes, sizes, least_size):
+        yield later.doc_id, later.version, numbers[block[0]], numbers[block[-1]], earlier.doc_id
 
 
 def _align_meetings(overlap: Overlap, batches: Batches) -> Batches:
@@ -236,8 +235,8 @@ def remove_copied_lines(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFr
 
     Also returns ``lines_removed`` and the ``blocks``: their first and last line (from 0) and the ``source_id`` that
     has them. Lines end at line feeds and are compared without the white space around them; blank ones go only from
-    inside a block. Documents are aligned as they came in, so the first occurrence of every line stays, and so does a
-    block that has been moved past a longer one of the same source. A whole copy is left with an empty text, as is a
+    inside a block. Documents are aligned as they came in, so the first occurrence of every line stays. A block goes
+    also where it has been moved, and as often as it is repeated. A whole copy is left with an empty text, as is a
     null one. Rows with the same id never delete from each other.
     """
     rows = texts(docs).withColumn("version", F.xxhash64("text"))

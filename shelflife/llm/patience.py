@@ -2,7 +2,8 @@
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
+from itertools import pairwise
 
 Match = tuple[int, int]
 
@@ -67,6 +68,42 @@ def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[r
     return blocks
 
 
+def _openings(
+    items: Sequence[Hashable], sizes: Sequence[int], start: int, end: int, least_size: int
+) -> Iterator[tuple[tuple, int]]:
+    """The shortest run of ``least_size`` that opens at each place of a stretch, with that place."""
+    size = 0
+    for stop in range(start + 1, end + 1):
+        size += sizes[stop - 1]
+        while start < stop and size >= least_size:
+            yield tuple(items[start:stop]), start
+            size -= sizes[start]
+            start += 1
+
+
+def copied_blocks(
+    left: Sequence[Hashable], right: Sequence[Hashable], sizes: Sequence[int], least_size: int
+) -> list[range]:
+    """The places in ``right``, whose items have these sizes, of the runs of ``least_size`` or more that ``left`` has.
+
+    An alignment keeps the order and uses each item once, so it misses blocks that were moved or repeated. What it
+    leaves is matched again until no such run is left: in one sweep, as aligning anew for each would be quadratic.
+    """
+    blocks = [block for block in common_blocks(left, right) if sum(sizes[block.start : block.stop]) >= least_size]
+    size_of, origins = dict(zip(right, sizes)), {}
+    for opening, i in _openings(left, [size_of.get(item, least_size) for item in left], 0, len(left), least_size):
+        origins.setdefault(opening, i)
+    for before, after in pairwise([range(0), *blocks, range(len(right), len(right))]):
+        j = before.stop
+        for opening, start in _openings(right, sizes, before.stop, after.start, least_size):
+            if start >= j and opening in origins:
+                i, j = origins[opening], start
+                while i < len(left) and j < after.start and left[i] == right[j]:
+                    i, j = i + 1, j + 1
+                blocks.append(range(start, j))
+    return sorted(blocks, key=lambda block: block.start)
+
+
 class Concordance:
     """Where each item of a long sequence stands, so that it can be aligned with many short ones at their cost."""
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from shelflife.llm import line_dedup, queries
 from shelflife.llm.corpus import read_table
 from shelflife.llm.line_dedup import LINE, Overlap, remove_copied_lines
-from shelflife.llm.patience import Concordance, align, common_blocks
+from shelflife.llm.patience import Concordance, align, common_blocks, copied_blocks
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose, tuples
 
 
@@ -59,6 +59,31 @@ def test_an_excerpt_aligns_as_the_whole_does_on_either_side(whole, other):
     assert len(places) <= 2 * sum(item in other for item in whole) + 1
 
 
+@given(st.text("abcd"), st.text("bcde"), st.integers(0, 8))
+def test_copied_blocks_are_in_the_source_and_leave_no_long_run_of_it(left, right, least_size):
+    def sizes(text: str) -> list[int]:
+        return ["_abcde".index(item) for item in text]
+
+    def is_copied(run: str) -> bool:
+        return run in left and sum(sizes(run)) >= least_size
+
+    blocks = copied_blocks(left, right, sizes(right), least_size)
+    assert all(is_copied(right[block.start : block.stop]) for block in blocks)
+    rest = "".join("_" if any(place in block for block in blocks) else item for place, item in enumerate(right))
+    assert not any(is_copied(rest[start:stop]) for stop in range(len(rest) + 1) for start in range(stop))
+    excerpt = [left[place] for place in Concordance(left).excerpt(right)]
+    assert copied_blocks(excerpt, right, sizes(right), least_size) == blocks
+
+
+def test_blocks_go_in_whatever_order_and_however_often_they_are_copied(spark):
+    first, second = prose(1, 50, 50), prose(2, 50, 50)
+    own = [text_of(number) for number in range(300)]
+    swapped = [text_of(second, line, first) for line in own]
+    repeated = text_of("Refrain.", *[second, first] * 5000)
+    texts = [text_of(first, second), *swapped, repeated]
+    assert remains(spark, texts) == [texts[0], *own, "Refrain."]
+
+
 def test_the_later_document_loses_aligned_blocks_from_each_of_its_sources(spark):
     texts = [text_of(1, "Short.", 2, 3, "Lone."), text_of(4, 5), text_of(6, 1, "", " Short.\r", 2, 7, 4, 5, 8, "Lone.")]
     *sources, later = remove_copied_lines(documents(spark, list(enumerate(texts)))).sort("doc_id").collect()
