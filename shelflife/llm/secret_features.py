@@ -44,21 +44,40 @@ _KEY_FILE = (
 _BEFORE_URL_PASSWORD = r"://[^\s:/@]{0,64}+:"
 _BEFORE_USER_PASSWORD = r"(?:-u|--user) [^\s:]+:"
 _ASSIGNMENT = r"""[:=](?!//)[=>]?+[ \t]{0,16}+(?:\\?["'])?+"""
-_QUOTED_VALUE = r"""(?<=["'])(?:(?!://|[&,;]\w+[:=]|\\")[^\s"']){6,}+"""
+_QUOTED_CHARACTER = r"""(?:(?!://|[&,;]\w+[:=]|\\")[^\s"'])"""
+_QUOTED_VALUE = rf"""(?<=["']){_QUOTED_CHARACTER}{{6,}}+"""
 _BARE_VALUE = r"""(?:(?!://|&\w+=)[^\s"',;]){6,}+"""
+_ISSUED = "|".join(ISSUER_PREFIXES)
+_AFTER_CREDENTIAL = rf"""(?=[:=])(?<=(?i:{CREDENTIAL_WORDS})\w{{0,{CONTEXT_CHARS}}}\\?["']?[ \t]{{0,16}})"""
+# Brackets, marks, a nested name or a scheme such as "Basic" lead up to a value, and must stay in its context.
+_NO_PREAMBLE = (
+    r"""(?![()\[\]{},;]++(?![^\s"'])|[^\w\s"']++[\s"']\W*+[\w+/-]{16}|[(\[{]?[A-Za-z_-]++["']?[ \t]*+[:=]>?[\s"']"""
+    rf"|(?i:{CREDENTIAL_WORDS})\s)"
+)
+# A comma or semicolon belongs to a value, unless it ends it or the next setting or key follows.
+_INNER_SEPARATOR = rf"""[,;]++(?![\s"']|$|[\w.-]++[:=]|[A-Z][a-z]++(?: [A-Za-z]++){{1,2}}=|{_ISSUED})"""
+_INNER_QUOTE = r"""(?<![(\[{<:=+"'])["'](?=\w)(?![\w+/-]{16})"""
+_CREDENTIAL_VALUE = (
+    rf"""{_NO_PREAMBLE}(?:(?<=["']){_QUOTED_CHARACTER}++(?!://|[&,;])"""
+    rf"""|(?:(?!://|&\w+=|\\")(?:[^\s"',;]|{_INNER_SEPARATOR}|{_INNER_QUOTE}))++(?!://))"""
+)
 _ANNOUNCEMENT = r"""(?: (?:is )?+|[>(]|["'], ?+)["']?+"""
-_ANNOUNCED_VALUE = r"""(?!-|\p{L}\p{Ll}*+\p{P}{0,2}+(?!\S))[^\s"'(),:;<=>\\]{6,}+(?!["']?[ \t]{0,16}+[:=])"""
+_ANNOUNCED_VALUE = (
+    r"(?!-|\p{L}\p{Ll}*+\p{P}{0,2}+(?!\S))"
+    rf"""{_NO_PREAMBLE}(?:[^\s"'(),:;<=>\\]|{_INNER_SEPARATOR})++(?!["']?[ \t]{{0,16}}+[:=])"""
+)
 _START_OF_LONG_TOKEN = r"(?<![\w+/-])(?=[\w+/-]{16})"
 _TOKEN = r"[\w+/-]++(?:\.[\w-]{16,}+)*+={0,2}"
 _PLAIN_WORD_OR_NAME = r"""[A-Z]?[a-z]*+(?![\w+/-])|[A-Za-z_-]++["']?[ \t]{0,16}+[:=]"""
-_ISSUED = "|".join(ISSUER_PREFIXES)
 
 # Deliberately wide: key files, passwords in URLs, any assigned value, and any announced or long token that is no
-# plain word. Looking behind is slow, so it is done only where an announcement could begin.
+# plain word. After a credential word a value may have any length. Looking behind is slow, so it is done only where an
+# assignment or announcement could begin.
 CANDIDATE = "|".join(
     [
         _KEY_FILE,
-        _BEFORE_URL_PASSWORD + r"[^\s/@]{3,}+(?=@)",
+        _BEFORE_URL_PASSWORD + r"[^\s/@]++(?=@)",
+        _AFTER_CREDENTIAL + _ASSIGNMENT + _CREDENTIAL_VALUE,
         f"{_ASSIGNMENT}(?:{_QUOTED_VALUE}|{_BARE_VALUE})",
         f"(?={_ANNOUNCEMENT}{_ANNOUNCED_VALUE})(?<=(?i:{ANNOUNCING_WORDS})){_ANNOUNCEMENT}{_ANNOUNCED_VALUE}",
         rf"{_START_OF_LONG_TOKEN}(?:(?!{_PLAIN_WORD_OR_NAME})|(?={_ISSUED})){_TOKEN}",

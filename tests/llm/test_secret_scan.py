@@ -87,6 +87,32 @@ def test_unseen_secrets_are_masked_and_look_alikes_stay(spark, forest):
     assert len(wrong) <= 0.01 * len(cases), wrong
 
 
+def test_a_value_after_a_credential_word_is_masked_whole_at_any_length(spark, forest):
+    # Made up for the test.
+    values = ["x7K!q", "9z#Q", "ab3;Xk92Lq", "Zq81Lm4t,7Rw"]
+    forms = [
+        "password={}", "DB_PASSWORD_2 = {}; next", '"token": "{}",', "the password is {}", "mysql --password {} -h db",
+        "Pwd={};Database=main", "Password={};User Id=app", "pass={} user=app",
+    ]
+    cases = [(form, value) for form in forms for value in values] + [("password={}", "r4T'9xQ2")]
+    docs = documents(spark, [(number, form.format(value)) for number, (form, value) in enumerate(cases)])
+    assert [text for _, text in tuples(redact_secrets(docs, forest))] == [form.format(MASK) for form, _ in cases]
+    assert tuples(scan_secrets(documents(spark, [(1, "password=7")]), forest), "start", "length") == [(9, 1)]
+
+
+def test_short_harmless_values_stay_and_hide_no_secret_that_follows(spark, forest):
+    # Made up for the test.
+    value = hashlib.sha1(b"made up").hexdigest()
+    forms = [
+        "max_tokens=512", "auth: true", "password=None", "token: str", "password=%s", "key=id,name", "secret: no",
+        'input("Password: ")', "The key: keep calm", "type the password 2 times", "password: ****",
+        "auth: token {}", 'token = ["{}"]', "**Password:** {}", "credentials: {{pwd: {} }}", "key=1;token={}",
+        "secret=mysql://root:{}@db",
+    ]
+    docs = documents(spark, [(number, form.format(value)) for number, form in enumerate(forms)])
+    assert [text for _, text in tuples(redact_secrets(docs, forest))] == [form.format(MASK) for form in forms]
+
+
 def test_findings_give_the_exact_span_of_each_candidate(spark, forest):
     secrets, _ = made_up(0)
     text = " é😀 1234567812345678 ".join(around.format(value) for around, value in secrets * 2)
