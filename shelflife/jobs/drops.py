@@ -2,13 +2,16 @@
 
 Only the session can reach the catalog. It makes a few requests for each table and one for each statement, but none
 for a single partition. The catalog removes the files of managed tables itself, so those need no locations.
+Planned units are matched with the catalog and given their outcomes by joins; the session streams the statements.
 """
 
-from collections import defaultdict
-from collections.abc import Callable
-from dataclasses import dataclass, field
+import math
+from collections.abc import Callable, Iterator
 from datetime import UTC
 from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +21,10 @@ from shelflife.functions.paths import ANY_STORE_FOLDER
 from shelflife.jobs.deletes import Pace, delete_locations
 from shelflife.operators.prefixes import join_under
 from shelflife.operators.unions import stacked
-from shelflife.session import checkpointed, concurrently, fresh_folder, local_frame
+from shelflife.session import checkpointed, concurrently, fresh_folder, local_frame, saved_with
 from shelflife.sinks.audit import Audit
 from shelflife.sinks.store import Store
+from shelflife.sinks.tables import written
 from shelflife.sources import catalog
 from shelflife.sources.catalog import CATALOG_BATCH, CATALOG_ERRORS
 
@@ -29,44 +33,65 @@ PARTITIONS_PER_STATEMENT = 200
 NEIGHBOURS_SETTING = "spark.shelflife.neighbourDatabases"
 
 _LOCATIONS_SCHEMA = "unit string, location string"
+_LISTING_SCHEMA = "table string, spec string, location string"
+_FINDINGS_SCHEMA = "table string, outcome string, error_text string, is_external boolean, home string, listing string"
+_FAILURES_SCHEMA = "unit string, failure string"
 _STAYING_SCHEMA = "holder string, held string, has_partitions boolean"
 
 # An outcome and, for a failure, its error text, by unit.
 _Outcomes = dict[str, tuple[str, str | None]]
 
 
-@dataclass
-class _Finding:
-    """What the catalog still has of the planned units of one table."""
+class _Finding(NamedTuple):
+    """The ``outcome`` of all planned units of a table, or else its folder and that of its stored partition list."""
 
     table: str
-    specs: list[str] = field(default_factory=list)
-    goes_whole: bool = False
-    external_locations: dict[str, str | None] = field(default_factory=dict)
-    outcomes: _Outcomes = field(default_factory=dict)
+    outcome: str | None = None
+    error_text: str | None = None
+    is_external: bool = False
+    home: str | None = None
+    listing: str | None = None
 
 
-def _inspect(spark: SparkSession, table: str, planned: dict[str, Row]) -> _Finding:
+def _store_listing(spark: SparkSession, table: str, is_external: bool) -> str:
+    if is_external:
+        located = list(catalog.partition_locations(spark, table).items())
+        listed = local_frame(spark, located, "spec string, location string")
+    else:
+        listed = catalog.partition_specs(spark, table).selectExpr("partition_spec AS spec", "string(NULL) AS location")
+    folder = fresh_folder(spark, "partitions")
+    listed.withColumn("table", F.lit(table)).write.parquet(folder)
+    return folder
+
+
+def _inspect(spark: SparkSession, planned: Row) -> _Finding:
     """Look at a table just before the drop. Its units fail if that can't be done, and stay if it is a new table."""
+    table = planned.table
     try:
         if not spark.catalog.tableExists(catalog.quoted(table)):
-            return _Finding(table)
+            return _Finding(table, "MISSING")
         info = catalog.describe_table(spark, table)
-        if table in planned and not (info.created_at and info.created_at < planned[table].cutoff_time.astimezone(UTC)):
-            return _Finding(table, outcomes=dict.fromkeys(planned, ("REWRITTEN", None)))
-        is_external, listed = info.table_type != "MANAGED", {}
-        if planned.keys() - {table} and is_external:
-            listed = catalog.partition_locations(spark, table)
-        elif planned.keys() - {table}:
-            listed = {spec: None for (spec,) in catalog.partition_specs(spark, table).collect()}
+        if planned.goes_whole and not (info.created_at and info.created_at < planned.cutoff_time.astimezone(UTC)):
+            return _Finding(table, "REWRITTEN")
+        is_external = info.table_type != "MANAGED"
+        listing = _store_listing(spark, table, is_external) if planned.loses_partitions else None
     except CATALOG_ERRORS as error:
-        return _Finding(table, outcomes=dict.fromkeys(planned, ("FAILED", str(error))))
-    locations = {table: info.location} | {f"{table}/{spec}": location for spec, location in listed.items()}
-    return _Finding(
-        table,
-        specs=[spec for spec in listed if f"{table}/{spec}" in planned],
-        goes_whole=table in planned,
-        external_locations={unit: locations[unit] for unit in locations.keys() & planned.keys() if is_external},
+        return _Finding(table, "FAILED", str(error))
+    return _Finding(table, is_external=is_external, home=info.location, listing=listing)
+
+
+def _matched(planned: DataFrame, findings: list[_Finding]) -> DataFrame:
+    """Each planned unit with what the catalog has of it. Those that are to be dropped have no ``outcome`` yet."""
+    spark, listings = planned.sparkSession, [found.listing for found in findings if found.listing]
+    reader = spark.read.schema(_LISTING_SCHEMA)
+    listed = reader.parquet(*listings) if listings else local_frame(spark, [], _LISTING_SCHEMA)
+    return (
+        planned.select("unit", "table")
+        .distinct()
+        .join(local_frame(spark, findings, _FINDINGS_SCHEMA).drop("listing"), "table")
+        .join(listed.selectExpr("concat(table, '/', spec) AS unit", "spec", "location"), "unit", "left")
+        .withColumn("location", F.expr("if(unit = table, home, location)"))
+        .withColumn("outcome", F.expr("coalesce(outcome, if(unit != table AND spec IS NULL, 'MISSING', NULL))"))
     )
 
 
@@ -87,19 +112,26 @@ def _drop_partitions(spark: SparkSession, store: Store, table: str, specs: list[
     return _drop_partitions(spark, store, table, specs[:middle]) | _drop_partitions(spark, store, table, specs[middle:])
 
 
-def _drop_all(spark: SparkSession, store: Store, findings: list[_Finding]) -> _Outcomes:
-    statements = [
-        partial(_drop_partitions, spark, store, found.table, found.specs[start : start + PARTITIONS_PER_STATEMENT])
-        for found in findings
-        for start in range(0, len(found.specs), PARTITIONS_PER_STATEMENT)
-    ]
-    tables = [found.table for found in findings if found.goes_whole]
-    results = [
-        *(found.outcomes for found in findings),
-        *concurrently(spark, statements),
-        *concurrently(spark, [partial(_attempt, partial(store.drop_table, spark, table), [table]) for table in tables]),
-    ]
-    return {unit: outcome for outcomes in results for unit, outcome in outcomes.items()}
+def _partition_statements(store: Store, going: DataFrame, n_partitions: int) -> Iterator[Callable[[], _Outcomes]]:
+    """The drops of partitions, fetched a batch at a time even if all are of one table."""
+    if not n_partitions:
+        return
+    specs = going.where("spec IS NOT NULL").select("table", "spec")
+    batches = specs.repartitionByRange(math.ceil(n_partitions / CATALOG_BATCH), "table", "spec")
+    for table, rows in groupby(batches.sortWithinPartitions("table", "spec").toLocalIterator(), itemgetter("table")):
+        while some := [row.spec for row in islice(rows, PARTITIONS_PER_STATEMENT)]:
+            yield partial(_drop_partitions, going.sparkSession, store, table, some)
+
+
+def _drop_all(spark: SparkSession, *phases: Iterator[Callable[[], _Outcomes]]) -> DataFrame:
+    """Run the statements of one phase after those of the other. Returns the ``failure`` of each unit that has one."""
+    failures = [local_frame(spark, [], _FAILURES_SCHEMA)]
+    for statements in phases:
+        while some := list(islice(statements, math.ceil(CATALOG_BATCH / PARTITIONS_PER_STATEMENT))):
+            results = (item for outcomes in concurrently(spark, some) for item in outcomes.items())
+            if failed := [(unit, error) for unit, (outcome, error) in results if outcome == "FAILED"]:
+                failures.append(written(local_frame(spark, failed, _FAILURES_SCHEMA)))
+    return stacked(*failures)
 
 
 def drop_entries(units: DataFrame, store: Store, audit: Audit) -> DataFrame:
@@ -110,18 +142,31 @@ def drop_entries(units: DataFrame, store: Store, audit: Audit) -> DataFrame:
     """
     spark, journal = units.sparkSession, f"{audit.state_dir}/locations/{audit.run_id}"
     units = units.drop("location")
-    rows, by_table = units.collect(), defaultdict(dict)
-    for row in rows:
-        by_table[row.unit.partition("/")[0]][row.unit] = row
-    findings = concurrently(spark, [partial(_inspect, spark, *item) for item in by_table.items()])
-    if located := [item for found in findings for item in found.external_locations.items()]:
-        entries = local_frame(spark, located, _LOCATIONS_SCHEMA).selectExpr("*", "now() AS seen_at")
-        entries.write.parquet(journal, "append")
-    outcomes = _drop_all(spark, store, findings)
-    judged = [(*row, *outcomes.get(row.unit, ("MISSING", None))) for row in rows]
-    dropped = local_frame(spark, judged, f"{units.schema.toDDL()}, outcome string, error_text string")
+    planned = units.selectExpr("unit", "substring_index(unit, '/', 1) AS table", "cutoff_time")
+    tables = planned.groupBy("table").agg(
+        F.expr("bool_or(unit = table) AS goes_whole"),
+        F.expr("bool_or(unit != table) AS loses_partitions"),
+        F.expr("max(if(unit = table, cutoff_time, NULL)) AS cutoff_time"),
+    ).collect()
+    findings = concurrently(spark, [partial(_inspect, spark, row) for row in tables])
+    matched, n_partitions = saved_with(_matched(planned, findings), "count(spec)", written)
+    going = matched.where("outcome IS NULL")
+    if any(found.is_external for found in findings):
+        going.where("is_external").selectExpr("unit", "location", "now() AS seen_at").write.parquet(journal, "append")
+    whole = [row.table for row, found in zip(tables, findings) if row.goes_whole and not found.outcome]
+    failures = _drop_all(
+        spark,
+        _partition_statements(store, going, n_partitions),
+        (partial(_attempt, partial(store.drop_table, spark, table), [table]) for table in whole),
+    )
+    outcomes = matched.join(failures, "unit", "left").selectExpr(
+        "unit",
+        "coalesce(outcome, if(failure IS NULL, 'DELETED', 'FAILED')) AS outcome",
+        "coalesce(error_text, failure) AS error_text",
+    )
+    dropped = units.join(outcomes, "unit")
     if not files.exists(spark, journal):
-        return dropped.selectExpr("*", "string(NULL) AS location")
+        return checkpointed(dropped).selectExpr("*", "string(NULL) AS location")
     seen = spark.read.schema(f"{_LOCATIONS_SCHEMA}, seen_at timestamp").parquet(journal)
     has_files = F.col("outcome").isin("DELETED", "MISSING") & F.col("location").rlike(ANY_STORE_FOLDER)
     last_seen = seen.groupBy("unit").agg(F.expr("max_by(location, seen_at) AS location"))

@@ -12,7 +12,7 @@ from shelflife.reports.history import summarise_runs
 from shelflife.session import local_frame
 from shelflife.sinks.audit import read_audit, read_deletion_log
 from shelflife.sinks.scratch import ScratchLake
-from shelflife.sources.catalog import CREATED_AT_PROPERTY, describe_table, partition_specs
+from shelflife.sources.catalog import CREATED_AT_PROPERTY, describe_table, partition_locations, partition_specs
 from tests.lakes import LISTED_AT
 from tests.stores import MoodyStore, local_path, put, stored, write_config
 
@@ -161,6 +161,21 @@ def test_requests_to_the_catalog_do_not_grow_with_the_partitions(spark, lake, ap
     assert statements.count("ALTER") == 2 and len(statements) < 12
 
 
+def test_the_partitions_of_one_large_table_are_never_collected(spark, lake, apply, monkeypatch):
+    managed = weekly_table(spark, lake, external=False)
+    spark.sql(f"ALTER TABLE {managed} ADD {' '.join(f'PARTITION (w = {week})' for week in range(250))}")
+    frame_type, locations = type(spark.range(0)), partition_locations(spark, managed)
+    collected, collect = set(), frame_type.collect
+    with monkeypatch.context() as patch:
+        # The scratch lake lists the partitions itself to stay confined, which is no part of the job.
+        patch.setattr("shelflife.sinks.scratch.partition_locations", lambda *_: locations)
+        patch.setattr("shelflife.jobs.drops.CATALOG_BATCH", 100)
+        patch.setattr(frame_type, "collect", lambda frame: collected.update(frame.columns) or collect(frame))
+        run = apply((managed, "week", 1, "w"), store=MoodyStore(lake, refuse="w=202551"))
+    assert not collected & {"unit", "spec", "partition_spec"}
+    assert outcomes(run) == {"DELETED": 253, "FAILED": 1} and specs(spark, managed) == {"w=202551", "w=202602"}
+
+
 def test_a_partition_that_shares_its_location_takes_no_kept_file_with_it(spark, lake, apply):
     table = weekly_table(spark, lake)
     home = describe_table(spark, table).location
