@@ -2,6 +2,7 @@
 
 A text is taken as its lower-cased words, each led by a space, and then an end token. No piece spans two words, so
 the lattice of a text is the chain of the lattices of its words, and each distinct word needs one forward pass.
+A word that occurs in training has one more path, which takes it whole.
 """
 
 import math
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelflife.llm.batches import Batches, PerWorker, map_texts, slices
 from shelflife.llm.corpus import texts
+from shelflife.llm.piece_training import train_scores
 from shelflife.llm.spread import shuffle_partitions
 from shelflife.llm.vocabulary import Vocabulary
 from shelflife.llm.words import split_words
@@ -28,6 +30,8 @@ END = b""
 BROADCAST_WORDS = 400_000
 BROADCAST_WORD_BYTES = 48
 COUNTS_AT_ONCE = 1_000_000
+# What each distinct training word gives up of its count to the paths through pieces, as in absolute discounting.
+DISCOUNT = 0.75
 # What each occurrence of a token adds to its document.
 MEASURES = ("known", "log_count", "log_marginal")
 
@@ -66,18 +70,29 @@ def _partial_counts(batches: Batches) -> Batches:
         yield from merged(held)
 
 
-def _lexicon(rows: DataFrame, model_path: str) -> DataFrame:
-    """Each distinct token of the corpus with its training ``count`` and its ``MEASURES``, in base 10."""
-    spark = rows.sparkSession
-    shared = PerWorker(spark, Vocabulary, Path(model_path).read_bytes())
+def _token_counts(rows: DataFrame) -> DataFrame:
+    """Each distinct token of the corpus with its training ``count``."""
+    partial = rows.select("text", "held_out").mapInArrow(_partial_counts, "word binary, count long")
+    spread = partial.repartition(shuffle_partitions(rows.sparkSession), "word")
+    return spread.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def _lexicon(counts: DataFrame, model_path: str, n_words: int, n_distinct: int) -> DataFrame:
+    """Add each token's ``MEASURES``, in base 10, given how many words occur in training and how many distinct ones.
+
+    The pieces are needed to spell new words, so they learn from each training word once, however frequent it is.
+    """
+    model = Path(model_path).read_bytes()
+    scores = train_scores(counts.where("count > 0"), Vocabulary(model))
+    shared = PerWorker(counts.sparkSession, Vocabulary, model, scores)
 
     def with_marginals(batches: Batches) -> Batches:
         for batch in slices(batches, "word"):
-            logs = [log_marginal(shared.get(), word.decode(errors="replace")) for word in batch["word"].to_pylist()]
-            yield batch.append_column("log_marginal", pa.array(np.array(logs) / math.log(10)))
+            spelt = [log_marginal(shared.get(), word.decode(errors="replace")) for word in batch["word"].to_pylist()]
+            logs, seen = np.array(spelt) + math.log(DISCOUNT * n_distinct + 1), batch["count"].to_numpy()
+            logs[seen > 0] = np.logaddexp(logs[seen > 0], np.log(seen[seen > 0] - DISCOUNT))
+            yield batch.append_column("log_marginal", pa.array((logs - math.log(n_words + 1)) / math.log(10)))
 
-    partial = rows.select("text", "held_out").mapInArrow(_partial_counts, "word binary, count long")
-    counts = partial.repartition(shuffle_partitions(spark), "word").groupBy("word").agg(F.sum("count").alias("count"))
     return counts.mapInArrow(with_marginals, "word binary, count long, log_marginal double").withColumns(
         {"known": (F.col("count") > 0).cast("double"), "log_count": F.log10(F.col("count") + 1)}
     )
@@ -145,10 +160,11 @@ def score_documents(
 ) -> DataFrame:
     """The log10 probability of each text under the subword lattice (``score``) and a word model (``base_score``).
 
-    The pieces and their scores are those of the SentencePiece model, which is not trained further. Documents that
-    are not ``held_out`` give the chance that a text ends after a word, and the counts of the word model, which adds
-    one to each count and keeps one more for unknown words. Also returns ``n_tokens`` (words and the end), how many
-    of them occur in training (``n_known``), and the number of ``train_tokens``.
+    The pieces are those of the SentencePiece model. Documents that are not ``held_out`` give the probabilities of
+    pieces and whole words, the chance that a text ends after a word, and the counts of the word model, which adds
+    one to each count and keeps one more for unknown words. It takes all of those for one token, while the lattice
+    pays for their spelling. Also returns ``n_tokens`` (words and the end), how many of them occur in training
+    (``n_known``), and the number of ``train_tokens``.
 
     A null or empty text is just the end token. A repeated row counts in training each time but is answered once.
     ``broadcast_words`` changes the work, never the result.
@@ -156,8 +172,9 @@ def score_documents(
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     rows = texts(docs, held_out=is_held_out)
     totals = "struct(sum(count) AS tokens, count_if(count > 0) AS kinds, sum(if(word = X'', count, 0)) AS ends)"
-    lexicon, found = saved_with(_lexicon(rows, model_path), totals, written)
+    counts, found = saved_with(_token_counts(rows), totals, written)
     tokens, kinds, ends = (value or 0 for value in found)
+    lexicon = written(_lexicon(counts, model_path, tokens - ends, kinds - int(ends > 0)))
     ending = (ends + 1) / (tokens + 2)
     words = F.col("words")
     return _document_sums(rows, lexicon, broadcast_words).select(

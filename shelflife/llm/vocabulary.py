@@ -37,9 +37,12 @@ def _log_probabilities(model) -> np.ndarray:
 
 
 class Vocabulary:
-    """Pieces with natural-log probabilities, in a trie. A character that is no piece falls back to its bytes."""
+    """Pieces with natural-log probabilities, in a trie. A character that is no piece falls back to its bytes.
 
-    def __init__(self, model_bytes: bytes):
+    ``scores``, one for each id, take the place of the model's own.
+    """
+
+    def __init__(self, model_bytes: bytes, scores: np.ndarray | None = None):
         model = sentencepiece_model_pb2.ModelProto.FromString(model_bytes)
         if model.trainer_spec.treat_whitespace_as_suffix:
             raise ValueError("models that attach white space to the end of pieces are not supported")
@@ -47,7 +50,7 @@ class Vocabulary:
         self.adds_space = rules.add_dummy_prefix
         self._rewrites = bool(rules.precompiled_charsmap) or rules.remove_extra_whitespaces
         self._processor = SentencePieceProcessor(model_proto=model_bytes)
-        self.scores = _log_probabilities(model)
+        self.scores = _log_probabilities(model) if scores is None else scores
         self.pieces: dict[str, int] = {}
         self._byte_ids: dict[int, int] = {}
         spellings = []
@@ -62,7 +65,7 @@ class Vocabulary:
                 spellings.append(model.trainer_spec.unk_surface.encode() if piece.type == piece.UNKNOWN else b"")
         self.spellings = pa.array(spellings, pa.large_binary())
         self.unknown_id = self._processor.unk_id()
-        self._unknown_score = float(self.scores[list(self.pieces.values())].min()) - UNKNOWN_PENALTY
+        self.unknown_score = float(self.scores[list(self.pieces.values())].min()) - UNKNOWN_PENALTY
         self.trie = self._build_trie()
 
     def _build_trie(self) -> dict[str, Step]:
@@ -79,7 +82,7 @@ class Vocabulary:
     def fallback(self, character: str) -> Step:
         """The way past a character that is no piece: its bytes or, in a model without them, the unknown id."""
         ids = [self._byte_ids[byte] for byte in character.encode()] if self._byte_ids else [self.unknown_id]
-        return Step(tuple(ids), self._unknown_score, {})
+        return Step(tuple(ids), self.unknown_score, {})
 
     def normalised(self, text: bytes) -> bytes:
         """A text after the model's own rewriting rules, with the leading space that it asks for."""

@@ -1,15 +1,20 @@
 """The forward recursion against a list of all segmentations, and the corpus scores against plain counting."""
 
 import math
+import random
 from collections import Counter
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelflife.llm import queries
 from shelflife.llm.corpus import read_table
-from shelflife.llm.lattice import log_marginal, score_documents
+from shelflife.llm.lattice import DISCOUNT, log_marginal, score_documents
+from shelflife.llm.piece_training import PASSES, SMOOTHING, SPAN
 from shelflife.llm.viterbi import stream_ids
+from shelflife.llm.vocabulary import Vocabulary
 from tests.llm.corpora import ODD_ROWS, documents, fold_of, odd_documents, tuples, words_of
 
 
@@ -37,6 +42,23 @@ def word_scores(rows: list[tuple], is_held_out) -> list[tuple]:
     ]
 
 
+def trained_on(words, model: bytes) -> Vocabulary:
+    """Expectation maximisation, one occurrence of a piece at a time."""
+    spans = Counter(f" {word}"[start : start + SPAN] for word in words for start in range(0, len(word) + 1, SPAN))
+    vocabulary = Vocabulary(model)
+    for _ in range(PASSES):
+        uses = np.full(len(vocabulary.scores), SMOOTHING)
+        for span, times in spans.items():
+            before = [log_marginal(vocabulary, span[:cut]) for cut in range(len(span) + 1)]
+            for end in range(1, len(span) + 1):
+                after = log_marginal(vocabulary, span[end:])
+                for start in range(end):
+                    if (piece := vocabulary.pieces.get(span[start:end])) is not None:
+                        uses[piece] += times * math.exp(before[start] + vocabulary.scores[piece] + after - before[-1])
+        vocabulary = Vocabulary(model, np.log(uses / uses.sum()))
+    return vocabulary
+
+
 @pytest.mark.parametrize("text", ["", " a", " interesting", " the cat", "é😀\n𝒳ing", "   aaaaaaa"])
 def test_the_marginal_sums_all_segmentations(vocabulary, text):
     assert log_marginal(vocabulary, text) == pytest.approx(math.log(probability(vocabulary, text)))
@@ -48,16 +70,37 @@ def test_the_marginal_exceeds_the_best_path_and_does_not_underflow(vocabulary):
 
 
 @pytest.mark.parametrize("broadcast_words", [0, 40, 100_000])
-def test_scores_on_odd_rows_whichever_words_are_broadcast(spark, piece_model, vocabulary, broadcast_words):
+def test_scores_on_odd_rows_whichever_words_are_broadcast(spark, piece_model, broadcast_words):
     found = tuples(score_documents(odd_documents(spark), piece_model, F.expr("doc_id % 3 = 0"), broadcast_words))
     assert [row[:-1] for row in found] == word_scores(ODD_ROWS, lambda doc_id: doc_id % 3 == 0)
     ending = (sum(doc_id % 3 != 0 for doc_id, _ in ODD_ROWS) + 1) / (found[0][4] + 2)
+    counts = Counter(word for doc_id, text in ODD_ROWS if doc_id % 3 != 0 for word in words_of(text))
+    trained = trained_on(counts, Path(piece_model).read_bytes())
+
+    def log_probability(word: str) -> float:
+        spelt = log_marginal(trained, f" {word}") + math.log(DISCOUNT * len(counts) + 1)
+        paths = math.log(counts[word] - DISCOUNT + math.exp(spelt)) if word in counts else spelt
+        return paths - math.log(counts.total() + 1)
+
     for doc_id, *_, score in found:
         words = words_of(dict(ODD_ROWS)[doc_id])
-        whole = log_marginal(vocabulary, "".join(f" {word}" for word in words))
+        whole = sum(map(log_probability, words))
         assert score == pytest.approx((whole + len(words) * math.log(1 - ending) + math.log(ending)) / math.log(10))
 
 
+def test_held_out_texts_score_about_as_well_as_under_the_word_model(spark, piece_model):
+    # A language made up for the test, of which the piece model knows nothing.
+    generator = random.Random(3)
+    syllables = ["th", "an", "ble", "tion", "ou", "sh", "er", "ly"]
+    words = ["".join(generator.choices(syllables, k=generator.randint(2, 5))) for _ in range(4000)]
+    weights = [1 / rank for rank in range(1, len(words) + 1)]
+    rows = [(doc_id, " ".join(generator.choices(words, weights, k=80))) for doc_id in range(200)]
+    held_out = score_documents(documents(spark, rows), piece_model, F.expr("doc_id % 5 = 0")).where("held_out")
+    score, base, n_known, n_tokens = held_out.groupBy().sum("score", "base_score", "n_known", "n_tokens").first()
+    assert n_known < 0.97 * n_tokens
+    assert 1.1 * base < score < 0
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark, piece_model):
     found = score_documents(documents(spark, [(1, None)]), piece_model, F.lit(True))
     assert tuples(found) == [(1, True, 1, 0, 0, 0.0, math.log10(0.5))]
