@@ -1,16 +1,18 @@
 """Equi-joins in which one key, such as a huge folder or table, may hold a large share of the rows.
 
 Policies, catalogs and plans all grow with the lake, so no side is assumed to be small, and paths compress too well
-for file sizes to tell. A lookup is broadcast only after its own rows have been measured. Beyond that size its hot
-keys are salted, and the kind of join is left to Spark.
+for file sizes to tell. A lookup is broadcast only after its own rows have been measured. Beyond that size only
+the hashes of its keys are, so that rows without a partner need not be shuffled. For the other rows hot keys are
+salted, and the kind of join is left to Spark.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
+from shelflife.operators.unions import stacked
 from shelflife.session import checkpointed, saved_with
 from shelflife.sinks.tables import written
 
@@ -21,6 +23,11 @@ MEASURED_ALLOWANCE = 8
 ROWS_PER_SALT = 500_000
 # Salts are dealt to tasks by a hash, so several small ones spread more evenly than one large one.
 SALTS_PER_SHARE = 4
+# Rows are counted in so many groups of keys for each task, which bounds the counts however many keys there are.
+GROUPS_PER_TASK = 256
+# The two-byte hashes of a lookup's keys are broadcast in lists of about this length, and then take so many bytes each.
+HASHES_PER_LIST = 32
+HASH_BYTES = 3
 
 
 def _plain_bytes(frame: DataFrame) -> str:
@@ -31,57 +38,91 @@ def _plain_bytes(frame: DataFrame) -> str:
     return f"coalesce(sum({' + '.join(sizes)}), 0)"
 
 
+def _hashed_key(rows: DataFrame, on: list[str]) -> Column:
+    """The join columns of either side as one number. Equal values only hash alike if they have the same type."""
+    types = dict(rows.dtypes)
+    return F.xxhash64(*(F.col(name).cast(types[name]) for name in on))
+
+
 class Lookup:
     """The usually much smaller side of a join, stored and measured once for any number of joins."""
 
     def __init__(self, frame: DataFrame):
-        self.frame, n_bytes = saved_with(frame, _plain_bytes(frame))
-        self.fits = n_bytes <= MEASURED_ALLOWANCE * frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-    def join(self, rows: DataFrame, on: list[str], how: str = "inner", counts: DataFrame | None = None) -> DataFrame:
+        self.frame, (self._n_rows, n_bytes) = saved_with(frame, f"array(count(*), {_plain_bytes(frame)})")
+        allowance = MEASURED_ALLOWANCE * frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+        self.fits = n_bytes <= allowance
+        self._hashes_fit = HASH_BYTES * self._n_rows <= allowance
+        self._hashes: dict[str, DataFrame] = {}
+
+    def split(self, rows: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+        """Without a shuffle, the rows that may have a partner, and the rest, which certainly have none."""
+        if not self._hashes_fit:
+            return rows, rows.limit(0)
+        key = _hashed_key(rows, on).alias("_key")
+        listed, short = f"pmod(_key, {self._n_rows // HASHES_PER_LIST + 1}) AS _list", "smallint(shiftright(_key, 48))"
+        if str(key) not in self._hashes:
+            hashes = self.frame.select(key).selectExpr(listed, f"{short} AS _hash")
+            self._hashes[str(key)] = checkpointed(hashes.groupBy("_list").agg(F.expr("collect_set(_hash) AS _hashes")))
+        looked_up = rows.select("*", key).selectExpr("*", listed)
+        looked_up = looked_up.join(F.broadcast(self._hashes[str(key)]), "_list", "left")
+        found = F.expr(f"coalesce(array_contains(_hashes, {short}), false)")
+        return looked_up.where(found).select(*rows.columns), looked_up.where(~found).select(*rows.columns)
+
+    def join(
+        self, rows: DataFrame, on: list[str], how: str = "inner", counts: DataFrame | None = None, stored: bool = False
+    ) -> DataFrame:
         """Join ``rows`` to the lookup; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
         Salting must know the hot keys beforehand. ``counts`` can tell them: a summary of ``rows`` with the join
-        columns and ``n_rows``. Without one, the rows are stored and counted there, so they are computed only once.
+        columns and ``n_rows``. Rows that come straight from a ``stored`` table are simply read once more. Any others
+        are stored first, so they are computed only once.
         """
         if self.fits:
             return rows.join(F.broadcast(self.frame), on, how)
-        if counts is None:
-            rows = written(rows)
-            counts = rows.selectExpr(*on, "1L AS n_rows")
-        return _salted(rows, self.frame, counts, on, how)
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+        keeps_rest, must_store = how in ("left", "left_anti"), counts is None and not stored
+        matching, rest = self.split(written(rows) if must_store and keeps_rest else rows, on)
+        if must_store and not keeps_rest:
+            matching = written(matching)
+        counts = matching.selectExpr(*on, "1L AS n_rows") if counts is None else self.split(counts, on)[0]
+        joined = _salted(matching, self.frame, counts, on, how)
+        return stacked(joined, rest) if keeps_rest and self._hashes_fit else joined
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner", stored: bool = False
+) -> DataFrame:
     """Join ``rows`` to a :class:`Lookup`: by broadcast if it fits, else by a salted shuffle."""
-    return Lookup(lookup).join(rows, on, how)
+    return Lookup(lookup).join(rows, on, how, stored=stored)
 
 
-def _hot_keys(counts: DataFrame) -> DataFrame:
-    """The number of ``_salts`` for every ``_key`` that has more than one task's share of the rows.
+def _hot_groups(counts: DataFrame, n_tasks: int) -> DataFrame:
+    """The number of ``_salts`` for every ``_group`` of keys that has more than one task's share of the rows.
 
-    There are fewer such keys than shuffle partitions, so all of them can be broadcast. They are stored, which gives
+    There are fewer such groups than shuffle partitions, so all of them can be broadcast. They are stored, which gives
     both sides of the join the same salts.
     """
-    n_tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(ROWS_PER_SALT, math.ceil((counts.agg(F.sum("n_rows")).first()[0] or 0) / n_tasks))
-    salts = counts.groupBy("_key").agg(F.expr(f"int(ceil(sum(n_rows) / {share})) AS _salts"))
-    return checkpointed(salts.where("_salts > 1").selectExpr("_key", f"{SALTS_PER_SHARE} * _salts AS _salts"))
+    sizes, total = saved_with(counts.groupBy("_group").agg(F.expr("sum(n_rows) AS n_rows")), "sum(n_rows)")
+    share = max(ROWS_PER_SALT, math.ceil((total or 0) / n_tasks))
+    salts = f"{SALTS_PER_SHARE} * int(ceil(n_rows / {share})) AS _salts"
+    return sizes.where(f"n_rows > {share}").selectExpr("_group", salts)
 
 
 def _salted(rows: DataFrame, partners: DataFrame, counts: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Spread each hot key of ``rows`` over as many tasks as it needs, and repeat only its ``partners``.
+    """Spread each hot key of ``rows`` over as many tasks as it needs, and repeat only the ``partners`` of its group.
 
     The salt is a hash of the row, so a retried task repeats it.
     """
-    types = dict(rows.dtypes)
-    # Equal values only hash alike if they have the same type.
-    key = F.xxhash64(*(F.col(name).cast(types[name]) for name in on)).alias("_key")
-    hot = F.broadcast(_hot_keys(counts.select(key, "n_rows")))
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key, group = _hashed_key(rows, on).alias("_key"), f"pmod(_key, {GROUPS_PER_TASK * n_tasks}) AS _group"
+
+    def keyed(side: DataFrame) -> DataFrame:
+        return side.select("*", key).selectExpr("*", group)
+
+    hot = F.broadcast(_hot_groups(keyed(counts), n_tasks))
     salts = F.expr("coalesce(_salts, 1)")
     one_salt, every_salt = F.pmod(F.hash(*rows.columns), salts), F.explode(F.sequence(F.lit(0), salts - 1))
     spread, repeated = (
-        side.select("*", key).join(hot, "_key", "left").select(*side.columns, "_key", salt.alias("_salt"))
+        keyed(side).join(hot, "_group", "left").select(*side.columns, "_key", salt.alias("_salt"))
         for side, salt in ((rows, one_salt), (partners, every_salt))
     )
     # Paths share long beginnings and are slow to sort, so the hash leads the join keys.

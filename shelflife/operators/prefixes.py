@@ -54,15 +54,21 @@ class Places:
         return at_depths.selectExpr("* EXCEPT (_region)", prefix)
 
     def above(
-        self, rows: DataFrame, uri: str = "uri", how: str = "inner", directories: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        uri: str = "uri",
+        how: str = "inner",
+        directories: DataFrame | None = None,
+        stored: bool = False,
     ) -> DataFrame:
         """Pair each row with every place that, with a slash added, starts its ``uri``.
 
         With ``how`` as ``left``, a row under no place stays, with nulls, and others may get such rows as well.
-        ``directories``, the ``n_rows`` in each ``directory``, spares a salted join a pass over the rows.
+        ``directories``, the ``n_rows`` in each ``directory``, spares a salted join a pass over the rows. It makes no
+        copy of rows that are ``stored`` already.
         """
         counts = None if directories is None else self._cut(directories, "directory", how)
-        pairs = self._places.join(self._cut(rows, uri, how), [self._place], how, counts)
+        pairs = self._places.join(self._cut(rows, uri, how), [self._place], how, counts, stored)
         is_above = F.expr(f"_bytes < octet_length({uri})")
         if how == "inner":
             return pairs.where(is_above).drop("_bytes", "_level")

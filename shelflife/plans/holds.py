@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.aggregates import object_totals, summed
 from shelflife.functions.clock import instant
-from shelflife.functions.paths import directory_of
+from shelflife.functions.paths import OBJECT_URI, directory_of
 from shelflife.operators.joins import Lookup, lookup_join
-from shelflife.operators.prefixes import BUCKET_LEVEL, Places, join_under
+from shelflife.operators.prefixes import BUCKET_LEVEL, Places, join_under, with_ancestors
 from shelflife.operators.unions import stacked
-from shelflife.plans.manifest import MANIFEST_COLUMNS, manifest
+from shelflife.plans.cutoffs import strictest
+from shelflife.plans.manifest import MANIFEST_COLUMNS, counted_places, removing_policies
 from shelflife.plans.planner import Inventory, Planner
 from shelflife.session import checkpointed, concurrently, fresh_folder
 from shelflife.sinks.tables import write_table, written
-from shelflife.sources.notifications import OBJECT
 from shelflife.sources.snapshot import Snapshot
 
 # The table that a unit is, or is a partition of.
 UNIT_TABLE = "CASE WHEN unit_kind IN ('TABLE', 'PARTITION') THEN substring_index(unit, '/', 1) END AS full_name"
 _UNIT = ["unit_kind", "unit", "unit_location"]
 _UNIT_LOCATION = "coalesce(location, '') AS unit_location"
+_DIRECTORY = f"{directory_of(OBJECT_URI)} AS directory"
 
 
 def held_tables(holds: DataFrame) -> DataFrame:
@@ -60,60 +61,100 @@ class HeldPlan:
         self._in_force = self.holds.where("in_force")
         self._holds_at = Lookup(held_places(self._in_force, planner.lake))
         self._places = Places(self._holds_at.frame.select("place").distinct(), "place", BUCKET_LEVEL)
-        self._plan = written(planner.plan().selectExpr("*", _UNIT_LOCATION))
+        self._plan = written(planner.plan()).selectExpr("*", _UNIT_LOCATION)
 
     @cached_property
-    def _blocks(self) -> DataFrame:
+    def _blocks(self) -> Lookup:
         """Each blocked unit with each ``hold_id`` that blocks it."""
-        units = self._plan.select(*_UNIT).distinct()
-        folders = units.where("unit_kind != 'FILE' AND unit_location != ''")
-        held = self._places.above(self.planner.directories, "directory")
-        reached = join_under(held, folders.select("unit_location").distinct(), "unit_location", "directory")
+        units = self._plan.select(*_UNIT)
+        held = self._places.above(self.planner.directories.select("directory"), "directory", stored=True)
+        folders = units.where("unit_kind != 'FILE'")
+        reached = with_ancestors(held, "unit_location", "directory").select("unit_location", "place")
         at_places = stacked(
-            folders.join(reached.select("unit_location", "place").distinct(), "unit_location"),
-            self._places.above(units.where("unit_kind = 'FILE'"), "unit"),
+            lookup_join(folders, reached.distinct(), ["unit_location"], stored=True),
+            self._places.above(units.where("unit_kind = 'FILE'"), "unit", stored=True),
         )
-        by_name = lookup_join(units.selectExpr("*", UNIT_TABLE), held_tables(self._in_force), ["full_name"])
-        return written(stacked(self._holds_at.join(at_places, ["place"]), by_name).select(*_UNIT, "hold_id").distinct())
+        by_place = self._holds_at.join(at_places.distinct(), ["place"])
+        named = units.selectExpr("*", UNIT_TABLE)
+        by_name = lookup_join(named, held_tables(self._in_force), ["full_name"], stored=True)
+        return Lookup(stacked(by_place, by_name).select(*_UNIT, "hold_id").distinct())
 
     def blocked_rows(self) -> DataFrame:
         """The blocked rows of the plan, once for each ``hold_id`` that blocks them."""
-        return self._plan.join(self._blocks, _UNIT).select(*self._plan.columns, "hold_id").drop("unit_location")
+        blocked = self._blocks.join(self._plan, _UNIT, stored=True)
+        return blocked.select(*self._plan.columns, "hold_id").drop("unit_location")
 
     def free_rows(self) -> DataFrame:
         """The rows of the plan that no hold blocks."""
-        return self._plan.join(self._blocks, _UNIT, "left_anti").select(*self._plan.columns).drop("unit_location")
+        free = self._blocks.join(self._plan, _UNIT, "left_anti", stored=True)
+        return free.select(*self._plan.columns).drop("unit_location")
 
     @cached_property
+    def _expired_units(self) -> DataFrame:
+        """The planner's units that some policy expires, each with whether it is ``blocked``."""
+        planner = self.planner
+        ruled = planner.with_rules(planner.units, strictest(planner.cutoffs), stored=True)
+        expired = ruled.where("dated < cutoff").selectExpr(*planner.units.columns, _UNIT_LOCATION)
+        blocked = self._blocks.frame.selectExpr(*_UNIT, "true AS blocked").distinct()
+        marked = lookup_join(expired, blocked, _UNIT, "left", stored=True)
+        return written(marked.selectExpr(*planner.units.columns, "blocked IS NOT NULL AS blocked"))
+
+    @property
     def free_units(self) -> DataFrame:
-        """The planner's units without the blocked ones."""
-        return written(self.planner.units.selectExpr("*", _UNIT_LOCATION).join(self._blocks, _UNIT, "left_anti"))
+        """The planner's expired units without the blocked ones."""
+        return self._expired_units.where("NOT blocked")
+
+    def _planned_places(self, trusted: DataFrame, suspect: DataFrame | None) -> DataFrame:
+        """The places of the full plan, and whether a ``free`` row names them. Only ``trusted`` policies are counted."""
+        planner = self.planner
+        blocked = planner.narrowed(self._expired_units.where("blocked"), planner.cutoffs).expired_places()
+        free = counted_places(planner.narrowed(self.free_units, trusted))
+        if suspect is not None:
+            free = stacked(free, planner.narrowed(self.free_units, suspect).expired_places())
+        return stacked(free.selectExpr("*", "true AS free"), blocked.where("NOT by_age"))
+
+    def planned_objects(
+        self, trusted: DataFrame | None = None, suspect: DataFrame | None = None, **watched: Places
+    ) -> DataFrame:
+        """Each object of the full manifest, whether it expires ``by_age``, and whether a ``free`` row removes it.
+
+        The planner's cutoffs may be given in two parts, ``trusted`` and ``suspect``. ``policy_id`` and ``n_policies``
+        go by the free rows of the trusted ones, and are null without any. Each of the ``watched`` adds a column that
+        says whether the object lies under one of these places. The listing is joined and grouped only once.
+        """
+        places = self._planned_places(self.planner.cutoffs if trusted is None else trusted, suspect)
+        planned = written(
+            self.planner.removals(places, MANIFEST_COLUMNS)
+            .groupBy(*MANIFEST_COLUMNS)
+            .agg(F.expr("any(by_age) AS by_age"), F.expr("count(free) > 0 AS free"), *removing_policies())
+        ).selectExpr("*", _DIRECTORY)
+        kinds = {"held": self._places} | watched
+        under = (
+            kind.above(planned.select("directory"), "directory", stored=True).withColumn(name, F.lit(True))
+            for name, kind in kinds.items()
+        )
+        marks = stacked(*under).groupBy("directory").agg(*(F.bool_or(name).alias(name) for name in kinds))
+        free = "free AND held IS NULL"
+        return lookup_join(planned, marks, ["directory"], "left", stored=True).selectExpr(
+            *MANIFEST_COLUMNS,
+            "by_age",
+            f"{free} AS free",
+            *(f"CASE WHEN {free} AND policy_id IS NOT NULL THEN {n} END AS {n}" for n in ("policy_id", "n_policies")),
+            *(f"{name} IS NOT NULL AS {name}" for name in watched),
+        )
 
-    @cached_property
-    def planned_objects(self) -> DataFrame:
-        """Each object of the full manifest, whether it expires ``by_age``, and whether it lies in a ``held`` place."""
-        columns = [*MANIFEST_COLUMNS, "uri"]
-        removals = self.planner.removals(self.planner.expired_places(), columns).select(*columns, "by_age")
-        judged = self._places.above(removals, how="left").groupBy(*columns)
-        return written(judged.agg(F.expr("any(by_age) AS by_age"), F.expr("any(place IS NOT NULL) AS held")))
-
-    def manifest(self, cutoffs: DataFrame) -> DataFrame:
-        """The manifest of the free rows of those policies that are among the ``cutoffs``."""
-        return manifest(self.planner.narrowed(self.free_units, cutoffs), among=self.planned_objects.where("NOT held"))
-
-    def spared(self, remaining: DataFrame) -> DataFrame:
-        """Per hold, the units that it blocks, and their objects that are not in the ``remaining`` manifest."""
+    def spared(self, planned: DataFrame) -> DataFrame:
+        """Per hold, the units that it blocks, and those of their ``planned`` objects that no free row removes."""
         directories = checkpointed(
-            self.planned_objects.join(remaining, OBJECT, "left_anti")
-            .groupBy(F.expr(f"{directory_of('uri')} AS directory"), "by_age")
-            .agg(*object_totals())
+            planned.where("NOT free").groupBy(F.expr(_DIRECTORY), "by_age").agg(*object_totals())
         )
-        folders = self._blocks.where("unit_kind != 'FILE' AND unit_location != ''").select("unit_location", "hold_id")
+        blocks = self._blocks.frame
+        folders = blocks.where("unit_kind != 'FILE' AND unit_location != ''").select("unit_location", "hold_id")
         objects = stacked(
             join_under(directories, folders.distinct(), "unit_location", "directory"),
             self._holds_at.join(self._places.above(directories.where("by_age"), "directory"), ["place"]),
         ).select("hold_id", *directories.columns)
-        units = self._blocks.selectExpr("hold_id", "unit_kind", "unit", "1L AS n_units")
+        units = blocks.selectExpr("hold_id", "unit_kind", "unit", "1L AS n_units")
         return (
             stacked(self.holds, units.distinct(), objects.distinct())
             .groupBy("hold_id")
@@ -132,12 +173,13 @@ def legal_hold_exclusions(
     held = HeldPlan(Planner.of_snapshot(spark, data_dir, run_time), Snapshot(spark, data_dir).table("legal_holds"))
     output_dir = output_dir or fresh_folder(spark, "output")
     free, blocked = held.free_rows(), held.blocked_rows()
-    remaining, *_ = concurrently(
+    planned, *_ = concurrently(
         spark,
         [
-            lambda: write_table(held.manifest(held.planner.cutoffs), output_dir, "manifest"),
+            held.planned_objects,
             lambda: write_table(free, output_dir, "plan"),
             lambda: write_table(blocked, output_dir, "blocked_units"),
         ],
     )
-    return held.spared(remaining)
+    write_table(planned.where("free").select(*MANIFEST_COLUMNS, "policy_id", "n_policies"), output_dir, "manifest")
+    return held.spared(planned)

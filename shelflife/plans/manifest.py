@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.aggregates import summed
@@ -44,20 +44,23 @@ def counted_places(planner: Planner) -> DataFrame:
     )
 
 
+def removing_policies() -> list[Column]:
+    """The lowest ``policy_id`` and the ``n_policies`` of an object, from its rows of :func:`counted_places`.
+
+    The set holds one element for each place above it, so that an object which is listed twice is not counted twice.
+    """
+    shares = "collect_set(struct(octet_length(location), by_age, coalesce(n_policies, 0) AS n)).n"
+    return [F.expr("min(policy_id) AS policy_id"), F.expr(f"aggregate({shares}, 0L, (a, b) -> a + b) AS n_policies")]
+
+
 def manifest(
     planner: Planner, columns: list[str] = MANIFEST_COLUMNS, among: DataFrame | None = None, how: str = "inner"
 ) -> DataFrame:
     """The listed ``columns`` of each removed object, the lowest ``policy_id`` that removes it and how many policies do.
 
-    With ``how`` as ``left`` the objects that stay are there too, once each and without a policy. The set holds one
-    element for each place above an object, so that an object which is listed twice is not counted twice.
+    With ``how`` as ``left`` the objects that stay are there too, once each and without a policy.
     """
-    shares = "collect_set(struct(octet_length(location), by_age, coalesce(n_policies, 0) AS n)).n"
-    return (
-        planner.removals(counted_places(planner), columns, among, how)
-        .groupBy(*columns)
-        .agg(F.expr("min(policy_id) AS policy_id"), F.expr(f"aggregate({shares}, 0L, (a, b) -> a + b) AS n_policies"))
-    )
+    return planner.removals(counted_places(planner), columns, among, how).groupBy(*columns).agg(*removing_policies())
 
 
 def delete_roots(planner: Planner) -> DataFrame:

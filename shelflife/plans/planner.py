@@ -143,9 +143,9 @@ class Planner:
             "* EXCEPT (cutoff)", "coalesce(cutoff_week, cutoff) AS cutoff"
         )
 
-    def with_rules(self, rows: DataFrame, rules: DataFrame) -> DataFrame:
-        """Join rows to the ``rules`` of their data set."""
-        return lookup_join(rows, rules, DATASET)
+    def with_rules(self, rows: DataFrame, rules: DataFrame, stored: bool = False) -> DataFrame:
+        """Join rows, which may be ``stored`` already, to the ``rules`` of their data set."""
+        return lookup_join(rows, rules, DATASET, stored=stored)
 
     def verdicts(self, units: DataFrame) -> DataFrame:
         """Pair all units of some data sets with their policies, and say which have ``expired``."""
@@ -177,7 +177,8 @@ class Planner:
         """The rows of the plan, each with the ``cutoff_week`` or ``cutoff_time`` that it lies before."""
         reasons = ["cutoff_week", "cutoff_time"]
         cutoffs = self.cutoffs.select(*DATASET, "policy_id", "cutoff", *reasons)
-        expired = self.with_rules(self.units, cutoffs).where("dated < cutoff").select(*PLAN_COLUMNS, *reasons)
+        ruled = self.with_rules(self.units, cutoffs, stored=self._has(*WEEK_ROUTES))
+        expired = ruled.where("dated < cutoff").select(*PLAN_COLUMNS, *reasons)
         if not self._has("AGED_FILES"):
             return expired
         files = self.expired_files().selectExpr(
@@ -199,8 +200,9 @@ class Planner:
         since = "since" if "since" in rules.columns else "bigint(NULL) AS since"
         aged = datasets(self.policies, "AGED_FILES").selectExpr("*", "target AS location", "true AS by_age")
         ages = [f"CASE WHEN by_age THEN {end} END AS {end}" for end in ("since", "cutoff")]
+        bands = rules.selectExpr(*DATASET, since, "cutoff", *labels)
         return (
-            self.with_rules(stacked(self.units, aged), rules.selectExpr(*DATASET, since, "cutoff", *labels))
+            self.with_rules(stacked(self.units, aged), bands, stored=self._has(*WEEK_ROUTES))
             .where(f"location IS NOT NULL AND (by_age OR {IN_BAND})")
             .selectExpr("location", "by_age IS NOT NULL AS by_age", *ages, *labels)
         )
