@@ -69,7 +69,8 @@ class HeldPlan:
         units = self._plan.select(*_UNIT)
         held = self._places.above(self.planner.directories.select("directory"), "directory", stored=True)
         folders = units.where("unit_kind != 'FILE'")
-        reached = with_ancestors(held, "unit_location", "directory").select("unit_location", "place")
+        above_held = with_ancestors(held, "unit_location", "directory").select("unit_location", "place")
+        reached, _ = Lookup(folders.select("unit_location")).split(above_held, ["unit_location"])
         at_places = stacked(
             lookup_join(folders, reached.distinct(), ["unit_location"], stored=True),
             self._places.above(units.where("unit_kind = 'FILE'"), "unit", stored=True),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from shelflife.operators.joins import Lookup
 from shelflife.plans.guard import guarded_delete_manifest
+from shelflife.plans.holds import legal_hold_exclusions
 from tests.lakes import days_ago, listed, policy, write_snapshot
 
 N_OBJECTS = 6000
@@ -81,3 +82,10 @@ def test_the_guard_judges_the_planned_objects_in_one_pass(measured):
     rows, copies = measured(guarded_delete_manifest, lake_objects=objects, legal_holds=holds)
     assert Counter(row.verdict for row in rows) == {"DELETE": 5970, "LEGAL_HOLD": 30}
     assert copies < 5
+
+
+def test_holds_need_no_second_manifest(measured):
+    holds = [{"hold_id": 1, "path": FOLDERS[0]}]
+    rows, copies = measured(legal_hold_exclusions, lake_objects=MANY_EXPIRED, legal_holds=holds)
+    assert rows == [(1, True, 1, 30, 300)]
+    assert copies < 5
