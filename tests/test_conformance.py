@@ -1,14 +1,17 @@
 """The trial of a store finds the mistakes that storage clients are prone to."""
 
+import os
 from datetime import timedelta
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import unquote
 
+import pyarrow as pa
 import pytest
 
-from shelflife.jobs.conformance import check_store, store_conformance_check
+from shelflife.jobs.conformance import _trial_task, check_store, store_conformance_check
 from shelflife.session import local_frame
-from shelflife.sources.listing import children, described
+from shelflife.sources.listing import children, describe_file, described, mounted_path, open_uri
 from tests.comparison import run_sql
 
 
@@ -47,3 +50,22 @@ def test_the_scratch_lake_passes_on_every_awkward_name(spark, awkward_snapshot):
     checks = {row.check: row for row in store_conformance_check(spark, awkward_snapshot).collect()}
     assert len(checks) == 12 and all(row.passed for row in checks.values())
     assert checks["REMOVES_FILE"].n_cases == run_sql("SELECT DISTINCT * FROM lake_objects", awkward_snapshot).num_rows
+
+
+def test_a_task_reports_one_row_per_check_and_looks_at_few_paths(lake):
+    batch = pa.record_batch({"name": [f"part-{number}" for number in range(2500)]})
+    with patch("os.lstat", wraps=os.lstat) as lstat:
+        tallies = pa.Table.from_batches(_trial_task(lake, lake.uri("trials/run"), [batch])).to_pylist()
+    assert len(tallies) == 12 and not any(row["n_failed"] for row in tallies)
+    assert sorted(row["n_cases"] for row in tallies) == 7 * [3] + 5 * [2500]
+    assert lstat.call_count < 7 * 2500
+
+
+def test_mounted_files_are_described_as_by_arrow_and_never_removed_through_a_link(lake, tmp_path):
+    (tmp_path / "part").write_text("data")
+    os.symlink(tmp_path, mounted_path(lake.uri("link")))
+    system, path = open_uri(uri := lake.uri("link/part"))
+    with pytest.raises(PermissionError):
+        lake.remove_file(uri)
+    assert describe_file(uri) == (uri, False, 4, system.get_file_info(path).mtime)
+    assert not any(map(describe_file, [lake.uri("link"), f"{uri}/below", f"{uri}.absent"]))
