@@ -74,11 +74,12 @@ class Places:
             return pairs.where(is_above).drop("_bytes", "_level")
         return pairs.select(*rows.columns, *(F.when(is_above, F.col(name)).alias(name) for name in self._columns))
 
-    def touched_by(self, rows: DataFrame) -> DataFrame:
+    def touched_by(self, rows: DataFrame, stored: bool = False) -> DataFrame:
         """Like :meth:`above`, except that a place whose ``unit_kind`` is ``FILE`` pairs with its own URI only."""
         is_the_file = "_bytes = octet_length(uri) AND _level = size(split(uri, '/'))"
         touches = f"if(unit_kind = 'FILE', {is_the_file}, _bytes < octet_length(uri))"
-        return self._places.join(self._cut(rows, "uri", "inner"), [self._place]).where(touches).drop("_bytes", "_level")
+        pairs = self._places.join(self._cut(rows, "uri", "inner"), [self._place], stored=stored)
+        return pairs.where(touches).drop("_bytes", "_level")
 
 
 def join_under(rows: DataFrame, places: DataFrame, place: str, uri: str = "uri") -> DataFrame:
@@ -86,9 +87,9 @@ def join_under(rows: DataFrame, places: DataFrame, place: str, uri: str = "uri")
     return Places(places, place).above(rows, uri)
 
 
-def join_touching(rows: DataFrame, units: DataFrame, place: str) -> DataFrame:
+def join_touching(rows: DataFrame, units: DataFrame, place: str, stored: bool = False) -> DataFrame:
     """Pair each row with the ``FILE`` units that are its ``uri`` and the other units that it lies under."""
-    return Places(units, place, BUCKET_LEVEL).touched_by(rows)
+    return Places(units, place, BUCKET_LEVEL).touched_by(rows, stored)
 
 
 def join_starting_with(rows: DataFrame, text: str, starts: DataFrame, start: str, within: str) -> DataFrame:

@@ -84,12 +84,12 @@ def still_present(log: DataFrame, lake: Inventory) -> DataFrame:
     listed = lake.objects.select("uri", "size_bytes", "time_created")
     rewritten = "bool_and(coalesce(time_created > deleted_at, false))"
     in_store = (
-        join_touching(listed, deleted.where("unit_kind IN ('FILE', 'FOLDER')"), "unit")
+        join_touching(listed, deleted.where("unit_kind IN ('FILE', 'FOLDER')"), "unit", stored=True)
         .distinct()
         .groupBy("unit_kind", "unit", "deleted_at")
         .agg(F.expr(f"if({rewritten}, 'REWRITTEN', 'STILL_THERE') AS finding"), *object_totals())
     )
-    partitions = lookup_join(lake.partitions, lake.tables.select("table_id", "full_name"), ["table_id"])
+    partitions = lookup_join(lake.partitions, lake.tables.select("table_id", "full_name"), ["table_id"], stored=True)
     catalogued = lake.tables.selectExpr("'TABLE' AS unit_kind", "full_name AS unit").unionByName(
         partitions.selectExpr("'PARTITION' AS unit_kind", "concat(full_name, '/', partition_spec) AS unit")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from shelflife.operators.joins import Lookup
 from shelflife.plans.guard import guarded_delete_manifest
 from shelflife.plans.holds import legal_hold_exclusions
+from shelflife.reports.history import deletion_verification
 from tests.lakes import days_ago, listed, policy, write_snapshot
 
 N_OBJECTS = 6000
@@ -89,3 +90,10 @@ def test_holds_need_no_second_manifest(measured):
     rows, copies = measured(legal_hold_exclusions, lake_objects=MANY_EXPIRED, legal_holds=holds)
     assert rows == [(1, True, 1, 30, 300)]
     assert copies < 5
+
+
+def test_verifying_deletes_moves_only_what_is_still_there(measured):
+    log = [{"unit_kind": "FOLDER", "unit": unit, "outcome": "DELETED", "logged_at": days_ago(2)} for unit in FOLDERS]
+    rows, copies = measured(deletion_verification, lake_objects=FEW_EXPIRED + MANY_CURRENT, deletion_log=log)
+    assert sorted((row.unit, row.finding) for row in rows) == [(unit, "STILL_THERE") for unit in sorted(FOLDERS)]
+    assert copies < 0.2
