@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.clock import days_between, utc_date
-from shelflife.operators.joins import lookup_join
+from shelflife.operators.joins import Lookup, lookup_join
 from shelflife.operators.prefixes import join_under
 from shelflife.plans.policies import FOLDER_ROUTES, route_in, validate
 from shelflife.session import checkpointed
@@ -16,17 +16,27 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1000
 
 
-def read_ages(reads: DataFrame, objects: DataFrame) -> DataFrame:
-    """The ``uri`` of each distinct read of a listed object, and the ``age`` in days that the object had then."""
+def with_ages(reads: DataFrame, objects: DataFrame) -> DataFrame:
+    """The logged reads of listed objects, with ``time_created`` and the ``age`` in days that the object had then.
+
+    Neither table is copied, and objects that nobody reads are left out before the listing is shuffled.
+    """
     created = objects.where("time_created IS NOT NULL").select("uri", "time_created")
-    read_objects = lookup_join(created, reads.select("uri").distinct(), ["uri"], "left_semi").distinct()
+    wanted, _ = Lookup(reads.selectExpr("xxhash64(uri) AS digest").distinct()).split(
+        created.selectExpr("*", "xxhash64(uri) AS digest"), ["digest"]
+    )
     return (
-        lookup_join(reads.select("read_id", "uri", "read_at").distinct(), read_objects, ["uri"])
+        lookup_join(reads, wanted.drop("digest").distinct(), ["uri"], stored=True)
         .where("time_created <= read_at")
-        .selectExpr("uri", f"{days_between('time_created', 'read_at')} AS age")
+        .selectExpr("*", f"{days_between('time_created', 'read_at')} AS age")
     )
 
 
+def read_ages(reads: DataFrame, objects: DataFrame) -> DataFrame:
+    """The ``uri`` of each distinct read of a listed object, and the ``age`` in days that the object had then."""
+    return with_ages(reads.select("read_id", "uri", "read_at"), objects).distinct().select("uri", "age")
+
+
 def read_age_quantiles(policies: DataFrame, objects: DataFrame, reads: DataFrame) -> DataFrame:
     """Per folder policy, approximate quantiles of the age at which its objects are read, beside the days it keeps."""
     folders = policies.where(route_in(*FOLDER_ROUTES)).select("target", "policy_id", "kept_days")

@@ -13,6 +13,7 @@ from shelflife.operators.joins import Lookup
 from shelflife.plans.guard import guarded_delete_manifest
 from shelflife.plans.holds import legal_hold_exclusions
 from shelflife.reports.history import deletion_verification
+from shelflife.reports.usage import approx_read_age_quantiles
 from tests.lakes import days_ago, listed, policy, write_snapshot
 
 N_OBJECTS = 6000
@@ -97,3 +98,14 @@ def test_verifying_deletes_moves_only_what_is_still_there(measured):
     rows, copies = measured(deletion_verification, lake_objects=FEW_EXPIRED + MANY_CURRENT, deletion_log=log)
     assert sorted((row.unit, row.finding) for row in rows) == [(unit, "STILL_THERE") for unit in sorted(FOLDERS)]
     assert copies < 0.2
+
+
+def reads_of(objects: list[dict]) -> list[dict]:
+    return [row | {"read_id": number, "read_at": days_ago(0), "http_status": 200} for number, row in enumerate(objects)]
+
+
+def test_read_ages_move_no_object_that_nobody_reads(measured):
+    objects, reads = 2 * FEW_EXPIRED + MANY_CURRENT, 2 * reads_of(FEW_EXPIRED)
+    rows, copies = measured(approx_read_age_quantiles, lake_objects=objects, object_reads=reads)
+    assert rows == [(1, N_FOLDERS, 30, 40.0, 40.0, 40.0)]
+    assert copies < 0.2
