@@ -46,11 +46,14 @@ def enforce(plan: DataFrame, store: Store, audit: Audit, pace: Pace = Pace()) ->
     """Remove every unit of a stored plan that the audit trail does not show as settled, and record its outcome.
 
     A unit that fails is recorded and does not hold up the others. Calling this again retries the failures and
-    whatever a stop left unrecorded, so each unit ends with exactly one record that is no failure. Plan and trail
-    are read once. All units of one table are in one batch.
+    whatever a stop left unrecorded, so each unit ends with exactly one record that is no failure. A first attempt
+    works from the plan itself; a later one compares plan and trail once. All units of one table are in one batch.
     """
     counts = f"array(count_if({_IN_CATALOG}), count_if(NOT {_IN_CATALOG}))"
-    pending, (n_in_catalog, n_in_store) = saved_with(audit.unsettled(plan), counts, written)
+    if (pending := audit.unsettled(plan)) is plan:
+        n_in_catalog, n_in_store = plan.selectExpr(counts).first()[0]
+    else:
+        pending, (n_in_catalog, n_in_store) = saved_with(pending, counts, written)
     logger.info("run %s: %d units to drop from the catalog, %d to delete", audit.run_id, n_in_catalog, n_in_store)
     table = "substring_index(unit, '/', 1)"
     by_table = _batches(pending.where(_IN_CATALOG), math.ceil(n_in_catalog / CATALOG_BATCH), table)

@@ -125,6 +125,6 @@ def execute_manifest(removed: DataFrame, store: Store, audit: Audit, pace: Pace
     )
     saved = write_once(units, f"{audit.state_dir}/manifests/{audit.run_id}")
     enforce(saved.selectExpr("*", "'FILE' AS unit_kind"), store, audit, pace)
-    return audit.last_records().selectExpr(
+    return audit.last_records(without=("location", "log_id", "run_id", "run_stamp")).selectExpr(
         "unit AS uri", "policy_id", "outcome", "attempts", "bytes_freed", "error_text"
     )

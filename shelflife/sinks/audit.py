@@ -86,9 +86,9 @@ class Audit:
             return local_frame(self.spark, [], AUDIT_SCHEMA)
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self._path).withColumn("run_id", F.lit(self.run_id))
 
-    def last_records(self) -> DataFrame:
-        """This run's last record of every unit."""
-        return latest_per_key(self.records(), UNIT_KEY, ["logged_at"])
+    def last_records(self, without: tuple[str, ...] = ()) -> DataFrame:
+        """This run's last record of every unit, ``without`` the columns that are not worth shuffling."""
+        return latest_per_key(self.records().drop(*without), UNIT_KEY, ["logged_at"])
 
     def unsettled(self, units: DataFrame) -> DataFrame:
         """The units for which this run has recorded nothing yet, or only failures."""

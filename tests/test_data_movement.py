@@ -9,11 +9,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from shelflife.jobs.lake_run import execute_manifest
 from shelflife.operators.joins import Lookup
 from shelflife.plans.guard import guarded_delete_manifest
 from shelflife.plans.holds import legal_hold_exclusions
 from shelflife.reports.history import deletion_verification
 from shelflife.reports.usage import approx_read_age_quantiles
+from shelflife.sinks.audit import Audit
+from shelflife.sources.snapshot import Snapshot
 from tests.lakes import days_ago, listed, policy, write_snapshot
 
 N_OBJECTS = 6000
@@ -109,3 +112,16 @@ def test_read_ages_move_no_object_that_nobody_reads(measured):
     rows, copies = measured(approx_read_age_quantiles, lake_objects=objects, object_reads=reads)
     assert rows == [(1, N_FOLDERS, 30, 40.0, 40.0, 40.0)]
     assert copies < 0.2
+
+
+def test_locations_are_moved_only_to_be_saved_deleted_and_recorded(measured, lake):
+    def execute(spark, snapshot: str):
+        location = f"concat('{lake.uri('')}', regexp_replace(object_name, '(.{{200}})', '$1/'), 'part') AS location"
+        removed = Snapshot(spark, snapshot).objects.selectExpr(
+            "bucket_name", "left(object_name, 12) AS object_name", "size_bytes", "1L AS policy_id", location
+        )
+        return execute_manifest(removed, lake, Audit(spark, lake.uri("state"), days_ago(0), "run"))
+
+    rows, copies = measured(execute, lake_objects=[listed(f"gs://b/{name}") for name in NAMES])
+    assert Counter(row.outcome for row in rows) == {"MISSING": N_OBJECTS}
+    assert copies < 3.6
