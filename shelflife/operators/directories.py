@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.paths import directory_of
 from shelflife.operators.joins import lookup_join
-from shelflife.operators.prefixes import join_under
-from shelflife.operators.unions import without
+from shelflife.operators.prefixes import Places
 
 _DIRECTORY = f"{directory_of('uri')} AS directory"
 
@@ -21,9 +20,15 @@ def directory_sizes(objects: DataFrame) -> DataFrame:
     return objects.groupBy(F.expr(_DIRECTORY)).agg(F.expr("count(*) AS n_rows"))
 
 
-def outside(rows: DataFrame, places: DataFrame, place: str) -> DataFrame:
-    """The distinct rows whose ``directory`` lies under no ``place``."""
-    return without(rows, join_under(rows, places.select(place).distinct(), place, "directory"))
+def outside(rows: DataFrame, places: DataFrame, place: str, stored: bool = False) -> DataFrame:
+    """The distinct rows, which may be ``stored`` already, whose ``directory`` lies under no ``place``."""
+    pairs = Places(places.select(place).distinct(), place).above(rows, "directory", "left", stored=stored)
+    return pairs.groupBy(*rows.columns).agg(F.count(place).alias("_places")).where("_places = 0").drop("_places")
+
+
+def directories_outside(objects: DataFrame, places: DataFrame, place: str) -> DataFrame:
+    """The rows of :func:`directories` under no ``place``. One aggregate merges and judges them, to spare memory."""
+    return outside(objects.selectExpr(_DIRECTORY), places, place, stored=True)
 
 
 def objects_in(objects: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -31,7 +36,7 @@ def objects_in(objects: DataFrame, chosen: DataFrame) -> DataFrame:
 
     When a question has been settled per directory, only the objects of the answer need to be shuffled.
     """
-    return lookup_join(objects.selectExpr("*", _DIRECTORY), chosen, ["directory"]).distinct()
+    return lookup_join(objects.selectExpr("*", _DIRECTORY), chosen, ["directory"], stored=True).distinct()
 
 
 def with_enclosing_folders(rows: DataFrame, prefix: str) -> DataFrame:

@@ -9,7 +9,7 @@ from shelflife.functions.aggregates import object_totals
 from shelflife.functions.clock import required_run_time
 from shelflife.functions.paths import rest_after
 from shelflife.functions.values import WEEK_ID, as_date
-from shelflife.operators.directories import directories, objects_in, outside
+from shelflife.operators.directories import directories, directories_outside, objects_in
 from shelflife.operators.joins import Lookup, lookup_join
 from shelflife.operators.prefixes import join_under
 from shelflife.operators.unions import stacked
@@ -136,7 +136,7 @@ def governed_places(policies: DataFrame, lake: Inventory) -> DataFrame:
 
 def ungoverned(policies: DataFrame, lake: Inventory) -> DataFrame:
     """Per bucket and top folder, the objects under no governed place."""
-    free = outside(directories(lake.objects), governed_places(policies, lake), "location")
+    free = directories_outside(lake.objects, governed_places(policies, lake), "location")
     top_folder = "if(contains(object_name, '/'), substring_index(object_name, '/', 1), '') AS top_folder"
     return (
         objects_in(lake.objects.selectExpr("bucket_name", top_folder, "uri", "size_bytes", "time_created"), free)

@@ -13,6 +13,7 @@ from shelflife.jobs.lake_run import execute_manifest
 from shelflife.operators.joins import Lookup
 from shelflife.plans.guard import guarded_delete_manifest
 from shelflife.plans.holds import legal_hold_exclusions
+from shelflife.reports.health import ungoverned_storage
 from shelflife.reports.history import deletion_verification
 from shelflife.reports.usage import approx_read_age_quantiles
 from shelflife.sinks.audit import Audit
@@ -125,3 +126,10 @@ def test_locations_are_moved_only_to_be_saved_deleted_and_recorded(measured, lak
     rows, copies = measured(execute, lake_objects=[listed(f"gs://b/{name}") for name in NAMES])
     assert Counter(row.outcome for row in rows) == {"MISSING": N_OBJECTS}
     assert copies < 3.6
+
+
+def test_ungoverned_directories_are_found_by_one_aggregate(measured):
+    objects = [*(listed(f"{CURRENT}/{name}/part") for name in NAMES), listed("gs://b/y/part")]
+    rows, copies = measured(ungoverned_storage, lake_objects=objects)
+    assert [row[:4] for row in rows] == [("b", "y", 1, 10)]
+    assert copies < 1.5
