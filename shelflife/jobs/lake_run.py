@@ -63,7 +63,7 @@ def _apply_to_catalog(lake: Snapshot, planner: Planner, folder: str) -> DataFram
     kept_tables = write(staying_tables, tables, "surviving_tables")
     kept_partitions = write(staying_partitions, partitions, "surviving_partitions")
     databases = Lookup(tables.select("table_id", "db_name"))
-    before, after = (databases.join(frame, ["table_id"], "left") for frame in (partitions, kept_partitions))
+    before, after = (databases.join(rows, ["table_id"], "left", stored=True) for rows in (partitions, kept_partitions))
     return _balance("TABLES", tables, kept_tables, "db_name").union(_balance("PARTITIONS", before, after, "db_name"))
 
 

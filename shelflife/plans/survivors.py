@@ -22,7 +22,7 @@ def surviving_catalog(planner: Planner) -> tuple[DataFrame, DataFrame]:
     tables = planner.lake.tables.join(dropped, "table_id", "left")
     owners = tables.selectExpr("table_id", "full_name", "location AS home", "dropped")
     partitions = (
-        lookup_join(planner.lake.partitions, owners, ["table_id"], "left")
+        lookup_join(planner.lake.partitions, owners, ["table_id"], "left", stored=True)
         .where("dropped IS NULL")
         .selectExpr("* EXCEPT (full_name, dropped)", "concat(full_name, '/', partition_spec) AS unit")
         .join(expired.where("unit_kind = 'PARTITION'").select("table_id", "unit"), ["table_id", "unit"], "left_anti")

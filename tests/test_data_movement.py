@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from shelflife.jobs.lake_run import execute_manifest
+from shelflife.jobs.lake_run import execute_manifest, lake_retention_run
 from shelflife.operators.joins import Lookup
 from shelflife.plans.guard import guarded_delete_manifest
 from shelflife.plans.holds import legal_hold_exclusions
@@ -133,3 +133,9 @@ def test_ungoverned_directories_are_found_by_one_aggregate(measured):
     rows, copies = measured(ungoverned_storage, lake_objects=objects)
     assert [row[:4] for row in rows] == [("b", "y", 1, 10)]
     assert copies < 1.5
+
+
+def test_a_lake_run_does_not_join_the_objects_that_stay(measured):
+    rows, copies = measured(lake_retention_run, lake_objects=FEW_EXPIRED + MANY_CURRENT)
+    assert [row[:4] for row in rows] == [("OBJECTS", "b", N_OBJECTS + N_FOLDERS, N_OBJECTS)]
+    assert copies < 3.6
