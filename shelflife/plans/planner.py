@@ -217,15 +217,15 @@ class Planner:
         """Some ``columns`` of the listing, paired with each row of ``places`` at which the object is removed.
 
         Merge the rules of a place first, and an object has one row for each place above it, however many data sets
-        share that place. ``among`` narrows the question to a part of the listing. With ``how`` as ``left``, objects
-        also get rows whose further columns are null, and those that stay get only such rows.
+        share that place. ``among`` narrows the question to a stored part of the listing. With ``how`` as ``left``,
+        objects also get rows whose further columns are null, and those that stay get only such rows.
         """
         objects = self.lake.objects if among is None else among
         listed = objects.selectExpr(*dict.fromkeys(["uri", *columns]), "unix_micros(time_created) AS dated")
         if among is None:
             pairs = self._listed_under(listed, places, "location", how)
         else:
-            pairs = Places(places, "location").above(listed, how=how)
+            pairs = Places(places, "location").above(listed, how=how, stored=True)
         removes = F.expr(f"NOT by_age OR {IN_BAND}")
         if how == "inner":
             return pairs.where(removes).select(*columns, *places.columns)

@@ -9,7 +9,7 @@ from shelflife.functions.aggregates import object_totals
 from shelflife.functions.clock import instant, utc_date
 from shelflife.operators.joins import lookup_join
 from shelflife.operators.prefixes import join_touching
-from shelflife.operators.unions import stacked, without
+from shelflife.operators.unions import stacked
 from shelflife.plans.manifest import LISTED_COLUMNS
 from shelflife.plans.planner import Inventory, Planner
 from shelflife.session import checkpointed
@@ -125,12 +125,10 @@ def deleted_by_others(planner: Planner, events: DataFrame) -> DataFrame:
     """
     deletes = last_changes(events.where(f"event_time > {instant(planner.run_time)}")).where("deleted")
     listed = planner.lake.objects.select("uri", *LISTED_COLUMNS)
-    gone = checkpointed(
-        lookup_join(listed, deletes.select(*OBJECT, "changed_at"), OBJECT).where(
-            "time_created IS NULL OR changed_at > time_created"
-        )
-    )
-    return without(gone, planner.removals(planner.expired_places(), gone.columns, among=gone))
+    notified = lookup_join(listed, deletes.select(*OBJECT, "changed_at"), OBJECT, stored=True)
+    gone = checkpointed(notified.where("time_created IS NULL OR changed_at > time_created"))
+    judged = planner.removals(planner.expired_places(), gone.columns, among=gone, how="left").groupBy(*gone.columns)
+    return judged.agg(F.expr("count(location) AS n_places")).where("n_places = 0").drop("n_places")
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

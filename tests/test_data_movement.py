@@ -14,7 +14,7 @@ from shelflife.operators.joins import Lookup
 from shelflife.plans.guard import guarded_delete_manifest
 from shelflife.plans.holds import legal_hold_exclusions
 from shelflife.reports.health import ungoverned_storage
-from shelflife.reports.history import deletion_verification
+from shelflife.reports.history import deletion_verification, unplanned_deletes
 from shelflife.reports.usage import approx_read_age_quantiles
 from shelflife.sinks.audit import Audit
 from shelflife.sources.snapshot import Snapshot
@@ -139,3 +139,12 @@ def test_a_lake_run_does_not_join_the_objects_that_stay(measured):
     rows, copies = measured(lake_retention_run, lake_objects=FEW_EXPIRED + MANY_CURRENT)
     assert [row[:4] for row in rows] == [("OBJECTS", "b", N_OBJECTS + N_FOLDERS, N_OBJECTS)]
     assert copies < 3.6
+
+
+def test_unplanned_deletes_move_only_the_deleted_objects(measured):
+    gone = [listed(f"gs://b/y/{number:040}") for number in range(N_FOLDERS)]
+    deletion = {"event_type": "DELETE", "event_time": days_ago(-1)}
+    events = [row | deletion | {"event_id": number} for number, row in enumerate(gone + FEW_EXPIRED)]
+    rows, copies = measured(unplanned_deletes, lake_objects=gone + FEW_EXPIRED + MANY_CURRENT, object_events=events)
+    assert [row.n_objects for row in rows] == [N_FOLDERS]
+    assert copies < 0.2
