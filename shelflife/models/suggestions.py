@@ -13,7 +13,7 @@ from shelflife.operators.unions import stacked
 from shelflife.plans.planner import Inventory
 from shelflife.plans.policies import LONGEST_DURATION, PERIOD_DAYS, SCORE_PREFIX, validate
 from shelflife.reports.health import governed_places
-from shelflife.reports.usage import read_ages
+from shelflife.reports.usage import with_ages
 from shelflife.session import checkpointed
 from shelflife.sources.snapshot import Snapshot
 
@@ -51,8 +51,10 @@ def _directory_use(objects: DataFrame, reads: DataFrame) -> DataFrame:
     weeks = f"transform(regexp_extract_all(directory, r'{_ANY_WEEK}'), id -> int(id) DIV 100 * 53 + int(id) % 100)"
     dates = f"transform(regexp_extract_all(directory, r'{_DATE_LEVEL}'), day -> {as_date('day')})"
     served = reads.select("read_id", "uri", "read_at").distinct()
+    # Only the greatest age counts, so a read that is logged twice does no harm here.
+    ages = with_ages(reads.select("uri", "read_at"), objects).select("uri", "age")
     return (
-        stacked(objects.select("uri", "size_bytes").distinct(), read_ages(reads, objects), served)
+        stacked(objects.select("uri", "size_bytes").distinct(), ages, served)
         .groupBy(F.expr(f"{directory_of('uri')} AS directory"))
         .agg(
             F.expr("count(size_bytes) AS n_objects"),
@@ -96,7 +98,7 @@ def profile_datasets(lake: Inventory, reads: DataFrame, places: DataFrame) -> Da
     ]
     owned = (
         Places(places, "location")
-        .above(directories, "directory", "left")
+        .above(directories, "directory", "left", stored=True)
         .groupBy(*directories.columns)
         .agg(F.expr("min(kept_days) AS kept_days"), F.expr("min(table_id) AS table_id"))
     )

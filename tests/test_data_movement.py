@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from shelflife.jobs.lake_run import execute_manifest, lake_retention_run
+from shelflife.models.suggestions import suggest_policies
 from shelflife.operators.joins import Lookup
 from shelflife.plans.guard import guarded_delete_manifest
 from shelflife.plans.holds import legal_hold_exclusions
@@ -148,3 +149,10 @@ def test_unplanned_deletes_move_only_the_deleted_objects(measured):
     rows, copies = measured(unplanned_deletes, lake_objects=gone + FEW_EXPIRED + MANY_CURRENT, object_events=events)
     assert [row.n_objects for row in rows] == [N_FOLDERS]
     assert copies < 0.2
+
+
+def test_suggestions_shuffle_the_listing_once(measured):
+    objects = [*FEW_EXPIRED, *MANY_CURRENT, listed("gs://b/y/part")]
+    rows, copies = measured(suggest_policies, lake_objects=objects, object_reads=2 * reads_of(FEW_EXPIRED))
+    assert [(row.path, row.duration) for row in rows] == [("gs://b/y", 30)]
+    assert copies < 1.5
