@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelflife.llm.batches import Batches, PerWorker, map_texts, slices
 from shelflife.llm.corpus import texts
-from shelflife.llm.piece_training import train_scores
+from shelflife.llm.piece_training import SPAN, SPANS_AT_ONCE, PieceIndex, forward_backward, train_scores
 from shelflife.llm.spread import shuffle_partitions
 from shelflife.llm.vocabulary import Vocabulary
 from shelflife.llm.words import split_words
@@ -49,6 +49,23 @@ def log_marginal(vocabulary: Vocabulary, text: str) -> float:
     return forward
 
 
+class _Speller:
+    """Finds the :func:`log_marginal` of many words: of the short ones together, and of the long ones one by one."""
+
+    def __init__(self, model: bytes, scores: np.ndarray):
+        self._vocabulary = Vocabulary(model, scores)
+        self._index = PieceIndex(self._vocabulary.pieces)
+        self._scores = np.append(scores, self._vocabulary.unknown_score)
+
+    def log_marginals(self, words: list[str]) -> np.ndarray:
+        logs = np.array([log_marginal(self._vocabulary, word) if len(word) > SPAN else 0.0 for word in words])
+        short = [place for place, word in enumerate(words) if 0 < len(word) <= SPAN]
+        for start in range(0, len(short), SPANS_AT_ONCE):
+            places = short[start : start + SPANS_AT_ONCE]
+            logs[places] = forward_backward(self._index, self._scores, [words[place] for place in places])[0]
+        return logs
+
+
 def _partial_counts(batches: Batches) -> Batches:
     """Every token of a task's documents, with its number of occurrences in those that are not held out."""
 
@@ -84,12 +101,12 @@ def _lexicon(counts: DataFrame, model_path: str, n_words: int, n_distinct: int)
     """
     model = Path(model_path).read_bytes()
     scores = train_scores(counts.where("count > 0"), Vocabulary(model))
-    shared = PerWorker(counts.sparkSession, Vocabulary, model, scores)
+    shared = PerWorker(counts.sparkSession, _Speller, model, scores)
 
     def with_marginals(batches: Batches) -> Batches:
         for batch in slices(batches, "word"):
-            spelt = [log_marginal(shared.get(), word.decode(errors="replace")) for word in batch["word"].to_pylist()]
-            logs, seen = np.array(spelt) + math.log(DISCOUNT * n_distinct + 1), batch["count"].to_numpy()
+            spelt = shared.get().log_marginals([word.decode(errors="replace") for word in batch["word"].to_pylist()])
+            logs, seen = spelt + math.log(DISCOUNT * n_distinct + 1), batch["count"].to_numpy()
             logs[seen > 0] = np.logaddexp(logs[seen > 0], np.log(seen[seen > 0] - DISCOUNT))
             yield batch.append_column("log_marginal", pa.array((logs - math.log(n_words + 1)) / math.log(10)))
 

@@ -21,7 +21,7 @@ SPANS_AT_ONCE = 4096
 _CODE_BITS = 21
 
 
-class _PieceIndex:
+class PieceIndex:
     """The trie of the pieces as sorted arrays, so that it can be walked from all positions of a text at once."""
 
     def __init__(self, pieces: dict[str, int]):
@@ -47,8 +47,8 @@ class _PieceIndex:
             starts, nodes = starts[goes_on], self._nodes[edges[goes_on]]
 
 
-def _expected_uses(index: _PieceIndex, scores: np.ndarray, spans: list[str]) -> np.ndarray:
-    """How often each piece occurs in the segmentations of the spans, each weighted by its posterior probability."""
+def forward_backward(index: PieceIndex, scores: np.ndarray, spans: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The log marginal of each span, and the expected uses of each piece. The last score is for unknown characters."""
     sizes = np.array([len(span) for span in spans])
     owners, places = run_members(sizes)
     codes = np.frombuffer("".join(spans).encode("utf-32-le"), "<u4")
@@ -70,17 +70,17 @@ def _expected_uses(index: _PieceIndex, scores: np.ndarray, spans: list[str]) ->
     for layer in reversed(layers):
         uses[layer] *= visits[heads[layer]]
         np.add.at(visits, tails[layer], uses[layer])
-    return np.bincount(pieces + 1, uses, len(scores))[1:]
+    return forward[bounds[1:] - 1], np.bincount(pieces + 1, uses, len(scores))[1:]
 
 
 def _partial_uses(index: PerWorker, scores: np.ndarray, batches: Batches) -> Batches:
-    """The expected ``uses`` of each ``piece`` in a task's words. The last score is that of unknown characters."""
+    """The expected ``uses`` of each ``piece`` in a task's words."""
     uses = np.zeros(len(scores) - 1)
     for batch in slices(batches, "word"):
         words = (word.decode(errors="replace") for word in batch["word"].to_pylist())
         spans = [word[start : start + SPAN] for word in words for start in range(0, len(word), SPAN)]
         for start in range(0, len(spans), SPANS_AT_ONCE):
-            uses += _expected_uses(index.get(), scores, spans[start : start + SPANS_AT_ONCE])
+            uses += forward_backward(index.get(), scores, spans[start : start + SPANS_AT_ONCE])[1]
     yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
 
@@ -90,7 +90,7 @@ def train_scores(words: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     Training starts from the vocabulary's own scores. Each pass sums the expected uses of the pieces over all words
     and adds a little to each, so that none becomes impossible. Only these sums reach the driver.
     """
-    index = PerWorker(words.sparkSession, _PieceIndex, vocabulary.pieces)
+    index = PerWorker(words.sparkSession, PieceIndex, vocabulary.pieces)
     scores = vocabulary.scores
     for _ in range(PASSES):
         task = partial(_partial_uses, index, np.append(scores, vocabulary.unknown_score))
